@@ -1 +1,40 @@
 """Order feeds, an order store and its reports, on Apache Spark."""
+
+from orderloom.ingest.feeds import import_archive, import_by_arrival, import_posts, post_responses
+from orderloom.ingest.files import OversizeFileError, import_file, import_folder
+from orderloom.ingest.nightly import import_and_report
+from orderloom.ingest.options import ImportOptions
+from orderloom.reports.details import (
+    dated_within,
+    details_of_external_ids,
+    details_of_order,
+    order_details,
+)
+from orderloom.reports.totals import customer_totals
+from orderloom.session import build_session
+from orderloom.store.json_export import export_json
+from orderloom.store.order_store import order_store, order_tables
+from orderloom.streaming.imports import watch_folder, watch_posts
+
+__all__ = [
+    "ImportOptions",
+    "OversizeFileError",
+    "build_session",
+    "customer_totals",
+    "dated_within",
+    "details_of_external_ids",
+    "details_of_order",
+    "export_json",
+    "import_and_report",
+    "import_archive",
+    "import_by_arrival",
+    "import_file",
+    "import_folder",
+    "import_posts",
+    "order_details",
+    "order_store",
+    "order_tables",
+    "post_responses",
+    "watch_folder",
+    "watch_posts",
+]
