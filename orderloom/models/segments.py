@@ -34,10 +34,11 @@ def segment_customers(lines: DataFrame, segments: int = 5, starts: int = 4) -> D
         )
     )
     shown = ["customer_code", "order_count", "total"]
-    if customers.isEmpty():
+    features = _standardized(customers)
+    if not features:
         return customers.select(*shown, F.lit(0).alias("segment"))
 
-    points = customers.withColumn("features", array_to_vector(_standardized(customers)))
+    points = customers.withColumn("features", array_to_vector(F.array(*features)))
     fits = [KMeans(k=segments, seed=seed, tol=0.01, maxIter=100).fit for seed in range(starts)]
     models = side_by_side(lines.sparkSession, [partial(fit, points) for fit in fits])
     best = min(models, key=lambda model: model.summary.trainingCost)
@@ -47,14 +48,14 @@ def segment_customers(lines: DataFrame, segments: int = 5, starts: int = 4) -> D
     return best.transform(points).select(*shown, numbers[F.col("prediction")].alias("segment"))
 
 
-def _standardized(customers: DataFrame) -> Column:
+def _standardized(customers: DataFrame) -> list[Column]:
+    """The features in which customers differ at all, scaled to mean 0 and variance 1."""
     orders, lines = F.col("order_count"), F.col("line_count")
     habits = [orders, lines / orders, F.col("units") / lines, F.col("total") / orders]
     features = [F.log1p(habit) for habit in habits]
     moments = customers.agg(*[F.struct(F.avg(f), F.stddev_pop(f)) for f in features]).first()
-    return F.array(
-        *[
-            (feature - mean) / spread if spread > _CONSTANT_SPREAD else F.lit(0.0)
-            for feature, (mean, spread) in zip(features, moments)
-        ]
-    )
+    return [
+        (feature - mean) / spread
+        for feature, (mean, spread) in zip(features, moments)
+        if spread and spread > _CONSTANT_SPREAD
+    ]

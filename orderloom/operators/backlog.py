@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import too_long
 from orderloom.operators import validation
 from orderloom.operators.frames import attach
-from orderloom.operators.sequences import Sequences, has_hot_key
+from orderloom.operators.sequences import Sequences
+from orderloom.operators.skew import hot_groups
 
 ORDER = "order_external_id"
 LINE = [ORDER, "line_no"]
@@ -81,7 +82,7 @@ class Backlog:
 
     @cached_property
     def _has_hot_order(self) -> bool:
-        return has_hot_key(self.rows, [ORDER])
+        return bool(hot_groups(self.rows, ORDER))
 
     def _balanced(self, sequences: Sequences) -> Sequences:
         """Every group lies within one order, so one check of the orders usually settles all."""

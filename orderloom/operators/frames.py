@@ -35,6 +35,12 @@ def scan_tasks(table: DataFrame) -> int:
     return table.rdd.getNumPartitions()
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of all inputs behind ``rows``, without running a job. Huge where it is unknown."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+
+
 def cores(spark: SparkSession) -> int:
     """The number of tasks that can run at once."""
     return spark.sparkContext.defaultParallelism

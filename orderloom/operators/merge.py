@@ -24,6 +24,7 @@ from orderloom.operators.changes import (
     order_writes,
 )
 from orderloom.operators.frames import attach
+from orderloom.operators.sequences import next_row, running_sum
 from orderloom.scratch import materialize
 
 
@@ -52,7 +53,8 @@ class Merge:
 
     Attributes:
         orders: the stored orders that the backlog names.
-        changes: the result of ``detect_changes``.
+        changes: each valid row's ``change_type``. The last row of each written line also holds
+            that line's ``final`` values.
     """
 
     backlog: Backlog
@@ -64,14 +66,21 @@ class Merge:
     def prepare(cls, backlog: Backlog, orders: DataFrame, lines: DataFrame, stamp: Stamp) -> Merge:
         """Compare once, for all tables. A small backlog never makes the store shuffle."""
         named = materialize(named_orders(backlog, orders))
-        changes = materialize(detect_changes(backlog, named, lines).drop("previous"))
-        return cls(backlog, named, changes, stamp)
+        # The rows are already sorted by line, so finding each line's last costs no shuffle.
+        changes = backlog.by_line.annotate(
+            detect_changes(backlog, named, lines),
+            writes=running_sum(is_applied().cast("int")),
+            later=next_row("row_pos"),
+        )
+        is_final = F.col("later").isNull() & (F.col("writes") > 0)
+        final = F.when(is_final, F.struct(*LINE_VALUES, "stored")).alias("final")
+        kept = changes.select("batch_seq", "row_pos", *LINE, "order_date", "change_type", final)
+        return cls(backlog, named, materialize(kept), stamp)
 
     def header_rows(self) -> DataFrame:
         """Orders with a written line. Each takes the date of the last batch that wrote it."""
-        dates = self._applied.groupBy(ORDER).agg(
-            F.max_by("order_date", "batch_seq").alias("order_date")
-        )
+        last_date = F.max_by("order_date", "batch_seq").alias("order_date")
+        dates = self.changes.where(is_applied()).groupBy(ORDER).agg(last_date)
         return dates.join(self.orders.drop("order_date"), ORDER, "left").select(
             self._order_id,
             ORDER,
@@ -82,8 +91,7 @@ class Merge:
 
     def line_rows(self) -> DataFrame:
         """Written lines with their last values. Stored ones keep their id and creation time."""
-        last = F.max_by(F.struct(*LINE_VALUES, "stored"), "batch_seq").alias("last")
-        lines = self._applied.groupBy(*LINE).agg(last).select(*LINE, "last.*")
+        lines = self.changes.where(F.col("final").isNotNull()).select(*LINE, "final.*")
         line_id = F.coalesce("stored.order_line_id", self.stamp.new_id("line", *LINE))
         return lines.join(self.orders.select(ORDER, "order_id"), ORDER, "left").select(
             line_id.alias("order_line_id"),
@@ -108,10 +116,6 @@ class Merge:
             "lines_written",
         )
 
-    @property
-    def _applied(self) -> DataFrame:
-        return self.changes.where(is_applied())
-
     @property
     def _order_id(self) -> Column:
         return F.coalesce("order_id", self.stamp.new_id("order", ORDER)).alias("order_id")

@@ -10,19 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import attach, shuffle_partitions
+from orderloom.operators.skew import HotGroups, group_hash, hot_groups
 from orderloom.scratch import materialize
 
-# A group is hot when it has more rows than this setting and than an average shuffle partition.
-HOT_GROUP_ROWS = "spark.orderloom.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 50_000
-
-_SAMPLES_PER_HOT_GROUP = 64
-_SLICES_PER_PARTITION = 8
+_SLICES_PER_PARTITION = 16
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -34,11 +31,11 @@ class _Ordering:
     keys: Sequence[str]
     order: Sequence[str]
 
-    @property
+    @cached_property
     def forward(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
-    @property
+    @cached_property
     def backward(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.order))
 
@@ -130,8 +127,9 @@ def next_row(*columns: Column | str) -> Measure:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """One row with a sorted array of at most ``most`` cut points."""
+    """Where the ``hot`` groups are cut: one row with a sorted array of at most ``most`` points."""
 
+    hot: HotGroups
     points: DataFrame
     most: int
 
@@ -148,21 +146,25 @@ class Sequences:
     cuts: _Cuts | None = None
 
     def balanced_for(self, rows: DataFrame) -> Sequences:
-        """Choose cut points if ``rows`` has a hot group.
+        """Choose cut points for the hot groups of ``rows``, if it has any.
 
         ``rows`` need only have the same keys and order values as the rows annotated later, so a
         cheap input can stand in for something derived from it. Repeated places count once.
         """
-        places = rows.select(self._place.alias("place"))
-        stride = _sample_stride(rows.sparkSession)
-        sample = _every(stride, places).select(F.col("place.group"), F.xxhash64("place"))
-        limit = _limit_if_exceeded(sample.distinct(), ["group"], stride)
-        if limit is None:
+        hot = hot_groups(rows, *self.keys, member=self._rank)
+        if not hot:
             return self
+        stride = max(1, hot.limit // _SLICES_PER_PARTITION)
+        # Twice as many as can be expected. Leaving points out would only make slices longer.
         most = 2 * _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        points = _every(max(1, limit // _SLICES_PER_PARTITION), places).distinct().limit(most)
-        ordered = points.agg(F.sort_array(F.collect_list("place")).alias("points"))
-        return replace(self, cuts=_Cuts(materialize(ordered), most))
+        points = (
+            rows.where(hot.contain(*self.keys) & (F.xxhash64(self._place) % stride == 0))
+            .select(self._place.alias("place"))
+            .distinct()
+            .limit(most)
+            .agg(F.sort_array(F.collect_list("place")).alias("points"))
+        )
+        return replace(self, cuts=_Cuts(hot, materialize(points), most))
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column for each measure."""
@@ -171,49 +173,44 @@ class Sequences:
             return rows.withColumns({name: m.within(groups) for name, m in measures.items()})
 
         slices = _Ordering([*self.keys, "_slice"], self.order)
-        sliced = self._sliced(rows, self.cuts)
-        # At most two pieces of a group border on each cut, which bounds the broadcast.
-        carried = F.broadcast(self._carried(sliced, measures))
+        # One row for each slice: no more than the cut points and the hot groups together.
+        carried = F.broadcast(self._carried(rows, self.cuts, measures))
         results = {
             name: m.combine(m.within(slices), F.col(f"_carried.{name}"))
             for name, m in measures.items()
         }
-        annotated = attach(sliced, carried, slices.keys, "left").withColumns(results)
-        return annotated.drop("_slice", "_carried")
+        sliced = attach(self._sliced(rows, self.cuts), carried, slices.keys, "left")
+        return sliced.withColumns(results).drop("_slice", "_carried")
 
     @property
-    def _group(self) -> Column:
-        return F.xxhash64(*self.keys) if self.keys else F.lit(0)
+    def _rank(self) -> Column:
+        """A value that sorts the rows of one group."""
+        return F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
 
     @property
     def _place(self) -> Column:
-        return F.struct(self._group.alias("group"), *self.order)
+        """A value that sorts the rows of all groups, one group after another."""
+        return F.struct(group_hash(*self.keys).alias("_group"), *self.order)
 
     def _sliced(self, rows: DataFrame, cuts: _Cuts) -> DataFrame:
-        """Add ``_slice``: the cuts at or before the row, or null if none falls in its group."""
+        """Add ``_slice``: by binary search, the cuts at or before the row. Null in other groups."""
         points, found = cuts.points.scalar(), F.col("_slice")
-        rows = rows.withColumns({"_place": self._place, "_slice": F.lit(0)})
+        start = F.when(cuts.hot.contain(*self.keys), 0)
+        rows = rows.withColumns({"_place": self._place, "_slice": start})
         for power in reversed(range(cuts.most.bit_length())):
             further = found + 2**power
             passed = F.get(points, further - 1) <= F.col("_place")
             rows = rows.withColumn("_slice", F.when(passed, further).otherwise(found))
-        borders = [F.get(points, index)["group"] for index in (found - 1, found)]
-        is_cut = F.col("_place.group").isin(*borders)
-        return rows.withColumn("_slice", F.when(is_cut, found)).drop("_place")
-
-    def _carried(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        """One row for each piece of a group that was cut, with what the other pieces add."""
-        is_cut, place = F.col("_slice").isNotNull(), F.struct(*self.order)
-        summaries = [m.summary(place).alias(f"_{name}") for name, m in measures.items()]
-        # Uncut groups fold into one row that is dropped afterwards. A filter here would be pushed
-        # down through the binary search, and would grow exponentially on the way.
-        keys = [F.when(is_cut, F.col(key)).alias(key) for key in self.keys]
-        pieces = sliced.groupBy(*keys, "_slice").agg(F.bool_or(is_cut).alias("_cut"), *summaries)
+        return rows.drop("_place")
+
+    def _carried(self, rows: DataFrame, cuts: _Cuts, measures: dict[str, Measure]) -> DataFrame:
+        """One row for each slice, with what the other slices of its group add."""
+        summaries = [m.summary(self._rank).alias(f"_{name}") for name, m in measures.items()]
+        hot_rows = self._sliced(rows.where(cuts.hot.contain(*self.keys)), cuts)
+        slices = hot_rows.groupBy(*self.keys, "_slice").agg(*summaries)
         across = _Ordering(self.keys, ["_slice"])
         carried = [m.carry(F.col(f"_{name}"), across).alias(name) for name, m in measures.items()]
-        return materialize(
-            pieces.where("_cut").select(*self.keys, "_slice", F.struct(*carried).alias("_carried"))
-        )
+        return materialize(slices.select(*self.keys, "_slice", F.struct(*carried).alias("_carried")))
 
 
 def in_sequence(
@@ -221,33 +218,3 @@ def in_sequence(
 ) -> DataFrame:
     """Annotate rows that are cheap to scan more than once, such as a table."""
     return Sequences(keys, order).balanced_for(rows).annotate(rows, **measures)
-
-
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some value of ``keys`` has too many rows for one task, by estimate."""
-    stride = _sample_stride(rows.sparkSession)
-    sample = rows.select(*keys).sample(1 / stride, seed=0)
-    return _limit_if_exceeded(sample, keys, stride) is not None
-
-
-def _limit_if_exceeded(sample: DataFrame, keys: Sequence[str], stride: int) -> int | None:
-    """The most rows that a group should have, if the largest group has more."""
-    sizes = sample.groupBy(*keys).count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    if total is None:
-        return None
-    spark = sample.sparkSession
-    limit = max(_hot_group_rows(spark), total * stride // shuffle_partitions(spark))
-    return limit if largest * stride > limit else None
-
-
-def _every(stride: int, places: DataFrame) -> DataFrame:
-    return places.where(F.xxhash64("place") % stride == 0)
-
-
-def _sample_stride(spark: SparkSession) -> int:
-    return max(1, _hot_group_rows(spark) // _SAMPLES_PER_HOT_GROUP)
-
-
-def _hot_group_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))

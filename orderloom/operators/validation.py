@@ -21,7 +21,7 @@ LINE_FAULTS = ("bad_qty", "bad_price", "missing_sku", "bad_currency", "missing_c
 STATUSES = (VALID, *HEADER_FAULTS, DUPLICATE, *LINE_FAULTS)
 
 # ``stray_pos`` is null for the rows of an order. See ``set_strays_apart``.
-SUBMISSIONS = Sequences(["order_external_id", "batch_seq", "stray_pos"], ["row_pos"])
+SUBMISSIONS = Sequences(["batch_seq", "order_external_id", "stray_pos"], ["row_pos"])
 CLAIMS = Sequences([*SUBMISSIONS.keys, "line_no"], ["row_pos"])
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.frames import attach
 from orderloom.schemas import PAYLOAD
+from orderloom.scratch import materialize
 from orderloom.sources.csv_records import field_values
 from orderloom.sources.drop_folder import number_files
 
@@ -39,7 +40,8 @@ def repeated_files(texts: DataFrame) -> DataFrame:
     Importing such a copy would bring back values that the files in between had replaced. Texts are
     compared by their SHA-256, so they never leave the task that reads them.
     """
-    files = number_files(texts.select("file_name", F.sha2("file_text", 256).alias("digest")))
+    digests = materialize(texts.select("file_name", F.sha2("file_text", 256).alias("digest")))
+    files = number_files(digests)
     originals = files.groupBy("digest").agg(
         F.min("file_name").alias("first_file_name"),
         F.min("file_seq").alias("first_seq"),

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import moment, utc_now
-from orderloom.operators.frames import attach
+from orderloom.operators.skew import HotGroups, hot_groups, salted_join
+from orderloom.schemas import VERSIONS
 
 DETAIL_COLUMNS = [
     "order_id",
@@ -63,9 +64,7 @@ def order_details(
     With ``all_versions``, each line is listed once for every version. Versions hold no line values,
     so all those rows show the current ones. Orders without lines or versions give no row.
     """
-    headers = orders.join(versions if all_versions else latest_versions(versions), "order_id")
-    details = attach(lines, headers, "order_id")
-    return details.withColumnsRenamed(_QUALIFIED_NAMES).select(*DETAIL_COLUMNS)
+    return _joined(orders, lines, versions, all_versions, HotGroups()).select(*DETAIL_COLUMNS)
 
 
 def details_of_order(
@@ -111,10 +110,19 @@ def answer_lookups(
     versions: DataFrame,
     all_versions: bool = False,
 ) -> DataFrame:
-    """The details for each ``lookup_id`` and ``order_id`` pair.
+    """The details for each ``lookup_id`` and ``order_id`` pair."""
+    popular = hot_groups(asked, "order_id")
+    details = _joined(asked.join(orders, "order_id"), lines, versions, all_versions, popular)
+    return details.select("lookup_id", *DETAIL_COLUMNS)
 
-    An order's details are assembled once, however many lookups ask for it.
-    """
-    wanted = orders.join(asked.select("order_id").distinct(), "order_id", "left_semi")
-    details = order_details(wanted, lines, versions, all_versions)
-    return details.join(asked, "order_id").select("lookup_id", *DETAIL_COLUMNS)
+
+def _joined(
+    orders: DataFrame, lines: DataFrame, versions: DataFrame, all_versions: bool, repeated: HotGroups
+) -> DataFrame:
+    """Join the three tables. ``repeated`` are orders with very many rows in ``orders`` itself."""
+    long_trails = hot_groups(versions, "order_id") if all_versions else HotGroups()
+    versions = versions.select(*VERSIONS.names) if all_versions else latest_versions(versions)
+    headers = orders.join(versions, "order_id")
+    huge = hot_groups(lines, "order_id")
+    details = salted_join(lines, headers, "order_id", huge, repeated | long_trails)
+    return details.withColumnsRenamed(_QUALIFIED_NAMES)

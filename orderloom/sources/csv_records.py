@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.convert import csv_date, to_int
-from orderloom.operators.frames import attach
 from orderloom.operators.sequences import Sequences, running_sum
 from orderloom.schemas import PAYLOAD
 from orderloom.scratch import materialize
@@ -38,22 +37,22 @@ def records_of_texts(files: DataFrame) -> DataFrame:
 def records_of_lines(lines: DataFrame) -> DataFrame:
     """Put records together from the lines of files that were read in many splits.
 
-    ``lines`` has ``file_name``, ``line`` and a ``line_place`` that follows the order in the file.
+    ``lines`` has ``file_name``, ``line``, and ``split`` and ``line_id`` to give the order in the file.
     A line ends a record if the file holds an even number of quotes up to its end.
     """
     lines = materialize(lines)
-    in_file = Sequences(["file_name"], ["line_place"]).balanced_for(lines)
+    in_file = Sequences(["file_name"], ["split", "line_id"]).balanced_for(lines)
     own_quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
     lines = in_file.annotate(lines, quotes=running_sum(own_quotes))
     ends_record = 1 - F.col("quotes") % 2
     lines = in_file.annotate(lines, ended=running_sum(ends_record))
 
     row_pos = (F.col("ended") - ends_record).cast("int").alias("row_pos")
-    in_order = F.sort_array(F.collect_list(F.struct("line_place", "line")))["line"]
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line_id", "line")))["line"]
     record = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record")
     records = materialize(lines.groupBy("file_name", row_pos).agg(record))
-    layouts = _with_layout(records.where(F.col("row_pos") == 0), F.col("record"))
-    return attach(records, layouts.select("file_name", "layout"), "file_name")
+    headers = _with_layout(records.where(F.col("row_pos") == 0), F.col("record"))
+    return records.join(materialize(headers.select("file_name", "layout")), "file_name")
 
 
 def field_values(record: Column) -> Column:

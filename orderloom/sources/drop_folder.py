@@ -7,13 +7,14 @@ import re
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from orderloom.functions.times import utc_time
 from orderloom.locations import Location
-from orderloom.operators.frames import no_rows, stack
+from orderloom.operators.frames import cores, no_rows, stack
 from orderloom.operators.sequences import in_sequence, position
 from orderloom.schemas import LONG, TEXT, TIME, required
 from orderloom.scratch import materialize, scratch_path
@@ -22,13 +23,18 @@ from orderloom.sources.csv_records import records_of_lines, records_of_texts
 # A file up to this size is read whole by one task. A larger one is read in splits.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+# What one task takes on when it reads whole files. Spark alone would give it only 32, however
+# small they are.
+_BYTES_PER_TASK = 64 * 1024 * 1024
+_FILES_PER_TASK = 1000
+
 _LISTING = StructType(
     [required("file_name", TEXT), required("size_bytes", LONG), required("arrived_at", TIME)]
 )
 _TEXTS = StructType([required("file_name", TEXT), required("file_text", TEXT)])
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _CSV_GLOB = "*.[cC][sS][vV]"
-_SCHEME = r"^[\w+.-]+:(//[^/]*)?"
 
 
 def is_order_file(name: Column, size: Column) -> Column:
@@ -39,7 +45,7 @@ def is_order_file(name: Column, size: Column) -> Column:
 def number_files(files: DataFrame, by_arrival: bool = False) -> DataFrame:
     """Add ``file_seq``, from 1: by name in code-point order, or by arrival and then name."""
     order = ["arrived_at", "file_name"] if by_arrival else ["file_name"]
-    return in_sequence(materialize(files), [], order, file_seq=position())
+    return materialize(in_sequence(files, [], order, file_seq=position()))
 
 
 @dataclass(frozen=True)
@@ -47,27 +53,38 @@ class _Root:
     """A place that Spark scans for files. ``prefix`` precedes each file's real name there."""
 
     folder: Location
-    glob: str
+    only: str | None = None
     prefix: str = ""
 
     @property
-    def name(self) -> Column:
-        return F.substr(_decoded("_metadata.file_name"), F.lit(len(self.prefix) + 1))
+    def glob(self) -> str:
+        return _glob_literal(self.prefix + self.only) if self.only else _CSV_GLOB
+
+    @cached_property
+    def whole_files(self) -> DataFrame:
+        """Spark lists the folder once, here, for both the names and the contents."""
+        return self.scan(self.folder.spark.read.format("binaryFile"))
 
-    def scan(self, reader) -> DataFrame:
-        """Load the files directly in the folder with a batch or a stream reader."""
+    def lines(self) -> DataFrame:
+        return self.scan(self.folder.spark.read.format("text").option("lineSep", "\n"))
+
+    def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """Load the files directly in the folder, with ``file_name`` and ``size_bytes``.
+
+        A filter on those two columns prunes the listing, so other files are never opened.
+        """
         # Without the recursive lookup, a subfolder named like "day=1" would hide all other files.
-        files = reader.options(recursiveFileLookup=True, pathGlobFilter=self.glob)
-        parent = F.regexp_replace(_decoded("_metadata.file_path"), rf"{_SCHEME}|/[^/]*\z", "")
-        wanted = re.sub(_SCHEME, "", self.folder.qualified).rstrip("/")
-        return files.load(_glob_literal(self.folder.path)).where(parent == wanted)
-
-    def listing(self, reader) -> DataFrame:
-        files = self.scan(reader.format("binaryFile").schema(_BINARY_FILE))
-        return files.where(F.col("length") > 0).select(
-            self.name.alias("file_name"),
-            F.col("length").alias("size_bytes"),
-            utc_time(F.col("modificationTime")).alias("arrived_at"),
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=self.glob)
+        start = self.folder / (self.prefix + self.only) if self.only else self.folder
+        path = F.col("_metadata.file_path")
+        depth = self.folder.qualified.rstrip("/").count("/") + 2
+        # Names come percent-encoded, but a plus sign in them stands for itself.
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        return (
+            reader.load(_glob_literal(start.path))
+            .where(F.substring_index(path, "/", depth) == path)
+            .withColumn("file_name", F.substr(name, F.lit(len(self.prefix) + 1)))
+            .withColumn("size_bytes", F.col("_metadata.file_size"))
         )
 
 
@@ -94,88 +111,86 @@ class DropFolder:
         if not file.exists() or file.is_folder():
             raise FileNotFoundError(path)
         folder, name = posixpath.split(file.qualified)
-        return cls(spark, folder, only=name)
+        return cls(spark, f"{folder}/", only=name)
 
     def files(self) -> DataFrame:
         """``file_name``, ``size_bytes`` and ``arrived_at`` of each file. No content is read."""
-        return self.with_logged_times(self._listing(self._roots))
-
-    def hidden_files(self) -> DataFrame:
-        """The files whose names start with ``_`` or ``.``, which ``arrivals`` does not report."""
-        return self._listing(self._roots[1:])
-
-    def with_logged_times(self, files: DataFrame) -> DataFrame:
-        """Take ``arrived_at`` from the arrival log, for the files that it knows."""
-        if self.arrival_log is None:
-            return files
-        logged = self.arrival_log.select("file_name", F.col("arrived_at").alias("logged_at"))
-        timed = files.join(logged, "file_name", "left")
-        return timed.withColumn("arrived_at", F.coalesce("logged_at", "arrived_at")).drop("logged_at")
+        return self._listing([_listed(root.whole_files) for root in self._roots])
 
     def arrivals(self) -> DataFrame:
         """A stream with a row for each file that lands. Creates the folder if it is missing."""
         folder = Location(self.spark, self.path)
         folder.make_folder()
-        return _Root(folder, self._glob).listing(self.spark.readStream)
+        # By default, Spark looks up the files of each micro-batch with one task per file.
+        if self.spark.conf.get(_LISTING_TASKS, None) is None:
+            self.spark.conf.set(_LISTING_TASKS, 4 * cores(self.spark))
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+        # A late file may keep its old modification time. By default, Spark would then ignore it.
+        return _listed(_Root(folder).scan(reader.option("maxFileAge", "100000d")))
+
+    def landed(self, arrivals: DataFrame) -> DataFrame:
+        """A micro-batch of ``arrivals`` like ``files``, with all files that a stream cannot see."""
+        return self._listing([arrivals, *[_listed(root.whole_files) for root in self._roots[1:]]])
 
     def records(self, files: DataFrame) -> DataFrame:
         """The CSV records of the given rows of ``files``."""
-        first, last, largest = files.agg(
-            F.min("file_name"), F.max("file_name"), F.max("size_bytes")
+        name, size = F.col("file_name"), F.col("size_bytes")
+        count, first, last, largest, total = files.agg(
+            F.count("*"), F.min(name), F.max(name), F.max(size), F.sum(size)
         ).first()
-        if largest is None:
+        if count == 0:
             return records_of_texts(no_rows(self.spark, _TEXTS))
 
-        def wanted(root: _Root, reader, of_size: Column, *columns: Column) -> DataFrame:
-            # The name range and the size prune Spark's listing, so other files are never opened.
-            rows = root.scan(reader).where(root.name.between(first, last) & of_size)
-            named = rows.select(root.name.alias("file_name"), *columns)
-            return named.join(files, "file_name", "left_semi")
+        def wanted(scans: list[DataFrame], of_size: Column, *columns: Column) -> DataFrame:
+            return stack(
+                *[s.where(name.between(first, last) & of_size).select(name, *columns) for s in scans]
+            )
 
-        is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
+        is_small = size <= self.whole_file_bytes
         text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
-        whole = [wanted(r, self.spark.read.format("binaryFile"), is_small, text) for r in self._roots]
-        records = records_of_texts(stack(*whole))
+        tasks = max(cores(self.spark), count // _FILES_PER_TASK, total // _BYTES_PER_TASK)
+        texts = wanted([root.whole_files for root in self._roots], is_small, text).coalesce(tasks)
+        records = records_of_texts(texts.join(files, "file_name", "left_semi"))
         if largest <= self.whole_file_bytes:
             return records
 
-        line = F.make_valid_utf8("value").alias("line")
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        lines = [
-            wanted(root, self._line_reader(), ~is_small, line, place.alias("line_place"))
-            for root in self._roots
-        ]
-        return stack(records, records_of_lines(stack(*lines)))
-
-    @property
-    def _glob(self) -> str:
-        return _glob_literal(self.only) if self.only else _CSV_GLOB
+        lines = wanted(
+            [root.lines() for root in self._roots],
+            ~is_small,
+            F.make_valid_utf8("value").alias("line"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("line_id"),
+        )
+        large = materialize(files.where(~is_small))
+        return stack(records, records_of_lines(lines.join(large, "file_name", "left_semi")))
 
     @cached_property
     def _roots(self) -> list[_Root]:
-        folder = Location(self.spark, self.path)
-        if not folder.is_folder():
+        root = _Root(Location(self.spark, self.path), self.only)
+        if not root.folder.is_folder():
             return []
         # Spark refuses to list names that start with "_" or ".". Such a file would be lost without
         # a trace, so it is read from a scratch copy under another name.
-        hidden = folder.file_names("[_.]*", self._glob)
+        hidden = root.folder.file_names("[_.]*", root.glob)
         if not hidden:
-            return [_Root(folder, self._glob)]
-        copies = _Root(Location(self.spark, scratch_path(self.spark, "hidden")), "*", "copy")
+            return [root]
+        copies = _Root(Location(self.spark, scratch_path(self.spark, "hidden")), self.only, "copy")
         for name in hidden:
-            (folder / name).copy_to(copies.folder / f"{copies.prefix}{name}")
-        return [_Root(folder, self._glob), copies]
-
-    def _listing(self, roots: list[_Root]) -> DataFrame:
-        return stack(no_rows(self.spark, _LISTING), *[r.listing(self.spark.read) for r in roots])
+            (root.folder / name).copy_to(copies.folder / f"{copies.prefix}{name}")
+        return [root, copies]
 
-    def _line_reader(self):
-        return self.spark.read.format("text").option("lineSep", "\n")
+    def _listing(self, parts: list[DataFrame]) -> DataFrame:
+        files = stack(no_rows(self.spark, _LISTING), *parts).coalesce(cores(self.spark))
+        if self.arrival_log is not None:
+            logged = self.arrival_log.select("file_name", F.col("arrived_at").alias("logged_at"))
+            arrived_at = F.coalesce("logged_at", "arrived_at")
+            files = files.join(logged, "file_name", "left").withColumn("arrived_at", arrived_at)
+        return materialize(files.select(*_LISTING.names))
 
 
-def _decoded(column: str) -> Column:
-    """File metadata holds percent-encoded paths, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(F.col(column), F.lit("+"), F.lit("%2B")))
+def _listed(files: DataFrame) -> DataFrame:
+    arrived_at = utc_time(F.col("modificationTime")).alias("arrived_at")
+    return files.where(F.col("size_bytes") > 0).select("file_name", "size_bytes", arrived_at)
 
 
 def _glob_literal(text: str) -> str:

@@ -10,7 +10,6 @@ from orderloom.ingest.feeds import import_posts
 from orderloom.ingest.files import apply_files
 from orderloom.ingest.options import DEFAULT_OPTIONS, ImportOptions
 from orderloom.ingest.run import ImportRun
-from orderloom.operators.frames import stack
 from orderloom.sources.drop_folder import DropFolder, number_files
 from orderloom.streaming.sink import AVAILABLE_NOW, Trigger, for_each_batch
 
@@ -37,8 +36,7 @@ def watch_folder(
     def import_arrivals(arrivals: DataFrame, _batch_id: int) -> None:
         run = ImportRun(spark, store, options, run_id)
         drop_folder = DropFolder(spark, folder, arrival_log=arrival_log)
-        landed = drop_folder.with_logged_times(stack(drop_folder.hidden_files(), arrivals))
-        files = number_files(run.pending_files(landed), by_arrival=True)
+        files = number_files(run.pending_files(drop_folder.landed(arrivals)), by_arrival=True)
         continued = F.col("file_seq") + run.receipt.audits.count()
         apply_files(run, drop_folder, files.withColumn("file_seq", continued))
 

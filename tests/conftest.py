@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from orderloom.operators.sequences import HOT_GROUP_ROWS
+from orderloom.operators.skew import HOT_GROUP_ROWS
 from orderloom.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_tables
 from tests.helpers import settings
