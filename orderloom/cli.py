@@ -17,10 +17,12 @@ from orderloom.plans.catalog import all_jobs
 from orderloom.reports import details
 from orderloom.reports.totals import customer_totals
 from orderloom.schemas import API_POSTS
+from orderloom.scratch import workspace
 from orderloom.session import build_session
 from orderloom.sources.tables import TableFolder
 from orderloom.store.json_export import export_json
 from orderloom.store.order_store import order_store, order_tables
+from orderloom.store.table_set import CommitConflict
 from orderloom.streaming.imports import watch_folder
 from orderloom.streaming.sink import AVAILABLE_NOW
 
@@ -32,15 +34,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(args.master)
-    try:
-        result = args.command(spark, args)
-    except (OversizeFileError, FileNotFoundError) as error:
-        print(f"{type(error).__name__}: {error}", file=sys.stderr)
-        return 1
-    if result is not None and args.output:
-        export_json(result, args.output)
-    elif result is not None:
-        result.show(truncate=40)
+    with workspace(spark):
+        try:
+            result = args.command(spark, args)
+        except (OversizeFileError, FileNotFoundError, CommitConflict) as error:
+            print(f"{type(error).__name__}: {error}", file=sys.stderr)
+            return 1
+        if result is not None and args.output:
+            export_json(result, args.output)
+        elif result is not None:
+            result.show(truncate=40)
     return 0
 
 
@@ -86,7 +89,8 @@ def _orders(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.id:
         return details.details_of_order(orders, *others, args.id, args.all_versions)
     if args.external_ids:
-        return details.details_of_external_ids(orders, *others, args.external_ids, args.all_versions)
+        wanted = args.external_ids
+        return details.details_of_external_ids(orders, *others, wanted, args.all_versions)
     return details.order_details(orders, *others, args.all_versions)
 
 

@@ -14,7 +14,7 @@ from orderloom.operators.changes import is_applied
 from orderloom.operators.frames import attach, stack
 from orderloom.operators.validation import is_valid
 from orderloom.schemas import INT, TEXT, optional, required
-from orderloom.scratch import materialize
+from orderloom.scratch import materialize, workspace
 from orderloom.sources.drop_folder import DropFolder, number_files
 
 RECORD_OUTCOMES = StructType(
@@ -58,9 +58,11 @@ def import_folder(
     Give the ``run_id`` of a run that died to finish it without applying any file twice.
     """
     run = ImportRun(spark, store, options, run_id)
-    drop_folder = DropFolder(spark, folder)
-    files = number_files(drop_folder.files())
-    return apply_files(run, drop_folder, run.pending_files(files) if run_id else files)
+    with workspace(spark):
+        drop_folder = DropFolder(spark, folder)
+        files = number_files(drop_folder.files())
+        pending = materialize(run.pending_files(files)) if run_id else files
+        return apply_files(run, drop_folder, pending)
 
 
 def import_file(

@@ -12,7 +12,7 @@ from orderloom.functions.times import utc_now
 from orderloom.ingest.batches import CSV, JSON, Batches
 from orderloom.ingest.options import DEFAULT_OPTIONS, ImportOptions
 from orderloom.operators.backlog import ORDER, Backlog
-from orderloom.operators.frames import stack
+from orderloom.operators.frames import attach, stack
 from orderloom.operators.merge import Merge, Stamp, batch_counts
 from orderloom.store.order_store import order_store
 from orderloom.store.table_set import Snapshot
@@ -87,7 +87,7 @@ class ImportRun:
         rows = {
             "orders": merge.header_rows(),
             "lines": merge.line_rows(),
-            "versions": merge.version_rows(base["versions"]).join(sources, "batch_seq"),
+            "versions": attach(merge.version_rows(base["versions"]), sources, "batch_seq"),
         }
         if CSV in batches.channels:
             rows["audits"] = _audit_rows(sources.where(F.col("channel") == CSV), merge)

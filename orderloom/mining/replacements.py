@@ -16,7 +16,9 @@ def successors(backlog: Backlog) -> DataFrame:
 
     def vote(sku: str, successor: str, swaps: int) -> Column:
         return F.struct(
-            F.col(sku).alias("sku"), F.col(successor).alias("successor"), F.lit(swaps).alias("swaps")
+            F.col(sku).alias("sku"),
+            F.col(successor).alias("successor"),
+            F.lit(swaps).alias("swaps"),
         )
 
     rows = backlog.by_line.annotate(backlog.valid, before=previous_row("sku"))

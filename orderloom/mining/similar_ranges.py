@@ -27,7 +27,7 @@ _EARLY_MATCHES = 4
 def similar_ranges(
     lines: DataFrame, threshold: Fraction = Fraction(3, 10), min_skus: int = 10
 ) -> DataFrame:
-    """All pairs of customers whose sets of SKUs have a Jaccard similarity of at least ``threshold``.
+    """All pairs of customers whose SKUs have a Jaccard similarity of at least ``threshold``.
 
     Only customers with at least ``min_skus`` distinct SKUs take part.
     """

@@ -56,7 +56,7 @@ class AmendmentModel:
         by_fold = history.groupBy("customer_code", "fold").agg(
             F.count("*").alias("past"), F.count_if("amended").alias("past_amended")
         )
-        # A training order sees its customer's record without its own fold, and so without its label.
+        # A training order sees its customer's record without its own fold, which holds its label.
         customer = Window.partitionBy("customer_code")
         others = by_fold.withColumns({n: F.sum(n).over(customer) - F.col(n) for n in counts})
 

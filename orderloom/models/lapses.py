@@ -33,7 +33,8 @@ def lapse_risk(
     earlier = _habits(placed, cutoff - timedelta(days=horizon_days), horizon_days)
     model = Logistic.fit(earlier, _features(horizon_days), F.col("lapsed"))
     risk = model.chance(_features(horizon_days)).alias("risk")
-    return _habits(placed, cutoff, horizon_days).select("customer_code", "past_orders", risk, "lapsed")
+    current = _habits(placed, cutoff, horizon_days)
+    return current.select("customer_code", "past_orders", risk, "lapsed")
 
 
 def _habits(placed: DataFrame, cutoff: datetime, horizon_days: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """SKUs that a customer has not ordered yet and is likely to.
 
-The model is a random walk over SKUs. From each SKU that a customer has bought, it steps to those
-that tend to be entered next to it on an order. Learning from neighbouring lines, and not from all
-pairs of lines, keeps the work linear in the size of an order.
+The model is a short random walk over SKUs. From each line that a customer has bought, it takes one
+or two steps to SKUs that tend to be entered next to each other. Learning from neighbouring lines,
+and not from all pairs of lines, keeps the work linear in the size of an order.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ from orderloom.session import side_by_side
 
 _PURCHASE = ["customer_code", "sku"]
 
+# Chances are whole millionths, so that sums, and with them ties, never depend on the order of rows.
+_CERTAIN = 1_000_000
+_SECOND_STEP_WEIGHT = 2
+
 
 def recommend_skus(history: DataFrame, count: int = 10, neighbours: int = 30) -> DataFrame:
     """The ``count`` best new SKUs for each customer in ``history``, or all if there are fewer.
@@ -26,23 +30,27 @@ def recommend_skus(history: DataFrame, count: int = 10, neighbours: int = 30) ->
     Every SKU remains eligible; those that the walk does not reach follow in order of popularity.
     """
     history = with_customer(history)
-    bought, steps = side_by_side(
+    bought, walks = side_by_side(
         history.sparkSession,
         [
             lambda: materialize(history.groupBy(*_PURCHASE).agg(F.count("*").alias("times"))),
-            lambda: materialize(_steps(history, neighbours)),
+            lambda: materialize(_walks(materialize(_steps(history, neighbours)), neighbours)),
         ],
     )
-    walked = bought.join(steps, "sku").select(
+    walked = bought.join(walks, "sku").select(
         "customer_code",
         F.col("neighbour").alias("sku"),
-        (F.sqrt("times") * F.col("chance")).alias("score"),
+        (F.col("times") * F.col("chance")).alias("score"),
     )
     owned = bought.select(*_PURCHASE, F.lit(True).alias("owned"))
     candidates = (
         stack(walked, _best_sellers(bought, count), owned)
         .groupBy(*_PURCHASE)
-        .agg(*[F.sum(name).alias(name) for name in ("score", "buyers")], F.max("owned").alias("owned"))
+        .agg(
+            F.sum("score").alias("score"),
+            F.max("buyers").alias("buyers"),
+            F.max("owned").alias("owned"),
+        )
         .where(F.col("owned").isNull())
     )
     ranked = _best(candidates, "customer_code", count, F.desc("score"), F.desc("buyers"), "sku")
@@ -65,11 +73,28 @@ def _steps(history: DataFrame, neighbours: int) -> DataFrame:
         .count()
     )
     sold = history.groupBy("sku").agg(F.count("*").alias("lines"))
+    chance = F.ceil(F.col("count") * _CERTAIN / (2 * F.col("lines")))
     return (
         _best(together, "sku", neighbours, F.desc("count"), "neighbour")
         .join(sold, "sku")
-        .select("sku", "neighbour", (F.col("count") / F.col("lines")).alias("chance"))
+        .select("sku", "neighbour", chance.alias("chance"))
+    )
+
+
+def _walks(steps: DataFrame, neighbours: int) -> DataFrame:
+    """Like ``steps``, but counting a second step too, which evens out sparse counts."""
+    twice = steps.join(steps.toDF("neighbour", "beyond", "onward"), "neighbour").select(
+        "sku",
+        F.col("beyond").alias("neighbour"),
+        F.ceil(F.col("chance") * F.col("onward") * _SECOND_STEP_WEIGHT / _CERTAIN).alias("chance"),
+    )
+    reached = (
+        stack(steps, twice)
+        .where(F.col("neighbour") != F.col("sku"))
+        .groupBy("sku", "neighbour")
+        .agg(F.sum("chance").alias("chance"))
     )
+    return _best(reached, "sku", neighbours, F.desc("chance"), "neighbour").drop("place")
 
 
 def _best_sellers(bought: DataFrame, count: int) -> DataFrame:
@@ -80,7 +105,10 @@ def _best_sellers(bought: DataFrame, count: int) -> DataFrame:
     """
     buyers = materialize(bought.groupBy("sku").agg(F.count("*").alias("buyers")))
     chart = in_sequence(
-        buyers.withColumn("descending", -F.col("buyers")), [], ["descending", "sku"], place=position()
+        buyers.withColumn("descending", -F.col("buyers")),
+        keys=[],
+        order=["descending", "sku"],
+        place=position(),
     ).withColumn("page", F.ceil(F.col("place") / count))
     pages = F.sequence(F.lit(1), F.ceil(F.col("count") / count) + 1)
     needed = bought.groupBy("customer_code").count().withColumn("page", F.explode(pages))

@@ -18,7 +18,7 @@ from orderloom.session import side_by_side
 _CONSTANT_SPREAD = 1e-12
 
 
-def segment_customers(lines: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
+def segment_customers(lines: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
     """Cluster customers by how often they order and by the lines, units and value of their orders.
 
     K-means can settle in a poor optimum, so it is started several times and the tightest fit wins.

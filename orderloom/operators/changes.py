@@ -79,7 +79,8 @@ def detect_changes(backlog: Backlog, orders: DataFrame, lines: DataFrame) -> Dat
         .when(F.col("previous") == F.struct(*LINE_VALUES), UNCHANGED)
         .otherwise(CHANGED)
     )
-    return rows.where(F.col("identity").isNull()).drop("identity").withColumn("change_type", change_type)
+    compared = rows.where(F.col("identity").isNull()).drop("identity")
+    return compared.withColumn("change_type", change_type)
 
 
 def describe_changes(changes: DataFrame) -> DataFrame:

@@ -43,7 +43,9 @@ def follow_to_end(steps: DataFrame) -> DataFrame:
         walks = _doubled(walks)
     done = F.col("done")
     return walks.select(
-        "node", F.when(done, F.col("target")).alias("end"), F.when(done, F.col("hops")).alias("hops")
+        "node",
+        F.when(done, F.col("target")).alias("end"),
+        F.when(done, F.col("hops")).alias("hops"),
     )
 
 

@@ -8,7 +8,7 @@ with what the other slices carry over. The cuts affect only the balance, never t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -168,19 +168,23 @@ class Sequences:
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column for each measure."""
+        return self.annotate_in_steps(rows, measures)
+
+    def annotate_in_steps(self, rows: DataFrame, *steps: Mapping[str, Measure]) -> DataFrame:
+        """Add measures that build on those of earlier steps, all within one shuffle."""
         if self.cuts is None:
             groups = _Ordering(self.keys, self.order)
-            return rows.withColumns({name: m.within(groups) for name, m in measures.items()})
-
-        slices = _Ordering([*self.keys, "_slice"], self.order)
-        # One row for each slice: no more than the cut points and the hot groups together.
-        carried = F.broadcast(self._carried(rows, self.cuts, measures))
-        results = {
-            name: m.combine(m.within(slices), F.col(f"_carried.{name}"))
-            for name, m in measures.items()
-        }
-        sliced = attach(self._sliced(rows, self.cuts), carried, slices.keys, "left")
-        return sliced.withColumns(results).drop("_slice", "_carried")
+            for measures in steps:
+                rows = rows.withColumns({name: m.within(groups) for name, m in measures.items()})
+            return rows
+
+        everything = self._sliced(rows, self.cuts)
+        hot = self._sliced(rows.where(self.cuts.hot.contain(*self.keys)), self.cuts)
+        for measures in steps:
+            carried = self._carried(hot, measures)
+            everything = self._combined(everything, carried, measures)
+            hot = self._combined(hot, carried, measures)
+        return everything.drop("_slice")
 
     @property
     def _rank(self) -> Column:
@@ -203,14 +207,28 @@ class Sequences:
             rows = rows.withColumn("_slice", F.when(passed, further).otherwise(found))
         return rows.drop("_place")
 
-    def _carried(self, rows: DataFrame, cuts: _Cuts, measures: dict[str, Measure]) -> DataFrame:
+    def _carried(self, hot: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """One row for each slice, with what the other slices of its group add."""
         summaries = [m.summary(self._rank).alias(f"_{name}") for name, m in measures.items()]
-        hot_rows = self._sliced(rows.where(cuts.hot.contain(*self.keys)), cuts)
-        slices = hot_rows.groupBy(*self.keys, "_slice").agg(*summaries)
         across = _Ordering(self.keys, ["_slice"])
         carried = [m.carry(F.col(f"_{name}"), across).alias(name) for name, m in measures.items()]
-        return materialize(slices.select(*self.keys, "_slice", F.struct(*carried).alias("_carried")))
+        return materialize(
+            hot.groupBy(*self.keys, "_slice")
+            .agg(*summaries)
+            .select(*self.keys, "_slice", F.struct(*carried).alias("_carried"))
+        )
+
+    def _combined(
+        self, sliced: DataFrame, carried: DataFrame, measures: Mapping[str, Measure]
+    ) -> DataFrame:
+        slices = _Ordering([*self.keys, "_slice"], self.order)
+        results = {
+            name: m.combine(m.within(slices), F.col(f"_carried.{name}"))
+            for name, m in measures.items()
+        }
+        # There are no more slices than cut points and hot groups, which bounds the broadcast.
+        joined = attach(sliced, F.broadcast(carried), slices.keys, "left")
+        return joined.withColumns(results).drop("_carried")
 
 
 def in_sequence(

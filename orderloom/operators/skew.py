@@ -62,7 +62,8 @@ def hot_groups(rows: DataFrame, *keys: str, member: Column | None = None) -> Hot
         sample = members.where(F.col("member") % stride == 0).distinct()
     # The rollup adds the total, which sorts ahead of the largest groups.
     sizes = sample.groupBy("group").count().rollup("group").agg(F.sum("count").alias("size"))
-    largest = sizes.orderBy(F.desc("size"), "group").take(shuffle_partitions(spark) + 1)
+    large = sizes.where(F.col("size") * stride > floor)
+    largest = large.orderBy(F.desc("size"), "group").take(shuffle_partitions(spark) + 1)
     if not largest:
         return HotGroups()
     limit = max(floor, largest[0].size * stride // shuffle_partitions(spark))
@@ -86,7 +87,8 @@ def salted_join(
     def salted(rows: DataFrame, is_dealt: Column, is_repeated: Column) -> DataFrame:
         own = F.when(is_dealt, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
         every = F.sequence(F.lit(0), F.lit(salts - 1))
-        return rows.withColumn("_salt", F.explode(F.when(is_repeated, every).otherwise(F.array(own))))
+        salt = F.explode(F.when(is_repeated, every).otherwise(F.array(own)))
+        return rows.withColumn("_salt", salt)
 
     sides = salted(left, deals_left, deals_right), salted(right, deals_right, deals_left)
     return attach(*sides, [key, "_salt"]).drop("_salt")

@@ -99,16 +99,21 @@ def assign_keys_and_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Rehearsal(spark, data_dir)
     merge = _merge(data)
 
-    def stamps(table: str, rows: DataFrame, *columns: str) -> DataFrame:
-        names = ["row_id", "created_at", "written_at", "number"]
-        own = [F.col(column).alias(name) for column, name in zip(columns, names)]
-        return rows.select(F.lit(table).alias("table_name"), ORDER, "order_id", *own)
+    def stamps(table: str, rows: DataFrame, row_id: str, created: str, written: str) -> DataFrame:
+        return rows.select(
+            F.lit(table).alias("table_name"),
+            F.col(row_id).alias("row_id"),
+            ORDER,
+            "order_id",
+            F.col(created).alias("created_at"),
+            F.col(written).alias("written_at"),
+        )
 
     versions = merge.version_rows(data.versions)
     return stack(
         stamps("orders", merge.header_rows(), "order_id", "created_date", "modified_date"),
-        stamps("lines", merge.line_rows(), "order_line_id", "create_date", "update_date", "line_no"),
-        stamps("versions", versions, "order_version_id", "version_date", "version_date", "version_number"),
+        stamps("lines", merge.line_rows(), "order_line_id", "create_date", "update_date"),
+        stamps("versions", versions, "order_version_id", "version_date", "version_date"),
     )
 
 

@@ -43,7 +43,9 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_customers(TableFolder(spark, data_dir).lines)
 
 
-def order_amendment_risk(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def order_amendment_risk(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Train and save a model of amendments, then score the orders created from the cut-off on."""
     data = Rehearsal(spark, data_dir)
     location = data.new_path("model")

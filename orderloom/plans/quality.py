@@ -97,7 +97,7 @@ def version_import_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_renumbering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a versions table without repeated or skipped numbers, and show each version's period."""
+    """Write a versions table without repeated or skipped numbers, with each version's period."""
     data = Rehearsal(spark, data_dir)
     return data.written(repairs.renumber_versions(data.versions), "versions").select(
         "order_version_id",

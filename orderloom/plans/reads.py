@@ -27,7 +27,8 @@ def customer_totals_all_versions(
     spark: SparkSession, data_dir: str, start: datetime = TOTALS_START, end: datetime | None = None
 ) -> DataFrame:
     """The totals when each line counts once per version, and how far they overstate the truth."""
-    return totals.totals_per_version(*TableFolder(spark, data_dir).order_tables, start, end or CLOCK)
+    data = TableFolder(spark, data_dir)
+    return totals.totals_per_version(*data.order_tables, start, end or CLOCK)
 
 
 def customer_totals_by_range(spark: SparkSession, data_dir: str) -> DataFrame:

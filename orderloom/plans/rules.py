@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.operators.backlog import LINE, ORDER, Backlog
 from orderloom.operators.validation import header_fault, line_fault

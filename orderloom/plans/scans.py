@@ -47,7 +47,8 @@ def csv_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("unreadable")
     )
     return (
-        fields.select("file_name", "row_pos", "order_external_id", F.col("order_date").alias("date_text"))
+        fields.withColumnRenamed("order_date", "date_text")
+        .select("file_name", "row_pos", "order_external_id", text)
         .withColumn("order_date", free_form_date(text))
         .withColumn("reading", reading)
     )

@@ -7,7 +7,8 @@ WITH gaps AS (
     WHERE has_id
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY order_external_id ORDER BY sent_at) AS burst
+    SELECT *,
+        count(*) FILTER (opens) OVER (PARTITION BY order_external_id ORDER BY sent_at) AS burst
     FROM gaps
 )
 SELECT order_external_id, min(sent_at) AS first_sent, max(sent_at) AS last_sent,

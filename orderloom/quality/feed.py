@@ -55,7 +55,9 @@ def duplicate_conflicts(backlog: Backlog) -> DataFrame:
         "batch_seq",
         "row_pos",
         *LINE,
-        *[F.col("winner")[name].alias(f"winner_{name}") for name in ("row_pos", "status", "filled")],
+        F.col("winner.row_pos").alias("winner_row_pos"),
+        F.col("winner.status").alias("winner_status"),
+        F.col("winner.filled").alias("winner_filled"),
         (values == F.col("winner.values")).alias("same_values"),
     )
 

@@ -12,7 +12,7 @@ from orderloom.operators.sequences import earliest_after, in_sequence
 
 
 def daily_health(audits: DataFrame, prior_days: int = 28, alert_factor: int = 2) -> DataFrame:
-    """Import volumes by day, with an alert where the reject rate leaps above that of earlier days."""
+    """Import volumes by day, with an alert where the reject rate leaps above earlier days'."""
     counts = ["considered", "applied", "invalid"]
     days = audits.groupBy(day_of("processed_utc").alias("import_day")).agg(
         F.count("*").alias("imports"), *[F.sum(name).alias(name) for name in counts]

@@ -61,11 +61,16 @@ def spelling_collisions(rows: DataFrame, orders: DataFrame, lines: DataFrame) ->
     """
 
     def keys(table: DataFrame, kinds: list[str], in_feed: bool) -> DataFrame:
-        return table.unpivot([], kinds, "key_kind", "spelling").withColumn("in_feed", F.lit(in_feed))
+        uses = table.unpivot([], kinds, "key_kind", "spelling")
+        return uses.withColumn("in_feed", F.lit(in_feed))
 
     codes = ["customer_code", "sku"]
     spellings = (
-        stack(keys(rows, [ORDER, *codes], True), keys(orders, [ORDER], False), keys(lines, codes, False))
+        stack(
+            keys(rows, [ORDER, *codes], in_feed=True),
+            keys(orders, [ORDER], in_feed=False),
+            keys(lines, codes, in_feed=False),
+        )
         .where(has_text("spelling"))
         .groupBy("key_kind", "spelling")
         .agg(

@@ -51,4 +51,5 @@ def customer_on_header(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.sum("total").alias("total"),
         (F.sum(F.when(code.isNotNull(), F.col("total"))) - chosen["total"]).alias("moved_total"),
     )
-    return orders.join(per_order, "order_id", "left").fillna(0, ["customers", "total", "moved_total"])
+    lifted = orders.join(per_order, "order_id", "left")
+    return lifted.fillna(0, ["customers", "total", "moved_total"])

@@ -34,7 +34,7 @@ def top_skus(lines: DataFrame, count: int = 5) -> DataFrame:
     return (
         ranked.where(F.col("sku_rank") <= count)
         .join(totals, "customer_code")
-        .select("customer_code", "sku_rank", "sku", "total", "units", "order_count", "customer_total")
+        .select("customer_code", "sku_rank", *spend.columns[1:], "customer_total")
     )
 
 

@@ -117,7 +117,11 @@ def answer_lookups(
 
 
 def _joined(
-    orders: DataFrame, lines: DataFrame, versions: DataFrame, all_versions: bool, repeated: HotGroups
+    orders: DataFrame,
+    lines: DataFrame,
+    versions: DataFrame,
+    all_versions: bool,
+    repeated: HotGroups,
 ) -> DataFrame:
     """Join the three tables. ``repeated`` are orders with very many rows in ``orders`` itself."""
     long_trails = hot_groups(versions, "order_id") if all_versions else HotGroups()

@@ -50,8 +50,8 @@ def heavy_keys(rows: DataFrame, share: float = 0.009, sample_rows: int = _SAMPLE
     """The customers, orders and SKUs that are estimated to fill at least ``share`` of the rows.
 
     Counts come from a sample of fixed size, so the shuffle does not grow with the feed; a smaller
-    feed is counted exactly. By default, keys with 1% of the rows are always found and keys with less
-    than 0.8% never: both lie twenty standard errors from the threshold.
+    feed is counted exactly. By default, keys with 1% of the rows are always found and keys with
+    less than 0.8% never: both lie twenty standard errors from the threshold.
     """
     all_rows = rows.count()
     fraction = min(1.0, sample_rows / max(all_rows, 1))

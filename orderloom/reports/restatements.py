@@ -36,7 +36,7 @@ def restated_totals(changes: DataFrame, orders: DataFrame, lines: DataFrame) ->
     was = entry(F.col("order_date"), total, zero)
     becomes = entry(F.coalesce("new_date", "order_date"), zero, total)
     stored = order_values(lines, "customer_code").join(dates, "order_id")
-    booked = attach(applied, new_dates, ORDER).select("new_date", "order_date", F.inline("bookings"))
+    booked = attach(applied, new_dates, ORDER).select("*", F.inline("bookings"))
     return (
         stack(
             stored.select("customer_code", F.inline(F.array(was, becomes))),

@@ -49,7 +49,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def workspace(spark: SparkSession) -> Iterator[None]:
     """Keep the block's scratch tables in a folder of their own and remove it afterwards.
 
-    DataFrames that read those tables must not outlive the block.
+    DataFrames that read those tables must not outlive the block. A block that fails keeps them,
+    because its error may refer to them.
     """
     folder = OwnFolder.beneath(shared_folder(spark), _fresh_name("workspace"))
     token = _workspace.set(folder)
@@ -57,7 +58,7 @@ def workspace(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _workspace.reset(token)
-        folder.remove()
+    folder.remove()
 
 
 def _fresh_name(label: str) -> str:

@@ -14,15 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.convert import csv_date, to_int
-from orderloom.operators.sequences import Sequences, running_sum
+from orderloom.operators.frames import stack
+from orderloom.operators.sequences import Sequences, latest_before, running_sum
 from orderloom.schemas import PAYLOAD
 from orderloom.scratch import materialize
 
-# Every quote opens or closes quoted text, so a doubled quote needs no case of its own. The
-# quantifiers are possessive to keep matching linear and off the stack on very long texts.
-_QUOTED = r'"[^"]*+"?'
-_RECORD = rf'(?:\A\uFEFF?+|\G(?!\z))((?:[^"\r\n]++|\r(?!\n)|{_QUOTED})*+)(?:\r?\n|\z)'
-_FIELD = rf'\G((?:[^",]++|{_QUOTED})*+),'
+# Only a quote at the start of a field opens quoted text, so a stray one, as in 5" pipe, cannot
+# swallow the records after it. Possessive quantifiers keep matching linear and off the stack.
+_OPENED = r' *+"(?:[^"]++|"")*+'
+_CELL = rf'(?:{_OPENED}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = rf"\G({_CELL}),"
+_RECORD = rf'(?:\A\uFEFF?+|\G(?!\z))([^"\r\n]*+|{_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)'
+_LEFT_OPEN = rf"\A(?:{_CELL},)*+{_OPENED}\z"
 
 
 def records_of_texts(files: DataFrame) -> DataFrame:
@@ -37,20 +40,17 @@ def records_of_texts(files: DataFrame) -> DataFrame:
 def records_of_lines(lines: DataFrame) -> DataFrame:
     """Put records together from the lines of files that were read in many splits.
 
-    ``lines`` has ``file_name``, ``line``, and ``split`` and ``line_id`` to give the order in the file.
-    A line ends a record if the file holds an even number of quotes up to its end.
+    ``lines`` has ``file_name``, ``line``, and ``split`` and ``line_id`` for the order in the file.
     """
-    lines = materialize(lines)
-    in_file = Sequences(["file_name"], ["split", "line_id"]).balanced_for(lines)
-    own_quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
-    lines = in_file.annotate(lines, quotes=running_sum(own_quotes))
-    ends_record = 1 - F.col("quotes") % 2
-    lines = in_file.annotate(lines, ended=running_sum(ends_record))
-
-    row_pos = (F.col("ended") - ends_record).cast("int").alias("row_pos")
+    lines = materialize(_numbered_lines(lines))
     in_order = F.sort_array(F.collect_list(F.struct("split", "line_id", "line")))["line"]
-    record = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record")
-    records = materialize(lines.groupBy("file_name", row_pos).agg(record))
+    joined = (
+        lines.where(~F.col("is_whole"))
+        .groupBy("file_name", "row_pos")
+        .agg(F.array_join(in_order, "\n").alias("line"))
+    )
+    record = F.regexp_replace("line", r"\r\z", "").alias("record")
+    records = stack(lines.where("is_whole"), joined).select("file_name", "row_pos", record)
     headers = _with_layout(records.where(F.col("row_pos") == 0), F.col("record"))
     return records.join(materialize(headers.select("file_name", "layout")), "file_name")
 
@@ -84,7 +84,12 @@ def convert_fields(
 
     A field that fails becomes null. A missing price is an error; other fields may be missing.
     """
-    readers = {"order_date": read_date, "line_no": to_int, "qty": to_int, "unit_price_cents": to_int}
+    readers = {
+        "order_date": read_date,
+        "line_no": to_int,
+        "qty": to_int,
+        "unit_price_cents": to_int,
+    }
     typed = {name: F.col(f"typed_{name}") for name in readers}
     expected = {name: F.col(name).isNotNull() for name in readers} | {
         "unit_price_cents": F.lit(True)
@@ -97,6 +102,35 @@ def convert_fields(
     )
 
 
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    """Give each line the ``row_pos`` of its record, and say whether it ``is_whole``.
+
+    That depends on whether the line starts inside quotes. So each line is tried both ways. One that
+    ends the same either way settles the matter; any other passes the state on or flips it.
+    """
+
+    def ends_inside(prefix: str) -> Column:
+        return F.concat(F.lit(prefix), "line").rlike(_LEFT_OPEN).cast("int")
+
+    lines = materialize(lines.withColumns({"opens": ends_inside(""), "stays": ends_inside('"')}))
+    flips_before = F.col("flips") - F.col("opens")
+    starts_inside = (flips_before - F.zeroifnull("settled")) % 2
+    in_file = Sequences(["file_name"], ["split", "line_id"]).balanced_for(lines)
+    return in_file.annotate_in_steps(
+        lines,
+        {"flips": running_sum(F.col("opens"))},
+        {"settled": latest_before(F.when(F.col("opens") == F.col("stays"), flips_before))},
+        {"started": running_sum(1 - starts_inside)},
+    ).select(
+        "file_name",
+        "split",
+        "line_id",
+        "line",
+        (F.col("started") - 1).cast("int").alias("row_pos"),
+        (starts_inside + F.col("opens") == 0).alias("is_whole"),
+    )
+
+
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:
     """Add the index of each payload column in the header; -1 for one that is absent."""
     places = [(F.array_position("names", name) - 1).cast("int") for name in PAYLOAD.names]

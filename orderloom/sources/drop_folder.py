@@ -142,9 +142,8 @@ class DropFolder:
             return records_of_texts(no_rows(self.spark, _TEXTS))
 
         def wanted(scans: list[DataFrame], of_size: Column, *columns: Column) -> DataFrame:
-            return stack(
-                *[s.where(name.between(first, last) & of_size).select(name, *columns) for s in scans]
-            )
+            is_wanted = name.between(first, last) & of_size
+            return stack(*[scan.where(is_wanted).select(name, *columns) for scan in scans])
 
         is_small = size <= self.whole_file_bytes
         text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")

@@ -14,9 +14,9 @@ from orderloom.operators.frames import conform, stack
 from orderloom.store.table_set import Snapshot, Table, TableSet
 
 STORE_TABLES = {
-    "orders": Table(schemas.ORDERS, key=["order_id"]),
-    "lines": Table(schemas.LINES, key=["order_line_id"]),
-    "versions": Table(schemas.TRACED_VERSIONS),
+    "orders": Table(schemas.ORDERS, key=["order_id"], lookup="order_id"),
+    "lines": Table(schemas.LINES, key=["order_line_id"], lookup="order_id"),
+    "versions": Table(schemas.TRACED_VERSIONS, lookup="order_id"),
     "audits": Table(schemas.TRACED_AUDITS),
     # Requests that were applied, so that a second delivery of one is recognised at any age.
     "requests": Table(StructType([schemas.required("request_id", schemas.LONG)])),

@@ -16,8 +16,8 @@ hierarchical namespace have.
 from __future__ import annotations
 
 import json
+import math
 import posixpath
-import random
 import time
 import uuid
 from bisect import bisect_left
@@ -34,6 +34,7 @@ from orderloom.session import side_by_side
 
 MAX_LAYERS = 8
 MAX_ATTEMPTS = 20
+_POLL_SECONDS = 0.25
 
 
 class CommitConflict(RuntimeError):
@@ -42,10 +43,16 @@ class CommitConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """Committed rows replace all earlier rows with their ``key``. Without a key, they are added."""
+    """One table of a set.
+
+    Attributes:
+        key: committed rows replace all earlier rows with their key. Without one, they are added.
+        lookup: each file is sorted by this column, so that a lookup by it skips most of the file.
+    """
 
     schema: StructType
     key: Sequence[str] = ()
+    lookup: str | None = None
 
 
 @dataclass(frozen=True)
@@ -96,16 +103,25 @@ class TableSet:
     def transact(self, work: Callable[[Snapshot], Snapshot | None]) -> Snapshot:
         """Publish what ``work`` stages on the latest snapshot, repeating it after a conflict.
 
-        ``work`` returns None if it finds nothing to do.
+        ``work`` returns None if it finds nothing to do. A writer that loses reserves the next turn,
+        so that a long import is not starved by a stream of short ones.
         """
-        for attempt in range(MAX_ATTEMPTS):
-            time.sleep(random.uniform(0, attempt / 10))
-            base = self.snapshot()
+        patience = 0.0
+        for _ in range(MAX_ATTEMPTS):
+            base, started = self.snapshot(), time.monotonic()
+            number = base.manifest.number + 1
+            if patience:
+                self._reserve_turn(number, patience)
             staged = work(base)
+            if staged is None:
+                return base
+            needed = time.monotonic() - started
+            if not patience:
+                self._yield_turn(number)
             try:
-                return self.publish(staged) if staged else base
+                return self.publish(staged)
             except CommitConflict:
-                continue
+                patience = 2 * needed
         raise CommitConflict(f"Gave up on {self.location.path} after {MAX_ATTEMPTS} conflicts.")
 
     def stage(
@@ -156,6 +172,19 @@ class TableSet:
         ]
         return stack(read(paths[-1]), *surviving)
 
+    def _reserve_turn(self, number: int, seconds: float) -> None:
+        """Ask others to leave this commit number alone for a while. It is only a courtesy."""
+        deadline = math.ceil(time.time() + seconds)
+        (self.location / "turns" / str(number) / f"{deadline}-{uuid.uuid4().hex}").write_text("")
+
+    def _yield_turn(self, number: int) -> None:
+        """Wait until a reservation of this commit number is used or runs out."""
+        turn = self.location / "turns" / str(number)
+        names = turn.file_names("*") if turn.exists() else []
+        deadline = max((int(name.partition("-")[0]) for name in names), default=0)
+        while time.time() < deadline and not self._manifest_file(number).exists():
+            time.sleep(_POLL_SECONDS)
+
     def _add_layer(self, name: str, layers: list[str], rows: DataFrame) -> list[str]:
         """Write a layer. If that makes too many, fold the newest ones of similar size into one."""
         layers = [*layers, self._write(name, rows)]
@@ -170,7 +199,10 @@ class TableSet:
 
     def _write(self, name: str, rows: DataFrame) -> str:
         layer = posixpath.join("data", name, uuid.uuid4().hex)
-        conform(rows, self.tables[name].schema).write.parquet(self._resolve(layer).path)
+        table = self.tables[name]
+        rows = conform(rows, table.schema)
+        rows = rows.sortWithinPartitions(table.lookup) if table.lookup else rows
+        rows.write.parquet(self._resolve(layer).path)
         return layer
 
     def _resolve(self, layer: str) -> Location:

@@ -38,7 +38,8 @@ class FeedQuality:
     def read(self) -> DataFrame:
         """Rows and batches for each day and status, with the status's share of the day."""
         day_rows = F.sum("row_count").over(Window.partitionBy("sent_day"))
-        return self.tables.snapshot()["counts"].withColumn("day_share", F.col("row_count") / day_rows)
+        counts = self.tables.snapshot()["counts"]
+        return counts.withColumn("day_share", F.col("row_count") / day_rows)
 
 
 def _update(batch: DataFrame, base: Snapshot) -> dict[str, DataFrame]:

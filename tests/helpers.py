@@ -88,7 +88,8 @@ def tuples(result, *columns: str) -> list[tuple]:
 
 def assert_rows(result, expected) -> None:
     """The same rows, equally often, in any order. Dicts are matched by the result's columns."""
-    wanted = [[row[c] for c in result.columns] if isinstance(row, dict) else row for row in expected]
+    names = result.columns
+    wanted = [[row[name] for name in names] if isinstance(row, dict) else row for row in expected]
     actual, wanted = Counter(map(_comparable, tuples(result))), Counter(map(_comparable, wanted))
     unexpected, missing = list(actual - wanted), list(wanted - actual)
     assert (unexpected[:5], missing[:5]) == ([], [])

@@ -168,7 +168,8 @@ def file_batches(folder: str) -> list[Batch]:
 
 
 def post_batches(folder: str) -> list[Batch]:
-    posts = {(p["received_at"], p["request_id"]): p["body"] for p in read_table(folder, "api_posts")}
+    log = read_table(folder, "api_posts")
+    posts = {(post["received_at"], post["request_id"]): post["body"] for post in log}
     return [Batch("json", key, at, judged(json_rows(posts[at, key]))) for at, key in sorted(posts)]
 
 
@@ -176,7 +177,8 @@ def archived_batches(folder: str) -> list[Batch]:
     batches = defaultdict(list)
     for row in read_table(folder, "payload_rows"):
         batches[row["batch_seq"]].append(row)
-    return [Batch("archive", seq, rows[0]["sent_at"], judged(rows)) for seq, rows in sorted(batches.items())]
+    in_order = sorted(batches.items())
+    return [Batch("archive", seq, rows[0]["sent_at"], judged(rows)) for seq, rows in in_order]
 
 
 class SlowStore:

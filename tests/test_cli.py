@@ -1,8 +1,11 @@
 """The command line."""
 
 import json
+import re
+from pathlib import Path
 
 from orderloom.cli import main
+from orderloom.plans.catalog import all_jobs
 from tests.helpers import csv_text, line, posts
 
 
@@ -26,7 +29,8 @@ def test_importing_and_reading_back(spark, drop, store, tmp_path):
         return sorted((row["orderExternalId"], row["versionNumber"]) for row in rows)
 
     assert orders() == [("A,B", 1), ("PO-1", 2)]
-    assert orders("--id", response["orderId"].upper(), "--all-versions") == [("PO-1", 1), ("PO-1", 2)]
+    order_id = response["orderId"].upper()
+    assert orders("--id", order_id, "--all-versions") == [("PO-1", 1), ("PO-1", 2)]
     assert orders("--external-ids", "A,B", "A,B", "unknown") == [("A,B", 1)]
     assert orders("--start", "2025-06-30T09:00") == []
     assert orders("--end", "2025-06-30") == orders()
@@ -42,6 +46,11 @@ def test_failures_name_the_file(spark, drop, store, capsys):
     assert "missing.csv" in capsys.readouterr().err
 
 
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert set(all_jobs()) <= set(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE))
+
+
 def test_an_adopted_store_reports_like_its_tables(spark, sample_tables, store, tmp_path):
     assert main(["adopt", sample_tables, store]) == 0
     from_store = exported(tmp_path, "totals", store, "--start", "2024-03-01", "--end", "2026-01-01")

@@ -99,7 +99,8 @@ def test_every_new_order_gets_a_risk_that_ignores_its_future(spark, awkward_tabl
     orders, lines, versions = TableFolder(spark, awkward_tables).order_tables
     first_lines = lines.join(orders, "order_id").where("create_date <= created_date")
     first_lines = first_lines.select(lines.columns)
-    model = AmendmentModel.train(orders, first_lines, before_cutoff(versions, "version_date"), CUTOFF)
+    past_versions = before_cutoff(versions, "version_date")
+    model = AmendmentModel.train(orders, first_lines, past_versions, CUTOFF)
     blind = dict(tuples(model.score(orders, first_lines)))
     for order_id, risk, _ in tuples(result):
         assert 0 < risk < 1
@@ -144,7 +145,8 @@ def test_the_forecast_beats_repeating_last_week(spark, large_tables):
 
 
 def test_every_known_sku_gets_a_forecast_that_ignores_its_future(spark, awkward_tables):
-    result, units = patterns.sku_demand_forecast(spark, awkward_tables), weekly_units(awkward_tables)
+    result = patterns.sku_demand_forecast(spark, awkward_tables)
+    units = weekly_units(awkward_tables)
     mondays = [FORECAST_MONDAY + timedelta(weeks=week) for week in range(4)]
     known = {sku for sku, monday in units if monday < FORECAST_MONDAY}
     expected = [(sku, day, units.get((sku, day), 0)) for sku in known for day in mondays]
@@ -159,10 +161,12 @@ def test_every_known_sku_gets_a_forecast_that_ignores_its_future(spark, awkward_
 @pytest.mark.parametrize("size", ["sample", "large"])
 def test_segments_are_tight_and_settled(spark, request, size):
     tables = request.getfixturevalue(f"{size}_tables")
-    sql = """SELECT customer_code, count(DISTINCT order_id), sum(line_value), count(*), sum(quantity)
+    sql = """SELECT customer_code, count(DISTINCT order_id), sum(line_value), count(*),
+            sum(quantity)
         FROM valued_lines WHERE customer_code IS NOT NULL AND quantity > 0 AND unit_price_cents > 0
         GROUP BY ALL"""
-    facts, result = sorted(query(tables, sql)), sorted(tuples(patterns.customer_segments(spark, tables)))
+    facts = sorted(query(tables, sql))
+    result = sorted(tuples(patterns.customer_segments(spark, tables)))
     assert [row[:3] for row in result] == [row[:3] for row in facts]
 
     orders, totals, lines, units = np.array([row[1:] for row in facts], float).T

@@ -74,8 +74,8 @@ def test_free_form_refuses_to_guess(check):
 
 
 def test_blank_text(check):
-    blanks = dict.fromkeys([None, "", " \t\r\n", " ", "\u0085 　"], False)
-    check(has_text("sku"), blanks | dict.fromkeys([" x", "​", "\x1f"], True))
+    blanks = dict.fromkeys([None, "", " \t\r\n", "\u00a0", "\u0085\u2028\u3000"], False)
+    check(has_text("sku"), blanks | dict.fromkeys([" x", "\u200b", "\x1f"], True))
 
 
 def test_lengths_count_code_points(check):
@@ -83,11 +83,12 @@ def test_lengths_count_code_points(check):
 
 
 def test_folding_keeps_leading_spaces_and_accents(check):
-    check(folded("sku"), {" ÉI  ": " éi", "A\t": "a\t", "ΟΔΟΣ": "οδος", "İ": "i̇"})
+    check(folded("sku"), {" ÉI  ": " éi", "A\t": "a\t", "ΟΔΟΣ": "οδος", "İ": "i\u0307"})
 
 
 def test_derived_ids_are_valid_and_tell_keys_apart(spark):
-    keys = frame(spark, [("a", "bc"), ("ab", "c"), ("abc", None), (None, "abc")], "x string, y string")
+    pairs = [("a", "bc"), ("ab", "c"), ("abc", None), (None, "abc")]
+    keys = frame(spark, pairs, "x string, y string")
     ids = [value for (value,) in tuples(keys.select(derived_uuid("x", "y")))]
     assert len(set(ids)) == 4
     assert all(str(UUID(value)) == value and UUID(value).version == 8 for value in ids)

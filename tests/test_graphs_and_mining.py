@@ -26,7 +26,8 @@ def random_sets(monkeypatch) -> dict[str, set[str]]:
 
 def test_components_of_long_chains_stars_and_cycles(spark):
     chain = Random(1).sample(range(200), 200)
-    edges = [*pairwise(chain), *[(500, n) for n in range(300, 400)], (601, 602), (602, 603), (603, 601)]
+    star, cycle = [(500, n) for n in range(300, 400)], [601, 602, 603, 601]
+    edges = [*pairwise(chain), *star, *pairwise(cycle)]
     links = frame(spark, [(max(edge), min(edge)) for edge in edges * 2], "node int, root int")
     expected = [(n, 0) for n in range(1, 200)] + [(n, 300) for n in [*range(301, 400), 500]]
     assert_rows(component_roots(links), [*expected, (602, 601), (603, 601)])

@@ -65,7 +65,7 @@ def test_the_accepted_currency_can_be_changed(spark):
 
 def test_filled_in_numbers_displace_given_ones(spark):
     result = verdicts(spark, *[line(line_no=number) for number in (2, None, 3, None, 0)])
-    assert result == [(2, "duplicate_line_no"), (1, "valid"), (3, "valid"), (2, "valid"), (0, "valid")]
+    assert result == [(2, "duplicate_line_no"), *[(number, "valid") for number in (1, 3, 2, 0)]]
 
 
 def test_a_rejected_row_still_takes_its_number(spark):

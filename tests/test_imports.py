@@ -144,7 +144,8 @@ def test_a_request_is_applied_once_even_by_two_writers(spark, store):
 
 def test_posts_answer_only_for_written_orders_and_leave_no_audit(spark, store):
     oversize = [line(qty=9), line(line_no=2, sku="x" * 65)]
-    bodies = {1: [line(), line(line_no=2, qty=0)], 2: [line()], 3: oversize, 4: "[", 5: [line(qty=4)]}
+    partly_valid = [line(), line(line_no=2, qty=0)]
+    bodies = {1: partly_valid, 2: [line()], 3: oversize, 4: "[", 5: [line(qty=4)]}
     receipt = import_posts(posts(spark, bodies), store)
     assert_rows(post_responses(receipt).select("request_id", "version_number"), [(1, 1), (5, 2)])
     assert receipt.snapshot["audits"].count() == 0
@@ -166,7 +167,8 @@ def test_totals_are_exact_in_64_bits_and_fail_beyond(spark, store):
     top = 2**31 - 1
     body = [line(line_no=number, qty=top, unit_price_cents=top) for number in (1, 2, 3)]
     orders, lines, _ = order_tables(import_posts(posts(spark, {1: body}), store).snapshot)
-    assert tuples(customer_totals(orders, lines.where("line_no = 1"), JANUARY)) == [("ACME", top**2)]
+    one_line = lines.where("line_no = 1")
+    assert tuples(customer_totals(orders, one_line, JANUARY)) == [("ACME", top**2)]
     with pytest.raises(ArithmeticException):
         customer_totals(orders, lines, JANUARY).collect()
 
@@ -175,6 +177,7 @@ def test_quarantine_keeps_what_was_submitted_once(spark, drop, store):
     (drop / "a.csv").write_text("sku,qty,unit_price_cents\nBOLT, six ,1\n")
     folder = DropFolder(spark, str(drop))
     for _ in range(2):
-        held = quarantine(folder.records(folder.files()), posts(spark, {7: '[{"sku":["~"]}]'}), store)
+        requests = posts(spark, {7: '[{"sku":["~"]}]'})
+        held = quarantine(folder.records(folder.files()), requests, store)
     expected = [("a.csv", "parse_error", "BOLT, six ,1"), ("7", "parse_error", '{"sku":["~"]}')]
     assert_rows(held.select("source", "reason", "submitted"), expected)

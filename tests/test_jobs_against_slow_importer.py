@@ -281,6 +281,7 @@ def test_store_copy(spark, tables):
     for name, (time, amount) in controls.items():
         rows = read_table(tables, name)
         nulls = sum(value is None for row in rows for value in row.values())
-        _, [figures] = run_sql(tables, f"SELECT min({time}), max({time}), sum({amount}) FROM {name}")
+        sql = f"SELECT min({time}), max({time}), sum({amount}) FROM {name}"
+        _, [figures] = run_sql(tables, sql)
         expected.append((name, len(rows), nulls, *figures))
     assert_rows(imports.order_tables_roundtrip(spark, tables), expected)

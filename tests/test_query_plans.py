@@ -67,5 +67,6 @@ def test_a_small_batch_does_not_shuffle_the_stored_lines(spark, large_tables):
     data = TableFolder(spark, large_tables)
     small = Backlog(materialize(data.payload_rows.limit(100)))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
-        plan = final_plan(matchable_lines(materialize(named_orders(small, data.orders)), data.lines))
+        named = materialize(named_orders(small, data.orders))
+        plan = final_plan(matchable_lines(named, data.lines))
     assert "hashpartitioning(order_id" not in plan

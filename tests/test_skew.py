@@ -84,7 +84,7 @@ def test_a_plain_window_would_leave_the_hot_group_in_one_task(skewed):
 @pytest.mark.parametrize("hot_side", ["left", "right"])
 def test_a_salted_join_spreads_a_hot_key(spark, skewed, hot_side):
     rows = skewed.fillna(0, "key")
-    partners = spark.range(2000).select((F.col("id") % 1000).alias("key"), F.col("id").alias("other"))
+    partners = spark.range(2000).toDF("other").withColumn("key", F.col("other") % 1000)
     hot = hot_groups(rows, "key")
     if hot_side == "left":
         joined = salted_join(rows, partners, "key", hot, HotGroups())

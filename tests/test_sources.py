@@ -1,6 +1,7 @@
 """Reading folders, CSV text and JSON bodies. Malformed input is made up for the tests."""
 
 import json
+from random import Random
 
 import pytest
 
@@ -41,7 +42,7 @@ def test_folder_names_are_taken_literally(spark, tmp_path):
 
 @pytest.mark.parametrize("whole_file_bytes", [1, 10_000])
 def test_records_and_fields(spark, drop, whole_file_bytes):
-    text = '﻿ qty ,"sku",sku\r\n1,  " a,""b""\r\nc "  ,x\r\n\r\n"",\t\n2\n3,d,e,f'
+    text = '\ufeff qty ,"sku",sku\r\n1,  " a,""b""\r\nc "  ,x\r\n\r\n"",\t\n2\n3,d,e,f'
     (drop / "a.csv").write_bytes(text.encode())
     (drop / "b.csv").write_bytes(b"sku\ncaf\xe9\n")
     result = scan(spark, drop, whole_file_bytes=whole_file_bytes)
@@ -51,7 +52,7 @@ def test_records_and_fields(spark, drop, whole_file_bytes):
         ("a.csv", 3, None, "\t"),
         ("a.csv", 4, "2", None),
         ("a.csv", 5, "3", "d"),
-        ("b.csv", 1, None, "caf�"),
+        ("b.csv", 1, None, "caf\ufffd"),
     ]
     assert_rows(result.select("file_name", "row_pos", "qty", "sku"), expected)
 
@@ -63,11 +64,25 @@ def test_files_read_in_splits_equal_files_read_whole(strained, awkward_tables, d
         for file in slow.order_files(awkward_tables)
         for row in slow.csv_fields(file["file_text"])
     ]
-    tiny_splits = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": "700"}
     with settings(strained, tiny_splits):
         assert_rows(scan(strained, drop, whole_file_bytes=600), expected)
 
 
+def test_a_stray_quote_spoils_no_other_record(spark, drop):
+    (drop / "a.csv").write_text('sku,qty\n5" pipe,1\nBOLT,2\n"a"b",3\n"x\ny",4\n')
+    expected = [(1, "1"), (2, "2"), (3, "3"), (4, "4")]
+    assert_rows(scan(spark, drop).select("row_pos", "qty"), expected)
+
+
+def test_both_readers_agree_on_arbitrary_text(strained, drop):
+    dice = Random(3)
+    for number in range(30):
+        noise = dice.choices(['"', '"', ",", "\n", "\r\n", " ", "a"], k=dice.randint(1, 400))
+        (drop / f"{number}.csv").write_bytes(f"sku,qty,currency\n{''.join(noise)}".encode())
+    assert_rows(scan(strained, drop, whole_file_bytes=1), tuples(scan(strained, drop)))
+
+
 def test_a_very_long_field_does_not_exhaust_the_stack(spark, drop):
     value = 'x"\n,' * 200_000
     (drop / "a.csv").write_text('sku\n"' + value.replace('"', '""') + '"\n')
@@ -100,5 +115,6 @@ def test_each_element_is_judged_alone(spark):
     bad += ['{"qty": 3.0}', '{"qty": 2e2}', '{"qty": ""}', '{"qty": 2147483648}', '{"qty": true}']
     bad += ['{"order_date": 20250304}', '{"order_date": ""}']
     result = scan_posts(posts(spark, {1: "[" + ",".join([*good, *bad]) + "]"})).orderBy("row_pos")
-    expected = [("ok", *values) for values in good.values()] + [("parse_error", None, None)] * len(bad)
+    expected = [("ok", *values) for values in good.values()]
+    expected += [("parse_error", None, None)] * len(bad)
     assert tuples(result, "status", "qty", "sku") == expected
