@@ -16,7 +16,7 @@ from orderloom.operators.validation import HOME_CURRENCY
 from orderloom.plans.catalog import all_jobs
 from orderloom.reports import details
 from orderloom.reports.totals import customer_totals
-from orderloom.schemas import API_POSTS
+from orderloom.schemas import API_POSTS, AUDIT_COUNTS
 from orderloom.scratch import workspace
 from orderloom.session import build_session
 from orderloom.sources.tables import TableFolder
@@ -52,10 +52,15 @@ def _adopt(spark: SparkSession, args: Arguments) -> None:
     order_store(spark, args.store).adopt(TableFolder(spark, args.tables).store_paths)
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the store's tables in one piece, which speeds up reports after many imports."""
+    order_store(spark, args.store).compact()
+
+
 def _import_folder(spark: SparkSession, args: Arguments) -> DataFrame:
     """Import the CSV files of a folder in name order."""
     audits = import_folder(spark, args.folder, args.store, _options(args), args.run_id).audits
-    return audits.orderBy("file_seq").select("file_name", "considered", "applied", "invalid")
+    return audits.orderBy("file_seq").select("file_name", *AUDIT_COUNTS)
 
 
 def _import_file(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -122,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     add("adopt", _adopt, "tables", "store")
+    add("compact", _compact, "store")
     folder = add("import-folder", _import_folder, "folder", "store")
     folder.add_argument("--run-id", help="name the run; giving the same name again resumes it")
     file = add("import-file", _import_file, "file", "store")

@@ -13,7 +13,7 @@ from orderloom.operators.frames import stack
 from orderloom.operators.validation import is_valid
 from orderloom.schemas import INT, PAYLOAD, TEXT, optional, required
 from orderloom.scratch import materialize, workspace
-from orderloom.store.table_set import Table, TableSet
+from orderloom.store.table_set import Snapshot, Table, TableSet
 
 _KEY = ["channel", "source", "row_pos"]
 
@@ -60,7 +60,7 @@ def quarantine(
     with workspace(posts.sparkSession):
         rejected = rejected_records(records, posts, options)
 
-        def add_unknown(base):
+        def add_unknown(base: Snapshot) -> Snapshot:
             unknown = rejected.join(base["quarantine"], _KEY, "left_anti")
             return tables.stage(base, {"quarantine": unknown})
 

@@ -14,6 +14,7 @@ from orderloom.ingest.options import DEFAULT_OPTIONS, ImportOptions
 from orderloom.operators.backlog import ORDER, Backlog
 from orderloom.operators.frames import attach, stack
 from orderloom.operators.merge import Merge, Stamp, batch_counts
+from orderloom.scratch import materialize
 from orderloom.store.order_store import order_store
 from orderloom.store.table_set import Snapshot
 
@@ -69,7 +70,7 @@ class ImportRun:
 
     def pending_posts(self, posts: DataFrame) -> DataFrame:
         """The posts whose request the store has not seen yet."""
-        return posts.join(self.known["requests"], "request_id", "left_anti")
+        return self.known.unknown("requests", posts, ["request_id"])
 
     def apply(self, batches: Batches) -> Receipt:
         """Commit pending batches together. If another writer gets in first, merge again."""
@@ -87,7 +88,7 @@ class ImportRun:
         rows = {
             "orders": merge.header_rows(),
             "lines": merge.line_rows(),
-            "versions": attach(merge.version_rows(base["versions"]), sources, "batch_seq"),
+            "versions": attach(merge.version_rows(), sources, "batch_seq"),
         }
         if CSV in batches.channels:
             rows["audits"] = _audit_rows(sources.where(F.col("channel") == CSV), merge)
@@ -100,7 +101,7 @@ class ImportRun:
         salt = f"{base.manifest.number} {self.options.id_secret}"
         stamp = Stamp(self.options.clock or utc_now(), salt)
         backlog = Backlog(batches.rows, self.options.currency)
-        return Merge.prepare(backlog, base["orders"], base["lines"], stamp)
+        return merge_into(base, backlog, stamp)
 
     def _still_pending(self, base: Snapshot, batches: Batches) -> Batches:
         """Drop batches that another writer has committed since this run read them."""
@@ -110,6 +111,13 @@ class ImportRun:
         return batches.only(batches.sources.join(done, ["channel", "source"], "left_anti"))
 
 
+def merge_into(base: Snapshot, backlog: Backlog, stamp: Stamp) -> Merge:
+    """Compare a backlog with the stored orders that it names. Nothing else can change."""
+    orders = materialize(base.matching("orders", backlog.order_ids))
+    lines, versions = [base.matching(t, orders.select("order_id")) for t in ("lines", "versions")]
+    return Merge.prepare(backlog, orders, lines, versions, stamp)
+
+
 def _audit_rows(files: DataFrame, merge: Merge) -> DataFrame:
     return batch_counts(files, merge.backlog, merge.changes).withColumns(
         {

@@ -36,8 +36,7 @@ class Backlog:
     @cached_property
     def validated(self) -> DataFrame:
         """Every row, with its resolved ``order_date`` and ``line_no`` and its ``status``."""
-        submissions = self._balanced(validation.SUBMISSIONS)
-        resolved = validation.resolve_rows(self._marked, submissions, self.by_claim)
+        resolved = validation.resolve_rows(self._marked, self.by_submission, self.by_claim)
         return resolved.withColumn("status", validation.row_status(self.currency))
 
     @property
@@ -50,10 +49,15 @@ class Backlog:
         """The distinct external ids that the readable rows name, valid or not."""
         return self._marked.where(F.col("stray_pos").isNull()).select(ORDER).distinct()
 
+    @cached_property
+    def by_submission(self) -> Sequences:
+        """The rows of one order in one batch, by position."""
+        return self._balanced(validation.SUBMISSIONS)
+
     @cached_property
     def by_claim(self) -> Sequences:
         """The rows of one submission that carry the same line number, by position."""
-        return self._balanced(validation.CLAIMS)
+        return self._balanced(validation.CLAIMS) if self.by_submission.cuts else validation.CLAIMS
 
     @cached_property
     def by_line(self) -> Sequences:

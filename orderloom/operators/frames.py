@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_COMPRESSED_BYTES_PER_TASK = 16 * 1024 * 1024
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
@@ -30,11 +32,6 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def scan_tasks(table: DataFrame) -> int:
-    """The number of tasks that scan a table."""
-    return table.rdd.getNumPartitions()
-
-
 def scanned_bytes(rows: DataFrame) -> int:
     """The size of all inputs behind ``rows``, without running a job. Huge where it is unknown."""
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
@@ -46,6 +43,16 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def parse_tasks(texts: DataFrame) -> int:
+    """How many tasks should parse a table of texts: at least one for each core.
+
+    Text compresses so well that Spark, going by bytes, would leave most cores idle.
+    """
+    spark = texts.sparkSession
+    by_size = scanned_bytes(texts) // _COMPRESSED_BYTES_PER_TASK
+    return max(cores(spark), min(by_size, shuffle_partitions(spark)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -19,11 +19,9 @@ from orderloom.operators.changes import (
     LINE_VALUES,
     detect_changes,
     is_applied,
-    named_orders,
     number_versions,
     order_writes,
 )
-from orderloom.operators.frames import attach
 from orderloom.operators.sequences import next_row, running_sum
 from orderloom.scratch import materialize
 
@@ -52,30 +50,38 @@ class Merge:
     """A backlog that has been compared with the store.
 
     Attributes:
-        orders: the stored orders that the backlog names.
+        orders: the stored orders.
+        versions: their stored versions.
         changes: each valid row's ``change_type``. The last row of each written line also holds
             that line's ``final`` values.
     """
 
     backlog: Backlog
     orders: DataFrame
+    versions: DataFrame
     changes: DataFrame
     stamp: Stamp
 
     @classmethod
-    def prepare(cls, backlog: Backlog, orders: DataFrame, lines: DataFrame, stamp: Stamp) -> Merge:
-        """Compare once, for all tables. A small backlog never makes the store shuffle."""
-        named = materialize(named_orders(backlog, orders))
+    def prepare(
+        cls,
+        backlog: Backlog,
+        orders: DataFrame,
+        lines: DataFrame,
+        versions: DataFrame,
+        stamp: Stamp,
+    ) -> Merge:
+        """Compare once, for all tables. They need hold only the orders that the backlog names."""
         # The rows are already sorted by line, so finding each line's last costs no shuffle.
         changes = backlog.by_line.annotate(
-            detect_changes(backlog, named, lines),
+            detect_changes(backlog, orders, lines),
             writes=running_sum(is_applied().cast("int")),
             later=next_row("row_pos"),
         )
         is_final = F.col("later").isNull() & (F.col("writes") > 0)
         final = F.when(is_final, F.struct(*LINE_VALUES, "stored")).alias("final")
         kept = changes.select("batch_seq", "row_pos", *LINE, "order_date", "change_type", final)
-        return cls(backlog, named, materialize(kept), stamp)
+        return cls(backlog, orders, versions, materialize(kept), stamp)
 
     def header_rows(self) -> DataFrame:
         """Orders with a written line. Each takes the date of the last batch that wrote it."""
@@ -102,11 +108,10 @@ class Merge:
             self.stamp.now.alias("update_date"),
         )
 
-    def version_rows(self, versions: DataFrame) -> DataFrame:
+    def version_rows(self) -> DataFrame:
         """One new version for each order and batch with a written line."""
-        of_named = attach(versions, self.orders.select("order_id"), "order_id", "left_semi")
-        writes = number_versions(self.backlog, order_writes(self.changes), self.orders, of_named)
-        return writes.select(
+        writes = order_writes(self.changes)
+        return number_versions(self.backlog, writes, self.orders, self.versions).select(
             self.stamp.new_id("version", ORDER, "version_number").alias("order_version_id"),
             self._order_id,
             ORDER,

@@ -188,8 +188,8 @@ class Sequences:
 
     @property
     def _rank(self) -> Column:
-        """A value that sorts the rows of one group."""
-        return F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+        """A value that sorts the rows of one group. Unlike an order column, it is never null."""
+        return F.struct(*self.order)
 
     @property
     def _place(self) -> Column:

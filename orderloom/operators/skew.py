@@ -13,7 +13,11 @@ from orderloom.operators.frames import attach, scanned_bytes, shuffle_partitions
 HOT_GROUP_ROWS = "spark.orderloom.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
 
-_BYTES_PER_ROW = 64
+# A compressed row takes at least about this much. Input with just a few times the rows of a hot
+# group is not worth a sampling job, unless all of it is one group.
+_BYTES_PER_ROW = 8
+_SMALL_INPUT_GROUPS = 8
+
 _SAMPLES_PER_HOT_GROUP = 64
 
 
@@ -50,7 +54,7 @@ def hot_groups(rows: DataFrame, *keys: str, member: Column | None = None) -> Hot
     """
     spark = rows.sparkSession
     floor = _hot_group_rows(spark)
-    if scanned_bytes(rows) <= floor * _BYTES_PER_ROW:
+    if scanned_bytes(rows) <= floor * _BYTES_PER_ROW * (_SMALL_INPUT_GROUPS if keys else 1):
         return HotGroups()
 
     stride = max(1, floor // _SAMPLES_PER_HOT_GROUP)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.ingest.run import merge_into
 from orderloom.operators.backlog import LINE, ORDER
 from orderloom.operators.changes import (
     LINE_VALUES,
@@ -79,7 +80,7 @@ def append_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a version for each order that each batch changes, and return the whole trail."""
     data = Rehearsal(spark, data_dir)
     merge = _merge(data)
-    added = merge.version_rows(data.versions).withColumn("source", F.col("batch_seq"))
+    added = merge.version_rows().withColumn("source", F.col("batch_seq"))
     return _committed_with_orders(data, merge, "versions", added).select(
         "order_version_id",
         ORDER,
@@ -109,7 +110,7 @@ def assign_keys_and_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col(written).alias("written_at"),
         )
 
-    versions = merge.version_rows(data.versions)
+    versions = merge.version_rows()
     return stack(
         stamps("orders", merge.header_rows(), "order_id", "created_date", "modified_date"),
         stamps("lines", merge.line_rows(), "order_line_id", "create_date", "update_date"),
@@ -135,7 +136,7 @@ def customer_totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge(data: Rehearsal) -> Merge:
-    return Merge.prepare(data.backlog, data.orders, data.lines, Stamp(CLOCK))
+    return merge_into(order_store(data.spark, data.store).snapshot(), data.backlog, Stamp(CLOCK))
 
 
 def _committed_with_orders(data: Rehearsal, merge: Merge, table: str, rows: DataFrame) -> DataFrame:

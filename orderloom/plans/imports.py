@@ -26,13 +26,12 @@ from orderloom.operators.changes import current_lines
 from orderloom.operators.frames import no_rows, stack
 from orderloom.plans.rehearsal import OPTIONS, Rehearsal
 from orderloom.reports.totals import order_summaries
+from orderloom.schemas import AUDIT_COUNTS
 from orderloom.session import side_by_side
 from orderloom.sources.drop_folder import DropFolder, number_files
 from orderloom.sources.tables import STORE_EXTRACTS
 from orderloom.store.order_store import control_totals, copy_store, order_store, order_tables
 
-_AUDIT_COUNTS = ["considered", "applied", "invalid"]
-
 
 def ingest_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the drop folder in name order, and list every line of the resulting store."""
@@ -56,7 +55,7 @@ def import_audit_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit table after a folder import: its earlier rows, and one more for each file."""
     data = Rehearsal(spark, data_dir)
     audits = import_folder(spark, data.drop_folder, data.store, OPTIONS).snapshot["audits"]
-    return audits.select("import_id", "file_seq", "file_name", "processed_utc", *_AUDIT_COUNTS)
+    return audits.select("import_id", "file_seq", "file_name", "processed_utc", *AUDIT_COUNTS)
 
 
 def ingest_folder_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def ingest_folder_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def audited(run: int) -> DataFrame:
         audits = import_folder(spark, data.drop_folder, data.store, OPTIONS).audits
-        return audits.select(F.lit(run).alias("run"), "file_name", *_AUDIT_COUNTS, "versions_added")
+        return audits.select(F.lit(run).alias("run"), "file_name", *AUDIT_COUNTS, "versions_added")
 
     return stack(audited(1), audited(2))
 
@@ -188,5 +187,5 @@ def order_tables_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         "audits": data.audits,
     }
     copy = copy_store(spark, source, data.new_path("store"))
-    totals = control_totals({name: copy[name].select(t.columns) for name, t in source.items()})
+    totals = control_totals({name: copy[name] for name in source})
     return totals.replace(STORE_EXTRACTS, subset="table_name")

@@ -9,13 +9,13 @@ from orderloom.functions.money import widened
 from orderloom.functions.times import MICROS_PER_SECOND, day_of, micros_between, time_slot
 from orderloom.operators.frames import stack
 from orderloom.operators.sequences import earliest_after, in_sequence
+from orderloom.schemas import AUDIT_COUNTS
 
 
 def daily_health(audits: DataFrame, prior_days: int = 28, alert_factor: int = 2) -> DataFrame:
     """Import volumes by day, with an alert where the reject rate leaps above earlier days'."""
-    counts = ["considered", "applied", "invalid"]
     days = audits.groupBy(day_of("processed_utc").alias("import_day")).agg(
-        F.count("*").alias("imports"), *[F.sum(name).alias(name) for name in counts]
+        F.count("*").alias("imports"), *[F.sum(name).alias(name) for name in AUDIT_COUNTS]
     )
     first_imports = (
         audits.groupBy("file_name")
@@ -39,7 +39,7 @@ def daily_health(audits: DataFrame, prior_days: int = 28, alert_factor: int = 2)
             "import_day",
             "imports",
             (F.col("imports") - F.zeroifnull("first_imports")).alias("reimports"),
-            *counts,
+            *AUDIT_COUNTS,
             (F.col("considered") - F.col("applied") - F.col("invalid")).alias("unchanged"),
             F.try_divide("invalid", "considered").alias("invalid_rate"),
             F.try_divide("prior_invalid", "prior_considered").alias("prior_rate"),

@@ -97,19 +97,17 @@ VERSIONS = StructType(
     ]
 )
 
-AUDITS = StructType(
-    [
-        required("import_id", TEXT),
-        required("file_name", TEXT),
-        required("processed_utc", TIME),
-        required("considered", LONG),
-        required("applied", LONG),
-        required("invalid", LONG),
-    ]
-)
+AUDIT_COUNTS = ["considered", "applied", "invalid"]
+_IMPORT = [
+    required("import_id", TEXT),
+    required("file_name", TEXT),
+    required("processed_utc", TIME),
+]
+
+AUDITS = StructType([*_IMPORT, *[required(name, INT) for name in AUDIT_COUNTS]])
 
 # An import also records where each version and audit row came from. These columns are null in
-# rows taken over from another system.
+# rows taken over from another system, whose 32-bit counts are widened as they are read.
 TRACED_VERSIONS = StructType(
     [
         *VERSIONS,
@@ -123,7 +121,8 @@ TRACED_VERSIONS = StructType(
 
 TRACED_AUDITS = StructType(
     [
-        *AUDITS,
+        *_IMPORT,
+        *[required(name, LONG) for name in AUDIT_COUNTS],
         optional("run_id", TEXT),
         optional("file_seq", LONG),
         optional("versions_added", LONG),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.convert import iso_date, to_int
-from orderloom.operators.frames import cores, scan_tasks
+from orderloom.operators.frames import cores, parse_tasks
 from orderloom.schemas import DATE, INT, PAYLOAD, TEXT, optional
 
 OK, PARSE_ERROR, BAD_BODY = "ok", "parse_error", "bad_body"
@@ -29,9 +29,9 @@ def scan_posts(posts: DataFrame) -> DataFrame:
     The payload columns are null unless the status is ``ok``. ``submitted`` keeps the JSON text.
     """
     requests = posts.select("request_id", "received_at", "body").distinct()
-    if scan_tasks(posts) < cores(posts.sparkSession):
-        # Bodies compress well, so a log that Spark takes for small can still be slow to parse.
-        requests = requests.repartition(cores(posts.sparkSession), "request_id")
+    # A large log is spread well enough by the shuffle that removes the repeats.
+    if (tasks := parse_tasks(posts)) == cores(posts.sparkSession):
+        requests = requests.repartition(tasks, "request_id")
     is_array = F.col("is_array")
     elements = (
         requests.withColumn("arrays", _wrapped_arrays(F.col("body")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from orderloom import schemas
 from orderloom.functions.money import line_value
-from orderloom.operators.frames import conform, stack
+from orderloom.operators.frames import stack
 from orderloom.store.table_set import Snapshot, Table, TableSet
 
 STORE_TABLES = {
@@ -38,14 +39,14 @@ def order_tables(snapshot: Snapshot) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def copy_store(spark: SparkSession, tables: Mapping[str, DataFrame], location: str) -> Snapshot:
-    """Write ``tables`` as a new store, and publish it only if it reads back equal to them."""
-    store = order_store(spark, location)
+    """Write ``tables`` as a new store, and publish it only if it reads back equal to them.
+
+    Each table keeps exactly the columns and types that it was declared with.
+    """
+    declared = {name: replace(STORE_TABLES[name], schema=t.schema) for name, t in tables.items()}
+    store = TableSet(spark, location, declared)
     staged = store.stage(store.snapshot(0), tables)
-    sides = [
-        _fingerprint(name, side)
-        for name, source in tables.items()
-        for side in (conform(source, STORE_TABLES[name].schema), staged[name])
-    ]
+    sides = [_fingerprint(name, side) for name in tables for side in (tables[name], staged[name])]
     unmatched = stack(*sides).groupBy("table", "rows", "checksum").count().where("count = 1")
     if differing := sorted({row.table for row in unmatched.collect()}):
         raise CopyMismatch(f"The copy differs from its source in: {', '.join(differing)}")

@@ -22,14 +22,15 @@ import time
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.locations import Location
-from orderloom.operators.frames import conform, no_rows, stack
+from orderloom.operators.frames import attach, conform, no_rows, stack
 from orderloom.session import side_by_side
 
 MAX_LAYERS = 8
@@ -75,6 +76,27 @@ class Snapshot:
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables.read_layers(name, self.manifest.layers.get(name, []))
 
+    def matching(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a table that agree with a row of ``wanted`` in all of its columns.
+
+        The layers are narrowed before they are merged, so fetching a few rows of a large table
+        never shuffles the table. The columns must be ones that no commit changes for a key.
+        """
+        key, layers = self.tables.tables[name].key, self.manifest.layers.get(name, [])
+        if not key or len(layers) < 2:
+            return attach(self[name], wanted, wanted.columns, "left_semi")
+        aged = [
+            self.tables.read_layers(name, [layer]).withColumn("_age", F.lit(age))
+            for age, layer in enumerate(reversed(layers))
+        ]
+        found = attach(stack(*aged), wanted, wanted.columns, "left_semi")
+        recency = F.rank().over(Window.partitionBy(*key).orderBy("_age"))
+        return found.withColumn("_age", recency).where(F.col("_age") == 1).drop("_age")
+
+    def unknown(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose ``key`` the table does not hold."""
+        return attach(rows, self.matching(name, rows.select(*key).distinct()), key, "left_anti")
+
 
 class TableSet:
     """The named tables at one location. They start out empty."""
@@ -100,6 +122,22 @@ class TableSet:
         layers = {name: [Location(self.spark, path).qualified] for name, path in paths.items()}
         return self.publish(Snapshot(self, Manifest(1, uuid.uuid4().hex, layers)))
 
+    def compact(self) -> Snapshot:
+        """Rewrite each table as one layer, so that reading it needs no merge.
+
+        The files then hold separate ranges of the lookup column, and a lookup opens just one.
+        """
+
+        def rewritten(name: str, base: Snapshot) -> DataFrame:
+            lookup = self.tables[name].lookup
+            return base[name].repartitionByRange(lookup) if lookup else base[name].hint("rebalance")
+
+        def rewrite(base: Snapshot) -> Snapshot:
+            emptied = Snapshot(self, replace(base.manifest, layers={}))
+            return self.stage(emptied, {n: rewritten(n, base) for n in base.manifest.layers})
+
+        return self.transact(rewrite)
+
     def transact(self, work: Callable[[Snapshot], Snapshot | None]) -> Snapshot:
         """Publish what ``work`` stages on the latest snapshot, repeating it after a conflict.
 

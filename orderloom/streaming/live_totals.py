@@ -46,7 +46,7 @@ class LiveTotals:
 def _update(batch: DataFrame, base: Snapshot) -> dict[str, DataFrame]:
     """Replace superseded lines, and move only their difference through the totals."""
     arrived = materialize(Backlog(batch).valid.groupBy(*LINE).agg(F.max(line_state()).alias("new")))
-    known = base["lines"].join(arrived, LINE, "left_semi")
+    known = base.matching("lines", arrived.select(*LINE))
     steps = materialize(
         arrived.join(known.select(*LINE, F.struct(*_STATE.names).alias("old")), LINE, "left").where(
             F.col("old").isNull() | (F.col("new.batch_seq") > F.col("old.batch_seq"))
@@ -54,7 +54,7 @@ def _update(batch: DataFrame, base: Snapshot) -> dict[str, DataFrame]:
     )
     moves = net_bookings(steps)
     totals = (
-        stack(moves, base["totals"].join(moves, "customer_code", "left_semi"))
+        stack(moves, base.matching("totals", moves.select("customer_code")))
         .groupBy("customer_code")
         .agg(F.sum("line_count").alias("line_count"), F.sum("total").alias("total"))
     )

@@ -65,7 +65,7 @@ class OrderSessions:
         reached = F.max("last_sent").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
         opens = seconds_between(reached, F.col("first_sent")) > self.gap_seconds
         sessions = (
-            stack(spans, base["sessions"].join(spans, ORDER, "left_semi"))
+            stack(spans, base.matching("sessions", spans.select(ORDER)))
             .withColumn("opens", opens)
             .withColumn("session", F.count_if("opens").over(timeline))
             .groupBy(ORDER, "session")

@@ -56,8 +56,7 @@ class PostRetries:
             .select("request_id", "received_at", F.sha2("body", 256).alias("digest"))
             .distinct()
         )
-        repeats = base["requests"].join(arrived, "request_id", "left_semi")
-        new = materialize(arrived.join(repeats, "request_id", "left_anti"))
+        new = materialize(base.unknown("requests", arrived, ["request_id"]))
 
         slot = time_slot("received_at", self.seconds)
         around = new.select("digest", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))

@@ -1,14 +1,15 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from orderloom.operators.skew import HOT_GROUP_ROWS
+from orderloom.plans.catalog import all_jobs
 from orderloom.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_tables
-from tests.helpers import settings
 
 
 @pytest.fixture(scope="session")
@@ -44,29 +45,44 @@ def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def strained(spark):
-    """Treat small groups as hot, broadcast nothing, and use a zone with daylight saving time."""
-    with settings(
-        spark,
-        {
-            HOT_GROUP_ROWS: "4",
-            "spark.sql.shuffle.partitions": "40",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    ):
-        yield spark
-
-
-@pytest.fixture(params=["sample", "awkward"])
+    """A session that treats small groups as hot, broadcasts nothing and has daylight saving."""
+    session = spark.newSession()
+    session.conf.set(HOT_GROUP_ROWS, 4)
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    return session
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def tables(request) -> str:
-    """The sample tables as they are, and the awkward ones in a strained session."""
-    if request.param == "awkward":
-        request.getfixturevalue("strained")
     return request.getfixturevalue(f"{request.param}_tables")
 
 
+@pytest.fixture(scope="module")
+def running_jobs(request, spark, strained, tables, awkward_tables):
+    """Start the jobs of the module's selected tests, as one alone would leave most cores idle."""
+    session = strained if tables == awkward_tables else spark
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(t.callspec.params["job"] for t in tests if "result" in t.fixturenames)
+
+    def run(name: str):
+        rows = all_jobs()[name](session, tables)
+        return spark.createDataFrame(rows.toArrow(), rows.schema)
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_jobs, job):
+    """The rows of ``job``: on the sample tables, and on the awkward ones in a strained session."""
+    return running_jobs[job].result()
+
+
 @pytest.fixture
 def store(tmp_path) -> str:
     return str(tmp_path / "store")

@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,11 @@ HEADER = ",".join(schemas.PAYLOAD.names)
 NOON = datetime(2025, 7, 1, 12)
 
 
+def of_job(*names: str):
+    """Mark a test as checking the ``result`` of these jobs."""
+    return pytest.mark.parametrize("job", names)
+
+
 def line(**changes) -> dict:
     """A valid submitted line, with some fields replaced."""
     return {

@@ -53,5 +53,6 @@ def test_every_job_is_documented():
 
 def test_an_adopted_store_reports_like_its_tables(spark, sample_tables, store, tmp_path):
     assert main(["adopt", sample_tables, store]) == 0
+    assert main(["compact", store]) == 0
     from_store = exported(tmp_path, "totals", store, "--start", "2024-03-01", "--end", "2026-01-01")
     assert from_store == exported(tmp_path, "run", "customer_totals", sample_tables)

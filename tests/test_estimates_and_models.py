@@ -19,7 +19,7 @@ from orderloom.plans.patterns import CUTOFF, FORECAST_MONDAY
 from orderloom.plans.statements import with_parts
 from orderloom.reports.feed_profile import heavy_keys
 from orderloom.sources.tables import TableFolder
-from tests.helpers import assert_rows, read_table, run_sql, tuples
+from tests.helpers import assert_rows, of_job, read_table, run_sql, tuples
 
 ORDER_LINES = "-- with: order_lines\n"
 
@@ -193,10 +193,11 @@ def purchases(tables: str, start: datetime, end: datetime) -> dict[str, set[str]
     return bought
 
 
-def test_each_customer_gets_ten_new_skus_or_all_there_are(spark, tables):
+@of_job("sku_recommendations")
+def test_each_customer_gets_ten_new_skus_or_all_there_are(result, tables):
     history = purchases(tables, datetime.min, CUTOFF)
     catalogue, suggested = set().union(*history.values()), defaultdict(dict)
-    for customer, rank, sku in tuples(patterns.sku_recommendations(spark, tables)):
+    for customer, rank, sku in tuples(result):
         suggested[customer][sku] = rank
     assert set(suggested) <= set(history)
     for customer, owned in history.items():

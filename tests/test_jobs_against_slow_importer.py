@@ -5,11 +5,11 @@ from collections import defaultdict
 
 import pytest
 
-from orderloom.plans import backlog, imports, quality, scans, streams
+from orderloom.plans.backlog import upsert_returned_ids
 from orderloom.plans.rehearsal import CLOCK
 from orderloom.schemas import PAYLOAD
 from tests import slow_importer as slow
-from tests.helpers import assert_rows, dicts, read_table, run_sql, tuples
+from tests.helpers import assert_rows, dicts, of_job, read_table, run_sql, tuples
 from tests.slow_importer import SlowStore
 
 UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
@@ -35,33 +35,39 @@ def scanned(tables) -> list[dict]:
     ]
 
 
-def test_file_discovery(spark, tables):
+@of_job("csv_file_discovery")
+def test_file_discovery(result, tables):
     files = enumerate(slow.order_files(tables), 1)
     expected = [(file["file_path"], seq, len(file["file_text"].encode())) for seq, file in files]
-    assert_rows(scans.csv_file_discovery(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_csv_scan(spark, tables):
-    assert_rows(scans.csv_order_scan(spark, tables), scanned(tables))
+@of_job("csv_order_scan")
+def test_csv_scan(result, tables):
+    assert_rows(result, scanned(tables))
 
 
-def test_csv_conversion(spark, tables):
-    assert_rows(scans.csv_parse_rejects(spark, tables), map(slow.typed, scanned(tables)))
+@of_job("csv_parse_rejects")
+def test_csv_conversion(result, tables):
+    assert_rows(result, map(slow.typed, scanned(tables)))
 
 
-def test_free_form_reading_agrees_on_fixed_forms(spark, tables):
-    fixed = scans.csv_free_form_dates(spark, tables).where("reading = 'fixed_form'")
+@of_job("csv_free_form_dates")
+def test_free_form_reading_agrees_on_fixed_forms(result, tables):
+    fixed = result.where("reading = 'fixed_form'")
     expected = [row for row in map(slow.typed, scanned(tables)) if row["order_date"]]
     assert_rows(fixed.select("file_name", "row_pos", "order_date"), expected)
 
 
-def test_json_scan(spark, tables):
+@of_job("json_order_scan")
+def test_json_scan(result, tables):
     bodies = {post["request_id"]: post["body"] for post in read_table(tables, "api_posts")}
     expected = [row | {"request_id": key} for key in bodies for row in slow.json_rows(bodies[key])]
-    assert_rows(scans.json_order_scan(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_header_drift(spark, tables):
+@of_job("csv_header_drift")
+def test_header_drift(result, tables):
     expected = []
     for file in slow.order_files(tables):
         names, *records = slow.csv_records(file["file_text"])
@@ -72,10 +78,11 @@ def test_header_drift(spark, tables):
         if names != PAYLOAD.names:
             drift = (",".join(missing), ",".join(extra), reordered)
             expected.append((file["file_path"], *drift, len(records)))
-    assert_rows(scans.csv_header_drift(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_duplicate_files(spark, tables):
+@of_job("duplicate_files")
+def test_duplicate_files(result, tables):
     by_text = defaultdict(list)
     for seq, file in enumerate(slow.order_files(tables)):
         by_text[file["file_text"]].append((seq, file["file_path"]))
@@ -84,20 +91,22 @@ def test_duplicate_files(spark, tables):
         for (first_seq, first_name), *copies in by_text.values()
         for seq, name in copies
     ]
-    assert_rows(scans.duplicate_files(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_quarantine(spark, tables):
+@of_job("quarantine_rejected_rows")
+def test_quarantine(result, tables):
     expected = [
         row | {"channel": batch.channel, "source": str(batch.source), "reason": row["status"]}
         for batch in slow.file_batches(tables) + slow.post_batches(tables)
         for row in batch.rows
         if row["status"] != "valid"
     ]
-    assert_rows(imports.quarantine_rejected_rows(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_channel_reconciliation(spark, tables):
+@of_job("channel_reconciliation")
+def test_channel_reconciliation(result, tables):
     def last_rows(batches):
         return {
             (row["order_external_id"], row["line_no"]): (
@@ -118,15 +127,17 @@ def test_channel_reconciliation(spark, tables):
         verdict = "json_only" if key not in files else "csv_only" if key not in posts else verdict
         if key[0] in in_both:
             expected.append((*key, verdict, file[0], post[0], file[1], post[1]))
-    assert_rows(quality.channel_reconciliation(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_folder_import(spark, tables, model):
+@of_job("ingest_csv_folder")
+def test_folder_import(result, tables, model):
     expected = model.apply(slow.file_batches(tables)).current_lines()
-    assert_rows(imports.ingest_csv_folder(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_single_file_import(spark, tables, model):
+@of_job("ingest_csv_file")
+def test_single_file_import(result, tables, model):
     largest = max(slow.order_files(tables), key=lambda file: len(file["file_text"].encode()))
     [batch] = [batch for batch in slow.file_batches(tables) if batch.source == largest["file_path"]]
     versions = {w["order_external_id"]: w["version_number"] for w in model.apply([batch]).writes}
@@ -134,31 +145,34 @@ def test_single_file_import(spark, tables, model):
         row |= {"file_name": batch.source, "status": row.get("outcome", row["status"])}
         is_written = row["status"] in ("new", "changed")
         row["version_number"] = versions[row["order_external_id"]] if is_written else None
-    assert_rows(imports.ingest_csv_file(spark, tables), batch.rows)
+    assert_rows(result, batch.rows)
 
 
-def test_audit_table(spark, tables, model):
+@of_job("import_audit_append")
+def test_audit_table(result, tables, model):
     earlier = [audit | {"file_seq": None} for audit in read_table(tables, "import_audits")]
     audits = enumerate(model.apply(slow.file_batches(tables)).audits, 1)
     added = [audit | {"file_seq": seq, "processed_utc": CLOCK} for seq, audit in audits]
-    result = imports.import_audit_append(spark, tables)
     assert_rows(result.drop("import_id"), earlier + added)
     assert_ids(result, "import_id", earlier)
 
 
-def test_folder_replay(spark, tables, model):
+@of_job("ingest_folder_replay")
+def test_folder_replay(result, tables, model):
     files = slow.file_batches(tables)
     audits = enumerate(model.apply(files + files).audits)
     expected = [audit | {"run": 1 + place // len(files)} for place, audit in audits]
-    assert_rows(imports.ingest_folder_replay(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_resumed_import_equals_an_uninterrupted_one(spark, tables, model):
+@of_job("ingest_resume_after_stop")
+def test_resumed_import_equals_an_uninterrupted_one(result, tables, model):
     expected = model.apply(slow.file_batches(tables)).summaries()
-    assert_rows(imports.ingest_resume_after_stop(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_stop_on_oversize(spark, tables, model):
+@of_job("ingest_stop_on_oversize")
+def test_stop_on_oversize(result, tables, model):
     expected, outcome = [], "committed"
     for seq, batch in enumerate(slow.file_batches(tables), 1):
         if outcome != "committed":
@@ -167,35 +181,38 @@ def test_stop_on_oversize(spark, tables, model):
             outcome = "failed"
         applied = model.apply([batch]).audits[-1]["applied"] if outcome == "committed" else None
         expected.append((seq, batch.source, outcome, batch.oversize_rows, applied))
-    assert_rows(imports.ingest_stop_on_oversize(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_nightly_totals(spark, tables, model):
+@of_job("folder_to_customer_totals")
+def test_nightly_totals(result, tables, model):
     totals = defaultdict(int)
     for line in model.apply(slow.file_batches(tables)).current_lines():
         if "2025-01-01" <= line["order_date"].isoformat() <= "2026-01-01":
             totals[line["customer_code"]] += line["quantity"] * line["unit_price_cents"]
     in_order = sorted(totals.items(), key=lambda pair: (pair[0] is not None, pair[0]))
-    assert tuples(imports.folder_to_customer_totals(spark, tables)) == in_order
+    assert tuples(result) == in_order
 
 
-def test_post_import(spark, tables, model):
+@of_job("ingest_json_orders")
+def test_post_import(result, tables, model):
     stored_ids = {name: order["order_id"] for name, order in model.orders.items()}
     writes = model.apply(slow.post_batches(tables)).writes
-    result = imports.ingest_json_orders(spark, tables)
     assert_rows(result.drop("order_id"), [w | {"request_id": int(w["source"])} for w in writes])
     for name, order_id in tuples(result, "order_external_id", "order_id"):
         assert UUID.fullmatch(order_id)
         assert stored_ids.setdefault(name, order_id) == order_id
 
 
-def test_mixed_channels(spark, tables, model):
+@of_job("ingest_mixed_channels")
+def test_mixed_channels(result, tables, model):
     batches = slow.file_batches(tables) + slow.post_batches(tables)
     expected = model.apply(sorted(batches, key=lambda batch: batch.arrived_at)).writes
-    assert_rows(imports.ingest_mixed_channels(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_concurrent_writers_end_as_if_they_had_taken_turns(spark, tables):
+@of_job("ingest_concurrent_writers")
+def test_concurrent_writers_end_as_if_they_had_taken_turns(result, tables):
     def outcome(batches):
         store = SlowStore(tables, CLOCK).apply(batches)
         written = {write["order_external_id"] for write in store.writes}
@@ -206,59 +223,61 @@ def test_concurrent_writers_end_as_if_they_had_taken_turns(spark, tables):
         }
 
     files, posts = slow.file_batches(tables), slow.post_batches(tables)
-    result = imports.ingest_concurrent_writers(spark, tables)
     shown = ["order_external_id", "order_date", "total", "last_version", "repeated_numbers"]
     assert set(tuples(result, *shown)) in (outcome(files + posts), outcome(posts + files))
 
 
-def test_initial_load(spark, tables):
+@of_job("ingest_initial_load")
+def test_initial_load(result, tables):
     expected = SlowStore(None, CLOCK).apply(slow.archived_batches(tables)).summaries()
-    result = imports.ingest_initial_load(spark, tables)
     assert_rows(result.drop("order_id"), expected)
     assert_ids(result, "order_id", [])
 
 
-def test_header_upsert(spark, tables, model):
+@of_job("upsert_order_headers")
+def test_header_upsert(result, tables, model):
     expected = model.apply(slow.archived_batches(tables)).orders.values()
-    result = backlog.upsert_order_headers(spark, tables)
     assert_rows(result.drop("order_id"), expected)
     assert_ids(result, "order_id", read_table(tables, "stored_orders"))
 
 
-def test_line_upsert(spark, tables, model):
+@of_job("upsert_order_lines")
+def test_line_upsert(result, tables, model):
     expected = model.apply(slow.archived_batches(tables)).with_external_ids(model.lines)
-    result = backlog.upsert_order_lines(spark, tables)
     assert_rows(result.drop("order_line_id"), expected)
     assert_ids(result, "order_line_id", read_table(tables, "stored_lines"))
 
 
-def test_version_append(spark, tables, model):
+@of_job("append_order_versions")
+def test_version_append(result, tables, model):
     versions = model.apply(slow.archived_batches(tables)).with_external_ids(model.versions)
     expected = [v | {"batch_seq": int(v["source"]) if "source" in v else None} for v in versions]
-    result = backlog.append_order_versions(spark, tables)
     assert_rows(result.drop("order_version_id"), expected)
     assert_ids(result, "order_version_id", read_table(tables, "stored_versions"))
 
 
-def test_written_rows_share_the_order_ids_that_senders_are_told(spark, tables, model):
+@of_job("assign_keys_and_stamps")
+def test_written_rows_share_the_order_ids_that_senders_are_told(spark, result, tables, model):
     stored_ids = {name: order["order_id"] for name, order in model.orders.items()}
     writes = model.apply(slow.archived_batches(tables)).writes
-    told = dict(tuples(backlog.upsert_returned_ids(spark, tables)))
+    told = dict(tuples(upsert_returned_ids(spark, tables)))
     assert set(told) == {write["order_external_id"] for write in writes}
     assert all(stored_ids.get(name, order_id) == order_id for name, order_id in told.items())
 
-    stamped = backlog.assign_keys_and_stamps(spark, tables)
+    stamped = result
     assert_ids(stamped, "row_id", [])
     shown = set(tuples(stamped, "order_external_id", "order_id", "written_at"))
     assert shown == {(name, order_id, CLOCK) for name, order_id in told.items()}
 
 
-def test_folder_stream(spark, tables, model):
+@of_job("ingest_csv_stream")
+def test_folder_stream(result, tables, model):
     by_arrival = sorted(slow.file_batches(tables), key=lambda batch: batch.arrived_at)
-    assert_rows(streams.ingest_csv_stream(spark, tables), model.apply(by_arrival).current_lines())
+    assert_rows(result, model.apply(by_arrival).current_lines())
 
 
-def test_post_stream(spark, tables, model):
+@of_job("ingest_json_stream")
+def test_post_stream(result, tables, model):
     sources = defaultdict(list)
     for write in model.apply(slow.post_batches(tables)).writes:
         sources[write["order_external_id"]].append(int(write["source"]))
@@ -267,10 +286,11 @@ def test_post_stream(spark, tables, model):
         for order in model.summaries()
         if (requests := sources[order["order_external_id"]])
     ]
-    assert_rows(streams.ingest_json_stream(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_store_copy(spark, tables):
+@of_job("order_tables_roundtrip")
+def test_store_copy(result, tables):
     controls = {
         "stored_orders": ("created_date", "order_date - DATE '1970-01-01'"),
         "stored_lines": ("create_date", "quantity::BIGINT * unit_price_cents"),
@@ -284,4 +304,4 @@ def test_store_copy(spark, tables):
         sql = f"SELECT min({time}), max({time}), sum({amount}) FROM {name}"
         _, [figures] = run_sql(tables, sql)
         expected.append((name, len(rows), nulls, *figures))
-    assert_rows(imports.order_tables_roundtrip(spark, tables), expected)
+    assert_rows(result, expected)

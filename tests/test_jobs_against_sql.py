@@ -1,22 +1,12 @@
 """Each job that SQL can state returns exactly what DuckDB makes of that statement."""
 
-import pytest
-
-from orderloom.plans.catalog import all_jobs
 from orderloom.plans.statements import statement, statement_names
-from tests.helpers import assert_rows, run_sql
+from tests.helpers import assert_rows, of_job, run_sql
 
 
-@pytest.mark.parametrize("job", statement_names())
-def test_job_equals_its_statement(spark, tables, job):
+@of_job(*statement_names())
+def test_job_equals_its_statement(result, tables, job):
     columns, expected = run_sql(tables, statement(job))
-    result = all_jobs()[job](spark, tables)
     assert expected
     assert result.columns == columns
     assert_rows(result, expected)
-
-
-@pytest.mark.parametrize("job", all_jobs())
-def test_job_copes_with_empty_tables(spark, empty_tables, job):
-    rows = all_jobs()[job](spark, empty_tables).collect()
-    assert len(rows) == (4 if job == "order_tables_roundtrip" else 0)

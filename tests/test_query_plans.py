@@ -4,9 +4,7 @@ import re
 
 import pytest
 
-from orderloom import details_of_order
-from orderloom.operators.backlog import Backlog
-from orderloom.operators.changes import matchable_lines, named_orders
+from orderloom import details_of_order, order_store
 from orderloom.plans import backlog, quality, reads, rules, scans
 from orderloom.scratch import materialize
 from orderloom.sources.tables import TableFolder
@@ -63,10 +61,11 @@ def test_windows_share_their_shuffles(spark, sample_tables, job, shuffles):
     assert final_plan(job(spark, sample_tables)).count("Exchange hashpartitioning") == shuffles
 
 
-def test_a_small_batch_does_not_shuffle_the_stored_lines(spark, large_tables):
-    data = TableFolder(spark, large_tables)
-    small = Backlog(materialize(data.payload_rows.limit(100)))
+def test_fetching_a_few_orders_shuffles_only_their_lines(spark, large_tables, store):
+    data, tables = TableFolder(spark, large_tables), order_store(spark, store)
+    tables.adopt(data.store_paths)
+    layered = tables.commit({"lines": data.lines})
+    wanted = materialize(data.orders.select("order_id").limit(100))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
-        named = materialize(named_orders(small, data.orders))
-        plan = final_plan(matchable_lines(named, data.lines))
-    assert "hashpartitioning(order_id" not in plan
+        plan = final_plan(layered.matching("lines", wanted))
+    assert "Exchange hashpartitioning" not in plan[plan.index("BroadcastHashJoin") :]

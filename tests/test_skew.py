@@ -76,6 +76,13 @@ def test_sliced_measures_equal_a_walk_through_each_group(skewed, keys):
     assert largest_task_share(result) < 0.2
 
 
+def test_a_row_that_sorts_first_as_null_is_carried_to_all_slices(skewed):
+    rows = skewed.withColumn("place", F.nullif("id", F.lit(0)))
+    opener = F.when(F.col("place").isNull(), "opener")
+    result = sequences.in_sequence(rows, [], ["place"], seen=sequences.latest_before(opener))
+    assert result.where("seen = 'opener'").count() == ROWS - 1
+
+
 def test_a_plain_window_would_leave_the_hot_group_in_one_task(skewed):
     plain = Sequences(["key"], ["id"]).annotate(skewed, position=sequences.position())
     assert largest_task_share(plain) > 1 / 3
