@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.ingest.feeds import import_posts, post_responses
 from orderloom.ingest.files import OversizeFileError, import_file, import_folder
 from orderloom.ingest.options import ImportOptions
+from orderloom.locations import Location
 from orderloom.operators.validation import HOME_CURRENCY
 from orderloom.plans.catalog import all_jobs
 from orderloom.reports import details
@@ -22,13 +23,15 @@ from orderloom.session import build_session
 from orderloom.sources.tables import TableFolder
 from orderloom.store.json_export import export_json
 from orderloom.store.order_store import order_store, order_tables
-from orderloom.store.table_set import CommitConflict
+from orderloom.store.table_set import CommitConflict, TableSet
 from orderloom.streaming.imports import watch_folder
 from orderloom.streaming.sink import AVAILABLE_NOW
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
+_USER_ERRORS = (OversizeFileError, CommitConflict, FileExistsError, FileNotFoundError, ValueError)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
@@ -36,8 +39,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(args.master)
     with workspace(spark):
         try:
+            if args.output and Location(spark, args.output).exists():
+                raise FileExistsError(args.output)
             result = args.command(spark, args)
-        except (OversizeFileError, FileNotFoundError, CommitConflict) as error:
+        except _USER_ERRORS as error:
             print(f"{type(error).__name__}: {error}", file=sys.stderr)
             return 1
         if result is not None and args.output:
@@ -54,7 +59,7 @@ def _adopt(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the store's tables in one piece, which speeds up reports after many imports."""
-    order_store(spark, args.store).compact()
+    _existing_store(spark, args).compact()
 
 
 def _import_folder(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -82,13 +87,13 @@ def _watch_folder(spark: SparkSession, args: Arguments) -> None:
 
 def _totals(spark: SparkSession, args: Arguments) -> DataFrame:
     """Report each customer's total over a range of order dates."""
-    orders, lines, _ = order_tables(order_store(spark, args.store).snapshot())
+    orders, lines, _ = order_tables(_existing_store(spark, args).snapshot())
     return customer_totals(orders, lines, args.start, args.end)
 
 
 def _orders(spark: SparkSession, args: Arguments) -> DataFrame:
     """List order details: all, by id, by external ids, or by a range of order dates."""
-    orders, *others = order_tables(order_store(spark, args.store).snapshot())
+    orders, *others = order_tables(_existing_store(spark, args).snapshot())
     if args.start or args.end:
         orders = details.dated_within(orders, args.start or datetime.min, args.end)
     if args.id:
@@ -104,6 +109,13 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     return all_jobs()[args.job](spark, args.tables)
 
 
+def _existing_store(spark: SparkSession, args: Arguments) -> TableSet:
+    store = order_store(spark, args.store)
+    if store.snapshot().manifest.number == 0:
+        raise FileNotFoundError(f"There is no store at {args.store}")
+    return store
+
+
 def _options(args: Arguments) -> ImportOptions:
     return ImportOptions(
         currency=args.currency,

@@ -36,6 +36,13 @@ _BINARY_FILE = "path string, modificationTime timestamp, length long, content bi
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _CSV_GLOB = "*.[cC][sS][vV]"
 
+# On a mounted folder, Hadoop looks for a checksum file beside each file, and fails on names with a
+# colon. Senders write no such checksums.
+_NO_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def is_order_file(name: Column, size: Column) -> Column:
     """An import takes the non-empty ``.csv`` files, in any letter case, but no subfolders."""
@@ -74,8 +81,10 @@ class _Root:
         A filter on those two columns prunes the listing, so other files are never opened.
         """
         # Without the recursive lookup, a subfolder named like "day=1" would hide all other files.
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=self.glob)
-        start = self.folder / (self.prefix + self.only) if self.only else self.folder
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=self.glob, **_NO_CHECKSUMS)
+        # A single file needs no listing of its folder, unless Hadoop takes its name for a URI.
+        is_direct = self.only and ":" not in self.only
+        start = self.folder / (self.prefix + self.only) if is_direct else self.folder
         path = F.col("_metadata.file_path")
         depth = self.folder.qualified.rstrip("/").count("/") + 2
         # Names come percent-encoded, but a plus sign in them stands for itself.

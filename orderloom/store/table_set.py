@@ -119,7 +119,10 @@ class TableSet:
 
     def adopt(self, paths: Mapping[str, str]) -> Snapshot:
         """Start from existing Parquet tables. They are read in place and never written to."""
-        layers = {name: [Location(self.spark, path).qualified] for name, path in paths.items()}
+        sources = {name: Location(self.spark, path) for name, path in paths.items()}
+        if missing := [source.path for source in sources.values() if not source.exists()]:
+            raise FileNotFoundError(", ".join(missing))
+        layers = {name: [source.qualified] for name, source in sources.items()}
         return self.publish(Snapshot(self, Manifest(1, uuid.uuid4().hex, layers)))
 
     def compact(self) -> Snapshot:

@@ -32,7 +32,7 @@ CUSTOMERS = ["big", "BIG  ", "Ünal", "ünal", "😀", "\uffee", *[f"C{n}" for n
 SKUS = ["s1", "1,5L", "two\nlines", *[f"S{n}" for n in range(17)]]
 DATES = [date(1900, 1, 1), date(2024, 2, 29), date(2024, 3, 1), date(2025, 3, 3), date(2025, 3, 4)]
 DATES += [date(2025, 3, 9), date(2026, 1, 1), date(2026, 1, 2), date(2099, 12, 31)]
-FILE_NAMES = ["day_2.csv", "day_10.csv", "Z.CSV", "a b+c%20.csv", "[x]{y}*.csv", "ü.Csv"]
+FILE_NAMES = ["day_2.csv", "day_10.csv", "Z.CSV", "a b+%20:c.csv", "[x]{y}*.csv", "ü.Csv"]
 FILE_NAMES += ["_first.csv", ".dot.csv", "sub/in.csv", "day=1/in.csv", "old.csv.bak", "a_csv"]
 
 # In New York the first of these does not exist and the last occurs twice.

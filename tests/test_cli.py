@@ -46,6 +46,15 @@ def test_failures_name_the_file(spark, drop, store, capsys):
     assert "missing.csv" in capsys.readouterr().err
 
 
+def test_mistaken_paths_are_refused_before_anything_is_written(spark, drop, store, tmp_path):
+    (drop / "a.csv").write_text(csv_text(line()))
+    assert main(["totals", store, "--start", "2025-01-01"]) == 1
+    assert main(["adopt", str(tmp_path / "nowhere"), store]) == 1
+    assert main(["import-folder", str(drop), store, "--output", str(drop)]) == 1
+    assert main(["import-folder", str(drop), store, "--files-per-commit", "0"]) == 1
+    assert not Path(store).exists()
+
+
 def test_every_job_is_documented():
     guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
     assert set(all_jobs()) <= set(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE))

@@ -66,6 +66,13 @@ def test_a_second_file_amends_the_first(spark, drop, store):
     assert store_violations(*order_tables(after)).count() == 0
 
 
+def test_a_file_name_is_taken_literally(spark, drop, store):
+    for name in ("[a] 12:30.csv", "a 12:30.csv"):
+        (drop / name).write_text(csv_text(line()))
+    report = import_file(spark, str(drop / "[a] 12:30.csv"), store)
+    assert tuples(report, "file_name", "status") == [("[a] 12:30.csv", "new")]
+
+
 def test_bad_records_are_counted_and_take_no_line_number(spark, drop, store):
     (drop / "a.csv").write_text(csv_text(line(qty="many"), line()) + "\n")
     (drop / "b.csv").write_text(HEADER)
