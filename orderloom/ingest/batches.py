@@ -38,6 +38,11 @@ class Batches:
     sources: DataFrame
     channels: frozenset[str]
 
+    def __add__(self, other: Batches) -> Batches:
+        """Both sets of batches. Their ``batch_seq`` must be of one kind."""
+        rows, sources = stack(self.rows, other.rows), stack(self.sources, other.sources)
+        return Batches(rows, sources, self.channels | other.channels)
+
     def where(self, batch_condition: Column) -> Batches:
         """The batches whose ``batch_seq`` meets the condition."""
         return replace(
@@ -62,18 +67,24 @@ def post_rows(posts: DataFrame) -> DataFrame:
     return scan_posts(posts).withColumn("read_error", F.when(status != OK, status)).drop("status")
 
 
-def file_batches(folder: DropFolder, files: DataFrame, options: ImportOptions) -> Batches:
-    """One batch for each of the numbered ``files``, in the order of ``file_seq``."""
+def file_batches(
+    folder: DropFolder, files: DataFrame, options: ImportOptions, among_posts: bool = False
+) -> Batches:
+    """One batch for each of the numbered ``files``, with its ``file_seq`` as ``batch_seq``.
+
+    With ``among_posts``, they sort by arrival instead, ahead of posts received at the same time.
+    """
+    number = F.col("file_seq")
+    batch_seq = _arrival_order(F.col("arrived_at"), CSV, number) if among_posts else number
+    files = files.withColumn("batch_seq", batch_seq)
     sources = files.select(
-        F.col("file_seq").alias("batch_seq"),
+        "batch_seq",
         F.lit(CSV).alias("channel"),
         F.col("file_name").alias("source"),
         "arrived_at",
-        "file_seq",
-    )
-    rows = csv_rows(folder.records(files), options.free_form_dates).join(
-        files.select("file_name", F.col("file_seq").alias("batch_seq")), "file_name"
+        number,
     )
+    rows = csv_rows(folder.records(files), options.free_form_dates).join(files, "file_name")
     return Batches(materialize(rows.select(*ROW_COLUMNS)), sources, frozenset({CSV}))
 
 
@@ -105,17 +116,6 @@ def archived_batches(payload_rows: DataFrame) -> Batches:
     return Batches(payload_rows, sources, frozenset({ARCHIVE}))
 
 
-def interleave(files: Batches, posts: Batches) -> Batches:
-    """Files and requests in one order of arrival. At equal times, files go first."""
-    arrival = _arrival_order(F.col("arrived_at"), CSV, F.col("batch_seq"))
-    timed_rows = files.rows.join(files.sources.select("batch_seq", "arrived_at"), "batch_seq")
-    return Batches(
-        stack(timed_rows.withColumn("batch_seq", arrival).select(*ROW_COLUMNS), posts.rows),
-        stack(files.sources.withColumn("batch_seq", arrival), posts.sources),
-        files.channels | posts.channels,
-    )
-
-
 def _arrival_order(time: Column, channel: str, number: Column) -> Column:
     """A sort key for batches, which spares ranking them all into consecutive numbers."""
     is_post = F.lit(channel == JSON).alias("is_post")

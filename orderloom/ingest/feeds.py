@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.ingest.batches import archived_batches, file_batches, interleave, post_batches
+from orderloom.ingest.batches import Batches, archived_batches, file_batches, post_batches
 from orderloom.ingest.options import DEFAULT_OPTIONS, ImportOptions
 from orderloom.ingest.run import ImportRun, Receipt
 from orderloom.operators.backlog import ORDER
@@ -64,10 +62,14 @@ def import_by_arrival(
     spark = posts.sparkSession
     run = ImportRun(spark, store, options)
 
-    def read_files():
+    def read_files() -> Batches:
         drop_folder = DropFolder(spark, folder, arrival_log=arrival_log)
-        return file_batches(drop_folder, number_files(drop_folder.files()), options)
+        files = number_files(drop_folder.files())
+        return file_batches(drop_folder, files, options, among_posts=True)
+
+    def read_posts() -> Batches:
+        return post_batches(run.pending_posts(posts), options)
 
     with workspace(spark):
-        read_posts = partial(post_batches, run.pending_posts(posts), options)
-        return run.apply(interleave(*side_by_side(spark, [read_files, read_posts])))
+        from_files, from_posts = side_by_side(spark, [read_files, read_posts])
+        return run.apply(from_files + from_posts)

@@ -7,7 +7,7 @@ and not from all pairs of lines, keeps the work linear in the size of an order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import attach, stack
@@ -16,106 +16,96 @@ from orderloom.reports.customers import with_customer
 from orderloom.scratch import materialize
 from orderloom.session import side_by_side
 
-_PURCHASE = ["customer_code", "sku"]
+_PURCHASE = ["customer_code", "item"]
 
 # Chances are whole millionths, so that sums, and with them ties, never depend on the order of rows.
 _CERTAIN = 1_000_000
 _SECOND_STEP_WEIGHT = 2
 
 
-def recommend_skus(history: DataFrame, count: int = 10, neighbours: int = 30) -> DataFrame:
+def recommend_skus(history: DataFrame, count: int = 10, min_chance: float = 0.01) -> DataFrame:
     """The ``count`` best new SKUs for each customer in ``history``, or all if there are fewer.
 
-    ``neighbours`` is the size of the model: the number of onward steps that it keeps for a SKU.
-    Every SKU remains eligible; those that the walk does not reach follow in order of popularity.
+    The model takes steps less likely than ``min_chance`` for noise. Chances add up to at most 1, so
+    even a best seller has few steps. Every SKU remains eligible: those that the walk does not reach
+    follow in order of popularity.
     """
     history = with_customer(history)
+    chart = materialize(_chart(history))
+    lines = history.join(chart, "sku")
+    floor = round(min_chance * _CERTAIN)
     bought, walks = side_by_side(
         history.sparkSession,
         [
-            lambda: materialize(history.groupBy(*_PURCHASE).agg(F.count("*").alias("times"))),
-            lambda: materialize(_walks(materialize(_steps(history, neighbours)), neighbours)),
+            lambda: materialize(lines.groupBy(*_PURCHASE).agg(F.count("*").alias("times"))),
+            lambda: materialize(_walks(materialize(_steps(lines, floor)), floor)),
         ],
     )
-    walked = bought.join(walks, "sku").select(
-        "customer_code",
-        F.col("neighbour").alias("sku"),
-        (F.col("times") * F.col("chance")).alias("score"),
-    )
+    score = (F.col("times") * F.col("chance")).alias("score")
+    walked = bought.join(walks, "item").select("customer_code", F.col("to").alias("item"), score)
     owned = bought.select(*_PURCHASE, F.lit(True).alias("owned"))
-    candidates = (
-        stack(walked, _best_sellers(bought, count), owned)
+    # Spark applies a limit on a row number before the shuffle, so each task sends only its best.
+    best_first = Window.partitionBy("customer_code").orderBy(F.desc("score"), "item")
+    return (
+        stack(walked, _best_sellers(bought, chart, count), owned)
         .groupBy(*_PURCHASE)
-        .agg(
-            F.sum("score").alias("score"),
-            F.max("buyers").alias("buyers"),
-            F.max("owned").alias("owned"),
-        )
+        .agg(F.sum("score").alias("score"), F.max("owned").alias("owned"))
         .where(F.col("owned").isNull())
+        .withColumn("sku_rank", F.row_number().over(best_first))
+        .where(F.col("sku_rank") <= count)
+        .join(chart, "item")
+        .select("customer_code", "sku_rank", "sku")
+    )
+
+
+def _chart(history: DataFrame) -> DataFrame:
+    """Each SKU's place among the most widely bought. As ``item``, it also serves as a short id."""
+    skus = history.groupBy("sku").agg(
+        (-F.count_distinct("customer_code")).alias("descending"), F.count("*").alias("sold")
     )
-    ranked = _best(candidates, "customer_code", count, F.desc("score"), F.desc("buyers"), "sku")
-    return ranked.select("customer_code", F.col("place").alias("sku_rank"), "sku")
+    return in_sequence(materialize(skus), [], ["descending", "sku"], item=position())
 
 
-def _steps(history: DataFrame, neighbours: int) -> DataFrame:
-    """The ``chance`` of finding each likely ``neighbour`` on the line before or after a SKU."""
+def _steps(lines: DataFrame, floor: int) -> DataFrame:
+    """The ``chance`` that a line next to one with ``item`` holds the item ``to``."""
     lines = in_sequence(
-        history,
+        lines,
         keys=["order_id"],
         order=["line_no", "order_line_id"],
-        before=previous_row("sku"),
-        after=next_row("sku"),
+        before=previous_row("item"),
+        after=next_row("item"),
     )
-    together = (
-        lines.select("sku", F.explode(F.array("before.sku", "after.sku")).alias("neighbour"))
-        .where(F.col("neighbour") != F.col("sku"))
-        .groupBy("sku", "neighbour")
-        .count()
-    )
-    sold = history.groupBy("sku").agg(F.count("*").alias("lines"))
-    chance = F.ceil(F.col("count") * _CERTAIN / (2 * F.col("lines")))
     return (
-        _best(together, "sku", neighbours, F.desc("count"), "neighbour")
-        .join(sold, "sku")
-        .select("sku", "neighbour", chance.alias("chance"))
+        lines.withColumn("to", F.explode(F.array("before.item", "after.item")))
+        .where(F.col("to") != F.col("item"))
+        .groupBy("item", "to")
+        .agg(F.ceil(F.count("*") * _CERTAIN / (2 * F.max("sold"))).alias("chance"))
+        .where(F.col("chance") >= floor)
     )
 
 
-def _walks(steps: DataFrame, neighbours: int) -> DataFrame:
+def _walks(steps: DataFrame, floor: int) -> DataFrame:
     """Like ``steps``, but counting a second step too, which evens out sparse counts."""
-    twice = steps.join(steps.toDF("neighbour", "beyond", "onward"), "neighbour").select(
-        "sku",
-        F.col("beyond").alias("neighbour"),
+    twice = steps.join(steps.toDF("to", "beyond", "onward"), "to").select(
+        "item",
+        F.col("beyond").alias("to"),
         F.ceil(F.col("chance") * F.col("onward") * _SECOND_STEP_WEIGHT / _CERTAIN).alias("chance"),
     )
-    reached = (
+    return (
         stack(steps, twice)
-        .where(F.col("neighbour") != F.col("sku"))
-        .groupBy("sku", "neighbour")
+        .groupBy("item", "to")
         .agg(F.sum("chance").alias("chance"))
+        .where((F.col("chance") >= floor) & (F.col("to") != F.col("item")))
     )
-    return _best(reached, "sku", neighbours, F.desc("chance"), "neighbour").drop("place")
 
 
-def _best_sellers(bought: DataFrame, count: int) -> DataFrame:
-    """For each customer, enough of the most widely bought SKUs that ``count`` of them are new.
+def _best_sellers(bought: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+    """For each customer, enough of the top of the chart that ``count`` of its items are new.
 
-    A customer with n SKUs needs the top n + ``count``. They are fetched in pages, so that even a
+    A customer with n items needs the top n + ``count``. They are fetched in pages, so that even a
     customer who owns most of the catalogue is spread over many tasks.
     """
-    buyers = materialize(bought.groupBy("sku").agg(F.count("*").alias("buyers")))
-    chart = in_sequence(
-        buyers.withColumn("descending", -F.col("buyers")),
-        keys=[],
-        order=["descending", "sku"],
-        place=position(),
-    ).withColumn("page", F.ceil(F.col("place") / count))
     pages = F.sequence(F.lit(1), F.ceil(F.col("count") / count) + 1)
     needed = bought.groupBy("customer_code").count().withColumn("page", F.explode(pages))
-    return attach(needed, chart, "page").select(*_PURCHASE, "buyers")
-
-
-def _best(rows: DataFrame, key: str, count: int, *order: Column | str) -> DataFrame:
-    """The first rows of each group. Spark applies this limit before the shuffle as well."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+    paged = chart.withColumn("page", F.ceil(F.col("item") / count))
+    return attach(needed, paged, "page").select(*_PURCHASE)

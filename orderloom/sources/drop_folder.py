@@ -23,10 +23,9 @@ from orderloom.sources.csv_records import records_of_lines, records_of_texts
 # A file up to this size is read whole by one task. A larger one is read in splits.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
-# What one task takes on when it reads whole files. Spark alone would give it only 32, however
+# The most that one task reads in whole files. Spark alone would give it only 32 files, however
 # small they are.
 _BYTES_PER_TASK = 64 * 1024 * 1024
-_FILES_PER_TASK = 1000
 
 _LISTING = StructType(
     [required("file_name", TEXT), required("size_bytes", LONG), required("arrived_at", TIME)]
@@ -35,6 +34,7 @@ _TEXTS = StructType([required("file_name", TEXT), required("file_text", TEXT)])
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _CSV_GLOB = "*.[cC][sS][vV]"
+_HIDDEN = "_."
 
 # On a mounted folder, Hadoop looks for a checksum file beside each file, and fails on names with a
 # colon. Senders write no such checksums.
@@ -92,6 +92,7 @@ class _Root:
         return (
             reader.load(_glob_literal(start.path))
             .where(F.substring_index(path, "/", depth) == path)
+            .where(~F.substring("_metadata.file_name", 1, 1).isin(*_HIDDEN))
             .withColumn("file_name", F.substr(name, F.lit(len(self.prefix) + 1)))
             .withColumn("size_bytes", F.col("_metadata.file_size"))
         )
@@ -144,9 +145,8 @@ class DropFolder:
     def records(self, files: DataFrame) -> DataFrame:
         """The CSV records of the given rows of ``files``."""
         name, size = F.col("file_name"), F.col("size_bytes")
-        count, first, last, largest, total = files.agg(
-            F.count("*"), F.min(name), F.max(name), F.max(size), F.sum(size)
-        ).first()
+        extent = files.agg(F.count("*"), F.min(name), F.max(name), F.max(size))
+        count, first, last, largest = extent.first()
         if count == 0:
             return records_of_texts(no_rows(self.spark, _TEXTS))
 
@@ -156,7 +156,8 @@ class DropFolder:
 
         is_small = size <= self.whole_file_bytes
         text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
-        tasks = max(cores(self.spark), count // _FILES_PER_TASK, total // _BYTES_PER_TASK)
+        # Spark deals files out from the largest down, so the first task may get only large ones.
+        tasks = max(2 * cores(self.spark), min(count, count * largest // _BYTES_PER_TASK))
         texts = wanted([root.whole_files for root in self._roots], is_small, text).coalesce(tasks)
         records = records_of_texts(texts.join(files, "file_name", "left_semi"))
         if largest <= self.whole_file_bytes:
@@ -177,9 +178,9 @@ class DropFolder:
         root = _Root(Location(self.spark, self.path), self.only)
         if not root.folder.is_folder():
             return []
-        # Spark refuses to list names that start with "_" or ".". Such a file would be lost without
-        # a trace, so it is read from a scratch copy under another name.
-        hidden = root.folder.file_names("[_.]*", root.glob)
+        # Spark does not list most names that start with "_" or ".". Such a file would be lost
+        # without a trace, so it is read from a scratch copy under another name.
+        hidden = root.folder.file_names(f"[{_HIDDEN}]*", root.glob)
         if not hidden:
             return [root]
         copies = _Root(Location(self.spark, scratch_path(self.spark, "hidden")), self.only, "copy")

@@ -20,7 +20,7 @@ def scan(spark, folder, **options):
 
 
 def test_only_non_empty_csv_files_in_the_folder_itself_are_listed(spark, drop):
-    taken = ["Z.CSV", "_late.csv", "a.csv", "day_10.csv", "day_2.csv"]
+    taken = ["Z.CSV", "_k=v.csv", "_late.csv", "a.csv", "day_10.csv", "day_2.csv"]
     for name in [*taken, "a.csv.old", "a_csv", "readme", "sub/b.csv", "day=1/c.csv", "d.csv/e.csv"]:
         (drop / name).parent.mkdir(exist_ok=True)
         (drop / name).write_text(HEADER)
