@@ -21,9 +21,10 @@ from orderloom.schemas import API_POSTS, AUDIT_COUNTS
 from orderloom.scratch import workspace
 from orderloom.session import build_session
 from orderloom.sources.tables import TableFolder
+from orderloom.store.commits import CommitConflict
 from orderloom.store.json_export import export_json
 from orderloom.store.order_store import order_store, order_tables
-from orderloom.store.table_set import CommitConflict, TableSet
+from orderloom.store.table_set import TableSet
 from orderloom.streaming.imports import watch_folder
 from orderloom.streaming.sink import AVAILABLE_NOW
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from orderloom.functions.times import utc_now
 from orderloom.ingest.batches import CSV, JSON, Batches
 from orderloom.ingest.options import DEFAULT_OPTIONS, ImportOptions
 from orderloom.operators.backlog import ORDER, Backlog
-from orderloom.operators.frames import attach, stack
+from orderloom.operators.frames import attach
 from orderloom.operators.merge import Merge, Stamp, batch_counts
 from orderloom.scratch import materialize
 from orderloom.store.order_store import order_store
@@ -44,6 +45,10 @@ class ImportRun:
     The store itself remembers what is done: a file by its audit row under this ``run_id``, and a
     request by its id. So a run that is started again with the same id carries on where it stopped,
     while a new run applies every file afresh.
+
+    Attributes:
+        known: the store as this run last saw it.
+        last_merge: the comparison behind the run's latest commit, for reporting on single rows.
     """
 
     def __init__(
@@ -98,17 +103,21 @@ class ImportRun:
 
     def merge(self, base: Snapshot, batches: Batches) -> Merge:
         """Compare the batches with ``base``."""
-        salt = f"{base.manifest.number} {self.options.id_secret}"
+        # The salt ends up in query plans and logs, so it must not show the secret.
+        salt = sha256(f"{base.manifest.number} {self.options.id_secret}".encode()).hexdigest()[:32]
         stamp = Stamp(self.options.clock or utc_now(), salt)
         backlog = Backlog(batches.rows, self.options.currency)
         return merge_into(base, backlog, stamp)
 
     def _still_pending(self, base: Snapshot, batches: Batches) -> Batches:
         """Drop batches that another writer has committed since this run read them."""
-        files = Receipt(self.run_id, base).audits.select(F.lit(CSV), "file_name")
-        requests = base["requests"].select(F.lit(JSON), F.col("request_id").cast("string"))
-        done = stack(files.toDF("channel", "source"), requests.toDF("channel", "source"))
-        return batches.only(batches.sources.join(done, ["channel", "source"], "left_anti"))
+        sources = batches.sources
+        if CSV in batches.channels:
+            done = Receipt(self.run_id, base).audits.select(F.lit(CSV), "file_name")
+            sources = sources.join(done.toDF("channel", "source"), ["channel", "source"], "anti")
+        if JSON in batches.channels:
+            sources = base.unknown("requests", sources, ["request_id"])
+        return batches.only(materialize(sources))
 
 
 def merge_into(base: Snapshot, backlog: Backlog, stamp: Stamp) -> Merge:

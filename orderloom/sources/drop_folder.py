@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import posixpath
-import re
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from orderloom.functions.times import utc_time
+from orderloom.functions.times import moment
 from orderloom.locations import Location
 from orderloom.operators.frames import cores, no_rows, stack
 from orderloom.operators.sequences import in_sequence, position
 from orderloom.schemas import LONG, TEXT, TIME, required
-from orderloom.scratch import materialize, scratch_path
+from orderloom.scratch import materialize
 from orderloom.sources.csv_records import records_of_lines, records_of_texts
+from orderloom.sources.file_scan import FileScan
 
 # A file up to this size is read whole by one task. A larger one is read in splits.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
@@ -28,20 +27,9 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 _BYTES_PER_TASK = 64 * 1024 * 1024
 
 _LISTING = StructType(
-    [required("file_name", TEXT), required("size_bytes", LONG), required("arrived_at", TIME)]
+    [required("file_name", TEXT), required("size_bytes", LONG), required("modified_at", TIME)]
 )
 _TEXTS = StructType([required("file_name", TEXT), required("file_text", TEXT)])
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_CSV_GLOB = "*.[cC][sS][vV]"
-_HIDDEN = "_."
-
-# On a mounted folder, Hadoop looks for a checksum file beside each file, and fails on names with a
-# colon. Senders write no such checksums.
-_NO_CHECKSUMS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
 
 
 def is_order_file(name: Column, size: Column) -> Column:
@@ -55,52 +43,9 @@ def number_files(files: DataFrame, by_arrival: bool = False) -> DataFrame:
     return materialize(in_sequence(files, [], order, file_seq=position()))
 
 
-@dataclass(frozen=True)
-class _Root:
-    """A place that Spark scans for files. ``prefix`` precedes each file's real name there."""
-
-    folder: Location
-    only: str | None = None
-    prefix: str = ""
-
-    @property
-    def glob(self) -> str:
-        return _glob_literal(self.prefix + self.only) if self.only else _CSV_GLOB
-
-    @cached_property
-    def whole_files(self) -> DataFrame:
-        """Spark lists the folder once, here, for both the names and the contents."""
-        return self.scan(self.folder.spark.read.format("binaryFile"))
-
-    def lines(self) -> DataFrame:
-        return self.scan(self.folder.spark.read.format("text").option("lineSep", "\n"))
-
-    def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """Load the files directly in the folder, with ``file_name`` and ``size_bytes``.
-
-        A filter on those two columns prunes the listing, so other files are never opened.
-        """
-        # Without the recursive lookup, a subfolder named like "day=1" would hide all other files.
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=self.glob, **_NO_CHECKSUMS)
-        # A single file needs no listing of its folder, unless Hadoop takes its name for a URI.
-        is_direct = self.only and ":" not in self.only
-        start = self.folder / (self.prefix + self.only) if is_direct else self.folder
-        path = F.col("_metadata.file_path")
-        depth = self.folder.qualified.rstrip("/").count("/") + 2
-        # Names come percent-encoded, but a plus sign in them stands for itself.
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        return (
-            reader.load(_glob_literal(start.path))
-            .where(F.substring_index(path, "/", depth) == path)
-            .where(~F.substring("_metadata.file_name", 1, 1).isin(*_HIDDEN))
-            .withColumn("file_name", F.substr(name, F.lit(len(self.prefix) + 1)))
-            .withColumn("size_bytes", F.col("_metadata.file_size"))
-        )
-
-
 @dataclass(frozen=True)
 class DropFolder:
-    """Lists and reads the order files of one folder. A missing folder has no files.
+    """Lists and reads the order files of one folder, as UTF-8. A missing folder has no files.
 
     Attributes:
         only: take just the file of this name, whatever its extension.
@@ -125,82 +70,63 @@ class DropFolder:
 
     def files(self) -> DataFrame:
         """``file_name``, ``size_bytes`` and ``arrived_at`` of each file. No content is read."""
-        return self._listing([_listed(root.whole_files) for root in self._roots])
+        return self._listing([scan.whole_files for scan in self._scans])
 
     def arrivals(self) -> DataFrame:
         """A stream with a row for each file that lands. Creates the folder if it is missing."""
         folder = Location(self.spark, self.path)
         folder.make_folder()
-        # By default, Spark looks up the files of each micro-batch with one task per file.
-        if self.spark.conf.get(_LISTING_TASKS, None) is None:
-            self.spark.conf.set(_LISTING_TASKS, 4 * cores(self.spark))
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        # A late file may keep its old modification time. By default, Spark would then ignore it.
-        return _listed(_Root(folder).scan(reader.option("maxFileAge", "100000d")))
+        return FileScan(folder).stream().select(*_LISTING.names)
 
     def landed(self, arrivals: DataFrame) -> DataFrame:
-        """A micro-batch of ``arrivals`` like ``files``, with all files that a stream cannot see."""
-        return self._listing([arrivals, *[_listed(root.whole_files) for root in self._roots[1:]]])
+        """A micro-batch of ``arrivals`` like ``files``, with the hidden files that it lacks."""
+        return self._listing([arrivals, *[scan.whole_files for scan in self._scans[1:]]])
 
     def records(self, files: DataFrame) -> DataFrame:
         """The CSV records of the given rows of ``files``."""
-        name, size = F.col("file_name"), F.col("size_bytes")
-        extent = files.agg(F.count("*"), F.min(name), F.max(name), F.max(size))
-        count, first, last, largest = extent.first()
+        name, size, modified = map(F.col, _LISTING.names)
+        count, first, last, oldest, largest = files.agg(
+            F.count("*"), F.min(name), F.max(name), F.min(modified), F.max(size)
+        ).first()
         if count == 0:
             return records_of_texts(no_rows(self.spark, _TEXTS))
 
-        def wanted(scans: list[DataFrame], of_size: Column, *columns: Column) -> DataFrame:
-            is_wanted = name.between(first, last) & of_size
-            return stack(*[scan.where(is_wanted).select(name, *columns) for scan in scans])
-
+        may_be_wanted = name.between(first, last) & (modified >= moment(oldest))
         is_small = size <= self.whole_file_bytes
-        text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
         # Spark deals files out from the largest down, so the first task may get only large ones.
         tasks = max(2 * cores(self.spark), min(count, count * largest // _BYTES_PER_TASK))
-        texts = wanted([root.whole_files for root in self._roots], is_small, text).coalesce(tasks)
+        texts = self._texts(may_be_wanted & is_small).coalesce(tasks)
         records = records_of_texts(texts.join(files, "file_name", "left_semi"))
         if largest <= self.whole_file_bytes:
             return records
 
-        lines = wanted(
-            [root.lines() for root in self._roots],
-            ~is_small,
-            F.make_valid_utf8("value").alias("line"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line_id"),
-        )
-        large = materialize(files.where(~is_small))
+        lines, large = self._lines(may_be_wanted & ~is_small), materialize(files.where(~is_small))
         return stack(records, records_of_lines(lines.join(large, "file_name", "left_semi")))
 
     @cached_property
-    def _roots(self) -> list[_Root]:
-        root = _Root(Location(self.spark, self.path), self.only)
-        if not root.folder.is_folder():
-            return []
-        # Spark does not list most names that start with "_" or ".". Such a file would be lost
-        # without a trace, so it is read from a scratch copy under another name.
-        hidden = root.folder.file_names(f"[{_HIDDEN}]*", root.glob)
-        if not hidden:
-            return [root]
-        copies = _Root(Location(self.spark, scratch_path(self.spark, "hidden")), self.only, "copy")
-        for name in hidden:
-            (root.folder / name).copy_to(copies.folder / f"{copies.prefix}{name}")
-        return [root, copies]
+    def _scans(self) -> list[FileScan]:
+        """The scan of the folder itself, followed by one of its hidden files if it has any."""
+        scan = FileScan(Location(self.spark, self.path), self.only)
+        return list(filter(None, [scan, scan.of_hidden_files()])) if scan.folder.is_folder() else []
 
     def _listing(self, parts: list[DataFrame]) -> DataFrame:
-        files = stack(no_rows(self.spark, _LISTING), *parts).coalesce(cores(self.spark))
-        if self.arrival_log is not None:
-            logged = self.arrival_log.select("file_name", F.col("arrived_at").alias("logged_at"))
-            arrived_at = F.coalesce("logged_at", "arrived_at")
-            files = files.join(logged, "file_name", "left").withColumn("arrived_at", arrived_at)
-        return materialize(files.select(*_LISTING.names))
-
-
-def _listed(files: DataFrame) -> DataFrame:
-    arrived_at = utc_time(F.col("modificationTime")).alias("arrived_at")
-    return files.where(F.col("size_bytes") > 0).select("file_name", "size_bytes", arrived_at)
-
+        files = stack(no_rows(self.spark, _LISTING), *parts).select(*_LISTING.names)
+        files = files.where(F.col("size_bytes") > 0).coalesce(cores(self.spark))
+        if self.arrival_log is None:
+            return materialize(files.withColumn("arrived_at", F.col("modified_at")))
+        logged = files.join(self.arrival_log.select("file_name", "arrived_at"), "file_name", "left")
+        return materialize(logged.withColumn("arrived_at", F.coalesce("arrived_at", "modified_at")))
+
+    def _texts(self, condition: Column) -> DataFrame:
+        text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
+        files = stack(*[scan.whole_files for scan in self._scans])
+        return files.where(condition).select("file_name", text)
 
-def _glob_literal(text: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
+    def _lines(self, condition: Column) -> DataFrame:
+        columns = [
+            F.col("file_name"),
+            F.make_valid_utf8("value").alias("line"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("line_id"),
+        ]
+        return stack(*[scan.lines().where(condition).select(*columns) for scan in self._scans])

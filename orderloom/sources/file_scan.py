@@ -1,0 +1,109 @@
+"""Spark's file sources, made to see a folder the way a person does.
+
+By default they descend into subfolders, read folder names as partitions, treat brackets in a path
+as a pattern, and trip over colons. None of that suits a folder that outside senders write to.
+"""
+
+from __future__ import annotations
+
+import re
+from dataclasses import dataclass, replace
+from functools import cached_property
+
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from orderloom.functions.times import utc_time
+from orderloom.locations import Location
+from orderloom.operators.frames import cores
+from orderloom.scratch import scratch_path
+
+_CSV_GLOB = "*.[cC][sS][vV]"
+_HIDDEN_STARTS = "_."
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+_READER_OPTIONS = {
+    # This turns partition discovery off. A subfolder named like "day=1" would hide all other files.
+    "recursiveFileLookup": "true",
+    # On a mounted folder, Hadoop looks for a checksum file beside each file, and fails on names
+    # with a colon. Senders write no such checksums.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+@dataclass(frozen=True)
+class FileScan:
+    """Scans the ``.csv`` files directly in a folder, or the one file named ``only``.
+
+    Every scan has ``file_name``, ``size_bytes`` and ``modified_at``. A filter on these prunes the
+    listing, so other files are never opened. ``prefix`` precedes each file's real name.
+    """
+
+    folder: Location
+    only: str | None = None
+    prefix: str = ""
+
+    @cached_property
+    def whole_files(self) -> DataFrame:
+        """A row for each file, with its ``content``. Spark lists the folder once, here."""
+        return self._load(self.folder.spark.read.format("binaryFile"))
+
+    def lines(self) -> DataFrame:
+        """A row for each line, with its ``value``. Large files are read in splits."""
+        return self._load(self.folder.spark.read.format("text").option("lineSep", "\n"))
+
+    def stream(self) -> DataFrame:
+        """``whole_files`` as a stream."""
+        spark = self.folder.spark
+        # By default, Spark looks up the files of each micro-batch with one task per file.
+        if spark.conf.get(_LISTING_TASKS, None) is None:
+            spark.conf.set(_LISTING_TASKS, 4 * cores(spark))
+        reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+        # A late file may keep its old modification time. By default, Spark would then ignore it.
+        return self._load(reader.option("maxFileAge", "100000d"))
+
+    def of_hidden_files(self) -> FileScan | None:
+        """A scan of the files whose names start with ``_`` or ``.``, if there are any.
+
+        Spark refuses to list those. So that they are not lost without a trace, they are read from
+        scratch copies under other names.
+        """
+        names = self.folder.file_names(f"[{_HIDDEN_STARTS}]*", self._glob)
+        if not names:
+            return None
+        spark = self.folder.spark
+        copies = replace(self, folder=Location(spark, scratch_path(spark, "hidden")), prefix="copy")
+        for name in names:
+            (self.folder / name).copy_to(copies.folder / f"{copies.prefix}{name}")
+        return copies
+
+    @property
+    def _glob(self) -> str:
+        return _escaped(self.prefix + self.only) if self.only else _CSV_GLOB
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        # A single file needs no listing of its folder, unless Hadoop takes its name for a URI.
+        is_direct = self.only and ":" not in self.only
+        start = self.folder / (self.prefix + self.only) if is_direct else self.folder
+        files = reader.load(_escaped(start.path), pathGlobFilter=self._glob, **_READER_OPTIONS)
+
+        path, encoded_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+        depth = self.folder.qualified.rstrip("/").count("/") + 2
+        is_in_folder = F.substring_index(path, "/", depth) == path
+        is_hidden = F.substring(encoded_name, 1, 1).isin(*_HIDDEN_STARTS)
+        # Names come percent-encoded, but a plus sign in them stands for itself.
+        name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
+        return files.where(is_in_folder & ~is_hidden).withColumns(
+            {
+                "file_name": F.substr(name, F.lit(len(self.prefix) + 1)),
+                "size_bytes": F.col("_metadata.file_size"),
+                "modified_at": utc_time(F.col("_metadata.file_modification_time")),
+            }
+        )
+
+
+def _escaped(text: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)

@@ -5,24 +5,17 @@ A commit writes only its new and changed rows, with ordinary Spark writes, to fr
     <location>/data/<table>/<token>/        one layer of a table
     <location>/commits/<number>/manifest    the layers that make up each table
 
-Nothing is visible until one rename puts the manifest under the next number. Of two writers that
-want the same number, one wins and the other starts again from the winner's result. Nothing is ever
-overwritten or deleted, so a reader keeps its view however long it runs.
-
-The location needs an atomic folder rename, as HDFS, POSIX file systems and object stores with a
-hierarchical namespace have.
+Nothing is visible until the manifest is published. A writer that is overtaken starts again from the
+other's result. Nothing is overwritten or deleted, so a reader keeps its view however long it runs.
 """
 
 from __future__ import annotations
 
-import json
-import math
 import posixpath
 import time
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,14 +25,10 @@ from pyspark.sql.types import StructType
 from orderloom.locations import Location
 from orderloom.operators.frames import attach, conform, no_rows, stack
 from orderloom.session import side_by_side
+from orderloom.store.commits import CommitConflict, Commits, Manifest
 
 MAX_LAYERS = 8
 MAX_ATTEMPTS = 20
-_POLL_SECONDS = 0.25
-
-
-class CommitConflict(RuntimeError):
-    """Another writer committed first, so the staged work rests on an outdated snapshot."""
 
 
 @dataclass(frozen=True)
@@ -56,25 +45,15 @@ class Table:
     lookup: str | None = None
 
 
-@dataclass(frozen=True)
-class Manifest:
-    """The layers of each table, oldest first, and the last micro-batch of each stream."""
-
-    number: int = 0
-    token: str = ""
-    layers: Mapping[str, list[str]] = field(default_factory=dict)
-    progress: Mapping[str, int] = field(default_factory=dict)
-
-
 @dataclass(frozen=True)
 class Snapshot:
     """All tables as of one commit."""
 
-    tables: TableSet
+    source: TableSet
     manifest: Manifest
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.tables.read_layers(name, self.manifest.layers.get(name, []))
+        return self.source.read_layers(name, self.manifest.layers.get(name, []))
 
     def matching(self, name: str, wanted: DataFrame) -> DataFrame:
         """The rows of a table that agree with a row of ``wanted`` in all of its columns.
@@ -82,11 +61,11 @@ class Snapshot:
         The layers are narrowed before they are merged, so fetching a few rows of a large table
         never shuffles the table. The columns must be ones that no commit changes for a key.
         """
-        key, layers = self.tables.tables[name].key, self.manifest.layers.get(name, [])
+        key, layers = self.source.tables[name].key, self.manifest.layers.get(name, [])
         if not key or len(layers) < 2:
             return attach(self[name], wanted, wanted.columns, "left_semi")
         aged = [
-            self.tables.read_layers(name, [layer]).withColumn("_age", F.lit(age))
+            self.source.read_layers(name, [layer]).withColumn("_age", F.lit(age))
             for age, layer in enumerate(reversed(layers))
         ]
         found = attach(stack(*aged), wanted, wanted.columns, "left_semi")
@@ -105,13 +84,12 @@ class TableSet:
         self.spark = spark
         self.location = Location(spark, location)
         self.tables = tables
+        self._commits = Commits(self.location)
 
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The tables as of the given commit, by default the latest."""
-        number = self._latest_number() if number is None else number
-        if number == 0:
-            return Snapshot(self, Manifest())
-        return Snapshot(self, Manifest(**json.loads(self._manifest_file(number).read_text())))
+        number = self._commits.latest_number() if number is None else number
+        return Snapshot(self, self._commits.read(number))
 
     def commit(self, rows: Mapping[str, DataFrame]) -> Snapshot:
         """Write and publish rows that do not depend on what the tables hold."""
@@ -123,7 +101,7 @@ class TableSet:
         if missing := [source.path for source in sources.values() if not source.exists()]:
             raise FileNotFoundError(", ".join(missing))
         layers = {name: [source.qualified] for name, source in sources.items()}
-        return self.publish(Snapshot(self, Manifest(1, uuid.uuid4().hex, layers)))
+        return self.publish(Snapshot(self, Manifest().followed_by(layers, {})))
 
     def compact(self) -> Snapshot:
         """Rewrite each table as one layer, so that reading it needs no merge.
@@ -152,13 +130,13 @@ class TableSet:
             base, started = self.snapshot(), time.monotonic()
             number = base.manifest.number + 1
             if patience:
-                self._reserve_turn(number, patience)
+                self._commits.reserve(number, patience)
             staged = work(base)
             if staged is None:
                 return base
             needed = time.monotonic() - started
             if not patience:
-                self._yield_turn(number)
+                self._commits.wait_if_reserved(number)
             try:
                 return self.publish(staged)
             except CommitConflict:
@@ -177,25 +155,11 @@ class TableSet:
             self.spark,
             [partial(self._add_layer, n, earlier.layers.get(n, []), rows[n]) for n in rows],
         )
-        manifest = Manifest(
-            number=earlier.number + 1,
-            token=uuid.uuid4().hex,
-            layers={**earlier.layers, **dict(zip(rows, layers))},
-            progress={**earlier.progress, **(progress or {})},
-        )
-        return Snapshot(self, manifest)
+        return Snapshot(self, earlier.followed_by(dict(zip(rows, layers)), progress or {}))
 
     def publish(self, staged: Snapshot) -> Snapshot:
         """Make staged work the next commit, or raise ``CommitConflict``."""
-        manifest = staged.manifest
-        pending = self.location / "pending" / manifest.token
-        (pending / "manifest").write_text(json.dumps(asdict(manifest), indent=1))
-        (self.location / "commits").make_folder()
-        # A rename onto an existing folder never replaces that folder's manifest, but it may still
-        # report success. So the manifest is read back to see whose it is.
-        pending.rename_to(self._commit_folder(manifest.number))
-        if self.snapshot(manifest.number).manifest.token != manifest.token:
-            raise CommitConflict(f"Commit {manifest.number} of {self.location.path} exists.")
+        self._commits.publish(staged.manifest)
         return staged
 
     def read_layers(self, name: str, layers: Sequence[str]) -> DataFrame:
@@ -213,19 +177,6 @@ class TableSet:
         ]
         return stack(read(paths[-1]), *surviving)
 
-    def _reserve_turn(self, number: int, seconds: float) -> None:
-        """Ask others to leave this commit number alone for a while. It is only a courtesy."""
-        deadline = math.ceil(time.time() + seconds)
-        (self.location / "turns" / str(number) / f"{deadline}-{uuid.uuid4().hex}").write_text("")
-
-    def _yield_turn(self, number: int) -> None:
-        """Wait until a reservation of this commit number is used or runs out."""
-        turn = self.location / "turns" / str(number)
-        names = turn.file_names("*") if turn.exists() else []
-        deadline = max((int(name.partition("-")[0]) for name in names), default=0)
-        while time.time() < deadline and not self._manifest_file(number).exists():
-            time.sleep(_POLL_SECONDS)
-
     def _add_layer(self, name: str, layers: list[str], rows: DataFrame) -> list[str]:
         """Write a layer. If that makes too many, fold the newest ones of similar size into one."""
         layers = [*layers, self._write(name, rows)]
@@ -249,20 +200,3 @@ class TableSet:
     def _resolve(self, layer: str) -> Location:
         """Own layers are relative, so that the location can be moved. Adopted ones are not."""
         return self.location / layer if layer.startswith("data/") else Location(self.spark, layer)
-
-    def _latest_number(self) -> int:
-        """Commit numbers have no gaps, so the last is found without listing them all."""
-
-        def is_missing(number: int) -> bool:
-            return not self._manifest_file(number).exists()
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
-
-    def _commit_folder(self, number: int) -> Location:
-        return self.location / "commits" / f"{number:012d}"
-
-    def _manifest_file(self, number: int) -> Location:
-        return self._commit_folder(number) / "manifest"

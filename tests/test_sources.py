@@ -1,6 +1,7 @@
 """Reading folders, CSV text and JSON bodies. Malformed input is made up for the tests."""
 
 import json
+import os
 from random import Random
 
 import pytest
@@ -29,6 +30,16 @@ def test_only_non_empty_csv_files_in_the_folder_itself_are_listed(spark, drop):
     assert_rows(files.select("file_seq", "file_name"), enumerate(taken, 1))
 
 
+def test_files_that_landed_earlier_are_not_opened(spark, drop):
+    for name, second in {"a.csv": 2000, "b.csv": 1000, "c.csv": 2000}.items():
+        (drop / name).write_text(f"sku\n{name}")
+        os.utime(drop / name, (0, second))
+    folder = DropFolder(spark, str(drop))
+    later = folder.files().where("file_name <> 'b.csv'")
+    (drop / "b.csv").unlink()
+    assert_rows(bind_fields(folder.records(later)).select("sku"), [("a.csv",), ("c.csv",)])
+
+
 def test_a_missing_folder_has_no_files(spark, tmp_path):
     assert scan(spark, tmp_path / "missing").count() == 0
 
