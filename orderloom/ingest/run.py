@@ -123,7 +123,8 @@ class ImportRun:
 def merge_into(base: Snapshot, backlog: Backlog, stamp: Stamp) -> Merge:
     """Compare a backlog with the stored orders that it names. Nothing else can change."""
     orders = materialize(base.matching("orders", backlog.order_ids))
-    lines, versions = [base.matching(t, orders.select("order_id")) for t in ("lines", "versions")]
+    named = orders.select("order_id")
+    lines, versions = base.covering("lines", named), base.matching("versions", named)
     return Merge.prepare(backlog, orders, lines, versions, stamp)
 
 

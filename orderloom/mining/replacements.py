@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.backlog import Backlog
+from orderloom.operators.backlog import Backlog, per_order
 from orderloom.operators.graphs import follow_to_end
 from orderloom.operators.sequences import previous_row
 from orderloom.scratch import materialize
@@ -21,11 +21,10 @@ def successors(backlog: Backlog) -> DataFrame:
             F.lit(swaps).alias("swaps"),
         )
 
-    rows = backlog.by_line.annotate(backlog.valid, before=previous_row("sku"))
     votes = F.array(vote("before.sku", "sku", 1), vote("sku", "before.sku", -1))
     net = F.col("net_swaps")
     return (
-        rows.where(F.col("before.sku") != F.col("sku"))
+        _swaps(backlog)
         .select(F.inline(votes))
         .groupBy("sku", "successor")
         .agg(F.sum("swaps").alias("net_swaps"))
@@ -43,3 +42,10 @@ def replacement_chains(backlog: Backlog) -> DataFrame:
     steps = materialize(successors(backlog))
     ends = follow_to_end(steps.select("sku", "successor").toDF("node", "target"))
     return steps.join(ends.toDF("sku", "final_sku", "hops"), "sku")
+
+
+@per_order
+def _swaps(backlog: Backlog) -> DataFrame:
+    """The valid rows whose SKU differs from the one that their line had ``before``."""
+    rows = backlog.by_line.annotate(backlog.valid, before=previous_row("sku"))
+    return rows.where(F.col("before.sku") != F.col("sku"))

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import too_long
 from orderloom.operators import validation
-from orderloom.operators.frames import attach
+from orderloom.operators.frames import attach, stack, tasks_for
 from orderloom.operators.sequences import Sequences
-from orderloom.operators.skew import hot_groups
+from orderloom.operators.skew import NONE_HOT, HotGroups, hot_groups
 
 ORDER = "order_external_id"
 LINE = [ORDER, "line_no"]
@@ -28,10 +29,12 @@ class Backlog:
     optional ``read_error``. Other columns are passed along.
 
     ``rows`` is sampled for hot groups, so it should be cheap to scan: a table, not a parse.
+    ``known_hot`` spares the sampling of orders when the hot ones are already known.
     """
 
     rows: DataFrame
     currency: str = validation.HOME_CURRENCY
+    known_hot: HotGroups | None = None
 
     @cached_property
     def validated(self) -> DataFrame:
@@ -47,7 +50,7 @@ class Backlog:
     @property
     def order_ids(self) -> DataFrame:
         """The distinct external ids that the readable rows name, valid or not."""
-        return self._marked.where(F.col("stray_pos").isNull()).select(ORDER).distinct()
+        return self._in_orders.select(ORDER).distinct()
 
     @cached_property
     def by_submission(self) -> Sequences:
@@ -69,6 +72,24 @@ class Backlog:
         """The life of each order, for DataFrames with one row per order and batch."""
         return self._balanced(Sequences([ORDER], ["batch_seq"]))
 
+    def per_order(
+        self, job: Callable[..., DataFrame], *tables: DataFrame, also_hot: HotGroups = NONE_HOT
+    ) -> DataFrame:
+        """Run ``job(backlog, *tables)``, which treats each order on its own, with few shuffles.
+
+        Ordinary orders are partitioned by their id once, here and in ``tables`` alike, and then all
+        windows and groupings within an order need no further shuffle. Hot orders go through the job
+        separately, where each step spreads them by its own, finer key.
+        """
+        hot, tasks = self._hot_orders | also_hot, tasks_for(self.rows)
+        is_hot, inputs = hot.contain(ORDER), [self.rows, *tables]
+        rows, *others = [table.where(~is_hot).repartition(tasks, ORDER) for table in inputs]
+        ordinary = job(replace(self, rows=rows, known_hot=NONE_HOT), *others)
+        if not hot:
+            return ordinary
+        rows, *others = [table.where(is_hot) for table in inputs]
+        return stack(ordinary, job(replace(self, rows=rows, known_hot=self._hot_orders), *others))
+
     def oversize_batches(self) -> DataFrame:
         """``batch_seq`` and ``oversize_rows`` of the batches with a valid row that is too long.
 
@@ -84,12 +105,26 @@ class Backlog:
     def _marked(self) -> DataFrame:
         return validation.set_strays_apart(self.rows)
 
+    @property
+    def _in_orders(self) -> DataFrame:
+        return self._marked.where(F.col("stray_pos").isNull())
+
     @cached_property
-    def _has_hot_order(self) -> bool:
-        return bool(hot_groups(self.rows, ORDER))
+    def _hot_orders(self) -> HotGroups:
+        return hot_groups(self.rows, ORDER) if self.known_hot is None else self.known_hot
 
     def _balanced(self, sequences: Sequences) -> Sequences:
         """Every group lies within one order, so one check of the orders usually settles all."""
-        if not self._has_hot_order:
+        if not self._hot_orders:
             return sequences
-        return sequences.balanced_for(self._marked.where(F.col("stray_pos").isNull()))
+        return sequences.balanced_for(self._in_orders, self._hot_orders.limit)
+
+
+def per_order(job: Callable[[Backlog], DataFrame]) -> Callable[[Backlog], DataFrame]:
+    """Make a function of a backlog run through ``Backlog.per_order``."""
+
+    @wraps(job)
+    def run(backlog: Backlog) -> DataFrame:
+        return backlog.per_order(job)
+
+    return run

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import line_value, value_of
 from orderloom.operators.backlog import LINE, ORDER, SUBMISSION, Backlog
 from orderloom.operators.frames import attach, stack
-from orderloom.operators.sequences import latest_before, position, previous_row
+from orderloom.operators.sequences import (
+    latest_before,
+    next_row,
+    position,
+    previous_row,
+    running_sum,
+)
+from orderloom.operators.skew import HotGroups, group_hash, hot_groups
 
 # A line changes when one of these does. The order date is not among them.
 LINE_VALUES = ["customer_code", "sku", "quantity", "unit_price_cents", "currency"]
@@ -63,24 +70,11 @@ def detect_changes(backlog: Backlog, orders: DataFrame, lines: DataFrame) -> Dat
     """Label each valid row ``new``, ``changed`` or ``unchanged`` in ``change_type``.
 
     ``previous`` holds the values that the row meets, and ``stored`` the id and creation time of the
-    stored line. Both are null where there is no such thing.
+    stored line. Both are null where there is no such thing. ``is_final`` marks the last row of each
+    line that is written at all; its values are the ones that the line ends with.
     """
-    submitted = backlog.valid.select("batch_seq", "row_pos", *LINE, "order_date", *LINE_VALUES)
-    identity = F.struct("order_line_id", "create_date").alias("identity")
-    # A stored line has no batch, so it sorts ahead of all submissions of that line.
-    stored = matchable_lines(orders, lines).select(*LINE, *LINE_VALUES, identity)
-    rows = backlog.by_line.annotate(
-        stack(submitted, stored),
-        previous=previous_row(*LINE_VALUES),
-        stored=latest_before(F.col("identity")),
-    )
-    change_type = (
-        F.when(F.col("previous").isNull(), NEW)
-        .when(F.col("previous") == F.struct(*LINE_VALUES), UNCHANGED)
-        .otherwise(CHANGED)
-    )
-    compared = rows.where(F.col("identity").isNull()).drop("identity")
-    return compared.withColumn("change_type", change_type)
+    stored = matchable_lines(orders, lines)
+    return backlog.per_order(_compare, stored, also_hot=_huge_orders(orders, lines))
 
 
 def describe_changes(changes: DataFrame) -> DataFrame:
@@ -139,3 +133,37 @@ def change_sets(
     return number_versions(backlog, writes, orders, versions).select(
         "batch_seq", ORDER, "order_date", "version_number", "new_order", "written_lines"
     )
+
+
+def _compare(backlog: Backlog, stored: DataFrame) -> DataFrame:
+    submitted = backlog.valid.select("batch_seq", "row_pos", *LINE, "order_date", *LINE_VALUES)
+    identity = F.struct("order_line_id", "create_date").alias("identity")
+    is_submitted = F.col("identity").isNull()
+    change_type = (
+        F.when(F.col("previous").isNull(), NEW)
+        .when(F.col("previous") == F.struct(*LINE_VALUES), UNCHANGED)
+        .otherwise(CHANGED)
+    )
+    writes = (is_submitted & (change_type != UNCHANGED)).cast("int")
+    # A stored line has no batch, so it sorts ahead of all submissions of that line.
+    rows = backlog.by_line.annotate_in_steps(
+        stack(submitted, stored.select(*LINE, *LINE_VALUES, identity)),
+        {"previous": previous_row(*LINE_VALUES), "stored": latest_before(F.col("identity"))},
+        {"writes": running_sum(writes), "later": next_row("row_pos")},
+    )
+    return rows.where(is_submitted).select(
+        *submitted.columns,
+        "previous",
+        "stored",
+        change_type.alias("change_type"),
+        (F.col("later").isNull() & (F.col("writes") > 0)).alias("is_final"),
+    )
+
+
+def _huge_orders(orders: DataFrame, lines: DataFrame) -> HotGroups:
+    """The external ids of the orders with too many stored lines for one task."""
+    huge = hot_groups(lines, "order_id")
+    if not huge:
+        return huge
+    named = orders.where(huge.contain("order_id")).select(group_hash(ORDER))
+    return HotGroups(tuple(row[0] for row in named.take(len(huge.hashes))), huge.limit)

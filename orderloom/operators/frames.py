@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_COMPRESSED_BYTES_PER_TASK = 16 * 1024 * 1024
+# Both are sizes of compressed input.
+_BYTES_PER_TASK = 8 * 1024 * 1024
+_LEAST_BYTES_PER_TASK = 32 * 1024
 
 
 def attach(
@@ -43,14 +45,14 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def parse_tasks(texts: DataFrame) -> int:
-    """How many tasks should parse a table of texts: at least one for each core.
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks should work through ``rows``: at least one per core, unless it is tiny.
 
-    Text compresses so well that Spark, going by bytes, would leave most cores idle.
+    Feeds compress so well that Spark, going by bytes alone, would often leave most cores idle.
     """
-    spark = texts.sparkSession
-    by_size = scanned_bytes(texts) // _COMPRESSED_BYTES_PER_TASK
-    return max(cores(spark), min(by_size, shuffle_partitions(spark)))
+    spark, size = rows.sparkSession, scanned_bytes(rows)
+    to_fill_cores = min(cores(spark), size // _LEAST_BYTES_PER_TASK)
+    return max(1, to_fill_cores, min(shuffle_partitions(spark), size // _BYTES_PER_TASK))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import value_of
-from orderloom.operators.backlog import LINE, Backlog
+from orderloom.operators.backlog import LINE, Backlog, per_order
 from orderloom.operators.sequences import group_sum, next_row, position, previous_row
 
 # Valid rows all share one currency, so it cannot tell two of them apart.
 TRACKED_VALUES = ["customer_code", "sku", "quantity", "unit_price_cents"]
 
 
+@per_order
 def line_history(backlog: Backlog) -> DataFrame:
     """One row for each stretch of batches over which a line kept its values (a type 2 history).
 
@@ -32,13 +33,13 @@ def line_history(backlog: Backlog) -> DataFrame:
     )
 
 
+@per_order
 def reverted_changes(backlog: Backlog) -> DataFrame:
     """Revisions that restore the values from before the last amendment: the last A in A, B, A.
 
     ``stale`` says that the restoring batch was sent before the one it undid, and applied late.
     """
-    by_line = backlog.by_line
-    revisions = by_line.annotate(
+    revisions = backlog.by_line.annotate(
         _revision_starts(backlog), undone=previous_row("batch_seq", "sent_at", "values", "replaced")
     )
     return revisions.where(F.col("values") == F.col("undone.replaced")).select(

@@ -22,7 +22,6 @@ from orderloom.operators.changes import (
     number_versions,
     order_writes,
 )
-from orderloom.operators.sequences import next_row, running_sum
 from orderloom.scratch import materialize
 
 
@@ -72,14 +71,8 @@ class Merge:
         stamp: Stamp,
     ) -> Merge:
         """Compare once, for all tables. They need hold only the orders that the backlog names."""
-        # The rows are already sorted by line, so finding each line's last costs no shuffle.
-        changes = backlog.by_line.annotate(
-            detect_changes(backlog, orders, lines),
-            writes=running_sum(is_applied().cast("int")),
-            later=next_row("row_pos"),
-        )
-        is_final = F.col("later").isNull() & (F.col("writes") > 0)
-        final = F.when(is_final, F.struct(*LINE_VALUES, "stored")).alias("final")
+        changes = detect_changes(backlog, orders, lines)
+        final = F.when(F.col("is_final"), F.struct(*LINE_VALUES, "stored")).alias("final")
         kept = changes.select("batch_seq", "row_pos", *LINE, "order_date", "change_type", final)
         return cls(backlog, orders, versions, materialize(kept), stamp)
 

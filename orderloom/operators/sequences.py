@@ -145,13 +145,14 @@ class Sequences:
     order: Sequence[str]
     cuts: _Cuts | None = None
 
-    def balanced_for(self, rows: DataFrame) -> Sequences:
+    def balanced_for(self, rows: DataFrame, limit: int = 0) -> Sequences:
         """Choose cut points for the hot groups of ``rows``, if it has any.
 
         ``rows`` need only have the same keys and order values as the rows annotated later, so a
         cheap input can stand in for something derived from it. Repeated places count once.
+        Groups of up to ``limit`` rows are never cut.
         """
-        hot = hot_groups(rows, *self.keys, member=self._rank)
+        hot = hot_groups(rows, *self.keys, member=self._rank, limit=limit)
         if not hot:
             return self
         stride = max(1, hot.limit // _SLICES_PER_PARTITION)

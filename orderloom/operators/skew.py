@@ -42,20 +42,27 @@ class HotGroups:
         return group_hash(*keys).isin(list(self.hashes))
 
 
+NONE_HOT = HotGroups()
+
+
 def group_hash(*keys: str) -> Column:
     """A number that stands for a group. Without keys, all rows are one group."""
     return F.xxhash64(F.lit(0), *keys)
 
 
-def hot_groups(rows: DataFrame, *keys: str, member: Column | None = None) -> HotGroups:
+def hot_groups(
+    rows: DataFrame, *keys: str, member: Column | None = None, limit: int = 0
+) -> HotGroups:
     """Estimate which groups are too large for one task. This runs a job, unless ``rows`` is small.
 
     Rows of a group that have the same ``member`` count once. Without it, every row counts.
+    When ``rows`` is part of a larger input, give the ``limit`` that was found for the whole.
     """
     spark = rows.sparkSession
-    floor = _hot_group_rows(spark)
-    if scanned_bytes(rows) <= floor * _BYTES_PER_ROW * (_SMALL_INPUT_GROUPS if keys else 1):
-        return HotGroups()
+    floor = max(limit, _hot_group_rows(spark))
+    small_rows = _hot_group_rows(spark) * (_SMALL_INPUT_GROUPS if keys else 1)
+    if scanned_bytes(rows) <= small_rows * _BYTES_PER_ROW:
+        return NONE_HOT
 
     stride = max(1, floor // _SAMPLES_PER_HOT_GROUP)
     group = group_hash(*keys).alias("group")
@@ -69,7 +76,7 @@ def hot_groups(rows: DataFrame, *keys: str, member: Column | None = None) -> Hot
     large = sizes.where(F.col("size") * stride > floor)
     largest = large.orderBy(F.desc("size"), "group").take(shuffle_partitions(spark) + 1)
     if not largest:
-        return HotGroups()
+        return NONE_HOT
     limit = max(floor, largest[0].size * stride // shuffle_partitions(spark))
     return HotGroups(tuple(row.group for row in largest[1:] if row.size * stride > limit), limit)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import line_value
 from orderloom.functions.text import has_text
 from orderloom.functions.times import seconds_between
-from orderloom.operators.backlog import LINE, ORDER, SUBMISSION, Backlog
+from orderloom.operators.backlog import LINE, ORDER, SUBMISSION, Backlog, per_order
 from orderloom.operators.changes import is_applied, matchable_lines
 from orderloom.operators.frames import attach, stack
 from orderloom.operators.sequences import earliest_after, group_first, latest_before
@@ -75,6 +75,7 @@ def reject_scorecard(backlog: Backlog) -> DataFrame:
     )
 
 
+@per_order
 def reject_recovery(backlog: Backlog) -> DataFrame:
     """For each line rejected for its values, the next batch in which it is valid, if any."""
     valid_row = F.when(is_valid(), F.struct("batch_seq", "sent_at"))

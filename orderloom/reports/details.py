@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import moment, utc_now
-from orderloom.operators.skew import HotGroups, hot_groups, salted_join
+from orderloom.operators.skew import NONE_HOT, HotGroups, hot_groups, salted_join
 from orderloom.schemas import VERSIONS
 
 DETAIL_COLUMNS = [
@@ -64,7 +64,7 @@ def order_details(
     With ``all_versions``, each line is listed once for every version. Versions hold no line values,
     so all those rows show the current ones. Orders without lines or versions give no row.
     """
-    return _joined(orders, lines, versions, all_versions, HotGroups()).select(*DETAIL_COLUMNS)
+    return _joined(orders, lines, versions, all_versions, NONE_HOT).select(*DETAIL_COLUMNS)
 
 
 def details_of_order(
@@ -124,7 +124,7 @@ def _joined(
     repeated: HotGroups,
 ) -> DataFrame:
     """Join the three tables. ``repeated`` are orders with very many rows in ``orders`` itself."""
-    long_trails = hot_groups(versions, "order_id") if all_versions else HotGroups()
+    long_trails = hot_groups(versions, "order_id") if all_versions else NONE_HOT
     versions = versions.select(*VERSIONS.names) if all_versions else latest_versions(versions)
     headers = orders.join(versions, "order_id")
     huge = hot_groups(lines, "order_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import line_value, value_of
 from orderloom.functions.times import month_of
-from orderloom.operators.backlog import LINE, ORDER, Backlog
+from orderloom.operators.backlog import LINE, ORDER, Backlog, per_order
 from orderloom.operators.changes import is_applied
 from orderloom.operators.frames import attach, stack
 from orderloom.reports.totals import order_values
@@ -76,17 +76,9 @@ def totals_as_known(backlog: Backlog) -> DataFrame:
     repeated for every cut-off: only their changes are summed, and those sums are carried forward.
     All windows here have at most one row per month.
     """
-    cutoff = F.add_months(month_of("sent_at"), 1).alias("cutoff")
-    life = Window.partitionBy(*LINE).orderBy("cutoff").rowsBetween(Window.unboundedPreceding, -1)
-    steps = (
-        backlog.valid.groupBy(*LINE, cutoff)
-        .agg(F.max(line_state()).alias("new"))
-        .withColumn("old", F.max("new").over(life))
-        .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-    )
     timeline = Window.partitionBy("customer_code").orderBy("cutoff")
     balances = (
-        net_bookings(steps, "cutoff")
+        net_bookings(_monthly_steps(backlog), "cutoff")
         .withColumns({name: F.sum(name).over(timeline) for name in ("line_count", "total")})
         .withColumn("until", F.lead("cutoff").over(timeline))
         .where(F.col("line_count") > 0)
@@ -95,13 +87,30 @@ def totals_as_known(backlog: Backlog) -> DataFrame:
     def is_covered(day: Column) -> Column:
         return (day >= F.col("cutoff")) & (F.col("until").isNull() | (day < F.col("until")))
 
-    calendar = backlog.rows.agg(F.collect_set(cutoff)).scalar()
+    calendar = backlog.rows.agg(F.collect_set(_cutoff())).scalar()
     covered = F.explode(F.filter("calendar", is_covered)).alias("cutoff")
     return balances.withColumn("calendar", calendar).select(
         covered, "customer_code", "line_count", "total"
     )
 
 
+def _cutoff() -> Column:
+    """The first cut-off at which a row is known."""
+    return F.add_months(month_of("sent_at"), 1).alias("cutoff")
+
+
+@per_order
+def _monthly_steps(backlog: Backlog) -> DataFrame:
+    """The ``old`` and ``new`` state of a line at each cut-off that brings it a later batch."""
+    life = Window.partitionBy(*LINE).orderBy("cutoff").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        backlog.valid.groupBy(*LINE, _cutoff())
+        .agg(F.max(line_state()).alias("new"))
+        .withColumn("old", F.max("new").over(life))
+        .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+    )
+
+
 def _bookings() -> Column:
     """What a change adds to its customer, and takes from the line's previous customer."""
     added = F.struct("customer_code", line_value().alias("total"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.locations import Location
-from orderloom.operators.frames import parse_tasks
+from orderloom.operators.frames import tasks_for
 from orderloom.sources.csv_records import records_of_texts
 from orderloom.sources.drop_folder import is_order_file
 
@@ -44,7 +44,7 @@ class FileArchive:
         A file is a single value here, however long it is, so its records are dealt out over the
         tasks before their fields are parsed.
         """
-        tasks = parse_tasks(self.table)
+        tasks = tasks_for(self.table)
         stretch = F.floor(F.col("row_pos") / 256)
         return records_of_texts(self.texts()).repartition(tasks, "file_name", stretch)
 

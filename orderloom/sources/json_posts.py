@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.convert import iso_date, to_int
-from orderloom.operators.frames import cores, parse_tasks
+from orderloom.operators.frames import cores, tasks_for
 from orderloom.schemas import DATE, INT, PAYLOAD, TEXT, optional
 
 OK, PARSE_ERROR, BAD_BODY = "ok", "parse_error", "bad_body"
@@ -30,7 +30,7 @@ def scan_posts(posts: DataFrame) -> DataFrame:
     """
     requests = posts.select("request_id", "received_at", "body").distinct()
     # A large log is spread well enough by the shuffle that removes the repeats.
-    if (tasks := parse_tasks(posts)) == cores(posts.sparkSession):
+    if (tasks := tasks_for(posts)) <= cores(posts.sparkSession):
         requests = requests.repartition(tasks, "request_id")
     is_array = F.col("is_array")
     elements = (

@@ -72,6 +72,11 @@ class Snapshot:
         recency = F.rank().over(Window.partitionBy(*key).orderBy("_age"))
         return found.withColumn("_age", recency).where(F.col("_age") == 1).drop("_age")
 
+    def covering(self, name: str, wanted: DataFrame) -> DataFrame:
+        """At least the ``matching`` rows, for a caller that joins them to ``wanted`` anyway."""
+        is_layered = len(self.manifest.layers.get(name, [])) > 1
+        return self.matching(name, wanted) if is_layered else self[name]
+
     def unknown(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``key`` the table does not hold."""
         return attach(rows, self.matching(name, rows.select(*key).distinct()), key, "left_anti")

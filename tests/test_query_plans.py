@@ -54,13 +54,22 @@ def test_a_lookup_pushes_its_id_into_all_scans(spark, sample_tables):
     [
         (rules.validate_order_rows, 1),
         (quality.duplicate_line_conflicts, 1),
-        (quality.reverted_line_changes, 2),
+        (quality.reverted_line_changes, 1),
+        (quality.rejected_line_recovery, 1),
     ],
 )
 def test_windows_share_their_shuffles(spark, sample_tables, job, shuffles):
     assert final_plan(job(spark, sample_tables)).count("Exchange hashpartitioning") == shuffles
 
 
+def test_the_feed_is_shuffled_once_on_its_way_to_new_versions(spark, sample_tables):
+    plan = final_plan(backlog.next_order_version(spark, sample_tables))
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*)\), [A-Z]", plan)
+    assert not [keys for keys in shuffle_keys if "batch_seq" in keys]
+    # The one shuffle by line number picks among the stored lines.
+    assert len([keys for keys in shuffle_keys if "line_no" in keys]) == 1
+
+
 def test_fetching_a_few_orders_shuffles_only_their_lines(spark, large_tables, store):
     data, tables = TableFolder(spark, large_tables), order_store(spark, store)
     tables.adopt(data.store_paths)

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.operators import sequences
+from orderloom.operators.backlog import ORDER, Backlog
+from orderloom.operators.changes import detect_changes
 from orderloom.operators.frames import attach
 from orderloom.operators.sequences import Sequences
-from orderloom.operators.skew import HOT_GROUP_ROWS, HotGroups, hot_groups, salted_join
-from tests.helpers import assert_rows, final_plan, settings, tuples
+from orderloom.operators.skew import HOT_GROUP_ROWS, NONE_HOT, hot_groups, salted_join
+from tests.helpers import assert_rows, final_plan, line, settings, tuples
 
 ROWS = 30_000
 
@@ -94,13 +96,31 @@ def test_a_salted_join_spreads_a_hot_key(spark, skewed, hot_side):
     partners = spark.range(2000).toDF("other").withColumn("key", F.col("other") % 1000)
     hot = hot_groups(rows, "key")
     if hot_side == "left":
-        joined = salted_join(rows, partners, "key", hot, HotGroups())
+        joined = salted_join(rows, partners, "key", hot, NONE_HOT)
     else:
-        joined = salted_join(partners, rows, "key", HotGroups(), hot)
+        joined = salted_join(partners, rows, "key", NONE_HOT, hot)
     assert_rows(joined.select("id", "other"), tuples(rows.join(partners, "key"), "id", "other"))
     assert largest_task_share(joined) < 0.2
 
 
+@pytest.mark.parametrize("hot_in", ["feed", "store"])
+def test_change_detection_spreads_a_hot_order(spark, skewed, hot_in):
+    def submitted(is_hot: bool):
+        order = F.zeroifnull("key") if is_hot else F.col("id") % 1000
+        numbers = dict.fromkeys(["row_pos", "line_no"], F.col("id").cast("int"))
+        constants = {name: F.lit(value) for name, value in line(batch_seq=1).items()}
+        return skewed.withColumns(constants | numbers | {ORDER: order.cast("string")})
+
+    stored = submitted(hot_in == "store").withColumnsRenamed({"qty": "quantity", ORDER: "order_id"})
+    lines = stored.withColumns({"order_line_id": F.col("id"), "create_date": F.lit(0)})
+    orders = lines.select("order_id", F.col("order_id").alias(ORDER)).distinct()
+    changes = detect_changes(Backlog(submitted(hot_in == "feed")), orders, lines)
+    placed = tuples(changes.select(ORDER, F.spark_partition_id(), "change_type"))
+    assert len(placed) == ROWS
+    assert len({task for order, task, _ in placed if order == "0"}) > 8
+    assert len({task for order, task, _ in placed if order == "1"}) == 1
+
+
 def test_attach_lets_spark_split_a_join_with_an_aggregate(spark, skewed):
     eager_to_split = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
