@@ -55,6 +55,11 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     return records.join(materialize(headers.select("file_name", "layout")), "file_name")
 
 
+def dealt_out(records: DataFrame, tasks: int) -> DataFrame:
+    """Spread each file's records over the tasks. Parsing them costs more than moving them."""
+    return records.repartition(tasks, "file_name", F.floor(F.col("row_pos") / 256))
+
+
 def field_values(record: Column) -> Column:
     """All fields of a record, without padding and quotes."""
     return F.transform(_raw_fields(record), _unquoted)

@@ -16,15 +16,14 @@ from orderloom.operators.frames import cores, no_rows, stack
 from orderloom.operators.sequences import in_sequence, position
 from orderloom.schemas import LONG, TEXT, TIME, required
 from orderloom.scratch import materialize
-from orderloom.sources.csv_records import records_of_lines, records_of_texts
+from orderloom.sources.csv_records import dealt_out, records_of_lines, records_of_texts
 from orderloom.sources.file_scan import FileScan
 
-# A file up to this size is read whole by one task. A larger one is read in splits.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
+# The most that one task reads in whole files. A single file beyond it is read in splits.
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
-# The most that one task reads in whole files. Spark alone would give it only 32 files, however
-# small they are.
-_BYTES_PER_TASK = 64 * 1024 * 1024
+# A file below this size is parsed too quickly to hold the others up.
+_SLOW_FILE_BYTES = 1024 * 1024
 
 _LISTING = StructType(
     [required("file_name", TEXT), required("size_bytes", LONG), required("modified_at", TIME)]
@@ -85,18 +84,21 @@ class DropFolder:
     def records(self, files: DataFrame) -> DataFrame:
         """The CSV records of the given rows of ``files``."""
         name, size, modified = map(F.col, _LISTING.names)
-        count, first, last, oldest, largest = files.agg(
-            F.count("*"), F.min(name), F.max(name), F.min(modified), F.max(size)
+        count, first, last, oldest, largest, total = files.agg(
+            F.count("*"), F.min(name), F.max(name), F.min(modified), F.max(size), F.sum(size)
         ).first()
         if count == 0:
             return records_of_texts(no_rows(self.spark, _TEXTS))
 
         may_be_wanted = name.between(first, last) & (modified >= moment(oldest))
         is_small = size <= self.whole_file_bytes
-        # Spark deals files out from the largest down, so the first task may get only large ones.
-        tasks = max(2 * cores(self.spark), min(count, count * largest // _BYTES_PER_TASK))
+        # Spark gives a task only 32 files, however small, so tasks are merged. It hands files out
+        # from the largest down, so the first task may get nothing but large ones.
+        tasks = max(2 * cores(self.spark), min(count, count * largest // WHOLE_FILE_BYTES))
         texts = self._texts(may_be_wanted & is_small).coalesce(tasks)
         records = records_of_texts(texts.join(files, "file_name", "left_semi"))
+        if min(largest, self.whole_file_bytes) > max(_SLOW_FILE_BYTES, total / cores(self.spark)):
+            records = dealt_out(records, cores(self.spark))
         if largest <= self.whole_file_bytes:
             return records
 

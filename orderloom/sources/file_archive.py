@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.locations import Location
 from orderloom.operators.frames import tasks_for
-from orderloom.sources.csv_records import records_of_texts
+from orderloom.sources.csv_records import dealt_out, records_of_texts
 from orderloom.sources.drop_folder import is_order_file
 
 
@@ -39,14 +39,8 @@ class FileArchive:
         return self.table.select(F.col("file_path").alias("file_name"), "arrived_at")
 
     def records(self) -> DataFrame:
-        """The CSV records of all those files.
-
-        A file is a single value here, however long it is, so its records are dealt out over the
-        tasks before their fields are parsed.
-        """
-        tasks = tasks_for(self.table)
-        stretch = F.floor(F.col("row_pos") / 256)
-        return records_of_texts(self.texts()).repartition(tasks, "file_name", stretch)
+        """The CSV records of all those files. A file is a single value here, however long."""
+        return dealt_out(records_of_texts(self.texts()), tasks_for(self.table))
 
     def restore(self, folder: str) -> str:
         """Write every archived file beneath ``folder``, from the executors, and return ``folder``.

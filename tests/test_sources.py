@@ -100,6 +100,13 @@ def test_a_very_long_field_does_not_exhaust_the_stack(spark, drop):
     assert tuples(scan(spark, drop), "sku") == [(value,)]
 
 
+def test_a_lone_big_file_is_parsed_by_all_cores(spark, drop):
+    (drop / "a.csv").write_text("qty\n" + "".join(f"{n:030d}\n" for n in range(1, 50_001)))
+    rows = scan(spark, drop)
+    assert rows.where("row_pos = int(qty)").count() == 50_000
+    assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_an_archive_cannot_write_outside_its_folder(spark, drop):
     archive = FileArchive(frame(spark, [("../escape.csv", NOON, "x")], schemas.DROP_FILES))
     with pytest.raises(Exception, match="leaves the folder"):
