@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import moment, utc_now
+from orderloom.operators.frames import attach
 from orderloom.operators.skew import NONE_HOT, HotGroups, hot_groups, salted_join
 from orderloom.schemas import VERSIONS
 
@@ -124,9 +125,13 @@ def _joined(
     repeated: HotGroups,
 ) -> DataFrame:
     """Join the three tables. ``repeated`` are orders with very many rows in ``orders`` itself."""
-    long_trails = hot_groups(versions, "order_id") if all_versions else NONE_HOT
-    versions = versions.select(*VERSIONS.names) if all_versions else latest_versions(versions)
-    headers = orders.join(versions, "order_id")
+    if all_versions:
+        long_trails = hot_groups(versions, "order_id")
+        trails = versions.select(*VERSIONS.names)
+        headers = salted_join(orders, trails, "order_id", repeated, long_trails)
+    else:
+        long_trails = NONE_HOT
+        headers = attach(orders, latest_versions(versions), "order_id")
     huge = hot_groups(lines, "order_id")
     details = salted_join(lines, headers, "order_id", huge, repeated | long_trails)
     return details.withColumnsRenamed(_QUALIFIED_NAMES)
