@@ -33,9 +33,10 @@ class Location:
         return self._files.makeQualified(self._path).toString()
 
     @property
-    def uri(self) -> str:
-        """The absolute form as a percent-encoded URI."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+    def arrow_uri(self) -> str:
+        """The address under which PyArrow opens this location from within a task."""
+        uri = self._files.makeQualified(self._path).toUri().toASCIIString()
+        return uri.replace("s3a://", "s3://", 1)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -64,10 +65,13 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file; it must not exist yet."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,19 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.locations import Location, OwnFolder
 
+LOCAL_SCRATCH = "ORDERLOOM_SCRATCH"
+_WAREHOUSE = "spark.sql.warehouse.dir"
+
 _workspace: ContextVar[Location | None] = ContextVar("workspace", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``, which a cluster must set.
+
+    A local session may name a folder in the environment variable ``ORDERLOOM_SCRATCH`` instead.
+    One that names none keeps its scratch tables beside its other tables, in its warehouse.
+    """
     context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
-        if not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
-        path = context.getCheckpointDir()
-    return Location(spark, path)
+    if path := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return Location(spark, path)
+    if not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return Location(spark, os.environ.get(LOCAL_SCRATCH) or spark.conf.get(_WAREHOUSE))
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

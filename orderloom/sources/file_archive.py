@@ -49,7 +49,7 @@ class FileArchive:
         """
         target = Location(self.table.sparkSession, folder)
         target.make_folder()
-        uri = target.uri.replace("s3a://", "s3://", 1)
+        uri = target.arrow_uri
 
         def write_files(batches):
             from pyarrow.fs import FileSystem
