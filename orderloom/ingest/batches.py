@@ -30,13 +30,15 @@ class Batches:
     Attributes:
         rows: their rows, as ``Backlog`` takes them.
         sources: one row for each batch, even an empty one: ``batch_seq``, ``channel``, ``source``
-            and ``arrived_at``, with the ``file_seq`` of a file or the ``request_id`` of a request.
+            and ``arrived_at``, with the ``file_seq`` of a file or the log's columns for a request.
         channels: the channels that may occur in ``sources``.
+        last_file_seq: the highest ``file_seq`` among them, which is recorded with their commit.
     """
 
     rows: DataFrame
     sources: DataFrame
     channels: frozenset[str]
+    last_file_seq: int = 0
 
     def __add__(self, other: Batches) -> Batches:
         """Both sets of batches. Their ``batch_seq`` must be of one kind."""
@@ -55,9 +57,10 @@ class Batches:
         return replace(self, rows=rows, sources=sources)
 
 
-def csv_rows(records: DataFrame, free_form_dates: bool = False) -> DataFrame:
+def csv_rows(records: DataFrame, free_form_dates: bool = False, *kept: str) -> DataFrame:
     """Typed rows of CSV records, with a ``read_error`` where a field does not convert."""
-    typed = convert_fields(bind_fields(records), free_form_date if free_form_dates else csv_date)
+    read_date = free_form_date if free_form_dates else csv_date
+    typed = convert_fields(bind_fields(records, *kept), read_date)
     return typed.withColumn("read_error", F.when(F.col("error_column").isNotNull(), PARSE_ERROR))
 
 
@@ -84,7 +87,8 @@ def file_batches(
         "arrived_at",
         number,
     )
-    rows = csv_rows(folder.records(files), options.free_form_dates).join(files, "file_name")
+    records = folder.records(files.select("file_name", "size_bytes", "batch_seq"))
+    rows = csv_rows(records, options.free_form_dates, "batch_seq")
     return Batches(materialize(rows.select(*ROW_COLUMNS)), sources, frozenset({CSV}))
 
 
@@ -100,6 +104,7 @@ def post_batches(posts: DataFrame, options: ImportOptions) -> Batches:
         F.col("request_id").cast("string").alias("source"),
         F.col("received_at").alias("arrived_at"),
         "request_id",
+        "received_at",
     ).distinct()
     rows = materialize(post_rows(posts).withColumn("batch_seq", batch_seq).select(*ROW_COLUMNS))
     failed = materialize(Backlog(rows, options.currency).oversize_batches().select("batch_seq"))

@@ -27,6 +27,11 @@ class Location:
     def _files(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def scheme(self) -> str:
+        """The kind of file system, such as ``file`` or ``hdfs``."""
+        return self._path.toUri().getScheme() or self._files.getUri().getScheme()
+
     @property
     def qualified(self) -> str:
         """The absolute form, with its scheme."""
@@ -44,16 +49,6 @@ class Location:
     def is_folder(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isDirectory()
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files beneath the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
-    def file_names(self, *patterns: str) -> list[str]:
-        """Names of the files directly in this folder that match all the glob patterns."""
-        first, *others = map(self.spark._jvm.org.apache.hadoop.fs.GlobFilter, patterns)
-        paths = [e.getPath() for e in self._files.listStatus(self._path, first) if e.isFile()]
-        return [path.getName() for path in paths if all(glob.accept(path) for glob in others)]
-
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -75,11 +70,6 @@ class Location:
         finally:
             stream.close()
 
-    def copy_to(self, target: Location) -> None:
-        self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-            self._files, self._path, target._files, target._path, False, self._files.getConf()
-        )
-
     def rename_to(self, target: Location) -> bool:
         return self._files.rename(self._path, target._path)
 

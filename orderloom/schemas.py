@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
+    BooleanType,
     DataType,
     DateType,
     IntegerType,
@@ -59,6 +61,8 @@ DROP_FILES = StructType(
     [required("file_path", TEXT), required("arrived_at", TIME), required("file_text", TEXT)]
 )
 
+BRANCH_FILES = StructType([required("file_path", TEXT), required("file_bytes", BinaryType())])
+
 API_POSTS = StructType(
     [required("request_id", LONG), required("received_at", TIME), optional("body", TEXT)]
 )
@@ -88,6 +92,16 @@ LINES = StructType(
     ]
 )
 
+# Lines that a repair took out because another line of their order had the same number.
+SURPLUS_LINES = StructType(
+    [
+        *LINES,
+        required("kept_line_id", TEXT),
+        required("same_values", BooleanType()),
+        required("run_id", TEXT),
+    ]
+)
+
 VERSIONS = StructType(
     [
         required("order_version_id", TEXT),

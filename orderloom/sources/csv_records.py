@@ -14,47 +14,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.convert import csv_date, to_int
-from orderloom.operators.frames import stack
-from orderloom.operators.sequences import Sequences, latest_before, running_sum
 from orderloom.schemas import PAYLOAD
-from orderloom.scratch import materialize
 
 # Only a quote at the start of a field opens quoted text, so a stray one, as in 5" pipe, cannot
 # swallow the records after it. Possessive quantifiers keep matching linear and off the stack.
-_OPENED = r' *+"(?:[^"]++|"")*+'
-_CELL = rf'(?:{_OPENED}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_FIELD = rf"\G({_CELL}),"
-_RECORD = rf'(?:\A\uFEFF?+|\G(?!\z))([^"\r\n]*+|{_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)'
-_LEFT_OPEN = rf"\A(?:{_CELL},)*+{_OPENED}\z"
+OPENED = r' *+"(?:[^"]++|"")*+'
+CELL = rf'(?:{OPENED}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = rf"\G({CELL}),"
+_RECORD = rf'(?:\A\uFEFF?+|\G(?!\z))([^"\r\n]*+|{CELL}(?:,{CELL})*+)(?:\r?\n|\z)'
 
 
 def records_of_texts(files: DataFrame) -> DataFrame:
-    """Cut whole files (``file_name``, ``file_text``) into records, without a shuffle."""
+    """Cut each ``file_text`` into records, which keep the file's other columns. No shuffle."""
     header = F.regexp_extract("file_text", _RECORD, 1)
     records = F.regexp_extract_all("file_text", F.lit(_RECORD))
     return _with_layout(files, header).select(
-        "file_name", F.posexplode(records).alias("row_pos", "record"), "layout"
+        *files.drop("file_text").columns, F.posexplode(records).alias("row_pos", "record"), "layout"
     )
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """Put records together from the lines of files that were read in many splits.
-
-    ``lines`` has ``file_name``, ``line``, and ``split`` and ``line_id`` for the order in the file.
-    """
-    lines = materialize(_numbered_lines(lines))
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line_id", "line")))["line"]
-    joined = (
-        lines.where(~F.col("is_whole"))
-        .groupBy("file_name", "row_pos")
-        .agg(F.array_join(in_order, "\n").alias("line"))
-    )
-    record = F.regexp_replace("line", r"\r\z", "").alias("record")
-    records = stack(lines.where("is_whole"), joined).select("file_name", "row_pos", record)
-    headers = _with_layout(records.where(F.col("row_pos") == 0), F.col("record"))
-    return records.join(materialize(headers.select("file_name", "layout")), "file_name")
-
-
 def dealt_out(records: DataFrame, tasks: int) -> DataFrame:
     """Spread each file's records over the tasks. Parsing them costs more than moving them."""
     return records.repartition(tasks, "file_name", F.floor(F.col("row_pos") / 256))
@@ -65,11 +43,11 @@ def field_values(record: Column) -> Column:
     return F.transform(_raw_fields(record), _unquoted)
 
 
-def bind_fields(records: DataFrame) -> DataFrame:
+def bind_fields(records: DataFrame, *kept: str) -> DataFrame:
     """One row for each data record, with the eight payload fields as text.
 
     Empty fields, fields missing from a short record and columns missing from the file are null.
-    ``submitted`` keeps the record as it was written.
+    ``submitted`` keeps the record as it was written, and the ``kept`` columns are passed along.
     """
     data = records.where(F.col("row_pos") > 0).withColumn("fields", _raw_fields(F.col("record")))
     picked = {
@@ -78,7 +56,7 @@ def bind_fields(records: DataFrame) -> DataFrame:
     return (
         data.withColumns({name: _unquoted(field) for name, field in picked.items()})
         .withColumns({name: F.when(F.col(name) != "", F.col(name)) for name in picked})
-        .select("file_name", "row_pos", *PAYLOAD.names, F.col("record").alias("submitted"))
+        .select("file_name", "row_pos", *kept, *PAYLOAD.names, F.col("record").alias("submitted"))
     )
 
 
@@ -107,35 +85,6 @@ def convert_fields(
     )
 
 
-def _numbered_lines(lines: DataFrame) -> DataFrame:
-    """Give each line the ``row_pos`` of its record, and say whether it ``is_whole``.
-
-    That depends on whether the line starts inside quotes. So each line is tried both ways. One that
-    ends the same either way settles the matter; any other passes the state on or flips it.
-    """
-
-    def ends_inside(prefix: str) -> Column:
-        return F.concat(F.lit(prefix), "line").rlike(_LEFT_OPEN).cast("int")
-
-    lines = materialize(lines.withColumns({"opens": ends_inside(""), "stays": ends_inside('"')}))
-    flips_before = F.col("flips") - F.col("opens")
-    starts_inside = (flips_before - F.zeroifnull("settled")) % 2
-    in_file = Sequences(["file_name"], ["split", "line_id"]).balanced_for(lines)
-    return in_file.annotate_in_steps(
-        lines,
-        {"flips": running_sum(F.col("opens"))},
-        {"settled": latest_before(F.when(F.col("opens") == F.col("stays"), flips_before))},
-        {"started": running_sum(1 - starts_inside)},
-    ).select(
-        "file_name",
-        "split",
-        "line_id",
-        "line",
-        (F.col("started") - 1).cast("int").alias("row_pos"),
-        (starts_inside + F.col("opens") == 0).alias("is_whole"),
-    )
-
-
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:
     """Add the index of each payload column in the header; -1 for one that is absent."""
     places = [(F.array_position("names", name) - 1).cast("int") for name in PAYLOAD.names]

@@ -1,39 +1,48 @@
-"""The folder into which senders drop their order files."""
+"""The folder into which senders drop their order files.
+
+Spark's own file sources hide names that start with ``_`` or ``.``, take brackets for patterns and
+trip over colons. Outside senders use all of those, so the folder is reached through PyArrow's file
+systems instead. Only names and sizes are listed in the calling process; executors read the files.
+"""
 
 from __future__ import annotations
 
 import posixpath
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
 
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderloom.functions.times import moment
 from orderloom.locations import Location
-from orderloom.operators.frames import cores, no_rows, stack
+from orderloom.operators.frames import cores
 from orderloom.operators.sequences import in_sequence, position
 from orderloom.schemas import LONG, TEXT, TIME, required
 from orderloom.scratch import materialize
-from orderloom.sources.csv_records import dealt_out, records_of_lines, records_of_texts
-from orderloom.sources.file_scan import FileScan
+from orderloom.sources.csv_records import dealt_out
+from orderloom.sources.file_pieces import cut_into_pieces, in_one_piece, records_of_pieces
 
-# The most that one task reads in whole files. A single file beyond it is read in splits.
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
+# The size of the splits in which a file is read. It affects only how the work is shared out.
+WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
-# A file below this size is parsed too quickly to hold the others up.
-_SLOW_FILE_BYTES = 1024 * 1024
+_TASK_BYTES = 64 * 1024 * 1024
+# A piece below this size is parsed too quickly to hold the others up.
+_SLOW_PIECE_BYTES = 1024 * 1024
 
+_CSV_NAME = r"[^/]*\.[cC][sS][vV]"
 _LISTING = StructType(
     [required("file_name", TEXT), required("size_bytes", LONG), required("modified_at", TIME)]
 )
-_TEXTS = StructType([required("file_name", TEXT), required("file_text", TEXT)])
 
 
 def is_order_file(name: Column, size: Column) -> Column:
     """An import takes the non-empty ``.csv`` files, in any letter case, but no subfolders."""
-    return name.rlike(r"\A[^/]*\.[cC][sS][vV]\z") & (size > 0)
+    return name.rlike(rf"\A{_CSV_NAME}\z") & (size > 0)
 
 
 def number_files(files: DataFrame, by_arrival: bool = False) -> DataFrame:
@@ -44,7 +53,9 @@ def number_files(files: DataFrame, by_arrival: bool = False) -> DataFrame:
 
 @dataclass(frozen=True)
 class DropFolder:
-    """Lists and reads the order files of one folder, as UTF-8. A missing folder has no files.
+    """Lists and reads the order files of one folder. A missing folder has no files.
+
+    A file is UTF-16 or UTF-32 if its byte-order mark says so, and otherwise UTF-8.
 
     Attributes:
         only: take just the file of this name, whatever its extension.
@@ -67,68 +78,46 @@ class DropFolder:
         folder, name = posixpath.split(file.qualified)
         return cls(spark, f"{folder}/", only=name)
 
-    def files(self) -> DataFrame:
-        """``file_name``, ``size_bytes`` and ``arrived_at`` of each file. No content is read."""
-        return self._listing([scan.whole_files for scan in self._scans])
-
-    def arrivals(self) -> DataFrame:
-        """A stream with a row for each file that lands. Creates the folder if it is missing."""
-        folder = Location(self.spark, self.path)
-        folder.make_folder()
-        return FileScan(folder).stream().select(*_LISTING.names)
-
-    def landed(self, arrivals: DataFrame) -> DataFrame:
-        """A micro-batch of ``arrivals`` like ``files``, with the hidden files that it lacks."""
-        return self._listing([arrivals, *[scan.whole_files for scan in self._scans[1:]]])
-
-    def records(self, files: DataFrame) -> DataFrame:
-        """The CSV records of the given rows of ``files``."""
-        name, size, modified = map(F.col, _LISTING.names)
-        count, first, last, oldest, largest, total = files.agg(
-            F.count("*"), F.min(name), F.max(name), F.min(modified), F.max(size), F.sum(size)
-        ).first()
-        if count == 0:
-            return records_of_texts(no_rows(self.spark, _TEXTS))
-
-        may_be_wanted = name.between(first, last) & (modified >= moment(oldest))
-        is_small = size <= self.whole_file_bytes
-        # Spark gives a task only 32 files, however small, so tasks are merged. It hands files out
-        # from the largest down, so the first task may get nothing but large ones.
-        tasks = max(2 * cores(self.spark), min(count, count * largest // WHOLE_FILE_BYTES))
-        texts = self._texts(may_be_wanted & is_small).coalesce(tasks)
-        records = records_of_texts(texts.join(files, "file_name", "left_semi"))
-        if min(largest, self.whole_file_bytes) > max(_SLOW_FILE_BYTES, total / cores(self.spark)):
-            records = dealt_out(records, cores(self.spark))
-        if largest <= self.whole_file_bytes:
-            return records
-
-        lines, large = self._lines(may_be_wanted & ~is_small), materialize(files.where(~is_small))
-        return stack(records, records_of_lines(lines.join(large, "file_name", "left_semi")))
-
-    @cached_property
-    def _scans(self) -> list[FileScan]:
-        """The scan of the folder itself, followed by one of its hidden files if it has any."""
-        scan = FileScan(Location(self.spark, self.path), self.only)
-        return list(filter(None, [scan, scan.of_hidden_files()])) if scan.folder.is_folder() else []
-
-    def _listing(self, parts: list[DataFrame]) -> DataFrame:
-        files = stack(no_rows(self.spark, _LISTING), *parts).select(*_LISTING.names)
-        files = files.where(F.col("size_bytes") > 0).coalesce(cores(self.spark))
+    def entries(self) -> list[FileInfo]:
+        """The directory entries of the order files."""
+        files, root = FileSystem.from_uri(self._uri)
+        if self.only:
+            found = [files.get_file_info(posixpath.join(root, self.only))]
+        else:
+            listed = files.get_file_info(FileSelector(root, allow_not_found=True))
+            found = [entry for entry in listed if re.fullmatch(_CSV_NAME, entry.base_name)]
+        return [entry for entry in found if entry.is_file and entry.size > 0]
+
+    def files(self, entries: Iterable[FileInfo] | None = None) -> DataFrame:
+        """``file_name``, ``size_bytes`` and ``arrived_at`` of some entries, by default of all."""
+        rows = [
+            dict(zip(_LISTING.names, (entry.base_name, entry.size, entry.mtime_ns // 1000)))
+            for entry in (self.entries() if entries is None else entries)
+        ]
+        table = pa.Table.from_pylist(rows, to_arrow_schema(_LISTING))
+        files = self.spark.createDataFrame(table, _LISTING)
         if self.arrival_log is None:
-            return materialize(files.withColumn("arrived_at", F.col("modified_at")))
+            return files.withColumnRenamed("modified_at", "arrived_at")
         logged = files.join(self.arrival_log.select("file_name", "arrived_at"), "file_name", "left")
-        return materialize(logged.withColumn("arrived_at", F.coalesce("arrived_at", "modified_at")))
-
-    def _texts(self, condition: Column) -> DataFrame:
-        text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
-        files = stack(*[scan.whole_files for scan in self._scans])
-        return files.where(condition).select("file_name", text)
-
-    def _lines(self, condition: Column) -> DataFrame:
-        columns = [
-            F.col("file_name"),
-            F.make_valid_utf8("value").alias("line"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line_id"),
-        ]
-        return stack(*[scan.lines().where(condition).select(*columns) for scan in self._scans])
+        arrived_at = F.coalesce("arrived_at", "modified_at").alias("arrived_at")
+        return materialize(logged.select("file_name", "size_bytes", arrived_at))
+
+    def records(self, files: DataFrame) -> DataFrame:
+        """The CSV records of the given rows of ``files``, with their ``encoding``.
+
+        Each record carries the columns of its file, so that nothing has to be joined by file.
+        """
+        size = F.col("size_bytes")
+        count, largest, total = files.agg(F.count("*"), F.max(size), F.sum(size)).first()
+        largest, total, split = largest or 0, total or 0, self.whole_file_bytes
+        tasks = max(1, min(cores(self.spark), count + total // split), total // _TASK_BYTES)
+        fits = largest <= split
+        pieces = in_one_piece(files) if fits else cut_into_pieces(files, self._uri, split, tasks)
+        records = records_of_pieces(pieces.repartition(tasks), self._uri)
+        if min(largest, split) > max(_SLOW_PIECE_BYTES, total / cores(self.spark)):
+            return dealt_out(records, cores(self.spark))
+        return records
+
+    @property
+    def _uri(self) -> str:
+        return Location(self.spark, self.path).arrow_uri

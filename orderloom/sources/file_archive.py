@@ -43,31 +43,36 @@ class FileArchive:
         return dealt_out(records_of_texts(self.texts()), tasks_for(self.table))
 
     def restore(self, folder: str) -> str:
-        """Write every archived file beneath ``folder``, from the executors, and return ``folder``.
-
-        Each file gets its name only when it is complete, so a watcher never sees part of one.
-        """
-        target = Location(self.table.sparkSession, folder)
-        target.make_folder()
-        uri = target.arrow_uri
-
-        def write_files(batches):
-            from pyarrow.fs import FileSystem
-
-            file_system, root = FileSystem.from_uri(uri)
-            for batch in batches:
-                for name, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
-                    if name.startswith("/") or ".." in name.split("/"):
-                        raise ValueError(f"Archived path leaves the folder: {name!r}")
-                    path = posixpath.join(root, name)
-                    partial = posixpath.join(root, f"{uuid.uuid4().hex}.partial")
-                    with file_system.open_output_stream(partial) as stream:
-                        stream.write(text.as_buffer())
-                    if "/" in name:
-                        file_system.create_dir(posixpath.dirname(path))
-                    file_system.move(partial, path)
-            return iter(())
-
-        files = self.table.select("file_path", "file_text")
-        files.mapInArrow(write_files, "written long").write.format("noop").mode("append").save()
-        return folder
+        """Write every archived file beneath ``folder``, in UTF-8, and return ``folder``."""
+        return restore_files(self.table, "file_text", folder)
+
+
+def restore_files(table: DataFrame, content: str, folder: str) -> str:
+    """Write the column ``content`` to each ``file_path`` beneath ``folder``, from the executors.
+
+    Each file gets its name only when it is complete, so a watcher never sees part of one.
+    """
+    target = Location(table.sparkSession, folder)
+    target.make_folder()
+    uri = target.arrow_uri
+
+    def write_files(batches):
+        from pyarrow.fs import FileSystem
+
+        file_system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for name, value in zip(batch["file_path"].to_pylist(), batch[content]):
+                if name.startswith("/") or ".." in name.split("/"):
+                    raise ValueError(f"Archived path leaves the folder: {name!r}")
+                path = posixpath.join(root, name)
+                partial = posixpath.join(root, f"{uuid.uuid4().hex}.partial")
+                with file_system.open_output_stream(partial) as stream:
+                    stream.write(value.as_buffer())
+                if "/" in name:
+                    file_system.create_dir(posixpath.dirname(path))
+                file_system.move(partial, path)
+        return iter(())
+
+    files = table.select("file_path", content)
+    files.mapInArrow(write_files, "written long").write.format("noop").mode("append").save()
+    return folder

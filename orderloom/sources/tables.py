@@ -65,6 +65,11 @@ class TableFolder:
         """An archive of the drop folder, with one row for each file."""
         return self._read("drop_files", schemas.DROP_FILES)
 
+    @property
+    def branch_files(self) -> DataFrame:
+        """An archive of the branches' drop folder, with each file as raw bytes."""
+        return self._read("branch_files", schemas.BRANCH_FILES)
+
     @property
     def api_posts(self) -> DataFrame:
         """The log of posted JSON bodies."""

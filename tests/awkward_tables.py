@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import date, datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 from random import Random
 from uuid import UUID
@@ -17,6 +18,7 @@ from orderloom import schemas
 SCHEMAS = {
     "payload_rows": schemas.PAYLOAD_ROWS,
     "drop_files": schemas.DROP_FILES,
+    "branch_files": schemas.BRANCH_FILES,
     "api_posts": schemas.API_POSTS,
     "stored_orders": schemas.ORDERS,
     "stored_lines": schemas.LINES,
@@ -34,6 +36,7 @@ DATES = [date(1900, 1, 1), date(2024, 2, 29), date(2024, 3, 1), date(2025, 3, 3)
 DATES += [date(2025, 3, 9), date(2026, 1, 1), date(2026, 1, 2), date(2099, 12, 31)]
 FILE_NAMES = ["day_2.csv", "day_10.csv", "Z.CSV", "a b+%20:c.csv", "[x]{y}*.csv", "ü.Csv"]
 FILE_NAMES += ["_first.csv", ".dot.csv", "sub/in.csv", "day=1/in.csv", "old.csv.bak", "a_csv"]
+ENCODINGS = ["utf-8", "utf-8-sig", "utf-16", "utf-32"]
 
 # In New York the first of these does not exist and the last occurs twice.
 ANCHORS = [datetime(2025, 3, 9, 2, 30), datetime(2024, 10, 31, 23, 59, 59), datetime(2025, 4, 1)]
@@ -77,6 +80,10 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     }
     for rows in tables.values():
         dice.shuffle(rows)
+    tables["branch_files"] = [
+        (name, text.removeprefix("\ufeff").encode(encoding))
+        for (name, _, text), encoding in zip(tables["drop_files"], cycle(ENCODINGS))
+    ]
     return write_tables(folder, tables)
 
 

@@ -13,8 +13,12 @@ from tests.awkward_tables import write_awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+def spark(tmp_path_factory):
+    local = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+    }
     session = build_session("local[*]", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -22,6 +26,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -19,6 +19,7 @@ from orderloom import schemas
 
 HEADER = ",".join(schemas.PAYLOAD.names)
 NOON = datetime(2025, 7, 1, 12)
+LONG_AGO = datetime(2024, 3, 1)
 
 
 def of_job(*names: str):
@@ -40,6 +41,30 @@ def line(**changes) -> dict:
     } | changes
 
 
+def stored_order(order_id: str, day=LONG_AGO.date(), created=LONG_AGO, modified=None) -> tuple:
+    """A stored order whose external id is its id in upper case."""
+    return order_id, order_id.upper(), day, created, modified
+
+
+def stored_line(
+    line_id: str,
+    order_id: str,
+    number: int = 1,
+    *,
+    customer="ACME",
+    sku="BOLT",
+    quantity=1,
+    price=100,
+    currency="ZAR",
+    updated=LONG_AGO,
+) -> tuple:
+    return line_id, order_id, customer, number, sku, quantity, price, currency, LONG_AGO, updated
+
+
+def stored_version(version_id: str, order_id: str, number: int = 1, time=LONG_AGO) -> tuple:
+    return version_id, order_id, number, time
+
+
 def csv_text(*lines: dict) -> str:
     records = [",".join("" if v is None else str(v) for v in row.values()) for row in lines]
     return "\n".join([HEADER, *records, ""])
@@ -107,6 +132,11 @@ def final_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def planned(result) -> str:
+    """The physical plan before it runs, and so before any join is found to be small."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in values}

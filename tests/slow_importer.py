@@ -61,7 +61,7 @@ def csv_records(text: str) -> list[list[str]]:
 
     records, fields, in_quotes = [], [""], False
     for character in text.removeprefix("\ufeff"):
-        in_quotes ^= character == '"'
+        in_quotes ^= character == '"' and fields[-1].lstrip(" ")[:1] in ("", '"')
         if in_quotes or character not in ",\n":
             fields[-1] += character
         elif character == ",":
@@ -160,6 +160,18 @@ def order_files(folder: str) -> list[dict]:
     return [file for file in files if file["file_text"] and is_taken(file["file_path"])]
 
 
+def branch_texts(folder: str) -> list[tuple[str, str, str]]:
+    """The name, encoding and text of each branch file that an import takes, in name order."""
+    encodings, taken = ["UTF-32LE", "UTF-32BE", "UTF-16LE", "UTF-16BE"], []
+    files = sorted(tuple(file.values()) for file in read_table(folder, "branch_files"))
+    for name, content in files:
+        if content and "/" not in name and name.lower().endswith(".csv"):
+            marked = (e for e in encodings if content.startswith("\ufeff".encode(e)))
+            encoding = next(marked, "UTF-8")
+            taken.append((name, encoding, content.decode(encoding, "replace")))
+    return taken
+
+
 def file_batches(folder: str) -> list[Batch]:
     return [
         Batch("csv", name, arrived_at, judged([typed(row) for row in csv_fields(text)]))

@@ -4,15 +4,17 @@ import json
 import os
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from orderloom import schemas
-from orderloom.sources.csv_records import bind_fields
+from orderloom.sources import file_pieces
+from orderloom.sources.csv_records import bind_fields, records_of_texts
 from orderloom.sources.drop_folder import DropFolder, number_files
 from orderloom.sources.file_archive import FileArchive
 from orderloom.sources.json_posts import scan_posts
 from tests import slow_importer as slow
-from tests.helpers import HEADER, NOON, assert_rows, frame, posts, settings, tuples
+from tests.helpers import HEADER, NOON, assert_rows, frame, posts, tuples
 
 
 def scan(spark, folder, **options):
@@ -75,9 +77,7 @@ def test_files_read_in_splits_equal_files_read_whole(strained, awkward_tables, d
         for file in slow.order_files(awkward_tables)
         for row in slow.csv_fields(file["file_text"])
     ]
-    tiny_splits = {"spark.sql.files.maxPartitionBytes": "700"}
-    with settings(strained, tiny_splits):
-        assert_rows(scan(strained, drop, whole_file_bytes=600), expected)
+    assert_rows(scan(strained, drop, whole_file_bytes=600), expected)
 
 
 def test_a_stray_quote_spoils_no_other_record(spark, drop):
@@ -86,12 +86,36 @@ def test_a_stray_quote_spoils_no_other_record(spark, drop):
     assert_rows(scan(spark, drop).select("row_pos", "qty"), expected)
 
 
-def test_both_readers_agree_on_arbitrary_text(strained, drop):
-    dice = Random(3)
-    for number in range(30):
-        noise = dice.choices(['"', '"', ",", "\n", "\r\n", " ", "a"], k=dice.randint(1, 400))
-        (drop / f"{number}.csv").write_bytes(f"sku,qty,currency\n{''.join(noise)}".encode())
-    assert_rows(scan(strained, drop, whole_file_bytes=1), tuples(scan(strained, drop)))
+@pytest.mark.parametrize("whole_file_bytes", [4, 12, 100, 10_000])
+def test_neither_split_size_nor_encoding_changes_arbitrary_text(spark, drop, whole_file_bytes):
+    dice, texts = Random(3), []
+    marks = ['"', '"', ",", "\n", "\r\n", "\r", " ", "a", "\ufeff", "😀", "\u0a22", "\u2c0a"]
+    for number in range(150):
+        header = dice.choice(["sku,qty,currency\n", '"a\n",sku,qty\r\n', "sku,"])
+        noise = "".join(dice.choices(marks, k=dice.randint(0, 90)))
+        texts.append((f"{number}.csv", header + noise))
+        encoding = dice.choice(["utf-8", "utf-16-le", "utf-16-be", "utf-32-le", "utf-32-be"])
+        mark = "" if encoding == "utf-8" and number % 2 else "\ufeff"
+        (drop / f"{number}.csv").write_bytes((mark + texts[-1][1]).encode(encoding))
+    whole = records_of_texts(frame(spark, texts, "file_name string, file_text string"))
+    folder = DropFolder(spark, str(drop), whole_file_bytes=whole_file_bytes)
+    assert_rows(folder.records(folder.files()).select(whole.columns), tuples(whole))
+
+
+@pytest.mark.parametrize("whole_file_bytes", [4, 10_000])
+def test_bad_bytes_and_a_lone_carriage_return_stop_nothing(spark, drop, whole_file_bytes):
+    (drop / "a.csv").write_bytes("sku\n\ud800\nok\n".encode("utf-16", "surrogatepass") + b"x")
+    (drop / "b.csv").write_bytes(b"sku\nZAR\r")
+    (drop / "c.csv").write_bytes("".encode("utf-32"))
+    result = scan(spark, drop, whole_file_bytes=whole_file_bytes).orderBy("file_name", "row_pos")
+    assert tuples(result, "sku") == [("\ufffd",), ("ok",), ("\ufffd",), ("ZAR\r",)]
+
+
+def test_a_quote_that_swallows_a_huge_file_is_an_error_that_names_it():
+    size, outcomes = 2 * file_pieces.MAX_PIECE_BYTES, file_pieces._outcomes(b'sku\n"x\ny', 0, 1)
+    split = {"file_name": "open.csv", "size_bytes": size, "start": 0, "outcomes": outcomes}
+    with pytest.raises(ValueError, match="open.csv"):
+        file_pieces._chain_splits(pa.Table.from_pylist([split]))
 
 
 def test_a_very_long_field_does_not_exhaust_the_stack(spark, drop):
