@@ -22,8 +22,8 @@ def import_posts(
 ) -> Receipt:
     """Apply JSON bodies (``request_id``, ``received_at``, ``body``) in the order received.
 
-    Invalid lines are skipped and the rest of their request is kept. A request id that the store has
-    seen before is skipped. Posts leave no audit rows.
+    Invalid lines are skipped and the rest of their request is kept. A request that the store has
+    seen before, with the same id and time, is skipped. Posts leave no audit rows.
     """
     run = ImportRun(posts.sparkSession, store, options, run_id)
     with workspace(posts.sparkSession):

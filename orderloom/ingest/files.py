@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -136,4 +138,5 @@ def _apply_in_commits(run: ImportRun, batches: Batches) -> None:
         return
     step = run.options.files_per_commit or last
     for start in range(first, last + 1, step):
-        run.apply(batches.where(F.col("batch_seq").between(start, start + step - 1)))
+        end = min(last, start + step - 1)
+        run.apply(replace(batches, last_file_seq=end).where(F.col("batch_seq").between(start, end)))

@@ -15,8 +15,9 @@ from orderloom.ingest.options import DEFAULT_OPTIONS, ImportOptions
 from orderloom.operators.backlog import ORDER, Backlog
 from orderloom.operators.frames import attach
 from orderloom.operators.merge import Merge, Stamp, batch_counts
+from orderloom.reports.totals import order_values
 from orderloom.scratch import materialize
-from orderloom.store.order_store import order_store
+from orderloom.store.order_store import REQUEST, order_store
 from orderloom.store.table_set import Snapshot
 
 
@@ -38,13 +39,26 @@ class Receipt:
         versions = self.snapshot["versions"].where(F.col("run_id") == self.run_id)
         return versions.join(self.snapshot["orders"].select("order_id", ORDER), "order_id")
 
+    @property
+    def written_orders(self) -> DataFrame:
+        """Each order that the run wrote, with the run's versions and the sums of all its lines."""
+        versions = self.snapshot["versions"].where(F.col("run_id") == self.run_id)
+        added = versions.groupBy("order_id").agg(
+            F.max("version_number").alias("version_number"),
+            F.count("*").alias("versions_added"),
+            F.max_by("source", "version_number").alias("last_source"),
+        )
+        orders = self.snapshot["orders"].select("order_id", ORDER, "order_date")
+        values = order_values(self.snapshot["lines"])
+        return orders.join(added, "order_id").join(values, "order_id").drop("order_id")
+
 
 class ImportRun:
     """Applies batches to a store, each exactly once.
 
     The store itself remembers what is done: a file by its audit row under this ``run_id``, and a
-    request by its id. So a run that is started again with the same id carries on where it stopped,
-    while a new run applies every file afresh.
+    request by its id and time. So a run that is started again with the same id carries on where it
+    stopped, while a new run applies every file afresh.
 
     Attributes:
         known: the store as this run last saw it.
@@ -63,19 +77,27 @@ class ImportRun:
         self.run_id = run_id or str(uuid.uuid4())
         self.known = self.store.snapshot()
         self.last_merge: Merge | None = None
+        self._is_named = bool(run_id)
         self._is_only_writer = True
 
     @property
     def receipt(self) -> Receipt:
         return Receipt(self.run_id, self.known)
 
+    @property
+    def last_file_seq(self) -> int:
+        """The number of the last file that this run has committed, or else 0."""
+        return self.known.manifest.progress.get(self.run_id, 0)
+
     def pending_files(self, files: DataFrame) -> DataFrame:
-        """The files that this run has not committed yet."""
-        return files.join(self.receipt.audits, "file_name", "left_anti")
+        """The files that this run has not committed. Only audit rows near their names are read."""
+        first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
+        done = self.receipt.audits.where(F.col("file_name").between(first, last))
+        return files.join(done, "file_name", "left_anti")
 
     def pending_posts(self, posts: DataFrame) -> DataFrame:
-        """The posts whose request the store has not seen yet."""
-        return self.known.unknown("requests", posts, ["request_id"])
+        """The posts whose request the store has not seen. Only requests of their days are read."""
+        return self.known.unknown("requests", posts, REQUEST)
 
     def apply(self, batches: Batches) -> Receipt:
         """Commit pending batches together. If another writer gets in first, merge again."""
@@ -99,7 +121,9 @@ class ImportRun:
             rows["audits"] = _audit_rows(sources.where(F.col("channel") == CSV), merge)
         if JSON in batches.channels:
             rows["requests"] = sources.where(F.col("channel") == JSON)
-        return self.store.stage(base, rows)
+        reached = max(batches.last_file_seq, base.manifest.progress.get(self.run_id, 0))
+        progress = {self.run_id: reached} if self._is_named and reached else {}
+        return self.store.stage(base, rows, progress)
 
     def merge(self, base: Snapshot, batches: Batches) -> Merge:
         """Compare the batches with ``base``."""
@@ -107,7 +131,11 @@ class ImportRun:
         salt = sha256(f"{base.manifest.number} {self.options.id_secret}".encode()).hexdigest()[:32]
         stamp = Stamp(self.options.clock or utc_now(), salt)
         backlog = Backlog(batches.rows, self.options.currency)
-        return merge_into(base, backlog, stamp)
+        # Nothing can change but the stored orders that the backlog names.
+        orders = materialize(base.matching("orders", backlog.order_ids))
+        named = orders.select("order_id")
+        lines, versions = base.covering("lines", named), base.matching("versions", named)
+        return Merge.prepare(backlog, orders, lines, versions, stamp)
 
     def _still_pending(self, base: Snapshot, batches: Batches) -> Batches:
         """Drop batches that another writer has committed since this run read them."""
@@ -116,18 +144,10 @@ class ImportRun:
             done = Receipt(self.run_id, base).audits.select(F.lit(CSV), "file_name")
             sources = sources.join(done.toDF("channel", "source"), ["channel", "source"], "anti")
         if JSON in batches.channels:
-            sources = base.unknown("requests", sources, ["request_id"])
+            sources = base.unknown("requests", sources, REQUEST)
         return batches.only(materialize(sources))
 
 
-def merge_into(base: Snapshot, backlog: Backlog, stamp: Stamp) -> Merge:
-    """Compare a backlog with the stored orders that it names. Nothing else can change."""
-    orders = materialize(base.matching("orders", backlog.order_ids))
-    named = orders.select("order_id")
-    lines, versions = base.covering("lines", named), base.matching("versions", named)
-    return Merge.prepare(backlog, orders, lines, versions, stamp)
-
-
 def _audit_rows(files: DataFrame, merge: Merge) -> DataFrame:
     return batch_counts(files, merge.backlog, merge.changes).withColumns(
         {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +12,25 @@ from pyspark.sql.types import StructType
 
 from orderloom import schemas
 from orderloom.functions.money import line_value
+from orderloom.functions.times import day_of
 from orderloom.operators.frames import stack
 from orderloom.store.table_set import Snapshot, Table, TableSet
 
+ORDER_TABLES = ("orders", "lines", "versions")
+REQUEST = ["request_id", "received_at"]
+
+# A key also holds the columns that lookups filter on, so that a filter reaches every scan.
 STORE_TABLES = {
-    "orders": Table(schemas.ORDERS, key=["order_id"], lookup="order_id"),
-    "lines": Table(schemas.LINES, key=["order_line_id"], lookup="order_id"),
+    "orders": Table(schemas.ORDERS, key=["order_id", "order_external_id"], lookup="order_id"),
+    "lines": Table(schemas.LINES, key=["order_id", "order_line_id"], lookup="order_id"),
     "versions": Table(schemas.TRACED_VERSIONS, lookup="order_id"),
-    "audits": Table(schemas.TRACED_AUDITS),
+    "audits": Table(schemas.TRACED_AUDITS, lookup="file_name"),
     # Requests that were applied, so that a second delivery of one is recognised at any age.
-    "requests": Table(StructType([schemas.required("request_id", schemas.LONG)])),
+    "requests": Table(
+        StructType([schemas.API_POSTS[name] for name in REQUEST]),
+        partition=partial(day_of, "received_at"),
+    ),
+    "surplus_lines": Table(schemas.SURPLUS_LINES),
 }
 
 
@@ -45,7 +55,7 @@ def copy_store(spark: SparkSession, tables: Mapping[str, DataFrame], location: s
     """
     declared = {name: replace(STORE_TABLES[name], schema=t.schema) for name, t in tables.items()}
     store = TableSet(spark, location, declared)
-    staged = store.stage(store.snapshot(0), tables)
+    staged = store.stage(store.empty(), tables)
     sides = [_fingerprint(name, side) for name in tables for side in (tables[name], staged[name])]
     unmatched = stack(*sides).groupBy("table", "rows", "checksum").count().where("count = 1")
     if differing := sorted({row.table for row in unmatched.collect()}):

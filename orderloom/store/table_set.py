@@ -1,35 +1,33 @@
 """Parquet tables that change together or not at all.
 
-A commit writes only its new and changed rows, with ordinary Spark writes, to fresh folders::
-
-    <location>/data/<table>/<token>/        one layer of a table
-    <location>/commits/<number>/manifest    the layers that make up each table
-
-Nothing is visible until the manifest is published. A writer that is overtaken starts again from the
-other's result. Nothing is overwritten or deleted, so a reader keeps its view however long it runs.
+A commit writes its rows to fresh folders with ordinary Spark writes, and then publishes the list of
+each table's folders. A writer that is overtaken starts again from the other's result. Nothing is
+overwritten or deleted, so a reader keeps its view however long it runs.
 """
 
 from __future__ import annotations
 
 import posixpath
-import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.locations import Location
 from orderloom.operators.frames import attach, conform, no_rows, stack
+from orderloom.schemas import TEXT, optional
 from orderloom.session import side_by_side
 from orderloom.store.commits import CommitConflict, Commits, Manifest
 
-MAX_LAYERS = 8
 MAX_ATTEMPTS = 20
 
+# Partition columns. The first sorts in the order of the commits, and is null in adopted folders.
+_COMMIT, _PART = "commit", "part"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -38,11 +36,14 @@ class Table:
     Attributes:
         key: committed rows replace all earlier rows with their key. Without one, they are added.
         lookup: each file is sorted by this column, so that a lookup by it skips most of the file.
+        partition: gives an expression with few values, such as a day or a hash bucket, by which
+            the files are partitioned. It must not change for a key.
     """
 
     schema: StructType
     key: Sequence[str] = ()
     lookup: str | None = None
+    partition: Callable[[], Column] | None = None
 
 
 @dataclass(frozen=True)
@@ -53,34 +54,48 @@ class Snapshot:
     manifest: Manifest
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.source.read_layers(name, self.manifest.layers.get(name, []))
+        """The first folder's rows that no later one changes, and the last of each change."""
+        key, folders = list(self.source.tables[name].key), self._folders(name)
+        if not key or len(folders) < 2:
+            return self.source.scan(name, folders).drop(_COMMIT, _PART)
+        first, later = self.source.scan(name, folders[:1]), self.source.scan(name, folders[1:])
+        changes = _newest(later, key) if len(folders) > 2 else later
+        return stack(changes, first.join(later, key, "left_anti")).drop(_COMMIT, _PART)
+
+    def partitions_of(self, name: str, rows: DataFrame) -> DataFrame:
+        """All that was ever written to those partitions of a table into which ``rows`` fall."""
+        return self._pruned(name, rows).drop(_COMMIT, _PART)
 
     def matching(self, name: str, wanted: DataFrame) -> DataFrame:
         """The rows of a table that agree with a row of ``wanted`` in all of its columns.
 
-        The layers are narrowed before they are merged, so fetching a few rows of a large table
-        never shuffles the table. The columns must be ones that no commit changes for a key.
+        Only their partitions are read, and rows are narrowed down before changes are resolved. The
+        columns must be ones that no commit changes for a key.
         """
-        key, layers = self.source.tables[name].key, self.manifest.layers.get(name, [])
-        if not key or len(layers) < 2:
-            return attach(self[name], wanted, wanted.columns, "left_semi")
-        aged = [
-            self.source.read_layers(name, [layer]).withColumn("_age", F.lit(age))
-            for age, layer in enumerate(reversed(layers))
-        ]
-        found = attach(stack(*aged), wanted, wanted.columns, "left_semi")
-        recency = F.rank().over(Window.partitionBy(*key).orderBy("_age"))
-        return found.withColumn("_age", recency).where(F.col("_age") == 1).drop("_age")
+        key = self.source.tables[name].key
+        found = attach(self._pruned(name, wanted), wanted, wanted.columns, "left_semi")
+        has_changes = key and len(self._folders(name)) > 1
+        return (_newest(found, key) if has_changes else found).drop(_COMMIT, _PART)
 
     def covering(self, name: str, wanted: DataFrame) -> DataFrame:
         """At least the ``matching`` rows, for a caller that joins them to ``wanted`` anyway."""
-        is_layered = len(self.manifest.layers.get(name, [])) > 1
-        return self.matching(name, wanted) if is_layered else self[name]
+        return self.matching(name, wanted) if len(self._folders(name)) > 1 else self[name]
 
     def unknown(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``key`` the table does not hold."""
         return attach(rows, self.matching(name, rows.select(*key).distinct()), key, "left_anti")
 
+    def _folders(self, name: str) -> list[str]:
+        return self.manifest.folders.get(name, [])
+
+    def _pruned(self, name: str, rows: DataFrame) -> DataFrame:
+        partition, folders = self.source.tables[name].partition, self._folders(name)
+        written = self.source.scan(name, folders)
+        if partition is None or not folders:
+            return written
+        parts = rows.select(partition().cast("string")).distinct().collect()
+        return written.where(F.col(_PART).isin([part for (part,) in parts]))
+
 
 class TableSet:
     """The named tables at one location. They start out empty."""
@@ -91,10 +106,13 @@ class TableSet:
         self.tables = tables
         self._commits = Commits(self.location)
 
-    def snapshot(self, number: int | None = None) -> Snapshot:
-        """The tables as of the given commit, by default the latest."""
-        number = self._commits.latest_number() if number is None else number
-        return Snapshot(self, self._commits.read(number))
+    def snapshot(self) -> Snapshot:
+        """The tables as they are now."""
+        return Snapshot(self, self._commits.latest())
+
+    def empty(self) -> Snapshot:
+        """The start. Work that is staged on it can be published only as the first commit."""
+        return Snapshot(self, Manifest())
 
     def commit(self, rows: Mapping[str, DataFrame]) -> Snapshot:
         """Write and publish rows that do not depend on what the tables hold."""
@@ -105,11 +123,13 @@ class TableSet:
         sources = {name: Location(self.spark, path) for name, path in paths.items()}
         if missing := [source.path for source in sources.values() if not source.exists()]:
             raise FileNotFoundError(", ".join(missing))
-        layers = {name: [source.qualified] for name, source in sources.items()}
-        return self.publish(Snapshot(self, Manifest().followed_by(layers, {})))
+        if partitioned := [name for name in paths if self.tables[name].partition]:
+            raise ValueError(f"Partitioned tables cannot be adopted: {', '.join(partitioned)}")
+        folders = {name: [source.qualified] for name, source in sources.items()}
+        return self.publish(Snapshot(self, Manifest().followed_by(folders, {})))
 
     def compact(self) -> Snapshot:
-        """Rewrite each table as one layer, so that reading it needs no merge.
+        """Rewrite each table as one folder, so that reading it needs no join.
 
         The files then hold separate ranges of the lookup column, and a lookup opens just one.
         """
@@ -119,33 +139,24 @@ class TableSet:
             return base[name].repartitionByRange(lookup) if lookup else base[name].hint("rebalance")
 
         def rewrite(base: Snapshot) -> Snapshot:
-            emptied = Snapshot(self, replace(base.manifest, layers={}))
-            return self.stage(emptied, {n: rewritten(n, base) for n in base.manifest.layers})
+            rows = {name: rewritten(name, base) for name in base.manifest.folders}
+            return self.stage(base, rows, replacing=rows)
 
         return self.transact(rewrite)
 
     def transact(self, work: Callable[[Snapshot], Snapshot | None]) -> Snapshot:
         """Publish what ``work`` stages on the latest snapshot, repeating it after a conflict.
 
-        ``work`` returns None if it finds nothing to do. A writer that loses reserves the next turn,
-        so that a long import is not starved by a stream of short ones.
+        ``work`` returns None if it finds nothing to do.
         """
-        patience = 0.0
         for _ in range(MAX_ATTEMPTS):
-            base, started = self.snapshot(), time.monotonic()
-            number = base.manifest.number + 1
-            if patience:
-                self._commits.reserve(number, patience)
-            staged = work(base)
-            if staged is None:
+            base = self.snapshot()
+            if (staged := work(base)) is None:
                 return base
-            needed = time.monotonic() - started
-            if not patience:
-                self._commits.wait_if_reserved(number)
             try:
                 return self.publish(staged)
             except CommitConflict:
-                patience = 2 * needed
+                continue
         raise CommitConflict(f"Gave up on {self.location.path} after {MAX_ATTEMPTS} conflicts.")
 
     def stage(
@@ -153,55 +164,51 @@ class TableSet:
         base: Snapshot,
         rows: Mapping[str, DataFrame],
         progress: Mapping[str, int] | None = None,
+        replacing: Collection[str] = (),
     ) -> Snapshot:
-        """Write ``rows`` on top of ``base``. The result can be read, but no one else sees it."""
+        """Write ``rows`` on top of ``base``. The result can be read, but no one else sees it.
+
+        The tables named in ``replacing`` keep none of their earlier rows.
+        """
         earlier = base.manifest
-        layers = side_by_side(
-            self.spark,
-            [partial(self._add_layer, n, earlier.layers.get(n, []), rows[n]) for n in rows],
-        )
-        return Snapshot(self, earlier.followed_by(dict(zip(rows, layers)), progress or {}))
+        writes = [partial(self._write, name, rows[name], earlier.number + 1) for name in rows]
+        kept = {name: old for name, old in earlier.folders.items() if name not in replacing}
+        written = zip(rows, side_by_side(self.spark, writes))
+        folders = {name: [*kept.get(name, []), folder] for name, folder in written}
+        return Snapshot(self, earlier.followed_by(folders, progress or {}))
 
     def publish(self, staged: Snapshot) -> Snapshot:
         """Make staged work the next commit, or raise ``CommitConflict``."""
         self._commits.publish(staged.manifest)
         return staged
 
-    def read_layers(self, name: str, layers: Sequence[str]) -> DataFrame:
-        """The rows of each layer whose key is in no later layer."""
-        table = self.tables[name]
-        if not layers:
-            return no_rows(self.spark, table.schema)
-        paths = [self._resolve(layer).path for layer in layers]
-        read = self.spark.read.schema(table.schema).parquet
-        if not table.key:
-            return read(*paths)
-        surviving = [
-            read(path).join(read(*paths[place + 1 :]), list(table.key), "left_anti")
-            for place, path in enumerate(paths[:-1])
+    def scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """All rows in some folders of a table, superseded ones included."""
+        partitions = [optional(_COMMIT, TEXT), optional(_PART, TEXT)]
+        schema = StructType([*self.tables[name].schema, *partitions])
+        # Own folders are relative, so that the location can be moved. Adopted ones are not.
+        own = [(self.location / folder).path for folder in folders if folder.startswith("data/")]
+        adopted, root = folders[: len(folders) - len(own)], (self.location / "data" / name).path
+        scans = [
+            self.spark.read.schema(schema).options(**options).parquet(*paths)
+            for paths, options in ((adopted, {}), (own, {"basePath": root}))
+            if paths
         ]
-        return stack(read(paths[-1]), *surviving)
-
-    def _add_layer(self, name: str, layers: list[str], rows: DataFrame) -> list[str]:
-        """Write a layer. If that makes too many, fold the newest ones of similar size into one."""
-        layers = [*layers, self._write(name, rows)]
-        if len(layers) <= MAX_LAYERS:
-            return layers
-        sizes = [self._resolve(layer).size() for layer in layers]
-        start = len(layers) - 2
-        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
-            start -= 1
-        folded = self.read_layers(name, layers[start:]).hint("rebalance")
-        return [*layers[:start], self._write(name, folded)]
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        layer = posixpath.join("data", name, uuid.uuid4().hex)
-        table = self.tables[name]
-        rows = conform(rows, table.schema)
-        rows = rows.sortWithinPartitions(table.lookup) if table.lookup else rows
-        rows.write.parquet(self._resolve(layer).path)
-        return layer
+        return stack(*scans) if scans else no_rows(self.spark, schema)
 
-    def _resolve(self, layer: str) -> Location:
-        """Own layers are relative, so that the location can be moved. Adopted ones are not."""
-        return self.location / layer if layer.startswith("data/") else Location(self.spark, layer)
+    def _write(self, name: str, rows: DataFrame, number: int) -> str:
+        folder = posixpath.join("data", name, f"{_COMMIT}={number:012d}-{uuid.uuid4().hex}")
+        table, parts = self.tables[name], []
+        rows = conform(rows, table.schema)
+        if table.partition:
+            parts = [_PART]
+            rows = rows.withColumn(_PART, table.partition()).hint("rebalance", _PART)
+        rows = rows.sortWithinPartitions(*parts, table.lookup) if table.lookup else rows
+        rows.write.parquet((self.location / folder).path, partitionBy=parts)
+        return folder
+
+
+def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of each key from the last commit that wrote it."""
+    recency = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(_COMMIT)))
+    return rows.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
