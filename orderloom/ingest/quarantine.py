@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.functions.ids import digest
 from orderloom.ingest.batches import CSV, JSON, csv_rows, post_rows
 from orderloom.ingest.options import DEFAULT_OPTIONS, ImportOptions
 from orderloom.operators.backlog import Backlog
@@ -28,6 +29,7 @@ QUARANTINE = Table(
             required("reason", TEXT),
             *PAYLOAD,
             optional("submitted", TEXT),
+            required("digest", TEXT),
         ]
     )
 )
@@ -47,21 +49,24 @@ def rejected_records(
     rows = materialize(rows).withColumn("batch_seq", F.struct("channel", "source"))
     # Only keys and verdicts go through validation; the wide rows are fetched for the rejects alone.
     verdicts = Backlog(rows, options.currency).validated.where(~is_valid())
-    return rows.join(verdicts.select(*_KEY, F.col("status").alias("reason")), _KEY).select(
-        *QUARANTINE.schema.names
-    )
+    rejected = rows.join(verdicts.select(*_KEY, F.col("status").alias("reason")), _KEY)
+    identified = rejected.withColumn("digest", digest("reason", "submitted"))
+    return identified.select(*QUARANTINE.schema.names)
 
 
 def quarantine(
     records: DataFrame, posts: DataFrame, location: str, options: ImportOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Add rejected records to the quarantine table, unless it has them, and return the table."""
+    """Add rejected records to the quarantine table, unless it has them, and return the table.
+
+    File names recur, so a record is known only if its place, its text and its reason all are.
+    """
     tables = TableSet(posts.sparkSession, location, {"quarantine": QUARANTINE})
     with workspace(posts.sparkSession):
         rejected = rejected_records(records, posts, options)
 
         def add_unknown(base: Snapshot) -> Snapshot:
-            unknown = rejected.join(base["quarantine"], _KEY, "left_anti")
+            unknown = rejected.join(base["quarantine"], [*_KEY, "digest"], "left_anti")
             return tables.stage(base, {"quarantine": unknown})
 
         return tables.transact(add_unknown)["quarantine"]

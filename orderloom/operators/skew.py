@@ -50,6 +50,11 @@ def group_hash(*keys: str) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
+def hash_bucket(key: str, buckets: int) -> Column:
+    """A number below ``buckets`` that is the same for equal keys."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
 def hot_groups(
     rows: DataFrame, *keys: str, member: Column | None = None, limit: int = 0
 ) -> HotGroups:
@@ -90,7 +95,7 @@ def salted_join(
     would leave a modest key with an enormous output to one task.
     """
     if not hot_left | hot_right:
-        return attach(left, right, key)
+        return left.join(right, key)
     salts = shuffle_partitions(left.sparkSession)
     deals_left = hot_left.contain(key)
     deals_right = hot_right.contain(key) & ~deals_left

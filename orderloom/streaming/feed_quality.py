@@ -29,11 +29,11 @@ class FeedQuality:
     """A late batch corrects the day on which it was sent. Its rows must arrive together."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.tables = TableSet(spark, location, {"counts": Table(_COUNTS, _KEY)})
+        self.tables = TableSet(spark, location, {"counts": Table(_COUNTS)})
 
     def start(self, rows: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Follow a stream of payload rows."""
-        return maintain(rows, self.tables, _update, trigger)
+        return maintain(rows, self.tables, _update, trigger, replacing=["counts"])
 
     def read(self) -> DataFrame:
         """Rows and batches for each day and status, with the status's share of the day."""

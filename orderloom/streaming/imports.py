@@ -27,21 +27,30 @@ def watch_folder(
 ) -> StreamingQuery:
     """Import each order file once, in the order of arrival and then of name.
 
-    The stream carries only file names; the files are read by the batch reader. They must appear
+    Every trigger lists the folder once and reads only the files that are new. They must appear
     complete, for instance by a rename. The whole stream is one import run, so a file that already
     has its audit row is never applied again, even if the checkpoint is lost. Each folder that feeds
     a store needs its own ``run_id``.
+
+    The query's source is only a tick for each trigger, because Spark's file source would overlook
+    names that start with ``_`` or ``.``. So to catch up and stop, use the default trigger:
+    ``processAllAvailable`` would wait for ever.
     """
+    drop_folder = DropFolder(spark, folder, arrival_log=arrival_log)
+    settled: set[str] = set()
 
-    def import_arrivals(arrivals: DataFrame, _batch_id: int) -> None:
-        run = ImportRun(spark, store, options, run_id)
-        drop_folder = DropFolder(spark, folder, arrival_log=arrival_log)
-        files = number_files(run.pending_files(drop_folder.landed(arrivals)), by_arrival=True)
-        continued = F.col("file_seq") + run.receipt.audits.count()
-        apply_files(run, drop_folder, files.withColumn("file_seq", continued))
+    def import_new_files(_tick: DataFrame, _batch_id: int) -> None:
+        nonlocal settled
+        entries = drop_folder.entries()
+        if landed := [entry for entry in entries if entry.base_name not in settled]:
+            run = ImportRun(spark, store, options, run_id)
+            files = number_files(run.pending_files(drop_folder.files(landed)), by_arrival=True)
+            continued = F.col("file_seq") + run.last_file_seq
+            apply_files(run, drop_folder, files.withColumn("file_seq", continued))
+        settled = {entry.base_name for entry in entries}
 
-    arrivals = DropFolder(spark, folder).arrivals()
-    return for_each_batch(arrivals, store, run_id, import_arrivals, trigger)
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return for_each_batch(ticks, store, run_id, import_new_files, trigger)
 
 
 def watch_posts(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,11 +11,12 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators.backlog import LINE, ORDER, Backlog
 from orderloom.operators.frames import stack
+from orderloom.operators.skew import hash_bucket
 from orderloom.reports.restatements import line_state, net_bookings
 from orderloom.schemas import INT, LONG, TEXT, required
 from orderloom.scratch import materialize
 from orderloom.store.table_set import Snapshot, Table, TableSet
-from orderloom.streaming.sink import AVAILABLE_NOW, Trigger, maintain
+from orderloom.streaming.sink import AVAILABLE_NOW, STATE_BUCKETS, Trigger, maintain
 
 _STATE = StructType(
     [required("batch_seq", LONG), required("customer_code", TEXT), required("total", LONG)]
@@ -31,7 +34,10 @@ class LiveTotals:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        tables = {"lines": Table(_LINES, LINE), "totals": Table(_TOTALS, ["customer_code"])}
+        tables = {
+            "lines": Table(_LINES, LINE, partition=partial(hash_bucket, ORDER, STATE_BUCKETS)),
+            "totals": Table(_TOTALS, ["customer_code"]),
+        }
         self.tables = TableSet(spark, location, tables)
 
     def start(self, rows: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from orderloom.functions.text import has_text
 from orderloom.functions.times import seconds_between, time_slot
 from orderloom.operators.backlog import ORDER
 from orderloom.operators.frames import stack
+from orderloom.operators.skew import hash_bucket
 from orderloom.schemas import LONG, TEXT, TIME, required
 from orderloom.scratch import materialize
 from orderloom.store.table_set import Snapshot, Table, TableSet
-from orderloom.streaming.sink import AVAILABLE_NOW, Trigger, maintain
+from orderloom.streaming.sink import AVAILABLE_NOW, STATE_BUCKETS, Trigger, maintain
 
 _SESSIONS = StructType(
     [
@@ -33,7 +35,8 @@ class OrderSessions:
     """A silence of more than ``gap`` ends a session. A late row can join two sessions into one."""
 
     def __init__(self, spark: SparkSession, location: str, gap: timedelta = timedelta(hours=48)):
-        self.tables = TableSet(spark, location, {"sessions": Table(_SESSIONS, [ORDER])})
+        sessions = Table(_SESSIONS, [ORDER], partition=partial(hash_bucket, ORDER, STATE_BUCKETS))
+        self.tables = TableSet(spark, location, {"sessions": sessions})
         self.gap_seconds = int(gap.total_seconds())
 
     def start(self, rows: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderloom.functions.times import MICROS_PER_SECOND, micros_between, time_slot
+from orderloom.functions.times import MICROS_PER_SECOND, day_of, micros_between, time_slot
 from orderloom.operators.frames import attach, stack
 from orderloom.operators.sequences import in_sequence, previous_row
 from orderloom.schemas import LONG, TEXT, TIME, required
@@ -33,7 +34,10 @@ class PostRetries:
     def __init__(
         self, spark: SparkSession, location: str, within: timedelta = timedelta(minutes=10)
     ):
-        tables = {"requests": Table(_REQUESTS), "retries": Table(_RETRIES, ["request_id"])}
+        tables = {
+            "requests": Table(_REQUESTS, partition=partial(day_of, "received_at")),
+            "retries": Table(_RETRIES, ["request_id"]),
+        }
         self.tables = TableSet(spark, location, tables)
         self.seconds = int(within.total_seconds())
 
@@ -56,11 +60,14 @@ class PostRetries:
             .select("request_id", "received_at", F.sha2("body", 256).alias("digest"))
             .distinct()
         )
-        new = materialize(base.unknown("requests", arrived, ["request_id"]))
+        new = materialize(base.unknown("requests", arrived, ["request_id", "received_at"]))
 
         slot = time_slot("received_at", self.seconds)
         around = new.select("digest", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-        known = base["requests"].withColumn("slot", slot)
+        time, reach = F.col("received_at"), F.make_dt_interval(secs=F.lit(self.seconds))
+        days = F.sequence((time - reach).cast("date"), (time + reach).cast("date"))
+        in_reach = base.partitions_of("requests", new.select(F.explode(days).alias("received_at")))
+        known = in_reach.withColumn("slot", slot)
         nearby = attach(known, around.distinct(), ["digest", "slot"], "left_semi")
         requests = in_sequence(
             stack(new.withColumn("is_new", F.lit(True)), nearby),

@@ -21,7 +21,7 @@ def deliveries_by_time(log: DataFrame, time: str, count: int) -> list[DataFrame]
     """Cut a log into consecutive periods with about the same number of rows."""
     second = time_slot(time, 1)
     shares = [part / count for part in range(1, count)]
-    borders = log.select(second.alias("second")).approxQuantile("second", shares, 0.01)
+    borders = shares and log.select(second.alias("second")).approxQuantile("second", shares, 0.01)
     period = sum([(second > border).cast("int") for border in borders], F.lit(0))
     return [log.where(period == part) for part in range(len(borders) + 1)]
 

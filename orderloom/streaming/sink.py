@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +15,13 @@ from orderloom.store.table_set import Snapshot, TableSet
 Trigger = Mapping[str, bool | str]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
+# State that is keyed by order lies in this many hash buckets. Existing tables depend on it.
+STATE_BUCKETS = 32
+
+
+class CheckpointMismatch(RuntimeError):
+    """The tables and the checkpoint do not belong together, so input would be lost or repeated."""
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -31,7 +39,7 @@ def for_each_batch(
         with workspace(stream.sparkSession):
             handle(batch, batch_id)
 
-    checkpoint = Location(stream.sparkSession, location) / "checkpoints" / name
+    checkpoint = _checkpoint(Location(stream.sparkSession, location), name)
     writer = stream.writeStream.foreachBatch(in_workspace).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint.path).start()
 
@@ -41,19 +49,34 @@ def maintain(
     tables: TableSet,
     update: Callable[[DataFrame, Snapshot], Mapping[str, DataFrame]],
     trigger: Trigger,
+    replacing: Collection[str] = (),
 ) -> StreamingQuery:
     """Commit the rows that ``update`` derives from each micro-batch and the tables so far.
 
-    The commit records the micro-batch's number, so one that Spark delivers again is skipped.
+    The commit records the query's id and the micro-batch's number, so one that Spark delivers again
+    is skipped. If the checkpoint was lost, or it or the tables were restored to an earlier state,
+    the query fails with ``CheckpointMismatch`` before it writes anything.
     """
     name = "stream"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        query_id = json.loads((_checkpoint(tables.location, name) / "metadata").read_text())["id"]
+
         def stage(base: Snapshot) -> Snapshot | None:
-            if batch_id <= base.manifest.progress.get(name, -1):
+            applied = base.manifest.progress or {query_id: -1}
+            if applied.get(query_id) not in (batch_id - 1, batch_id):
+                raise CheckpointMismatch(
+                    f"The tables at {tables.location.path} do not match their checkpoint. "
+                    "Restore both together, or replay the input into a new location."
+                )
+            if applied[query_id] == batch_id:
                 return None
-            return tables.stage(base, update(batch, base), {name: batch_id})
+            return tables.stage(base, update(batch, base), {query_id: batch_id}, replacing)
 
         tables.transact(stage)
 
     return for_each_batch(stream, tables.location.path, name, commit, trigger)
+
+
+def _checkpoint(location: Location, name: str) -> Location:
+    return location / "checkpoints" / name
