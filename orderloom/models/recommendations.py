@@ -1,111 +1,96 @@
 """SKUs that a customer has not ordered yet and is likely to.
 
-The model is a short random walk over SKUs. From each line that a customer has bought, it takes one
-or two steps to SKUs that tend to be entered next to each other. Learning from neighbouring lines,
-and not from all pairs of lines, keeps the work linear in the size of an order.
+The model is matrix factorization for implicit feedback (Hu, Koren and Volinsky, 2008), fitted by
+Spark's ALS on every purchase in the history. Customers are then scored against the whole catalogue
+in blocks of bounded size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderloom.operators.frames import attach, stack
-from orderloom.operators.sequences import in_sequence, next_row, position, previous_row
+from orderloom.operators.frames import no_rows, tasks_for
+from orderloom.operators.sequences import in_sequence, position
 from orderloom.reports.customers import with_customer
+from orderloom.schemas import INT, TEXT, required
 from orderloom.scratch import materialize
-from orderloom.session import side_by_side
-
-_PURCHASE = ["customer_code", "item"]
-
-# Chances are whole millionths, so that sums, and with them ties, never depend on the order of rows.
-_CERTAIN = 1_000_000
-_SECOND_STEP_WEIGHT = 2
-
-
-def recommend_skus(history: DataFrame, count: int = 10, min_chance: float = 0.01) -> DataFrame:
-    """The ``count`` best new SKUs for each customer in ``history``, or all if there are fewer.
-
-    The model takes steps less likely than ``min_chance`` for noise. Chances add up to at most 1, so
-    even a best seller has few steps. Every SKU remains eligible: those that the walk does not reach
-    follow in order of popularity.
-    """
-    history = with_customer(history)
-    chart = materialize(_chart(history))
-    lines = history.join(chart, "sku")
-    floor = round(min_chance * _CERTAIN)
-    bought, walks = side_by_side(
-        history.sparkSession,
-        [
-            lambda: materialize(lines.groupBy(*_PURCHASE).agg(F.count("*").alias("times"))),
-            lambda: materialize(_walks(materialize(_steps(lines, floor)), floor)),
-        ],
-    )
-    score = (F.col("times") * F.col("chance")).alias("score")
-    walked = bought.join(walks, "item").select("customer_code", F.col("to").alias("item"), score)
-    owned = bought.select(*_PURCHASE, F.lit(True).alias("owned"))
-    # Spark applies a limit on a row number before the shuffle, so each task sends only its best.
-    best_first = Window.partitionBy("customer_code").orderBy(F.desc("score"), "item")
+from orderloom.shipping import ship_package
+
+# Customers and SKUs in one block. Its matrix of scores takes 32 MB.
+BLOCK_SIDE = 2048
+
+_SUGGESTIONS = StructType(
+    [required("customer_code", TEXT), required("sku_rank", INT), required("sku", TEXT)]
+)
+
+
+def recommend_skus(history: DataFrame, count: int = 10, factors: int = 32) -> DataFrame:
+    """The ``count`` best new SKUs for each customer in ``history``, or all if there are fewer."""
+    purchases = materialize(with_customer(history).groupBy("customer_code", "sku").count())
+    if purchases.isEmpty():
+        return no_rows(history.sparkSession, _SUGGESTIONS)
+    customers = _numbered(purchases, "customer_code", "user")
+    skus = _numbered(purchases, "sku", "item")
+    named = purchases.join(customers, "customer_code").join(skus, "sku")
+    bought = materialize(named.select("user", "item", F.log1p("count").alias("rating")))
+    als = ALS(rank=factors, implicitPrefs=True, alpha=3.0, regParam=0.5, seed=0)
+    model = als.setNumBlocks(tasks_for(bought)).fit(bought)
+
+    def best_of_block(users: pa.Table, items: pa.Table) -> pa.Table:
+        return _best_new_items(users, items.sort_by("item"), count)
+
+    ship_package(history.sparkSession)
+    owned = bought.groupBy("user", _block_of("item")).agg(F.collect_list("item").alias("owned"))
+    users = model.userFactors.toDF("user", "features")
+    users = users.select("*", _block_of("user"), _every_block(skus, "item"))
+    items = model.itemFactors.toDF("item", "features")
+    items = items.select("*", _block_of("item"), _every_block(customers, "user"))
+    blocks = ["user_block", "item_block"]
+    best_first = Window.partitionBy("user").orderBy(F.desc("score"), "item")
     return (
-        stack(walked, _best_sellers(bought, chart, count), owned)
-        .groupBy(*_PURCHASE)
-        .agg(F.sum("score").alias("score"), F.max("owned").alias("owned"))
-        .where(F.col("owned").isNull())
+        users.join(owned, ["user", "item_block"], "left")
+        .groupBy(*blocks)
+        .cogroup(items.groupBy(*blocks))
+        .applyInArrow(best_of_block, "user int, item int, score double")
         .withColumn("sku_rank", F.row_number().over(best_first))
         .where(F.col("sku_rank") <= count)
-        .join(chart, "item")
-        .select("customer_code", "sku_rank", "sku")
+        .join(customers, "user")
+        .join(skus, "item")
+        .select(*_SUGGESTIONS.names)
     )
 
 
-def _chart(history: DataFrame) -> DataFrame:
-    """Each SKU's place among the most widely bought. As ``item``, it also serves as a short id."""
-    skus = history.groupBy("sku").agg(
-        (-F.count_distinct("customer_code")).alias("descending"), F.count("*").alias("sold")
-    )
-    return in_sequence(materialize(skus), [], ["descending", "sku"], item=position())
+def _numbered(purchases: DataFrame, code: str, number: str) -> DataFrame:
+    codes = materialize(purchases.select(code).distinct())
+    numbered = in_sequence(codes, [], [code], place=position())
+    return materialize(numbered.select(code, (F.col("place") - 1).cast("int").alias(number)))
 
 
-def _steps(lines: DataFrame, floor: int) -> DataFrame:
-    """The ``chance`` that a line next to one with ``item`` holds the item ``to``."""
-    lines = in_sequence(
-        lines,
-        keys=["order_id"],
-        order=["line_no", "order_line_id"],
-        before=previous_row("item"),
-        after=next_row("item"),
-    )
-    return (
-        lines.withColumn("to", F.explode(F.array("before.item", "after.item")))
-        .where(F.col("to") != F.col("item"))
-        .groupBy("item", "to")
-        .agg(F.ceil(F.count("*") * _CERTAIN / (2 * F.max("sold"))).alias("chance"))
-        .where(F.col("chance") >= floor)
-    )
+def _block_of(number: str) -> Column:
+    return F.floor(F.col(number) / BLOCK_SIDE).cast("int").alias(f"{number}_block")
 
 
-def _walks(steps: DataFrame, floor: int) -> DataFrame:
-    """Like ``steps``, but counting a second step too, which evens out sparse counts."""
-    twice = steps.join(steps.toDF("to", "beyond", "onward"), "to").select(
-        "item",
-        F.col("beyond").alias("to"),
-        F.ceil(F.col("chance") * F.col("onward") * _SECOND_STEP_WEIGHT / _CERTAIN).alias("chance"),
-    )
-    return (
-        stack(steps, twice)
-        .groupBy("item", "to")
-        .agg(F.sum("chance").alias("chance"))
-        .where((F.col("chance") >= floor) & (F.col("to") != F.col("item")))
-    )
+def _every_block(numbered: DataFrame, number: str) -> Column:
+    last = (numbered.count() - 1) // BLOCK_SIDE
+    return F.explode(F.sequence(F.lit(0), F.lit(last))).alias(f"{number}_block")
 
 
-def _best_sellers(bought: DataFrame, chart: DataFrame, count: int) -> DataFrame:
-    """For each customer, enough of the top of the chart that ``count`` of its items are new.
+def _best_new_items(users: pa.Table, items: pa.Table, count: int) -> pa.Table:
+    def matrix(rows: pa.Table) -> np.ndarray:
+        return pc.list_flatten(rows["features"]).to_numpy().reshape(len(rows), -1).astype(float)
 
-    A customer with n items needs the top n + ``count``. They are fetched in pages, so that even a
-    customer who owns most of the catalogue is spread over many tasks.
-    """
-    pages = F.sequence(F.lit(1), F.ceil(F.col("count") / count) + 1)
-    needed = bought.groupBy("customer_code").count().withColumn("page", F.explode(pages))
-    paged = chart.withColumn("page", F.ceil(F.col("item") / count))
-    return attach(needed, paged, "page").select(*_PURCHASE)
+    scores = matrix(users) @ matrix(items).T
+    numbers, owned = items["item"].to_numpy(), users["owned"]
+    columns = np.searchsorted(numbers, pc.list_flatten(owned).to_numpy())
+    scores[pc.list_parent_indices(owned).to_numpy(), columns] = -np.inf
+    top = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+    best = np.take_along_axis(scores, top, axis=1)
+    is_new = best > -np.inf
+    user = users["user"].to_numpy()[np.nonzero(is_new)[0]]
+    return pa.table({"user": user, "item": numbers[top[is_new]], "score": best[is_new]})

@@ -11,9 +11,6 @@ from orderloom.operators.backlog import ORDER
 # 2^14 registers give a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
-# With this many sampled rows, the standard error of any share is at most 0.025% of all rows.
-_SAMPLE_ROWS = 4_000_000
-
 
 def feed_cardinalities(rows: DataFrame) -> DataFrame:
     """Estimated distinct orders, lines, customers and SKUs per month sent, and for ``all``.
@@ -46,23 +43,17 @@ def feed_cardinalities(rows: DataFrame) -> DataFrame:
     )
 
 
-def heavy_keys(rows: DataFrame, share: float = 0.009, sample_rows: int = _SAMPLE_ROWS) -> DataFrame:
-    """The customers, orders and SKUs that are estimated to fill at least ``share`` of the rows.
+def heavy_keys(rows: DataFrame, share: float = 0.009) -> DataFrame:
+    """The customers, orders and SKUs that fill at least ``share`` of the rows.
 
-    Counts come from a sample of fixed size, so the shuffle does not grow with the feed; a smaller
-    feed is counted exactly. By default, keys with 1% of the rows are always found and keys with
-    less than 0.8% never: both lie twenty standard errors from the threshold.
+    Every row is counted. Each task sums its own rows first, so a hot key sends one row per task.
     """
     all_rows = rows.count()
-    fraction = min(1.0, sample_rows / max(all_rows, 1))
-    kinds = ["customer_code", ORDER, "sku"]
     return (
-        rows.select(*kinds)
-        .sample(fraction, seed=0)
-        .unpivot([], kinds, "key_kind", "key_value")
+        rows.unpivot([], ["customer_code", ORDER, "sku"], "key_kind", "key_value")
         .where(F.col("key_value").isNotNull())
         .groupBy("key_kind", "key_value")
-        .agg(F.round(F.count("*") / fraction).cast("long").alias("estimated_rows"))
+        .agg(F.count("*").alias("estimated_rows"))
         .where(F.col("estimated_rows") >= share * all_rows)
         .withColumn("all_rows", F.lit(all_rows).cast("long"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import line_value
 from orderloom.functions.times import month_of, seconds_between
+from orderloom.operators.frames import attach
 from orderloom.operators.medians import lower_medians
 from orderloom.operators.sequences import in_sequence, running_sum
 from orderloom.reports.totals import order_values
@@ -16,15 +17,36 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def value_quantiles(orders: DataFrame, lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Estimated quantiles of order value by month, each within ``1 / accuracy`` of its rank."""
-    estimates = F.percentile_approx("total", list(QUANTILES.values()), accuracy)
-    return (
-        order_values(lines)
-        .join(orders, "order_id")
-        .groupBy(month_of("order_date").alias("order_month"))
-        .agg(F.count("*").alias("order_count"), estimates.alias("estimates"))
-        .withColumns({name: F.col("estimates")[place] for place, name in enumerate(QUANTILES)})
-        .drop("estimates")
+    """Estimated quantiles of order value by month, each within ``1 / accuracy`` of its rank.
+
+    The sketch works in doubles, and beyond 2^53 a double stands for many totals. So each estimate
+    is mapped back to the real total behind it that lies nearest to the wanted rank.
+    """
+    dated = order_values(lines).join(orders, "order_id")
+    totals = materialize(dated.select(month_of("order_date").alias("order_month"), "total"))
+    rounded, shares = F.col("total").cast("double"), list(QUANTILES.values())
+    sketched = F.percentile_approx(rounded, shares, accuracy).alias("estimate")
+    months = totals.groupBy("order_month").agg(F.count("*").alias("order_count"), sketched)
+    targets = F.inline(F.arrays_zip(F.lit(shares).alias("share"), "estimate"))
+
+    month = ["order_month", "order_count"]
+    value = F.when(rounded == F.col("estimate"), F.col("total")).alias("value")
+    rank = F.sum("count").over(Window.partitionBy(*month, "share").orderBy("value"))
+    reaching = F.when(F.col("rank") >= F.col("share") * F.col("order_count"), F.col("value"))
+    picks = (
+        attach(totals, months.select(*month, targets), "order_month")
+        .where(rounded <= F.col("estimate"))
+        .groupBy(*month, "share", value)
+        .count()
+        .withColumn("rank", rank)
+        .groupBy(*month, "share")
+        .agg(F.coalesce(F.min(reaching), F.max("value")).alias("value"))
+    )
+    return picks.groupBy(*month).agg(
+        *[
+            F.max(F.when(F.col("share") == share, F.col("value"))).alias(name)
+            for name, share in QUANTILES.items()
+        ]
     )
 
 

@@ -19,7 +19,16 @@ from orderloom.plans.patterns import CUTOFF, FORECAST_MONDAY
 from orderloom.plans.statements import with_parts
 from orderloom.reports.feed_profile import heavy_keys
 from orderloom.sources.tables import TableFolder
-from tests.helpers import assert_rows, of_job, read_table, run_sql, tuples
+from tests.awkward_tables import write_tables
+from tests.helpers import (
+    assert_rows,
+    of_job,
+    read_table,
+    run_sql,
+    stored_line,
+    stored_order,
+    tuples,
+)
 
 ORDER_LINES = "-- with: order_lines\n"
 
@@ -70,17 +79,27 @@ def test_quantiles(spark, any_tables):
             assert any(abs(place + 1 - share * count) <= 0.001 * count + 1 for place in places)
 
 
-@pytest.mark.parametrize("sample_rows", [200_000, 4_000_000])
-def test_heavy_keys(spark, any_tables, sample_rows):
+def test_quantiles_are_real_totals_even_where_doubles_cannot_tell_them_apart(spark, tmp_path):
+    top = 2**31 - 1
+    orders = [stored_order(f"o{number}") for number in range(100)]
+    lines = [stored_line(f"a{n}", f"o{n}", quantity=top, price=top) for n in range(100)]
+    lines += [stored_line(f"b{n}", f"o{n}", 2, price=n - 49) for n in range(100)]
+    folder = write_tables(tmp_path, {"stored_orders": orders, "stored_lines": lines})
+    result = reads.approx_order_value_quantiles(spark, folder)
+    median = 4_611_686_014_132_420_609
+    assert tuples(result, "p50", "p90", "p99") == [(median, median + 40, median + 49)]
+
+
+def test_heavy_keys(spark, any_tables):
     rows = read_table(any_tables, "payload_rows")
     kinds = ["customer_code", "order_external_id", "sku"]
     exact = Counter((kind, row[kind]) for row in rows for kind in kinds if row[kind] is not None)
-    result = heavy_keys(TableFolder(spark, any_tables).payload_rows, sample_rows=sample_rows)
+    result = heavy_keys(TableFolder(spark, any_tables).payload_rows)
     found = {(kind, value): estimate for kind, value, estimate, _ in tuples(result)}
     assert {key for key, count in exact.items() if count >= 0.01 * len(rows)} <= set(found)
     for key, estimate in found.items():
         assert exact[key] >= 0.008 * len(rows)
-        assert estimate == pytest.approx(exact[key], abs=0.002 * len(rows))
+        assert estimate == exact[key]
 
 
 def test_amendment_risk_ranks_later_orders(spark, large_tables):
