@@ -2,15 +2,16 @@
 
 Sets grow level by level, as in Apriori: only frequent SKUs form pairs, and only frequent pairs form
 triples. That alone would not survive one order that lists the whole catalogue. But a frequent set
-lies in ``min_baskets`` baskets, so any fewer than that cannot make a set frequent by themselves.
-The very largest baskets therefore propose no sets; they are only asked about those of the others.
+lies in ``min_baskets`` baskets, and the smallest of them suffices to propose it. So no SKU proposes
+anything in its ``min_baskets - 1`` largest baskets, which are only asked about the sets of others.
+However many giant baskets there are, they pair up only SKUs that ``min_baskets`` of them share.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.mining.blocks import BLOCK_ROWS, in_every_block, in_one_block
@@ -29,29 +30,26 @@ def frequent_sets(
     """
     items = materialize(lines.select("order_id", "sku").distinct())
     sizes = materialize(items.groupBy("order_id").agg(F.count("*").alias("size")))
-    largest = sizes.where(F.col("size") > large_basket).orderBy(F.desc("size"), "order_id")
-    is_aside = F.col("order_id").isin([row.order_id for row in largest.take(min_baskets - 1)])
-
-    skus = materialize(
-        items.groupBy("sku")
-        .agg(
-            F.count("*").alias("baskets"),
-            F.collect_set(F.when(is_aside, F.col("order_id"))).alias("aside"),
-        )
-        .where(F.col("baskets") >= min_baskets)
-    )
-    proposing = materialize(
-        attach(items.where(~is_aside), skus, "sku", "left_semi").join(sizes, "order_id")
-    )
-
-    pair_rows = _extended(proposing, [], "sku", _MEMBERS[:2])
-    pairs = materialize(_frequent(pair_rows, skus, _MEMBERS[:2], min_baskets))
+    skus = items.groupBy("sku").agg(F.count("*").alias("baskets"))
+    skus = materialize(skus.where(F.col("baskets") >= min_baskets))
+    items = materialize(items.join(skus, "sku", "left_semi").join(sizes, "order_id"))
+
+    place = F.row_number().over(Window.partitionBy("sku").orderBy(F.desc("size"), "order_id"))
+    large = items.where(F.col("size") > large_basket).withColumn("place", place)
+    aside = materialize(large.where(F.col("place") < min_baskets).select("sku", "order_id"))
+    lists = aside.groupBy("sku").agg(F.collect_list("order_id").alias("aside"))
+    skus = skus.join(lists, "sku", "left").withColumn("aside", F.coalesce("aside", F.array()))
+    frequent = partial(_frequent, items, materialize(skus), min_baskets)
+
+    proposing = items.join(aside, ["order_id", "sku"], "left_anti")
+    pair_rows = materialize(_extended(proposing, [], "sku", _MEMBERS[:2]))
+    pairs = materialize(frequent(pair_rows, _MEMBERS[:2]))
     kept_rows = materialize(pair_rows.join(pairs, _MEMBERS[:2], "left_semi"))
     closing = pairs.select(*_MEMBERS[:2]).toDF(*_MEMBERS[1:])
     triple_rows = _extended(kept_rows, ["sku_a"], "sku_b", _MEMBERS[1:]).join(
         closing, _MEMBERS[1:], "left_semi"
     )
-    triples = _frequent(triple_rows, skus, _MEMBERS, min_baskets)
+    triples = frequent(triple_rows, _MEMBERS)
 
     scale = F.pow(F.lit(sizes.count()), F.when(F.col("sku_c").isNull(), 1).otherwise(2))
     lift = (F.col("baskets") * scale / F.col("product")).alias("lift")
@@ -66,18 +64,28 @@ def _extended(rows: DataFrame, stem: list[str], last: str, ends: list[str]) -> D
     return joined.where(F.col(ends[0]) < F.col(ends[1])).drop("block")
 
 
-def _frequent(rows: DataFrame, skus: DataFrame, members: list[str], min_baskets: int) -> DataFrame:
-    """Count each proposed set, also in the baskets set aside, and keep the frequent ones.
+def _frequent(
+    items: DataFrame, skus: DataFrame, min_baskets: int, rows: DataFrame, members: list[str]
+) -> DataFrame:
+    """Count each proposed set, also where a member is set aside, and keep the frequent ones.
 
     ``product`` is that of the members' own basket counts.
     """
-    most_aside = skus.agg(F.max(F.size("aside"))).scalar()
+    most_aside = len(members) * skus.agg(F.max(F.size("aside"))).scalar()
     sets = rows.groupBy(*members).count().where(F.col("count") + most_aside >= min_baskets)
     for member in members:
         facts = F.struct("baskets", "aside").alias(f"of_{member}")
         sets = attach(sets, skus.select(F.col("sku").alias(member), facts), member)
     facts = [F.col(f"of_{member}") for member in members]
-    baskets = F.col("count") + F.size(reduce(F.array_intersect, [f["aside"] for f in facts]))
-    product = reduce(lambda result, f: result * f["baskets"], facts, F.lit(1.0))
-    counted = sets.select(*members, baskets.alias("baskets"), product.alias("product"))
+    aside = reduce(F.array_union, [f["aside"] for f in facts]).alias("aside")
+    product = reduce(lambda result, f: result * f["baskets"], facts, F.lit(1.0)).alias("product")
+    sets = sets.select(*members, product, "count", aside)
+    sets = materialize(sets.where(F.col("count") + F.size("aside") >= min_baskets))
+
+    asked = sets.select(*members, "product", F.explode("aside").alias("order_id"))
+    for member in members:
+        holders = items.select("order_id", F.col("sku").alias(member))
+        asked = asked.join(holders, ["order_id", member], "left_semi")
+    found = stack(sets, asked.withColumn("count", F.lit(1)))
+    counted = found.groupBy(*members, "product").agg(F.sum("count").alias("baskets"))
     return counted.where(F.col("baskets") >= min_baskets)

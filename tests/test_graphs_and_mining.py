@@ -7,11 +7,11 @@ from random import Random
 
 import pytest
 
-from orderloom.mining import blocks
+from orderloom.mining import baskets, blocks
 from orderloom.mining.baskets import frequent_sets
 from orderloom.mining.similar_ranges import similar_ranges
 from orderloom.operators.graphs import component_roots, follow_to_end
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, settings
 
 
 @pytest.fixture
@@ -68,3 +68,20 @@ def test_setting_baskets_aside_loses_no_set(spark, random_sets, min_baskets, lar
     expected = [(*members, count) for members, count in counts.items() if count >= min_baskets]
     lines = frame(spark, rows * 2, "order_id string, sku string")
     assert_rows(frequent_sets(lines, min_baskets, large_basket).drop("lift"), expected)
+
+
+def test_twenty_giant_baskets_are_not_paired_up(spark, monkeypatch):
+    giants = [(f"giant{g}", f"S{(20 * g + n) % 400}") for g in range(20) for n in range(180)]
+    small = [(f"small{n}", f"S{sku}") for n in range(0, 400, 2) for sku in (n, n + 1)]
+    proposed, extended = [], baskets._extended
+
+    def counted(*arguments):
+        proposed.append(extended(*arguments).count())
+        return extended(*arguments)
+
+    monkeypatch.setattr(baskets, "_extended", counted)
+    lines = frame(spark, giants + small, "order_id string, sku string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sets = frequent_sets(lines, min_baskets=10, large_basket=100).drop("lift")
+    assert_rows(sets, [(*sorted([f"S{n}", f"S{n + 1}"]), None, 10) for n in range(0, 400, 2)])
+    assert proposed == [200, 0]
