@@ -57,13 +57,7 @@ def matchable_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     Where an order repeats a number, that is the line with the smallest id.
     """
-    line = F.struct("order_line_id", "create_date", *LINE_VALUES)
-    return (
-        lines.join(orders.select("order_id", ORDER), "order_id")
-        .groupBy(*LINE)
-        .agg(F.min(line).alias("line"))
-        .select(*LINE, "line.*")
-    )
+    return _first_of_each_number(_named_lines(orders, lines))
 
 
 def detect_changes(backlog: Backlog, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -73,7 +67,7 @@ def detect_changes(backlog: Backlog, orders: DataFrame, lines: DataFrame) -> Dat
     stored line. Both are null where there is no such thing. ``is_final`` marks the last row of each
     line that is written at all; its values are the ones that the line ends with.
     """
-    stored = matchable_lines(orders, lines)
+    stored = _named_lines(orders, lines)
     return backlog.per_order(_compare, stored, also_hot=_huge_orders(orders, lines))
 
 
@@ -135,7 +129,17 @@ def change_sets(
     )
 
 
-def _compare(backlog: Backlog, stored: DataFrame) -> DataFrame:
+def _named_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    return lines.join(orders.select("order_id", ORDER), "order_id")
+
+
+def _first_of_each_number(lines: DataFrame) -> DataFrame:
+    line = F.struct("order_line_id", "create_date", *LINE_VALUES)
+    return lines.groupBy(*LINE).agg(F.min(line).alias("line")).select(*LINE, "line.*")
+
+
+def _compare(backlog: Backlog, lines: DataFrame) -> DataFrame:
+    stored = _first_of_each_number(lines)
     submitted = backlog.valid.select("batch_seq", "row_pos", *LINE, "order_date", *LINE_VALUES)
     identity = F.struct("order_line_id", "create_date").alias("identity")
     is_submitted = F.col("identity").isNull()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import moment, utc_now
+from orderloom.operators.changes import LINE_VALUES
 from orderloom.operators.frames import attach
 from orderloom.operators.skew import NONE_HOT, HotGroups, hot_groups, salted_join
 from orderloom.schemas import VERSIONS
@@ -88,8 +89,26 @@ def details_of_external_ids(
     all_versions: bool = False,
 ) -> DataFrame:
     """The details of a short list of the senders' own order ids, matched exactly."""
-    asked = orders.where(F.col("order_external_id").isin(list(external_ids)))
-    return order_details(asked, lines, versions, all_versions)
+    return order_details(*_narrowed(orders, lines, versions, external_ids), all_versions)
+
+
+def look_up_orders(
+    orders: DataFrame, lines: DataFrame, versions: DataFrame, external_ids: Iterable[str | None]
+) -> DataFrame:
+    """Each order of a short list once, with all its ``order_lines`` and ``versions`` as arrays.
+
+    Ids match exactly. Null and unknown ids, and orders without lines or versions, give no row.
+    """
+    orders, lines, versions = _narrowed(orders, lines, versions, external_ids)
+
+    def nested(rows: DataFrame, name: str, *fields: str) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(*fields)))
+        return rows.groupBy("order_id").agg(in_order.alias(name))
+
+    line_fields = ["line_no", "order_line_id", *LINE_VALUES, "create_date", "update_date"]
+    trails = nested(versions, "versions", "version_number", "version_date", "order_version_id")
+    with_lines = orders.join(nested(lines, "order_lines", *line_fields), "order_id")
+    return with_lines.join(trails, "order_id")
 
 
 def lookups_by_id(lookups: DataFrame) -> DataFrame:
@@ -117,6 +136,19 @@ def answer_lookups(
     return details.select("lookup_id", *DETAIL_COLUMNS)
 
 
+def _narrowed(
+    orders: DataFrame, lines: DataFrame, versions: DataFrame, external_ids: Iterable[str | None]
+) -> list[DataFrame]:
+    """Find the orders first, so that their internal ids can be pushed into the other scans."""
+    wanted = sorted(set(external_ids) - {None})
+    asked = orders.where(F.col("order_external_id").isin(wanted))
+    found = [order_id for (order_id,) in asked.select("order_id").take(len(wanted) + 1)]
+    if len(found) > len(wanted):
+        # External ids repeat in this store, so there is no telling how many orders match.
+        return [asked, *[rows.join(asked, "order_id", "left_semi") for rows in (lines, versions)]]
+    return [rows.where(F.col("order_id").isin(found)) for rows in (asked, lines, versions)]
+
+
 def _joined(
     orders: DataFrame,
     lines: DataFrame,
@@ -131,7 +163,9 @@ def _joined(
         headers = salted_join(orders, trails, "order_id", repeated, long_trails)
     else:
         long_trails = NONE_HOT
-        headers = attach(orders, latest_versions(versions), "order_id")
+        # A plain join reuses the aggregation's shuffle, but could not split a repeated order.
+        last = latest_versions(versions)
+        headers = attach(orders, last, "order_id") if repeated else orders.join(last, "order_id")
     huge = hot_groups(lines, "order_id")
     details = salted_join(lines, headers, "order_id", huge, repeated | long_trails)
     return details.withColumnsRenamed(_QUALIFIED_NAMES)

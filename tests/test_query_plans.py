@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from orderloom import details_of_order, order_store
+from orderloom import details_of_external_ids, details_of_order, look_up_orders, order_store
 from orderloom.plans import backlog, quality, reads, rules, scans
 from orderloom.scratch import materialize
 from orderloom.sources.tables import TableFolder
-from tests.helpers import final_plan, settings
+from tests.helpers import final_plan, planned, settings
 
 
 @pytest.fixture(autouse=True)
@@ -26,7 +26,7 @@ def full_plan_text(spark):
         backlog.order_change_sets,
         quality.version_import_lineage,
         quality.import_health_daily,
-        scans.csv_order_scan,
+        scans.csv_parse_rejects,
         scans.csv_free_form_dates,
         scans.json_order_scan,
     ],
@@ -35,6 +35,12 @@ def test_no_nested_loops_and_no_python(spark, sample_tables, job):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", final_plan(job(spark, sample_tables)))
 
 
+def test_files_are_fetched_by_python_but_parsed_without_it_and_without_joins(spark, sample_tables):
+    above, _ = final_plan(scans.csv_order_scan(spark, sample_tables)).split("MapInArrow")
+    assert "regexp_extract_all" in above
+    assert not re.search("Join|Cartesian|Python|Arrow", above)
+
+
 def test_totals_push_the_range_down_and_read_only_what_they_need(spark, sample_tables):
     plan = final_plan(reads.customer_totals(spark, sample_tables))
     assert "GreaterThanOrEqual(order_date,2024-03-01)" in plan
@@ -66,8 +72,41 @@ def test_the_feed_is_shuffled_once_on_its_way_to_new_versions(spark, sample_tabl
     plan = final_plan(backlog.next_order_version(spark, sample_tables))
     shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*)\), [A-Z]", plan)
     assert not [keys for keys in shuffle_keys if "batch_seq" in keys]
-    # The one shuffle by line number picks among the stored lines.
-    assert len([keys for keys in shuffle_keys if "line_no" in keys]) == 1
+    assert not [keys for keys in shuffle_keys if "line_no" in keys]
+
+
+@pytest.mark.parametrize(
+    ("job", "shuffles"),
+    [
+        (reads.order_details_latest, 3),
+        (backlog.line_change_detection, 4),
+        (backlog.next_order_version, 8),
+    ],
+)
+def test_shuffles_without_broadcasts(spark, sample_tables, job, shuffles):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = planned(job(spark, sample_tables))
+    assert plan.count("Exchange hashpartitioning") == shuffles
+    assert plan.count("payload_rows.parquet") <= 1
+
+
+@pytest.mark.parametrize("look_up", [details_of_external_ids, look_up_orders])
+def test_a_lookup_by_external_id_pushes_the_order_id_into_all_scans(spark, sample_tables, look_up):
+    data = TableFolder(spark, sample_tables)
+    order = data.orders.first()
+    plan = planned(look_up(*data.order_tables, [order.order_external_id, "unknown"]))
+    assert plan.count(f"EqualTo(order_id,{order.order_id})") == plan.count("FileScan") == 3
+
+
+def test_eight_commits_leave_one_anti_join_and_pushed_filters(spark, sample_tables, store):
+    data, tables = TableFolder(spark, sample_tables), order_store(spark, store)
+    tables.adopt(data.store_paths)
+    for number in range(1, 9):
+        latest = tables.commit({"lines": data.lines.where(f"line_no = {number}")})
+    plan = planned(latest["lines"].where("order_id = 'wanted'"))
+    assert plan.count("LeftAnti") == 1
+    assert plan.count("EqualTo(order_id,wanted)") == plan.count("FileScan") == 3
+    assert latest["lines"].count() == data.lines.count()
 
 
 def test_fetching_a_few_orders_shuffles_only_their_lines(spark, large_tables, store):
