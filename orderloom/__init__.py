@@ -8,17 +8,20 @@ from orderloom.reports.details import (
     dated_within,
     details_of_external_ids,
     details_of_order,
+    look_up_orders,
     order_details,
 )
 from orderloom.reports.totals import customer_totals
 from orderloom.session import build_session
 from orderloom.store.json_export import export_json
 from orderloom.store.order_store import order_store, order_tables
+from orderloom.store.upkeep import archive_settled_orders, repair_repeated_lines
 from orderloom.streaming.imports import watch_folder, watch_posts
 
 __all__ = [
     "ImportOptions",
     "OversizeFileError",
+    "archive_settled_orders",
     "build_session",
     "customer_totals",
     "dated_within",
@@ -31,10 +34,12 @@ __all__ = [
     "import_file",
     "import_folder",
     "import_posts",
+    "look_up_orders",
     "order_details",
     "order_store",
     "order_tables",
     "post_responses",
+    "repair_repeated_lines",
     "watch_folder",
     "watch_posts",
 ]

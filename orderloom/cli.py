@@ -9,12 +9,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.functions.times import utc_now
 from orderloom.ingest.feeds import import_posts, post_responses
 from orderloom.ingest.files import OversizeFileError, import_file, import_folder
 from orderloom.ingest.options import ImportOptions
 from orderloom.locations import Location
 from orderloom.operators.validation import HOME_CURRENCY
 from orderloom.plans.catalog import all_jobs
+from orderloom.plans.rehearsal import CLOCK_SETTING
 from orderloom.reports import details
 from orderloom.reports.totals import customer_totals
 from orderloom.schemas import API_POSTS, AUDIT_COUNTS
@@ -25,6 +27,7 @@ from orderloom.store.commits import CommitConflict
 from orderloom.store.json_export import export_json
 from orderloom.store.order_store import order_store, order_tables
 from orderloom.store.table_set import TableSet
+from orderloom.store.upkeep import archive_settled_orders, repair_repeated_lines
 from orderloom.streaming.imports import watch_folder
 from orderloom.streaming.sink import AVAILABLE_NOW
 
@@ -37,7 +40,8 @@ _USER_ERRORS = (OversizeFileError, CommitConflict, FileExistsError, FileNotFound
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     args = _parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session(args.master)
+    settings = {"spark.checkpoint.dir": args.scratch} if args.scratch else {}
+    spark = SparkSession.getActiveSession() or build_session(args.master, settings)
     with workspace(spark):
         try:
             if args.output and Location(spark, args.output).exists():
@@ -63,6 +67,18 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     _existing_store(spark, args).compact()
 
 
+def _repair_lines(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Set aside the lines that repeat a number within their order."""
+    _existing_store(spark, args)
+    return repair_repeated_lines(spark, args.store)
+
+
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Move long-untouched orders to an archive store."""
+    _existing_store(spark, args)
+    archive_settled_orders(spark, args.store, args.archive, args.before)
+
+
 def _import_folder(spark: SparkSession, args: Arguments) -> DataFrame:
     """Import the CSV files of a folder in name order."""
     audits = import_folder(spark, args.folder, args.store, _options(args), args.run_id).audits
@@ -105,9 +121,17 @@ def _orders(spark: SparkSession, args: Arguments) -> DataFrame:
     return details.order_details(orders, *others, args.all_versions)
 
 
+def _look_up(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show a few orders by their external ids, each with its lines and versions."""
+    tables = order_tables(_existing_store(spark, args).snapshot())
+    return details.look_up_orders(*tables, args.external_ids)
+
+
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made job over a folder of tables."""
-    return all_jobs()[args.job](spark, args.tables)
+    session = spark.newSession()
+    session.conf.set(CLOCK_SETTING, (args.clock or utc_now()).isoformat())
+    return all_jobs()[args.job](session, args.tables)
 
 
 def _existing_store(spark: SparkSession, args: Arguments) -> TableSet:
@@ -129,6 +153,7 @@ def _options(args: Arguments) -> ImportOptions:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
     parser.add_argument("--master", help="Spark master URL; not needed under spark-submit")
+    parser.add_argument("--scratch", help="folder for intermediate tables (spark.checkpoint.dir)")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Command, *paths: str) -> argparse.ArgumentParser:
@@ -141,6 +166,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add("adopt", _adopt, "tables", "store")
     add("compact", _compact, "store")
+    add("repair-lines", _repair_lines, "store")
+    archive = add("archive", _archive, "store", "archive")
+    archive.add_argument("--before", type=datetime.fromisoformat, required=True)
+    add("look-up", _look_up, "store").add_argument("external_ids", nargs="+")
     folder = add("import-folder", _import_folder, "folder", "store")
     folder.add_argument("--run-id", help="name the run; giving the same name again resumes it")
     file = add("import-file", _import_file, "file", "store")
@@ -167,4 +196,5 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="one of: %(choices)s")
     run.add_argument("tables")
+    run.add_argument("--clock", type=datetime.fromisoformat, help="UTC time; by default, now")
     return parser

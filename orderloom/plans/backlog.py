@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.ingest.run import merge_into
+from orderloom.ingest.batches import archived_batches
+from orderloom.ingest.feeds import import_archive
+from orderloom.ingest.run import ImportRun
 from orderloom.operators.backlog import LINE, ORDER
 from orderloom.operators.changes import (
     LINE_VALUES,
@@ -17,8 +19,8 @@ from orderloom.operators.changes import (
 )
 from orderloom.operators.frames import attach, stack
 from orderloom.operators.history import line_history
-from orderloom.operators.merge import Merge, Stamp, batch_counts
-from orderloom.plans.rehearsal import CLOCK, Rehearsal
+from orderloom.operators.merge import Merge, batch_counts
+from orderloom.plans.rehearsal import Rehearsal
 from orderloom.reports.restatements import restated_totals, totals_as_known
 from orderloom.store.order_store import order_store
 
@@ -91,8 +93,10 @@ def append_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_returned_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store's id for each order that the batches write, as its sender would be told."""
-    return _merge(Rehearsal(spark, data_dir)).header_rows().select(ORDER, "order_id")
+    """Import the batches, and read from the store the id of each order that they wrote."""
+    data = Rehearsal(spark, data_dir)
+    receipt = import_archive(data.payload_rows, data.store, data.options)
+    return receipt.versions.select(ORDER, "order_id").distinct()
 
 
 def assign_keys_and_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +140,8 @@ def customer_totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge(data: Rehearsal) -> Merge:
-    return merge_into(order_store(data.spark, data.store).snapshot(), data.backlog, Stamp(CLOCK))
+    run = ImportRun(data.spark, data.store, data.options)
+    return run.merge(run.known, archived_batches(data.payload_rows))
 
 
 def _committed_with_orders(data: Rehearsal, merge: Merge, table: str, rows: DataFrame) -> DataFrame:

@@ -7,7 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans import backlog, imports, patterns, quality, reads, rules, scans, streams
+from orderloom.plans import (
+    backlog,
+    imports,
+    patterns,
+    quality,
+    reads,
+    rules,
+    scans,
+    streams,
+    upkeep,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -16,7 +26,7 @@ def all_jobs() -> dict[str, Job]:
     """Every public function that the job modules define."""
     return {
         name: function
-        for module in (imports, scans, rules, backlog, reads, quality, streams, patterns)
+        for module in (imports, upkeep, scans, rules, backlog, reads, quality, streams, patterns)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

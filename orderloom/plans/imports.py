@@ -24,7 +24,7 @@ from orderloom.ingest.run import ImportRun
 from orderloom.operators.backlog import ORDER
 from orderloom.operators.changes import current_lines
 from orderloom.operators.frames import no_rows, stack
-from orderloom.plans.rehearsal import OPTIONS, Rehearsal
+from orderloom.plans.rehearsal import Rehearsal
 from orderloom.reports.totals import order_summaries
 from orderloom.schemas import AUDIT_COUNTS
 from orderloom.session import side_by_side
@@ -36,10 +36,18 @@ from orderloom.store.order_store import control_totals, copy_store, order_store,
 def ingest_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the drop folder in name order, and list every line of the resulting store."""
     data = Rehearsal(spark, data_dir)
-    receipt = import_folder(spark, data.drop_folder, data.store, OPTIONS)
+    receipt = import_folder(spark, data.drop_folder, data.store, data.options)
     return current_lines(*order_tables(receipt.snapshot)).drop("order_line_id", "order_id")
 
 
+def ingest_branch_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import files in mixed encodings and with free-form dates, and sum up each written order."""
+    data = Rehearsal(spark, data_dir)
+    options = replace(data.options, free_form_dates=True)
+    receipt = import_folder(spark, data.branch_folder, data.store, options)
+    return receipt.written_orders.withColumnRenamed("last_source", "last_file_name")
+
+
 def ingest_csv_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import only the largest file, and say what became of each of its records."""
     data = Rehearsal(spark, data_dir)
@@ -48,13 +56,13 @@ def ingest_csv_file(spark: SparkSession, data_dir: str) -> DataFrame:
     if largest is None:
         return no_rows(spark, RECORD_OUTCOMES)
     folder = data.archive.only(largest.file_name).restore(data.new_path("drop"))
-    return import_file(spark, posixpath.join(folder, largest.file_name), data.store, OPTIONS)
+    return import_file(spark, posixpath.join(folder, largest.file_name), data.store, data.options)
 
 
 def import_audit_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit table after a folder import: its earlier rows, and one more for each file."""
     data = Rehearsal(spark, data_dir)
-    audits = import_folder(spark, data.drop_folder, data.store, OPTIONS).snapshot["audits"]
+    audits = import_folder(spark, data.drop_folder, data.store, data.options).snapshot["audits"]
     return audits.select("import_id", "file_seq", "file_name", "processed_utc", *AUDIT_COUNTS)
 
 
@@ -63,7 +71,7 @@ def ingest_folder_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Rehearsal(spark, data_dir)
 
     def audited(run: int) -> DataFrame:
-        audits = import_folder(spark, data.drop_folder, data.store, OPTIONS).audits
+        audits = import_folder(spark, data.drop_folder, data.store, data.options).audits
         return audits.select(F.lit(run).alias("run"), "file_name", *AUDIT_COUNTS, "versions_added")
 
     return stack(audited(1), audited(2))
@@ -78,12 +86,12 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DropFolder(spark, data.drop_folder)
     files = number_files(folder.files())
     half = files.count() // 2
-    reached = file_batches(folder, files.where(F.col("file_seq") <= half + 1), OPTIONS)
-    stopped = ImportRun(spark, data.store, OPTIONS)
+    reached = file_batches(folder, files.where(F.col("file_seq") <= half + 1), data.options)
+    stopped = ImportRun(spark, data.store, data.options)
     stopped.apply(reached.where(F.col("batch_seq") <= half))
     stopped.stage(stopped.known, reached.where(F.col("batch_seq") > half))
 
-    resumed = import_folder(spark, data.drop_folder, data.store, OPTIONS, stopped.run_id)
+    resumed = import_folder(spark, data.drop_folder, data.store, data.options, stopped.run_id)
     return order_summaries(*order_tables(resumed.snapshot)).select(
         ORDER, "order_date", "line_count", "total", "version_rows", "version_number"
     )
@@ -93,7 +101,7 @@ def ingest_stop_on_oversize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the folder under the store's length limits, and say how far each file got."""
     data = Rehearsal(spark, data_dir)
     files = number_files(DropFolder(spark, data.drop_folder).files())
-    options = replace(OPTIONS, enforce_limits=True)
+    options = replace(data.options, enforce_limits=True)
     try:
         return file_outcomes(files, import_folder(spark, data.drop_folder, data.store, options))
     except OversizeFileError as stop:
@@ -103,13 +111,13 @@ def ingest_stop_on_oversize(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_json_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the logged posts, and list the orders that each request wrote."""
     data = Rehearsal(spark, data_dir)
-    return post_responses(import_posts(data.api_posts, data.store, OPTIONS))
+    return post_responses(import_posts(data.api_posts, data.store, data.options))
 
 
 def ingest_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty store from all archived batches, and sum up every order."""
     data = Rehearsal(spark, data_dir)
-    receipt = import_archive(data.payload_rows, data.new_path("store"), OPTIONS)
+    receipt = import_archive(data.payload_rows, data.new_path("store"), data.options)
     return order_summaries(*order_tables(receipt.snapshot)).select(
         ORDER, "order_id", "order_date", "version_number", "line_count", "total"
     )
@@ -119,7 +127,7 @@ def ingest_mixed_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply files and posts in the order they arrived, and trace each new version to its source."""
     data = Rehearsal(spark, data_dir)
     receipt = import_by_arrival(
-        data.drop_folder, data.api_posts, data.store, OPTIONS, data.archive.arrival_log()
+        data.drop_folder, data.api_posts, data.store, data.options, data.archive.arrival_log()
     )
     return receipt.versions.select(
         ORDER, "version_number", "channel", "source", "arrived_at", "lines_written"
@@ -138,8 +146,8 @@ def ingest_concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     side_by_side(
         spark,
         [
-            lambda: import_folder(spark, folder, store, OPTIONS),
-            lambda: import_posts(data.api_posts, store, OPTIONS),
+            lambda: import_folder(spark, folder, store, data.options),
+            lambda: import_posts(data.api_posts, store, data.options),
         ],
     )
     orders, lines, versions = order_tables(order_store(spark, store).snapshot())
@@ -166,7 +174,7 @@ def folder_to_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Rehearsal(spark, data_dir)
     report = data.new_path("totals")
     return import_and_report(
-        spark, data.drop_folder, data.store, report, start=date(2025, 1, 1), options=OPTIONS
+        spark, data.drop_folder, data.store, report, start=date(2025, 1, 1), options=data.options
     )
 
 

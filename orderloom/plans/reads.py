@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.plans.rehearsal import CLOCK, Rehearsal
+from orderloom.plans.rehearsal import Rehearsal
 from orderloom.reports import customers, details, feed_profile, orders, totals
 from orderloom.sources.tables import TableFolder
 from orderloom.store.json_export import export_json
@@ -19,16 +20,16 @@ def customer_totals(
     spark: SparkSession, data_dir: str, start: datetime = TOTALS_START, end: datetime | None = None
 ) -> DataFrame:
     """The main report: each customer's order value over a range of order dates."""
-    data = TableFolder(spark, data_dir)
-    return totals.customer_totals(data.orders, data.lines, start, end or CLOCK)
+    data = Rehearsal(spark, data_dir)
+    return totals.customer_totals(data.orders, data.lines, start, end or data.clock)
 
 
 def customer_totals_all_versions(
     spark: SparkSession, data_dir: str, start: datetime = TOTALS_START, end: datetime | None = None
 ) -> DataFrame:
     """The totals when each line counts once per version, and how far they overstate the truth."""
-    data = TableFolder(spark, data_dir)
-    return totals.totals_per_version(*data.order_tables, start, end or CLOCK)
+    data = Rehearsal(spark, data_dir)
+    return totals.totals_per_version(*data.order_tables, start, end or data.clock)
 
 
 def customer_totals_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +62,20 @@ def orders_by_external_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return details.answer_lookups(asked, *data.order_tables, all_versions=True)
 
 
+def order_lookup_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to the last logged request for three or more external ids, one row per order."""
+    data = TableFolder(spark, data_dir)
+    requests = data.order_lookups.where(F.size("external_ids") >= 3)
+    last = requests.orderBy(F.desc("lookup_id")).first()
+    return details.look_up_orders(*data.order_tables, last.external_ids if last else [])
+
+
 def orders_by_date_range(
     spark: SparkSession, data_dir: str, start: datetime = DETAILS_START, end: datetime | None = None
 ) -> DataFrame:
     """Every line against every version, for the orders dated within a range."""
-    data = TableFolder(spark, data_dir)
-    dated = details.dated_within(data.orders, start, end or CLOCK)
+    data = Rehearsal(spark, data_dir)
+    dated = details.dated_within(data.orders, start, end or data.clock)
     return details.order_details(dated, data.lines, data.versions, all_versions=True)
 
 

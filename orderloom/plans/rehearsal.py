@@ -10,19 +10,28 @@ from pyspark.sql import DataFrame
 from orderloom.ingest.options import ImportOptions
 from orderloom.operators.backlog import Backlog
 from orderloom.operators.changes import detect_changes, named_orders
-from orderloom.scratch import scratch_path
-from orderloom.sources.file_archive import FileArchive
+from orderloom.scratch import materialize, scratch_path
+from orderloom.sources.file_archive import FileArchive, restore_files
 from orderloom.sources.tables import TableFolder
 from orderloom.store.order_store import order_store
 
-# The jobs run at a fixed time, so that the same tables always give the same result.
+# Unless the session sets another, the jobs run at a fixed time, so that their results repeat.
+CLOCK_SETTING = "spark.orderloom.clock"
 CLOCK = datetime(2026, 1, 1)
-OPTIONS = ImportOptions(clock=CLOCK)
 
 
 class Rehearsal(TableFolder):
     """The tables, and places to work on them without changing them."""
 
+    @property
+    def clock(self) -> datetime:
+        """The UTC time that the jobs take for now."""
+        return datetime.fromisoformat(self.spark.conf.get(CLOCK_SETTING, CLOCK.isoformat()))
+
+    @property
+    def options(self) -> ImportOptions:
+        return ImportOptions(clock=self.clock)
+
     @property
     def archive(self) -> FileArchive:
         return FileArchive(self.drop_files)
@@ -32,10 +41,10 @@ class Rehearsal(TableFolder):
         """The archived batches, none of which the store has seen."""
         return Backlog(self.payload_rows)
 
-    @property
+    @cached_property
     def named_orders(self) -> DataFrame:
         """The stored orders that the backlog names."""
-        return named_orders(self.backlog, self.orders)
+        return materialize(named_orders(self.backlog, self.orders))
 
     @property
     def changes(self) -> DataFrame:
@@ -47,6 +56,11 @@ class Rehearsal(TableFolder):
         """A real folder that holds the archived files."""
         return self.archive.restore(self.new_path("drop"))
 
+    @cached_property
+    def branch_folder(self) -> str:
+        """A real folder that holds the branches' files, byte for byte."""
+        return restore_files(self.branch_files, "file_bytes", self.new_path("branches"))
+
     @cached_property
     def store(self) -> str:
         """A store that starts from the stored tables."""

@@ -26,6 +26,12 @@ def csv_order_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return bind_fields(folder.records(folder.files())).drop("submitted")
 
 
+def csv_encoded_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the branches' files, each file decoded as its byte-order mark says."""
+    folder = DropFolder(spark, Rehearsal(spark, data_dir).branch_folder)
+    return bind_fields(folder.records(folder.files()), "encoding").drop("submitted")
+
+
 def csv_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with typed fields, and the first field that does not convert."""
     records = Rehearsal(spark, data_dir).archive.records()

@@ -11,10 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.ingest.run import Receipt
 from orderloom.operators.backlog import ORDER
 from orderloom.operators.changes import current_lines
-from orderloom.plans.rehearsal import OPTIONS, Rehearsal
-from orderloom.reports.totals import order_values
+from orderloom.plans.rehearsal import Rehearsal
 from orderloom.sources.file_archive import FileArchive
 from orderloom.store.order_store import order_store, order_tables
 from orderloom.streaming.feed_quality import FeedQuality
@@ -33,7 +33,7 @@ def ingest_csv_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -
     for delivery in deliveries_by_time(data.drop_files, "arrived_at", deliveries):
         FileArchive(delivery).restore(folder)
         watch_folder(
-            spark, folder, data.store, OPTIONS, arrival_log=data.archive.arrival_log()
+            spark, folder, data.store, data.options, arrival_log=data.archive.arrival_log()
         ).awaitTermination()
     tables = order_tables(order_store(spark, data.store).snapshot())
     return current_lines(*tables).drop("order_line_id", "order_id")
@@ -42,25 +42,12 @@ def ingest_csv_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -
 def ingest_json_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Apply posts as they come in, and sum up each order that they wrote."""
     data = Rehearsal(spark, data_dir)
-    start = partial(watch_posts, store=data.store, options=OPTIONS)
+    start = partial(watch_posts, store=data.store, options=data.options)
     replay(deliveries_by_time(data.api_posts, "received_at", deliveries), start)
 
-    orders, lines, versions = order_tables(order_store(spark, data.store).snapshot())
-    added = (
-        versions.where(F.col("run_id") == POST_STREAM)
-        .groupBy("order_id")
-        .agg(
-            F.max("version_number").alias("version_number"),
-            F.count("*").alias("versions_added"),
-            F.max_by(F.col("source").cast("long"), "version_number").alias("last_request_id"),
-        )
-    )
-    return (
-        orders.select("order_id", ORDER, "order_date")
-        .join(added, "order_id")
-        .join(order_values(lines), "order_id")
-        .drop("order_id")
-    )
+    written = Receipt(POST_STREAM, order_store(spark, data.store).snapshot()).written_orders
+    renamed = written.withColumnRenamed("last_source", "last_request_id")
+    return renamed.withColumn("last_request_id", F.col("last_request_id").cast("long"))
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:

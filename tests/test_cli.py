@@ -37,6 +37,12 @@ def test_importing_and_reading_back(spark, drop, store, tmp_path):
     totals = exported(tmp_path, "totals", store, "--start", "2025-06-30")
     assert totals == [{"customerCode": "ACME", "total": 1250}]
 
+    assert exported(tmp_path, "repair-lines", store) == []
+    assert main(["archive", store, str(tmp_path / "archive"), "--before", "2999-01-01"]) == 0
+    assert orders() == []
+    [found] = exported(tmp_path, "look-up", tmp_path / "archive", "PO-1")
+    assert [len(found[name]) for name in ("orderLines", "versions")] == [1, 2]
+
 
 def test_failures_name_the_file(spark, drop, store, capsys):
     (drop / "long.csv").write_text(csv_text(line(sku="x" * 65)))
@@ -64,4 +70,6 @@ def test_an_adopted_store_reports_like_its_tables(spark, sample_tables, store, t
     assert main(["adopt", sample_tables, store]) == 0
     assert main(["compact", store]) == 0
     from_store = exported(tmp_path, "totals", store, "--start", "2024-03-01", "--end", "2026-01-01")
-    assert from_store == exported(tmp_path, "run", "customer_totals", sample_tables)
+    job = ["run", "customer_totals", sample_tables, "--clock"]
+    assert exported(tmp_path, *job, "2026-01-01") == from_store
+    assert exported(tmp_path, *job, "2024-06-01") != from_store

@@ -4,12 +4,14 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderloom.functions.free_form_dates import free_form_date
 from orderloom.plans.backlog import upsert_returned_ids
 from orderloom.plans.rehearsal import CLOCK
 from orderloom.schemas import PAYLOAD
 from tests import slow_importer as slow
-from tests.helpers import assert_rows, dicts, of_job, read_table, run_sql, tuples
+from tests.helpers import assert_rows, dicts, frame, of_job, read_table, run_sql, tuples
 from tests.slow_importer import SlowStore
 
 UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
@@ -47,6 +49,40 @@ def test_csv_scan(result, tables):
     assert_rows(result, scanned(tables))
 
 
+@of_job("csv_encoded_scan")
+def test_encoded_scan(result, tables):
+    expected = [
+        row | {"file_name": name, "encoding": encoding}
+        for name, encoding, text in slow.branch_texts(tables)
+        for row in slow.csv_fields(text)
+    ]
+    assert len({row["encoding"] for row in expected}) > 2
+    assert_rows(result, expected)
+
+
+@of_job("ingest_branch_folder")
+def test_branch_import(spark, result, tables, model):
+    files = {name: slow.csv_fields(text) for name, _, text in slow.branch_texts(tables)}
+    spellings = {(row["order_date"],) for rows in files.values() for row in rows}
+    text = F.col("text")
+    respelt = F.coalesce(free_form_date(text).cast("string"), text)
+    dates = dict(tuples(frame(spark, spellings, "text string").select(text, respelt.alias("iso"))))
+
+    def batch(name: str, rows: list[dict]) -> slow.Batch:
+        typed = [slow.typed(row | {"order_date": dates[row["order_date"]]}) for row in rows]
+        return slow.Batch("csv", name, CLOCK, slow.judged(typed))
+
+    sources = defaultdict(list)
+    for write in model.apply([batch(*file) for file in files.items()]).writes:
+        sources[write["order_external_id"]].append(write["source"])
+    expected = [
+        order | {"versions_added": len(names), "last_file_name": names[-1]}
+        for order in model.summaries()
+        if (names := sources[order["order_external_id"]])
+    ]
+    assert_rows(result, expected)
+
+
 @of_job("csv_parse_rejects")
 def test_csv_conversion(result, tables):
     assert_rows(result, map(slow.typed, scanned(tables)))
