@@ -38,7 +38,8 @@ class Ball:
         one_end = points[distances.argmax()]
         other_end = points[np.linalg.norm(points - one_end, axis=1).argmax()]
         halves = np.array_split(np.lexsort((ids, points @ (other_end - one_end))), 2)
-        return cls(centre, radius, tuple(cls.around(ids[h], points[h], leaf_points) for h in halves))
+        children = tuple(cls.around(ids[half], points[half], leaf_points) for half in halves)
+        return cls(centre, radius, children)
 
 
 class Search:

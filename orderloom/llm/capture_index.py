@@ -38,7 +38,10 @@ _ADDED = ("url_key", "position", "capture_no")
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # Host, port, path and query, without scheme, user, leading "www" and fragment.
-_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#:]*)(:\d+)?([^?#]*)\??([^#]*)"
+_URL = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?"
+    r"([^/?#:]*)(:\d+)?([^?#]*)\??([^#]*)"
+)
 
 
 def capture_histories(
@@ -168,7 +171,8 @@ def _range_starts(index: DataFrame) -> DataFrame:
     """Where each range starts, and the history that is open there. Ranges are bounded in number."""
     last = F.max_by(F.struct("url_key", "capture_no"), "rank")
     starts, position, open_key, open_count = [], 0, "", 0
-    for part, size, (key, number) in sorted(index.groupBy("part").agg(F.count("*"), last).collect()):
+    ranges = index.groupBy("part").agg(F.count("*"), last).collect()
+    for part, size, (key, number) in sorted(ranges):
         starts.append((part, position, open_key, open_count))
         position += size
         open_key, open_count = key, number + (open_count if key == open_key else 0)

@@ -140,9 +140,8 @@ def _assemble(
     template: ChatTemplate, roles: pa.Array, texts: pa.Array, bounds: np.ndarray
 ) -> tuple[pa.Array, pa.Array]:
     """The formatted text and the loss spans of the turns between each two bounds."""
-    start, separator, end = (
-        pa.repeat(marker, len(texts)) for marker in (template.start, template.separator, template.end)
-    )
+    markers = template.start, template.separator, template.end
+    start, separator, end = (pa.repeat(marker, len(texts)) for marker in markers)
     segments = [start, template.escaped(roles), separator, template.escaped(texts), end]
     sources = [raw_bytes(segment) for segment in segments]
     lengths = np.column_stack([np.diff(offsets) for _, offsets in sources])

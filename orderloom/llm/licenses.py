@@ -14,7 +14,6 @@ from functools import cache, lru_cache, partial
 from itertools import pairwise
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -41,7 +40,8 @@ class Notice:
     max_edits: int = 0
 
     def __post_init__(self) -> None:
-        if self.phrase.encode().translate(BY_PUNCTUATION).split() != self.phrase.encode().split(b" "):
+        spelt = self.phrase.encode()
+        if spelt.translate(BY_PUNCTUATION).split() != spelt.split(b" "):
             raise ValueError(f"Not lower-case words with single spaces: {self.phrase!r}")
         if not 0 <= self.max_edits < len(self.phrase) // 2:
             raise ValueError(f"{self.phrase!r} is too short for {self.max_edits} edits.")

@@ -42,9 +42,9 @@ def top_inner_products(
     """The ``k`` best of ``corpus`` for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both inputs have ``vec_id`` and an integer ``vector``. A query never finds its own id, and ties
-    go to the smaller id. A task holds one shard of about ``shard_rows`` vectors, as a ball tree, and
-    one block of about ``block_rows`` queries. Shards are searched in waves that grow eightfold, and
-    each wave starts from the kth scores of all before it, so it prunes more and returns little.
+    go to the smaller id. A task holds one shard of about ``shard_rows`` vectors, as a ball tree,
+    and one block of about ``block_rows`` queries. Shards are searched in waves that grow eightfold.
+    Each wave starts from the kth scores of all before it, so it prunes more and returns little.
 
     A row takes no part if its id or vector is null, a component is null, or its squared norm does
     not fit 64 bits. Shorter vectors are padded with zeros. A repeated id counts once, with its
@@ -101,7 +101,7 @@ def _each(numbers: range) -> Column:
 
 
 def _search(asked: pa.Table, stored: pa.Table, k: int) -> pa.Table:
-    """The results of one shard that beat each query's floor, which is in ``score`` and ``vec_id``."""
+    """The results of one shard that beat each query's floor, its ``score`` and ``vec_id``."""
     width = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (asked, stored))
     query_ids = asked["query_id"].to_numpy()
     floor_scores = asked["score"].fill_null(NO_SCORE).to_numpy()

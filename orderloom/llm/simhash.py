@@ -84,7 +84,8 @@ def _digests(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def _links(nodes: DataFrame, max_distance: int, crowded_from: int) -> DataFrame:
     """Verified links, enough to connect every two fingerprints within the distance."""
-    keyed = map_batches(nodes, partial(_keys, max_distance), "key long, node long, fingerprint long")
+    schema = "key long, node long, fingerprint long"
+    keyed = map_batches(nodes, partial(_keys, max_distance), schema)
     shared = materialize(keyed.groupBy("key").count().where(F.col("count") > 1))
     members = materialize(keyed.join(shared, "key"))
     is_crowded = F.col("count") >= crowded_from

@@ -6,9 +6,9 @@ _WORDS = r"""regexp_extract_all(
 
 NEAREST_EMBEDDINGS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
@@ -26,12 +26,12 @@ WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_WORDS} AS words, least(13, len(words)) AS width FROM benchmark),
 windows AS (
     SELECT item_id, width, unnest(list_transform(
-        range(1, len(words) - width + 2), i -> words[i : i + width - 1])) AS phrase
+        range(1, len(words) - width + 2), lambda i: words[i : i + width - 1])) AS phrase
     FROM items WHERE width > 0
 ), places AS (
     SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS place,
         unnest(list_transform(
-            range(1, len(words) - width + 2), i -> words[i : i + width - 1])) AS phrase
+            range(1, len(words) - width + 2), lambda i: words[i : i + width - 1])) AS phrase
     FROM docs JOIN (SELECT DISTINCT width FROM windows) ON width <= len(words)
 ), hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + width)) AS word
@@ -42,7 +42,8 @@ windows AS (
     FROM hits GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(item_count, 0) AS n_items,
-    sha256(coalesce(listed, '')) AS items_sha256, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+    sha256(coalesce(listed, '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM docs LEFT JOIN found USING (doc_id)
 """
 
@@ -51,7 +52,7 @@ BASE_LICENSE_NOTICES = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 places AS (
     SELECT doc_id, unnest(range(len(words))) AS word,
-        unnest(list_transform(range(1, len(words) + 1), i -> CASE
+        unnest(list_transform(range(1, len(words) + 1), lambda i: CASE
             WHEN words[i : i + 1] = ['cc', 'by'] THEN 'cc-by'
             WHEN words[i : i + 2] = ['general', 'public', 'license'] THEN 'gpl'
             WHEN words[i : i + 2] = ['all', 'rights', 'reserved'] THEN 'reserved' END)) AS label
