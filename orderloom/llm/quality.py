@@ -159,16 +159,21 @@ def _offers(
     settings: CoTraining,
     batches: Batches,
 ) -> Iterator[Columns]:
-    """One task's best candidates for each view and class."""
+    """One task's best candidates for each view and class.
+
+    A teacher offers no label of which its pupil is surer that it is wrong. Otherwise errors would
+    spread once the easy documents are used up.
+    """
     best: dict[tuple[str, int], pa.RecordBatch] = {}
     for batch in batches:
-        for teacher, logits in _logits(models, batch).items():
-            pupil = _PUPIL_OF[teacher]
+        logits = _logits(models, batch)
+        for teacher, pupil in _PUPIL_OF.items():
             is_new = ~np.isin(batch["doc_id"].to_numpy(), list(taught[pupil]))
-            for label, margins in enumerate((-logits, logits)):
+            for label, sign in enumerate((-1, 1)):
+                margins, doubts = sign * logits[teacher], -sign * logits[pupil]
                 rows = pa.record_batch(
                     {"margin": margins.round(9), "doc_id": batch["doc_id"], "view": batch[pupil]}
-                ).filter(is_new & (sigmoid(margins) >= settings.min_confidence))
+                ).filter(is_new & (margins > doubts) & (sigmoid(margins) >= settings.min_confidence))
                 rows = pa.concat_batches([best.get((pupil, label), rows[:0]), rows])
                 ranked = rows.sort_by([("margin", "descending"), ("doc_id", "ascending")])
                 best[pupil, label] = ranked[: settings.picks]
