@@ -1,8 +1,9 @@
 """A quality classifier by co-training (Blum and Mitchell, 1998).
 
 One classifier reads the text and another the page's metadata. In each exchange both go through all
-unlabelled documents, and each hands the other those of which it is surest as new examples. The two
-are then calibrated and combined on labels that neither was trained on.
+unlabelled documents, and each hands the other those of which it is surest as examples. These grow
+in number and are chosen afresh each time, so that an early mistake does not stay. The two are
+then calibrated and combined on labels that neither was trained on.
 """
 
 from __future__ import annotations
@@ -33,7 +34,11 @@ _RANKING_SALTS = 64
 
 @dataclass(frozen=True)
 class CoTraining:
-    """The settings. ``max_labelled`` and ``picks`` bound the examples that are fitted together."""
+    """The settings, which also bound the examples that are fitted together.
+
+    At most ``max_labelled`` labels are used. Each exchange passes on ``picks`` more pseudo-labels
+    for each view and class than the one before.
+    """
 
     fields: Sequence[str] = ("lang", "source")
     max_labelled: int = 20_000
@@ -99,13 +104,12 @@ def co_train(views: DataFrame, settings: CoTraining = CoTraining()) -> QualityMo
 
     unlabelled = views.where(F.col("label").isNull() & F.col("doc_id").isNotNull())
     taught: dict[str, dict[int, int]] = {view: {} for view in _PUPIL_OF}
-    for _ in range(settings.exchanges):
-        picks = _surest(unlabelled, models, taught, settings)
+    for exchange in range(1, settings.exchanges + 1):
+        picks = _surest(unlabelled, models, exchange * settings.picks, settings.min_confidence)
         for view in _PUPIL_OF:
             lesson = picks.filter(pc.field("pupil") == view).select(["doc_id", "label", "view"])
-            taught[view] |= zip(lesson["doc_id"].to_pylist(), lesson["label"].to_pylist())
-            examples[view] = pa.concat_tables([examples[view], lesson])
-            models[view] = _fit_view(view, examples[view])
+            taught[view] = dict(zip(lesson["doc_id"].to_pylist(), lesson["label"].to_pylist()))
+            models[view] = _fit_view(view, pa.concat_tables([examples[view], lesson]))
     return QualityModel(*_calibrate(models, sample.filter(held_back)), taught)
 
 
@@ -136,47 +140,35 @@ def _calibrate(
 
 
 def _surest(
-    unlabelled: DataFrame,
-    models: dict[str, LinearModel],
-    taught: dict[str, dict[int, int]],
-    settings: CoTraining,
+    unlabelled: DataFrame, models: dict[str, LinearModel], count: int, min_confidence: float
 ) -> pa.Table:
-    """For each view and class, the documents of which the other view is surest."""
+    """For each view and class, the ``count`` documents of which the other view is surest."""
     offers = map_stream(
         unlabelled,
-        partial(_offers, models, taught, settings),
+        partial(_offers, models, count, min_confidence),
         "pupil string, label int, margin double, doc_id long, view binary",
     ).withColumn("salt", F.xxhash64("doc_id") % _RANKING_SALTS)
     for group in (["pupil", "label", "salt"], ["pupil", "label"]):
         place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("margin"), "doc_id"))
-        offers = offers.withColumn("place", place).where(F.col("place") <= settings.picks)
+        offers = offers.withColumn("place", place).where(F.col("place") <= count)
     return offers.toArrow().sort_by("doc_id")
 
 
 def _offers(
-    models: dict[str, LinearModel],
-    taught: dict[str, dict[int, int]],
-    settings: CoTraining,
-    batches: Batches,
+    models: dict[str, LinearModel], count: int, min_confidence: float, batches: Batches
 ) -> Iterator[Columns]:
-    """One task's best candidates for each view and class.
-
-    A teacher offers no label of which its pupil is surer that it is wrong. Otherwise errors would
-    spread once the easy documents are used up.
-    """
+    """One task's best candidates for each view and class."""
     best: dict[tuple[str, int], pa.RecordBatch] = {}
     for batch in batches:
-        logits = _logits(models, batch)
-        for teacher, pupil in _PUPIL_OF.items():
-            is_new = ~np.isin(batch["doc_id"].to_numpy(), list(taught[pupil]))
-            for label, sign in enumerate((-1, 1)):
-                margins, doubts = sign * logits[teacher], -sign * logits[pupil]
+        for teacher, logits in _logits(models, batch).items():
+            pupil = _PUPIL_OF[teacher]
+            for label, margins in enumerate((-logits, logits)):
                 rows = pa.record_batch(
                     {"margin": margins.round(9), "doc_id": batch["doc_id"], "view": batch[pupil]}
-                ).filter(is_new & (margins > doubts) & (sigmoid(margins) >= settings.min_confidence))
+                ).filter(sigmoid(margins) >= min_confidence)
                 rows = pa.concat_batches([best.get((pupil, label), rows[:0]), rows])
                 ranked = rows.sort_by([("margin", "descending"), ("doc_id", "ascending")])
-                best[pupil, label] = ranked[: settings.picks]
+                best[pupil, label] = ranked[:count]
     for (pupil, label), rows in best.items():
         yield {"pupil": [pupil] * len(rows), "label": [label] * len(rows), **rows.to_pydict()}
 
