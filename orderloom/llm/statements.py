@@ -29,13 +29,15 @@ windows AS (
         range(1, len(words) - width + 2), lambda i: words[i : i + width - 1])) AS phrase
     FROM items WHERE width > 0
 ), places AS (
-    SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS place,
-        unnest(list_transform(
-            range(1, len(words) - width + 2), lambda i: words[i : i + width - 1])) AS phrase
-    FROM docs JOIN (SELECT DISTINCT width FROM windows) ON width <= len(words)
+    SELECT doc_id, place, list(word) OVER (in_text ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING) onward
+    FROM (SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM docs)
+    WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
+), phrases AS (
+    SELECT doc_id, place, width, onward[:width] AS phrase
+    FROM places JOIN (SELECT DISTINCT width FROM windows) ON width <= len(onward)
 ), hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + width)) AS word
-    FROM places JOIN windows USING (width, phrase)
+    FROM phrases JOIN windows USING (width, phrase)
 ), found AS (
     SELECT doc_id, count(DISTINCT word) AS hit, count(DISTINCT item) AS item_count,
         string_agg(DISTINCT item, ',' ORDER BY item) AS listed
@@ -51,12 +53,13 @@ FROM docs LEFT JOIN found USING (doc_id)
 BASE_LICENSE_NOTICES = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 places AS (
-    SELECT doc_id, unnest(range(len(words))) AS word,
-        unnest(list_transform(range(1, len(words) + 1), lambda i: CASE
-            WHEN words[i : i + 1] = ['cc', 'by'] THEN 'cc-by'
-            WHEN words[i : i + 2] = ['general', 'public', 'license'] THEN 'gpl'
-            WHEN words[i : i + 2] = ['all', 'rights', 'reserved'] THEN 'reserved' END)) AS label
-    FROM docs
+    SELECT doc_id, place AS word, CASE
+        WHEN [word, lead(word) OVER in_text] = ['cc', 'by'] THEN 'cc-by'
+        ELSE CASE [word, lead(word) OVER in_text, lead(word, 2) OVER in_text]
+            WHEN ['general', 'public', 'license'] THEN 'gpl'
+            WHEN ['all', 'rights', 'reserved'] THEN 'reserved' END END AS label
+    FROM (SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM docs)
+    WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
 ), found AS (
     SELECT doc_id, count(*) AS total, min(word) AS first_word, max(word) AS last_word,
         string_agg(DISTINCT label, ',' ORDER BY label) AS listed
