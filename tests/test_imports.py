@@ -188,3 +188,11 @@ def test_quarantine_keeps_what_was_submitted_once(spark, drop, store):
         held = quarantine(folder.records(folder.files()), requests, store)
     expected = [("a.csv", "parse_error", "BOLT, six ,1"), ("7", "parse_error", '{"sku":["~"]}')]
     assert_rows(held.select("source", "reason", "submitted"), expected)
+
+
+def test_quarantine_keeps_the_new_rejects_of_a_file_that_is_sent_again(spark, drop, store):
+    folder = DropFolder(spark, str(drop))
+    for rejected in (line(qty=0), line(currency="USD"), line(qty=0)):
+        (drop / "orders.csv").write_text(csv_text(rejected))
+        held = quarantine(folder.records(folder.files()), posts(spark, {}), store)
+    assert_rows(held.select("row_pos", "reason"), [(1, "bad_qty"), (1, "bad_currency")])
