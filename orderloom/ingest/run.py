@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +13,11 @@ from orderloom.functions.times import utc_now
 from orderloom.ingest.batches import CSV, JSON, Batches
 from orderloom.ingest.options import DEFAULT_OPTIONS, ImportOptions
 from orderloom.operators.backlog import ORDER, Backlog
-from orderloom.operators.frames import attach
+from orderloom.operators.frames import attach, stack
 from orderloom.operators.merge import Merge, Stamp, batch_counts
 from orderloom.reports.totals import order_values
 from orderloom.scratch import materialize
-from orderloom.store.order_store import REQUEST, order_store
+from orderloom.store.order_store import ORDER_TABLES, REQUEST, order_store
 from orderloom.store.table_set import Snapshot
 
 
@@ -77,6 +77,7 @@ class ImportRun:
         self.run_id = run_id or str(uuid.uuid4())
         self.known = self.store.snapshot()
         self.last_merge: Merge | None = None
+        self._attempt: tuple[Snapshot, Batches] | None = None
         self._is_named = bool(run_id)
         self._is_only_writer = True
 
@@ -107,10 +108,13 @@ class ImportRun:
     def stage(self, base: Snapshot, batches: Batches) -> Snapshot:
         """Write what the batches change in ``base``, without publishing it."""
         self._is_only_writer &= base.manifest == self.known.manifest
+        earlier, earlier_batches = self._attempt or (None, None)
+        self._attempt, is_retry = (base, batches), batches is earlier_batches
         if not self._is_only_writer:
             batches = self._still_pending(base, batches)
 
-        merge = self.last_merge = self.merge(base, batches)
+        merge = self._rebased(earlier, base, batches) if is_retry else self.merge(base, batches)
+        self.last_merge = merge
         sources = batches.sources.withColumn("run_id", F.lit(self.run_id))
         rows = {
             "orders": merge.header_rows(),
@@ -137,6 +141,28 @@ class ImportRun:
         lines, versions = base.covering("lines", named), base.matching("versions", named)
         return Merge.prepare(backlog, orders, lines, versions, stamp)
 
+    def _rebased(self, earlier: Snapshot, base: Snapshot, batches: Batches) -> Merge:
+        """After a conflict, compare again only the orders that the other writers have affected.
+
+        Those are the orders that they wrote, and those in any of our batches that they applied.
+        """
+        added = [base.added_since(earlier, name) for name in ORDER_TABLES]
+        if any(rows is None for rows in added):
+            return self.merge(base, batches)
+        written = base.matching("orders", stack(*[rows.select("order_id") for rows in added]))
+        taken = attach(self.last_merge.backlog.rows, batches.sources, "batch_seq", "left_anti")
+        affected = materialize(stack(written, taken).select(ORDER).distinct())
+        narrowed = replace(batches, rows=batches.rows.join(affected, ORDER, "left_semi"))
+        fresh, stale = self.merge(base, narrowed), self.last_merge
+
+        def updated(old: DataFrame, new: DataFrame) -> DataFrame:
+            return materialize(stack(old.join(affected, ORDER, "left_anti"), new))
+
+        orders, changes = updated(stale.orders, fresh.orders), updated(stale.changes, fresh.changes)
+        versions = base.matching("versions", orders.select("order_id"))
+        backlog = Backlog(batches.rows, self.options.currency)
+        return Merge(backlog, orders, versions, changes, fresh.stamp)
+
     def _still_pending(self, base: Snapshot, batches: Batches) -> Batches:
         """Drop batches that another writer has committed since this run read them."""
         sources = batches.sources

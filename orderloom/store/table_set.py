@@ -85,6 +85,13 @@ class Snapshot:
         """Those of ``rows`` whose ``key`` the table does not hold."""
         return attach(rows, self.matching(name, rows.select(*key).distinct()), key, "left_anti")
 
+    def added_since(self, earlier: Snapshot, name: str) -> DataFrame | None:
+        """The rows that were written to a table after ``earlier``; None if it was rewritten."""
+        before, folders = earlier._folders(name), self._folders(name)
+        if folders[: len(before)] != before:
+            return None
+        return self.source.scan(name, folders[len(before) :]).drop(_COMMIT, _PART)
+
     def _folders(self, name: str) -> list[str]:
         return self.manifest.folders.get(name, [])
 

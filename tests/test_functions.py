@@ -67,6 +67,15 @@ def test_free_form_years_months_and_zones(check):
     check(free_form_date(F.col("sku")), expected)
 
 
+def test_free_form_reads_what_spreadsheets_databases_and_mailers_write(check):
+    spellings = ["04-MAR-25", "03-04-2025", "2025.03.04", "2025-3-4 14:32", "4 march 25"]
+    spellings += ["Mar  4 2025  9:37AM", "Mar  4 2025 12:54AM", "Tuesday, March 4, 2025 4:18 PM"]
+    spellings += ["Tue, 04 Mar 2025 09:20:46 GMT", "Wed, 05 Mar 2025 12:16:50 +1300"]
+    spellings += ["2025-03-04T11:14:59.0711581Z", "2025-03-05T01:59:59.9999999+02:00"]
+    spellings += ["3/3/2025 11:18:16 PM -03:30", "2025/3/4 10:18:53", " 4 Mar 2025 "]
+    check(free_form_date(F.col("sku")), dict.fromkeys(spellings, MARCH_4))
+
+
 def test_free_form_refuses_to_guess(check):
     refused = ["31/07/2025", "March 4", "2025", "20250304", "TBA", "30 Feb 2025", "4 Marsh 2025"]
     refused += ["Monday, 04 March 2025", "3/4/2025 25:00", "3/4/2025 13:00 PM", "0000-01-01"]

@@ -140,6 +140,28 @@ def test_a_writer_that_is_overtaken_merges_again(spark, drop, store):
     assert receipt.snapshot["orders"].count() == 1
 
 
+@pytest.mark.parametrize(("compacts", "compared_again"), [(False, 1), (True, 3)])
+def test_a_retry_compares_only_contested_orders(spark, store, compacts, compared_again):
+    others = [line(order_external_id="STORED"), line(order_external_id="NEW")]
+    import_posts(posts(spark, {1: [others[0] | {"qty": 1}]}), store)
+    run, compared = ImportRun(spark, store), []
+    merge = run.merge
+
+    def merge_and_be_overtaken(base, batches):
+        compared.append(batches.rows.count())
+        if len(compared) == 1:
+            import_posts(posts(spark, {2: [line(qty=9)]}), store)
+        if len(compared) == 1 and compacts:
+            run.store.compact()
+        return merge(base, batches)
+
+    run.merge = merge_and_be_overtaken
+    receipt = run.apply(post_batches(posts(spark, {3: [line(), *others]}), run.options))
+    assert compared == [3, compared_again]
+    written = receipt.written_orders.select("order_external_id", "version_number", "total")
+    assert_rows(written, [("PO-1", 2, 750), ("STORED", 2, 750), ("NEW", 1, 750)])
+
+
 def test_a_request_is_applied_once_even_by_two_writers(spark, store):
     requests = posts(spark, {1: [line(qty=1)], 2: [line(qty=2)]})
     slower = ImportRun(spark, store)
