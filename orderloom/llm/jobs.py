@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import warc
 from orderloom.llm.capture_index import capture_histories
+from orderloom.llm.chat import format_conversations
 from orderloom.llm.decontamination import contamination, find_overlaps
 from orderloom.llm.licenses import find_notices
 from orderloom.llm.main_text import extract_main_text, fit_weights
@@ -154,6 +155,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Format every conversation, with the spans of the assistant's texts as its loss mask."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its fingerprint in hexadecimal, and its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))

@@ -93,7 +93,7 @@ def test_a_hot_conversation_is_formatted_by_many_tasks(strained):
 
 def test_the_sample_conversations_read_back(spark, large_tables):
     turns = [tuple(row.values()) for row in read_table(large_tables, "conversations")]
-    formatted = format_conversations(jobs.read_table(spark, large_tables, "conversations"))
+    formatted = jobs.formatted_conversations(spark, large_tables)
     assert_rows(read_back(formatted).drop("formatted_chars"), digests(turns))
 
 
