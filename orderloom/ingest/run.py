@@ -17,6 +17,7 @@ from orderloom.operators.frames import attach, stack
 from orderloom.operators.merge import Merge, Stamp, batch_counts
 from orderloom.reports.totals import order_values
 from orderloom.scratch import materialize
+from orderloom.session import side_by_side
 from orderloom.store.order_store import ORDER_TABLES, REQUEST, order_store
 from orderloom.store.table_set import Snapshot
 
@@ -97,7 +98,7 @@ class ImportRun:
         return files.join(done, "file_name", "left_anti")
 
     def pending_posts(self, posts: DataFrame) -> DataFrame:
-        """The posts whose request the store has not seen. Only requests of their days are read."""
+        """The posts whose request the store has not seen. Only requests of their weeks are read."""
         return self.known.unknown("requests", posts, REQUEST)
 
     def apply(self, batches: Batches) -> Receipt:
@@ -116,15 +117,16 @@ class ImportRun:
         merge = self._rebased(earlier, base, batches) if is_retry else self.merge(base, batches)
         self.last_merge = merge
         sources = batches.sources.withColumn("run_id", F.lit(self.run_id))
-        rows = {
-            "orders": merge.header_rows(),
-            "lines": merge.line_rows(),
-            "versions": attach(merge.version_rows(), sources, "batch_seq"),
+        plans = {
+            "orders": merge.header_rows,
+            "lines": merge.line_rows,
+            "versions": lambda: attach(merge.version_rows(), sources, "batch_seq"),
         }
         if CSV in batches.channels:
-            rows["audits"] = _audit_rows(sources.where(F.col("channel") == CSV), merge)
+            plans["audits"] = lambda: _audit_rows(sources.where(F.col("channel") == CSV), merge)
         if JSON in batches.channels:
-            rows["requests"] = sources.where(F.col("channel") == JSON)
+            plans["requests"] = lambda: sources.where(F.col("channel") == JSON)
+        rows = dict(zip(plans, side_by_side(self.store.spark, list(plans.values()))))
         reached = max(batches.last_file_seq, base.manifest.progress.get(self.run_id, 0))
         progress = {self.run_id: reached} if self._is_named and reached else {}
         return self.store.stage(base, rows, progress)

@@ -31,6 +31,7 @@ from orderloom.sources.file_pieces import cut_into_pieces, in_one_piece, records
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
 _TASK_BYTES = 64 * 1024 * 1024
+_TASK_NAMES = 100_000
 # A piece below this size is parsed too quickly to hold the others up.
 _SLOW_PIECE_BYTES = 1024 * 1024
 
@@ -95,12 +96,12 @@ class DropFolder:
             for entry in (self.entries() if entries is None else entries)
         ]
         table = pa.Table.from_pylist(rows, to_arrow_schema(_LISTING))
-        files = self.spark.createDataFrame(table, _LISTING)
+        files = self.spark.createDataFrame(table, _LISTING).coalesce(1 + len(rows) // _TASK_NAMES)
         if self.arrival_log is None:
             return files.withColumnRenamed("modified_at", "arrived_at")
         logged = files.join(self.arrival_log.select("file_name", "arrived_at"), "file_name", "left")
         arrived_at = F.coalesce("arrived_at", "modified_at").alias("arrived_at")
-        return materialize(logged.select("file_name", "size_bytes", arrived_at))
+        return logged.select("file_name", "size_bytes", arrived_at)
 
     def records(self, files: DataFrame) -> DataFrame:
         """The CSV records of the given rows of ``files``, with their ``encoding``.

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from orderloom import schemas
 from orderloom.functions.money import line_value
-from orderloom.functions.times import day_of
+from orderloom.functions.times import week_of
 from orderloom.operators.frames import stack
 from orderloom.store.table_set import Snapshot, Table, TableSet
 
@@ -28,7 +28,7 @@ STORE_TABLES = {
     # Requests that were applied, so that a second delivery of one is recognised at any age.
     "requests": Table(
         StructType([schemas.API_POSTS[name] for name in REQUEST]),
-        partition=partial(day_of, "received_at"),
+        partition=partial(week_of, "received_at"),
     ),
     "surplus_lines": Table(schemas.SURPLUS_LINES),
 }

@@ -36,7 +36,7 @@ class Table:
     Attributes:
         key: committed rows replace all earlier rows with their key. Without one, they are added.
         lookup: each file is sorted by this column, so that a lookup by it skips most of the file.
-        partition: gives an expression with few values, such as a day or a hash bucket, by which
+        partition: gives an expression with few values, such as a week or a hash bucket, by which
             the files are partitioned. It must not change for a key.
     """
 

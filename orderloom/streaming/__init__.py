@@ -2,7 +2,7 @@
 
 An order can change at any age, so none of these jobs has a watermark and none drops a late row.
 State that never expires belongs in tables, not in the executors' state stores: there it can be
-queried, and it commits together with the result. It is partitioned by day or by hash bucket, and a
+queried, and it commits together with the result. It is partitioned by week or by hash bucket, and a
 micro-batch reads only the partitions that it touches. ``job.tables.compact()`` merges the small
 files that many micro-batches leave, and may run while the job does.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderloom.functions.times import MICROS_PER_SECOND, day_of, micros_between, time_slot
+from orderloom.functions.times import MICROS_PER_SECOND, micros_between, time_slot, week_of
 from orderloom.operators.frames import attach, stack
 from orderloom.operators.sequences import in_sequence, previous_row
 from orderloom.schemas import LONG, TEXT, TIME, required
@@ -35,7 +35,7 @@ class PostRetries:
         self, spark: SparkSession, location: str, within: timedelta = timedelta(minutes=10)
     ):
         tables = {
-            "requests": Table(_REQUESTS, partition=partial(day_of, "received_at")),
+            "requests": Table(_REQUESTS, partition=partial(week_of, "received_at")),
             "retries": Table(_RETRIES, ["request_id"]),
         }
         self.tables = TableSet(spark, location, tables)
