@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from orderloom.shipping import ship_package
 
 Columns = Mapping[str, Any]
 Batches = Iterator[pa.RecordBatch]
+Sliceable = TypeVar("Sliceable", pa.RecordBatch, pa.Array)
 
 # Small enough that the arrays derived from a batch stay in the processor's cache.
 BATCH_BYTES = 512 * 1024
@@ -49,19 +50,26 @@ def map_stream(
     def run(batches):
         for columns in work(piece for batch in batches for piece in pieces(batch)):
             yield pa.RecordBatch.from_pydict(columns, schema=target)
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
-def pieces(batch: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
-    """Non-empty slices of at most ``BATCH_BYTES``. A larger row is a slice of its own."""
-    if len(batch) > 1 and batch.nbytes > BATCH_BYTES:
-        yield from pieces(batch.slice(0, len(batch) // 2))
-        yield from pieces(batch.slice(len(batch) // 2))
+def pieces(batch: Sliceable, limit: int = BATCH_BYTES) -> Iterator[Sliceable]:
+    """Non-empty slices of at most ``limit`` bytes. A larger row is a slice of its own."""
+    if len(batch) > 1 and batch.nbytes > limit:
+        yield from pieces(batch.slice(0, len(batch) // 2), limit)
+        yield from pieces(batch.slice(len(batch) // 2), limit)
     elif len(batch):
         yield batch
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def each_row(batches: Batches) -> Iterator[dict[str, Any]]:
     """The rows of a task, one at a time."""
     return (row for batch in batches for row in batch.to_pylist())

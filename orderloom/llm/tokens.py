@@ -10,13 +10,17 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from orderloom.llm.batches import binary_array, offsets_of, raw_bytes
+from orderloom.llm.batches import binary_array, offsets_of, pieces, raw_bytes, release_memory
 
-_REMEMBERED_WORDS = 1_000_000
+# Enough for about a million words and their ids.
+_MEMORY_BYTES = 48 * 1024 * 1024
 _WORDS_AT_ONCE = 4096
+_BYTES_AT_ONCE = 2 * 1024 * 1024
+_MOST_CHUNKS = 256
 
 _BLANKS = b" \n"
 _MARKS = b".,!?;:"
@@ -58,10 +62,20 @@ class WordEncoder:
         ):
             raise ValueError("The tokenizer must be a plain byte-level BPE without a normalizer.")
         self._no_word_start = _MAY_START_WHITE_SPACE + bytes(t.content.encode()[0] for t in added)
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_binary())
+        self._known = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> Encoded:
+        """Encode one or more texts, a few at a time, since the working arrays are much larger."""
+        parts = [self._encode_some(some) for some in pieces(texts, _BYTES_AT_ONCE)]
+        release_memory()
+        shifts = offsets_of([len(part.ids) for part in parts])
+        return Encoded(
+            np.concatenate([part.ids for part in parts]),
+            offsets_of(np.concatenate([np.diff(part.text_offsets) for part in parts])),
+            np.concatenate([part.sentence_starts + shift for part, shift in zip(parts, shifts)]),
+        )
+
+    def _encode_some(self, texts: pa.Array) -> Encoded:
         data, offsets = raw_bytes(texts)
         text = data.tobytes()
         is_cut = np.zeros(len(text) + 1, bool)
@@ -81,17 +95,28 @@ class WordEncoder:
         )
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The packed ids of each word. Known words come first, so they keep their numbers."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = numbered.dictionary[known:].cast(pa.large_string())
-        some = (new[low : low + _WORDS_AT_ONCE] for low in range(0, len(new), _WORDS_AT_ONCE))
-        ids = pa.concat_arrays([self._ids, *map(self._tokenize, some)])
-        self._words, self._ids = numbered.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
-        return ids.take(numbered.indices[known:])
+        """The packed ids of each word. Only these words are hashed into a table, not all known."""
+        numbered = words.dictionary_encode()
+        found = pc.index_in(self._known["word"], numbered.dictionary)
+        old_numbers = found.drop_null().to_numpy()
+        old_ids = self._known["ids"].filter(found.is_valid())
+        new_numbers = np.delete(np.arange(len(numbered.dictionary)), old_numbers)
+        new_ids = self._learn(numbered.dictionary.take(new_numbers))
+        places = np.argsort(np.concatenate([old_numbers, new_numbers]))
+        return pa.concat_arrays([*old_ids.chunks, new_ids]).take(places).take(numbered.indices)
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        some = (words[low : low + _WORDS_AT_ONCE] for low in range(0, len(words), _WORDS_AT_ONCE))
+        ids = pa.chunked_array(map(self._tokenize, some), pa.large_binary()).combine_chunks()
+        if self._known.nbytes < _MEMORY_BYTES:
+            self._known = pa.concat_tables([self._known, pa.table({"word": words, "ids": ids})])
+        if self._known["ids"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()
+        return ids
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        strings = words.cast(pa.large_string()).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         lists = [encoding.ids for encoding in encodings]
         ids = np.fromiter(chain.from_iterable(lists), "<u4")
         return binary_array(ids, 4 * offsets_of(np.fromiter(map(len, lists), np.int64)))

@@ -43,11 +43,16 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     assert found == [ids_of(text) for text in texts]
 
 
-def test_a_full_word_memory_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
-    encoder, dice = tokens.WordEncoder(definition()), Random(0)
-    for text in [prose(dice, 200) for _ in range(4)]:
-        assert encoder.encode(pa.array([text])).ids.tolist() == ids_of(text)
+def test_a_full_word_memory_and_small_slices_change_no_id(monkeypatch):
+    dice = Random(0)
+    texts = [prose(dice, 200) for _ in range(5)]
+    at_once = tokens.WordEncoder(definition()).encode(pa.array(texts))
+    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 50)
+    monkeypatch.setattr(tokens, "_BYTES_AT_ONCE", 3000)
+    sliced = tokens.WordEncoder(definition()).encode(pa.array(texts))
+    assert sliced.ids.tolist() == [token for text in texts for token in ids_of(text)]
+    assert sliced.text_offsets.tolist() == at_once.text_offsets.tolist()
+    assert sliced.sentence_starts.tolist() == at_once.sentence_starts.tolist()
 
 
 def test_other_kinds_of_tokenizer_are_refused():
