@@ -7,9 +7,9 @@ scatter indices, and each column's bytes are copied at once into one Arrow buffe
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, islice
+from itertools import chain, groupby, islice, starmap
 from operator import itemgetter
 from typing import Any
 
@@ -26,6 +26,7 @@ from orderloom.llm.batches import (
     binary_array,
     each_row,
     index_ranges,
+    map_batches,
     map_stream,
     offsets_of,
     owners,
@@ -39,9 +40,8 @@ _FORMATTED = """
     conv_id long, section long, part long, is_whole boolean, formatted string,
     loss_spans array<struct<start: long, end: long>>
 """
-_DIGESTS = """
-    conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
-    formatted_chars long
+_DIGEST = """
+    n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long
 """
 
 
@@ -85,14 +85,12 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
     ``turns_sha256`` covers role, newline, text and newline of each of the ``n_turns``.
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss spans. A digest is
-    sequential, so the rows of an outsize conversation stream through one task; no others move.
+    sequential, so the rows of an outsize conversation stream through one task. No other text moves.
     """
-    work = partial(_digest_stream, template)
-    outsize = formatted.where(~F.col("is_whole")).repartition("conv_id")
-    rejoined = outsize.sortWithinPartitions("conv_id", "section", "part")
-    return map_stream(formatted.where("is_whole"), work, _DIGESTS).unionByName(
-        map_stream(rejoined, work, _DIGESTS)
-    )
+    schema = f"{_FORMATTED}, digest struct<{_DIGEST}>"
+    digested = map_batches(formatted, partial(_digest_whole_rows, template), schema)
+    rejoined = digested.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return map_stream(rejoined, partial(_digest_the_rest, template), f"conv_id long, {_DIGEST}")
 
 
 def _format_stream(template: ChatTemplate, part_bytes: int, batches: Batches) -> Iterator[Columns]:
@@ -162,14 +160,24 @@ def _assemble(
     return formatted, pa.ListArray.from_arrays(np.searchsorted(trained, bounds), spans)
 
 
-def _digest_stream(template: ChatTemplate, batches: Batches) -> Iterator[Columns]:
-    conversations = groupby(each_row(batches), itemgetter("conv_id"))
-    digests = ({"conv_id": key, **_digest(template, parts)} for key, parts in conversations)
+def _digest_whole_rows(template: ChatTemplate, batch: pa.RecordBatch) -> Columns:
+    rows = [row | {"digest": None} for row in batch.to_pylist()]
+    for row in filter(itemgetter("is_whole"), rows):
+        row.update(digest=_digest(template, [row]), formatted=None, loss_spans=None)
+    return as_columns(rows)
+
+
+def _digest_the_rest(template: ChatTemplate, batches: Batches) -> Iterator[Columns]:
+    def finished(key: int | None, parts: Iterator[dict[str, Any]]) -> dict[str, Any]:
+        first = next(parts)
+        return {"conv_id": key} | (first["digest"] or _digest(template, chain([first], parts)))
+
+    digests = starmap(finished, groupby(each_row(batches), itemgetter("conv_id")))
     while some := list(islice(digests, 1024)):
         yield as_columns(some)
 
 
-def _digest(template: ChatTemplate, parts: Iterator[dict[str, Any]]) -> dict[str, Any]:
+def _digest(template: ChatTemplate, parts: Iterable[dict[str, Any]]) -> dict[str, Any]:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
     for part in parts:
