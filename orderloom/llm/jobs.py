@@ -74,10 +74,10 @@ def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences, and list each piece with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer_file(), PACKING)
-    return with_checksums(pieces).drop("ids")
+    return with_crc32(pieces).drop("ids")
 
 
-def with_checksums(pieces: DataFrame) -> DataFrame:
+def with_crc32(pieces: DataFrame) -> DataFrame:
     """Packed pieces with ``ids_crc32``, by which a reader can verify their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
     place = ["sequence_id", "offset", "sequence_tokens"]

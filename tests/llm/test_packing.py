@@ -119,7 +119,7 @@ def test_the_penalty_trades_padding_against_cutting_at_a_sentence(spark, penalty
     assert [length for (length,) in tuples(pieces, "length")] == lengths
 
 
-def test_the_job_has_right_checksums_and_little_padding(spark, sample_tables):
+def test_the_job_has_the_right_ids_and_little_padding(spark, sample_tables):
     ids = {d["doc_id"]: [*ids_of(d["text"]), 1] for d in read_table(sample_tables, "documents")}
     pieces = dicts(jobs.packed_pieces(spark, sample_tables))
     for piece in pieces:
