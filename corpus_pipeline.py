@@ -48,7 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences, and return each piece with its token ids."""
-    return jobs.with_checksums(pack_documents(docs, jobs.tokenizer_file(), jobs.PACKING))
+    return jobs.with_crc32(pack_documents(docs, jobs.tokenizer_file(), jobs.PACKING))
 
 
 STAGES = [
