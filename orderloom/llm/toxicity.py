@@ -1,8 +1,9 @@
 """A toxicity classifier on character n-grams that are scaled by naive Bayes log-count ratios.
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012), with logistic regression as
-the linear model. A feature says whether a text holds an n-gram at all, so a few insults count as
-much in a long text as in a short one.
+the linear model. Each n-gram has two features. One says whether a text holds it at all, so that an
+insult counts however long the text is. The other says whether it is frequent there, which tells a
+tirade from a clean text that happens to contain the stem of an insult.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from orderloom.llm.batches import (
     owners,
     pieces,
     raw_bytes,
-    sorted_distinct,
     text_of,
 )
 from orderloom.llm.logistic import fit_logistic, sigmoid
@@ -39,19 +39,24 @@ GRAM_LENGTHS = (4, 6, 8)
 
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
-_BLOCK_BUCKETS = _BUCKETS // 32
+# The features for being present come first, and then those for being frequent.
+_FEATURES = 2 * _BUCKETS
+_BLOCK_FEATURES = _FEATURES // 64
 _COUNTING_TASKS = 32
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
+# An n-gram is frequent in a text that repeats it, and has it once in this many characters or more.
+_FREQUENT_WITHIN = 1000
+
 # The G statistic from which an n-gram counts as tied to the label: p is about 0.0005.
 _LEAST_EVIDENCE = 12.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The n-gram ``buckets`` that matter, their log-count ``ratios``, and the fitted weights."""
+    """The ``features`` that matter, their log-count ``ratios``, and the fitted weights."""
 
-    buckets: np.ndarray
+    features: np.ndarray
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
@@ -65,11 +70,11 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            numbers, scaled = _feature_numbers(self.buckets), self.ratios * self.weights
+            chosen, scaled = _Selection(self.features), self.ratios * self.weights
             sums = [np.zeros(0)]
             for piece in pieces(texts):
-                rows, features = _present(piece, numbers)
-                sums.append(np.bincount(rows, scaled[features], len(piece)))
+                rows, numbers = chosen.found_in(piece)
+                sums.append(np.bincount(rows, scaled[numbers], len(piece)))
             return pa.array(sigmoid(np.concatenate(sums) + self.bias))
 
         return toxicity(text_of(text))
@@ -94,14 +99,14 @@ def fit_toxicity(
     sample = bounded_sample(one_label_each(labels), "doc_id", max_labelled)
     labelled = id_and_text(docs).join(F.broadcast(sample), "doc_id")
     examples = materialize(labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
-    buckets, ratios = _telling_grams(examples, max_features)
+    chosen, ratios = _telling_features(examples, max_features)
 
-    encode = partial(_encode_examples, buckets)
+    encode = partial(_encode_examples, chosen)
     encoded = map_stream(examples, encode, "doc_id long, label int, features binary")
     table = encoded.toArrow().sort_by("doc_id")
     classes = table["label"].to_numpy()
     if not classes.any():
-        return ToxicityModel(buckets, ratios, np.zeros(len(buckets)), -np.inf)
+        return ToxicityModel(chosen, ratios, np.zeros(len(chosen)), -np.inf)
 
     data, offsets = raw_bytes(table["features"].combine_chunks())
     features, lengths = data.view(np.int32), np.diff(offsets) // 4
@@ -113,42 +118,42 @@ def fit_toxicity(
         return sums
 
     def transposed_times(errors: np.ndarray) -> np.ndarray:
-        return ratios * np.bincount(features, np.repeat(errors, lengths), len(buckets))
+        return ratios * np.bincount(features, np.repeat(errors, lengths), len(chosen))
 
-    linear = fit_logistic(times, transposed_times, len(buckets), classes, ridge)
-    return ToxicityModel(buckets, ratios, linear.weights, linear.bias)
+    linear = fit_logistic(times, transposed_times, len(chosen), classes, ridge)
+    return ToxicityModel(chosen, ratios, linear.weights, linear.bias)
 
 
-def _telling_grams(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose counts differ most surely between the classes, and their ratios."""
+def _telling_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose counts differ most surely between the classes, and their ratios."""
     counts = map_stream(
         examples.coalesce(_COUNTING_TASKS),
         _count_grams,
-        "first_bucket int, totals array<long>, counts binary",
+        "first_feature int, totals array<long>, counts binary",
     )
-    rated = counts.groupBy("first_bucket").applyInArrow(
-        _rate_block, "bucket long, ratio double, evidence double"
+    rated = counts.groupBy("first_feature").applyInArrow(
+        _rate_block, "feature long, ratio double, evidence double"
     )
-    best = rated.orderBy(F.desc("evidence"), "bucket").limit(limit).toArrow()
-    return best["bucket"].to_numpy(), best["ratio"].to_numpy()
+    best = rated.orderBy(F.desc("evidence"), "feature").limit(limit).toArrow()
+    return best["feature"].to_numpy(), best["ratio"].to_numpy()
 
 
 def _count_grams(batches: Batches) -> Iterator[Columns]:
-    """One task's count of texts by bucket and class, cut into blocks that are summed apart."""
-    counts = np.zeros(2 * _BUCKETS, np.int32)
+    """One task's count of texts by feature and class, cut into blocks that are summed apart."""
+    counts = np.zeros(2 * _FEATURES, np.int32)
     for batch in batches:
-        rows, buckets = _present(batch["text"])
-        np.add.at(counts, 2 * buckets + batch["label"].to_numpy()[rows], np.int32(1))
-    blocks = counts.reshape(-1, 2 * _BLOCK_BUCKETS)
+        rows, features = _features_of(batch["text"])
+        np.add.at(counts, 2 * features + batch["label"].to_numpy()[rows], np.int32(1))
+    blocks = counts.reshape(-1, 2 * _BLOCK_FEATURES)
     yield {
-        "first_bucket": range(0, _BUCKETS, _BLOCK_BUCKETS),
+        "first_feature": range(0, _FEATURES, _BLOCK_FEATURES),
         "totals": [[counts[0::2].sum(), counts[1::2].sum()]] * len(blocks),
         "counts": [pa.compress(block, "zstd", asbytes=True) for block in blocks],
     }
 
 
 def _rate_block(parts: pa.Table) -> pa.Table:
-    counts = np.zeros((_BLOCK_BUCKETS, 2), np.int32)
+    counts = np.zeros((_BLOCK_FEATURES, 2), np.int32)
     for packed in parts["counts"].to_pylist():
         part = pa.decompress(packed, counts.nbytes, "zstd")
         counts += np.frombuffer(part, np.int32).reshape(-1, 2)
@@ -159,27 +164,40 @@ def _rate_block(parts: pa.Table) -> pa.Table:
     kept = np.flatnonzero(evidence >= _LEAST_EVIDENCE)
     # Smoothing in proportion to the classes keeps a rare n-gram from leaning to the smaller class.
     clean, toxic = np.log((counts[kept] + 2 * shares) / totals).T
-    first = parts["first_bucket"][0].as_py()
-    return pa.table({"bucket": first + kept, "ratio": toxic - clean, "evidence": evidence[kept]})
+    first = parts["first_feature"][0].as_py()
+    return pa.table({"feature": first + kept, "ratio": toxic - clean, "evidence": evidence[kept]})
 
 
-def _encode_examples(buckets: np.ndarray, batches: Batches) -> Iterator[Columns]:
-    numbers = _feature_numbers(buckets)
+def _encode_examples(features: np.ndarray, batches: Batches) -> Iterator[Columns]:
+    chosen = _Selection(features)
     for batch in batches:
-        rows, features = _present(batch["text"], numbers)
+        rows, numbers = chosen.found_in(batch["text"])
         offsets = 4 * offsets_of(np.bincount(rows, minlength=len(batch)))
-        packed = binary_array(features.astype(np.int32), offsets)
+        by_row = numbers[np.argsort(rows, kind="stable")].astype(np.int32)
+        packed = binary_array(by_row, offsets)
         yield {"doc_id": batch["doc_id"], "label": batch["label"], "features": packed}
 
 
-def _feature_numbers(buckets: np.ndarray) -> np.ndarray:
-    numbers = np.full(_BUCKETS, -1, np.min_scalar_type(-len(buckets) - 1))
-    numbers[buckets] = np.arange(len(buckets))
-    return numbers
+class _Selection:
+    """Some features, numbered in the order given."""
+
+    def __init__(self, features: np.ndarray) -> None:
+        self._numbers = np.full(_FEATURES, -1, np.min_scalar_type(-len(features) - 1))
+        self._numbers[features] = np.arange(len(features))
+        self._buckets = np.zeros(_BUCKETS, bool)
+        self._buckets[features % _BUCKETS] = True
+
+    def found_in(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of row and feature number."""
+        rows, features = _features_of(texts, self._buckets)
+        numbers = self._numbers[features]
+        return rows[numbers >= 0], numbers[numbers >= 0]
 
 
-def _present(texts: pa.Array, numbers: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of row and n-gram bucket, or of row and feature if there are numbers."""
+def _features_of(
+    texts: pa.Array, is_wanted: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of row and feature, for all n-gram buckets or only the wanted ones."""
     characters, offsets = _characters(texts)
     hashes, pairs = characters * _MULTIPLIER, []
     for length in range(2, max(GRAM_LENGTHS) + 1):
@@ -188,15 +206,18 @@ def _present(texts: pa.Array, numbers: np.ndarray | None = None) -> tuple[np.nda
         hashes *= _MULTIPLIER
         if length not in GRAM_LENGTHS:
             continue
-        values = hashes >> np.uint32(32 - _BUCKET_BITS)
-        if numbers is not None:
-            values = numbers.take(values)
-        places = np.flatnonzero(values >= 0)
+        buckets = hashes >> np.uint32(32 - _BUCKET_BITS)
+        if is_wanted is None:
+            places = np.arange(len(buckets))
+        else:
+            places = np.flatnonzero(is_wanted.take(buckets))
         rows = owners(offsets, places)
         inside = places + length <= offsets[rows + 1]
-        pairs.append((rows << _BUCKET_BITS | values[places])[inside])
-    distinct = sorted_distinct(np.concatenate(pairs))
-    return distinct >> _BUCKET_BITS, distinct & (_BUCKETS - 1)
+        pairs.append((rows << _BUCKET_BITS | buckets[places])[inside])
+    distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
+    rows, buckets = distinct >> _BUCKET_BITS, distinct & (_BUCKETS - 1)
+    is_frequent = (counts > 1) & (counts * _FREQUENT_WITHIN >= np.diff(offsets)[rows])
+    return np.append(rows, rows[is_frequent]), np.append(buckets, buckets[is_frequent] + _BUCKETS)
 
 
 def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -36,7 +36,7 @@ def test_toxicity_on_the_held_out_quarter(spark, large_tables):
     tested = [r for r in rows if r["held_out"] and r["doc_id"] in truth]
     said, real = np.array([(r["predicted"], truth[r["doc_id"]]) for r in tested]).T
     assert said @ real / said.sum() > 0.93
-    assert said @ real / real.sum() > 0.85
+    assert said @ real / real.sum() > 0.9
 
 
 def test_held_out_labels_never_reach_a_score(spark, sample_tables, tmp_path):
@@ -59,6 +59,21 @@ def test_an_insult_counts_wherever_it_stands_and_however_it_is_inflected(spark,
     assert insult_model.ratios[0] > 3
 
 
+def test_a_word_that_is_harmless_once_counts_where_it_is_frequent(spark):
+    dice = Random(2)
+
+    def text(times: int, words: int) -> str:
+        return " ".join(f"{prose(dice, words // times)} {INSULT}" for _ in range(times))
+
+    texts = [(key, text(4 if key % 5 == 0 else 1, 60)) for key in range(300)]
+    labels = frame(spark, [(key, int(key % 5 == 0)) for key in range(300)], LABELS)
+    model = fit_toxicity(documents(spark, texts), labels)
+    unseen = documents(spark, enumerate([text(3, 60), text(1, 60), text(3, 6000)]))
+    scores = dict(tuples(unseen.select("doc_id", model.score("text"))))
+    assert scores[0] > 0.8
+    assert max(scores[1], scores[2]) < 0.3
+
+
 def test_odd_texts_get_the_base_score(spark, insult_model):
     scores = tuples(documents(spark, ODD_TEXTS).select(insult_model.score("text")))
     assert len(scores) == len(ODD_TEXTS)
