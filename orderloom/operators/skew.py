@@ -55,6 +55,11 @@ def hash_bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
+def fits_one_task(spark: SparkSession, rows: int) -> bool:
+    """Whether so few rows could not hold a hot group, so that they need not be sampled."""
+    return rows <= _hot_group_rows(spark)
+
+
 def hot_groups(
     rows: DataFrame, *keys: str, member: Column | None = None, limit: int = 0
 ) -> HotGroups:

@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 
 from orderloom.locations import Location
 from orderloom.operators.frames import cores
-from orderloom.operators.sequences import in_sequence, position
+from orderloom.operators.sequences import Sequences, position
+from orderloom.operators.skew import fits_one_task
 from orderloom.schemas import LONG, TEXT, TIME, required
 from orderloom.scratch import materialize
 from orderloom.sources.csv_records import dealt_out
@@ -46,10 +47,17 @@ def is_order_file(name: Column, size: Column) -> Column:
     return name.rlike(rf"\A{_CSV_NAME}\z") & (size > 0)
 
 
-def number_files(files: DataFrame, by_arrival: bool = False) -> DataFrame:
-    """Add ``file_seq``, from 1: by name in code-point order, or by arrival and then name."""
-    order = ["arrived_at", "file_name"] if by_arrival else ["file_name"]
-    return materialize(in_sequence(files, [], order, file_seq=position()))
+def number_files(
+    files: DataFrame, by_arrival: bool = False, at_most: int | None = None
+) -> DataFrame:
+    """Add ``file_seq``, from 1: by name in code-point order, or by arrival and then name.
+
+    A caller who knows that there are ``at_most`` so many files can spare a second pass over them.
+    """
+    sequence = Sequences([], ["arrived_at", "file_name"] if by_arrival else ["file_name"])
+    if at_most is None or not fits_one_task(files.sparkSession, at_most):
+        sequence = sequence.balanced_for(files)
+    return materialize(sequence.annotate(files, file_seq=position()))
 
 
 @dataclass(frozen=True)

@@ -44,7 +44,8 @@ def watch_folder(
         entries = drop_folder.entries()
         if landed := [entry for entry in entries if entry.base_name not in settled]:
             run = ImportRun(spark, store, options, run_id)
-            files = number_files(run.pending_files(drop_folder.files(landed)), by_arrival=True)
+            pending = run.pending_files(drop_folder.files(landed))
+            files = number_files(pending, by_arrival=True, at_most=len(landed))
             continued = F.col("file_seq") + run.last_file_seq
             apply_files(run, drop_folder, files.withColumn("file_seq", continued))
         settled = {entry.base_name for entry in entries}
