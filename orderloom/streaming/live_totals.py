@@ -30,19 +30,21 @@ _TOTALS = StructType(
 class LiveTotals:
     """Each line counts once, with the values of its valid row in the highest batch so far.
 
-    Batches may arrive in any order, but the rows of a batch must arrive together.
+    Batches may arrive in any order, but the rows of a batch must arrive together. A micro-batch
+    reads only the hash ``buckets`` of its orders, so choose several times as many as it has orders.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, buckets: int = STATE_BUCKETS):
         tables = {
-            "lines": Table(_LINES, LINE, partition=partial(hash_bucket, ORDER, STATE_BUCKETS)),
+            "lines": Table(_LINES, LINE, partition=partial(hash_bucket, ORDER, buckets)),
             "totals": Table(_TOTALS, ["customer_code"]),
         }
         self.tables = TableSet(spark, location, tables)
+        self.buckets = buckets
 
     def start(self, rows: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Follow a stream of payload rows."""
-        return maintain(rows, self.tables, _update, trigger)
+        return maintain(rows, self.tables, _update, trigger, buckets=self.buckets)
 
     def read(self) -> DataFrame:
         """``line_count`` and ``total`` of each customer that holds a line."""

@@ -32,16 +32,27 @@ _SESSIONS = StructType(
 
 
 class OrderSessions:
-    """A silence of more than ``gap`` ends a session. A late row can join two sessions into one."""
+    """A silence of more than ``gap`` ends a session. A late row can join two sessions into one.
 
-    def __init__(self, spark: SparkSession, location: str, gap: timedelta = timedelta(hours=48)):
-        sessions = Table(_SESSIONS, [ORDER], partition=partial(hash_bucket, ORDER, STATE_BUCKETS))
+    A micro-batch reads only the hash ``buckets`` of its orders, so choose several times as many as
+    it has orders.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        gap: timedelta = timedelta(hours=48),
+        buckets: int = STATE_BUCKETS,
+    ):
+        sessions = Table(_SESSIONS, [ORDER], partition=partial(hash_bucket, ORDER, buckets))
         self.tables = TableSet(spark, location, {"sessions": sessions})
         self.gap_seconds = int(gap.total_seconds())
+        self.buckets = buckets
 
     def start(self, rows: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Follow a stream of payload rows, which may arrive in any order."""
-        return maintain(rows, self.tables, self._update, trigger)
+        return maintain(rows, self.tables, self._update, trigger, buckets=self.buckets)
 
     def read(self) -> DataFrame:
         """All sessions, open ones included."""
