@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,18 +11,20 @@ import numpy as np
 NO_SCORE = -np.iinfo(np.int64).max
 
 _LEAF_POINTS = 256
+_QUERIES_AT_ONCE = 2048
 # Bounds are widened by this share of the norms, which is far more than any rounding error.
 _MARGIN = 1e-9
-# Below this, doubles hold every partial sum of integers exactly.
-_EXACT_IN_DOUBLES = 2.0**52
+# The fastest type first, each with the size below which it holds every partial sum exactly.
+_EXACT_BELOW = ((np.float32, 2.0**23), (np.float64, 2.0**52), (np.int64, np.inf))
 
 
 @dataclass(frozen=True)
 class Ball:
-    """A ball around integer points. A leaf has the points, by rising id; others have children."""
+    """A ball around integer points with distinct ids. Only a leaf has them, by rising id."""
 
     centre: np.ndarray
     radius: float
+    least_id: int
     children: tuple[Ball, ...] = ()
     ids: np.ndarray | None = None
     points: np.ndarray | None = None
@@ -34,12 +37,12 @@ class Ball:
         radius = distances.max() + _MARGIN * (distances.max() + np.linalg.norm(centre))
         if len(ids) <= leaf_points:
             order = np.argsort(ids)
-            return cls(centre, radius, ids=ids[order], points=points[order])
+            return cls(centre, radius, ids.min(), ids=ids[order], points=points[order])
         one_end = points[distances.argmax()]
         other_end = points[np.linalg.norm(points - one_end, axis=1).argmax()]
         halves = np.array_split(np.lexsort((ids, points @ (other_end - one_end))), 2)
         children = tuple(cls.around(ids[half], points[half], leaf_points) for half in halves)
-        return cls(centre, radius, children)
+        return cls(centre, radius, ids.min(), children)
 
 
 class Search:
@@ -64,38 +67,65 @@ class Search:
         self.products = 0
 
     def run(self, tree: Ball) -> None:
-        rows = np.arange(len(self._queries))
-        self._visit(tree, rows, self._upper_bounds(tree, rows))
-
-    def _upper_bounds(self, ball: Ball, rows: np.ndarray) -> np.ndarray:
-        return self._queries[rows] @ ball.centre + self._norms[rows] * ball.radius
+        """Let each query dive to its most promising leaf, and then sweep the rest of the tree.
+
+        The dive gives it a high kth score early. In the sweep all queries share one visit to each
+        node, so that a leaf is scored by one large matrix product and not by many small ones.
+        """
+        count = len(self._queries)
+        first_leaves = np.zeros(count, np.int64)
+        for low in range(0, count, _QUERIES_AT_ONCE):
+            rows = np.arange(low, min(count, low + _QUERIES_AT_ONCE))
+            self._dive(tree, rows, first_leaves)
+            self._sweep(tree, rows, self._upper_bounds([tree], rows)[0], first_leaves)
+
+    def _dive(self, ball: Ball, rows: np.ndarray, first_leaves: np.ndarray) -> None:
+        """Follow each query's higher bound, and note the leaf that it reaches by its least id."""
+        if not len(rows):
+            return
+        if not ball.children:
+            first_leaves[rows] = ball.least_id
+            bounds = self._upper_bounds([ball], rows)[0]
+            self._score_leaf(ball, rows[self._may_improve(ball, rows, bounds)])
+            return
+        choices = self._upper_bounds(ball.children, rows).argmax(axis=0)
+        for number, child in enumerate(ball.children):
+            self._dive(child, rows[choices == number], first_leaves)
 
-    def _visit(self, ball: Ball, rows: np.ndarray, bounds: np.ndarray) -> None:
-        rows = rows[bounds >= self.scores[rows, -1]]
+    def _sweep(
+        self, ball: Ball, rows: np.ndarray, bounds: np.ndarray, first_leaves: np.ndarray
+    ) -> None:
+        rows = rows[self._may_improve(ball, rows, bounds)]
         if not len(rows):
             return
         if not ball.children:
-            self._score_leaf(ball, rows)
+            self._score_leaf(ball, rows[first_leaves[rows] != ball.least_id])
             return
-        left, right = ball.children
-        left_bounds, right_bounds = self._upper_bounds(left, rows), self._upper_bounds(right, rows)
-        # Each query enters its more promising child first, yet all share one visit to the right.
-        left_first = left_bounds >= right_bounds
-        self._visit(left, rows[left_first], left_bounds[left_first])
-        self._visit(right, rows, right_bounds)
-        self._visit(left, rows[~left_first], left_bounds[~left_first])
+        bounds = self._upper_bounds(ball.children, rows)
+        for number in np.argsort(-bounds.sum(axis=1)):
+            self._sweep(ball.children[number], rows, bounds[number], first_leaves)
+
+    def _upper_bounds(self, balls: Sequence[Ball], rows: np.ndarray) -> np.ndarray:
+        """The highest whole score that each ball could give each of the queries."""
+        at_centres = np.stack([ball.centre for ball in balls]) @ self._queries[rows].T
+        return np.floor(at_centres + np.outer([ball.radius for ball in balls], self._norms[rows]))
+
+    def _may_improve(self, ball: Ball, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """A tie counts only with a smaller id, so that masses of equal vectors are pruned too."""
+        kth = self.scores[rows, -1]
+        return (bounds > kth) | (bounds == kth) & (ball.least_id < self.ids[rows, -1])
 
     def _score_leaf(self, leaf: Ball, rows: np.ndarray) -> None:
-        queries, points = self._queries[rows], leaf.points
+        if not len(rows):
+            return
         largest = self._norms[rows].max() * (np.linalg.norm(leaf.centre) + leaf.radius)
-        if largest >= _EXACT_IN_DOUBLES:
-            queries, points = queries.astype(np.int64), points.astype(np.int64)
-        scores = (queries @ points.T).astype(np.int64)
+        kind = next(kind for kind, limit in _EXACT_BELOW if largest < limit)
+        scores = self._queries[rows].astype(kind) @ leaf.points.astype(kind).T
         self.products += scores.size
-        scores[self._query_ids[rows, None] == leaf.ids] = NO_SCORE
 
-        may_enter = scores.max(axis=1) >= self.scores[rows, -1]
-        rows, scores = rows[may_enter], scores[may_enter]
+        may_enter = self._may_improve(leaf, rows, scores.max(axis=1).astype(np.int64))
+        rows, scores = rows[may_enter], scores[may_enter].astype(np.int64)
+        scores[self._query_ids[rows, None] == leaf.ids] = NO_SCORE
         top = np.argsort(-scores, axis=1, kind="stable")[:, : self._k]
         scores = np.hstack([self.scores[rows], np.take_along_axis(scores, top, axis=1)])
         ids = np.hstack([self.ids[rows], leaf.ids[top]])

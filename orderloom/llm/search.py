@@ -11,12 +11,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.ball_tree import NO_SCORE, Ball, Search
-from orderloom.operators.frames import stack
+from orderloom.operators.frames import cores, stack
 from orderloom.scratch import materialize
 from orderloom.shipping import ship_package
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 _WAVE_GROWTH = 8
+# A shard or block holds this much, as doubles. Each is sent once to every partner, so the shuffle
+# shrinks as they grow.
+_GROUP_BYTES = 32 * 1024 * 1024
+_ROW_OVERHEAD_BYTES = 64
+# A shard below this size is not worth a task of its own.
+_LEAST_SHARD_ROWS = 1024
 # Inner products of vectors with smaller squared norms fit 64 bits.
 _MOST_SQUARED_NORM = 9.2e18
 
@@ -36,15 +42,16 @@ def top_inner_products(
     corpus: DataFrame,
     k: int,
     *,
-    shard_rows: int = 8192,
-    block_rows: int = 4096,
+    shard_rows: int | None = None,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """The ``k`` best of ``corpus`` for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both inputs have ``vec_id`` and an integer ``vector``. A query never finds its own id, and ties
     go to the smaller id. A task holds one shard of about ``shard_rows`` vectors, as a ball tree,
-    and one block of about ``block_rows`` queries. Shards are searched in waves that grow eightfold.
-    Each wave starts from the kth scores of all before it, so it prunes more and returns little.
+    and one block of about ``block_rows`` queries; by default, 32 MB of each, however wide they are.
+    Shards are searched in waves that grow eightfold. Each wave starts from the kth scores of all
+    before it, so it prunes more and returns little. No size has any effect on the result.
 
     A row takes no part if its id or vector is null, a component is null, or its squared norm does
     not fit 64 bits. Shorter vectors are padded with zeros. A repeated id counts once, with its
@@ -53,8 +60,8 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1.")
     ship_package(corpus.sparkSession)
-    corpus, shards = _dealt(corpus, "shard", shard_rows)
-    queries, blocks = _dealt(queries, "block", block_rows)
+    corpus, shards = _dealt(corpus, "shard", shard_rows, tasks=cores(corpus.sparkSession))
+    queries, blocks = _dealt(queries, "block", block_rows, extra_numbers=2 * k)
     queries = queries.withColumnRenamed("vec_id", "query_id")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
@@ -77,7 +84,15 @@ def top_inner_products(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def _dealt(rows: DataFrame, name: str, rows_per_group: int) -> tuple[DataFrame, int]:
+def group_count(rows: int, width: int, tasks: int = 1) -> int:
+    """Into how many groups rows of ``width`` numbers go: enough for memory, and for ``tasks``."""
+    for_memory = -(-rows * (8 * width + _ROW_OVERHEAD_BYTES) // _GROUP_BYTES)
+    return max(1, for_memory, min(tasks, -(-rows // _LEAST_SHARD_ROWS)))
+
+
+def _dealt(
+    rows: DataFrame, name: str, group_rows: int | None, *, tasks: int = 1, extra_numbers: int = 0
+) -> tuple[DataFrame, int]:
     """The usable vectors, each with the number of its group, and how many groups there are."""
     vector = F.col("vector").cast("array<long>")
     squared_norm = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
@@ -85,7 +100,11 @@ def _dealt(rows: DataFrame, name: str, rows_per_group: int) -> tuple[DataFrame,
     once = materialize(
         usable.groupBy(F.col("vec_id").cast("long")).agg(F.min(vector).alias("vector"))
     )
-    groups = max(1, -(-once.count() // rows_per_group))
+    count, width = once.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
+    if group_rows:
+        groups = max(1, -(-count // group_rows))
+    else:
+        groups = group_count(count, width + extra_numbers, tasks)
     return once.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")), groups
 
 

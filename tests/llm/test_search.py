@@ -5,7 +5,7 @@ import pytest
 
 from orderloom.llm import jobs
 from orderloom.llm.ball_tree import NO_SCORE, Ball, Search
-from orderloom.llm.search import top_inner_products
+from orderloom.llm.search import group_count, top_inner_products
 from orderloom.llm.statements import NEAREST_EMBEDDINGS
 from tests.helpers import assert_rows, frame, run_sql
 from tests.llm.helpers import cluttered, write_table
@@ -59,6 +59,34 @@ def test_bounds_and_shared_scores_spare_most_products():
     assert searched(150_000).products < searched(NO_SCORE).products < scores.size / 3
 
 
+@pytest.mark.parametrize("scale", [1, 40, 1_500, 2**20, 2**29])
+def test_the_tree_is_exact_in_every_number_type(scale):
+    dice = np.random.default_rng(scale)
+    points = dice.integers(-1, 2, (400, 5)) * scale + dice.integers(-1, 2, (400, 5))
+    ids = dice.permutation(400) - 200
+    search = Search(ids[:60], points[:60] * 1.0, np.full(60, NO_SCORE), np.zeros(60, int), 6)
+    search.run(Ball.around(ids, points * 1.0, leaf_points=4))
+    corpus = list(zip(ids.tolist(), points.tolist()))
+    expected = [row[2:] for row in brute_force(corpus[:60], corpus, 6)]
+    assert list(zip(search.ids.ravel().tolist(), search.scores.ravel().tolist())) == expected
+
+
+def test_a_mass_of_equal_vectors_is_pruned_by_its_ids():
+    ids, points = np.arange(20_000), np.tile([3.0, -4.0, 5.0], (20_000, 1))
+    search = Search(ids[5::4], points[5::4], np.full(4999, NO_SCORE), np.zeros(4999, int), 5)
+    search.run(Ball.around(ids, points))
+    assert (search.ids == np.arange(5)).all()
+    assert search.products <= 4999 * 256
+
+
+def test_groups_follow_the_bytes_and_fill_the_tasks():
+    assert group_count(0, 0, tasks=8) == group_count(1000, 64, tasks=8) == 1
+    assert group_count(50_000, 64, tasks=8) == 8
+    for width in (64, 768, 4096):
+        megabytes = 10**9 / group_count(10**9, width, tasks=8) * width * 8 / 2**20
+        assert 24 < megabytes <= 32
+
+
 def test_the_job_leaves_out_vectors_that_are_not_finite(spark, tmp_path):
     bad = [None, [float("nan"), 0.0], [float("inf"), 0.0], [None, 0.0], [3e38, 0.0]]
     rows = [(0, [1.0, -0.001]), (1, [0.5, 0.5]), *((50 * n, v) for n, v in enumerate(bad, 1))]
