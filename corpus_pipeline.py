@@ -35,9 +35,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group: that with the smallest id. Rows without an id go."""
     groups = near_duplicate_groups(docs, shingle_words=3, max_distance=2)
-    copies = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    kept = docs.dropna(subset="doc_id").join(copies, "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id"]).to(docs.schema)
+    is_first = (F.min("component_id") == F.col("doc_id")).alias("is_first")
+    ids = groups.groupBy("doc_id").agg(is_first, F.count("*").alias("rows"))
+    surplus = materialize(ids.where(~F.col("is_first") | (F.col("rows") > 1)))
+    kept = docs.dropna(subset="doc_id").join(surplus.select("doc_id"), "doc_id", "left_anti")
+    # Only the texts of repeated ids have to meet, so that one of them can be picked.
+    repeated = materialize(surplus.where("is_first").select("doc_id"))
+    picked = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(picked).to(docs.schema)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
