@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderloom.scratch import materialize
-from tests.helpers import assert_rows, frame, tuples
+from tests.helpers import assert_rows, final_plan, frame, tuples
 from tests.llm.helpers import cluttered, prose, write_table
 
 DOCS = "text string, doc_id long, lang string, source string"
@@ -45,6 +45,14 @@ def test_each_stage_removes_exactly_its_own_cases(spark, corpus, tmp_path):
     assert_rows(packed, [(key, True) for key in [*CLEAN, LONG]])
 
 
+def test_removing_a_few_copies_shuffles_no_text(spark, tmp_path):
+    rows = [("same text", 1), ("other words", 2), ("SAME text", 3)]
+    docs = materialize(frame(spark, [(*row, None, None) for row in rows], DOCS))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert_rows(kept.select("doc_id"), [(1,), (2,)])
+    assert "hashpartitioning" not in final_plan(kept)
+
+
 def test_every_stage_takes_odd_rows(spark, corpus, tmp_path):
     odd = [(None, 1), ("", 2), ("no id", None), ("on and on. " * 200_000, 3), ("a", 4), ("a", 4)]
     docs = cluttered(frame(spark, [(*row, None, None) for row in odd], DOCS))
