@@ -24,6 +24,7 @@ JOBS = {
         jobs.nearest_embeddings,
         jobs.formatted_conversations,
         jobs.packed_pieces,
+        jobs.training_sequences,
     )
 }
 

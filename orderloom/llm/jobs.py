@@ -18,7 +18,7 @@ from orderloom.llm.chat import format_conversations
 from orderloom.llm.decontamination import contamination, find_overlaps
 from orderloom.llm.licenses import find_notices
 from orderloom.llm.main_text import extract_main_text, fit_weights
-from orderloom.llm.packing import Packing, pack_documents
+from orderloom.llm.packing import Packing, pack_documents, pack_sequences
 from orderloom.llm.quality import score_quality
 from orderloom.llm.search import quantized, top_inner_products
 from orderloom.llm.simhash import near_duplicate_groups
@@ -77,6 +77,12 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return with_crc32(pieces).drop("ids")
 
 
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents, and give each sequence whole, padded with the end id."""
+    docs = read_table(spark, folder, "documents")
+    return pack_sequences(docs, tokenizer_file(), PACKING, pad_id=PACKING.end_id)
+
+
 def with_crc32(pieces: DataFrame) -> DataFrame:
     """Packed pieces with ``ids_crc32``, by which a reader can verify their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")

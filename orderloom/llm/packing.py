@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -26,11 +26,21 @@ from orderloom.llm.batches import (
     index_ranges,
     map_stream,
     owners,
+    raw_bytes,
     sorted_distinct,
 )
 from orderloom.llm.sampling import range_bounds
 from orderloom.llm.tokens import Encoded, encoder_for
 
+_PIECES = """
+    doc_id long, start long, length long, doc_tokens long, ids binary,
+    sequence_id long, offset long, sequence_tokens long
+"""
+_SEQUENCES = """
+    sequence_id long, sequence_tokens long, input_ids array<int>,
+    pieces array<struct<doc_id: long, start: long, offset: long, length: long>>
+"""
+
 
 @dataclass(frozen=True)
 class Packing:
@@ -62,15 +72,21 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, settings: Packing) -> D
     are all packed, equal ids in the order of their texts and null ids first. Other columns are
     ignored, and no documents give no rows.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
-    sharded = _with_shards(id_and_text(docs), settings.docs_per_shard)
-    return map_stream(
-        sharded.repartition("shard").sortWithinPartitions("doc_id", "text"),
-        partial(_pack_shards, shared, settings),
-        "doc_id long, start long, length long, doc_tokens long, ids binary, "
-        "sequence_id long, offset long, sequence_tokens long",
-    )
+    return _packed(docs, tokenizer_file, settings, dict, _PIECES)
+
+
+def pack_sequences(
+    docs: DataFrame, tokenizer_file: str, settings: Packing, pad_id: int
+) -> DataFrame:
+    """The packing of ``pack_documents`` as a trainer reads it, with one row for each sequence.
+
+    ``input_ids`` is a whole window long: ``sequence_tokens`` ids, and then ``pad_id``. ``pieces``
+    says where each document lies in it, so that attention can be kept within documents. A sequence
+    is put together by the task that cuts it, so no token is shuffled. Null, empty, long and
+    repeated documents are laid out as in ``pack_documents``.
+    """
+    padded = partial(_padded_sequences, settings.window, pad_id)
+    return _packed(docs, tokenizer_file, settings, padded, _SEQUENCES)
 
 
 def cheapest_cuts(places: list[int], penalties: list[int], window: int) -> list[int]:
@@ -98,6 +114,24 @@ def cheapest_cuts(places: list[int], penalties: list[int], window: int) -> list[
     return [places[index] for index in reversed(chosen)]
 
 
+def _packed(
+    docs: DataFrame,
+    tokenizer_file: str,
+    settings: Packing,
+    arrange: Callable[[Columns], Columns],
+    schema: str,
+) -> DataFrame:
+    """Pack the documents, and let ``arrange`` turn the pieces of each stretch into ``schema``."""
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    sharded = _with_shards(id_and_text(docs), settings.docs_per_shard)
+    return map_stream(
+        sharded.repartition("shard").sortWithinPartitions("doc_id", "text"),
+        lambda batches: map(arrange, _pack_shards(shared, settings, batches)),
+        schema,
+    )
+
+
 def _with_shards(docs: DataFrame, docs_per_shard: int) -> DataFrame:
     """Number ranges of ids, in rising order."""
     bounds = sorted(set(map(float, range_bounds(docs, "doc_id", docs_per_shard))))
@@ -159,6 +193,21 @@ def _pieces(doc_ids: pa.Array, encoded: Encoded, settings: Packing, first_id: in
     }
 
 
+def _padded_sequences(window: int, pad_id: int, pieces: Columns) -> Columns:
+    firsts = np.flatnonzero(pieces["offset"] == 0)
+    lengths = pieces["sequence_tokens"][firsts]
+    ids = np.full((len(firsts), window), pad_id, np.int32)
+    ids[np.arange(window) < lengths[:, None]] = raw_bytes(pieces["ids"])[0].view("<u4")
+    names = ["doc_id", "start", "offset", "length"]
+    places = pa.StructArray.from_arrays([pieces[name] for name in names], names)
+    return {
+        "sequence_id": pieces["sequence_id"][firsts],
+        "sequence_tokens": lengths,
+        "input_ids": pa.ListArray.from_arrays(np.arange(len(firsts) + 1) * window, ids.ravel()),
+        "pieces": pa.ListArray.from_arrays(np.append(firsts, len(places)), places),
+    }
+
+
 def _allowed_cuts(
     documents: np.ndarray, sentences: np.ndarray, settings: Packing
 ) -> tuple[list[int], list[int]]:

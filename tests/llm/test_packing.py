@@ -14,8 +14,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from orderloom.llm import jobs, tokens
-from orderloom.llm.packing import Packing, cheapest_cuts, pack_documents
-from tests.helpers import dicts, read_table, tuples
+from orderloom.llm.packing import Packing, cheapest_cuts, pack_documents, pack_sequences
+from tests.helpers import dicts, final_plan, read_table, tuples
 from tests.llm.helpers import documents, prose
 
 FRAGMENTS = [*"aZ9 .,!'\n\r\t\x00\x1c\x85é  　😀<", "  ", "\n\n", "'s", "<|endoftext|>"]
@@ -111,6 +111,28 @@ def test_sequences_spell_the_documents_in_order(spark):
     assert dicts(shuffled.orderBy("sequence_id", "offset")) == pieces
 
 
+def test_padded_sequences_hold_exactly_the_pieces_and_need_no_second_shuffle(spark):
+    dice, pad_id = Random(3), -100
+    texts = [(key, prose(dice, dice.randint(1, 60))) for key in range(40)]
+    texts += [(None, "no id"), (41, None), (42, ""), (42, ""), (43, prose(dice, 5000))]
+    docs, packing = documents(spark, texts), Packing(1, window=64, docs_per_shard=9)
+    pieces = pack_documents(docs, jobs.tokenizer_file(), packing).orderBy("sequence_id", "offset")
+    expected = {}
+    for number, group in groupby(dicts(pieces), lambda piece: piece["sequence_id"]):
+        own = list(group)
+        ids = np.frombuffer(b"".join(piece["ids"] for piece in own), "<u4").tolist()
+        expected[number] = {
+            "sequence_id": number,
+            "sequence_tokens": len(ids),
+            "input_ids": ids + [pad_id] * (64 - len(ids)),
+            "pieces": [{n: p[n] for n in ("doc_id", "start", "offset", "length")} for p in own],
+        }
+    sequences = pack_sequences(docs, jobs.tokenizer_file(), packing, pad_id)
+    assert sorted(dicts(sequences), key=lambda row: row["sequence_id"]) == list(expected.values())
+    assert {row["input_ids"][-1] == pad_id for row in expected.values()} == {True, False}
+    assert final_plan(sequences).count("Exchange") == 1
+
+
 @pytest.mark.parametrize(("penalty", "lengths"), [(0, [7, 3, 4, 6]), (50, [7, 7, 6])])
 def test_the_penalty_trades_padding_against_cutting_at_a_sentence(spark, penalty, lengths):
     docs = documents(spark, enumerate(["a b. c d.", "e f. g h.", "i j k l."]))
