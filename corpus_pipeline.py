@@ -33,7 +33,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group: that with the smallest id. Rows without an id go."""
+    """Keep one row of each SimHash group: that with the smallest id. Rows without an id go.
+
+    Where that id is repeated, the smallest text stays, and the other columns break a tie.
+    """
     groups = near_duplicate_groups(docs, shingle_words=3, max_distance=2)
     is_first = (F.min("component_id") == F.col("doc_id")).alias("is_first")
     ids = groups.groupBy("doc_id").agg(is_first, F.count("*").alias("rows"))
@@ -41,8 +44,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     kept = docs.dropna(subset="doc_id").join(surplus.select("doc_id"), "doc_id", "left_anti")
     # Only the texts of repeated ids have to meet, so that one of them can be picked.
     repeated = materialize(surplus.where("is_first").select("doc_id"))
-    picked = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(picked).to(docs.schema)
+    picked = _one_row_each(docs.join(repeated, "doc_id", "left_semi"))
+    return kept.unionByName(picked).to(docs.schema.toNullable())
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,6 +76,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _one_row_each(docs: DataFrame) -> DataFrame:
+    # The choice depends only on the values, so a repeated task makes the same one.
+    row = F.struct("*")
+    ranked = docs.select("doc_id", row.alias("row"), F.struct("text", F.to_json(row)).alias("rank"))
+    return ranked.groupBy("doc_id").agg(F.min_by("row", "rank").alias("row")).select("row.*")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     # As a table the ids have a known size, so Spark moves no text when they are few.
     ids = materialize(rejected.select("doc_id"))
