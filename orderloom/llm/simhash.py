@@ -32,15 +32,16 @@ def near_duplicate_groups(
     lost in a bucket of ``crowded_from`` or more: it is linked without forming its pairs.
 
     There is one output row for each input row, and other columns are ignored. Null and empty texts
-    have fingerprint 0 and so form one group. Rows with one id are one document. A row with a null
-    id links nothing; it takes the group of an equal fingerprint, or else none.
+    have fingerprint 0 and so form one group. Rows with one id are one document, which joins the
+    groups of all its texts. A row with a null id links nothing; it takes the group of an equal
+    fingerprint, or else none.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {MAX_DISTANCE}.")
     prints = materialize(fingerprints(docs, shingle_words))
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).dropna())
-    roots = component_roots(_links(nodes, max_distance, crowded_from))
-    groups = nodes.join(roots, "node", "left").select(
+    links = stack(_links(nodes, max_distance, crowded_from), _links_within_ids(prints, nodes))
+    groups = nodes.join(component_roots(links), "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
     )
     return attach(prints, groups, "fingerprint", "left")
@@ -100,6 +101,15 @@ def _links(nodes: DataFrame, max_distance: int, crowded_from: int) -> DataFrame:
     )
 
 
+def _links_within_ids(prints: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links from each id that has several fingerprints to the nodes that stand for them."""
+    varies = (F.min("fingerprint") != F.max("fingerprint")).alias("varies")
+    several = materialize(prints.groupBy("doc_id").agg(varies).where("varies"))
+    roots = nodes.withColumnRenamed("node", "root")
+    rows = prints.join(several, "doc_id", "left_semi").join(roots, "fingerprint")
+    return rows.where(F.col("doc_id") > F.col("root")).select(F.col("doc_id").alias("node"), "root")
+
+
 def _keys(max_distance: int, batch: pa.RecordBatch) -> Columns:
     rows, keys = fuzzy_keys(batch["fingerprint"].to_numpy(), max_distance)
     repeated = batch.take(rows)

@@ -53,6 +53,15 @@ def test_removing_a_few_copies_shuffles_no_text(spark, tmp_path):
     assert "hashpartitioning" not in final_plan(kept)
 
 
+@pytest.mark.parametrize("direction", [1, -1])
+def test_the_row_kept_of_a_repeated_id_does_not_depend_on_row_order(spark, tmp_path, direction):
+    rows = [("b", 1, "de", "one"), ("a", 1, "fr", "two"), ("a", 1, "en", "three")]
+    docs = cluttered(frame(spark, rows[::direction], DOCS)).coalesce(1)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert kept.dtypes == docs.dtypes
+    assert tuples(kept, "source") == [("three",)]
+
+
 def test_every_stage_takes_odd_rows(spark, corpus, tmp_path):
     odd = [(None, 1), ("", 2), ("no id", None), ("on and on. " * 200_000, 3), ("a", 4), ("a", 4)]
     docs = cluttered(frame(spark, [(*row, None, None) for row in odd], DOCS))
