@@ -63,15 +63,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns and types of ``schema``. Optional columns may be absent from ``rows``."""
     absent = {field.name for field in schema if field.nullable} - set(rows.columns)
-    return rows.select(
-        *[
-            (F.lit(None) if f.name in absent else F.col(f.name)).cast(f.dataType).alias(f.name)
-            for f in schema
-        ]
-    )
+    values = {name: "NULL" if name in absent else f"`{name}`" for name in schema.names}
+    # As SQL text, a column takes one call to the JVM instead of a dozen, in every commit.
+    casts = [f"CAST({values[f.name]} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+    return rows.selectExpr(*casts)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).where(F.lit(False))
+    return conform(spark.range(1).select(), schema.toNullable()).where(F.lit(False))

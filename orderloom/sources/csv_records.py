@@ -4,11 +4,14 @@ Spark's CSV reader does not fit these files: it drops blank lines, which the aud
 gives no record number, which decides between repeated lines; and it binds every file to one layout.
 So files are first cut into *records* (``file_name``, ``row_pos``, ``record``, ``layout``). The
 header is record 0, and ``layout`` holds the place of each payload column in that file's header.
+
+The larger expressions are built once and kept, since a stream needs them in every micro-batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache, lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +29,8 @@ _RECORD = rf'(?:\A\uFEFF?+|\G(?!\z))([^"\r\n]*+|{CELL}(?:,{CELL})*+)(?:\r?\n|\z)
 
 def records_of_texts(files: DataFrame) -> DataFrame:
     """Cut each ``file_text`` into records, which keep the file's other columns. No shuffle."""
-    header = F.regexp_extract("file_text", _RECORD, 1)
     records = F.regexp_extract_all("file_text", F.lit(_RECORD))
-    return _with_layout(files, header).select(
+    return _with_layout(files).select(
         *files.drop("file_text").columns, F.posexplode(records).alias("row_pos", "record"), "layout"
     )
 
@@ -49,13 +51,12 @@ def bind_fields(records: DataFrame, *kept: str) -> DataFrame:
     Empty fields, fields missing from a short record and columns missing from the file are null.
     ``submitted`` keeps the record as it was written, and the ``kept`` columns are passed along.
     """
-    data = records.where(F.col("row_pos") > 0).withColumn("fields", _raw_fields(F.col("record")))
-    picked = {
-        name: F.get("fields", F.col("layout")[index]) for index, name in enumerate(PAYLOAD.names)
-    }
+    fields, picked, filled = _binding()
     return (
-        data.withColumns({name: _unquoted(field) for name, field in picked.items()})
-        .withColumns({name: F.when(F.col(name) != "", F.col(name)) for name in picked})
+        records.where(F.col("row_pos") > 0)
+        .withColumn("fields", fields)
+        .withColumns(picked)
+        .withColumns(filled)
         .select("file_name", "row_pos", *kept, *PAYLOAD.names, F.col("record").alias("submitted"))
     )
 
@@ -67,6 +68,26 @@ def convert_fields(
 
     A field that fails becomes null. A missing price is an error; other fields may be missing.
     """
+    readings, results = _conversion(read_date)
+    return fields.withColumns(readings).withColumns(results).select(*fields.columns, "error_column")
+
+
+@cache
+def _binding() -> tuple[Column, dict[str, Column], dict[str, Column]]:
+    """A record's fields, the payload's among them, and those again with null for empty."""
+    picked = {
+        name: _unquoted(F.get("fields", F.col("layout")[index]))
+        for index, name in enumerate(PAYLOAD.names)
+    }
+    filled = {name: F.when(F.col(name) != "", F.col(name)) for name in picked}
+    return _raw_fields(F.col("record")), picked, filled
+
+
+@lru_cache
+def _conversion(
+    read_date: Callable[[Column], Column],
+) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The typed values beside the texts, and then in their place, with the first failure."""
     readers = {
         "order_date": read_date,
         "line_no": to_int,
@@ -78,17 +99,20 @@ def convert_fields(
         "unit_price_cents": F.lit(True)
     }
     failures = [F.when(expected[name] & typed[name].isNull(), name) for name in readers]
-    return (
-        fields.withColumns({f"typed_{name}": read(F.col(name)) for name, read in readers.items()})
-        .withColumns({"error_column": F.coalesce(*failures), **typed})
-        .select(*fields.columns, "error_column")
-    )
+    readings = {f"typed_{name}": read(F.col(name)) for name, read in readers.items()}
+    return readings, {"error_column": F.coalesce(*failures), **typed}
+
+
+def _with_layout(files: DataFrame) -> DataFrame:
+    names, layout = _header()
+    return files.withColumn("names", names).withColumn("layout", layout)
 
 
-def _with_layout(files: DataFrame, header: Column) -> DataFrame:
-    """Add the index of each payload column in the header; -1 for one that is absent."""
+@cache
+def _header() -> tuple[Column, Column]:
+    """The names in a file's header, and each payload column's index there; -1 if it is absent."""
     places = [(F.array_position("names", name) - 1).cast("int") for name in PAYLOAD.names]
-    return files.withColumn("names", field_values(header)).withColumn("layout", F.array(*places))
+    return field_values(F.regexp_extract("file_text", _RECORD, 1)), F.array(*places)
 
 
 def _raw_fields(record: Column) -> Column:
