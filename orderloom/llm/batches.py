@@ -8,7 +8,7 @@ from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,7 @@ Sliceable = TypeVar("Sliceable", pa.RecordBatch, pa.Array)
 
 # Small enough that the arrays derived from a batch stay in the processor's cache.
 BATCH_BYTES = 512 * 1024
+TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(column: Column | str) -> Column:
@@ -45,6 +46,7 @@ def map_stream(
 ) -> DataFrame:
     """Like ``map_batches``, for work that keeps state from one batch of a task to the next."""
     ship_package(rows.sparkSession)
+    bound_transfers(rows.sparkSession)
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
@@ -55,6 +57,16 @@ def map_stream(
     return rows.mapInArrow(run, schema)
 
 
+def bound_transfers(spark: SparkSession) -> None:
+    """Have Spark send Python small batches, unless the session has chosen a size itself.
+
+    An executor holds each batch several times, outside its heap and in the worker, so the default
+    of 64 MB costs far more memory than the work on it. A larger row still travels whole.
+    """
+    if spark.conf.get(TRANSFER_BYTES, None) is None:
+        spark.conf.set(TRANSFER_BYTES, 4 * BATCH_BYTES)
+
+
 def pieces(batch: Sliceable, limit: int = BATCH_BYTES) -> Iterator[Sliceable]:
     """Non-empty slices of at most ``limit`` bytes. A larger row is a slice of its own."""
     if len(batch) > 1 and batch.nbytes > limit:

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import BATCH_BYTES, pieces
+from orderloom.llm.batches import BATCH_BYTES, TRANSFER_BYTES, bound_transfers, pieces
 from orderloom.llm.bloom import BloomFilter
 from orderloom.llm.logistic import fit_dense, sigmoid
 from orderloom.llm.sampling import bounded_sample, range_bounds
@@ -55,3 +55,19 @@ def test_samples_are_bounded_and_ignore_partitioning(spark):
     sizes = np.diff([0, *range_bounds(rows, "id", 1000), 10_000])
     assert len(sizes) == 10
     assert sizes.max() < 2000
+
+
+def test_workers_get_small_batches_unless_the_session_asks_for_others(spark):
+    def count_rows(batches):
+        return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+    def batch_rows(session) -> list[int]:
+        bound_transfers(session)
+        texts = session.range(100, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("t"))
+        return [rows for (rows,) in tuples(texts.mapInArrow(count_rows, "rows long"))]
+
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(TRANSFER_BYTES, "32m")
+    sizes = batch_rows(plain)
+    assert sum(sizes) == 100 and max(sizes) < 25
+    assert batch_rows(tuned) == [100]
