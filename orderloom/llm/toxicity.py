@@ -22,7 +22,6 @@ from orderloom.llm.batches import (
     Batches,
     Columns,
     binary_array,
-    id_and_text,
     map_stream,
     offsets_of,
     owners,
@@ -30,8 +29,8 @@ from orderloom.llm.batches import (
     raw_bytes,
     text_of,
 )
+from orderloom.llm.copies import distinct_examples
 from orderloom.llm.logistic import fit_logistic, sigmoid
-from orderloom.llm.sampling import bounded_sample, one_label_each
 from orderloom.llm.words import BY_PUNCTUATION
 from orderloom.scratch import materialize
 
@@ -85,25 +84,23 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_labelled: int = 30_000,
-    max_features: int = 16_384,
     ridge: float = 3.0,
 ) -> ToxicityModel:
     """Learn from the ``text`` of those ``docs`` whose ``doc_id`` has a ``label`` in ``labels``.
 
-    At most ``max_labelled`` labels are used, which bounds the broadcast and the final fit. Spark
-    counts the n-grams of each class and keeps the ``max_features`` with the best evidence.
+    A text counts once, however many exact or near copies of it are labelled. At most
+    ``max_labelled`` such texts are used, which bounds the broadcast and the final fit. Spark counts
+    the n-grams of each class and keeps every feature that passes the evidence test.
 
     Null ids and null labels teach nothing, 1 wins where labels conflict, a repeated document counts
     once, and other columns are ignored. Without any toxic example, every text scores 0.
     """
-    sample = bounded_sample(one_label_each(labels), "doc_id", max_labelled)
-    labelled = id_and_text(docs).join(F.broadcast(sample), "doc_id")
-    examples = materialize(labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
-    chosen, ratios = _telling_features(examples, max_features)
+    examples = materialize(distinct_examples(docs, labels, max_labelled))
+    chosen, ratios = _telling_features(examples)
 
     encode = partial(_encode_examples, chosen)
-    encoded = map_stream(examples, encode, "doc_id long, label int, features binary")
-    table = encoded.toArrow().sort_by("doc_id")
+    encoded = map_stream(examples, encode, "digest binary, label int, features binary")
+    table = encoded.toArrow().sort_by("digest")
     classes = table["label"].to_numpy()
     if not classes.any():
         return ToxicityModel(chosen, ratios, np.zeros(len(chosen)), -np.inf)
@@ -124,8 +121,8 @@ def fit_toxicity(
     return ToxicityModel(chosen, ratios, linear.weights, linear.bias)
 
 
-def _telling_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features whose counts differ most surely between the classes, and their ratios."""
+def _telling_features(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All features whose counts surely differ between the classes, surest first, with ratios."""
     counts = map_stream(
         examples.coalesce(_COUNTING_TASKS),
         _count_grams,
@@ -134,7 +131,7 @@ def _telling_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.n
     rated = counts.groupBy("first_feature").applyInArrow(
         _rate_block, "feature long, ratio double, evidence double"
     )
-    best = rated.orderBy(F.desc("evidence"), "feature").limit(limit).toArrow()
+    best = rated.toArrow().sort_by([("evidence", "descending"), ("feature", "ascending")])
     return best["feature"].to_numpy(), best["ratio"].to_numpy()
 
 
@@ -175,7 +172,7 @@ def _encode_examples(features: np.ndarray, batches: Batches) -> Iterator[Columns
         offsets = 4 * offsets_of(np.bincount(rows, minlength=len(batch)))
         by_row = numbers[np.argsort(rows, kind="stable")].astype(np.int32)
         packed = binary_array(by_row, offsets)
-        yield {"doc_id": batch["doc_id"], "label": batch["label"], "features": packed}
+        yield {"digest": batch["digest"], "label": batch["label"], "features": packed}
 
 
 class _Selection:
