@@ -37,7 +37,7 @@ class CoTraining:
     """The settings, which also bound the examples that are fitted together.
 
     At most ``max_labelled`` labels are used. Each exchange passes on ``picks`` more pseudo-labels
-    for each view and class than the one before.
+    for each view and class than the one before. Copies of a text take only one of these places.
     """
 
     fields: Sequence[str] = ("lang", "source")
@@ -142,33 +142,38 @@ def _calibrate(
 def _surest(
     unlabelled: DataFrame, models: dict[str, LinearModel], count: int, min_confidence: float
 ) -> pa.Table:
-    """For each view and class, the ``count`` documents of which the other view is surest."""
+    """For each view and class, the ``count`` distinct texts of which the other view is surest.
+
+    Rows with an equal content view are copies, whatever their fields. The surest stands for all.
+    """
     offers = map_stream(
         unlabelled,
         partial(_offers, models, count, min_confidence),
-        "pupil string, label int, margin double, doc_id long, view binary",
+        "pupil string, label int, margin double, doc_id long, view binary, content binary",
     ).withColumn("salt", F.xxhash64("doc_id") % _RANKING_SALTS)
-    for group in (["pupil", "label", "salt"], ["pupil", "label"]):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("margin"), "doc_id"))
-        offers = offers.withColumn("place", place).where(F.col("place") <= count)
+    for within, places in ((["content"], 1), (["salt"], count), ([], count)):
+        group = Window.partitionBy("pupil", "label", *within)
+        place = F.row_number().over(group.orderBy(F.desc("margin"), "doc_id"))
+        offers = offers.withColumn("place", place).where(F.col("place") <= places)
     return offers.toArrow().sort_by("doc_id")
 
 
 def _offers(
     models: dict[str, LinearModel], count: int, min_confidence: float, batches: Batches
 ) -> Iterator[Columns]:
-    """One task's best candidates for each view and class."""
+    """One task's best candidates for each view and class, each text once."""
     best: dict[tuple[str, int], pa.RecordBatch] = {}
     for batch in batches:
         for teacher, logits in _logits(models, batch).items():
             pupil = _PUPIL_OF[teacher]
+            offered = {"doc_id": batch["doc_id"], "view": batch[pupil], "content": batch["content"]}
             for label, margins in enumerate((-logits, logits)):
-                rows = pa.record_batch(
-                    {"margin": margins.round(9), "doc_id": batch["doc_id"], "view": batch[pupil]}
-                ).filter(sigmoid(margins) >= min_confidence)
+                rows = pa.record_batch({"margin": margins.round(9), **offered})
+                rows = rows.filter(sigmoid(margins) >= min_confidence)
                 rows = pa.concat_batches([best.get((pupil, label), rows[:0]), rows])
                 ranked = rows.sort_by([("margin", "descending"), ("doc_id", "ascending")])
-                best[pupil, label] = ranked[:count]
+                firsts = pc.index_in(ranked["content"].unique(), ranked["content"])
+                best[pupil, label] = ranked.take(firsts.sort()[:count])
     for (pupil, label), rows in best.items():
         yield {"pupil": [pupil] * len(rows), "label": [label] * len(rows), **rows.to_pydict()}
 

@@ -120,6 +120,21 @@ def test_each_view_teaches_the_other_what_no_label_shows(spark):
         assert all(key >= 360 or key % 6 >= 4 for key in taught)
 
 
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_copies_take_one_place_in_an_exchange(spark, tasks):
+    dice = Random(3)
+    # The junk is made up for the test.
+    kinds = [(" ", "library"), ("$$$ ", "farm")] * 100
+    pages = [(prose(dice, 60).replace(" ", gap), "en", source) for gap, source in kinds]
+    pages += [(prose(dice, 60).replace(" ", "$$$$$$ "), "en", "farm")] * 500
+    labels = frame(spark, [(key, 1 - key % 2) for key in range(100)], LABELS)
+    docs = frame(spark, [(key, *page) for key, page in enumerate(pages)], PAGES)
+    views = labelled_views(docs, labels, ["lang", "source"]).repartition(tasks)
+    model = co_train(views, CoTraining(exchanges=1, picks=60, min_confidence=0.6))
+    for taught in model.pseudo_labels.values():
+        assert {key for key, label in taught.items() if label == 0} == {*range(101, 200, 2), 200}
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, None), (3, 1), (3, 0), (4, 1), (5, 1)]])
 def test_every_odd_row_gets_a_quality_score(spark, labels):
     pages = [(key, text, None, None) for key, text in [*ODD_TEXTS, (5, "long " * 500_000)]]
