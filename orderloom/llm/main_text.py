@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.batches import Columns, map_batches, text_of
 from orderloom.llm.html_tokens import INLINE, LINKED_WORD, WORD, Token, tokenize
 from orderloom.llm.sampling import bounded_sample
+from orderloom.scratch import materialize
 
 # Where a token stands: inside or outside the page's landmark, or on a page that has none.
 INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
@@ -29,6 +30,7 @@ _PROSE_TAGS = INLINE | set("blockquote br h1 h2 h3 h4 h5 h6 li ol p pre ul".spli
 _TAG_SCALE = 2.0
 _PRIOR_TOKENS = 10
 _MOST_FEATURES = 4096
+_LANDMARK_TAG = "(?i)<(article|main)"
 
 
 @dataclass(frozen=True)
@@ -54,9 +56,10 @@ def fit_weights(
     element, which teaches the weights for pages that have none. Without labels, priors hold.
     """
     labels = (F.lit(None) if main_text is None else main_text).cast("string")
-    sample = bounded_sample(pages, "page_id", max_pages)
+    narrow = pages.select("page_id", text_of("html").alias("html"), labels.alias("main_text"))
+    drawn = bounded_sample(_labelled_ids(narrow), "page_id", max_pages).distinct().toDF("drawn")
     counted = map_batches(
-        sample.select(text_of("html").alias("html"), labels.alias("main_text")),
+        narrow.join(F.broadcast(drawn), F.col("page_id").eqNullSafe(F.col("drawn")), "left_semi"),
         _count_tokens,
         "zone string, kind string, content long, total long",
     )
@@ -100,6 +103,20 @@ def _extract(weights: TokenWeights, batch: pa.RecordBatch) -> Columns:
     return {"page_id": batch["page_id"], "url": batch["url"], "text": texts}
 
 
+def _labelled_ids(pages: DataFrame) -> DataFrame:
+    """A tag alone labels nothing: it may be empty, or stand in a script, comment or furniture."""
+    likely = pages.where(F.col("main_text").isNotNull() | F.col("html").rlike(_LANDMARK_TAG))
+    return materialize(map_batches(likely, _ids_with_label, pages.select("page_id").schema.toDDL()))
+
+
+def _ids_with_label(batch: pa.RecordBatch) -> Columns:
+    is_labelled = [
+        main_text is not None or any(token.landmark and token.words for token in tokenize(html))
+        for html, main_text in zip(batch["html"].to_pylist(), batch["main_text"].to_pylist())
+    ]
+    return {"page_id": batch["page_id"].filter(is_labelled)}
+
+
 def _count_tokens(batch: pa.RecordBatch) -> Columns:
     content: Counter[tuple[str, str]] = Counter()
     total: Counter[tuple[str, str]] = Counter()

@@ -95,6 +95,15 @@ def test_labels_teach_which_tags_lie_inside_content(spark):
     assert extracted(spark, htmls[:1], learnt) == ["a b c d e f g"]
 
 
+@pytest.mark.parametrize("max_pages", [3, 4, 5])
+def test_rare_labels_are_not_crowded_out_by_unlabelled_pages(spark, max_pages):
+    unlabelled = ["<p>a", "<main></main>a", "<!-- <article> -->a", "<aside><article>a"] * 250
+    labelled = ["<ARTICLE>a b</ARTICLE>", "<main class=x>a b</main>", "<i>a b", "<i>a b"]
+    known = F.when(F.col("html") == "<i>a b", "a b")
+    learnt = fit_weights(pages(spark, unlabelled + labelled), known, max_pages=max_pages)
+    assert learnt.counts.get((UNMARKED, WORD)) == (2 * min(max_pages, len(labelled)),) * 2
+
+
 def test_the_job_finds_the_article_of_every_sample_page(spark, large_tables):
     expected = []
     for page in read_table(large_tables, "pages"):
