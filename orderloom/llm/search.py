@@ -15,7 +15,11 @@ from orderloom.operators.frames import cores, stack
 from orderloom.scratch import materialize
 from orderloom.shipping import ship_package
 
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+# An inner product is the nearest long, ``score``, plus ``excess``, whose bytes sort as its number.
+_FOUND = pa.schema(
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "excess": pa.binary()}
+)
+_EXCESS_BYTES = 20
 _WAVE_GROWTH = 8
 # A shard or block holds this much, as doubles. Each is sent once to every partner, so the shuffle
 # shrinks as they grow.
@@ -25,6 +29,8 @@ _ROW_OVERHEAD_BYTES = 64
 _LEAST_SHARD_ROWS = 1024
 # Inner products of vectors with smaller squared norms fit 64 bits.
 _MOST_SQUARED_NORM = 9.2e18
+# Rounding moves an inner product by far less than this share of the sum of its terms' sizes.
+_ROUNDING = 1e-9
 
 
 def quantized(vector: Column | str, steps: int = 256) -> Column:
@@ -32,7 +38,7 @@ def quantized(vector: Column | str, steps: int = 256) -> Column:
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * steps
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
 
     return F.transform(vector, component)
 
@@ -53,9 +59,10 @@ def top_inner_products(
     Shards are searched in waves that grow eightfold. Each wave starts from the kth scores of all
     before it, so it prunes more and returns little. No size has any effect on the result.
 
-    A row takes no part if its id or vector is null, a component is null, or its squared norm does
-    not fit 64 bits. Shorter vectors are padded with zeros. A repeated id counts once, with its
-    smallest vector. Other columns are ignored, and an empty input gives no rows.
+    A row takes no part if its id, its vector or a component is null. A pair whose inner product
+    does not fit 64 bits has its exact rank and a null ``score``. Shorter vectors are padded with
+    zeros. A repeated id counts once, with its smallest vector. Other columns are ignored, and an
+    empty input gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -63,7 +70,7 @@ def top_inner_products(
     corpus, shards = _dealt(corpus, "shard", shard_rows, tasks=cores(corpus.sparkSession))
     queries, blocks = _dealt(queries, "block", block_rows, extra_numbers=2 * k)
     queries = queries.withColumnRenamed("vec_id", "query_id")
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("excess"), "vec_id")
 
     def search_shard(asked: pa.Table, stored: pa.Table) -> pa.Table:
         return _search(asked, stored, k) if len(asked) and len(stored) else _FOUND.empty_table()
@@ -76,12 +83,13 @@ def top_inner_products(
         found = (
             asked.groupBy("shard", "block")
             .cogroup(stored.withColumn("block", _each(range(blocks))).groupBy("shard", "block"))
-            .applyInArrow(search_shard, "query_id long, vec_id long, score long")
+            .applyInArrow(search_shard, "query_id long, vec_id long, score long, excess binary")
         )
         ranked = stack(found, *earlier).withColumn("rank", F.row_number().over(best_first))
         best = materialize(ranked.where(F.col("rank") <= k))
         floored, earlier = queries.join(best.where(F.col("rank") == k), "query_id", "left"), [best]
-    return best.select("query_id", "rank", "vec_id", "score")
+    score = F.when(F.col("excess") == F.lit(_sortable(0)), F.col("score"))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def group_count(rows: int, width: int, tasks: int = 1) -> int:
@@ -95,8 +103,7 @@ def _dealt(
 ) -> tuple[DataFrame, int]:
     """The usable vectors, each with the number of its group, and how many groups there are."""
     vector = F.col("vector").cast("array<long>")
-    squared_norm = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = rows.where(F.col("vec_id").isNotNull() & (squared_norm < _MOST_SQUARED_NORM))
+    usable = rows.where(F.col("vec_id").isNotNull() & F.forall(vector, lambda x: x.isNotNull()))
     once = materialize(
         usable.groupBy(F.col("vec_id").cast("long")).agg(F.min(vector).alias("vector"))
     )
@@ -120,10 +127,30 @@ def _each(numbers: range) -> Column:
 
 
 def _search(asked: pa.Table, stored: pa.Table, k: int) -> pa.Table:
-    """The results of one shard that beat each query's floor, its ``score`` and ``vec_id``."""
+    """One shard's results. The tree takes the pairs whose products are sure to fit 64 bits."""
     width = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (asked, stored))
+    queries, large_queries = _split_by_norm(asked, width)
+    points, large_points = _split_by_norm(stored, width)
+    parts = (
+        (_search_tree, queries, points),
+        (_search_large, queries, large_points),
+        (_search_large, large_queries, stored),
+    )
+    return pa.concat_tables(
+        search(left, right, width, k) for search, left, right in parts if len(left) and len(right)
+    )
+
+
+def _split_by_norm(rows: pa.Table, width: int) -> tuple[pa.Table, pa.Table]:
+    matrix = _matrix(rows["vector"], width)
+    fits = np.einsum("ij,ij->i", matrix, matrix) < _MOST_SQUARED_NORM
+    return rows.filter(fits), rows.filter(~fits)
+
+
+def _search_tree(asked: pa.Table, stored: pa.Table, width: int, k: int) -> pa.Table:
+    """The results that beat each query's floor, its ``score`` and ``vec_id``."""
     query_ids = asked["query_id"].to_numpy()
-    floor_scores = asked["score"].fill_null(NO_SCORE).to_numpy()
+    floor_scores = np.maximum(asked["score"].fill_null(NO_SCORE).to_numpy(), NO_SCORE)
     floor_ids = asked["vec_id"].fill_null(0).to_numpy()
     search = Search(query_ids, _matrix(asked["vector"], width), floor_scores, floor_ids, k)
     search.run(Ball.around(stored["vec_id"].to_numpy(), _matrix(stored["vector"], width)))
@@ -131,11 +158,33 @@ def _search(asked: pa.Table, stored: pa.Table, k: int) -> pa.Table:
     is_floor = (search.scores == floor_scores[:, None]) & (search.ids == floor_ids[:, None])
     is_new = ~is_floor & (search.scores > NO_SCORE)
     columns = [query_ids[np.nonzero(is_new)[0]], search.ids[is_new], search.scores[is_new]]
-    return pa.table(columns, schema=_FOUND)
+    return pa.table([*columns, pa.repeat(_sortable(0), is_new.sum())], schema=_FOUND)
+
+
+def _search_large(asked: pa.Table, stored: pa.Table, width: int, k: int) -> pa.Table:
+    """Each query's best ``k`` in unbounded integers. Doubles first rule out the sure losers."""
+    ids, points = stored["vec_id"].to_numpy(), _matrix(stored["vector"], width, np.int64)
+    rounded = points.astype(float)
+    slack, found = _ROUNDING * np.abs(rounded), []
+    queries = _matrix(asked["vector"], width, np.int64)
+    for query_id, query in zip(asked["query_id"].to_pylist(), queries):
+        rough, error = rounded @ query, slack @ np.abs(query.astype(float))
+        rivals = ids != query_id
+        if rivals.sum() > k:
+            rivals &= rough + error >= np.partition((rough - error)[rivals], -k)[-k]
+        products = points[rivals].astype(object) @ query.astype(object)
+        for negated, vec_id in sorted(zip(-products, ids[rivals].tolist()))[:k]:
+            score = min(max(-negated, -(2**63)), 2**63 - 1)
+            found.append((query_id, vec_id, score, _sortable(-negated - score)))
+    return pa.Table.from_struct_array(pa.array(found, pa.struct(_FOUND)))
+
+
+def _sortable(excess: int) -> bytes:
+    return (excess + 256**_EXCESS_BYTES // 2).to_bytes(_EXCESS_BYTES, "big")
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(vectors: pa.ChunkedArray, width: int, kind: type = float) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), width))
+    matrix = np.zeros((len(lengths), width), kind)
     matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix

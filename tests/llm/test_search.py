@@ -17,7 +17,7 @@ def brute_force(queries, corpus, k):
     for query_id, query in queries:
         scores = [(-sum(a * b for a, b in zip(query, v)), i) for i, v in corpus if i != query_id]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1):
-            yield query_id, rank, vec_id, -score
+            yield query_id, rank, vec_id, -score if -(2**63) <= -score < 2**63 else None
 
 
 def test_many_shards_and_waves_equal_brute_force(spark):
@@ -37,11 +37,28 @@ def test_many_shards_and_waves_equal_brute_force(spark):
 
 def test_scores_beyond_doubles_and_short_vectors_are_exact(spark):
     corpus = [(1, [2**31, 1]), (2, [2**31, 2]), (3, [2**31, 3]), (4, [-(2**31)]), (5, [])]
-    unusable = [(6, None), (7, [1, None]), (8, [2**40, 0]), (None, [1, 1])]
+    corpus.append((8, [2**40, 0]))
+    unusable = [(6, None), (7, [1, None]), (None, [1, 1])]
     rows = frame(spark, corpus + unusable, VECTORS)
     assert_rows(top_inner_products(rows, rows, 9), brute_force(corpus, corpus, 9))
 
 
+def test_a_huge_vector_is_a_query_and_a_candidate(spark, tmp_path):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (50, [2.0**24, 0.0])]
+    write_table(tmp_path, "embeddings", frame(spark, rows, "vec_id long, embedding array<float>"))
+    expected = [(0, 1, 50, 2**40), (0, 2, 1, 2**15), (50, 1, 0, 2**40), (50, 2, 1, 2**39)]
+    assert_rows(jobs.nearest_embeddings(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize("k", [2, 11])
+def test_products_beyond_64_bits_keep_their_exact_rank(spark, k):
+    huge = [[sign * 2**62, step] for sign in (1, -1) for step in (1, 2, 3)]
+    edges = [[2**63 - 1, 0], [-(2**63), 0], [2**62 + 1, -(2**62)]]
+    corpus = list(enumerate([*huge, *edges, [1, 0], [2, -1], [4, 4], [0, 0]]))
+    rows = frame(spark, corpus, VECTORS)
+    assert_rows(top_inner_products(rows, rows, k, shard_rows=5), brute_force(corpus, corpus, k))
+
+
 def test_bounds_and_shared_scores_spare_most_products():
     dice = np.random.default_rng(1)
     points = (dice.normal(size=(32, 8)) * 100).repeat(100, axis=0) + dice.normal(size=(3200, 8))
