@@ -25,6 +25,10 @@ JOBS = {
         jobs.formatted_conversations,
         jobs.packed_pieces,
         jobs.training_sequences,
+        jobs.spelling_variants,
+        jobs.collapsed_texts,
+        jobs.source_mix,
+        jobs.mixed_texts,
     )
 }
 

@@ -18,16 +18,21 @@ from orderloom.llm.chat import format_conversations
 from orderloom.llm.decontamination import contamination, find_overlaps
 from orderloom.llm.licenses import find_notices
 from orderloom.llm.main_text import extract_main_text, fit_weights
+from orderloom.llm.mixing import Mix, plan_mix, rotating_weights
 from orderloom.llm.packing import Packing, pack_documents, pack_sequences
+from orderloom.llm.periodic_runs import collapse_runs
 from orderloom.llm.quality import score_quality
 from orderloom.llm.search import quantized, top_inner_products
 from orderloom.llm.simhash import near_duplicate_groups
+from orderloom.llm.spelling import count_words, group_variants, letter_runs
 from orderloom.llm.toxicity import fit_toxicity
 from orderloom.scratch import scratch_path
 
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.5
 PACKING = Packing(end_id=1)
+# Shorter words that are one edit apart are mostly different words, not variants.
+SHORTEST_VARIANT = 6
 
 _BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 
@@ -171,3 +176,55 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every longer word that occurs five times or more its usual spelling."""
+    return variants_of(letter_runs(read_table(spark, folder, "documents"), SHORTEST_VARIANT))
+
+
+def variants_of(occurrences: DataFrame) -> DataFrame:
+    """What ``spelling_variants`` makes of words that have been cut out of their texts."""
+    return group_variants(count_words(occurrences, SHORTEST_VARIANT, min_count=5), dominance=5)
+
+
+def collapsed_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its periodic runs, and its text with each run cut to one period."""
+    return collapse_runs(read_table(spark, folder, "documents"))
+
+
+def run_summaries(collapsed: DataFrame) -> DataFrame:
+    """Sum up ``collapse_runs``: each document's longest run, and digests of all runs and its text.
+
+    Of equally long runs the first is shown. ``exponent_milli`` is a thousand times its repeats.
+    """
+    runs = F.col("runs")
+    longest = F.get(runs, (F.array_position(runs.length, F.array_max(runs.length)) - 1).cast("int"))
+    lines = F.transform(runs, lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+    return collapsed.withColumn("longest", longest).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Say how many words a mix of the sources takes of every document.
+
+    In the order of their names the sources weigh 5, 2, 1, 5 and so on. They share one and a half
+    times the corpus, and none gets more than two epochs.
+    """
+    return _planned_mix(read_table(spark, folder, "documents")).takings()
+
+
+def mixed_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The texts that ``source_mix`` takes, with one row for each copy."""
+    docs = read_table(spark, folder, "documents")
+    return _planned_mix(docs).texts(docs)
+
+
+def _planned_mix(docs: DataFrame) -> Mix:
+    return plan_mix(docs, rotating_weights(docs, (5, 2, 1)), budget=1.5, max_epochs=2)

@@ -69,3 +69,57 @@ SELECT doc_id, len(words) AS n_words, coalesce(total, 0) AS n_base, first_word,
     coalesce(listed, '') AS base_labels
 FROM docs LEFT JOIN found USING (doc_id)
 """
+
+# Near words share a spelling with one place blanked out, or one is the other less a letter.
+SPELLING_VARIANTS = r"""
+WITH RECURSIVE runs AS (
+    SELECT unnest(regexp_extract_all(text, '[A-Za-z\x{C0}-\x{FF}]+')) AS run FROM documents
+), words AS MATERIALIZED (
+    SELECT translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word,
+        count(*) AS n
+    FROM runs WHERE length(run) >= 6 GROUP BY word HAVING n >= 5
+), gaps AS (
+    SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+), near AS (
+    SELECT a.word, b.word AS other FROM gaps a JOIN gaps b USING (place, rest)
+    WHERE a.word <> b.word
+    UNION SELECT gaps.word, rest FROM gaps JOIN words ON rest = words.word
+    UNION SELECT rest, gaps.word FROM gaps JOIN words ON rest = words.word
+), best AS (
+    SELECT near.word, count(*) AS near_words, max(n) AS top_n,
+        first(other ORDER BY n DESC, other) AS top
+    FROM near JOIN words ON other = words.word GROUP BY near.word
+), forms AS MATERIALIZED (
+    SELECT word, n, coalesce(near_words, 0) AS n_near,
+        CASE WHEN top_n >= 5 * n THEN top END AS form,
+        CASE WHEN top_n >= 5 * n THEN top_n END AS form_n
+    FROM words LEFT JOIN best USING (word)
+), chains AS (
+    SELECT word, word AS root, form AS further FROM forms
+    UNION ALL
+    SELECT chains.word, forms.word, form FROM chains JOIN forms ON further = forms.word
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN chains USING (word) WHERE further IS NULL
+"""
+
+# The columns of the job that do not depend on the draw. In the order in which the sources fill up,
+# each would leave the others a level if all before it were clamped. The highest is the true one.
+MIX_TARGETS = r"""
+WITH docs AS (
+    SELECT doc_id, source,
+        len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size
+    FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+        [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM docs GROUP BY source
+), levels AS (
+    SELECT (1.5 * sum(source_size) OVER () - 2 * (sum(source_size) OVER filling - source_size))
+        / (sum(weight) OVER () - sum(weight) OVER filling + weight) AS level
+    FROM sources WINDOW filling AS (ORDER BY source_size / weight, source ROWS UNBOUNDED PRECEDING)
+)
+SELECT doc_id, size, source_size,
+    least(2 * source_size, weight * (SELECT max(level) FROM levels))::DOUBLE AS target
+FROM docs JOIN sources ON docs.source IS NOT DISTINCT FROM sources.source
+"""

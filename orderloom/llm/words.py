@@ -17,6 +17,8 @@ BY_WHITE_SPACE = b"".join(b" " if byte.isspace() else byte.lower() for byte in _
 BY_PUNCTUATION = b"".join(
     b" " if byte.isascii() and not byte.isalnum() else byte.lower() for byte in _BYTES
 )
+# This one cuts at white space too, but keeps the letter case.
+AS_WRITTEN = b"".join(b" " if byte.isspace() else byte for byte in _BYTES)
 
 # The odd number nearest to 2^64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
