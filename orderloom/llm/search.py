@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from orderloom.llm.ball_tree import NO_SCORE, Ball, Search
 from orderloom.operators.frames import cores, stack
@@ -19,7 +20,6 @@ from orderloom.shipping import ship_package
 _FOUND = pa.schema(
     {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "excess": pa.binary()}
 )
-_EXCESS_BYTES = 20
 _WAVE_GROWTH = 8
 # A shard or block holds this much, as doubles. Each is sent once to every partner, so the shuffle
 # shrinks as they grow.
@@ -34,11 +34,12 @@ _ROUNDING = 1e-9
 
 
 def quantized(vector: Column | str, steps: int = 256) -> Column:
-    """``floor(steps * x)`` for each component; null for one that is not finite or is too large."""
+    """``floor(steps * x)`` for each component, as a double, so that none is too large."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * steps
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        # From 2^53 on, every double is a whole number.
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
 
     return F.transform(vector, component)
 
@@ -53,16 +54,17 @@ def top_inner_products(
 ) -> DataFrame:
     """The ``k`` best of ``corpus`` for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both inputs have ``vec_id`` and an integer ``vector``. A query never finds its own id, and ties
-    go to the smaller id. A task holds one shard of about ``shard_rows`` vectors, as a ball tree,
-    and one block of about ``block_rows`` queries; by default, 32 MB of each, however wide they are.
-    Shards are searched in waves that grow eightfold. Each wave starts from the kth scores of all
-    before it, so it prunes more and returns little. No size has any effect on the result.
-
-    A row takes no part if its id, its vector or a component is null. A pair whose inner product
-    does not fit 64 bits has its exact rank and a null ``score``. Shorter vectors are padded with
-    zeros. A repeated id counts once, with its smallest vector. Other columns are ignored, and an
-    empty input gives no rows.
+    Both inputs have ``vec_id`` and a ``vector`` of whole numbers, as integers or as doubles of any
+    size. A query never finds its own id, and ties go to the smaller id. A task holds one shard of
+    about ``shard_rows`` vectors, as a ball tree, and one block of about ``block_rows`` queries; by
+    default, 32 MB of each, however wide they are. Shards are searched in waves that grow eightfold.
+    Each wave starts from the kth scores of all before it, so it prunes more and returns little. No
+    size has any effect on the result.
+
+    A row takes no part if its id or vector is null, or a component is null or not finite. A pair
+    whose inner product does not fit 64 bits has its exact rank and a null ``score``. Shorter
+    vectors are padded with zeros. A repeated id counts once, with its smallest vector. Other
+    columns are ignored, and an empty input gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -102,8 +104,10 @@ def _dealt(
     rows: DataFrame, name: str, group_rows: int | None, *, tasks: int = 1, extra_numbers: int = 0
 ) -> tuple[DataFrame, int]:
     """The usable vectors, each with the number of its group, and how many groups there are."""
-    vector = F.col("vector").cast("array<long>")
-    usable = rows.where(F.col("vec_id").isNotNull() & F.forall(vector, lambda x: x.isNotNull()))
+    is_integral = isinstance(rows.schema["vector"].dataType.elementType, IntegralType)
+    vector = F.col("vector").cast("array<long>" if is_integral else "array<double>")
+    is_finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < np.inf)
+    usable = rows.where(F.col("vec_id").isNotNull() & is_finite)
     once = materialize(
         usable.groupBy(F.col("vec_id").cast("long")).agg(F.min(vector).alias("vector"))
     )
@@ -161,18 +165,18 @@ def _search_tree(asked: pa.Table, stored: pa.Table, width: int, k: int) -> pa.Ta
     return pa.table([*columns, pa.repeat(_sortable(0), is_new.sum())], schema=_FOUND)
 
 
+@np.errstate(over="ignore", invalid="ignore")
 def _search_large(asked: pa.Table, stored: pa.Table, width: int, k: int) -> pa.Table:
     """Each query's best ``k`` in unbounded integers. Doubles first rule out the sure losers."""
-    ids, points = stored["vec_id"].to_numpy(), _matrix(stored["vector"], width, np.int64)
-    rounded = points.astype(float)
+    ids, points = stored["vec_id"].to_numpy(), _padded(stored["vector"], width)
+    rounded, exact = points.astype(float), np.frompyfunc(int, 1, 1)
     slack, found = _ROUNDING * np.abs(rounded), []
-    queries = _matrix(asked["vector"], width, np.int64)
-    for query_id, query in zip(asked["query_id"].to_pylist(), queries):
+    for query_id, query in zip(asked["query_id"].to_pylist(), _padded(asked["vector"], width)):
         rough, error = rounded @ query, slack @ np.abs(query.astype(float))
         rivals = ids != query_id
-        if rivals.sum() > k:
+        if rivals.sum() > k and np.isfinite(rough + error).all():
             rivals &= rough + error >= np.partition((rough - error)[rivals], -k)[-k]
-        products = points[rivals].astype(object) @ query.astype(object)
+        products = exact(points[rivals]) @ exact(query)
         for negated, vec_id in sorted(zip(-products, ids[rivals].tolist()))[:k]:
             score = min(max(-negated, -(2**63)), 2**63 - 1)
             found.append((query_id, vec_id, score, _sortable(-negated - score)))
@@ -180,11 +184,19 @@ def _search_large(asked: pa.Table, stored: pa.Table, width: int, k: int) -> pa.T
 
 
 def _sortable(excess: int) -> bytes:
-    return (excess + 256**_EXCESS_BYTES // 2).to_bytes(_EXCESS_BYTES, "big")
+    """The signed number of digits, and then the digits, so that bytes sort as their numbers."""
+    size = (excess.bit_length() + 7) // 8
+    digits = (excess % 256**size).to_bytes(size, "big")
+    return (2**15 + (size if excess > 0 else -size)).to_bytes(2, "big") + digits
+
+
+def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    matrix = _padded(vectors, width, float)
+    return np.trunc(matrix, out=matrix)
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int, kind: type = float) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), width), kind)
-    matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+def _padded(vectors: pa.ChunkedArray, width: int, kind: type | None = None) -> np.ndarray:
+    lengths, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
+    matrix = np.zeros((len(lengths), width), kind or values.dtype)
+    matrix[np.arange(width) < lengths[:, None]] = values
     return matrix

@@ -105,12 +105,20 @@ def test_groups_follow_the_bytes_and_fill_the_tasks():
 
 
 def test_the_job_leaves_out_vectors_that_are_not_finite(spark, tmp_path):
-    bad = [None, [float("nan"), 0.0], [float("inf"), 0.0], [None, 0.0], [3e38, 0.0]]
+    bad = [None, [float("nan"), 0.0], [float("inf"), 0.0], [None, 0.0]]
     rows = [(0, [1.0, -0.001]), (1, [0.5, 0.5]), *((50 * n, v) for n, v in enumerate(bad, 1))]
     write_table(tmp_path, "embeddings", frame(spark, rows, "vec_id long, embedding array<float>"))
     assert_rows(jobs.nearest_embeddings(spark, str(tmp_path)), [(0, 1, 1, 256 * 128 - 128)])
 
 
+def test_finite_vectors_of_any_size_take_part(spark, tmp_path):
+    rows = [(0, [1, 0]), (1, [1.5, 0]), (2, [2, 1e17]), (3, [1, -3e38]), (50, [0, 3e38])]
+    write_table(tmp_path, "embeddings", frame(spark, rows, "vec_id long, embedding array<float>"))
+    small = [(0, 1, 2, 131_072), (0, 2, 1, 98_304), (0, 3, 3, 65_536), (0, 4, 50, 0)]
+    large = [(50, 1, 2, None), (50, 2, 0, 0), (50, 3, 1, 0), (50, 4, 3, None)]
+    assert_rows(jobs.nearest_embeddings(spark, str(tmp_path)), small + large)
+
+
 def test_empty_inputs_give_no_rows(spark):
     none, one = frame(spark, [], VECTORS), frame(spark, [(1, [1])], VECTORS)
     assert top_inner_products(none, one, 5).count() == top_inner_products(one, none, 5).count() == 0
