@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-WORD, LINKED_WORD, FURNITURE = "#word", "#linked", "#furniture"
+from orderloom.llm.page_regions import LANDMARKS, Region, hint_of, resolve
+
+WORD, LINKED_WORD, OTHER_TAG = "#word", "#linked", "#other"
 
 # Comments and elements that hold no readable text, and then tags with slash, name and attributes.
 _MARKUP = re.compile(
@@ -19,7 +20,6 @@ _MARKUP = re.compile(
          )""",
     re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 # HTML elements: those within a line of text, those without content, and those that a sibling ends.
 INLINE = frozenset(
@@ -28,33 +28,25 @@ INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
-_LANDMARKS = ("article", "main")
-
-# Elements, and words in a class, id or role, by which a page declares what is not its content.
-_FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form header menu nav object select svg template".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright footer gdpr masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "reply search share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+# Elements that structure prose, those of tables, and all that are told apart by name.
+PROSE = INLINE | frozenset(
+    "blockquote br dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre section ul".split()
 )
-# Words that make a class describe the layout around the content, as in "has-sidebar".
-_LAYOUT_WORDS = frozenset("category has no tag with without".split())
+TABULAR = frozenset("caption table tbody td tfoot th thead tr".split())
+_NAMED = PROSE | TABULAR | _VOID | {*LANDMARKS, "body", "div", "head", "header", "html"}
 
 
 class Token(NamedTuple):
-    """A tag, a text of so many ``words``, or a whole element of furniture.
+    """A tag, or a text of so many ``words``, in the innermost ``region`` that holds it.
 
-    ``kind`` is the tag's name, ``WORD``, ``LINKED_WORD`` or ``FURNITURE``. ``text`` is what the
-    token adds to the extracted text. ``landmark`` is the enclosing article or main element, if any.
+    ``kind`` is ``WORD``, ``LINKED_WORD``, a common tag's name or ``OTHER_TAG``. ``text`` is what
+    the token adds to the extracted text.
     """
 
     kind: str
     text: str
     words: int
-    landmark: str
+    region: Region
 
 
 def tokenize(html: str) -> list[Token]:
@@ -69,71 +61,51 @@ def tokenize(html: str) -> list[Token]:
             page.open(name.lower(), attributes)
         if text:
             page.add_text(text)
+    resolve(page.regions)
     return page.tokens
 
 
 class _Page:
     def __init__(self) -> None:
         self.tokens: list[Token] = []
-        # The name of each open element, its landmark, and whether it lies in furniture.
-        self._stack = [("", "", False)]
+        self.regions = [Region()]
+        # The name of each open element, and its innermost region.
+        self._stack = [("", self.regions[0])]
         self._open: Counter[str] = Counter()
 
     def add_text(self, text: str) -> None:
-        text = unescape(text)
-        self._add(LINKED_WORD if self._open["a"] else WORD, text, len(text.split()))
+        text, region = unescape(text), self._stack[-1][1]
+        region.words += (words := len(text.split()))
+        self.tokens.append(Token(LINKED_WORD if self._open["a"] else WORD, text, words, region))
 
     def open(self, name: str, attributes: str) -> None:
         if name not in INLINE and name not in _VOID:
             self._unwind("p")
         if name in _ENDED_BY_SIBLING and self._stack[-1][0] == name:
             self._unwind(name)
-        _, landmark, is_furniture = self._stack[-1]
-        declared = _declares_furniture(name, attributes, bool(landmark))
-        self._add(FURNITURE if declared else name, "" if name in INLINE else " ", 0)
+        region = self._stack[-1][1]
+        strength, hint = hint_of(name, attributes, name in INLINE, bool(region.landmark))
+        if strength or name in LANDMARKS:
+            is_new = name in LANDMARKS and region.landmark != "article"
+            region = Region(region, name, name if is_new else region.landmark, strength, hint)
+            self.regions.append(region)
+        region.has_headline |= name == "h1"
+        self._add_tag(name, region)
         if name not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
-            landmark = name if name in _LANDMARKS and landmark != "article" else landmark
-            # Some sites wrap the whole page in a form, but the main element is never furniture.
-            self._stack.append((name, landmark, declared or is_furniture and name != "main"))
+            self._stack.append((name, region))
             self._open[name] += 1
 
     def close(self, name: str) -> None:
-        was_furniture = self._stack[-1][2]
-        self._unwind(name)
-        if not was_furniture:
-            self._add(name, "" if name in INLINE else " ", 0)
-
-    def _unwind(self, name: str) -> None:
-        """End the innermost element of this name, and all that were left open inside it."""
-        if depth := self._open[name]:
-            while self._open[name] == depth:
-                self._open[self._stack.pop()[0]] -= 1
-
-    def _add(self, kind: str, text: str, words: int) -> None:
-        _, landmark, is_furniture = self._stack[-1]
-        if not is_furniture:
-            self.tokens.append(Token(kind, text, words, landmark))
-
-
-def _declares_furniture(name: str, attributes: str, in_landmark: bool) -> bool:
-    if name in ("html", "body", "main"):
-        return False
-    # The header of an article holds its headline.
-    if name in _FURNITURE_TAGS and not (name == "header" and in_landmark):
-        return True
-    for attribute, quoted in _ATTRIBUTE.findall(attributes):
-        attribute, value = attribute.lower(), quoted.strip("\"'")
-        if attribute == "hidden" or attribute == "style" and re.search(r"display:\s*none", value):
-            return True
-        # The id of a heading is made from its text, and says nothing about its role.
-        is_label = attribute in ("class", "role") or attribute == "id" and not name[1:].isdigit()
-        if is_label and any(_names_furniture(label, in_landmark) for label in value.split()):
-            return True
-    return False
-
-
-@lru_cache(maxsize=4096)
-def _names_furniture(label: str, in_landmark: bool) -> bool:
-    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", label)}
-    named = words & _FURNITURE_WORDS or "header" in words and not in_landmark
-    return bool(named) and not words & _LAYOUT_WORDS
+        self._add_tag(name, self._unwind(name))
+
+    def _unwind(self, name: str) -> Region:
+        """End the innermost element of this name and all left open in it, and give its region."""
+        region, depth = self._stack[-1][1], self._open[name]
+        while depth and self._open[name] == depth:
+            ended, region = self._stack.pop()
+            self._open[ended] -= 1
+        return region
+
+    def _add_tag(self, name: str, region: Region) -> None:
+        kind = name if name in _NAMED else OTHER_TAG
+        self.tokens.append(Token(kind, "" if name in INLINE else " ", 0, region))

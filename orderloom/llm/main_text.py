@@ -3,46 +3,49 @@
 Words score positive and tags negative, and one linear scan finds the stretch with the highest sum.
 The weights come from labelled pages: a word is worth the chance that a word like it is content,
 and a tag costs the more, the more rarely a tag like it lies inside content.
+
+An advert can stand in the middle of an article. So the scan may leap over an *inset*, an element
+that hints at being furniture, for the price of one tag, if the inset's own tokens score less.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cache, partial
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import Columns, map_batches, text_of
-from orderloom.llm.html_tokens import INLINE, LINKED_WORD, WORD, Token, tokenize
+from orderloom.llm.html_tokens import LINKED_WORD, OTHER_TAG, PROSE, TABULAR, WORD, Token, tokenize
+from orderloom.llm.page_regions import INSIDE, MENTION, OUTSIDE, UNMARKED
 from orderloom.llm.sampling import bounded_sample
 from orderloom.scratch import materialize
 
-# Where a token stands: inside or outside the page's landmark, or on a page that has none.
-INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
+# A token's zone, the hint of its inset or "", and its kind. Each comes from a fixed list.
+Feature = tuple[str, str, str]
 
 _WORDS = (WORD, LINKED_WORD)
-_PROSE_TAGS = INLINE | set("blockquote br h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 _TAG_SCALE = 2.0
 _PRIOR_TOKENS = 10
-_MOST_FEATURES = 4096
 _LANDMARK_TAG = "(?i)<(article|main)"
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """For each zone and kind of token, how many were content and how many there were in all."""
+    """For each feature, how many such tokens were content and how many there were in all."""
 
-    counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
+    counts: Mapping[Feature, tuple[int, int]] = field(default_factory=dict)
 
-    def weight(self, zone: str, kind: str) -> float:
+    def weight(self, zone: str, hint: str, kind: str) -> float:
         """Between 0 and 1 for a word, and below 0 for a tag."""
-        content, total = self.counts.get((zone, kind), (0, 0))
-        chance = (content + _PRIOR_TOKENS * _prior(zone, kind)) / (total + _PRIOR_TOKENS)
+        content, total = self.counts.get((zone, hint, kind), (0, 0))
+        chance = (content + _PRIOR_TOKENS * _prior(zone, hint, kind)) / (total + _PRIOR_TOKENS)
         return chance if kind in _WORDS else _TAG_SCALE * math.log(chance)
 
 
@@ -52,8 +55,10 @@ def fit_weights(
     """Count the tokens of at most ``max_pages`` labelled ``pages``, chosen by their ``page_id``.
 
     A page is labelled by ``main_text`` where that is not null. Otherwise it labels itself if it
-    has an article or main element. Every labelled page is also counted as if it had no such
-    element, which teaches the weights for pages that have none. Without labels, priors hold.
+    has an article or main element, except for the insets in there. Every labelled page is also
+    counted as if it had no such element, which teaches the weights for pages that have none.
+
+    Every count is kept. Repeated rows all count, and without labels or pages the priors hold.
     """
     labels = (F.lit(None) if main_text is None else main_text).cast("string")
     narrow = pages.select("page_id", text_of("html").alias("html"), labels.alias("main_text"))
@@ -61,22 +66,22 @@ def fit_weights(
     counted = map_batches(
         narrow.join(F.broadcast(drawn), F.col("page_id").eqNullSafe(F.col("drawn")), "left_semi"),
         _count_tokens,
-        "zone string, kind string, content long, total long",
+        "zone string, hint string, kind string, content long, total long",
     )
-    sums = counted.groupBy("zone", "kind").agg(F.sum("content"), F.sum("total").alias("total"))
-    common = sums.orderBy(F.desc("total"), "zone", "kind").take(_MOST_FEATURES)
-    return TokenWeights({(zone, kind): (content, total) for zone, kind, content, total in common})
+    sums = counted.groupBy("zone", "hint", "kind").sum("content", "total")
+    return TokenWeights({row[:3]: row[3:] for row in sums.collect()})
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """``page_id``, ``url`` and the article's ``text`` for every row of ``pages``, with no shuffle.
 
-    References are decoded, and white space and the gaps between blocks become single spaces. An
-    element that declares itself a menu, advert, form or the like counts as one tag, so it is left
-    out even in the middle of the article. Of equally good stretches, the first wins.
+    References are decoded, and white space and the gaps between blocks become single spaces. Of
+    equally good stretches, the first wins. If even the words of the best are more likely not
+    content, the page has none.
 
     Null html, empty html and a page of nothing but furniture give an empty text. Pages of any
-    length are read whole. Null ids and URLs pass through, and other columns are ignored.
+    length are read whole. Null ids and URLs and repeated rows pass through, other columns are
+    ignored, and no pages give no rows.
     """
     narrow = pages.select(F.col("page_id").cast("long"), "url", text_of("html").alias("html"))
     return map_batches(narrow, partial(_extract, weights), "page_id long, url string, text string")
@@ -94,12 +99,32 @@ def best_stretch(scores: Iterable[float]) -> slice:
     return best
 
 
+def _content(
+    tokens: Sequence[Token], scores: Sequence[float], leap: Callable[[str], float]
+) -> list[int]:
+    """The places of the tokens in the best stretch. Of an inset that is leapt, only gaps remain."""
+    gains: list[float] = []
+    steps: list[Sequence[int]] = []
+    for inset, group in groupby(range(len(tokens)), lambda place: tokens[place].region.inset):
+        places = list(group)
+        own = scores[places[0] : places[-1] + 1]
+        if inset and sum(own) < leap(inset.zone):
+            gains.append(leap(inset.zone))
+            steps.append([place for place in places if not tokens[place].words])
+        else:
+            gains += own
+            steps += zip(places)
+    return [place for step in steps[best_stretch(gains)] for place in step]
+
+
 def _extract(weights: TokenWeights, batch: pa.RecordBatch) -> Columns:
     weight, texts = cache(weights.weight), []
     for html in batch["html"].to_pylist():
         tokens = tokenize(html)
-        scores = (weight(zone, t.kind) * _size(t) for zone, t in zip(_zones(tokens), tokens))
-        texts.append(_squeezed("".join(token.text for token in tokens[best_stretch(scores)])))
+        scores = [weight(*_feature(token)) * _size(token) for token in tokens]
+        kept = _content(tokens, scores, lambda zone: weight(zone, "", OTHER_TAG))
+        is_likely = sum(2 * scores[at] - tokens[at].words for at in kept if tokens[at].words) > 0
+        texts.append(_squeezed("".join(tokens[at].text for at in kept)) if is_likely else "")
     return {"page_id": batch["page_id"], "url": batch["url"], "text": texts}
 
 
@@ -111,56 +136,55 @@ def _labelled_ids(pages: DataFrame) -> DataFrame:
 
 def _ids_with_label(batch: pa.RecordBatch) -> Columns:
     is_labelled = [
-        main_text is not None or any(token.landmark and token.words for token in tokenize(html))
+        main_text is not None or any(t.words and t.region.zone == INSIDE for t in tokenize(html))
         for html, main_text in zip(batch["html"].to_pylist(), batch["main_text"].to_pylist())
     ]
     return {"page_id": batch["page_id"].filter(is_labelled)}
 
 
 def _count_tokens(batch: pa.RecordBatch) -> Columns:
-    content: Counter[tuple[str, str]] = Counter()
-    total: Counter[tuple[str, str]] = Counter()
+    content: Counter[Feature] = Counter()
+    total: Counter[Feature] = Counter()
     for html, main_text in zip(batch["html"].to_pylist(), batch["main_text"].to_pylist()):
-        tokens = tokenize(html)
-        zones = _zones(tokens)
-        for token, zone, is_content in zip(tokens, zones, _labels(tokens, zones, main_text)):
+        for token, is_content in _labelled(tokenize(html), main_text):
+            (zone, hint, kind), size = _feature(token), _size(token)
             for seen_as in {zone, UNMARKED}:
-                total[seen_as, token.kind] += _size(token)
-                content[seen_as, token.kind] += _size(token) * is_content
+                total[seen_as, hint, kind] += size
+                content[seen_as, hint, kind] += size * is_content
     return {
-        "zone": [zone for zone, _ in total],
-        "kind": [kind for _, kind in total],
+        "zone": [zone for zone, _, _ in total],
+        "hint": [hint for _, hint, _ in total],
+        "kind": [kind for _, _, kind in total],
         "content": [content[feature] for feature in total],
         "total": list(total.values()),
     }
 
 
-def _labels(tokens: Sequence[Token], zones: Sequence[str], main_text: str | None) -> list[bool]:
-    """Whether each token lies in the content. The list is empty for a page without a label."""
+def _labelled(tokens: Sequence[Token], main_text: str | None) -> list[tuple[Token, bool]]:
+    """The tokens that have a label, each with whether it lies in the content."""
     if main_text is None:
-        return [zone == INSIDE for zone in zones if zone != UNMARKED]
+        outside = [(token, False) for token in tokens if token.region.zone == OUTSIDE]
+        return outside + [(t, True) for t in tokens if _feature(t)[:2] == (INSIDE, "")]
     wanted = _squeezed(main_text)
-    stretch = best_stretch(t.words if _squeezed(t.text) in wanted else -t.words for t in tokens)
-    return [stretch.start <= place < stretch.stop for place in range(len(tokens))]
-
-
-def _zones(tokens: Sequence[Token]) -> list[str]:
-    """The articles mark the content if they hold a fair part of the main element's words."""
-    words: Counter[str] = Counter()
-    for token in tokens:
-        words[token.landmark] += token.words
-    if not words["article"] + words["main"]:
-        return [UNMARKED] * len(tokens)
-    marked = ("article",) if 3 * words["article"] >= words["main"] else ("article", "main")
-    return [INSIDE if token.landmark in marked else OUTSIDE for token in tokens]
-
-
-def _prior(zone: str, kind: str) -> float:
-    if zone != UNMARKED:
-        return 0.99 if zone == INSIDE else 0.01
-    if kind == LINKED_WORD:
-        return 0.1
-    return 0.95 if kind == WORD or kind in _PROSE_TAGS else 0.05
+    scores = [t.words if _squeezed(t.text) in wanted else -t.words for t in tokens]
+    kept = set(_content(tokens, scores, lambda _: 0))
+    spoken = {None, *(tokens[at].region.inset for at in kept if tokens[at].words)}
+    return [(t, at in kept and t.region.inset in spoken) for at, t in enumerate(tokens)]
+
+
+def _feature(token: Token) -> Feature:
+    region = token.region
+    return region.zone, region.inset.hint if region.inset else "", token.kind
+
+
+def _prior(zone: str, hint: str, kind: str) -> float:
+    if zone == OUTSIDE or hint and not hint.startswith(MENTION):
+        return 0.0001
+    if zone == INSIDE:
+        return 0.99
+    if kind == WORD or kind in PROSE:
+        return 0.95
+    return 0.85 if kind in TABULAR else 0.1 if kind == LINKED_WORD else 0.05
 
 
 def _size(token: Token) -> int:

@@ -9,14 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderloom.llm import jobs
-from orderloom.llm.html_tokens import WORD
-from orderloom.llm.main_text import (
-    UNMARKED,
-    TokenWeights,
-    best_stretch,
-    extract_main_text,
-    fit_weights,
-)
+from orderloom.llm.html_tokens import LINKED_WORD, WORD, tokenize
+from orderloom.llm.main_text import TokenWeights, best_stretch, extract_main_text, fit_weights
+from orderloom.llm.page_regions import UNMARKED
 from tests.helpers import assert_rows, frame, read_table, tuples
 from tests.llm.helpers import cluttered
 
@@ -56,8 +51,13 @@ def test_the_scan_finds_the_best_of_all_stretches(scores):
 
 
 def test_words_score_positive_and_tags_negative(weights):
-    for zone, kind in [*weights.counts, (UNMARKED, WORD), (UNMARKED, "unheard-of")]:
-        assert (weights.weight(zone, kind) > 0) == (kind == WORD)
+    for feature in [*weights.counts, (UNMARKED, "", WORD), (UNMARKED, "ad", "unheard-of")]:
+        assert (weights.weight(*feature) > 0) == (feature[2] in (WORD, LINKED_WORD))
+
+
+def test_every_word_of_the_body_is_a_token():
+    words = sum(token.words for token in tokenize(AROUND % "<p>one two"))
+    assert words == 2 + len(f"Site Home News Your name {CHATTER * 4}".split())
 
 
 def test_only_the_article_is_left(spark, weights):
@@ -72,6 +72,25 @@ def test_only_the_article_is_left(spark, weights):
     assert extracted(spark, [AROUND % body for body in bodies], weights) == [TEXT] * len(bodies)
 
 
+def test_a_hint_on_a_wrapper_or_in_passing_removes_no_text(spark, weights):
+    table = "<table><tr><th>Day</th><th>Level</th></tr><tr><td>1</td><td>4</td></tr></table>"
+    teaser = "<div class='related-stories'><article><p>Read this next</p></article></div>"
+    story, twice = f"<p>{STORY}</p>", f"{STORY} {STORY}"
+    cases = {
+        f'<article class="post comments-open">{story}</article>': STORY,
+        f'<div class="content-sidebar-wrap"><article>{story}</article>{teaser}</div>': STORY,
+        f"<form><nav>Home</nav><article>{story}</article></form>": STORY,
+        f'<article>{story}<section id="related-work">{story}</section></article>': twice,
+        f'<article><section id="binary-search">{story}</section>{story}</article>': twice,
+        f'<article>{story}<pre>x <span class="hljs-comment"># y</span></pre>': f"{STORY} x # y",
+        f"{story}{table}{story}": f"{STORY} Day Level 1 4 {STORY}",
+        f"<article></article><div>{CHATTER}</div>": "",
+        f"<article>{story}<div id=gpt-ad-1>Buy</div>{story}<p class=reader-comments>Hm": twice,
+    }
+    htmls = [*cases, *(AROUND % f"{body}</article>" for body in cases), f"<form>{ARTICLE}</form>"]
+    assert extracted(spark, htmls, weights) == [*cases.values(), *cases.values(), TEXT]
+
+
 def test_odd_pages(spark, weights):
     cases = {
         None: "",
@@ -89,19 +108,34 @@ def test_odd_pages(spark, weights):
 
 
 def test_labels_teach_which_tags_lie_inside_content(spark):
-    htmls = ["<table><tr><td>a b c<td>d e<td>f g</table><p>not this</p>"] * 200
+    htmls = ["<div>a b c<hr>d e<hr>f g</div><p>not this</p>"] * 200
     learnt = fit_weights(pages(spark, htmls), F.lit("a b c d e f g"))
     assert extracted(spark, htmls[:1], TokenWeights()) == ["a b c"]
     assert extracted(spark, htmls[:1], learnt) == ["a b c d e f g"]
 
 
+def test_labels_teach_what_a_hint_is_worth(spark):
+    notice, rest = "<p class=notice>Mind the gap.</p>", "<p id=search-our-shop>Buy things.</p>"
+    htmls = [f"<article><p>{STORY}</p>{notice}{rest}<p>{STORY}</p></article>"] * 200
+    learnt = fit_weights(pages(spark, htmls), F.lit(f"{STORY} Mind the gap. {STORY}"))
+    assert extracted(spark, htmls[:1], TokenWeights()) == [f"{STORY} Buy things. {STORY}"]
+    assert extracted(spark, htmls[:1], learnt) == [f"{STORY} Mind the gap. {STORY}"]
+
+
+def test_no_count_is_dropped_however_many_tag_names_there_are(spark):
+    page = "<article>" + "".join(f"<x-{number}>word " for number in range(5000))
+    counts = fit_weights(pages(spark, [page])).counts
+    assert sum(total for (zone, *_), (_, total) in counts.items() if zone == UNMARKED) == 10_001
+    assert len(counts) < 10
+
+
 @pytest.mark.parametrize("max_pages", [3, 4, 5])
 def test_rare_labels_are_not_crowded_out_by_unlabelled_pages(spark, max_pages):
     unlabelled = ["<p>a", "<main></main>a", "<!-- <article> -->a", "<aside><article>a"] * 250
     labelled = ["<ARTICLE>a b</ARTICLE>", "<main class=x>a b</main>", "<i>a b", "<i>a b"]
     known = F.when(F.col("html") == "<i>a b", "a b")
     learnt = fit_weights(pages(spark, unlabelled + labelled), known, max_pages=max_pages)
-    assert learnt.counts.get((UNMARKED, WORD)) == (2 * min(max_pages, len(labelled)),) * 2
+    assert learnt.counts.get((UNMARKED, "", WORD)) == (2 * min(max_pages, len(labelled)),) * 2
 
 
 def test_the_job_finds_the_article_of_every_sample_page(spark, large_tables):
