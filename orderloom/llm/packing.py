@@ -29,7 +29,7 @@ from orderloom.llm.batches import (
     raw_bytes,
     sorted_distinct,
 )
-from orderloom.llm.sampling import range_bounds
+from orderloom.llm.sampling import weighted_bounds
 from orderloom.llm.tokens import Encoded, encoder_for
 
 _PIECES = """
@@ -47,8 +47,9 @@ class Packing:
     """The settings. Penalties are in tokens of padding; a cut between documents is free.
 
     A sentence is cut only if it has more than ``long_sentence`` tokens, and then at multiples of
-    that length. ``docs_per_shard`` sizes the tasks. ``stretch_bytes`` is how much text is planned
-    at once, which bounds memory; the plan of each stretch is optimal.
+    that length. Documents are dealt in order into shards of about ``shard_bytes``, each with its
+    own optimal plan, so a shard costs at most one part-filled sequence. ``stretch_bytes`` is how
+    much text is encoded at once. It bounds memory and changes no cut.
     """
 
     end_id: int
@@ -56,7 +57,7 @@ class Packing:
     sentence_penalty: int = 32
     mid_sentence_penalty: int = 128
     long_sentence: int = 128
-    docs_per_shard: int = 2048
+    shard_bytes: int = 8 * 1024 * 1024
     stretch_bytes: int = 6 * 1024 * 1024
 
 
@@ -89,29 +90,44 @@ def pack_sequences(
     return _packed(docs, tokenizer_file, settings, padded, _SEQUENCES)
 
 
-def cheapest_cuts(places: list[int], penalties: list[int], window: int) -> list[int]:
-    """The cuts among the ascending ``places`` with the least padding plus penalties.
+class CutPlanner:
+    """Finds the cuts with the least padding plus penalties, from places that come in stretches.
 
-    The first and the last place are always cuts, and neighbours must be at most ``window`` apart.
     Total padding is ``window`` for each sequence, less a constant, so the best plan up to a place
     extends the cheapest plan within one window before it. A queue of plans with rising costs yields
     that minimum in constant amortized time.
     """
-    queue = deque([(0, places[0], 0)])
-    previous = [0] * len(places)
-    for index in range(1, len(places)):
-        place = places[index]
-        while queue[0][1] < place - window:
-            queue.popleft()
-        cost, _, previous[index] = queue[0]
-        cost += window + penalties[index]
-        while queue[-1][0] >= cost:
-            queue.pop()
-        queue.append((cost, place, index))
-    chosen = [len(places) - 1]
-    while chosen[-1]:
-        chosen.append(previous[chosen[-1]])
-    return [places[index] for index in reversed(chosen)]
+
+    def __init__(self, window: int) -> None:
+        self._window = window
+        # A plan is its cost, its last cut, and the plan that it extends.
+        self._queue: deque[list] = deque([[0, 0, None]])
+
+    def extend(self, places: list[int], penalties: list[int]) -> None:
+        """Allow further cuts. Places ascend from above 0, and are at most a window apart."""
+        queue, window = self._queue, self._window
+        for place, penalty in zip(places, penalties):
+            while queue[0][1] < place - window:
+                queue.popleft()
+            cost = queue[0][0] + window + penalty
+            while queue[-1][0] >= cost:
+                queue.pop()
+            queue.append([cost, place, queue[0]])
+
+    def settled(self, is_done: bool) -> list[int]:
+        """The last cut given so far, and those after it that no further place can change.
+
+        These are the cuts that all open plans share. Once it ``is_done``, the last place is one.
+        """
+        plans = {plan[1]: plan for plan in ([self._queue[-1]] if is_done else self._queue)}
+        while len(plans) > 1:
+            earlier = plans.pop(max(plans))[2]
+            plans[earlier[1]] = earlier
+        [plan], cuts = plans.values(), []
+        while plan:
+            cuts.append(plan[1])
+            plan[2], plan = None, plan[2]
+        return cuts[::-1]
 
 
 def _packed(
@@ -124,7 +140,7 @@ def _packed(
     """Pack the documents, and let ``arrange`` turn the pieces of each stretch into ``schema``."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    sharded = _with_shards(id_and_text(docs), settings.docs_per_shard)
+    sharded = _with_shards(id_and_text(docs), settings.shard_bytes)
     return map_stream(
         sharded.repartition("shard").sortWithinPartitions("doc_id", "text"),
         lambda batches: map(arrange, _pack_shards(shared, settings, batches)),
@@ -132,9 +148,10 @@ def _packed(
     )
 
 
-def _with_shards(docs: DataFrame, docs_per_shard: int) -> DataFrame:
+def _with_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
     """Number ranges of ids, in rising order."""
-    bounds = sorted(set(map(float, range_bounds(docs, "doc_id", docs_per_shard))))
+    size = F.octet_length("text") + 1
+    bounds = sorted(set(map(float, weighted_bounds(docs, "doc_id", size, shard_bytes))))
     if not bounds:
         return docs.withColumn("shard", F.lit(0))
     ranges = Bucketizer(splits=[-np.inf, *bounds, np.inf], inputCol="place", outputCol="shard")
@@ -145,13 +162,14 @@ def _with_shards(docs: DataFrame, docs_per_shard: int) -> DataFrame:
 def _pack_shards(
     definition: Broadcast[str], settings: Packing, batches: Batches
 ) -> Iterator[Columns]:
-    next_id = 0
-    for (shard, _), slices in groupby(_stretches(batches, settings.stretch_bytes), itemgetter(0)):
-        docs = pa.concat_batches([rows for _, rows in slices])
-        encoded = encoder_for(definition.value).encode(docs["text"])
-        pieces = _pieces(docs["doc_id"], encoded, settings, max(next_id, shard << 40))
-        next_id = pieces["sequence_id"][-1] + 1
-        yield pieces
+    stretches = groupby(_stretches(batches, settings.stretch_bytes), itemgetter(0))
+    for number, own in groupby(stretches, lambda stretch: stretch[0][0]):
+        shard = _Shard(settings, first_id=number << 40)
+        for _, slices in own:
+            yield from shard.release(is_done=False)
+            docs = pa.concat_batches([rows for _, rows in slices])
+            shard.add(docs["doc_id"], encoder_for(definition.value).encode(docs["text"]))
+        yield from shard.release(is_done=True)
 
 
 def _stretches(batches: Batches, limit: int) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
@@ -171,26 +189,47 @@ def _stretches(batches: Batches, limit: int) -> Iterator[tuple[tuple[int, int],
             done += count
 
 
-def _pieces(doc_ids: pa.Array, encoded: Encoded, settings: Packing, first_id: int) -> Columns:
-    texts = encoded.text_offsets
-    ids = np.insert(encoded.ids, texts[1:], settings.end_id)
-    documents = texts + np.arange(len(texts))
-    sentences = encoded.sentence_starts + owners(texts, encoded.sentence_starts)
-    cuts = np.array(cheapest_cuts(*_allowed_cuts(documents, sentences, settings), settings.window))
-
-    edges = sorted_distinct(np.concatenate([documents, cuts]))
-    starts = edges[:-1]
-    document, sequence = owners(documents, starts), owners(cuts, starts)
-    return {
-        "doc_id": doc_ids.take(document),
-        "start": starts - documents[document],
-        "length": np.diff(edges),
-        "doc_tokens": np.diff(documents)[document],
-        "ids": binary_array(ids, 4 * edges),
-        "sequence_id": first_id + sequence,
-        "offset": starts - cuts[sequence],
-        "sequence_tokens": np.diff(cuts)[sequence],
-    }
+class _Shard:
+    """The tokens of a shard whose cuts are still open. Places count from the shard's start."""
+
+    def __init__(self, settings: Packing, first_id: int) -> None:
+        self._settings, self._next_id = settings, first_id
+        self._planner = CutPlanner(settings.window)
+        self._ids, self._doc_ids = np.zeros(0, "<u4"), pa.array([], pa.int64())
+        # Where each of those documents starts, and where the last ends.
+        self._documents = np.zeros(1, np.int64)
+
+    def add(self, doc_ids: pa.Array, encoded: Encoded) -> None:
+        texts, end = encoded.text_offsets, self._documents[-1]
+        documents = end + texts + np.arange(len(texts))
+        sentences = end + encoded.sentence_starts + owners(texts, encoded.sentence_starts)
+        places, penalties = _allowed_cuts(documents, sentences, self._settings)
+        self._planner.extend(places[1:], penalties[1:])
+        self._ids = np.append(self._ids, np.insert(encoded.ids, texts[1:], self._settings.end_id))
+        self._doc_ids = pa.concat_arrays([self._doc_ids, doc_ids])
+        self._documents = np.append(self._documents, documents[1:])
+
+    def release(self, is_done: bool) -> Iterator[Columns]:
+        """The pieces of the sequences that are settled by now, if there are any."""
+        cuts, documents = np.array(self._planner.settled(is_done)), self._documents
+        if len(cuts) == 1:
+            return
+        edges = sorted_distinct(np.concatenate([documents.clip(cuts[0], cuts[-1]), cuts]))
+        starts = edges[:-1]
+        document, sequence = owners(documents, starts), owners(cuts, starts)
+        yield {
+            "doc_id": self._doc_ids.take(document),
+            "start": starts - documents[document],
+            "length": np.diff(edges),
+            "doc_tokens": np.diff(documents)[document],
+            "ids": binary_array(self._ids, 4 * (edges - cuts[0])),
+            "sequence_id": self._next_id + sequence,
+            "offset": starts - cuts[sequence],
+            "sequence_tokens": np.diff(cuts)[sequence],
+        }
+        finished = owners(documents, cuts[-1])
+        self._doc_ids, self._documents = self._doc_ids[finished:], documents[finished:]
+        self._ids, self._next_id = self._ids[cuts[-1] - cuts[0] :], self._next_id + len(cuts) - 1
 
 
 def _padded_sequences(window: int, pad_id: int, pieces: Columns) -> Columns:

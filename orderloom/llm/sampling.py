@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.scratch import observed
+
 # Beyond this many ranges, the ranges grow instead. It bounds what ``range_bounds`` collects.
 MAX_RANGES = 16_384
 _SAMPLES_PER_RANGE = 16
@@ -32,6 +35,22 @@ def range_bounds(rows: DataFrame, key: str, rows_per_range: int) -> list[Any]:
     return sorted({values[len(values) * cut // ranges] for cut in range(1, ranges) if values})
 
 
+def weighted_bounds(rows: DataFrame, key: str, weight: Column, per_range: int) -> list[Any]:
+    """Like ``range_bounds``, for ranges that each hold about so much of a whole ``weight``."""
+    weighed = rows.select(F.col(key).alias("key"), weight.cast("long").alias("weight")).dropna()
+    weighed, seen = observed(weighed, total=F.sum("weight"))
+    ranges = min(MAX_RANGES, -(-(seen["total"] or 0) // per_range))
+    if ranges <= 1:
+        return []
+    stride = max(1, seen["total"] // (ranges * _SAMPLES_PER_RANGE))
+    drawn = weighed.where(F.pmod(F.xxhash64("key"), F.lit(stride)) < F.col("weight"))
+    stands_for = F.sum(F.greatest("weight", F.lit(stride)))
+    keys, weights = drawn.groupBy("key").agg(stands_for).toArrow().sort_by("key").columns
+    before = np.cumsum(weights) - weights.to_numpy()
+    numbers = before // (np.sum(weights.to_numpy()) / ranges)
+    return keys.take(np.flatnonzero(np.diff(numbers)) + 1).to_pylist()
+
+
 def one_label_each(labels: DataFrame) -> DataFrame:
     """One ``label`` of 0 or 1 per ``doc_id``. Nulls and other values go, and 1 wins a conflict."""
     known = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int")).dropna()

@@ -1,6 +1,7 @@
 """Packing keeps every token in order, and its cuts are the cheapest."""
 
 import zlib
+from dataclasses import replace
 from functools import cache
 from itertools import accumulate, groupby, pairwise
 from pathlib import Path
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from orderloom.llm import jobs, tokens
-from orderloom.llm.packing import Packing, cheapest_cuts, pack_documents, pack_sequences
+from orderloom.llm.packing import CutPlanner, Packing, pack_documents, pack_sequences
 from tests.helpers import dicts, final_plan, read_table, tuples
 from tests.llm.helpers import documents, prose
 
@@ -73,7 +74,12 @@ def test_the_queue_finds_the_plan_of_the_quadratic_program(steps):
     best = {0: 0}
     for high in places[1:]:
         best[high] = min(best[low] + cost(low, high) for low in best if high - low <= window)
-    cuts = cheapest_cuts(places, list(penalties.values()), window)
+    at_once, stepwise, cuts = CutPlanner(window), CutPlanner(window), [0]
+    at_once.extend(places[1:], list(penalties.values())[1:])
+    for place in places[1:]:
+        stepwise.extend([place], [penalties[place]])
+        cuts += stepwise.settled(is_done=place == places[-1])[1:]
+    assert cuts == at_once.settled(is_done=True)
     assert all(0 < high - low <= window for low, high in pairwise(cuts))
     assert (cuts[0], cuts[-1]) == (0, places[-1])
     assert sum(cost(*pair) for pair in pairwise(cuts)) == best[places[-1]]
@@ -84,7 +90,7 @@ def test_sequences_spell_the_documents_in_order(spark):
     texts = [(key * 2**40, prose(dice, dice.randint(1, 90))) for key in range(-60, 60)]
     texts += [(None, "no id"), (1, None), (2, ""), (3, "b"), (3, "a"), (3, "a")]
     texts += [(4, "endless " * 3000), (5, "x" * 5000), (6, prose(dice, 100_000))]
-    packing = Packing(end_id=1, window=64, docs_per_shard=30, stretch_bytes=4000)
+    packing = Packing(end_id=1, window=64, shard_bytes=10_000, stretch_bytes=4000)
     result = pack_documents(documents(spark, texts), jobs.tokenizer_file(), packing)
     pieces = dicts(result.orderBy("sequence_id", "offset"))
 
@@ -107,7 +113,8 @@ def test_sequences_spell_the_documents_in_order(spark):
         assert edges[-1] == sequence[0]["sequence_tokens"] <= 64
 
     scattered = documents(spark, texts).repartition(5)
-    shuffled = pack_documents(scattered, jobs.tokenizer_file(), packing)
+    in_one_stretch = replace(packing, stretch_bytes=10**9)
+    shuffled = pack_documents(scattered, jobs.tokenizer_file(), in_one_stretch)
     assert dicts(shuffled.orderBy("sequence_id", "offset")) == pieces
 
 
@@ -115,7 +122,7 @@ def test_padded_sequences_hold_exactly_the_pieces_and_need_no_second_shuffle(spa
     dice, pad_id = Random(3), -100
     texts = [(key, prose(dice, dice.randint(1, 60))) for key in range(40)]
     texts += [(None, "no id"), (41, None), (42, ""), (42, ""), (43, prose(dice, 5000))]
-    docs, packing = documents(spark, texts), Packing(1, window=64, docs_per_shard=9)
+    docs, packing = documents(spark, texts), Packing(1, window=64, shard_bytes=2000)
     pieces = pack_documents(docs, jobs.tokenizer_file(), packing).orderBy("sequence_id", "offset")
     expected = {}
     for number, group in groupby(dicts(pieces), lambda piece: piece["sequence_id"]):
@@ -152,5 +159,12 @@ def test_the_job_has_the_right_ids_and_little_padding(spark, sample_tables):
     assert total > 0.98 * 2048 * len({piece["sequence_id"] for piece in pieces})
 
 
+def test_short_texts_need_little_padding(spark):
+    dice = Random(4)
+    docs = documents(spark, [(key, prose(dice, 9)[:20]) for key in range(30_000)])
+    sequences = pack_sequences(docs, jobs.tokenizer_file(), jobs.PACKING, pad_id=0)
+    assert np.mean(tuples(sequences, "sequence_tokens")) > 0.98 * 2048
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_documents(documents(spark, []), jobs.tokenizer_file(), jobs.PACKING).count() == 0
