@@ -34,7 +34,8 @@ from orderloom.llm.batches import (
     text_of,
 )
 from orderloom.llm.chat_template import ChatTemplate
-from orderloom.operators.skew import hot_groups
+from orderloom.operators.frames import attach
+from orderloom.scratch import materialize
 
 _FORMATTED = """
     conv_id long, section long, part long, is_whole boolean, formatted string,
@@ -52,12 +53,13 @@ def format_conversations(
     section_turns: int = 4096,
     part_bytes: int = 4 * 1024 * 1024,
 ) -> DataFrame:
-    """Format ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), with one shuffle.
+    """Format ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), shuffling each text once.
 
     A conversation becomes one row, with its ``formatted`` text and the ``loss_spans``: the code
-    point ranges of the texts to train on. Only an outsize one does not have ``is_whole``. It is
-    spread over tasks in sections of ``section_turns`` and cut between turns once it passes
-    ``part_bytes``; its rows join up in the order of ``section`` and ``part``. Nothing is dropped.
+    point ranges of the texts to train on. Only an outsize one does not have ``is_whole``. With more
+    than ``section_turns`` it is spread over tasks in sections of so many turn numbers, and it is
+    cut between turns each time it passes another ``part_bytes``. Its rows join up in the order of
+    ``section`` and ``part``, and depend on nothing but the conversation. Nothing is dropped.
 
     Null roles and texts are empty. Turns without a number come last, equal numbers are ordered by
     role and text, and repeated rows all stay. Null ids form one conversation. Other columns are
@@ -69,11 +71,14 @@ def format_conversations(
         text_of("role").alias("role"),
         text_of("text").alias("text"),
     )
-    is_spread = hot_groups(rows.select("conv_id"), "conv_id").contain("conv_id")
+    # As a table the long conversations have a known size, so joining them moves no text.
+    long = materialize(rows.groupBy("conv_id").count().where(F.col("count") > section_turns))
+    is_spread = F.col("count").isNotNull()
     turn = F.coalesce("turn", F.lit(np.iinfo(np.int64).max))
     section = F.when(is_spread, F.floor(turn / section_turns)).otherwise(0)
     ordered = (
-        rows.withColumns({"is_spread": is_spread, "section": section})
+        attach(rows, long, "conv_id", "left")
+        .select(*rows.columns, is_spread.alias("is_spread"), section.alias("section"))
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
     )
@@ -94,44 +99,48 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
 
 def _format_stream(template: ChatTemplate, part_bytes: int, batches: Batches) -> Iterator[Columns]:
-    parts = 0
-    for rows, bounds, is_cut in _complete_groups(batches, part_bytes):
-        firsts = rows.select(["conv_id", "section", "is_spread"]).take(bounds[:-1])
+    for rows, bounds, is_cut in _complete_groups(_with_parts(batches, part_bytes)):
+        firsts = rows.select(["conv_id", "section", "part", "is_spread"]).take(bounds[:-1])
         formatted, loss_spans = _assemble(template, rows["role"], rows["text"], bounds)
         yield {
             "conv_id": firsts["conv_id"],
             "section": firsts["section"],
-            "part": parts + np.arange(len(firsts)),
+            "part": firsts["part"],
             "is_whole": ~(is_cut | firsts["is_spread"].to_numpy(zero_copy_only=False)),
             "formatted": formatted,
             "loss_spans": loss_spans,
         }
-        parts += len(firsts)
 
 
-def _complete_groups(
-    batches: Batches, part_bytes: int
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Batches that end with a conversation, the bounds of their groups, and which were cut.
+def _with_parts(batches: Batches, part_bytes: int) -> Batches:
+    """Add each turn's ``part``, by the bytes before it in its section, and if it ``opens`` one."""
+    section, filled, last = None, 0, -1
+    for batch in batches:
+        parts, opens = [], []
+        sizes = pc.add(pc.binary_length(batch["role"]), pc.binary_length(batch["text"])).to_pylist()
+        for *key, size in zip(batch["conv_id"].to_pylist(), batch["section"].to_pylist(), sizes):
+            if key != section:
+                section, filled, last = key, 0, -1
+            parts.append(filled // part_bytes)
+            opens.append(parts[-1] != last)
+            filled, last = filled + size + 1, parts[-1]
+        yield batch.append_column("part", parts).append_column("opens", opens)
+
+
+def _complete_groups(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Batches that end with a part, the bounds of their parts, and which of those have siblings.
 
-    The last group of a batch may go on in the next, so it waits, until it is too large to.
+    The last part of a batch may go on in the next, so it waits.
     """
-    waiting, continues = None, False
+    waiting = None
     for batch in batches:
         rows = batch if waiting is None else pa.concat_batches([waiting, batch])
-        keys = list(zip(rows["conv_id"].to_pylist(), rows["section"].to_pylist()))
-        bounds = [0, *(row for row in range(1, len(keys)) if keys[row] != keys[row - 1])]
-        must_cut = bounds[-1] < len(rows) - 1 and rows[bounds[-1] : -1].nbytes > part_bytes
-        bounds += [len(rows) - 1] * must_cut
-        waiting = rows[bounds[-1] :]
+        bounds = np.flatnonzero(rows["opens"])
+        waiting, follows = rows[bounds[-1] :], rows["part"].to_numpy()[bounds] > 0
         if len(bounds) > 1:
-            is_cut = np.zeros(len(bounds) - 1, bool)
-            is_cut[0] = continues
-            is_cut[-1] |= must_cut
-            continues = must_cut
-            yield rows[: bounds[-1]], np.array(bounds), is_cut
+            yield rows[: bounds[-1]], bounds, follows[:-1] | follows[1:]
     if waiting is not None:
-        yield waiting, np.array([0, len(waiting)]), np.array([continues])
+        yield waiting, np.array([0, len(waiting)]), waiting["part"][:1].to_numpy() > 0
 
 
 def _assemble(

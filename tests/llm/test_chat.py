@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.llm import jobs
 from orderloom.llm.chat import format_conversations, read_back
 from orderloom.llm.chat_template import ChatTemplate
-from tests.helpers import assert_rows, dicts, frame, read_table, settings
+from tests.helpers import assert_rows, dicts, frame, read_table, settings, tuples
 from tests.llm.helpers import cluttered
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -82,6 +82,17 @@ def test_odd_turns_read_back_across_batch_borders(spark, part_bytes):
         assert_rows(read_back(formatted).drop("formatted_chars"), digests(turns))
 
 
+def test_the_rows_depend_on_neither_batch_size_nor_partitioning(spark, strained):
+    def rows(session, batch_rows: int) -> list[tuple]:
+        with settings(session, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+            turns = frame(session, odd_turns(600), TURNS)
+            return tuples(format_conversations(turns, section_turns=30, part_bytes=200))
+
+    in_small_batches = rows(strained, 3)
+    assert {is_whole for _, _, _, is_whole, *_ in in_small_batches} == {True, False}
+    assert sorted(in_small_batches, key=repr) == sorted(rows(spark, 10_000), key=repr)
+
+
 def test_a_hot_conversation_is_formatted_by_many_tasks(strained):
     turns = odd_turns(3000)
     with settings(strained, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
