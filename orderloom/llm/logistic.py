@@ -8,8 +8,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-Product = Callable[[np.ndarray], np.ndarray]
-
 _MAX_STEPS = 200
 _REMEMBERED_STEPS = 8
 _TOLERANCE = 1e-5
@@ -30,33 +28,38 @@ class LinearModel:
 
 def fit_dense(features: np.ndarray, labels: np.ndarray, ridge: float) -> LinearModel:
     """Fit a matrix with a row for each example."""
-    kind = features.dtype
-    return fit_logistic(
-        lambda weights: features @ weights.astype(kind),
-        lambda errors: errors.astype(kind) @ features,
-        features.shape[1],
-        labels,
-        ridge,
-    )
+    kind, targets = features.dtype, smoothed_targets(np.sum(labels == 0), np.sum(labels == 1))
+
+    def summed(model: LinearModel) -> np.ndarray:
+        logits = (features @ model.weights.astype(kind)).astype(np.float64) + model.bias
+        losses, errors = losses_and_errors(logits, targets[labels])
+        return np.append(errors.astype(kind) @ features, [errors.sum(), losses.sum()])
+
+    return fit_logistic(summed, features.shape[1], ridge)
+
+
+def smoothed_targets(zeros: int, ones: int) -> np.ndarray:
+    """The targets of both classes, as in Platt scaling. They keep even a separable fit finite."""
+    return np.array([1 / (zeros + 2), (ones + 1) / (ones + 2)])
+
+
+def losses_and_errors(logits: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each example's loss, and its slope by the logit."""
+    return np.logaddexp(0, logits) - logits * targets, sigmoid(logits) - targets
 
 
 def fit_logistic(
-    times: Product, transposed_times: Product, width: int, labels: np.ndarray, ridge: float
+    summed: Callable[[LinearModel], np.ndarray], width: int, ridge: float
 ) -> LinearModel:
-    """Fit a feature matrix that is given by its products with a vector.
+    """Fit examples that may lie anywhere. Without any, every logit is 0.
 
-    The targets are smoothed as in Platt scaling, so the fit is finite even if the examples are
-    separable or all of one class. Without examples, every logit is 0.
+    ``summed`` gives their loss's slope by each weight and by the bias, and then the loss itself.
     """
-    ones, zeros = np.sum(labels == 1), np.sum(labels == 0)
-    targets = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
 
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point[:-1]
-        logits = times(weights).astype(np.float64) + point[-1]
-        errors = sigmoid(logits) - targets
-        loss = np.logaddexp(0, logits).sum() - logits @ targets + ridge / 2 * weights @ weights
-        return loss, np.append(transposed_times(errors) + ridge * weights, errors.sum())
+        sums = summed(LinearModel(weights, point[-1]))
+        return sums[-1] + ridge / 2 * weights @ weights, sums[:-1] + np.append(ridge * weights, 0)
 
     best = _minimize(loss_and_slope, np.zeros(width + 1))
     return LinearModel(best[:-1], float(best[-1]))

@@ -78,7 +78,9 @@ def score_quality(
     ``labels`` has ``doc_id`` and ``label``, 1 for good. Null labels are no labels, and 1 wins a
     conflict. Every input row gets one output row, whatever its length: a null text is empty, a null
     field is a value of its own, and repeated rows and null ids are scored like any other. Without
-    labels every score is 0.5.
+    labels every score is 0.5, and no documents give no rows.
+
+    Labelled copies of a text are one example. Of equally sure picks, the smaller id is passed on.
     """
     views = labelled_views(docs, labels, settings.fields)
     return co_train(views, settings).score(views)
@@ -91,9 +93,12 @@ def labelled_views(docs: DataFrame, labels: DataFrame, fields: Sequence[str]) ->
 
 def co_train(views: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
     """Train on the result of ``labelled_views``."""
-    labelled = bounded_sample(views.dropna(subset="label"), "doc_id", settings.max_labelled)
-    once = labelled.groupBy("doc_id", "label").agg(*[F.min(view).alias(view) for view in _PUPIL_OF])
-    sample = once.toArrow().sort_by([("label", "ascending"), ("doc_id", "ascending")])
+    first = F.min(F.struct("doc_id", "metadata")).alias("first")
+    labelled = views.dropna(subset="label")
+    texts = labelled.groupBy("content").agg(first, F.max("label").alias("label"))
+    once = materialize(texts.select("first.*", "content", "label"))
+    order = [(name, "ascending") for name in ("label", "doc_id", "content")]
+    sample = bounded_sample(once, "doc_id", settings.max_labelled).toArrow().sort_by(order)
     held_back = np.arange(1, len(sample) + 1) % _CALIBRATION_SHARE == 0
     given = sample.filter(~held_back)
     examples = {

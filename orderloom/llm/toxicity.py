@@ -30,9 +30,15 @@ from orderloom.llm.batches import (
     text_of,
 )
 from orderloom.llm.copies import distinct_examples
-from orderloom.llm.logistic import fit_logistic, sigmoid
+from orderloom.llm.logistic import (
+    LinearModel,
+    fit_logistic,
+    losses_and_errors,
+    sigmoid,
+    smoothed_targets,
+)
 from orderloom.llm.words import BY_PUNCTUATION
-from orderloom.scratch import materialize
+from orderloom.scratch import materialize, observed
 
 GRAM_LENGTHS = (4, 6, 8)
 
@@ -42,6 +48,7 @@ _BUCKETS = 1 << _BUCKET_BITS
 _FEATURES = 2 * _BUCKETS
 _BLOCK_FEATURES = _FEATURES // 64
 _COUNTING_TASKS = 32
+_FITTING_TASK_BYTES = 16 * 1024 * 1024
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 # An n-gram is frequent in a text that repeats it, and has it once in this many characters or more.
@@ -50,6 +57,9 @@ _FREQUENT_WITHIN = 1000
 # The G statistic from which an n-gram counts as tied to the label: p is about 0.0005.
 _LEAST_EVIDENCE = 12.0
 
+# Multiples of this add up exactly, so a fit does not depend on how its examples are partitioned.
+_GRAIN = 2.0**-30
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -89,36 +99,55 @@ def fit_toxicity(
     """Learn from the ``text`` of those ``docs`` whose ``doc_id`` has a ``label`` in ``labels``.
 
     A text counts once, however many exact or near copies of it are labelled. At most
-    ``max_labelled`` such texts are used, which bounds the broadcast and the final fit. Spark counts
-    the n-grams of each class and keeps every feature that passes the evidence test.
+    ``max_labelled`` such texts are used, each whole, however long. Spark counts the n-grams of each
+    class and keeps every feature that passes the evidence test. The examples stay in a table, over
+    which executors sum each slope, so the calling process holds only arrays of the model's size.
 
     Null ids and null labels teach nothing, 1 wins where labels conflict, a repeated document counts
-    once, and other columns are ignored. Without any toxic example, every text scores 0.
+    once, and other columns are ignored. Without any toxic example, as with empty tables, every text
+    scores 0.
     """
     examples = materialize(distinct_examples(docs, labels, max_labelled))
     chosen, ratios = _telling_features(examples)
-
-    encode = partial(_encode_examples, chosen)
-    encoded = map_stream(examples, encode, "digest binary, label int, features binary")
-    table = encoded.toArrow().sort_by("digest")
-    classes = table["label"].to_numpy()
-    if not classes.any():
+    encoded, seen = observed(
+        map_stream(examples, partial(_encode_examples, chosen), "label int, features binary"),
+        clean=F.count_if(F.col("label") == 0),
+        toxic=F.count_if(F.col("label") == 1),
+        size=F.sum(F.length("features")),
+    )
+    if not seen["toxic"]:
         return ToxicityModel(chosen, ratios, np.zeros(len(chosen)), -np.inf)
+    targets = smoothed_targets(seen["clean"], seen["toxic"])
+    tasks = min(_COUNTING_TASKS, 1 + seen["size"] // _FITTING_TASK_BYTES)
 
-    data, offsets = raw_bytes(table["features"].combine_chunks())
-    features, lengths = data.view(np.int32), np.diff(offsets) // 4
-    filled, starts = lengths > 0, offsets[:-1] // 4
+    def summed(model: LinearModel) -> np.ndarray:
+        work = partial(_sum_slopes, LinearModel(model.weights * ratios, model.bias), targets)
+        sums = map_stream(encoded.coalesce(tasks), work, "sums binary")
+        if tasks > 1:
+            sums = map_stream(sums.repartition(1), _add_up, "sums binary")
+        return np.frombuffer(sums.collect()[0].sums) * np.append(ratios, [1, 1])
 
-    def times(weights: np.ndarray) -> np.ndarray:
-        sums = np.zeros(len(classes))
-        sums[filled] = np.add.reduceat((weights * ratios)[features], starts[filled])
-        return sums
+    linear = fit_logistic(summed, len(chosen), ridge)
+    return ToxicityModel(chosen, ratios, linear.weights, linear.bias)
 
-    def transposed_times(errors: np.ndarray) -> np.ndarray:
-        return ratios * np.bincount(features, np.repeat(errors, lengths), len(chosen))
 
-    linear = fit_logistic(times, transposed_times, len(chosen), classes, ridge)
-    return ToxicityModel(chosen, ratios, linear.weights, linear.bias)
+def _sum_slopes(model: LinearModel, targets: np.ndarray, batches: Batches) -> Iterator[Columns]:
+    """One task's share of what ``fit_logistic`` asks for, with every feature at 0 or 1."""
+    sums = np.zeros(len(model.weights) + 2)
+    for batch in batches:
+        data, offsets = raw_bytes(batch["features"])
+        features, rows = data.view(np.int32), np.repeat(range(len(batch)), np.diff(offsets) // 4)
+        logits = np.bincount(rows, model.weights[features], len(batch)) + model.bias
+        exact = losses_and_errors(logits, targets[batch["label"].to_numpy()])
+        losses, errors = np.rint(np.divide(exact, _GRAIN)) * _GRAIN
+        np.add.at(sums, features, errors[rows])
+        sums[-2:] += errors.sum(), losses.sum()
+    yield {"sums": [sums.tobytes()]}
+
+
+def _add_up(batches: Batches) -> Iterator[Columns]:
+    shares = (np.frombuffer(sums) for batch in batches for sums in batch["sums"].to_pylist())
+    yield {"sums": [sum(shares).tobytes()]}
 
 
 def _telling_features(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -171,8 +200,7 @@ def _encode_examples(features: np.ndarray, batches: Batches) -> Iterator[Columns
         rows, numbers = chosen.found_in(batch["text"])
         offsets = 4 * offsets_of(np.bincount(rows, minlength=len(batch)))
         by_row = numbers[np.argsort(rows, kind="stable")].astype(np.int32)
-        packed = binary_array(by_row, offsets)
-        yield {"digest": batch["digest"], "label": batch["label"], "features": packed}
+        yield {"label": batch["label"], "features": binary_array(by_row, offsets)}
 
 
 class _Selection:
