@@ -3,7 +3,11 @@
 A stage takes the session, the documents that the stage before it kept, and the folder of tables,
 which holds the labels and the benchmark. All but the last return some of those rows with all their
 columns, whatever these are called. Null texts count as empty, long ones are read whole, and no
-documents give no rows. Rows that share a ``doc_id``, null included, are one document.
+documents give no rows.
+
+Toxicity and packing take each row on its own. Quality and decontamination drop all rows that share
+a rejected ``doc_id``, null included. The near-duplicate stage keeps one row for each id, and none
+without one, so the stages after it see only distinct ids.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import jobs
+from orderloom.llm.batches import bound_transfers
 from orderloom.llm.decontamination import contamination, find_overlaps
 from orderloom.llm.packing import pack_documents
 from orderloom.llm.quality import score_quality
@@ -37,6 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Where that id is repeated, the smallest text stays, and the other columns break a tie.
     """
+    bound_transfers(spark)
     groups = near_duplicate_groups(docs, shingle_words=3, max_distance=2)
     is_first = (F.min("component_id") == F.col("doc_id")).alias("is_first")
     ids = groups.groupBy("doc_id").agg(is_first, F.count("*").alias("rows"))
@@ -50,12 +56,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in which less than a twentieth of the words come from the benchmark."""
-    overlaps = find_overlaps(docs, jobs.read_table(spark, sf_dir, "benchmark"))
+    overlaps = find_overlaps(docs, jobs.read_table(spark, sf_dir, "benchmark"), min_containment=1)
     return _without(docs, contamination(overlaps).where("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences, and return each piece with its token ids."""
+    bound_transfers(spark)
     return jobs.with_crc32(pack_documents(docs, jobs.tokenizer_file(), jobs.PACKING))
 
 

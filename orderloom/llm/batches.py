@@ -46,7 +46,6 @@ def map_stream(
 ) -> DataFrame:
     """Like ``map_batches``, for work that keeps state from one batch of a task to the next."""
     ship_package(rows.sparkSession)
-    bound_transfers(rows.sparkSession)
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):

@@ -52,7 +52,7 @@ def capture_histories(
     Each row comes back with its ``url_key``, its ``position`` in the whole index (from 0) and its
     ``capture_no`` in the history of that key (from 1). These replace input columns of the same
     names; all others are kept. Ties are ordered by the rest of the row, and repeated rows all stay.
-    A null URL has the key of an empty one, and a null time comes first.
+    A null URL has the key of an empty one, a null time comes first, and no captures give no rows.
     """
     captures = captures.drop(*_ADDED)
     stamp = F.translate(F.col("captured_at").cast("string"), "-: ", "")

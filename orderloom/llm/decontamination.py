@@ -26,6 +26,7 @@ from orderloom.llm.batches import Columns, id_and_text, map_batches, owners, tex
 from orderloom.llm.bloom import BloomFilter
 from orderloom.llm.words import BY_PUNCTUATION, Words, shingle_hashes
 from orderloom.operators.frames import attach
+from orderloom.operators.skew import NONE_HOT, hot_groups, salted_join
 from orderloom.scratch import materialize
 
 # An excerpt covers the hits within this many probe lengths, however long its document is.
@@ -68,9 +69,13 @@ def find_overlaps(
     every item if ``window_words`` is None. Words are runs of ASCII letters, digits and non-ASCII
     characters, with A to Z lower-cased.
 
+    Ask for a ``min_containment`` of 1 if only verbatim matches matter. The prefix is then a probe's
+    rarest shingle alone. Below that, an opening that many items share gives a document that quotes
+    it a near match with each of them.
+
     Null and empty texts have no words and match nothing. Texts of any length are read whole.
     Repeated items count once. Rows that share a ``doc_id``, null included, share their matches.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table on either side gives no matches.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1.")
@@ -97,18 +102,17 @@ def contamination(overlaps: Overlaps, one_word_in: int = 20) -> DataFrame:
     """One row for each document row, with how much of it is benchmark text.
 
     ``n_hit`` counts the words inside a verbatim match, and ``n_near`` those inside any match.
-    ``item_ids`` lists the items with a verbatim match, as sorted strings; a null id is left out. A
-    document is ``contaminated`` if it has hits, and at least one word in ``one_word_in`` is hit.
+    ``item_ids`` lists the ``n_items`` with a verbatim match as sorted strings, and ``items_sha256``
+    digests them joined by commas; a null id is left out. A document is ``contaminated`` if it has
+    hits, and at least one word in ``one_word_in`` is hit.
     """
     verbatim, span = F.col("verbatim"), F.struct("start", "end")
-    found = attach(overlaps.matches.where(verbatim), overlaps.items.distinct(), "probe_id")
-    item_ids = found.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     covered = overlaps.matches.groupBy("doc_id").agg(
         _words_covered(F.collect_set(F.when(verbatim, span))).alias("n_hit"),
         _words_covered(F.collect_set(span)).alias("n_near"),
     )
     n_hit = F.zeroifnull("n_hit")
-    findings = attach(covered, item_ids, "doc_id", "left")
+    findings = attach(covered, _items_found(overlaps), "doc_id", "left")
     return attach(overlaps.lengths, findings, "doc_id", "left").select(
         "doc_id",
         "n_words",
@@ -116,7 +120,25 @@ def contamination(overlaps: Overlaps, one_word_in: int = 20) -> DataFrame:
         F.zeroifnull("n_near").alias("n_near"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
         ((n_hit > 0) & (one_word_in * n_hit >= F.col("n_words"))).alias("contaminated"),
+        F.zeroifnull("n_items").alias("n_items"),
+        F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"),
+    )
+
+
+def _items_found(overlaps: Overlaps) -> DataFrame:
+    """The items of each document. Those of a much quoted passage are listed only once."""
+    probes = F.sort_array(F.collect_set("probe_id")).alias("probes")
+    quoted = overlaps.matches.where("verbatim").groupBy("doc_id").agg(probes)
+    quoted = materialize(quoted.withColumn("passage", F.sha2(F.to_json("probes"), 256)))
+    windows = quoted.select("passage", F.explode("probes").alias("probe_id")).distinct()
+    item_ids = F.sort_array(F.collect_set("item_id"))
+    listed = attach(windows, overlaps.items.distinct(), "probe_id").groupBy("passage")
+    described = listed.agg(
+        item_ids.alias("item_ids"),
+        F.size(item_ids).cast("long").alias("n_items"),
+        F.sha2(F.array_join(item_ids, ","), 256).alias("items_sha256"),
     )
+    return attach(quoted.drop("probes"), described, "passage")
 
 
 def _words_covered(spans: Column) -> Column:
@@ -217,7 +239,8 @@ def _candidates(excerpts: DataFrame, probes: DataFrame, shingle_words: int) -> D
     is_long_enough = F.col("length") >= F.col("least_words")
     # A stretch through this position can hold no hit that lies further away than a probe is long.
     can_reach_enough = F.col("hits_nearby") >= F.col("needed")
-    pairs = hits.join(prefixes, "shingle").where(is_long_enough & can_reach_enough)
+    joined = salted_join(hits, prefixes, "shingle", hot_groups(hits, "shingle"), NONE_HOT)
+    pairs = joined.where(is_long_enough & can_reach_enough)
     places = F.collect_set("place").alias("places")
     return pairs.groupBy("doc_id", "excerpt_id", "probe_id").agg(places)
 

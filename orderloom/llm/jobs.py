@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import warc
+from orderloom.llm.batches import bound_transfers
 from orderloom.llm.capture_index import capture_histories
 from orderloom.llm.chat import format_conversations
 from orderloom.llm.decontamination import contamination, find_overlaps
@@ -38,7 +39,8 @@ _BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the folder."""
+    """One table of the folder. Every job starts here, so this also prepares the session."""
+    bound_transfers(spark)
     return spark.read.parquet(posixpath.join(folder, f"{name}.parquet"))
 
 
@@ -122,15 +124,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Say for every document how many of its words, and which items, come from the benchmark."""
     docs, items = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
-    return contamination(find_overlaps(docs, items)).select(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
-        "contaminated",
-        "n_near",
-    )
+    found = contamination(find_overlaps(docs, items, min_containment=1))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

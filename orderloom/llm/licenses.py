@@ -75,7 +75,7 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
     matches of a notice overlap others, those with fewer edits win, and then earlier ones.
 
     There is one output row for each input row, and no shuffle. Null and empty texts have no words
-    and no notices. Null ids pass through, and other columns are ignored.
+    and no notices. Null ids pass through, other columns are ignored, and no documents give no rows.
     """
     return map_batches(id_and_text(docs), partial(_scan, tuple(notices)), _FOUND)
 

@@ -34,7 +34,7 @@ def near_duplicate_groups(
     There is one output row for each input row, and other columns are ignored. Null and empty texts
     have fingerprint 0 and so form one group. Rows with one id are one document, which joins the
     groups of all its texts. A row with a null id links nothing; it takes the group of an equal
-    fingerprint, or else none.
+    fingerprint, or else none. No documents give no rows.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {MAX_DISTANCE}.")

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import BATCH_BYTES, TRANSFER_BYTES, bound_transfers, pieces
+from orderloom.llm.batches import BATCH_BYTES, TRANSFER_BYTES, bound_transfers, map_batches, pieces
 from orderloom.llm.bloom import BloomFilter
 from orderloom.llm.logistic import fit_dense, sigmoid
 from orderloom.llm.sampling import bounded_sample, range_bounds
@@ -68,6 +68,9 @@ def test_workers_get_small_batches_unless_the_session_asks_for_others(spark):
 
     plain, tuned = spark.newSession(), spark.newSession()
     tuned.conf.set(TRANSFER_BYTES, "32m")
+    plain.conf.unset(TRANSFER_BYTES)
+    map_batches(plain.range(1), dict, "id long")
+    assert plain.conf.get(TRANSFER_BYTES, None) is None
     sizes = batch_rows(plain)
     assert sum(sizes) == 100 and max(sizes) < 25
     assert batch_rows(tuned) == [100]

@@ -45,6 +45,12 @@ def test_each_stage_removes_exactly_its_own_cases(spark, corpus, tmp_path):
     assert_rows(packed, [(key, True) for key in [*CLEAN, LONG]])
 
 
+def test_a_run_packs_exactly_the_clean_documents(spark, corpus, tmp_path):
+    write_table(tmp_path, "documents", corpus)
+    firsts = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0")
+    assert_rows(firsts.select("doc_id"), zip([*CLEAN, LONG]))
+
+
 def test_removing_a_few_copies_shuffles_no_text(spark, tmp_path):
     rows = [("same text", 1), ("other words", 2), ("SAME text", 3)]
     docs = materialize(frame(spark, [(*row, None, None) for row in rows], DOCS))

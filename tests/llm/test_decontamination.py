@@ -1,6 +1,7 @@
 """The prefix-filtered join loses no match that a brute-force comparison finds."""
 
 import math
+from hashlib import sha256
 from random import Random
 
 import pytest
@@ -9,7 +10,7 @@ from orderloom.llm import jobs
 from orderloom.llm.decontamination import contamination, find_overlaps
 from orderloom.llm.statements import VERBATIM_CONTAMINATION
 from tests.helpers import assert_rows, frame, run_sql
-from tests.llm.helpers import cluttered, documents, words_of
+from tests.llm.helpers import cluttered, documents, words_of, write_table
 
 ITEM = " ".join(f"w{number}" for number in range(20))
 
@@ -18,6 +19,10 @@ def benchmark(spark, items):
     return cluttered(frame(spark, list(items), "item_id long, text string"))
 
 
+def digest(item_ids: list[str]) -> str:
+    return sha256(",".join(item_ids).encode()).hexdigest()
+
+
 def brute_force(texts, items, window, width, share):
     def shingles(words, size):
         return {tuple(words[at : at + size]) for at in range(len(words) - size + 1)}
@@ -76,13 +81,27 @@ def test_contamination_at_the_exact_boundaries(spark):
     ]
     docs = documents(spark, [case[:2] for case in cases]).coalesce(1)
     result = contamination(find_overlaps(docs, benchmark(spark, items)))
-    assert_rows(result.drop("n_near"), [(case[0], *case[2:]) for case in cases])
+    expected = [(key, *rest, len(rest[2]), digest(rest[2])) for key, _, *rest in cases]
+    assert_rows(result.drop("n_near"), expected)
     assert result.where("doc_id = 3").first().n_near == 12
 
 
+@pytest.mark.parametrize("items", [50, 200])
+def test_a_shared_prompt_costs_each_document_the_same(spark, tmp_path, monkeypatch, items):
+    prompt, found = " ".join(ITEM.split()[:15]), []
+    questions = [(n, f"{prompt} " + " ".join(f"q{n}x{i}" for i in range(9))) for n in range(items)]
+    quotes = [(n, f"as{n} they say {prompt} and so{n} on") for n in range(4 * items)]
+    write_table(tmp_path, "benchmark", benchmark(spark, questions))
+    write_table(tmp_path, "documents", documents(spark, quotes))
+    monkeypatch.setattr(jobs, "contamination", lambda o: found.append(o) or contamination(o))
+    result = jobs.benchmark_contamination(spark, str(tmp_path))
+    assert_rows(result.select("n_hit", "n_items"), [(15, items)] * len(quotes))
+    assert found[0].matches.count() == 3 * len(quotes)
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     overlaps = find_overlaps(documents(spark, [(1, ITEM)]), benchmark(spark, []))
-    assert_rows(contamination(overlaps), [(1, 20, 0, 0, [], False)])
+    assert_rows(contamination(overlaps), [(1, 20, 0, 0, [], False, 0, digest([]))])
 
 
 def test_the_job_equals_its_statement(spark, sample_tables):
