@@ -5,29 +5,34 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.times import utc_now
-from orderloom.ingest.feeds import import_posts, post_responses
+from orderloom.ingest.back_out import back_out_file
+from orderloom.ingest.feeds import import_archive, import_posts, post_responses
 from orderloom.ingest.files import OversizeFileError, import_file, import_folder
 from orderloom.ingest.options import ImportOptions
+from orderloom.ingest.service_log import replay_service_log
 from orderloom.locations import Location
 from orderloom.operators.validation import HOME_CURRENCY
 from orderloom.plans.catalog import all_jobs
 from orderloom.plans.rehearsal import CLOCK_SETTING
 from orderloom.reports import details
 from orderloom.reports.totals import customer_totals
-from orderloom.schemas import API_POSTS, AUDIT_COUNTS
+from orderloom.schemas import API_POSTS, AUDIT_COUNTS, ORDER_LOOKUPS, PAYLOAD_ROWS
 from orderloom.scratch import workspace
 from orderloom.session import build_session
 from orderloom.sources.tables import TableFolder
+from orderloom.store.archive import archive_settled_orders
 from orderloom.store.commits import CommitConflict
 from orderloom.store.json_export import export_json
-from orderloom.store.order_store import order_store, order_tables
+from orderloom.store.order_store import copy_store, order_store, order_tables, tables_near
 from orderloom.store.table_set import TableSet
-from orderloom.store.upkeep import archive_settled_orders, repair_repeated_lines
+from orderloom.store.upkeep import repair_repeated_lines
 from orderloom.streaming.imports import watch_folder
 from orderloom.streaming.sink import AVAILABLE_NOW
 
@@ -58,13 +63,21 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _adopt(spark: SparkSession, args: Arguments) -> None:
-    """Start a store from an extract of existing tables, without copying them."""
-    order_store(spark, args.store).adopt(TableFolder(spark, args.tables).store_paths)
+    """Start a store from a verified copy of existing tables."""
+    if not Location(spark, args.tables).is_folder():
+        raise FileNotFoundError(args.tables)
+    copy_store(spark, TableFolder(spark, args.tables).extracts, args.store, args.partitions)
 
 
-def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the store's tables in one piece, which speeds up reports after many imports."""
-    _existing_store(spark, args).compact()
+def _resize(spark: SparkSession, args: Arguments) -> None:
+    """Deal a store that has outgrown its partitions out over more of them."""
+    _existing_store(spark, args).resize(args.partitions)
+
+
+def _back_out(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Undo one imported file, and keep what the others sent."""
+    before = _existing_store(spark, args).snapshot(args.since)
+    return back_out_file(spark, args.store, before, args.folder, args.file_name, _options(args))
 
 
 def _repair_lines(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -93,7 +106,27 @@ def _import_file(spark: SparkSession, args: Arguments) -> DataFrame:
 def _import_posts(spark: SparkSession, args: Arguments) -> DataFrame:
     """Import a Parquet log of posted JSON bodies."""
     posts = spark.read.schema(API_POSTS).parquet(args.posts)
-    return post_responses(import_posts(posts, args.store, ImportOptions(currency=args.currency)))
+    return post_responses(import_posts(posts, args.store, _options(args)))
+
+
+def _import_batches(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Import a Parquet table of typed, numbered batches."""
+    rows = spark.read.schema(PAYLOAD_ROWS).parquet(args.batches)
+    return import_archive(rows, args.store, _options(args), args.run_id).written_orders
+
+
+def _replay_log(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Apply a log of posts, and answer a log of lookups as of each one's time."""
+    posts = spark.read.schema(API_POSTS).parquet(args.posts)
+    lookups = spark.read.schema(ORDER_LOOKUPS).parquet(args.lookups)
+    return replay_service_log(posts, lookups, args.store, _options(args))
+
+
+def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the imported files, latest first, each with the number of its commit."""
+    audits = _existing_store(spark, args).snapshot()["audits"]
+    latest_first = audits.orderBy(*map(F.desc, ("commit_no", "file_seq", "processed_utc")))
+    return latest_first.select("commit_no", "file_name", "processed_utc", *AUDIT_COUNTS)
 
 
 def _watch_folder(spark: SparkSession, args: Arguments) -> None:
@@ -110,20 +143,20 @@ def _totals(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _orders(spark: SparkSession, args: Arguments) -> DataFrame:
     """List order details: all, by id, by external ids, or by a range of order dates."""
-    orders, *others = order_tables(_existing_store(spark, args).snapshot())
+    snapshot, wanted = _existing_store(spark, args).snapshot(), args.external_ids
+    orders, *others = tables_near(snapshot, wanted) if wanted else order_tables(snapshot)
     if args.start or args.end:
         orders = details.dated_within(orders, args.start or datetime.min, args.end)
     if args.id:
         return details.details_of_order(orders, *others, args.id, args.all_versions)
-    if args.external_ids:
-        wanted = args.external_ids
+    if wanted:
         return details.details_of_external_ids(orders, *others, wanted, args.all_versions)
     return details.order_details(orders, *others, args.all_versions)
 
 
 def _look_up(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show a few orders by their external ids, each with its lines and versions."""
-    tables = order_tables(_existing_store(spark, args).snapshot())
+    tables = tables_near(_existing_store(spark, args).snapshot(), args.external_ids)
     return details.look_up_orders(*tables, args.external_ids)
 
 
@@ -142,12 +175,9 @@ def _existing_store(spark: SparkSession, args: Arguments) -> TableSet:
 
 
 def _options(args: Arguments) -> ImportOptions:
-    return ImportOptions(
-        currency=args.currency,
-        enforce_limits=args.enforce_limits,
-        free_form_dates=args.free_form_dates,
-        files_per_commit=args.files_per_commit,
-    )
+    """The options of an import, as far as the command has them."""
+    names = {option.name for option in fields(ImportOptions)}
+    return ImportOptions(**{name: value for name, value in vars(args).items() if name in names})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -164,23 +194,33 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         return sub
 
-    add("adopt", _adopt, "tables", "store")
-    add("compact", _compact, "store")
+    for sub in (add("adopt", _adopt, "tables", "store"), add("resize", _resize, "store")):
+        sub.add_argument("--partitions", type=int, default=0, help="a power of two; else by size")
+    add("audit", _audit, "store")
     add("repair-lines", _repair_lines, "store")
     archive = add("archive", _archive, "store", "archive")
     archive.add_argument("--before", type=datetime.fromisoformat, required=True)
     add("look-up", _look_up, "store").add_argument("external_ids", nargs="+")
     folder = add("import-folder", _import_folder, "folder", "store")
-    folder.add_argument("--run-id", help="name the run; giving the same name again resumes it")
     file = add("import-file", _import_file, "file", "store")
     posts = add("import-posts", _import_posts, "posts", "store")
+    batches = add("import-batches", _import_batches, "batches", "store")
+    replay = add("replay-log", _replay_log, "posts", "lookups", "store")
     watch = add("watch-folder", _watch_folder, "folder", "store")
     watch.add_argument("--every", help='keep running and look this often, as in "1 minute"')
-    for sub in (folder, file, posts, watch):
+    back_out = add("back-out", _back_out, "folder", "file_name", "store")
+    back_out.add_argument("--since", type=int, required=True, help="a commit before the file's")
+    for sub in (folder, batches):
+        sub.add_argument("--run-id", help="name the run; giving the same name again resumes it")
+    for sub in (folder, file, posts, batches, replay, watch, back_out):
         sub.add_argument("--currency", default=HOME_CURRENCY, help="the one accepted currency")
+        sub.add_argument("--replace-orders", action="store_true", help="delete omitted lines")
+    for sub in (folder, file, posts, batches, watch):
+        sub.add_argument("--archive", help="reopen amended orders from this archive")
+    for sub in (folder, file, watch, back_out):
+        sub.add_argument("--free-form-dates", action="store_true", help="read any date spelling")
     for sub in (folder, file, watch):
         sub.add_argument("--enforce-limits", action="store_true", help="stop at over-long values")
-        sub.add_argument("--free-form-dates", action="store_true", help="read any date spelling")
         sub.add_argument("--files-per-commit", type=int)
 
     totals = add("totals", _totals, "store")

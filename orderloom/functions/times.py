@@ -33,11 +33,6 @@ def day_of(column: str) -> Column:
     return F.col(column).cast("date")
 
 
-def week_of(column: str) -> Column:
-    """The Monday of the week of a date or timestamp."""
-    return F.trunc(day_of(column), "week")
-
-
 def month_of(column: str) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(day_of(column), "month")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -9,14 +10,19 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.convert import csv_date
 from orderloom.functions.free_form_dates import free_form_date
+from orderloom.functions.text import too_long
 from orderloom.ingest.options import ImportOptions
-from orderloom.operators.backlog import Backlog
+from orderloom.operators.backlog import ORDER, Backlog
 from orderloom.operators.frames import attach, stack
+from orderloom.operators.slots import Slots, as_slots, slot_bitmap, with_slots
 from orderloom.schemas import PAYLOAD
-from orderloom.scratch import materialize
+from orderloom.scratch import materialize, observed
+from orderloom.session import side_by_side
 from orderloom.sources.csv_records import bind_fields, convert_fields
 from orderloom.sources.drop_folder import DropFolder
 from orderloom.sources.json_posts import OK, PARSE_ERROR, scan_posts
+from orderloom.sources.listing import Listing
+from orderloom.store.order_store import with_hour
 
 CSV, JSON, ARCHIVE = "csv", "json", "archive"
 
@@ -31,19 +37,22 @@ class Batches:
         rows: their rows, as ``Backlog`` takes them.
         sources: one row for each batch, even an empty one: ``batch_seq``, ``channel``, ``source``
             and ``arrived_at``, with the ``file_seq`` of a file or the log's columns for a request.
-        channels: the channels that may occur in ``sources``.
-        last_file_seq: the highest ``file_seq`` among them, which is recorded with their commit.
+        order_slots: those of the external ids in ``rows``. No other stored order can change.
+        source_slots: those of the file names and of the requests' hours, under their channels.
+        last_number: that of the last file or typed batch, which is recorded with their commit.
     """
 
     rows: DataFrame
     sources: DataFrame
-    channels: frozenset[str]
-    last_file_seq: int = 0
+    order_slots: Slots
+    source_slots: Mapping[str, Slots]
+    last_number: int | None = None
 
     def __add__(self, other: Batches) -> Batches:
-        """Both sets of batches. Their ``batch_seq`` must be of one kind."""
+        """The batches of two channels. Their ``batch_seq`` must be of one kind."""
         rows, sources = stack(self.rows, other.rows), stack(self.sources, other.sources)
-        return Batches(rows, sources, self.channels | other.channels)
+        slots = self.order_slots | other.order_slots, {**self.source_slots, **other.source_slots}
+        return Batches(rows, sources, *slots)
 
     def where(self, batch_condition: Column) -> Batches:
         """The batches whose ``batch_seq`` meets the condition."""
@@ -70,26 +79,31 @@ def post_rows(posts: DataFrame) -> DataFrame:
     return scan_posts(posts).withColumn("read_error", F.when(status != OK, status)).drop("status")
 
 
-def file_batches(
-    folder: DropFolder, files: DataFrame, options: ImportOptions, among_posts: bool = False
-) -> Batches:
-    """One batch for each of the numbered ``files``, with its ``file_seq`` as ``batch_seq``.
+def file_rows(
+    folder: DropFolder, listing: Listing, options: ImportOptions, among_posts: bool = False
+) -> DataFrame:
+    """The rows of numbered files, with each file's ``file_seq`` as ``batch_seq``.
 
     With ``among_posts``, they sort by arrival instead, ahead of posts received at the same time.
     """
-    number = F.col("file_seq")
-    batch_seq = _arrival_order(F.col("arrived_at"), CSV, number) if among_posts else number
-    files = files.withColumn("batch_seq", batch_seq)
-    sources = files.select(
-        "batch_seq",
+    files = listing.files.select("file_name", "size_bytes", _file_order(among_posts))
+    records = folder.records(replace(listing, files=files))
+    return csv_rows(records, options.free_form_dates, "batch_seq").select(*ROW_COLUMNS)
+
+
+def file_batches(
+    folder: DropFolder, listing: Listing, options: ImportOptions, among_posts: bool = False
+) -> Batches:
+    """One batch for each of the numbered files, in the order of ``file_rows``."""
+    sources = listing.files.select(
+        _file_order(among_posts),
         F.lit(CSV).alias("channel"),
         F.col("file_name").alias("source"),
         "arrived_at",
-        number,
+        "file_seq",
     )
-    records = folder.records(files.select("file_name", "size_bytes", "batch_seq"))
-    rows = csv_rows(records, options.free_form_dates, "batch_seq")
-    return Batches(materialize(rows.select(*ROW_COLUMNS)), sources, frozenset({CSV}))
+    rows, slots = with_slots(file_rows(folder, listing, options, among_posts), ORDER)
+    return Batches(rows, sources, slots, {CSV: listing.name_slots})
 
 
 def post_batches(posts: DataFrame, options: ImportOptions) -> Batches:
@@ -98,27 +112,48 @@ def post_batches(posts: DataFrame, options: ImportOptions) -> Batches:
     A request with a valid line that is too long for the store fails whole: it has no rows here.
     """
     batch_seq = _arrival_order(F.col("received_at"), JSON, F.col("request_id"))
-    sources = posts.select(
-        batch_seq,
-        F.lit(JSON).alias("channel"),
-        F.col("request_id").cast("string").alias("source"),
-        F.col("received_at").alias("arrived_at"),
-        "request_id",
-        "received_at",
-    ).distinct()
-    rows = materialize(post_rows(posts).withColumn("batch_seq", batch_seq).select(*ROW_COLUMNS))
-    failed = materialize(Backlog(rows, options.currency).oversize_batches().select("batch_seq"))
-    return Batches(attach(rows, failed, "batch_seq", "left_anti"), sources, frozenset({JSON}))
-
-
-def archived_batches(payload_rows: DataFrame) -> Batches:
-    """Batches that are already typed and numbered."""
+
+    def list_requests() -> tuple[DataFrame, Slots]:
+        requests = posts.select("request_id", "received_at").distinct()
+        labels = {
+            "batch_seq": batch_seq,
+            "channel": F.lit(JSON),
+            "source": F.col("request_id").cast("string"),
+            "arrived_at": F.col("received_at"),
+        }
+        return with_slots(with_hour(requests).withColumns(labels), "hour")
+
+    def parse() -> tuple[DataFrame, Slots]:
+        rows, seen = observed(
+            post_rows(posts).withColumn("batch_seq", batch_seq).select(*ROW_COLUMNS),
+            slots=slot_bitmap(ORDER),
+            long=F.count_if(too_long(ORDER) | too_long("sku")),
+        )
+        if seen["long"]:
+            failed = Backlog(rows, options.currency).oversize_batches().select("batch_seq")
+            rows = attach(rows, materialize(failed), "batch_seq", "left_anti")
+        return rows, as_slots(seen["slots"])
+
+    (sources, hours), (rows, slots) = side_by_side(posts.sparkSession, [list_requests, parse])
+    return Batches(rows, sources, slots, {JSON: hours})
+
+
+def archived_batches(payload_rows: DataFrame, after: int | None = None) -> Batches:
+    """Batches that are already typed and numbered: all of them, or those ``after`` a number."""
+    rows = payload_rows if after is None else payload_rows.where(F.col("batch_seq") > after)
     sources = (
-        payload_rows.groupBy("batch_seq")
+        rows.groupBy("batch_seq")
         .agg(F.min("sent_at").alias("arrived_at"))
         .withColumns({"channel": F.lit(ARCHIVE), "source": F.col("batch_seq").cast("string")})
     )
-    return Batches(payload_rows, sources, frozenset({ARCHIVE}))
+    slots, last = rows.agg(slot_bitmap(ORDER), F.max("batch_seq")).first()
+    return Batches(rows, sources, as_slots(slots), {}, last)
+
+
+def _file_order(among_posts: bool) -> Column:
+    number = F.col("file_seq")
+    order = _arrival_order(F.col("arrived_at"), CSV, number) if among_posts else number
+    return order.alias("batch_seq")
 
 
 def _arrival_order(time: Column, channel: str, number: Column) -> Column:

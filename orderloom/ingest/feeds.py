@@ -11,7 +11,7 @@ from orderloom.ingest.run import ImportRun, Receipt
 from orderloom.operators.backlog import ORDER
 from orderloom.scratch import workspace
 from orderloom.session import side_by_side
-from orderloom.sources.drop_folder import DropFolder, number_files
+from orderloom.sources.drop_folder import DropFolder
 
 
 def import_posts(
@@ -37,12 +37,18 @@ def post_responses(receipt: Receipt) -> DataFrame:
 
 
 def import_archive(
-    payload_rows: DataFrame, store: str, options: ImportOptions = DEFAULT_OPTIONS
+    payload_rows: DataFrame,
+    store: str,
+    options: ImportOptions = DEFAULT_OPTIONS,
+    run_id: str | None = None,
 ) -> Receipt:
-    """Apply typed rows in the order of their ``batch_seq``, whenever they were sent."""
+    """Apply typed rows in the order of their ``batch_seq``, whenever they were sent.
+
+    A run that is given the same ``run_id`` again applies only the batches after its last one.
+    """
     with workspace(payload_rows.sparkSession):
-        run = ImportRun(payload_rows.sparkSession, store, options)
-        return run.apply(archived_batches(payload_rows))
+        run = ImportRun(payload_rows.sparkSession, store, options, run_id)
+        return run.apply(archived_batches(payload_rows, run.reached))
 
 
 def import_by_arrival(
@@ -64,8 +70,8 @@ def import_by_arrival(
 
     def read_files() -> Batches:
         drop_folder = DropFolder(spark, folder, arrival_log=arrival_log)
-        files = number_files(drop_folder.files())
-        return file_batches(drop_folder, files, options, among_posts=True)
+        listing = drop_folder.listing().numbered("arrived_at")
+        return file_batches(drop_folder, listing, options, among_posts=True)
 
     def read_posts() -> Batches:
         return post_batches(run.pending_posts(posts), options)

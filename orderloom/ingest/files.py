@@ -17,7 +17,8 @@ from orderloom.operators.frames import attach, stack
 from orderloom.operators.validation import is_valid
 from orderloom.schemas import INT, TEXT, optional, required
 from orderloom.scratch import materialize, workspace
-from orderloom.sources.drop_folder import DropFolder, number_files
+from orderloom.sources.drop_folder import DropFolder
+from orderloom.sources.listing import Listing
 
 RECORD_OUTCOMES = StructType(
     [
@@ -62,9 +63,8 @@ def import_folder(
     run = ImportRun(spark, store, options, run_id)
     with workspace(spark):
         drop_folder = DropFolder(spark, folder)
-        files = number_files(drop_folder.files())
-        pending = materialize(run.pending_files(files)) if run_id else files
-        return apply_files(run, drop_folder, pending)
+        listing = drop_folder.listing().numbered()
+        return apply_files(run, drop_folder, run.pending_files(listing) if run_id else listing)
 
 
 def import_file(
@@ -77,12 +77,13 @@ def import_file(
     """
     run = ImportRun(spark, store, options)
     drop_folder = DropFolder.of_file(spark, file)
-    batches = file_batches(drop_folder, number_files(drop_folder.files()), options)
-    _apply_within_limits(run, batches)
-    merge = run.last_merge or run.merge(run.known, batches)
+    listing = drop_folder.listing().numbered()
+    batches = file_batches(drop_folder, listing, options)
+    _apply_within_limits(run, batches, listing.numbers)
+    merge = (run.last or run.compare(run.known, batches)).merge
 
     versions = run.receipt.versions.select(ORDER, "version_number")
-    accepted = attach(merge.changes, versions, ORDER, "left").select(
+    accepted = attach(merge.changes.dropna(subset="row_pos"), versions, ORDER, "left").select(
         "row_pos",
         *LINE,
         F.col("change_type").alias("status"),
@@ -93,9 +94,10 @@ def import_file(
     return outcomes.select(*RECORD_OUTCOMES.names)
 
 
-def apply_files(run: ImportRun, folder: DropFolder, files: DataFrame) -> Receipt:
+def apply_files(run: ImportRun, folder: DropFolder, listing: Listing) -> Receipt:
     """Read numbered files and commit them in the order of ``file_seq``."""
-    _apply_within_limits(run, file_batches(folder, files, run.options))
+    if listing.count:
+        _apply_within_limits(run, file_batches(folder, listing, run.options), listing.numbers)
     return run.receipt
 
 
@@ -121,22 +123,19 @@ def file_outcomes(files: DataFrame, result: Receipt | OversizeFileError) -> Data
     )
 
 
-def _apply_within_limits(run: ImportRun, batches: Batches) -> None:
+def _apply_within_limits(run: ImportRun, batches: Batches, numbers: range) -> None:
     if run.options.enforce_limits:
         counts = Backlog(batches.rows, run.options.currency).oversize_batches()
         names = batches.sources.select("batch_seq", F.col("source").alias("file_name"))
         oversize = materialize(counts.join(names, "batch_seq"))
         if first := oversize.orderBy("batch_seq").first():
-            _apply_in_commits(run, batches.where(F.col("batch_seq") < first.batch_seq))
+            _apply_in_commits(run, batches, range(numbers.start, first.batch_seq))
             raise OversizeFileError(first.file_name, run.receipt, oversize.drop("batch_seq"))
-    _apply_in_commits(run, batches)
+    _apply_in_commits(run, batches, numbers)
 
 
-def _apply_in_commits(run: ImportRun, batches: Batches) -> None:
-    first, last = batches.sources.agg(F.min("batch_seq"), F.max("batch_seq")).first()
-    if first is None:
-        return
-    step = run.options.files_per_commit or last
-    for start in range(first, last + 1, step):
-        end = min(last, start + step - 1)
-        run.apply(replace(batches, last_file_seq=end).where(F.col("batch_seq").between(start, end)))
+def _apply_in_commits(run: ImportRun, batches: Batches, numbers: range) -> None:
+    step = run.options.files_per_commit or max(1, len(numbers))
+    for start in numbers[::step]:
+        end = min(numbers[-1], start + step - 1)
+        run.apply(replace(batches, last_number=end).where(F.col("batch_seq").between(start, end)))

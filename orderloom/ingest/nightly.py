@@ -10,6 +10,7 @@ from orderloom.ingest.files import import_folder
 from orderloom.ingest.options import DEFAULT_OPTIONS, ImportOptions
 from orderloom.reports.totals import customer_totals
 from orderloom.store.json_export import export_json
+from orderloom.store.order_store import order_tables
 
 
 def import_and_report(
@@ -25,6 +26,6 @@ def import_and_report(
 
     Returns the totals as they were published.
     """
-    committed = import_folder(spark, folder, store, options).snapshot
-    totals = customer_totals(committed["orders"], committed["lines"], start, end or options.clock)
+    orders, lines, _ = order_tables(import_folder(spark, folder, store, options).snapshot)
+    totals = customer_totals(orders, lines, start, end or options.clock)
     return export_json(totals, report).toDF(*totals.columns).orderBy("customer_code")

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import datetime
+from hashlib import sha256
 
+from orderloom.functions.times import utc_now
+from orderloom.operators.merge import Stamp
 from orderloom.operators.validation import HOME_CURRENCY
 
 
@@ -21,6 +24,9 @@ class ImportOptions:
         files_per_commit: commit after this many files, so that a run that dies loses less work.
             By default all files land in one commit, which is the fastest.
         id_secret: mixed into new ids, so that they cannot be derived from external ids.
+        replace_orders: a batch with a valid row for an order deletes the lines whose number none of
+            its rows carries. A record that does not parse carries none.
+        archive: the location of the store's archive. An archived order that is amended returns.
     """
 
     clock: datetime | None = None
@@ -29,10 +35,18 @@ class ImportOptions:
     free_form_dates: bool = False
     files_per_commit: int | None = None
     id_secret: str = field(default="", repr=False)
+    replace_orders: bool = False
+    archive: str | None = None
 
     def __post_init__(self) -> None:
         if self.files_per_commit is not None and self.files_per_commit < 1:
             raise ValueError("files_per_commit must be at least 1.")
 
+    def stamp(self, commits: int) -> Stamp:
+        """The write time and the source of ids for the commit that follows so many others."""
+        # The salt ends up in query plans and logs, so it must not show the secret.
+        salt = sha256(f"{commits} {self.id_secret}".encode()).hexdigest()[:32]
+        return Stamp(self.clock or utc_now(), salt)
+
 
 DEFAULT_OPTIONS = ImportOptions()

@@ -11,10 +11,12 @@ from orderloom.ingest.batches import CSV, JSON, csv_rows, post_rows
 from orderloom.ingest.options import DEFAULT_OPTIONS, ImportOptions
 from orderloom.operators.backlog import Backlog
 from orderloom.operators.frames import stack
+from orderloom.operators.slots import with_slots
 from orderloom.operators.validation import is_valid
 from orderloom.schemas import INT, PAYLOAD, TEXT, optional, required
 from orderloom.scratch import materialize, workspace
-from orderloom.store.table_set import Snapshot, Table, TableSet
+from orderloom.store.layout import Table
+from orderloom.store.table_set import Snapshot, TableSet
 
 _KEY = ["channel", "source", "row_pos"]
 
@@ -31,7 +33,8 @@ QUARANTINE = Table(
             optional("submitted", TEXT),
             required("digest", TEXT),
         ]
-    )
+    ),
+    spread_by="source",
 )
 
 
@@ -63,10 +66,10 @@ def quarantine(
     """
     tables = TableSet(posts.sparkSession, location, {"quarantine": QUARANTINE})
     with workspace(posts.sparkSession):
-        rejected = rejected_records(records, posts, options)
+        rejected, slots = with_slots(rejected_records(records, posts, options), "source")
 
         def add_unknown(base: Snapshot) -> Snapshot:
-            unknown = rejected.join(base["quarantine"], [*_KEY, "digest"], "left_anti")
+            unknown = rejected.join(base.read("quarantine", slots), [*_KEY, "digest"], "left_anti")
             return tables.stage(base, {"quarantine": unknown})
 
         return tables.transact(add_unknown)["quarantine"]

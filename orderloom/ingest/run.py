@@ -4,30 +4,35 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, replace
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.times import utc_now
 from orderloom.ingest.batches import CSV, JSON, Batches
 from orderloom.ingest.options import DEFAULT_OPTIONS, ImportOptions
 from orderloom.operators.backlog import ORDER, Backlog
 from orderloom.operators.frames import attach, stack
-from orderloom.operators.merge import Merge, Stamp, batch_counts
+from orderloom.operators.merge import Merge, batch_counts
+from orderloom.operators.order_joins import join_by_order, order_key, rows_of_orders
+from orderloom.operators.slots import Slots, slots_of
 from orderloom.reports.totals import order_values
 from orderloom.scratch import materialize
-from orderloom.session import side_by_side
-from orderloom.store.order_store import ORDER_TABLES, REQUEST, order_store
-from orderloom.store.table_set import Snapshot
+from orderloom.sources.listing import Listing
+from orderloom.store.archive import REOPENINGS, Archive, dormant_rows, reopenings
+from orderloom.store.order_store import ORDER_TABLES, REQUEST, order_store, order_tables, with_hour
+from orderloom.store.table_set import Change, Snapshot
 
 
 @dataclass(frozen=True)
 class Receipt:
-    """What a run has written, read from the store as of ``snapshot``."""
+    """What a run has written, read from the store as of ``snapshot``.
+
+    If the ``slots`` of the written orders are known, only their partitions are read.
+    """
 
     run_id: str
     snapshot: Snapshot
+    slots: Slots | None = None
 
     @property
     def audits(self) -> DataFrame:
@@ -37,25 +42,34 @@ class Receipt:
     @property
     def versions(self) -> DataFrame:
         """The versions that the run added, each with its source and its order's external id."""
-        versions = self.snapshot["versions"].where(F.col("run_id") == self.run_id)
-        return versions.join(self.snapshot["orders"].select("order_id", ORDER), "order_id")
+        return self.snapshot.read("versions", self.slots).where(F.col("run_id") == self.run_id)
 
     @property
     def written_orders(self) -> DataFrame:
         """Each order that the run wrote, with the run's versions and the sums of all its lines."""
-        versions = self.snapshot["versions"].where(F.col("run_id") == self.run_id)
-        added = versions.groupBy("order_id").agg(
+        orders, lines, versions = order_tables(self.snapshot, self.slots)
+        own = versions.where(F.col("run_id") == self.run_id)
+        added = own.groupBy(*order_key(own)).agg(
             F.max("version_number").alias("version_number"),
             F.count("*").alias("versions_added"),
             F.max_by("source", "version_number").alias("last_source"),
         )
-        orders = self.snapshot["orders"].select("order_id", ORDER, "order_date")
-        values = order_values(self.snapshot["lines"])
-        return orders.join(added, "order_id").join(values, "order_id").drop("order_id")
+        written = join_by_order(orders.select("order_id", ORDER, "order_date"), added)
+        return join_by_order(written, order_values(lines)).drop("order_id")
+
+
+@dataclass(frozen=True)
+class Comparison:
+    """Batches compared with a ``base``, and with the ``dormant`` rows of its ``archive``."""
+
+    merge: Merge
+    base: Snapshot
+    archive: Snapshot | None = None
+    dormant: list[DataFrame] | None = None
 
 
 class ImportRun:
-    """Applies batches to a store, each exactly once.
+    """Applies batches to a store, each exactly once, at a cost that follows the orders they name.
 
     The store itself remembers what is done: a file by its audit row under this ``run_id``, and a
     request by its id and time. So a run that is started again with the same id carries on where it
@@ -63,7 +77,7 @@ class ImportRun:
 
     Attributes:
         known: the store as this run last saw it.
-        last_merge: the comparison behind the run's latest commit, for reporting on single rows.
+        last: the comparison behind the run's latest commit, for reporting on single rows.
     """
 
     def __init__(
@@ -74,113 +88,142 @@ class ImportRun:
         run_id: str | None = None,
     ):
         self.store = order_store(spark, store)
+        self.archive = Archive(spark, store, options.archive) if options.archive else None
+        if self.archive:
+            # An earlier run may have stopped between its two commits.
+            self.archive.release()
         self.options = options
         self.run_id = run_id or str(uuid.uuid4())
         self.known = self.store.snapshot()
-        self.last_merge: Merge | None = None
-        self._attempt: tuple[Snapshot, Batches] | None = None
+        self.last: Comparison | None = None
         self._is_named = bool(run_id)
         self._is_only_writer = True
+        self._written: Slots = frozenset()
 
     @property
     def receipt(self) -> Receipt:
-        return Receipt(self.run_id, self.known)
+        # A named run may have written more before it was started again.
+        return Receipt(self.run_id, self.known, None if self._is_named else self._written)
 
     @property
-    def last_file_seq(self) -> int:
-        """The number of the last file that this run has committed, or else 0."""
-        return self.known.manifest.progress.get(self.run_id, 0)
+    def reached(self) -> int | None:
+        """The number of the last file or typed batch that this run has committed."""
+        return self.known.manifest.progress.get(self.run_id)
 
-    def pending_files(self, files: DataFrame) -> DataFrame:
+    @property
+    def first_archive(self) -> Snapshot:
+        """The archive as this run first found it, also if the run has been resumed since."""
+        number = self.known.manifest.progress.get(self._archive_mark)
+        return self.last.archive if number is None else self.archive.cold.snapshot(number)
+
+    def pending_files(self, listing: Listing) -> Listing:
         """The files that this run has not committed. Only audit rows near their names are read."""
-        first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
-        done = self.receipt.audits.where(F.col("file_name").between(first, last))
-        return files.join(done, "file_name", "left_anti")
+        done = self._audited(self.known, listing.name_slots)
+        return Listing.of(listing.files.join(done, "file_name", "left_anti"))
 
     def pending_posts(self, posts: DataFrame) -> DataFrame:
-        """The posts whose request the store has not seen. Only requests of their weeks are read."""
-        return self.known.unknown("requests", posts, REQUEST)
+        """The posts whose request the store has not seen. Only requests of their hours are read."""
+        if not self.known.folders("requests"):
+            return posts
+        seen = self.known.read("requests", slots_of(with_hour(posts), "hour"))
+        return posts.join(seen, REQUEST, "left_anti")
 
     def apply(self, batches: Batches) -> Receipt:
         """Commit pending batches together. If another writer gets in first, merge again."""
         self.known = self.store.transact(lambda base: self.stage(base, batches))
+        self._written |= self.last.merge.slots
+        if self.archive and self.last.merge.slots:
+            self.archive.release(reopenings(self.known), self.last.merge.slots)
         return self.receipt
 
-    def stage(self, base: Snapshot, batches: Batches) -> Snapshot:
-        """Write what the batches change in ``base``, without publishing it."""
+    def stage(self, base: Snapshot, batches: Batches) -> Snapshot | None:
+        """Write what the batches change in ``base``, without publishing it. None if nothing."""
         self._is_only_writer &= base.manifest == self.known.manifest
-        earlier, earlier_batches = self._attempt or (None, None)
-        self._attempt, is_retry = (base, batches), batches is earlier_batches
         if not self._is_only_writer:
             batches = self._still_pending(base, batches)
+        self.last = self.compare(base, batches)
+
+        merge, sources = self.last.merge, batches.sources.withColumn("run_id", F.lit(self.run_id))
+        changes = order_changes(merge, sources, self.last.dormant)
+        if CSV in batches.source_slots:
+            audits = _audit_rows(sources.where(F.col("channel") == CSV), merge, base)
+            changes["audits"] = Change(batches.source_slots[CSV], audits)
+        if JSON in batches.source_slots:
+            requests = sources.where(F.col("channel") == JSON)
+            changes["requests"] = Change(batches.source_slots[JSON], requests)
+        progress = self._progress(base, batches)
+        has_work = progress or any(change.slots for change in changes.values())
+        return self.store.stage(base, changes, progress) if has_work else None
+
+    def compare(self, base: Snapshot, batches: Batches) -> Comparison:
+        """Compare the batches with those partitions of ``base`` that hold their orders."""
+        backlog, slots = Backlog(batches.rows, self.options.currency), batches.order_slots
+        stored, cold, dormant = order_tables(base, slots), None, None
+        if self.archive:
+            cold = self.archive.cold.snapshot()
+            dormant = dormant_rows(cold, base, backlog.order_ids, slots)
+            stored = [stack(*both) for both in zip(stored, dormant)]
+        stamp = self.options.stamp(base.manifest.number)
+        merge = Merge.prepare(backlog, stored, stamp, self.options.replace_orders)
+        return Comparison(merge, base, cold, dormant)
 
-        merge = self._rebased(earlier, base, batches) if is_retry else self.merge(base, batches)
-        self.last_merge = merge
-        sources = batches.sources.withColumn("run_id", F.lit(self.run_id))
-        plans = {
-            "orders": merge.header_rows,
-            "lines": merge.line_rows,
-            "versions": lambda: attach(merge.version_rows(), sources, "batch_seq"),
-        }
-        if CSV in batches.channels:
-            plans["audits"] = lambda: _audit_rows(sources.where(F.col("channel") == CSV), merge)
-        if JSON in batches.channels:
-            plans["requests"] = lambda: sources.where(F.col("channel") == JSON)
-        rows = dict(zip(plans, side_by_side(self.store.spark, list(plans.values()))))
-        reached = max(batches.last_file_seq, base.manifest.progress.get(self.run_id, 0))
-        progress = {self.run_id: reached} if self._is_named and reached else {}
-        return self.store.stage(base, rows, progress)
-
-    def merge(self, base: Snapshot, batches: Batches) -> Merge:
-        """Compare the batches with ``base``."""
-        # The salt ends up in query plans and logs, so it must not show the secret.
-        salt = sha256(f"{base.manifest.number} {self.options.id_secret}".encode()).hexdigest()[:32]
-        stamp = Stamp(self.options.clock or utc_now(), salt)
-        backlog = Backlog(batches.rows, self.options.currency)
-        # Nothing can change but the stored orders that the backlog names.
-        orders = materialize(base.matching("orders", backlog.order_ids))
-        named = orders.select("order_id")
-        lines, versions = base.covering("lines", named), base.matching("versions", named)
-        return Merge.prepare(backlog, orders, lines, versions, stamp)
-
-    def _rebased(self, earlier: Snapshot, base: Snapshot, batches: Batches) -> Merge:
-        """After a conflict, compare again only the orders that the other writers have affected.
-
-        Those are the orders that they wrote, and those in any of our batches that they applied.
-        """
-        added = [base.added_since(earlier, name) for name in ORDER_TABLES]
-        if any(rows is None for rows in added):
-            return self.merge(base, batches)
-        written = base.matching("orders", stack(*[rows.select("order_id") for rows in added]))
-        taken = attach(self.last_merge.backlog.rows, batches.sources, "batch_seq", "left_anti")
-        affected = materialize(stack(written, taken).select(ORDER).distinct())
-        narrowed = replace(batches, rows=batches.rows.join(affected, ORDER, "left_semi"))
-        fresh, stale = self.merge(base, narrowed), self.last_merge
-
-        def updated(old: DataFrame, new: DataFrame) -> DataFrame:
-            return materialize(stack(old.join(affected, ORDER, "left_anti"), new))
-
-        orders, changes = updated(stale.orders, fresh.orders), updated(stale.changes, fresh.changes)
-        versions = base.matching("versions", orders.select("order_id"))
-        backlog = Backlog(batches.rows, self.options.currency)
-        return Merge(backlog, orders, versions, changes, fresh.stamp)
+    @property
+    def _archive_mark(self) -> str:
+        return f"archive at the start of {self.run_id}"
+
+    def _progress(self, base: Snapshot, batches: Batches) -> dict[str, int]:
+        """The marks that this commit moves."""
+        before, marks = base.manifest.progress, {}
+        if self.archive and self.last.merge.slots:
+            marks[REOPENINGS] = reopenings(base) + 1
+        if self._is_named and (number := batches.last_number) is not None:
+            marks[self.run_id] = max(number, before.get(self.run_id, number))
+            if self.archive and self._archive_mark not in before:
+                marks[self._archive_mark] = self.last.archive.manifest.number
+        return dict(marks.items() - before.items())
+
+    def _audited(self, snapshot: Snapshot, name_slots: Slots) -> DataFrame:
+        return snapshot.read("audits", name_slots).where(F.col("run_id") == self.run_id)
 
     def _still_pending(self, base: Snapshot, batches: Batches) -> Batches:
         """Drop batches that another writer has committed since this run read them."""
-        sources = batches.sources
-        if CSV in batches.channels:
-            done = Receipt(self.run_id, base).audits.select(F.lit(CSV), "file_name")
+        sources, slots = batches.sources, batches.source_slots
+        if CSV in slots:
+            done = self._audited(base, slots[CSV]).select(F.lit(CSV), "file_name")
             sources = sources.join(done.toDF("channel", "source"), ["channel", "source"], "anti")
-        if JSON in batches.channels:
-            sources = base.unknown("requests", sources, REQUEST)
+        if JSON in slots:
+            sources = sources.join(base.read("requests", slots[JSON]), REQUEST, "anti")
+        if not slots and self.run_id in base.manifest.progress:
+            sources = sources.where(F.col("batch_seq") > base.manifest.progress[self.run_id])
         return batches.only(materialize(sources))
 
 
-def _audit_rows(files: DataFrame, merge: Merge) -> DataFrame:
+def order_changes(
+    merge: Merge, sources: DataFrame | None = None, dormant: list[DataFrame] | None = None
+) -> dict[str, Change]:
+    """What a merge does to orders, lines and versions. ``sources`` say where each batch came from.
+
+    The ``dormant`` rows of a written order come along, as if they had been in the tables before.
+    """
+    versions, superseded = merge.version_rows(), merge.superseded_orders()
+    traced = versions if sources is None else attach(versions, sources, "batch_seq")
+    changes = [
+        Change(merge.slots, merge.header_rows(), [superseded]),
+        Change(merge.slots, merge.line_rows(), merge.superseded_lines()),
+        Change(merge.slots, traced),
+    ]
+    if dormant:
+        returning = rows_of_orders(dormant, superseded)
+        changes = [replace(c, added=c.applied_to(rows)) for c, rows in zip(changes, returning)]
+    return dict(zip(ORDER_TABLES, changes))
+
+
+def _audit_rows(files: DataFrame, merge: Merge, base: Snapshot) -> DataFrame:
     return batch_counts(files, merge.backlog, merge.changes).withColumns(
         {
             "import_id": merge.stamp.new_id("import", "source"),
             "file_name": F.col("source"),
             "processed_utc": merge.stamp.now,
+            "commit_no": F.lit(base.manifest.number + 1),
         }
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import line_value, value_of
 from orderloom.operators.backlog import LINE, ORDER, SUBMISSION, Backlog
 from orderloom.operators.frames import attach, stack
+from orderloom.operators.order_joins import join_by_order, order_key
 from orderloom.operators.sequences import (
     latest_before,
     next_row,
@@ -40,14 +41,14 @@ def named_orders(backlog: Backlog, orders: DataFrame) -> DataFrame:
 
 def with_highest_version(orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Add each order's highest ``version_number``; null if it has no version."""
-    highest = versions.groupBy("order_id").agg(F.max("version_number").alias("version_number"))
-    return orders.join(highest, "order_id", "left")
+    highest = F.max("version_number").alias("version_number")
+    return join_by_order(orders, versions.groupBy(*order_key(versions)).agg(highest), "left")
 
 
 def current_lines(orders: DataFrame, lines: DataFrame, versions: DataFrame) -> DataFrame:
     """Every line of the given orders, with its order's external id, date and highest version."""
     headers = with_highest_version(orders, versions)
-    return attach(lines, headers, "order_id").select(
+    return join_by_order(lines, headers, otherwise=attach).select(
         "order_line_id", "order_id", ORDER, "order_date", "version_number", "line_no", *LINE_VALUES
     )
 
@@ -57,7 +58,7 @@ def matchable_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     Where an order repeats a number, that is the line with the smallest id.
     """
-    return _first_of_each_number(_named_lines(orders, lines))
+    return first_of_each_number(_named_lines(orders, lines))
 
 
 def detect_changes(backlog: Backlog, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def detect_changes(backlog: Backlog, orders: DataFrame, lines: DataFrame) -> Dat
     line that is written at all; its values are the ones that the line ends with.
     """
     stored = _named_lines(orders, lines)
-    return backlog.per_order(_compare, stored, also_hot=_huge_orders(orders, lines))
+    return backlog.per_order(compare_lines, stored, also_hot=_huge_orders(orders, lines))
 
 
 def describe_changes(changes: DataFrame) -> DataFrame:
@@ -129,17 +130,15 @@ def change_sets(
     )
 
 
-def _named_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    return lines.join(orders.select("order_id", ORDER), "order_id")
-
-
-def _first_of_each_number(lines: DataFrame) -> DataFrame:
+def first_of_each_number(lines: DataFrame) -> DataFrame:
+    """``matchable_lines``, for lines that carry their order's external id."""
     line = F.struct("order_line_id", "create_date", *LINE_VALUES)
     return lines.groupBy(*LINE).agg(F.min(line).alias("line")).select(*LINE, "line.*")
 
 
-def _compare(backlog: Backlog, lines: DataFrame) -> DataFrame:
-    stored = _first_of_each_number(lines)
+def compare_lines(backlog: Backlog, lines: DataFrame) -> DataFrame:
+    """``detect_changes`` as a job for ``Backlog.per_order``, on lines with their external id."""
+    stored = first_of_each_number(lines)
     submitted = backlog.valid.select("batch_seq", "row_pos", *LINE, "order_date", *LINE_VALUES)
     identity = F.struct("order_line_id", "create_date").alias("identity")
     is_submitted = F.col("identity").isNull()
@@ -164,6 +163,10 @@ def _compare(backlog: Backlog, lines: DataFrame) -> DataFrame:
     )
 
 
+def _named_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    return join_by_order(lines, orders.select("order_id", ORDER))
+
+
 def _huge_orders(orders: DataFrame, lines: DataFrame) -> HotGroups:
     """The external ids of the orders with too many stored lines for one task."""
     huge = hot_groups(lines, "order_id")

@@ -1,4 +1,4 @@
-"""The rows that a backlog writes to each table of the store.
+"""The rows that a backlog writes to each table of the store, and those that they supersede.
 
 Only new and changed rows are produced. They suit the store in this library, and equally a ``MERGE``
 into any table format that has one.
@@ -6,6 +6,7 @@ into any table format that has one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,16 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.ids import derived_uuid
+from orderloom.functions.money import line_value, value_of
 from orderloom.functions.times import moment
 from orderloom.operators.backlog import LINE, ORDER, SUBMISSION, Backlog
-from orderloom.operators.changes import (
-    LINE_VALUES,
-    detect_changes,
-    is_applied,
-    number_versions,
-    order_writes,
-)
-from orderloom.scratch import materialize
+from orderloom.operators.changes import CHANGED, LINE_VALUES, NEW, compare_lines, is_applied
+from orderloom.operators.frames import attach, scanned_bytes, stack
+from orderloom.operators.order_joins import rows_of_orders
+from orderloom.operators.resends import compare_whole_orders
+from orderloom.operators.sequences import position, running_sum
+from orderloom.operators.skew import hot_groups
+from orderloom.operators.slots import Slots, as_slots, slot_bitmap
+from orderloom.scratch import observed
+
+# Stored rows that outweigh the backlog by more than this are worth a join to leave most behind.
+_WORTH_NARROWING = 8
 
 
 @dataclass(frozen=True)
@@ -31,6 +36,9 @@ class Stamp:
 
     An id is a hash of the row's natural key, so tasks agree on it without talking to each other,
     also after a retry. ``salt`` must differ between commits; a secret one makes ids unguessable.
+
+    The methods take rows with an external id and the ``header`` of ``stored_headers``, which is
+    null for a new order.
     """
 
     clock: datetime
@@ -43,80 +51,158 @@ class Stamp:
     def new_id(self, kind: str, *key: Column | str) -> Column:
         return derived_uuid(F.lit(f"{kind} {self.clock.isoformat()} {self.salt}"), *key)
 
+    def on_orders(self, orders: DataFrame) -> DataFrame:
+        """Written orders with their ``order_date``. Stored ones keep their id and creation time."""
+        return orders.select(
+            self._order_id,
+            ORDER,
+            "order_date",
+            F.coalesce("header.created_date", self.now).alias("created_date"),
+            self.now.alias("modified_date"),
+        )
+
+    def on_lines(self, lines: DataFrame) -> DataFrame:
+        """Written lines. Those that are ``stored`` keep their id and creation time."""
+        return lines.select(
+            F.coalesce("stored.order_line_id", self.new_id("line", *LINE)).alias("order_line_id"),
+            self._order_id,
+            *LINE,
+            *LINE_VALUES,
+            F.coalesce("stored.create_date", self.now).alias("create_date"),
+            self.now.alias("update_date"),
+        )
+
+    def on_versions(self, writes: DataFrame, *kept: str) -> DataFrame:
+        """New versions, for writes that have their ``version_number``."""
+        return writes.select(
+            self.new_id("version", ORDER, "version_number").alias("order_version_id"),
+            self._order_id,
+            ORDER,
+            "version_number",
+            self.now.alias("version_date"),
+            *kept,
+        )
+
+    @property
+    def _order_id(self) -> Column:
+        return F.coalesce("header.order_id", self.new_id("order", ORDER)).alias("order_id")
+
 
 @dataclass(frozen=True)
 class Merge:
     """A backlog that has been compared with the store.
 
     Attributes:
-        orders: the stored orders.
-        versions: their stored versions.
-        changes: each valid row's ``change_type``. The last row of each written line also holds
-            that line's ``final`` values.
+        lines: the stored lines that it was compared with.
+        changes: each valid row's ``change_type``, and what it adds to its order's lines and value.
+            The last row of each written line also holds that line's ``final`` values. Where orders
+            are replaced, there are further rows without a ``row_pos``, such as deletions.
+        slots: those of the orders that are written.
+        deletes_stored: whether any stored line is deleted.
     """
 
     backlog: Backlog
-    orders: DataFrame
-    versions: DataFrame
+    lines: DataFrame
     changes: DataFrame
+    slots: Slots
+    deletes_stored: bool
     stamp: Stamp
 
     @classmethod
     def prepare(
-        cls,
-        backlog: Backlog,
-        orders: DataFrame,
-        lines: DataFrame,
-        versions: DataFrame,
-        stamp: Stamp,
+        cls, backlog: Backlog, stored: Sequence[DataFrame], stamp: Stamp, replace: bool = False
     ) -> Merge:
-        """Compare once, for all tables. They need hold only the orders that the backlog names."""
-        changes = detect_changes(backlog, orders, lines)
-        final = F.when(F.col("is_final"), F.struct(*LINE_VALUES, "stored")).alias("final")
-        kept = changes.select("batch_seq", "row_pos", *LINE, "order_date", "change_type", final)
-        return cls(backlog, orders, versions, materialize(kept), stamp)
+        """Compare once, for all tables. With ``replace``, a re-sent order loses the lines it omits.
+
+        ``stored`` are orders, lines and versions that all carry the external id. They need hold
+        only the orders that the backlog names.
+        """
+        if scanned_bytes(stored[1]) > _WORTH_NARROWING * scanned_bytes(backlog.rows):
+            stored = rows_of_orders(stored, backlog.order_ids)
+        orders, lines, versions = stored
+
+        def compare(part: Backlog, own_lines: DataFrame, headers: DataFrame) -> DataFrame:
+            changes = (compare_whole_orders if replace else _compare_line_by_line)(part, own_lines)
+            header = F.when(is_applied() | F.col("final").isNotNull(), F.col("header"))
+            return changes.join(headers, ORDER, "left").withColumn("header", header)
+
+        headers, huge = stored_headers(orders, versions), hot_groups(lines, ORDER)
+        changes, seen = observed(
+            backlog.per_order(compare, lines, headers, also_hot=huge),
+            slots=slot_bitmap(ORDER, only=is_applied()),
+            dropped=F.count_if("drops_stored"),
+        )
+        return cls(backlog, lines, changes, as_slots(seen["slots"]), seen["dropped"] > 0, stamp)
 
     def header_rows(self) -> DataFrame:
-        """Orders with a written line. Each takes the date of the last batch that wrote it."""
-        last_date = F.max_by("order_date", "batch_seq").alias("order_date")
-        dates = self.changes.where(is_applied()).groupBy(ORDER).agg(last_date)
-        return dates.join(self.orders.drop("order_date"), ORDER, "left").select(
-            self._order_id,
-            ORDER,
-            "order_date",
-            F.coalesce("created_date", self.stamp.now).alias("created_date"),
-            self.stamp.now.alias("modified_date"),
-        )
+        """The written orders. Each takes the date of the last batch that wrote it."""
+        last = F.max(F.struct("batch_seq", "order_date", "header")).alias("last")
+        latest = self.changes.where(is_applied()).groupBy(ORDER).agg(last)
+        return self.stamp.on_orders(latest.select(ORDER, "last.*"))
 
     def line_rows(self) -> DataFrame:
-        """Written lines with their last values. Stored ones keep their id and creation time."""
-        lines = self.changes.where(F.col("final").isNotNull()).select(*LINE, "final.*")
-        line_id = F.coalesce("stored.order_line_id", self.stamp.new_id("line", *LINE))
-        return lines.join(self.orders.select(ORDER, "order_id"), ORDER, "left").select(
-            line_id.alias("order_line_id"),
-            self._order_id,
-            *LINE,
-            *LINE_VALUES,
-            F.coalesce("stored.create_date", self.stamp.now).alias("create_date"),
-            self.stamp.now.alias("update_date"),
-        )
+        """The written lines, with their last values."""
+        written = self.changes.where(F.col("final").isNotNull())
+        return self.stamp.on_lines(written.select(*LINE, "header", "final.*"))
 
     def version_rows(self) -> DataFrame:
-        """One new version for each order and batch with a written line."""
-        writes = order_writes(self.changes)
-        return number_versions(self.backlog, writes, self.orders, self.versions).select(
-            self.stamp.new_id("version", ORDER, "version_number").alias("order_version_id"),
-            self._order_id,
-            ORDER,
+        """One new version for each order and batch that writes it."""
+        return self.stamp.on_versions(self._writes(), "batch_seq", "lines_written")
+
+    def superseded_orders(self) -> DataFrame:
+        """The external ids of the stored orders that are written."""
+        return self.changes.where(F.col("header").isNotNull()).select(ORDER).distinct()
+
+    def superseded_lines(self) -> list[DataFrame]:
+        """The ids of the stored lines that are overwritten, and the numbers of those deleted."""
+        overwritten = self.changes.select("final.stored.order_line_id").dropna()
+        deleted = self.changes.where("drops_stored").select(*LINE)
+        return [overwritten, deleted] if self.deletes_stored else [overwritten]
+
+    def history(self) -> DataFrame:
+        """Each write of an order: what it does to the lines, and the order's sums after it."""
+        start = self.lines.groupBy(ORDER).agg(
+            F.count("*").alias("stored_count"), F.sum(line_value()).alias("stored_total")
+        )
+        return attach(self._writes(), start, ORDER, "left").select(
+            *SUBMISSION,
+            "order_date",
             "version_number",
-            self.stamp.now.alias("version_date"),
-            "batch_seq",
-            "lines_written",
+            "lines_inserted",
+            "lines_overwritten",
+            "lines_deleted",
+            (F.zeroifnull("stored_count") + F.col("lines_gained")).alias("line_count"),
+            (F.zeroifnull("stored_total") + F.col("value_gained")).alias("total"),
         )
 
-    @property
-    def _order_id(self) -> Column:
-        return F.coalesce("order_id", self.stamp.new_id("order", ORDER)).alias("order_id")
+    def _writes(self) -> DataFrame:
+        kind = F.col("change_type")
+        # The date and the header are the same for all rows of a submission.
+        submissions = self.changes.where(is_applied()).groupBy(*SUBMISSION, "order_date", "header")
+        writes = submissions.agg(
+            F.count("row_pos").alias("lines_written"),
+            F.count_if(kind == NEW).alias("lines_inserted"),
+            F.count_if(kind == CHANGED).alias("lines_overwritten"),
+            F.sum(F.greatest(-F.col("line_delta"), F.lit(0))).alias("lines_deleted"),
+            F.sum("value_delta").alias("value_delta"),
+        )
+        counted = self.backlog.by_order.annotate(
+            writes,
+            write_no=position(),
+            lines_gained=running_sum(F.col("lines_inserted") - F.col("lines_deleted")),
+            value_gained=running_sum(F.col("value_delta")),
+        )
+        number = F.zeroifnull("header.version_number") + F.col("write_no")
+        return counted.withColumn("version_number", number.cast("int"))
+
+
+def stored_headers(orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each external id with its ``header``: the id, creation time and highest version number."""
+    facts = stack(
+        orders.select(ORDER, "order_id", "created_date"), versions.select(ORDER, "version_number")
+    )
+    header = F.struct(*[F.max(name).alias(name) for name in facts.drop(ORDER).columns])
+    return facts.groupBy(ORDER).agg(header.alias("header"))
 
 
 def batch_counts(batches: DataFrame, backlog: Backlog, changes: DataFrame) -> DataFrame:
@@ -124,21 +210,28 @@ def batch_counts(batches: DataFrame, backlog: Backlog, changes: DataFrame) -> Da
 
     Unchanged rows count only as considered. A batch without rows gets zeros.
     """
-    considered = backlog.rows.groupBy("batch_seq").agg(F.count("*").alias("considered"))
-    accepted = (
-        changes.groupBy(*SUBMISSION)
-        .agg(F.count("*").alias("valid"), F.count_if(is_applied()).alias("applied"))
-        .groupBy("batch_seq")
-        .agg(
-            F.sum("valid").alias("valid"),
-            F.sum("applied").alias("applied"),
-            F.count_if(F.col("applied") > 0).alias("versions_added"),
-        )
+    submissions = changes.groupBy(*SUBMISSION).agg(
+        F.count("row_pos").alias("valid"),
+        F.count(F.when(is_applied(), F.col("row_pos"))).alias("applied"),
+        F.max(is_applied().cast("int")).alias("versions_added"),
     )
-    return (
-        batches.join(considered, "batch_seq", "left")
-        .join(accepted, "batch_seq", "left")
-        .fillna(0, ["considered", "valid", "applied", "versions_added"])
-        .withColumn("invalid", F.col("considered") - F.col("valid"))
-        .drop("valid")
+    read = backlog.rows.select("batch_seq", F.lit(1).alias("considered"))
+    names = ["considered", "valid", "applied", "versions_added"]
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in names]
+    labels = [F.max(name).alias(name) for name in batches.drop("batch_seq").columns]
+    counts = stack(batches, read, submissions).groupBy("batch_seq").agg(*labels, *sums)
+    return counts.withColumn("invalid", F.col("considered") - F.col("valid")).drop("valid")
+
+
+def _compare_line_by_line(backlog: Backlog, lines: DataFrame) -> DataFrame:
+    return compare_lines(backlog, lines).select(
+        *LINE,
+        "batch_seq",
+        "row_pos",
+        "order_date",
+        "change_type",
+        (F.col("change_type") == NEW).cast("long").alias("line_delta"),
+        (line_value() - F.zeroifnull(value_of("previous"))).alias("value_delta"),
+        F.when(F.col("is_final"), F.struct(*LINE_VALUES, "stored")).alias("final"),
+        F.lit(False).alias("drops_stored"),
     )

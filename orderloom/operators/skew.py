@@ -50,11 +50,6 @@ def group_hash(*keys: str) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def hash_bucket(key: str, buckets: int) -> Column:
-    """A number below ``buckets`` that is the same for equal keys."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
-
-
 def fits_one_task(spark: SparkSession, rows: int) -> bool:
     """Whether so few rows could not hold a hot group, so that they need not be sampled."""
     return rows <= _hot_group_rows(spark)

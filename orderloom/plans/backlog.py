@@ -17,12 +17,12 @@ from orderloom.operators.changes import (
     number_versions,
     order_writes,
 )
-from orderloom.operators.frames import attach, stack
+from orderloom.operators.frames import stack
 from orderloom.operators.history import line_history
 from orderloom.operators.merge import Merge, batch_counts
 from orderloom.plans.rehearsal import Rehearsal
 from orderloom.reports.restatements import restated_totals, totals_as_known
-from orderloom.store.order_store import order_store
+from orderloom.store.table_set import Snapshot
 
 
 def prior_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,24 +66,18 @@ def import_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the batches into the orders table, keeping ids and creation times, and return it."""
-    data = Rehearsal(spark, data_dir)
-    return order_store(spark, data.store).commit({"orders": _merge(data).header_rows()})["orders"]
+    return _merged(Rehearsal(spark, data_dir))["orders"]
 
 
 def upsert_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the batches into the lines table, where the last valid value wins, and return it."""
-    data = Rehearsal(spark, data_dir)
-    merge = _merge(data)
-    lines = _committed_with_orders(data, merge, "lines", merge.line_rows())
+    lines = _merged(Rehearsal(spark, data_dir))["lines"]
     return lines.select("order_line_id", *LINE, *LINE_VALUES, "create_date", "update_date")
 
 
 def append_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a version for each order that each batch changes, and return the whole trail."""
-    data = Rehearsal(spark, data_dir)
-    merge = _merge(data)
-    added = merge.version_rows().withColumn("source", F.col("batch_seq"))
-    return _committed_with_orders(data, merge, "versions", added).select(
+    return _merged(Rehearsal(spark, data_dir))["versions"].select(
         "order_version_id",
         ORDER,
         "version_number",
@@ -141,11 +135,8 @@ def customer_totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merge(data: Rehearsal) -> Merge:
     run = ImportRun(data.spark, data.store, data.options)
-    return run.merge(run.known, archived_batches(data.payload_rows))
+    return run.compare(run.known, archived_batches(data.payload_rows)).merge
 
 
-def _committed_with_orders(data: Rehearsal, merge: Merge, table: str, rows: DataFrame) -> DataFrame:
-    """Commit rows along with the orders they refer to, and read their table with external ids."""
-    store = order_store(data.spark, data.store)
-    merged = store.commit({"orders": merge.header_rows(), table: rows})
-    return attach(merged[table], merged["orders"].select("order_id", ORDER), "order_id", "left")
+def _merged(data: Rehearsal) -> Snapshot:
+    return import_archive(data.payload_rows, data.store, data.options).snapshot

@@ -9,6 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.ingest import service_log
+from orderloom.ingest.amendments import import_and_replace
 from orderloom.ingest.batches import file_batches
 from orderloom.ingest.feeds import import_archive, import_by_arrival, import_posts, post_responses
 from orderloom.ingest.files import (
@@ -28,7 +30,8 @@ from orderloom.plans.rehearsal import Rehearsal
 from orderloom.reports.totals import order_summaries
 from orderloom.schemas import AUDIT_COUNTS
 from orderloom.session import side_by_side
-from orderloom.sources.drop_folder import DropFolder, number_files
+from orderloom.sources.drop_folder import DropFolder
+from orderloom.sources.listing import Listing
 from orderloom.sources.tables import STORE_EXTRACTS
 from orderloom.store.order_store import control_totals, copy_store, order_store, order_tables
 
@@ -51,12 +54,10 @@ def ingest_branch_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_csv_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import only the largest file, and say what became of each of its records."""
     data = Rehearsal(spark, data_dir)
-    files = data.archive.texts().select("file_name", "size_bytes")
-    largest = files.orderBy(F.desc("size_bytes"), "file_name").first()
-    if largest is None:
+    if (name := data.largest_file) is None:
         return no_rows(spark, RECORD_OUTCOMES)
-    folder = data.archive.only(largest.file_name).restore(data.new_path("drop"))
-    return import_file(spark, posixpath.join(folder, largest.file_name), data.store, data.options)
+    folder = data.archive.only(name).restore(data.new_path("drop"))
+    return import_file(spark, posixpath.join(folder, name), data.store, data.options)
 
 
 def import_audit_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +85,10 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Rehearsal(spark, data_dir)
     folder = DropFolder(spark, data.drop_folder)
-    files = number_files(folder.files())
-    half = files.count() // 2
-    reached = file_batches(folder, files.where(F.col("file_seq") <= half + 1), data.options)
+    listing = folder.listing().numbered()
+    half = listing.count // 2
+    begun = Listing.of(listing.files.where(F.col("file_seq") <= half + 1))
+    reached = file_batches(folder, begun, data.options)
     stopped = ImportRun(spark, data.store, data.options)
     stopped.apply(reached.where(F.col("batch_seq") <= half))
     stopped.stage(stopped.known, reached.where(F.col("batch_seq") > half))
@@ -100,7 +102,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_stop_on_oversize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the folder under the store's length limits, and say how far each file got."""
     data = Rehearsal(spark, data_dir)
-    files = number_files(DropFolder(spark, data.drop_folder).files())
+    files = DropFolder(spark, data.drop_folder).listing().numbered().files
     options = replace(data.options, enforce_limits=True)
     try:
         return file_outcomes(files, import_folder(spark, data.drop_folder, data.store, options))
@@ -114,6 +116,19 @@ def ingest_json_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return post_responses(import_posts(data.api_posts, data.store, data.options))
 
 
+def replay_service_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the logged posts, and answer each logged lookup as the store stood at its time."""
+    data = Rehearsal(spark, data_dir)
+    logs = data.api_posts, data.order_lookups
+    return service_log.replay_service_log(*logs, data.store, data.options)
+
+
+def replace_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the archived batches so that a re-sent order loses the lines that it omits."""
+    data = Rehearsal(spark, data_dir)
+    return import_and_replace(data.payload_rows, data.store, data.options)
+
+
 def ingest_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty store from all archived batches, and sum up every order."""
     data = Rehearsal(spark, data_dir)
@@ -188,12 +203,7 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_tables_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the four store tables to a new store, verify it, and give the copy's control totals."""
     data = Rehearsal(spark, data_dir)
-    source = {
-        "orders": data.orders,
-        "lines": data.lines,
-        "versions": data.versions,
-        "audits": data.audits,
-    }
+    source = data.extracts
     copy = copy_store(spark, source, data.new_path("store"))
     totals = control_totals({name: copy[name] for name in source})
     return totals.replace(STORE_EXTRACTS, subset="table_name")

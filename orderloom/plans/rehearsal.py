@@ -6,6 +6,7 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.ingest.options import ImportOptions
 from orderloom.operators.backlog import Backlog
@@ -13,7 +14,7 @@ from orderloom.operators.changes import detect_changes, named_orders
 from orderloom.scratch import materialize, scratch_path
 from orderloom.sources.file_archive import FileArchive, restore_files
 from orderloom.sources.tables import TableFolder
-from orderloom.store.order_store import order_store
+from orderloom.store.order_store import copy_store
 
 # Unless the session sets another, the jobs run at a fixed time, so that their results repeat.
 CLOCK_SETTING = "spark.orderloom.clock"
@@ -56,6 +57,13 @@ class Rehearsal(TableFolder):
         """A real folder that holds the archived files."""
         return self.archive.restore(self.new_path("drop"))
 
+    @cached_property
+    def largest_file(self) -> str | None:
+        """The name of the largest order file in that folder; the first by name among equals."""
+        files = self.archive.texts().select("file_name", "size_bytes")
+        largest = files.orderBy(F.desc("size_bytes"), "file_name").first()
+        return largest and largest.file_name
+
     @cached_property
     def branch_folder(self) -> str:
         """A real folder that holds the branches' files, byte for byte."""
@@ -65,7 +73,7 @@ class Rehearsal(TableFolder):
     def store(self) -> str:
         """A store that starts from the stored tables."""
         location = self.new_path("store")
-        order_store(self.spark, location).adopt(self.store_paths)
+        copy_store(self.spark, self.extracts, location, verify=False)
         return location
 
     def new_path(self, label: str) -> str:

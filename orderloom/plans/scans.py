@@ -10,26 +10,26 @@ from orderloom.functions.free_form_dates import free_form_date
 from orderloom.plans.rehearsal import Rehearsal
 from orderloom.quality.files import header_drift, repeated_files
 from orderloom.sources.csv_records import bind_fields, convert_fields
-from orderloom.sources.drop_folder import DropFolder, number_files
+from orderloom.sources.drop_folder import DropFolder
 from orderloom.sources.json_posts import scan_posts
 
 
 def csv_file_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the drop folder that an import takes, numbered in the order it takes them."""
     folder = DropFolder(spark, Rehearsal(spark, data_dir).drop_folder)
-    return number_files(folder.files()).select("file_name", "file_seq", "size_bytes")
+    return folder.listing().numbered().files.select("file_name", "file_seq", "size_bytes")
 
 
 def csv_order_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of those files as eight text fields, each file read by its own header."""
     folder = DropFolder(spark, Rehearsal(spark, data_dir).drop_folder)
-    return bind_fields(folder.records(folder.files())).drop("submitted")
+    return bind_fields(folder.records()).drop("submitted")
 
 
 def csv_encoded_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the branches' files, each file decoded as its byte-order mark says."""
     folder = DropFolder(spark, Rehearsal(spark, data_dir).branch_folder)
-    return bind_fields(folder.records(folder.files()), "encoding").drop("submitted")
+    return bind_fields(folder.records(), "encoding").drop("submitted")
 
 
 def csv_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,16 +39,16 @@ def csv_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record's date as written and as read when any common spelling is accepted.
+    """Each branch record's date as written, and as read when any common spelling is accepted.
 
-    ``reading`` is ``fixed_form`` if a default import reads it too, ``free_form`` if only this
+    ``reading`` is ``fixed`` if a default import reads it too, ``free_form`` if only this
     reading does, and otherwise ``missing`` or ``unreadable``.
     """
-    fields = bind_fields(Rehearsal(spark, data_dir).archive.records())
+    fields = csv_encoded_scan(spark, data_dir)
     text = F.col("date_text")
     reading = (
         F.when(text.isNull(), "missing")
-        .when(csv_date(text).isNotNull(), "fixed_form")
+        .when(csv_date(text).isNotNull(), "fixed")
         .when(F.col("order_date").isNotNull(), "free_form")
         .otherwise("unreadable")
     )

@@ -1,4 +1,4 @@
-"""Repairing and archiving a store."""
+"""Repairing a store, undoing an import, and moving orders to an archive and back."""
 
 from __future__ import annotations
 
@@ -7,12 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.ingest import back_out
+from orderloom.ingest.amendments import import_and_reopen
+from orderloom.ingest.files import import_folder
 from orderloom.operators.backlog import ORDER
-from orderloom.operators.frames import stack
+from orderloom.operators.frames import no_rows, stack
 from orderloom.plans.rehearsal import Rehearsal
 from orderloom.reports.totals import order_summaries
-from orderloom.store import upkeep
-from orderloom.store.order_store import order_tables
+from orderloom.store import archive, upkeep
+from orderloom.store.order_store import order_store, order_tables
 from orderloom.store.table_set import Snapshot
 
 SETTLED_BEFORE = datetime(2024, 7, 1)
@@ -28,13 +31,33 @@ def archive_settled_orders(
 ) -> DataFrame:
     """Move long-untouched orders to an archive, and sum up every order where it now lies."""
     data = Rehearsal(spark, data_dir)
-    stores = upkeep.archive_settled_orders(spark, data.store, data.new_path("archive"), cutoff)
+    stores = archive.archive_settled_orders(spark, data.store, data.new_path("archive"), cutoff)
     return stack(*[_inventory(location, snapshot) for location, snapshot in stores.items()])
 
 
+def reopen_archived_orders(
+    spark: SparkSession, data_dir: str, cutoff: datetime = SETTLED_BEFORE
+) -> DataFrame:
+    """Archive settled orders, apply the batches, and say where those they send again now lie."""
+    data = Rehearsal(spark, data_dir)
+    location = data.new_path("archive")
+    archive.archive_settled_orders(spark, data.store, location, cutoff)
+    return import_and_reopen(data.payload_rows, data.store, location, data.options, "backlog")
+
+
+def back_out_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the drop folder, undo its largest file, and say what became of that file's orders."""
+    data = Rehearsal(spark, data_dir)
+    if (name := data.largest_file) is None:
+        return no_rows(spark, back_out.OUTCOMES)
+    before = order_store(spark, data.store).snapshot()
+    import_folder(spark, data.drop_folder, data.store, data.options)
+    return back_out.back_out_file(spark, data.store, before, data.drop_folder, name, data.options)
+
+
 def _inventory(location: str, snapshot: Snapshot) -> DataFrame:
     orders, lines, versions = order_tables(snapshot)
-    dated = upkeep.with_last_activity(orders, lines, versions)
+    dated = archive.with_last_activity(orders, lines, versions)
     place = F.lit(location).alias("location")
     return order_summaries(dated, lines, versions).select(
         "order_id", ORDER, place, "last_activity", "line_count", "version_rows", "total"

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import attach
+from orderloom.operators.sequences import in_sequence, position
 from orderloom.schemas import PAYLOAD
 from orderloom.scratch import materialize
 from orderloom.sources.csv_records import field_values
-from orderloom.sources.drop_folder import number_files
 
 
 def header_drift(records: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def repeated_files(texts: DataFrame) -> DataFrame:
     compared by their SHA-256, so they never leave the task that reads them.
     """
     digests = materialize(texts.select("file_name", F.sha2("file_text", 256).alias("digest")))
-    files = number_files(digests)
+    files = materialize(in_sequence(digests, [], ["file_name"], file_seq=position()))
     originals = files.groupBy("digest").agg(
         F.min("file_name").alias("first_file_name"),
         F.min("file_seq").alias("first_seq"),

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import moment, utc_now
+from orderloom.operators.backlog import ORDER
 from orderloom.operators.changes import LINE_VALUES
 from orderloom.operators.frames import attach
+from orderloom.operators.order_joins import join_by_order, order_key
 from orderloom.operators.skew import NONE_HOT, HotGroups, hot_groups, salted_join
 from orderloom.schemas import VERSIONS
 
@@ -55,7 +57,8 @@ def dated_within(
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Each order's latest version: the highest number, then the latest time, then the last id."""
     version = F.struct("version_number", "version_date", "order_version_id")
-    return versions.groupBy("order_id").agg(F.max(version).alias("v")).select("order_id", "v.*")
+    key = order_key(versions)
+    return versions.groupBy(*key).agg(F.max(version).alias("v")).select(*key, "v.*")
 
 
 def order_details(
@@ -76,8 +79,13 @@ def details_of_order(
     order_id: str,
     all_versions: bool = False,
 ) -> DataFrame:
-    """The details of one order. The id, in any letter case, is pushed into all three scans."""
+    """The details of one order. The id, in any letter case, is pushed into all three scans.
+
+    In a store, the Bloom filters of ``orders`` first yield the external id, and so the one bucket.
+    """
     is_asked = F.col("order_id") == order_id.lower()
+    if ORDER in lines.columns and ORDER in versions.columns:
+        is_asked &= F.col(ORDER) == orders.where(is_asked).agg(F.min(ORDER)).first()[0]
     return order_details(*[t.where(is_asked) for t in (orders, lines, versions)], all_versions)
 
 
@@ -103,12 +111,12 @@ def look_up_orders(
 
     def nested(rows: DataFrame, name: str, *fields: str) -> DataFrame:
         in_order = F.sort_array(F.collect_list(F.struct(*fields)))
-        return rows.groupBy("order_id").agg(in_order.alias(name))
+        return rows.groupBy(*order_key(rows)).agg(in_order.alias(name))
 
     line_fields = ["line_no", "order_line_id", *LINE_VALUES, "create_date", "update_date"]
     trails = nested(versions, "versions", "version_number", "version_date", "order_version_id")
-    with_lines = orders.join(nested(lines, "order_lines", *line_fields), "order_id")
-    return with_lines.join(trails, "order_id")
+    with_lines = join_by_order(orders, nested(lines, "order_lines", *line_fields))
+    return join_by_order(with_lines, trails)
 
 
 def lookups_by_id(lookups: DataFrame) -> DataFrame:
@@ -139,9 +147,12 @@ def answer_lookups(
 def _narrowed(
     orders: DataFrame, lines: DataFrame, versions: DataFrame, external_ids: Iterable[str | None]
 ) -> list[DataFrame]:
-    """Find the orders first, so that their internal ids can be pushed into the other scans."""
+    """Push the ids into all scans. Where only orders have them, find the internal ids first."""
     wanted = sorted(set(external_ids) - {None})
-    asked = orders.where(F.col("order_external_id").isin(wanted))
+    is_asked = F.col(ORDER).isin(wanted)
+    if ORDER in lines.columns and ORDER in versions.columns:
+        return [rows.where(is_asked) for rows in (orders, lines, versions)]
+    asked = orders.where(is_asked)
     found = [order_id for (order_id,) in asked.select("order_id").take(len(wanted) + 1)]
     if len(found) > len(wanted):
         # External ids repeat in this store, so there is no telling how many orders match.
@@ -159,13 +170,22 @@ def _joined(
     """Join the three tables. ``repeated`` are orders with very many rows in ``orders`` itself."""
     if all_versions:
         long_trails = hot_groups(versions, "order_id")
-        trails = versions.select(*VERSIONS.names)
-        headers = salted_join(orders, trails, "order_id", repeated, long_trails)
+        trails = versions.select(*dict.fromkeys([*VERSIONS.names, *order_key(versions)]))
+        headers = _multiplied(orders, trails, repeated, long_trails)
     else:
         long_trails = NONE_HOT
         # A plain join reuses the aggregation's shuffle, but could not split a repeated order.
-        last = latest_versions(versions)
-        headers = attach(orders, last, "order_id") if repeated else orders.join(last, "order_id")
-    huge = hot_groups(lines, "order_id")
-    details = salted_join(lines, headers, "order_id", huge, repeated | long_trails)
+        last = latest_versions(versions.drop(ORDER) if repeated else versions)
+        headers = attach(orders, last, "order_id") if repeated else join_by_order(orders, last)
+    details = _multiplied(lines, headers, hot_groups(lines, "order_id"), repeated | long_trails)
     return details.withColumnsRenamed(_QUALIFIED_NAMES)
+
+
+def _multiplied(
+    left: DataFrame, right: DataFrame, hot_left: HotGroups, hot_right: HotGroups
+) -> DataFrame:
+    """Join where the rows lie, unless a hot order has to be dealt out over all tasks."""
+    if not hot_left | hot_right:
+        return join_by_order(left, right)
+    right = right.drop(ORDER) if ORDER in left.columns else right
+    return salted_join(left, right, "order_id", hot_left, hot_right)

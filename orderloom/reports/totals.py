@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import line_value
 from orderloom.functions.times import day_of, month_of
 from orderloom.operators.frames import attach
+from orderloom.operators.order_joins import join_by_order, order_key
 from orderloom.reports.details import dated_within
 
 
@@ -22,21 +23,18 @@ def order_values(lines: DataFrame, *split_by: str) -> DataFrame:
 
     Summing before any join keeps the shuffle small and reduces a huge order to a few rows.
     """
-    return lines.groupBy("order_id", *split_by).agg(
+    return lines.groupBy(*order_key(lines), *split_by).agg(
         F.count("*").alias("line_count"), F.sum(line_value()).alias("total")
     )
 
 
 def order_summaries(orders: DataFrame, lines: DataFrame, versions: DataFrame) -> DataFrame:
     """Add ``line_count``, ``total``, ``version_rows`` and the highest ``version_number``."""
-    trail = versions.groupBy("order_id").agg(
+    trail = versions.groupBy(*order_key(versions)).agg(
         F.count("*").alias("version_rows"), F.max("version_number").alias("version_number")
     )
-    return (
-        orders.join(order_values(lines), "order_id", "left")
-        .join(trail, "order_id", "left")
-        .fillna(0, ["line_count", "total", "version_rows"])
-    )
+    valued = join_by_order(orders, order_values(lines), "left")
+    return join_by_order(valued, trail, "left").fillna(0, ["line_count", "total", "version_rows"])
 
 
 def customer_totals(
@@ -44,7 +42,7 @@ def customer_totals(
 ) -> DataFrame:
     """Each customer's total over a range of order dates, counting each line once, by customer."""
     return (
-        lines.join(dated_within(orders, start, end), "order_id", "left_semi")
+        join_by_order(lines, dated_within(orders, start, end), "left_semi")
         .groupBy("customer_code")
         .agg(F.sum(line_value()).alias("total"))
         .orderBy("customer_code")
@@ -63,10 +61,10 @@ def totals_per_version(
     This reconciles figures that were summed over all-version detail rows. Like such a report, it
     leaves out customers none of whose orders has a version.
     """
-    counts = versions.groupBy("order_id").agg(F.count("*").alias("versions"))
-    weighted = dated_within(orders, start, end).select("order_id").join(counts, "order_id", "left")
+    counts = versions.groupBy(*order_key(versions)).agg(F.count("*").alias("versions"))
+    weighted = join_by_order(dated_within(orders, start, end), counts, "left")
     return (
-        attach(lines, weighted, "order_id")
+        join_by_order(lines, weighted, otherwise=attach)
         .groupBy("customer_code")
         .agg(
             F.sum(line_value() * F.col("versions")).alias("total"),

@@ -140,9 +140,16 @@ TRACED_AUDITS = StructType(
         optional("run_id", TEXT),
         optional("file_seq", LONG),
         optional("versions_added", LONG),
+        optional("commit_no", LONG),
     ]
 )
 
+# The imports whose file was backed out. Their audit rows stay.
+BACK_OUTS = StructType([*_IMPORT[:2], required("backed_out_at", TIME)])
+
+# Requests that were applied, so that a second delivery of one is recognised at any age.
+REQUESTS = StructType([API_POSTS["request_id"], API_POSTS["received_at"], required("hour", LONG)])
+
 ORDER_LOOKUPS = StructType(
     [
         required("lookup_id", LONG),

@@ -7,8 +7,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from orderloom.locations import Location, OwnFolder
 
@@ -50,6 +51,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` rows, and take aggregates of them during the write, without another job."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[None]:
     """Keep the block's scratch tables in a folder of their own and remove it afterwards.

@@ -22,6 +22,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Imports and streams run the same few dozen stages again for every commit.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # An executor holds a batch for Python several times over, outside its heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # Recording the Python call site of every expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,63 +2,31 @@
 
 Spark's own file sources hide names that start with ``_`` or ``.``, take brackets for patterns and
 trip over colons. Outside senders use all of those, so the folder is reached through PyArrow's file
-systems instead. Only names and sizes are listed in the calling process; executors read the files.
+systems instead. Executors both list the folder and read its files.
 """
 
 from __future__ import annotations
 
 import posixpath
-import re
-from collections.abc import Iterable
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from orderloom.locations import Location
 from orderloom.operators.frames import cores
-from orderloom.operators.sequences import Sequences, position
-from orderloom.operators.skew import fits_one_task
-from orderloom.schemas import LONG, TEXT, TIME, required
-from orderloom.scratch import materialize
+from orderloom.shipping import ship_package
 from orderloom.sources.csv_records import dealt_out
 from orderloom.sources.file_pieces import cut_into_pieces, in_one_piece, records_of_pieces
+from orderloom.sources.listing import ENTRIES, Listing, list_entries
 
 # The size of the splits in which a file is read. It affects only how the work is shared out.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
 _TASK_BYTES = 64 * 1024 * 1024
-_TASK_NAMES = 100_000
 # A piece below this size is parsed too quickly to hold the others up.
 _SLOW_PIECE_BYTES = 1024 * 1024
 
-_CSV_NAME = r"[^/]*\.[cC][sS][vV]"
-_LISTING = StructType(
-    [required("file_name", TEXT), required("size_bytes", LONG), required("modified_at", TIME)]
-)
-
-
-def is_order_file(name: Column, size: Column) -> Column:
-    """An import takes the non-empty ``.csv`` files, in any letter case, but no subfolders."""
-    return name.rlike(rf"\A{_CSV_NAME}\z") & (size > 0)
-
-
-def number_files(
-    files: DataFrame, by_arrival: bool = False, at_most: int | None = None
-) -> DataFrame:
-    """Add ``file_seq``, from 1: by name in code-point order, or by arrival and then name.
-
-    A caller who knows that there are ``at_most`` so many files can spare a second pass over them.
-    """
-    sequence = Sequences([], ["arrived_at", "file_name"] if by_arrival else ["file_name"])
-    if at_most is None or not fits_one_task(files.sparkSession, at_most):
-        sequence = sequence.balanced_for(files)
-    return materialize(sequence.annotate(files, file_seq=position()))
-
 
 @dataclass(frozen=True)
 class DropFolder:
@@ -87,39 +55,28 @@ class DropFolder:
         folder, name = posixpath.split(file.qualified)
         return cls(spark, f"{folder}/", only=name)
 
-    def entries(self) -> list[FileInfo]:
-        """The directory entries of the order files."""
-        files, root = FileSystem.from_uri(self._uri)
-        if self.only:
-            found = [files.get_file_info(posixpath.join(root, self.only))]
-        else:
-            listed = files.get_file_info(FileSelector(root, allow_not_found=True))
-            found = [entry for entry in listed if re.fullmatch(_CSV_NAME, entry.base_name)]
-        return [entry for entry in found if entry.is_file and entry.size > 0]
-
-    def files(self, entries: Iterable[FileInfo] | None = None) -> DataFrame:
-        """``file_name``, ``size_bytes`` and ``arrived_at`` of some entries, by default of all."""
-        rows = [
-            dict(zip(_LISTING.names, (entry.base_name, entry.size, entry.mtime_ns // 1000)))
-            for entry in (self.entries() if entries is None else entries)
-        ]
-        table = pa.Table.from_pylist(rows, to_arrow_schema(_LISTING))
-        files = self.spark.createDataFrame(table, _LISTING).coalesce(1 + len(rows) // _TASK_NAMES)
+    def listing(self, entries: DataFrame | None = None) -> Listing:
+        """The order files that the folder holds now, or those of some of its ``entries``."""
+        if entries is None:
+            ship_package(self.spark)
+            uri, only = self._uri, self.only
+            task = self.spark.range(1, numPartitions=1)
+            entries = task.mapInArrow(lambda _: list_entries(uri, only), ENTRIES)
         if self.arrival_log is None:
-            return files.withColumnRenamed("modified_at", "arrived_at")
-        logged = files.join(self.arrival_log.select("file_name", "arrived_at"), "file_name", "left")
+            return Listing.of(entries.withColumnRenamed("modified_at", "arrived_at"))
+        log = self.arrival_log.select("file_name", "arrived_at")
         arrived_at = F.coalesce("arrived_at", "modified_at").alias("arrived_at")
-        return logged.select("file_name", "size_bytes", arrived_at)
+        logged = entries.join(log, "file_name", "left")
+        return Listing.of(logged.select("file_name", "size_bytes", arrived_at))
 
-    def records(self, files: DataFrame) -> DataFrame:
-        """The CSV records of the given rows of ``files``, with their ``encoding``.
+    def records(self, listing: Listing | None = None) -> DataFrame:
+        """The CSV records of the listed files, by default of all, with their ``encoding``.
 
         Each record carries the columns of its file, so that nothing has to be joined by file.
         """
-        size = F.col("size_bytes")
-        count, largest, total = files.agg(F.count("*"), F.max(size), F.sum(size)).first()
-        largest, total, split = largest or 0, total or 0, self.whole_file_bytes
-        tasks = max(1, min(cores(self.spark), count + total // split), total // _TASK_BYTES)
+        listing, split = listing or self.listing(), self.whole_file_bytes
+        files, largest, total = listing.files, listing.largest_bytes, listing.total_bytes
+        tasks = max(1, min(cores(self.spark), listing.count + total // split), total // _TASK_BYTES)
         fits = largest <= split
         pieces = in_one_piece(files) if fits else cut_into_pieces(files, self._uri, split, tasks)
         records = records_of_pieces(pieces.repartition(tasks), self._uri)

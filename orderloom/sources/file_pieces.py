@@ -57,7 +57,8 @@ def cut_into_pieces(files: DataFrame, uri: str, split_bytes: int, tasks: int) ->
     split_bytes += -split_bytes % 4
     is_large = F.col("size_bytes") > split_bytes
     starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes)))
-    splits = files.where(is_large).select("file_name", "size_bytes", starts.alias("start"))
+    large = files.where(is_large).select("file_name", "size_bytes").distinct()
+    splits = large.withColumn("start", starts)
     scanned = splits.repartition(tasks).mapInArrow(
         partial(_scan_splits, uri, split_bytes),
         "file_name string, size_bytes long, start long, outcomes array<array<long>>",

@@ -30,9 +30,9 @@ class TableFolder:
         return posixpath.join(self.folder, f"{name}.parquet")
 
     @property
-    def store_paths(self) -> dict[str, str]:
-        """Where the extract of each store table lies."""
-        return {table: self.path(extract) for table, extract in STORE_EXTRACTS.items()}
+    def extracts(self) -> dict[str, DataFrame]:
+        """The extract of each store table, under the store's name for it."""
+        return {table: getattr(self, table) for table in STORE_EXTRACTS}
 
     @property
     def orders(self) -> DataFrame:

@@ -1,10 +1,17 @@
-"""The order store: current orders and lines, their version trail and the import audit."""
+"""The order store: current orders and lines, their version trail and the import audit.
+
+Senders know an order only by its external id. So lines and versions carry that id too, and all
+three tables are partitioned by its hash. An import or a lookup opens just the partitions of the
+orders that it names, and a report joins the tables partition by partition.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import posixpath
+from collections import Counter
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
-from functools import partial
+from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,27 +19,35 @@ from pyspark.sql.types import StructType
 
 from orderloom import schemas
 from orderloom.functions.money import line_value
-from orderloom.functions.times import week_of
+from orderloom.functions.times import time_slot
+from orderloom.operators.backlog import ORDER
 from orderloom.operators.frames import stack
-from orderloom.store.table_set import Snapshot, Table, TableSet
+from orderloom.operators.slots import Slots, slots_of
+from orderloom.store.layout import Table
+from orderloom.store.table_set import Snapshot, TableSet
 
 ORDER_TABLES = ("orders", "lines", "versions")
 REQUEST = ["request_id", "received_at"]
 
-# A key also holds the columns that lookups filter on, so that a filter reaches every scan.
+# Every commit must give it, though it is null in rows that were taken over without their order.
+_EXTERNAL_ID = schemas.required(ORDER, schemas.TEXT)
+_SMALL = 32
+
 STORE_TABLES = {
-    "orders": Table(schemas.ORDERS, key=["order_id", "order_external_id"], lookup="order_id"),
-    "lines": Table(schemas.LINES, key=["order_id", "order_line_id"], lookup="order_id"),
-    "versions": Table(schemas.TRACED_VERSIONS, lookup="order_id"),
-    "audits": Table(schemas.TRACED_AUDITS, lookup="file_name"),
-    # Requests that were applied, so that a second delivery of one is recognised at any age.
-    "requests": Table(
-        StructType([schemas.API_POSTS[name] for name in REQUEST]),
-        partition=partial(week_of, "received_at"),
+    "orders": Table(
+        schemas.ORDERS, ORDER, ["order_id"], sort_by="order_date", looked_up_by=["order_id", ORDER]
     ),
-    "surplus_lines": Table(schemas.SURPLUS_LINES),
+    "lines": Table(StructType([*schemas.LINES, _EXTERNAL_ID]), ORDER, ["order_line_id"]),
+    "versions": Table(StructType([*schemas.TRACED_VERSIONS, _EXTERNAL_ID]), ORDER),
+    "audits": Table(schemas.TRACED_AUDITS, "file_name", coarser=_SMALL),
+    "requests": Table(schemas.REQUESTS, "hour", coarser=_SMALL),
+    "surplus_lines": Table(schemas.SURPLUS_LINES, "order_id", coarser=_SMALL),
+    "back_outs": Table(schemas.BACK_OUTS, "file_name", coarser=_SMALL),
 }
 
+# A partition with this many times the usual number of files would hold up a whole report.
+_LOPSIDED = 8
+
 
 class CopyMismatch(RuntimeError):
     """A copied table does not hold exactly the rows of its source."""
@@ -43,23 +58,57 @@ def order_store(spark: SparkSession, location: str) -> TableSet:
     return TableSet(spark, location, STORE_TABLES)
 
 
-def order_tables(snapshot: Snapshot) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Orders, lines and versions, in the order that reports take them."""
-    return snapshot["orders"], snapshot["lines"], snapshot["versions"]
+def order_tables(
+    snapshot: Snapshot, slots: Slots | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Orders, lines and versions, in the order that reports take them; with ``slots``, only those.
+
+    Reports join whole tables bucket by bucket, with no shuffle. But nothing can split a bucket. So
+    if a huge order makes one dwarf the rest, lines and versions come without their external id,
+    and reports shuffle them as they do a plain extract.
+    """
+    orders, lines, versions = (snapshot.read(name, slots) for name in ORDER_TABLES)
+    if slots is None and (_is_lopsided(lines) or _is_lopsided(versions)):
+        return orders, lines.drop(ORDER), versions.drop(ORDER)
+    return orders, lines, versions
+
+
+def tables_near(
+    snapshot: Snapshot, external_ids: Iterable[str | None]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``order_tables`` for a lookup of a few ids, without so much as listing other partitions."""
+    asked = F.explode(F.lit(list(external_ids)).cast("array<string>")).alias(ORDER)
+    listed = snapshot.source.spark.range(1, numPartitions=1).select(asked)
+    return order_tables(snapshot, slots_of(listed, ORDER))
+
 
+def with_hour(requests: DataFrame) -> DataFrame:
+    """Add the ``hour`` by which requests are partitioned, so that recent ones lie together."""
+    return requests.withColumn("hour", time_slot("received_at", 3600))
 
-def copy_store(spark: SparkSession, tables: Mapping[str, DataFrame], location: str) -> Snapshot:
+
+def copy_store(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    location: str,
+    partitions: int = 0,
+    verify: bool = True,
+) -> Snapshot:
     """Write ``tables`` as a new store, and publish it only if it reads back equal to them.
 
-    Each table keeps exactly the columns and types that it was declared with.
+    Each table keeps the columns and types that it was declared with, and lines and versions gain
+    their order's external id. Without ``partitions``, their number suits the size of the tables.
     """
-    declared = {name: replace(STORE_TABLES[name], schema=t.schema) for name, t in tables.items()}
-    store = TableSet(spark, location, declared)
-    staged = store.stage(store.empty(), tables)
-    sides = [_fingerprint(name, side) for name in tables for side in (tables[name], staged[name])]
-    unmatched = stack(*sides).groupBy("table", "rows", "checksum").count().where("count = 1")
-    if differing := sorted({row.table for row in unmatched.collect()}):
-        raise CopyMismatch(f"The copy differs from its source in: {', '.join(differing)}")
+    named = dict(tables)
+    for name in tables.keys() & {"lines", "versions"}:
+        if ORDER not in tables[name].columns:
+            ids = tables["orders"].select("order_id", ORDER)
+            named[name] = tables[name].join(ids, "order_id", "left")
+    declared = {name: replace(STORE_TABLES[name], schema=t.schema) for name, t in named.items()}
+    store = TableSet(spark, location, STORE_TABLES | declared, partitions)
+    staged = store.stage(store.snapshot(0), named)
+    if verify:
+        _compare(tables, {name: staged[name].select(t.columns) for name, t in tables.items()})
     return store.publish(staged)
 
 
@@ -87,6 +136,19 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(*[summary(name, rows) for name, rows in tables.items()])
 
 
+def _is_lopsided(rows: DataFrame) -> bool:
+    """Files are written to a bounded size, so their number tells the size of a partition."""
+    files = Counter(map(posixpath.dirname, rows.inputFiles())).values()
+    return bool(files) and max(files) > _LOPSIDED * median(files)
+
+
+def _compare(*both: Mapping[str, DataFrame]) -> None:
+    sides = [_fingerprint(name, rows) for tables in both for name, rows in tables.items()]
+    unmatched = stack(*sides).groupBy("table", "rows", "checksum").count().where("count = 1")
+    if differing := sorted({row.table for row in unmatched.collect()}):
+        raise CopyMismatch(f"The copy differs from its source in: {', '.join(differing)}")
+
+
 def _fingerprint(name: str, rows: DataFrame) -> DataFrame:
     """A checksum of all cells that ignores row order, so that comparing needs no shuffle."""
     # The hash skips nulls, so which cells are null is hashed too.

@@ -1,49 +1,42 @@
-"""Parquet tables that change together or not at all.
+"""Partitioned Parquet tables that change together or not at all.
 
-A commit writes its rows to fresh folders with ordinary Spark writes, and then publishes the list of
-each table's folders. A writer that is overtaken starts again from the other's result. Nothing is
-overwritten or deleted, so a reader keeps its view however long it runs.
+A commit joins its changes to the partitions that they touch, writes those afresh, and publishes
+where each partition now lies. A writer that is overtaken starts again from the other's result.
+Nothing is overwritten or deleted, so a reader keeps its view however long it runs.
 """
 
 from __future__ import annotations
 
-import posixpath
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.locations import Location
-from orderloom.operators.frames import attach, conform, no_rows, stack
-from orderloom.schemas import TEXT, optional
+from orderloom.operators.frames import attach, scanned_bytes, stack
+from orderloom.operators.slots import SLOTS, Slots, slots_of, with_slots
 from orderloom.session import side_by_side
-from orderloom.store.commits import CommitConflict, Commits, Manifest
-
-MAX_ATTEMPTS = 20
-
-# Partition columns. The first sorts in the order of the commits, and is null in adopted folders.
-_COMMIT, _PART = "commit", "part"
+from orderloom.store.commits import Commits, Manifest, retrying
+from orderloom.store.layout import Folders, Layout, Table, partitions_for
 
 
 @dataclass(frozen=True)
-class Table:
-    """One table of a set.
-
-    Attributes:
-        key: committed rows replace all earlier rows with their key. Without one, they are added.
-        lookup: each file is sorted by this column, so that a lookup by it skips most of the file.
-        partition: gives an expression with few values, such as a week or a hash bucket, by which
-            the files are partitioned. It must not change for a key.
+class Change:
+    """What a commit does to one table, all of it within ``slots``.
+
+    The rows that agree with a row of one of ``removed``, in all of its columns, go. ``added`` come.
     """
 
-    schema: StructType
-    key: Sequence[str] = ()
-    lookup: str | None = None
-    partition: Callable[[], Column] | None = None
+    slots: Slots
+    added: DataFrame | None = None
+    removed: Sequence[DataFrame] = ()
+
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        for keys in self.removed:
+            rows = attach(rows, keys, keys.columns, "left_anti")
+        return rows if self.added is None else stack(rows, self.added)
 
 
 @dataclass(frozen=True)
@@ -54,100 +47,61 @@ class Snapshot:
     manifest: Manifest
 
     def __getitem__(self, name: str) -> DataFrame:
-        """The first folder's rows that no later one changes, and the last of each change."""
-        key, folders = list(self.source.tables[name].key), self._folders(name)
-        if not key or len(folders) < 2:
-            return self.source.scan(name, folders).drop(_COMMIT, _PART)
-        first, later = self.source.scan(name, folders[:1]), self.source.scan(name, folders[1:])
-        changes = _newest(later, key) if len(folders) > 2 else later
-        return stack(changes, first.join(later, key, "left_anti")).drop(_COMMIT, _PART)
-
-    def partitions_of(self, name: str, rows: DataFrame) -> DataFrame:
-        """All that was ever written to those partitions of a table into which ``rows`` fall."""
-        return self._pruned(name, rows).drop(_COMMIT, _PART)
+        return self.layout(name).scan_buckets(self.folders(name))
+
+    def read(self, name: str, slots: Slots | None) -> DataFrame:
+        """The partitions that hold ``slots``, or all. No other is opened, or even listed."""
+        return self[name] if slots is None else self.layout(name).scan(self.split(name, slots)[0])
 
     def matching(self, name: str, wanted: DataFrame) -> DataFrame:
-        """The rows of a table that agree with a row of ``wanted`` in all of its columns.
+        """The rows that agree with a row of ``wanted`` in all of its columns."""
+        spread_by = self.source.tables[name].spread_by
+        near = self.read(name, slots_of(wanted, spread_by) if self.folders(name) else None)
+        return attach(near, wanted, wanted.columns, "left_semi")
 
-        Only their partitions are read, and rows are narrowed down before changes are resolved. The
-        columns must be ones that no commit changes for a key.
-        """
-        key = self.source.tables[name].key
-        found = attach(self._pruned(name, wanted), wanted, wanted.columns, "left_semi")
-        has_changes = key and len(self._folders(name)) > 1
-        return (_newest(found, key) if has_changes else found).drop(_COMMIT, _PART)
-
-    def covering(self, name: str, wanted: DataFrame) -> DataFrame:
-        """At least the ``matching`` rows, for a caller that joins them to ``wanted`` anyway."""
-        return self.matching(name, wanted) if len(self._folders(name)) > 1 else self[name]
-
-    def unknown(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose ``key`` the table does not hold."""
-        return attach(rows, self.matching(name, rows.select(*key).distinct()), key, "left_anti")
-
-    def added_since(self, earlier: Snapshot, name: str) -> DataFrame | None:
-        """The rows that were written to a table after ``earlier``; None if it was rewritten."""
-        before, folders = earlier._folders(name), self._folders(name)
-        if folders[: len(before)] != before:
-            return None
-        return self.source.scan(name, folders[len(before) :]).drop(_COMMIT, _PART)
-
-    def _folders(self, name: str) -> list[str]:
-        return self.manifest.folders.get(name, [])
-
-    def _pruned(self, name: str, rows: DataFrame) -> DataFrame:
-        partition, folders = self.source.tables[name].partition, self._folders(name)
-        written = self.source.scan(name, folders)
-        if partition is None or not folders:
-            return written
-        parts = rows.select(partition().cast("string")).distinct().collect()
-        return written.where(F.col(_PART).isin([part for (part,) in parts]))
+    def folders(self, name: str) -> Folders:
+        return self.manifest.folders.get(name, {})
+
+    def split(self, name: str, slots: Slots) -> tuple[Folders, Folders]:
+        """Where the partitions that hold ``slots`` lie, and where the others do."""
+        count, inside, outside = self.layout(name).partitions, {}, {}
+        touched = {slot % count for slot in slots}
+        for folder, parts in self.folders(name).items():
+            for part in parts:
+                (inside if part in touched else outside).setdefault(folder, []).append(part)
+        return inside, outside
+
+    def layout(self, name: str) -> Layout:
+        table, root = self.source.tables[name], self.source.location / "data" / name
+        return Layout(table, root, max(1, self.manifest.partitions // table.coarser))
 
 
 class TableSet:
-    """The named tables at one location. They start out empty."""
+    """The named tables at one location. They start out empty.
 
-    def __init__(self, spark: SparkSession, location: str, tables: Mapping[str, Table]):
-        self.spark = spark
-        self.location = Location(spark, location)
-        self.tables = tables
-        self._commits = Commits(self.location)
+    The first commit fixes their ``partitions``, a power of two, by default to suit its own size.
+    """
 
-    def snapshot(self) -> Snapshot:
-        """The tables as they are now."""
-        return Snapshot(self, self._commits.latest())
+    def __init__(
+        self, spark: SparkSession, location: str, tables: Mapping[str, Table], partitions: int = 0
+    ):
+        self.spark, self.location, self.tables = spark, Location(spark, location), tables
+        self._partitions, self._commits = partitions, Commits(self.location)
 
-    def empty(self) -> Snapshot:
-        """The start. Work that is staged on it can be published only as the first commit."""
-        return Snapshot(self, Manifest())
+    def snapshot(self, number: int | None = None) -> Snapshot:
+        """The tables as they are now, or as they were after so many commits."""
+        return Snapshot(self, self._commits.latest() if number is None else self._commits[number])
 
     def commit(self, rows: Mapping[str, DataFrame]) -> Snapshot:
         """Write and publish rows that do not depend on what the tables hold."""
         return self.transact(lambda base: self.stage(base, rows))
 
-    def adopt(self, paths: Mapping[str, str]) -> Snapshot:
-        """Start from existing Parquet tables. They are read in place and never written to."""
-        sources = {name: Location(self.spark, path) for name, path in paths.items()}
-        if missing := [source.path for source in sources.values() if not source.exists()]:
-            raise FileNotFoundError(", ".join(missing))
-        if partitioned := [name for name in paths if self.tables[name].partition]:
-            raise ValueError(f"Partitioned tables cannot be adopted: {', '.join(partitioned)}")
-        folders = {name: [source.qualified] for name, source in sources.items()}
-        return self.publish(Snapshot(self, Manifest().followed_by(folders, {})))
-
-    def compact(self) -> Snapshot:
-        """Rewrite each table as one folder, so that reading it needs no join.
-
-        The files then hold separate ranges of the lookup column, and a lookup opens just one.
-        """
-
-        def rewritten(name: str, base: Snapshot) -> DataFrame:
-            lookup = self.tables[name].lookup
-            return base[name].repartitionByRange(lookup) if lookup else base[name].hint("rebalance")
+    def resize(self, partitions: int = 0) -> Snapshot:
+        """Deal all rows out again, over so many partitions or as many as now suit their size."""
 
         def rewrite(base: Snapshot) -> Snapshot:
-            rows = {name: rewritten(name, base) for name in base.manifest.folders}
-            return self.stage(base, rows, replacing=rows)
+            blank = Snapshot(self, replace(base.manifest, partitions=partitions, folders={}))
+            return self.stage(blank, {name: base[name] for name in base.manifest.folders})
 
         return self.transact(rewrite)
 
@@ -156,66 +110,50 @@ class TableSet:
 
         ``work`` returns None if it finds nothing to do.
         """
-        for _ in range(MAX_ATTEMPTS):
+
+        def attempt() -> Snapshot:
             base = self.snapshot()
-            if (staged := work(base)) is None:
-                return base
-            try:
-                return self.publish(staged)
-            except CommitConflict:
-                continue
-        raise CommitConflict(f"Gave up on {self.location.path} after {MAX_ATTEMPTS} conflicts.")
+            return base if (staged := work(base)) is None else self.publish(staged)
+
+        return retrying(attempt)
 
     def stage(
         self,
         base: Snapshot,
-        rows: Mapping[str, DataFrame],
+        changes: Mapping[str, Change | DataFrame],
         progress: Mapping[str, int] | None = None,
-        replacing: Collection[str] = (),
     ) -> Snapshot:
-        """Write ``rows`` on top of ``base``. The result can be read, but no one else sees it.
-
-        The tables named in ``replacing`` keep none of their earlier rows.
-        """
-        earlier = base.manifest
-        writes = [partial(self._write, name, rows[name], earlier.number + 1) for name in rows]
-        kept = {name: old for name, old in earlier.folders.items() if name not in replacing}
-        written = zip(rows, side_by_side(self.spark, writes))
-        folders = {name: [*kept.get(name, []), folder] for name, folder in written}
-        return Snapshot(self, earlier.followed_by(folders, progress or {}))
+        """Write changes, or rows to upsert, on top of ``base``. No one else sees the result."""
+        if not base.manifest.partitions:
+            added = [c.added if isinstance(c, Change) else c for c in changes.values()]
+            size = max((scanned_bytes(rows) for rows in added if rows is not None), default=0)
+            count = self._partitions or partitions_for(size)
+            base = Snapshot(self, replace(base.manifest, partitions=count))
+        if base.manifest.partitions < 0 or SLOTS % base.manifest.partitions:
+            raise ValueError(f"The number of partitions must be a power of two up to {SLOTS}.")
+        writes = [partial(_rewrite, base, *change) for change in changes.items()]
+        folders = dict(zip(changes, side_by_side(self.spark, writes)))
+        return Snapshot(self, base.manifest.followed_by(folders, progress or {}))
 
     def publish(self, staged: Snapshot) -> Snapshot:
         """Make staged work the next commit, or raise ``CommitConflict``."""
         self._commits.publish(staged.manifest)
         return staged
 
-    def scan(self, name: str, folders: Sequence[str]) -> DataFrame:
-        """All rows in some folders of a table, superseded ones included."""
-        partitions = [optional(_COMMIT, TEXT), optional(_PART, TEXT)]
-        schema = StructType([*self.tables[name].schema, *partitions])
-        # Own folders are relative, so that the location can be moved. Adopted ones are not.
-        own = [(self.location / folder).path for folder in folders if folder.startswith("data/")]
-        adopted, root = folders[: len(folders) - len(own)], (self.location / "data" / name).path
-        scans = [
-            self.spark.read.schema(schema).options(**options).parquet(*paths)
-            for paths, options in ((adopted, {}), (own, {"basePath": root}))
-            if paths
-        ]
-        return stack(*scans) if scans else no_rows(self.spark, schema)
-
-    def _write(self, name: str, rows: DataFrame, number: int) -> str:
-        folder = posixpath.join("data", name, f"{_COMMIT}={number:012d}-{uuid.uuid4().hex}")
-        table, parts = self.tables[name], []
-        rows = conform(rows, table.schema)
-        if table.partition:
-            parts = [_PART]
-            rows = rows.withColumn(_PART, table.partition()).hint("rebalance", _PART)
-        rows = rows.sortWithinPartitions(*parts, table.lookup) if table.lookup else rows
-        rows.write.parquet((self.location / folder).path, partitionBy=parts)
-        return folder
-
-
-def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of each key from the last commit that wrote it."""
-    recency = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(_COMMIT)))
-    return rows.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
+
+def _rewrite(base: Snapshot, name: str, change: Change | DataFrame) -> Folders:
+    """Write the touched partitions of one table, and say where all of its partitions then lie."""
+    layout, table = base.layout(name), base.source.tables[name]
+    if isinstance(change, DataFrame) and base.folders(name):
+        rows, slots = with_slots(change, table.spread_by)
+        change = Change(slots, rows, [rows.select(*table.key)] if table.key else [])
+    elif isinstance(change, DataFrame):
+        change = Change(frozenset(range(layout.partitions)), change)
+    if not change.slots:
+        return base.folders(name)
+    touched, others = base.split(name, change.slots)
+    folder = f"{base.manifest.number + 1:012d}-{uuid.uuid4().hex}"
+    written = layout.write(change.applied_to(layout.scan(touched)), folder)
+    if set(written) & set().union(*others.values()):
+        raise ValueError(f"Rows for {name} lie outside the slots that were given for them.")
+    return {**others, folder: written} if written else others

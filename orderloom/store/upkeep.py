@@ -1,22 +1,19 @@
-"""Keeping a store sound and small: setting surplus lines aside, and archiving settled orders."""
+"""Keeping a store sound: setting surplus lines aside."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
-from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import line_value
-from orderloom.functions.times import moment
 from orderloom.operators.backlog import ORDER
 from orderloom.operators.changes import LINE_VALUES
-from orderloom.operators.frames import stack
+from orderloom.operators.slots import with_slots
 from orderloom.scratch import materialize, workspace
-from orderloom.store.order_store import ORDER_TABLES, order_store, order_tables
-from orderloom.store.table_set import Snapshot, TableSet
+from orderloom.store.order_store import order_store
+from orderloom.store.table_set import Change, Snapshot
 
 _NUMBER = ["order_id", "line_no"]
 
@@ -30,25 +27,24 @@ def repair_repeated_lines(spark: SparkSession, store: str) -> DataFrame:
 
     Of lines that share a number, imports only ever match the one with the smallest id, while the
     others go on counting in the totals. Those move to the table ``surplus_lines``, in the same
-    commit that rewrites ``lines``. A store without such lines is left as it is.
+    commit that takes them from ``lines``. A store without such lines is left as it is.
     """
     tables, run_id = order_store(spark, store), str(uuid.uuid4())
 
     def repair(base: Snapshot) -> Snapshot | None:
         repeated = materialize(_repeated_numbers(base["lines"]))
-        if repeated.isEmpty():
-            return None
-        lines = base["lines"].join(repeated, _NUMBER, "left")
-        stays = F.col("kept").isNull() | (F.col("order_line_id") == F.col("kept.order_line_id"))
         notes = {
             "kept_line_id": F.col("kept.order_line_id"),
             "same_values": F.struct(*LINE_VALUES) == F.col("kept.values"),
             "run_id": F.lit(run_id),
         }
-        surplus = lines.where(~stays).withColumns(notes)
-        rows = {"lines": lines.where(stays), "surplus_lines": surplus}
-        staged = tables.stage(base, rows, replacing=["lines"])
-        if not _repeated_numbers(staged["lines"]).isEmpty():
+        holders = base["lines"].join(repeated, _NUMBER).withColumns(notes)
+        surplus, slots = with_slots(holders.where("order_line_id <> kept_line_id"), ORDER)
+        if not slots:
+            return None
+        removal = Change(slots, removed=[surplus.select("order_line_id")])
+        staged = tables.stage(base, {"lines": removal, "surplus_lines": surplus})
+        if not _repeated_numbers(staged.read("lines", slots)).isEmpty():
             raise UpkeepError("An order still repeats a line number.")
         return staged
 
@@ -67,80 +63,7 @@ def repair_repeated_lines(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
-def archive_settled_orders(
-    spark: SparkSession, store: str, archive: str, cutoff: datetime | date
-) -> dict[str, Snapshot]:
-    """Move orders whose last activity is before ``cutoff``, with their lines and versions.
-
-    ``archive`` is a store like any other. Rows are published there first, and leave the live store
-    in one commit once the counts add up. So a run that stops loses nothing, and the next run
-    replaces whatever it had copied. Returns both stores, as ``live`` and ``archive``.
-
-    An import does not consult the archive: an archived order that is sent again starts anew.
-    """
-    live, cold = order_store(spark, store), order_store(spark, archive)
-    if live.location.qualified == cold.location.qualified:
-        raise ValueError("The archive must not be the store itself.")
-
-    def move(base: Snapshot) -> Snapshot | None:
-        activity = with_last_activity(*order_tables(base))
-        settled = activity.where(F.col("last_activity") < moment(cutoff)).select("order_id")
-        settled = materialize(settled)
-        leaving = {name: base[name].join(settled, "order_id", "left_semi") for name in ORDER_TABLES}
-        leaving = {} if settled.isEmpty() else leaving
-        archived = _add_to_archive(cold, leaving, base["orders"])
-        if not leaving:
-            return None
-        staying = {name: base[name].join(settled, "order_id", "left_anti") for name in ORDER_TABLES}
-        staged = live.stage(base, staying, replacing=ORDER_TABLES)
-        arrived = {n: archived[n].join(settled, "order_id", "left_semi") for n in ORDER_TABLES}
-        _check_counts(base, staged, arrived)
-        return staged
-
-    with workspace(spark):
-        return {"live": live.transact(move), "archive": cold.snapshot()}
-
-
-def with_last_activity(orders: DataFrame, lines: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add ``last_activity``: the latest date or time on the order, its lines and its versions."""
-    touches = stack(
-        lines.select("order_id", F.greatest("create_date", "update_date").alias("touched")),
-        versions.select("order_id", F.col("version_date").alias("touched")),
-    )
-    latest = touches.groupBy("order_id").agg(F.max("touched").alias("touched"))
-    times = [F.col("order_date").cast("timestamp_ntz"), "created_date", "modified_date", "touched"]
-    joined = orders.join(latest, "order_id", "left")
-    return joined.withColumn("last_activity", F.greatest(*times)).drop("touched")
-
-
 def _repeated_numbers(lines: DataFrame) -> DataFrame:
     kept = F.min(F.struct("order_line_id", F.struct(*LINE_VALUES).alias("values")))
     numbers = lines.groupBy(*_NUMBER).agg(kept.alias("kept"), F.count("*").alias("holders"))
     return numbers.where(F.col("holders") > 1)
-
-
-def _add_to_archive(
-    archive: TableSet, leaving: Mapping[str, DataFrame], live_orders: DataFrame
-) -> Snapshot:
-    """Append the rows. Copies of orders that are still live come from a stopped run, and go."""
-
-    def add(base: Snapshot) -> Snapshot | None:
-        copies = materialize(base["orders"].join(live_orders, "order_id", "left_semi"))
-        if copies.isEmpty():
-            return archive.stage(base, leaving) if leaving else None
-        rows = {name: base[name].join(copies, "order_id", "left_anti") for name in ORDER_TABLES}
-        rows |= {name: stack(rows[name], added) for name, added in leaving.items()}
-        return archive.stage(base, rows, replacing=ORDER_TABLES)
-
-    return archive.transact(add)
-
-
-def _check_counts(before: Snapshot, after: Snapshot, moved: Mapping[str, DataFrame]) -> None:
-    bookings = [
-        side[name].select(F.lit(name).alias("table"), F.lit(sign).alias("rows"))
-        for name in ORDER_TABLES
-        for side, sign in ((before, -1), (after, 1), (moved, 1))
-    ]
-    balances = stack(*bookings).groupBy("table").agg(F.sum("rows").alias("rows")).collect()
-    if uneven := sorted(table for table, rows in balances if rows):
-        raise UpkeepError(f"Rows would be lost or doubled in: {', '.join(uneven)}")

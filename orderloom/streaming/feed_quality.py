@@ -11,7 +11,8 @@ from orderloom.functions.times import day_of
 from orderloom.operators.backlog import Backlog
 from orderloom.operators.frames import stack
 from orderloom.schemas import DATE, LONG, TEXT, required
-from orderloom.store.table_set import Snapshot, Table, TableSet
+from orderloom.store.layout import Table
+from orderloom.store.table_set import Snapshot, TableSet
 from orderloom.streaming.sink import AVAILABLE_NOW, Trigger, maintain
 
 _KEY = ["sent_day", "status"]
@@ -29,11 +30,12 @@ class FeedQuality:
     """A late batch corrects the day on which it was sent. Its rows must arrive together."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.tables = TableSet(spark, location, {"counts": Table(_COUNTS)})
+        counts = Table(_COUNTS, "sent_day", _KEY)
+        self.tables = TableSet(spark, location, {"counts": counts}, partitions=1)
 
     def start(self, rows: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Follow a stream of payload rows."""
-        return maintain(rows, self.tables, _update, trigger, replacing=["counts"])
+        return maintain(rows, self.tables, _update, trigger)
 
     def read(self) -> DataFrame:
         """Rows and batches for each day and status, with the status's share of the day."""

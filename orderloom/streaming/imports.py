@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.ingest.feeds import import_posts
 from orderloom.ingest.files import apply_files
 from orderloom.ingest.options import DEFAULT_OPTIONS, ImportOptions
 from orderloom.ingest.run import ImportRun
-from orderloom.sources.drop_folder import DropFolder, number_files
+from orderloom.sources.drop_folder import DropFolder
+from orderloom.sources.folder_stream import stream_entries
 from orderloom.streaming.sink import AVAILABLE_NOW, Trigger, for_each_batch
 
 FOLDER_STREAM, POST_STREAM = "folder-stream", "post-stream"
@@ -27,31 +27,20 @@ def watch_folder(
 ) -> StreamingQuery:
     """Import each order file once, in the order of arrival and then of name.
 
-    Every trigger lists the folder once and reads only the files that are new. They must appear
-    complete, for instance by a rename. The whole stream is one import run, so a file that already
-    has its audit row is never applied again, even if the checkpoint is lost. Each folder that feeds
-    a store needs its own ``run_id``.
+    Files must appear complete, for instance by a rename. Hidden names count, and so do files that
+    land with an old time. While the folder does not change, no micro-batch runs.
 
-    The query's source is only a tick for each trigger, because Spark's file source would overlook
-    names that start with ``_`` or ``.``. So to catch up and stop, use the default trigger:
-    ``processAllAvailable`` would wait for ever.
+    The whole stream is one import run, so a file that already has its audit row is never applied
+    again, even if the checkpoint is lost. Each folder that feeds a store needs its own ``run_id``.
     """
     drop_folder = DropFolder(spark, folder, arrival_log=arrival_log)
-    settled: set[str] = set()
 
-    def import_new_files(_tick: DataFrame, _batch_id: int) -> None:
-        nonlocal settled
-        entries = drop_folder.entries()
-        if landed := [entry for entry in entries if entry.base_name not in settled]:
-            run = ImportRun(spark, store, options, run_id)
-            pending = run.pending_files(drop_folder.files(landed))
-            files = number_files(pending, by_arrival=True, at_most=len(landed))
-            continued = F.col("file_seq") + run.last_file_seq
-            apply_files(run, drop_folder, files.withColumn("file_seq", continued))
-        settled = {entry.base_name for entry in entries}
+    def import_new_files(entries: DataFrame, _batch_id: int) -> None:
+        run, landed = ImportRun(spark, store, options, run_id), drop_folder.listing(entries)
+        pending = run.pending_files(landed) if run.reached else landed
+        apply_files(run, drop_folder, pending.numbered("arrived_at", after=run.reached or 0))
 
-    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-    return for_each_batch(ticks, store, run_id, import_new_files, trigger)
+    return for_each_batch(stream_entries(spark, folder), store, run_id, import_new_files, trigger)
 
 
 def watch_posts(

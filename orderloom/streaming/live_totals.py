@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,11 +9,11 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators.backlog import LINE, ORDER, Backlog
 from orderloom.operators.frames import stack
-from orderloom.operators.skew import hash_bucket
 from orderloom.reports.restatements import line_state, net_bookings
 from orderloom.schemas import INT, LONG, TEXT, required
 from orderloom.scratch import materialize
-from orderloom.store.table_set import Snapshot, Table, TableSet
+from orderloom.store.layout import Table
+from orderloom.store.table_set import Snapshot, TableSet
 from orderloom.streaming.sink import AVAILABLE_NOW, STATE_BUCKETS, Trigger, maintain
 
 _STATE = StructType(
@@ -36,15 +34,14 @@ class LiveTotals:
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = STATE_BUCKETS):
         tables = {
-            "lines": Table(_LINES, LINE, partition=partial(hash_bucket, ORDER, buckets)),
-            "totals": Table(_TOTALS, ["customer_code"]),
+            "lines": Table(_LINES, ORDER, LINE),
+            "totals": Table(_TOTALS, "customer_code", ["customer_code"], coarser=32),
         }
-        self.tables = TableSet(spark, location, tables)
-        self.buckets = buckets
+        self.tables = TableSet(spark, location, tables, buckets)
 
     def start(self, rows: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Follow a stream of payload rows."""
-        return maintain(rows, self.tables, _update, trigger, buckets=self.buckets)
+        return maintain(rows, self.tables, _update, trigger)
 
     def read(self) -> DataFrame:
         """``line_count`` and ``total`` of each customer that holds a line."""

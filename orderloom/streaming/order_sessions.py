@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,10 +13,10 @@ from orderloom.functions.text import has_text
 from orderloom.functions.times import seconds_between, time_slot
 from orderloom.operators.backlog import ORDER
 from orderloom.operators.frames import stack
-from orderloom.operators.skew import hash_bucket
 from orderloom.schemas import LONG, TEXT, TIME, required
 from orderloom.scratch import materialize
-from orderloom.store.table_set import Snapshot, Table, TableSet
+from orderloom.store.layout import Table
+from orderloom.store.table_set import Snapshot, TableSet
 from orderloom.streaming.sink import AVAILABLE_NOW, STATE_BUCKETS, Trigger, maintain
 
 _SESSIONS = StructType(
@@ -45,14 +44,13 @@ class OrderSessions:
         gap: timedelta = timedelta(hours=48),
         buckets: int = STATE_BUCKETS,
     ):
-        sessions = Table(_SESSIONS, [ORDER], partition=partial(hash_bucket, ORDER, buckets))
-        self.tables = TableSet(spark, location, {"sessions": sessions})
+        sessions = Table(_SESSIONS, ORDER, [ORDER])
+        self.tables = TableSet(spark, location, {"sessions": sessions}, buckets)
         self.gap_seconds = int(gap.total_seconds())
-        self.buckets = buckets
 
     def start(self, rows: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Follow a stream of payload rows, which may arrive in any order."""
-        return maintain(rows, self.tables, self._update, trigger, buckets=self.buckets)
+        return maintain(rows, self.tables, self._update, trigger)
 
     def read(self) -> DataFrame:
         """All sessions, open ones included."""

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderloom.functions.times import MICROS_PER_SECOND, micros_between, time_slot, week_of
-from orderloom.operators.frames import attach, stack
+from orderloom.functions.times import MICROS_PER_SECOND, micros_between, time_slot
+from orderloom.operators.frames import stack
 from orderloom.operators.sequences import in_sequence, previous_row
 from orderloom.schemas import LONG, TEXT, TIME, required
 from orderloom.scratch import materialize
-from orderloom.store.table_set import Snapshot, Table, TableSet
+from orderloom.store.layout import Table
+from orderloom.store.table_set import Snapshot, TableSet
 from orderloom.streaming.sink import AVAILABLE_NOW, Trigger, maintain
 
 _REQUEST = [required("request_id", LONG), required("received_at", TIME)]
-_REQUESTS = StructType([*_REQUEST, required("digest", TEXT)])
+_REQUESTS = StructType([*_REQUEST, required("digest", TEXT), required("slot", LONG)])
 _RETRIES = StructType(
     [*_REQUEST, required("previous_request_id", LONG), required("gap_micros", LONG)]
 )
@@ -35,8 +35,8 @@ class PostRetries:
         self, spark: SparkSession, location: str, within: timedelta = timedelta(minutes=10)
     ):
         tables = {
-            "requests": Table(_REQUESTS, partition=partial(week_of, "received_at")),
-            "retries": Table(_RETRIES, ["request_id"]),
+            "requests": Table(_REQUESTS, "slot"),
+            "retries": Table(_RETRIES, "request_id", ["request_id"], coarser=8),
         }
         self.tables = TableSet(spark, location, tables)
         self.seconds = int(within.total_seconds())
@@ -59,16 +59,11 @@ class PostRetries:
             batch.where(F.col("body").isNotNull())
             .select("request_id", "received_at", F.sha2("body", 256).alias("digest"))
             .distinct()
+            .withColumn("slot", time_slot("received_at", self.seconds))
         )
-        new = materialize(base.unknown("requests", arrived, ["request_id", "received_at"]))
-
-        slot = time_slot("received_at", self.seconds)
-        around = new.select("digest", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-        time, reach = F.col("received_at"), F.make_dt_interval(secs=F.lit(self.seconds))
-        days = F.sequence((time - reach).cast("date"), (time + reach).cast("date"))
-        in_reach = base.partitions_of("requests", new.select(F.explode(days).alias("received_at")))
-        known = in_reach.withColumn("slot", slot)
-        nearby = attach(known, around.distinct(), ["digest", "slot"], "left_semi")
+        around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
+        nearby = materialize(base.matching("requests", arrived.select("digest", around).distinct()))
+        new = materialize(arrived.join(nearby, ["request_id", "received_at"], "left_anti"))
         requests = in_sequence(
             stack(new.withColumn("is_new", F.lit(True)), nearby),
             keys=["digest"],

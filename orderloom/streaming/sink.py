@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +17,6 @@ AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 # Unless a job is given another number, state that is keyed by order lies in this many hash buckets.
 STATE_BUCKETS = 32
-_BUCKETS = "buckets"
 
 
 class CheckpointMismatch(RuntimeError):
@@ -50,15 +49,12 @@ def maintain(
     tables: TableSet,
     update: Callable[[DataFrame, Snapshot], Mapping[str, DataFrame]],
     trigger: Trigger,
-    replacing: Collection[str] = (),
-    buckets: int = STATE_BUCKETS,
 ) -> StreamingQuery:
     """Commit the rows that ``update`` derives from each micro-batch and the tables so far.
 
     The commit records the query's id and the micro-batch's number, so one that Spark delivers again
     is skipped. If the checkpoint was lost, or it or the tables were restored to an earlier state,
-    the query fails with ``CheckpointMismatch`` before it writes anything. It also fails if the
-    state was written in another number of ``buckets``, as lookups would then miss it.
+    the query fails with ``CheckpointMismatch`` before it writes anything.
     """
     name = "stream"
 
@@ -72,12 +68,9 @@ def maintain(
                     f"The tables at {tables.location.path} do not match their checkpoint. "
                     "Restore both together, or replay the input into a new location."
                 )
-            if base.manifest.progress and (used := applied.get(_BUCKETS, STATE_BUCKETS)) != buckets:
-                raise ValueError(f"{tables.location.path} has {used} buckets, not {buckets}.")
             if applied[query_id] == batch_id:
                 return None
-            progress = {query_id: batch_id, _BUCKETS: buckets}
-            return tables.stage(base, update(batch, base), progress, replacing)
+            return tables.stage(base, update(batch, base), {query_id: batch_id})
 
         tables.transact(stage)
 

@@ -7,6 +7,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -137,6 +138,17 @@ def planned(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def count_jobs(spark, action, *arguments) -> int:
+    """How many Spark jobs an action runs, side by side or not."""
+    context, group = spark.sparkContext, str(uuid4())
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action(*arguments)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in values}

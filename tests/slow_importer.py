@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter, defaultdict
+from contextlib import suppress
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import UTC, date, datetime
+from functools import cache
 
 from orderloom.schemas import PAYLOAD
 from tests.helpers import read_table
@@ -21,6 +23,8 @@ CSV_DATES = JSON_DATES | {
     r"\d\d?/\d\d?/\d{4}": "%m/%d/%Y",
     r"\d{4}/\d\d?/\d\d?": "%Y/%m/%d",
 }
+FREE_DAYS = ["%m %d", "%d %b", "%d %B", "%b %d", "%B %d"]
+FREE_TIMES = ["%H:%M", "%H:%M:%S", "%I:%M%p", "%I:%M:%S%p"]
 
 
 @dataclass
@@ -54,6 +58,30 @@ def as_date(text: str, forms: dict[str, str]) -> date | None:
     return None
 
 
+@cache
+def free_form_date(text: str) -> date | None:
+    """Cut off the weekday and the time, and leave the rest to the standard library's formats."""
+
+    def parsed(part: str, forms: list[str]) -> tuple[datetime, str] | None:
+        for form in forms:
+            with suppress(ValueError):
+                return datetime.strptime(part, form), form
+        return None
+
+    plain = " ".join(text.upper().split()).replace("GMT", "Z")
+    weekday, day, time = re.fullmatch(r"(?:([A-Z]+), )?(.*?)(?:[ T](\d\d?:.*))?", plain).groups()
+    day, time = re.sub("[-/.]|, ", " ", day), re.sub(r" |\.\d+", "", time or "0:00")
+    days = [f"{start} {year}" for start in FREE_DAYS for year in ("%y", "%Y")]
+    times = [f"{clock}{zone}" for clock in FREE_TIMES for zone in ("", "%z")]
+    if not (day := parsed(day, ["%Y %m %d", *days])) or not (time := parsed(time, times)):
+        return None
+    year = day[0].year - 100 * ("%y" in day[1] and day[0].year >= 2050)
+    written = datetime.combine(day[0].replace(year=year), time[0].timetz())
+    if weekday and weekday not in f"{written:%a %A}".upper().split():
+        return None
+    return (written.astimezone(UTC) if written.tzinfo else written).date()
+
+
 def csv_records(text: str) -> list[list[str]]:
     def unquote(field: str) -> str:
         field = field.strip(" ")
@@ -209,13 +237,14 @@ class SlowStore:
             self.versions[version["order_id"]].append(version)
         self.audits, self.writes = [], []
 
-    def apply(self, batches: list[Batch]) -> SlowStore:
+    def apply(self, batches: list[Batch], replace: bool = False) -> SlowStore:
         for batch in batches:
             if batch.channel == "json" and batch.oversize_rows:
                 continue
             written = Counter(row["order_external_id"] for row in batch.valid if self._put(row))
-            for external_id, count in written.items():
-                self._add_version(self.orders[external_id], batch, count)
+            deleted = self._delete_omitted_lines(batch) if replace else Counter()
+            for name in written + deleted:
+                self._add_version(self.orders[name], batch, written[name], deleted[name])
             self.audits.append(
                 {
                     "file_name": batch.source,
@@ -227,19 +256,24 @@ class SlowStore:
             )
         return self
 
+    def summary(self, name: str) -> dict:
+        order = self.orders[name]
+        lines, versions = self.lines[order["order_id"]], self.versions[order["order_id"]]
+        return order | {
+            "line_count": len(lines),
+            "total": sum(line["quantity"] * line["unit_price_cents"] for line in lines),
+            "version_rows": len(versions),
+            "version_number": max((v["version_number"] for v in versions), default=None),
+        }
+
     def summaries(self) -> list[dict]:
-        def summary(lines: list[dict], versions: list[dict]) -> dict:
-            return {
-                "line_count": len(lines),
-                "total": sum(line["quantity"] * line["unit_price_cents"] for line in lines),
-                "version_rows": len(versions),
-                "version_number": max((v["version_number"] for v in versions), default=None),
-            }
+        return [self.summary(name) for name in self.orders]
 
-        return [
-            order | summary(self.lines[order["order_id"]], self.versions[order["order_id"]])
-            for order in self.orders.values()
-        ]
+    def last_activity(self, name: str) -> datetime:
+        order = self.orders[name]
+        rows = [order, *self.lines[order["order_id"]], *self.versions[order["order_id"]]]
+        times = [value for row in rows for value in row.values() if type(value) is datetime]
+        return max(datetime.fromordinal(order["order_date"].toordinal()), *times)
 
     def current_lines(self) -> list[dict]:
         return [o | line for o in self.summaries() for line in self.lines[o["order_id"]]]
@@ -269,7 +303,15 @@ class SlowStore:
         order |= {"order_date": row["order_date"], "modified_date": self.clock}
         return True
 
-    def _add_version(self, order: dict, batch: Batch, lines_written: int) -> None:
+    def _delete_omitted_lines(self, batch: Batch) -> Counter:
+        carried, deleted = {(r["order_external_id"], r["line_no"]) for r in batch.rows}, Counter()
+        for name in {row["order_external_id"] for row in batch.valid}:
+            lines = self.lines[self.orders[name]["order_id"]]
+            kept = [line for line in lines if (name, line["line_no"]) in carried]
+            deleted[name], lines[:] = len(lines) - len(kept), kept
+        return deleted
+
+    def _add_version(self, order: dict, batch: Batch, lines_written: int, deleted: int) -> None:
         trail = self.versions[order["order_id"]]
         version = {
             "order_version_id": None,
@@ -282,4 +324,11 @@ class SlowStore:
             "lines_written": lines_written,
         }
         trail.append(version)
-        self.writes.append(version)
+        name = order["order_external_id"]
+        outcomes = Counter(r["outcome"] for r in batch.valid if r["order_external_id"] == name)
+        counts = {
+            "lines_inserted": outcomes["new"],
+            "lines_overwritten": outcomes["changed"],
+            "lines_deleted": deleted,
+        }
+        self.writes.append(self.summary(name) | version | counts)

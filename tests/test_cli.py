@@ -44,6 +44,16 @@ def test_importing_and_reading_back(spark, drop, store, tmp_path):
     assert [len(found[name]) for name in ("orderLines", "versions")] == [1, 2]
 
 
+def test_replacing_and_backing_out(spark, drop, store, tmp_path):
+    (drop / "a.csv").write_text(csv_text(line(), line(line_no=2)))
+    (drop / "b.csv").write_text(csv_text(line()))
+    assert main(["import-folder", str(drop), store, "--replace-orders"]) == 0
+    latest, _ = exported(tmp_path, "audit", store)
+    undo = ["back-out", drop, latest["fileName"], store, "--since", latest["commitNo"] - 1]
+    [outcome] = exported(tmp_path, *undo, "--replace-orders")
+    assert (outcome["action"], outcome["versionNumber"], outcome["total"]) == ("corrected", 3, 1500)
+
+
 def test_failures_name_the_file(spark, drop, store, capsys):
     (drop / "long.csv").write_text(csv_text(line(sku="x" * 65)))
     assert main(["import-folder", str(drop), store, "--enforce-limits"]) == 1
@@ -68,7 +78,7 @@ def test_every_job_is_documented():
 
 def test_an_adopted_store_reports_like_its_tables(spark, sample_tables, store, tmp_path):
     assert main(["adopt", sample_tables, store]) == 0
-    assert main(["compact", store]) == 0
+    assert main(["resize", store, "--partitions", "4"]) == 0
     from_store = exported(tmp_path, "totals", store, "--start", "2024-03-01", "--end", "2026-01-01")
     job = ["run", "customer_totals", sample_tables, "--clock"]
     assert exported(tmp_path, *job, "2026-01-01") == from_store

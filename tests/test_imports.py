@@ -23,7 +23,7 @@ from orderloom.ingest.batches import file_batches, post_batches
 from orderloom.ingest.quarantine import quarantine
 from orderloom.ingest.run import ImportRun
 from orderloom.quality.integrity import store_violations
-from orderloom.sources.drop_folder import DropFolder, number_files
+from orderloom.sources.drop_folder import DropFolder
 from orderloom.store.table_set import TableSet
 from tests.helpers import HEADER, assert_rows, csv_text, dicts, line, posts, tuples
 
@@ -135,29 +135,29 @@ def test_a_writer_that_is_overtaken_merges_again(spark, drop, store):
         return staged
 
     run.stage = stage_and_be_overtaken
-    receipt = run.apply(file_batches(folder, number_files(folder.files()), run.options))
+    receipt = run.apply(file_batches(folder, folder.listing().numbered(), run.options))
     assert state(spark, store) == ([7, 3], [1, 2])
     assert receipt.snapshot["orders"].count() == 1
 
 
-@pytest.mark.parametrize(("compacts", "compared_again"), [(False, 1), (True, 3)])
-def test_a_retry_compares_only_contested_orders(spark, store, compacts, compared_again):
+@pytest.mark.parametrize("resizes", [False, True])
+def test_a_retry_sees_all_that_the_other_writer_did(spark, store, resizes):
     others = [line(order_external_id="STORED"), line(order_external_id="NEW")]
     import_posts(posts(spark, {1: [others[0] | {"qty": 1}]}), store)
     run, compared = ImportRun(spark, store), []
-    merge = run.merge
+    compare = run.compare
 
-    def merge_and_be_overtaken(base, batches):
-        compared.append(batches.rows.count())
+    def compare_and_be_overtaken(base, batches):
+        compared.append(base.manifest.partitions)
         if len(compared) == 1:
             import_posts(posts(spark, {2: [line(qty=9)]}), store)
-        if len(compared) == 1 and compacts:
-            run.store.compact()
-        return merge(base, batches)
+        if len(compared) == 1 and resizes:
+            run.store.resize(32)
+        return compare(base, batches)
 
-    run.merge = merge_and_be_overtaken
+    run.compare = compare_and_be_overtaken
     receipt = run.apply(post_batches(posts(spark, {3: [line(), *others]}), run.options))
-    assert compared == [3, compared_again]
+    assert compared == [8, 32 if resizes else 8]
     written = receipt.written_orders.select("order_external_id", "version_number", "total")
     assert_rows(written, [("PO-1", 2, 750), ("STORED", 2, 750), ("NEW", 1, 750)])
 
@@ -207,7 +207,7 @@ def test_quarantine_keeps_what_was_submitted_once(spark, drop, store):
     folder = DropFolder(spark, str(drop))
     for _ in range(2):
         requests = posts(spark, {7: '[{"sku":["~"]}]'})
-        held = quarantine(folder.records(folder.files()), requests, store)
+        held = quarantine(folder.records(), requests, store)
     expected = [("a.csv", "parse_error", "BOLT, six ,1"), ("7", "parse_error", '{"sku":["~"]}')]
     assert_rows(held.select("source", "reason", "submitted"), expected)
 
@@ -216,5 +216,5 @@ def test_quarantine_keeps_the_new_rejects_of_a_file_that_is_sent_again(spark, dr
     folder = DropFolder(spark, str(drop))
     for rejected in (line(qty=0), line(currency="USD"), line(qty=0)):
         (drop / "orders.csv").write_text(csv_text(rejected))
-        held = quarantine(folder.records(folder.files()), posts(spark, {}), store)
+        held = quarantine(folder.records(), posts(spark, {}), store)
     assert_rows(held.select("row_pos", "reason"), [(1, "bad_qty"), (1, "bad_currency")])

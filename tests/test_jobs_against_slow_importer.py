@@ -89,10 +89,19 @@ def test_csv_conversion(result, tables):
 
 
 @of_job("csv_free_form_dates")
-def test_free_form_reading_agrees_on_fixed_forms(result, tables):
-    fixed = result.where("reading = 'fixed_form'")
-    expected = [row for row in map(slow.typed, scanned(tables)) if row["order_date"]]
-    assert_rows(fixed.select("file_name", "row_pos", "order_date"), expected)
+def test_free_form_reading(result, tables):
+    def reading(text: str | None) -> dict:
+        day = slow.free_form_date(text or "")
+        kind = "fixed" if slow.as_date(text or "", slow.CSV_DATES) else "free_form"
+        kind = "missing" if text is None else kind if day else "unreadable"
+        return {"date_text": text, "order_date": day, "reading": kind}
+
+    expected = [
+        row | {"file_name": name} | reading(row["order_date"])
+        for name, _, text in slow.branch_texts(tables)
+        for row in slow.csv_fields(text)
+    ]
+    assert_rows(result, expected)
 
 
 @of_job("json_order_scan")

@@ -4,9 +4,8 @@ import re
 
 import pytest
 
-from orderloom import details_of_external_ids, details_of_order, look_up_orders, order_store
+from orderloom import details_of_external_ids, details_of_order, look_up_orders
 from orderloom.plans import backlog, quality, reads, rules, scans
-from orderloom.scratch import materialize
 from orderloom.sources.tables import TableFolder
 from tests.helpers import final_plan, planned, settings
 
@@ -27,7 +26,6 @@ def full_plan_text(spark):
         quality.version_import_lineage,
         quality.import_health_daily,
         scans.csv_parse_rejects,
-        scans.csv_free_form_dates,
         scans.json_order_scan,
     ],
 )
@@ -35,8 +33,9 @@ def test_no_nested_loops_and_no_python(spark, sample_tables, job):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", final_plan(job(spark, sample_tables)))
 
 
-def test_files_are_fetched_by_python_but_parsed_without_it_and_without_joins(spark, sample_tables):
-    above, _ = final_plan(scans.csv_order_scan(spark, sample_tables)).split("MapInArrow")
+@pytest.mark.parametrize("job", [scans.csv_order_scan, scans.csv_free_form_dates])
+def test_files_are_fetched_by_python_but_parsed_without_it_or_joins(spark, sample_tables, job):
+    above, _ = final_plan(job(spark, sample_tables)).split("MapInArrow")
     assert "regexp_extract_all" in above
     assert not re.search("Join|Cartesian|Python|Arrow", above)
 
@@ -96,24 +95,3 @@ def test_a_lookup_by_external_id_pushes_the_order_id_into_all_scans(spark, sampl
     order = data.orders.first()
     plan = planned(look_up(*data.order_tables, [order.order_external_id, "unknown"]))
     assert plan.count(f"EqualTo(order_id,{order.order_id})") == plan.count("FileScan") == 3
-
-
-def test_eight_commits_leave_one_anti_join_and_pushed_filters(spark, sample_tables, store):
-    data, tables = TableFolder(spark, sample_tables), order_store(spark, store)
-    tables.adopt(data.store_paths)
-    for number in range(1, 9):
-        latest = tables.commit({"lines": data.lines.where(f"line_no = {number}")})
-    plan = planned(latest["lines"].where("order_id = 'wanted'"))
-    assert plan.count("LeftAnti") == 1
-    assert plan.count("EqualTo(order_id,wanted)") == plan.count("FileScan") == 3
-    assert latest["lines"].count() == data.lines.count()
-
-
-def test_fetching_a_few_orders_shuffles_only_their_lines(spark, large_tables, store):
-    data, tables = TableFolder(spark, large_tables), order_store(spark, store)
-    tables.adopt(data.store_paths)
-    layered = tables.commit({"lines": data.lines})
-    wanted = materialize(data.orders.select("order_id").limit(100))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
-        plan = final_plan(layered.matching("lines", wanted))
-    assert "Exchange hashpartitioning" not in plan[plan.index("BroadcastHashJoin") :]

@@ -10,16 +10,18 @@ import pytest
 from orderloom import schemas
 from orderloom.sources import file_pieces
 from orderloom.sources.csv_records import bind_fields, records_of_texts
-from orderloom.sources.drop_folder import DropFolder, number_files
+from orderloom.sources.drop_folder import DropFolder
 from orderloom.sources.file_archive import FileArchive
+from orderloom.sources.folder_stream import FolderReader
 from orderloom.sources.json_posts import scan_posts
+from orderloom.sources.listing import Listing
 from tests import slow_importer as slow
 from tests.helpers import HEADER, NOON, assert_rows, frame, posts, tuples
 
 
 def scan(spark, folder, **options):
     drop_folder = DropFolder(spark, str(folder), **options)
-    return bind_fields(drop_folder.records(drop_folder.files())).drop("submitted")
+    return bind_fields(drop_folder.records()).drop("submitted")
 
 
 def test_only_non_empty_csv_files_in_the_folder_itself_are_listed(spark, drop):
@@ -28,7 +30,7 @@ def test_only_non_empty_csv_files_in_the_folder_itself_are_listed(spark, drop):
         (drop / name).parent.mkdir(exist_ok=True)
         (drop / name).write_text(HEADER)
     (drop / "empty.csv").touch()
-    files = number_files(DropFolder(spark, str(drop)).files())
+    files = DropFolder(spark, str(drop)).listing().numbered().files
     assert_rows(files.select("file_seq", "file_name"), enumerate(taken, 1))
 
 
@@ -37,11 +39,45 @@ def test_files_that_landed_earlier_are_not_opened(spark, drop):
         (drop / name).write_text(f"sku\n{name}")
         os.utime(drop / name, (0, second))
     folder = DropFolder(spark, str(drop))
-    later = folder.files().where("file_name <> 'b.csv'")
+    later = Listing.of(folder.listing().files.where("file_name <> 'b.csv'"))
     (drop / "b.csv").unlink()
     assert_rows(bind_fields(folder.records(later)).select("sku"), [("a.csv",), ("c.csv",)])
 
 
+def test_the_calling_process_does_not_list_the_folder(strained, drop, monkeypatch):
+    names = sorted(f"{number}.csv" for number in range(300))
+    for name in names:
+        (drop / name).write_text(name)
+    monkeypatch.delattr("orderloom.sources.listing.FileSystem")
+    listing = DropFolder(strained, str(drop)).listing().numbered(after=10)
+    assert_rows(listing.files.select("file_seq", "file_name"), enumerate(names, 11))
+    sizes = listing.largest_bytes, listing.total_bytes
+    assert (listing.count, listing.numbers, sizes) == (300, range(11, 311), (7, 1990))
+
+
+def test_the_folder_source_delivers_what_is_new_and_little_else(drop):
+    reader = FolderReader(drop.as_uri())
+    offsets = [reader.initialOffset()]
+
+    def after_landing(*names: str) -> set[str]:
+        for name in names:
+            (drop / name).write_text(HEADER)
+            os.utime(drop / name, (0, 0))
+        offsets.append(reader.latestOffset())
+        [partition] = reader.partitions(*offsets[-2:])
+        return {name for rows in reader.read(partition) for name in rows["file_name"].to_pylist()}
+
+    first, more = [f"a{n}.csv" for n in range(5000)], [f"b{n}.csv" for n in range(60)]
+    assert after_landing(*first) == set(first)
+    assert after_landing("notes.txt") == set() and offsets[-1] == offsets[-2]
+    assert after_landing(".hidden.csv", "_late.CSV") == {".hidden.csv", "_late.CSV"}
+    assert set(more) <= (delivered := after_landing(*more)) and len(delivered) < 200
+    for name in first:
+        (drop / name).rename(drop / f"{name}.done")
+    assert "c.csv" in after_landing("c.csv")
+    assert len({len(json.dumps(offset)) for offset in offsets}) == 1
+
+
 def test_a_missing_folder_has_no_files(spark, tmp_path):
     assert scan(spark, tmp_path / "missing").count() == 0
 
@@ -99,7 +135,7 @@ def test_neither_split_size_nor_encoding_changes_arbitrary_text(spark, drop, who
         (drop / f"{number}.csv").write_bytes((mark + texts[-1][1]).encode(encoding))
     whole = records_of_texts(frame(spark, texts, "file_name string, file_text string"))
     folder = DropFolder(spark, str(drop), whole_file_bytes=whole_file_bytes)
-    assert_rows(folder.records(folder.files()).select(whole.columns), tuples(whole))
+    assert_rows(folder.records().select(whole.columns), tuples(whole))
 
 
 @pytest.mark.parametrize("whole_file_bytes", [4, 10_000])
