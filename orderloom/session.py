@@ -22,6 +22,11 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Imports and streams run the same few dozen stages again for every commit.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The streams' state never expires, so it must not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # An executor holds a batch for Python several times over, outside its heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # Recording the Python call site of every expression costs more than building it.

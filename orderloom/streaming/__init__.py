@@ -1,10 +1,9 @@
 """Structured Streaming jobs that keep tables up to date.
 
 An order can change at any age, so none of these jobs has a watermark and none drops a late row.
-State that never expires belongs in tables, not in the executors' state stores: there it can be
-queried, and it commits together with the result. It is partitioned by week or by hash bucket, and a
-micro-batch reads only the partitions that it touches. ``job.tables.compact()`` merges the small
-files that many micro-batches leave, and may run while the job does.
+State for every order lies in Spark's state store; give that RocksDB, as ``build_session`` does.
+State that is looked up by time lies in tables, of which a micro-batch reads and rewrites only the
+partitions that it touches.
 
 Each job takes a ``trigger``, the keyword arguments of ``DataStreamWriter.trigger``. By default it
 works off what is available and stops; ``{"processingTime": "1 minute"}`` keeps it running.

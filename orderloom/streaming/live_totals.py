@@ -2,65 +2,82 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from orderloom.operators.backlog import LINE, ORDER, Backlog
 from orderloom.operators.frames import stack
-from orderloom.reports.restatements import line_state, net_bookings
-from orderloom.schemas import INT, LONG, TEXT, required
+from orderloom.reports.restatements import line_state
+from orderloom.schemas import LONG, TEXT, required
 from orderloom.scratch import materialize
 from orderloom.store.layout import Table
 from orderloom.store.table_set import Snapshot, TableSet
-from orderloom.streaming.sink import AVAILABLE_NOW, STATE_BUCKETS, Trigger, maintain
+from orderloom.streaming.relay import Relay, relay
+from orderloom.streaming.sink import AVAILABLE_NOW, Trigger, maintain
 
-_STATE = StructType(
-    [required("batch_seq", LONG), required("customer_code", TEXT), required("total", LONG)]
-)
-_LINES = StructType([required(ORDER, TEXT), required("line_no", INT), *_STATE])
 _TOTALS = StructType(
     [required("customer_code", TEXT), required("line_count", LONG), required("total", LONG)]
 )
+_STATE = "lines array<struct<line_no: int, batch_seq: long, customer_code: string, total: long>>"
+# One entry of the state holds so many line numbers of an order, however large the order is.
+_ENTRY_LINES = 256
 
 
 class LiveTotals:
     """Each line counts once, with the values of its valid row in the highest batch so far.
 
-    Batches may arrive in any order, but the rows of a batch must arrive together. A micro-batch
-    reads only the hash ``buckets`` of its orders, so choose several times as many as it has orders.
+    Batches may arrive in any order, but the rows of a batch must arrive together. The lines are
+    kept in Spark's state store, so a micro-batch costs what it carries. Only the differences that
+    it makes go on to the table of totals, which has so many ``partitions``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = STATE_BUCKETS):
-        tables = {
-            "lines": Table(_LINES, ORDER, LINE),
-            "totals": Table(_TOTALS, "customer_code", ["customer_code"], coarser=32),
-        }
-        self.tables = TableSet(spark, location, tables, buckets)
+    def __init__(self, spark: SparkSession, location: str, partitions: int = 8):
+        totals = Table(_TOTALS, "customer_code", ["customer_code"])
+        self.tables = TableSet(spark, location, {"totals": totals}, partitions)
 
-    def start(self, rows: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+    def start(self, rows: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> Relay:
         """Follow a stream of payload rows."""
-        return maintain(rows, self.tables, _update, trigger)
+
+        def follow(lines: DataFrame) -> StreamingQuery:
+            entries = lines.groupBy(ORDER, "entry")
+            moves = entries.applyInPandasWithState(_rebook, _TOTALS, _STATE, "append", "NoTimeout")
+            return maintain(moves, self.tables, _add_to_totals, trigger)
+
+        return relay(rows, self.tables.location, _latest_lines, follow, trigger)
 
     def read(self) -> DataFrame:
         """``line_count`` and ``total`` of each customer that holds a line."""
         return self.tables.snapshot()["totals"].where(F.col("line_count") > 0)
 
 
-def _update(batch: DataFrame, base: Snapshot) -> dict[str, DataFrame]:
-    """Replace superseded lines, and move only their difference through the totals."""
-    arrived = materialize(Backlog(batch).valid.groupBy(*LINE).agg(F.max(line_state()).alias("new")))
-    known = base.matching("lines", arrived.select(*LINE))
-    steps = materialize(
-        arrived.join(known.select(*LINE, F.struct(*_STATE.names).alias("old")), LINE, "left").where(
-            F.col("old").isNull() | (F.col("new.batch_seq") > F.col("old.batch_seq"))
-        )
-    )
-    moves = net_bookings(steps)
-    totals = (
-        stack(moves, base.matching("totals", moves.select("customer_code")))
-        .groupBy("customer_code")
-        .agg(F.sum("line_count").alias("line_count"), F.sum("total").alias("total"))
-    )
-    return {"lines": steps.select(*LINE, "new.*"), "totals": totals}
+def _latest_lines(batch: DataFrame) -> DataFrame:
+    latest = Backlog(batch).valid.groupBy(*LINE).agg(F.max(line_state()).alias("line"))
+    entry = F.floor(F.col("line_no") / _ENTRY_LINES).alias("entry")
+    return latest.select(ORDER, entry, "line_no", "line.*")
+
+
+def _rebook(_: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Book each line that a later batch supersedes out, and its new values in."""
+    lines, bookings = {line[0]: tuple(line) for line in state.get[0]} if state.exists else {}, []
+    for rows in arrived:
+        for _, _, number, batch_seq, customer, total in rows.to_numpy().tolist():
+            old = lines.get(number)
+            if old is None or old[1] < batch_seq:
+                bookings += [(customer, 1, total), *([(old[2], -1, -old[3])] if old else [])]
+                lines[number] = number, batch_seq, customer, total
+    if bookings:
+        state.update((list(lines.values()),))
+        yield pd.DataFrame(bookings, columns=_TOTALS.names)
+
+
+def _add_to_totals(bookings: DataFrame, base: Snapshot) -> dict[str, DataFrame]:
+    sums = [F.sum(name).alias(name) for name in ("line_count", "total")]
+    moves = materialize(bookings.groupBy("customer_code").agg(*sums))
+    known = base.matching("totals", moves.select("customer_code"))
+    return {"totals": stack(moves, known).groupBy("customer_code").agg(*sums)}

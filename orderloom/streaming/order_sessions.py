@@ -2,90 +2,92 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Iterator
+from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming.state import GroupState
 
 from orderloom.functions.text import has_text
-from orderloom.functions.times import seconds_between, time_slot
+from orderloom.functions.times import MICROS_PER_SECOND, micros_between, moment, time_slot
+from orderloom.locations import Location
 from orderloom.operators.backlog import ORDER
-from orderloom.operators.frames import stack
-from orderloom.schemas import LONG, TEXT, TIME, required
-from orderloom.scratch import materialize
-from orderloom.store.layout import Table
-from orderloom.store.table_set import Snapshot, TableSet
-from orderloom.streaming.sink import AVAILABLE_NOW, STATE_BUCKETS, Trigger, maintain
-
-_SESSIONS = StructType(
-    [
-        required(ORDER, TEXT),
-        required("first_sent", TIME),
-        required("last_sent", TIME),
-        required("row_count", LONG),
-        required("last_batch", LONG),
-    ]
-)
+from orderloom.streaming.relay import Relay, relay
+from orderloom.streaming.sink import AVAILABLE_NOW, Trigger
+
+# Python sees times as microseconds since this day, so that no time zone can get at them.
+_ORIGIN = date(1970, 1, 1)
+_SESSION = ["first_sent", "last_sent", "row_count", "last_batch"]
+_ENTRIES = ", ".join([f"{ORDER} string", *(f"{name} long" for name in _SESSION), "sign int"])
+_STATE = "sessions array<array<long>>"
 
 
 class OrderSessions:
     """A silence of more than ``gap`` ends a session. A late row can join two sessions into one.
 
-    A micro-batch reads only the hash ``buckets`` of its orders, so choose several times as many as
-    it has orders.
+    Each order's sessions are kept in Spark's state store, so a micro-batch costs what it carries.
+    It appends the sessions that it makes to the table ``sessions`` with a ``sign`` of 1, and those
+    that they replace with -1.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        gap: timedelta = timedelta(hours=48),
-        buckets: int = STATE_BUCKETS,
-    ):
-        sessions = Table(_SESSIONS, ORDER, [ORDER])
-        self.tables = TableSet(spark, location, {"sessions": sessions}, buckets)
+    def __init__(self, spark: SparkSession, location: str, gap: timedelta = timedelta(hours=48)):
+        self.location = Location(spark, location)
+        self.table = self.location / "sessions"
         self.gap_seconds = int(gap.total_seconds())
 
-    def start(self, rows: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+    def start(self, rows: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> Relay:
         """Follow a stream of payload rows, which may arrive in any order."""
-        return maintain(rows, self.tables, self._update, trigger)
+
+        def follow(spans: DataFrame) -> StreamingQuery:
+            merge = partial(_merge_spans, self.gap_seconds * MICROS_PER_SECOND)
+            orders = spans.groupBy(ORDER)
+            entries = orders.applyInPandasWithState(merge, _ENTRIES, _STATE, "append", "NoTimeout")
+            writer = _with_times(entries).writeStream.format("parquet").trigger(**trigger)
+            checkpoint = self.location / "checkpoints" / "stream"
+            return writer.start(self.table.path, checkpointLocation=checkpoint.path)
+
+        self.table.make_folder()
+        return relay(rows, self.location, self._spans, follow, trigger)
 
     def read(self) -> DataFrame:
         """All sessions, open ones included."""
-        return self.tables.snapshot()["sessions"]
+        schema = _ENTRIES.replace("_sent long", "_sent timestamp_ntz")
+        entries = self.location.spark.read.schema(schema).parquet(self.table.path)
+        standing = entries.groupBy(ORDER, *_SESSION).agg(F.sum("sign").alias("sign"))
+        return standing.where(F.col("sign") > 0).drop("sign")
 
-    def _update(self, batch: DataFrame, base: Snapshot) -> dict[str, DataFrame]:
-        """Rewrite the sessions of the orders in the micro-batch.
+    def _spans(self, batch: DataFrame) -> DataFrame:
+        """Rows within one slot as long as the gap always share a session, so they are summed first.
 
-        Rows within one slot as long as the gap always share a session, so they are summed first.
         That leaves even the busiest order with no more spans than the calendar has slots.
         """
-        spans = materialize(
-            batch.where(has_text(ORDER))
-            .groupBy(ORDER, time_slot("sent_at", self.gap_seconds))
-            .agg(
-                F.min("sent_at").alias("first_sent"),
-                F.max("sent_at").alias("last_sent"),
-                F.count("*").alias("row_count"),
-                F.max("batch_seq").alias("last_batch"),
-            )
-            .select(*_SESSIONS.names)
-        )
-        timeline = Window.partitionBy(ORDER).orderBy("first_sent")
-        reached = F.max("last_sent").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-        opens = seconds_between(reached, F.col("first_sent")) > self.gap_seconds
-        sessions = (
-            stack(spans, base.matching("sessions", spans.select(ORDER)))
-            .withColumn("opens", opens)
-            .withColumn("session", F.count_if("opens").over(timeline))
-            .groupBy(ORDER, "session")
-            .agg(
-                F.min("first_sent").alias("first_sent"),
-                F.max("last_sent").alias("last_sent"),
-                F.sum("row_count").alias("row_count"),
-                F.max("last_batch").alias("last_batch"),
-            )
-        )
-        return {"sessions": sessions}
+        sent = micros_between(moment(_ORIGIN), F.col("sent_at"))
+        sums = [F.min(sent), F.max(sent), F.count("*"), F.max("batch_seq")]
+        slots = batch.where(has_text(ORDER)).groupBy(ORDER, time_slot("sent_at", self.gap_seconds))
+        named = [value.alias(name) for value, name in zip(sums, _SESSION)]
+        return slots.agg(*named).select(ORDER, *_SESSION)
+
+
+def _merge_spans(
+    gap: int, order: tuple, arrived: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    before = set(map(tuple, state.get[0])) if state.exists else set()
+    spans = [tuple(span) for rows in arrived for _, *span in rows.to_numpy().tolist()]
+    after: list[tuple] = []
+    for first, last, count, batch in sorted([*before, *spans]):
+        if after and first - after[-1][1] <= gap:
+            first, reached, counted, highest = after.pop()
+            last, count, batch = max(last, reached), count + counted, max(batch, highest)
+        after.append((first, last, count, batch))
+    state.update((list(map(list, after)),))
+    changes = [(*order, *s, -1 if s in before else 1) for s in before.symmetric_difference(after)]
+    yield pd.DataFrame(changes, columns=[ORDER, *_SESSION, "sign"])
+
+
+def _with_times(entries: DataFrame) -> DataFrame:
+    origin, tick = moment(_ORIGIN), F.expr("INTERVAL 1 MICROSECOND")
+    return entries.withColumns({name: origin + F.col(name) * tick for name in _SESSION[:2]})

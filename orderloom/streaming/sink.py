@@ -15,13 +15,17 @@ from orderloom.store.table_set import Snapshot, TableSet
 Trigger = Mapping[str, bool | str]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
-# Unless a job is given another number, state that is keyed by order lies in this many hash buckets.
-STATE_BUCKETS = 32
-
 
 class CheckpointMismatch(RuntimeError):
     """The tables and the checkpoint do not belong together, so input would be lost or repeated."""
 
+    @classmethod
+    def at(cls, location: Location) -> CheckpointMismatch:
+        return cls(
+            f"The tables at {location.path} do not match their checkpoint. "
+            "Restore both together, or replay the input into a new location."
+        )
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -59,16 +63,15 @@ def maintain(
     name = "stream"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        query_id = json.loads((_checkpoint(tables.location, name) / "metadata").read_text())["id"]
+        query_id = query_id_of(tables.location, name)
 
         def stage(base: Snapshot) -> Snapshot | None:
             applied = base.manifest.progress or {query_id: -1}
             if applied.get(query_id) not in (batch_id - 1, batch_id):
-                raise CheckpointMismatch(
-                    f"The tables at {tables.location.path} do not match their checkpoint. "
-                    "Restore both together, or replay the input into a new location."
-                )
+                raise CheckpointMismatch.at(tables.location)
             if applied[query_id] == batch_id:
+                # A stateful stream stores its state only if the micro-batch is run.
+                batch.write.format("noop").mode("append").save()
                 return None
             return tables.stage(base, update(batch, base), {query_id: batch_id})
 
@@ -77,5 +80,10 @@ def maintain(
     return for_each_batch(stream, tables.location.path, name, commit, trigger)
 
 
+def query_id_of(location: Location, name: str) -> str:
+    """The id of a query that has started. It lasts exactly as long as the checkpoint does."""
+    return json.loads((_checkpoint(location, name) / "metadata").read_text())["id"]
+
+
 def _checkpoint(location: Location, name: str) -> Location:
     return location / "checkpoints" / name
