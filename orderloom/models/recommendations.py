@@ -1,21 +1,28 @@
 """SKUs that a customer has not ordered yet and is likely to.
 
 The model is matrix factorization for implicit feedback (Hu, Koren and Volinsky, 2008), fitted by
-Spark's ALS on every purchase in the history. Customers are then scored against the whole catalogue
-in blocks of bounded size.
+Spark's ALS on every purchase in the history. The n SKUs are then clustered by their factors into √n
+groups, and a customer is scored only against the few whose centres suit it best.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.operators.frames import no_rows, tasks_for
+from orderloom.operators.frames import attach, no_rows, tasks_for
 from orderloom.operators.sequences import in_sequence, position
 from orderloom.reports.customers import with_customer
 from orderloom.schemas import INT, TEXT, required
@@ -24,14 +31,22 @@ from orderloom.shipping import ship_package
 
 # Customers and SKUs in one block. Its matrix of scores takes 32 MB.
 BLOCK_SIDE = 2048
+# This bounds the centres, which every task gets.
+_MOST_CLUSTERS = 4096
 
 _SUGGESTIONS = StructType(
     [required("customer_code", TEXT), required("sku_rank", INT), required("sku", TEXT)]
 )
 
 
-def recommend_skus(history: DataFrame, count: int = 10, factors: int = 32) -> DataFrame:
-    """The ``count`` best new SKUs for each customer in ``history``, or all if there are fewer."""
+def recommend_skus(
+    history: DataFrame, count: int = 10, factors: int = 32, probes: int | None = 8
+) -> DataFrame:
+    """The ``count`` best new SKUs for each customer in ``history``, or all if there are fewer.
+
+    They are sought in ``probes`` clusters, or in more if those might hold too few new ones. With
+    None, every customer is scored against every SKU.
+    """
     purchases = materialize(with_customer(history).groupBy("customer_code", "sku").count())
     if purchases.isEmpty():
         return no_rows(history.sparkSession, _SUGGESTIONS)
@@ -46,17 +61,28 @@ def recommend_skus(history: DataFrame, count: int = 10, factors: int = 32) -> Da
         return _best_new_items(users, items.sort_by("item"), count)
 
     ship_package(history.sparkSession)
-    owned = bought.groupBy("user", _block_of("item")).agg(F.collect_list("item").alias("owned"))
-    users = model.userFactors.toDF("user", "features")
-    users = users.select("*", _block_of("user"), _every_block(skus, "item"))
-    items = model.itemFactors.toDF("item", "features")
-    items = items.select("*", _block_of("item"), _every_block(customers, "user"))
-    blocks = ["user_block", "item_block"]
+    items, clusters = _clustered(model.itemFactors.toDF("item", "features"), probes is None)
+    needs = bought.groupBy("user").agg((F.count("*") + count).alias("needed"))
+    users = model.userFactors.toDF("user", "features").join(needs, "user")
+    routes = users.mapInArrow(
+        partial(clusters.route, probes or 1), "user int, features array<float>, shelves array<int>"
+    )
+    visits = materialize(routes).select("user", "features", F.explode("shelves").alias("shelf"))
+
+    # A shelf that many customers visit is repeated, so that no block grows beyond its side.
+    turns = F.ceil(F.count("*") / BLOCK_SIDE).cast("int").alias("turns")
+    crowds = materialize(visits.groupBy("shelf").agg(turns))
+    visits = attach(visits, crowds, "shelf").withColumn("turn", F.pmod(F.hash("user"), "turns"))
+    shelved = attach(bought, items.select("item", "shelf"), "item")
+    owned = shelved.groupBy("user", "shelf").agg(F.collect_list("item").alias("owned"))
+    every_turn = F.explode(F.sequence(F.lit(0), F.col("turns") - 1))
+    items, blocks = items.join(crowds, "shelf").withColumn("turn", every_turn), ["shelf", "turn"]
     best_first = Window.partitionBy("user").orderBy(F.desc("score"), "item")
     return (
-        users.join(owned, ["user", "item_block"], "left")
+        visits.drop("turns")
+        .join(owned, ["user", "shelf"], "left")
         .groupBy(*blocks)
-        .cogroup(items.groupBy(*blocks))
+        .cogroup(items.drop("turns").groupBy(*blocks))
         .applyInArrow(best_of_block, "user int, item int, score double")
         .withColumn("sku_rank", F.row_number().over(best_first))
         .where(F.col("sku_rank") <= count)
@@ -72,20 +98,55 @@ def _numbered(purchases: DataFrame, code: str, number: str) -> DataFrame:
     return materialize(numbered.select(code, (F.col("place") - 1).cast("int").alias(number)))
 
 
-def _block_of(number: str) -> Column:
-    return F.floor(F.col(number) / BLOCK_SIDE).cast("int").alias(f"{number}_block")
+@dataclass(frozen=True)
+class _Clusters:
+    """The centre and the number of SKUs of each cluster. A large one fills several *shelves*."""
 
+    centres: np.ndarray
+    sizes: np.ndarray
 
-def _every_block(numbered: DataFrame, number: str) -> Column:
-    last = (numbered.count() - 1) // BLOCK_SIDE
-    return F.explode(F.sequence(F.lit(0), F.lit(last))).alias(f"{number}_block")
+    @property
+    def first_shelves(self) -> np.ndarray:
+        return np.append(0, np.cumsum(-(-self.sizes // BLOCK_SIDE)))
 
+    def route(self, probes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give each user the shelves of its best clusters, which hold the SKUs ``needed``."""
+        shelves = [range(*bounds) for bounds in zip(self.first_shelves, self.first_shelves[1:])]
+
+        def visited(features: np.ndarray, needed: int) -> list[int]:
+            best = np.argsort(-self.centres @ features, kind="stable")
+            enough = np.searchsorted(np.cumsum(self.sizes[best]), needed) + 1
+            return [shelf for cluster in best[: max(probes, enough)] for shelf in shelves[cluster]]
+
+        for users in filter(len, batches):
+            routes = map(visited, _matrix(users), users["needed"].to_pylist())
+            listed = pa.array(routes, pa.list_(pa.int32()))
+            yield users.drop_columns("needed").append_column("shelves", listed)
 
-def _best_new_items(users: pa.Table, items: pa.Table, count: int) -> pa.Table:
-    def matrix(rows: pa.Table) -> np.ndarray:
-        return pc.list_flatten(rows["features"]).to_numpy().reshape(len(rows), -1).astype(float)
 
-    scores = matrix(users) @ matrix(items).T
+def _clustered(items: DataFrame, as_one: bool) -> tuple[DataFrame, _Clusters]:
+    """The items, each with its ``shelf``, and their clusters."""
+    points = materialize(items).withColumn("point", array_to_vector("features"))
+    total, width = points.agg(F.count("*"), F.max(F.size("features"))).first()
+    if as_one or (count := min(_MOST_CLUSTERS, math.isqrt(total))) < 2:
+        clusters = _Clusters(np.zeros((1, width)), np.array([total]))
+        points = points.withColumn("prediction", F.lit(0))
+    else:
+        model = KMeans(featuresCol="point", k=count, maxIter=8, seed=0).fit(points)
+        centres = np.array(model.clusterCenters())
+        clusters = _Clusters(centres, np.array(model.summary.clusterSizes[: len(centres)]))
+        points = model.transform(points)
+    first, end = (F.lit(clusters.first_shelves)[F.col("prediction") + step] for step in (0, 1))
+    shelf = (first + F.pmod(F.hash("item"), end - first)).cast("int")
+    return materialize(points.select("item", "features", shelf.alias("shelf"))), clusters
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["features"]).to_numpy().reshape(len(rows), -1).astype(float)
+
+
+def _best_new_items(users: pa.Table, items: pa.Table, count: int) -> pa.Table:
+    scores = _matrix(users) @ _matrix(items).T
     numbers, owned = items["item"].to_numpy(), users["owned"]
     columns = np.searchsorted(numbers, pc.list_flatten(owned).to_numpy())
     scores[pc.list_parent_indices(owned).to_numpy(), columns] = -np.inf

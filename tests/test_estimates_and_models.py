@@ -13,6 +13,7 @@ from orderloom.functions.times import moment
 from orderloom.models.amendments import AmendmentModel
 from orderloom.models.demand import demand_forecast
 from orderloom.models.lapses import lapse_risk
+from orderloom.models.recommendations import recommend_skus
 from orderloom.models.segments import segment_customers
 from orderloom.plans import patterns, reads
 from orderloom.plans.patterns import CUTOFF, FORECAST_MONDAY
@@ -225,7 +226,19 @@ def test_each_customer_gets_ten_new_skus_or_all_there_are(result, tables):
         assert sorted(suggested[customer].values()) == list(range(1, min(10, len(eligible)) + 1))
 
 
-def test_recommendations_beat_best_sellers(spark, large_tables):
+@pytest.fixture(scope="module")
+def suggestions(spark, large_tables) -> list[tuple]:
+    return tuples(patterns.sku_recommendations(spark, large_tables))
+
+
+def test_a_few_clusters_give_nearly_what_scoring_every_sku_does(spark, large_tables, suggestions):
+    history = TableFolder(spark, large_tables).lines.where(f"create_date < '{CUTOFF}'")
+    exact = set(tuples(recommend_skus(history, probes=None), "customer_code", "sku"))
+    assert len(suggestions) == len(exact)
+    assert len(exact & {(customer, sku) for customer, _, sku in suggestions}) >= 0.98 * len(exact)
+
+
+def test_recommendations_beat_best_sellers(large_tables, suggestions):
     history = purchases(large_tables, datetime.min, CUTOFF)
     later = purchases(large_tables, CUTOFF, datetime.max)
     buyers = Counter(sku for owned in history.values() for sku in owned)
@@ -234,5 +247,4 @@ def test_recommendations_beat_best_sellers(spark, large_tables):
         len(later[customer].intersection([sku for sku in chart if sku not in owned][:10]))
         for customer, owned in history.items()
     )
-    suggestions = tuples(patterns.sku_recommendations(spark, large_tables))
     assert sum(sku in later[customer] for customer, _, sku in suggestions) >= 1.2 * baseline
