@@ -40,6 +40,7 @@ class Batches:
         order_slots: those of the external ids in ``rows``. No other stored order can change.
         source_slots: those of the file names and of the requests' hours, under their channels.
         last_number: that of the last file or typed batch, which is recorded with their commit.
+        lone_file_rows: if there is just one batch, a file, the number of its rows.
     """
 
     rows: DataFrame
@@ -47,6 +48,7 @@ class Batches:
     order_slots: Slots
     source_slots: Mapping[str, Slots]
     last_number: int | None = None
+    lone_file_rows: int | None = None
 
     def __add__(self, other: Batches) -> Batches:
         """The batches of two channels. Their ``batch_seq`` must be of one kind."""
@@ -102,8 +104,10 @@ def file_batches(
         "arrived_at",
         "file_seq",
     )
-    rows, slots = with_slots(file_rows(folder, listing, options, among_posts), ORDER)
-    return Batches(rows, sources, slots, {CSV: listing.name_slots})
+    parsed = file_rows(folder, listing, options, among_posts)
+    rows, seen = observed(parsed, slots=slot_bitmap(ORDER), count=F.count("*"))
+    batches = Batches(rows, sources, as_slots(seen["slots"]), {CSV: listing.name_slots})
+    return replace(batches, lone_file_rows=seen["count"]) if listing.count == 1 else batches
 
 
 def post_batches(posts: DataFrame, options: ImportOptions) -> Batches:

@@ -146,7 +146,7 @@ class ImportRun:
         merge, sources = self.last.merge, batches.sources.withColumn("run_id", F.lit(self.run_id))
         changes = order_changes(merge, sources, self.last.dormant)
         if CSV in batches.source_slots:
-            audits = _audit_rows(sources.where(F.col("channel") == CSV), merge, base)
+            audits = _audit_rows(sources.where(F.col("channel") == CSV), batches, self.last)
             changes["audits"] = Change(batches.source_slots[CSV], audits)
         if JSON in batches.source_slots:
             requests = sources.where(F.col("channel") == JSON)
@@ -218,8 +218,16 @@ def order_changes(
     return dict(zip(ORDER_TABLES, changes))
 
 
-def _audit_rows(files: DataFrame, merge: Merge, base: Snapshot) -> DataFrame:
-    return batch_counts(files, merge.backlog, merge.changes).withColumns(
+def _audit_rows(files: DataFrame, batches: Batches, compared: Comparison) -> DataFrame:
+    merge, base = compared.merge, compared.base
+    if (considered := batches.lone_file_rows) is None:
+        counted = batch_counts(files, batches.rows, merge.changes, merge.writes)
+    else:
+        # The totals that were observed along the way are all this file's, so nothing is read again.
+        invalid = considered - merge.counts["valid"]
+        counts = dict(merge.counts, considered=considered, invalid=invalid)
+        counted = files.withColumns({name: F.lit(count) for name, count in counts.items()})
+    return counted.withColumns(
         {
             "import_id": merge.stamp.new_id("import", "source"),
             "file_name": F.col("source"),

@@ -6,7 +6,7 @@ into any table format that has one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.ids import derived_uuid
-from orderloom.functions.money import line_value, value_of
+from orderloom.functions.money import line_value, value_of, widened
 from orderloom.functions.times import moment
 from orderloom.operators.backlog import LINE, ORDER, SUBMISSION, Backlog
 from orderloom.operators.changes import CHANGED, LINE_VALUES, NEW, compare_lines, is_applied
 from orderloom.operators.frames import attach, scanned_bytes, stack
 from orderloom.operators.order_joins import rows_of_orders
 from orderloom.operators.resends import compare_whole_orders
-from orderloom.operators.sequences import position, running_sum
+from orderloom.operators.sequences import next_row, position, running_sum
 from orderloom.operators.skew import hot_groups
 from orderloom.operators.slots import Slots, as_slots, slot_bitmap
 from orderloom.scratch import observed
@@ -97,15 +97,18 @@ class Merge:
         changes: each valid row's ``change_type``, and what it adds to its order's lines and value.
             The last row of each written line also holds that line's ``final`` values. Where orders
             are replaced, there are further rows without a ``row_pos``, such as deletions.
+        writes: one row for each order and batch that writes it, with its ``version_number``.
         slots: those of the orders that are written.
-        deletes_stored: whether any stored line is deleted.
+        counts: the ``valid`` and ``applied`` rows, the ``versions_added`` and the stored numbers
+            that are ``dropped``. Like the slots, they were observed as those tables were written.
     """
 
     backlog: Backlog
     lines: DataFrame
     changes: DataFrame
+    writes: DataFrame
     slots: Slots
-    deletes_stored: bool
+    counts: Mapping[str, int]
     stamp: Stamp
 
     @classmethod
@@ -127,18 +130,24 @@ class Merge:
             return changes.join(headers, ORDER, "left").withColumn("header", header)
 
         headers, huge = stored_headers(orders, versions), hot_groups(lines, ORDER)
-        changes, seen = observed(
+        changes, of_rows = observed(
             backlog.per_order(compare, lines, headers, also_hot=huge),
-            slots=slot_bitmap(ORDER, only=is_applied()),
+            valid=F.count("row_pos"),
             dropped=F.count_if("drops_stored"),
         )
-        return cls(backlog, lines, changes, as_slots(seen["slots"]), seen["dropped"] > 0, stamp)
+        writes, of_writes = observed(
+            backlog.per_order(_numbered_writes, changes.where(is_applied())),
+            slots=slot_bitmap(ORDER),
+            applied=F.sum("lines_written"),
+            versions_added=F.count("*"),
+        )
+        slots = as_slots(of_writes.pop("slots"))
+        counts = {name: count or 0 for name, count in (of_rows | of_writes).items()}
+        return cls(backlog, lines, changes, writes, slots, counts, stamp)
 
     def header_rows(self) -> DataFrame:
         """The written orders. Each takes the date of the last batch that wrote it."""
-        last = F.max(F.struct("batch_seq", "order_date", "header")).alias("last")
-        latest = self.changes.where(is_applied()).groupBy(ORDER).agg(last)
-        return self.stamp.on_orders(latest.select(ORDER, "last.*"))
+        return self.stamp.on_orders(self.writes.where("is_last"))
 
     def line_rows(self) -> DataFrame:
         """The written lines, with their last values."""
@@ -147,24 +156,24 @@ class Merge:
 
     def version_rows(self) -> DataFrame:
         """One new version for each order and batch that writes it."""
-        return self.stamp.on_versions(self._writes(), "batch_seq", "lines_written")
+        return self.stamp.on_versions(self.writes, "batch_seq", "lines_written")
 
     def superseded_orders(self) -> DataFrame:
         """The external ids of the stored orders that are written."""
-        return self.changes.where(F.col("header").isNotNull()).select(ORDER).distinct()
+        return self.writes.where(F.col("is_last") & F.col("header").isNotNull()).select(ORDER)
 
     def superseded_lines(self) -> list[DataFrame]:
         """The ids of the stored lines that are overwritten, and the numbers of those deleted."""
         overwritten = self.changes.select("final.stored.order_line_id").dropna()
         deleted = self.changes.where("drops_stored").select(*LINE)
-        return [overwritten, deleted] if self.deletes_stored else [overwritten]
+        return [overwritten, deleted] if self.counts["dropped"] else [overwritten]
 
     def history(self) -> DataFrame:
         """Each write of an order: what it does to the lines, and the order's sums after it."""
         start = self.lines.groupBy(ORDER).agg(
             F.count("*").alias("stored_count"), F.sum(line_value()).alias("stored_total")
         )
-        return attach(self._writes(), start, ORDER, "left").select(
+        return attach(self.writes, start, ORDER, "left").select(
             *SUBMISSION,
             "order_date",
             "version_number",
@@ -172,28 +181,8 @@ class Merge:
             "lines_overwritten",
             "lines_deleted",
             (F.zeroifnull("stored_count") + F.col("lines_gained")).alias("line_count"),
-            (F.zeroifnull("stored_total") + F.col("value_gained")).alias("total"),
-        )
-
-    def _writes(self) -> DataFrame:
-        kind = F.col("change_type")
-        # The date and the header are the same for all rows of a submission.
-        submissions = self.changes.where(is_applied()).groupBy(*SUBMISSION, "order_date", "header")
-        writes = submissions.agg(
-            F.count("row_pos").alias("lines_written"),
-            F.count_if(kind == NEW).alias("lines_inserted"),
-            F.count_if(kind == CHANGED).alias("lines_overwritten"),
-            F.sum(F.greatest(-F.col("line_delta"), F.lit(0))).alias("lines_deleted"),
-            F.sum("value_delta").alias("value_delta"),
+            (F.zeroifnull("stored_total") + F.col("value_gained")).cast("long").alias("total"),
         )
-        counted = self.backlog.by_order.annotate(
-            writes,
-            write_no=position(),
-            lines_gained=running_sum(F.col("lines_inserted") - F.col("lines_deleted")),
-            value_gained=running_sum(F.col("value_delta")),
-        )
-        number = F.zeroifnull("header.version_number") + F.col("write_no")
-        return counted.withColumn("version_number", number.cast("int"))
 
 
 def stored_headers(orders: DataFrame, versions: DataFrame) -> DataFrame:
@@ -205,22 +194,43 @@ def stored_headers(orders: DataFrame, versions: DataFrame) -> DataFrame:
     return facts.groupBy(ORDER).agg(header.alias("header"))
 
 
-def batch_counts(batches: DataFrame, backlog: Backlog, changes: DataFrame) -> DataFrame:
+def batch_counts(
+    batches: DataFrame, rows: DataFrame, changes: DataFrame, writes: DataFrame
+) -> DataFrame:
     """Add ``considered``, ``applied``, ``invalid`` and ``versions_added`` to a list of batches.
 
     Unchanged rows count only as considered. A batch without rows gets zeros.
     """
-    submissions = changes.groupBy(*SUBMISSION).agg(
-        F.count("row_pos").alias("valid"),
-        F.count(F.when(is_applied(), F.col("row_pos"))).alias("applied"),
-        F.max(is_applied().cast("int")).alias("versions_added"),
+    one, applied = F.lit(1), F.col("lines_written").alias("applied")
+    marks = stack(
+        rows.select("batch_seq", one.alias("considered"), one.alias("invalid")),
+        changes.dropna(subset="row_pos").select("batch_seq", (-one).alias("invalid")),
+        writes.select("batch_seq", applied, one.alias("versions_added")),
     )
-    read = backlog.rows.select("batch_seq", F.lit(1).alias("considered"))
-    names = ["considered", "valid", "applied", "versions_added"]
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in names]
     labels = [F.max(name).alias(name) for name in batches.drop("batch_seq").columns]
-    counts = stack(batches, read, submissions).groupBy("batch_seq").agg(*labels, *sums)
-    return counts.withColumn("invalid", F.col("considered") - F.col("valid")).drop("valid")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in marks.columns[1:]]
+    return stack(batches, marks).groupBy("batch_seq").agg(*labels, *sums)
+
+
+def _numbered_writes(backlog: Backlog, applied: DataFrame) -> DataFrame:
+    kind = F.col("change_type")
+    # The date and the header are the same for all rows of a submission.
+    writes = applied.groupBy(*SUBMISSION, "order_date", "header").agg(
+        F.count("row_pos").alias("lines_written"),
+        F.count_if(kind == NEW).alias("lines_inserted"),
+        F.count_if(kind == CHANGED).alias("lines_overwritten"),
+        F.sum(F.greatest(-F.col("line_delta"), F.lit(0))).alias("lines_deleted"),
+        F.sum(widened("value_delta")).alias("value_delta"),
+    )
+    counted = backlog.by_order.annotate(
+        writes,
+        write_no=position(),
+        later=next_row("order_date"),
+        lines_gained=running_sum(F.col("lines_inserted") - F.col("lines_deleted")),
+        value_gained=running_sum(F.col("value_delta")),
+    )
+    number = (F.zeroifnull("header.version_number") + F.col("write_no")).cast("int")
+    return counted.withColumns({"version_number": number, "is_last": F.col("later").isNull()})
 
 
 def _compare_line_by_line(backlog: Backlog, lines: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from orderloom.operators.history import line_history
 from orderloom.operators.merge import Merge, batch_counts
 from orderloom.plans.rehearsal import Rehearsal
 from orderloom.reports.restatements import restated_totals, totals_as_known
+from orderloom.scratch import materialize
 from orderloom.store.table_set import Snapshot
 
 
@@ -60,7 +61,9 @@ def import_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each batch would have considered, applied and rejected."""
     data = Rehearsal(spark, data_dir)
     batches = data.payload_rows.select("batch_seq").distinct()
-    counts = batch_counts(batches, data.backlog, data.changes)
+    outcomes = ["batch_seq", "row_pos", ORDER, "order_date", "change_type"]
+    changes = materialize(data.changes.select(outcomes))
+    counts = batch_counts(batches, data.payload_rows, changes, order_writes(changes))
     return counts.select("batch_seq", "considered", "applied", "invalid", "versions_added")
 
 

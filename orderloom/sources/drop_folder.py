@@ -17,8 +17,9 @@ from orderloom.locations import Location
 from orderloom.operators.frames import cores
 from orderloom.shipping import ship_package
 from orderloom.sources.csv_records import dealt_out
+from orderloom.sources.entries import ENTRIES, list_entries
 from orderloom.sources.file_pieces import cut_into_pieces, in_one_piece, records_of_pieces
-from orderloom.sources.listing import ENTRIES, Listing, list_entries
+from orderloom.sources.listing import Listing
 
 # The size of the splits in which a file is read. It affects only how the work is shared out.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024

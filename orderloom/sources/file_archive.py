@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.locations import Location
 from orderloom.operators.frames import tasks_for
 from orderloom.sources.csv_records import dealt_out, records_of_texts
-from orderloom.sources.listing import is_order_file
+from orderloom.sources.entries import is_order_file
 
 
 @dataclass(frozen=True)

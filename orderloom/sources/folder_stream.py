@@ -12,27 +12,31 @@ that it has had before.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
 from orderloom.locations import Location
-from orderloom.shipping import ship_package
-from orderloom.sources.listing import ENTRIES, list_entries
+from orderloom.sources.entries import ENTRIES, list_entries
 
 GROUPS = 512
 
 Offset = dict[str, str]
 
+# The process in which Spark asks for offsets sees no shipped package, so it gets the code itself.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(sys.modules[list_entries.__module__])
+
 
 def stream_entries(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of ``ENTRIES`` in which each order file of ``folder`` occurs at least once."""
-    ship_package(spark)
     spark.dataSource.register(FolderSource)
     reader = spark.readStream.format(FolderSource.name())
     return reader.option("uri", Location(spark, folder).arrow_uri).load()

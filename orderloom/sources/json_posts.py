@@ -28,13 +28,14 @@ def scan_posts(posts: DataFrame) -> DataFrame:
     the wrong type. A body that is not one JSON array gives a single ``bad_body`` row at position 0.
     The payload columns are null unless the status is ``ok``. ``submitted`` keeps the JSON text.
     """
-    requests = posts.select("request_id", "received_at", "body").distinct()
+    requests = posts.select("request_id", "received_at", "body")
     # A large log is spread well enough by the shuffle that removes the repeats.
     if (tasks := tasks_for(posts)) <= cores(posts.sparkSession):
         requests = requests.repartition(tasks, "request_id")
     is_array = F.col("is_array")
     elements = (
-        requests.withColumn("arrays", _wrapped_arrays(F.col("body")))
+        requests.distinct()
+        .withColumn("arrays", _wrapped_arrays(F.col("body")))
         .withColumn("is_array", _is_one_array(F.col("arrays"), F.col("body")))
         .select(
             "request_id",

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from orderloom.locations import Location
-from orderloom.operators.frames import conform, no_rows
+from orderloom.operators.frames import conform, cores, no_rows, scanned_bytes
 from orderloom.operators.slots import SLOTS, partition_of
 
 # The folders of a table, each with those of its partitions that are current.
@@ -72,8 +72,7 @@ class Layout:
     def write(self, rows: DataFrame, folder: str) -> list[int]:
         """Write a new folder, and return the partitions that got rows."""
         column = self.table.spread_by
-        # Unlike a repartition, this lets Spark cut the partition of a hot key into several files.
-        dealt = conform(rows, self.table.schema).hint("rebalance", self.partitions, column)
+        dealt = self._dealt(conform(rows, self.table.schema))
         storage = f"OPTIONS ({self._parquet_options()}) PARTITIONED BY ({_PART} INT)"
         with self._in_catalog((self.root / folder).qualified, storage) as name:
             dealt.withColumn(_PART, partition_of(column, self.partitions)).write.insertInto(name)
@@ -95,6 +94,15 @@ class Layout:
         with self._in_catalog(f"{root}/{{{','.join(choices)}}}") as name:
             return self.root.spark.table(name)
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each partition together."""
+        if scanned_bytes(rows) > _PARTITION_BYTES:
+            # Unlike a repartition, this lets Spark cut a hot key's partition into several files.
+            return rows.hint("rebalance", self.partitions, self.table.spread_by)
+        # Small files cost more to open than to fill, so they are shared out over the cores.
+        tasks = min(self.partitions, 1 << cores(rows.sparkSession).bit_length() - 1)
+        return rows.repartition(tasks, self.table.spread_by) if tasks > 1 else rows.coalesce(1)
+
     @contextmanager
     def _in_catalog(self, path: str, storage: str = "") -> Iterator[str]:
         """An external table for the block. Dropping such a table leaves its files alone."""
@@ -111,7 +119,7 @@ class Layout:
             self.root.spark.sql(f"DROP TABLE {name}")
 
     def _parquet_options(self) -> str:
-        options = {"block.row.count.limit": _GROUP_ROWS}
+        options = {"compression": "zstd", "block.row.count.limit": _GROUP_ROWS}
         for column in self.table.looked_up_by:
             options[f"bloom.filter.enabled#{column}"] = "true"
             options[f"bloom.filter.expected.ndv#{column}"] = _GROUP_ROWS

@@ -131,7 +131,7 @@ def test_the_eighth_import_costs_what_the_second_did_and_leaves_plain_scans(spar
 
     with settings(spark, NO_BROADCASTS):
         jobs = [count_jobs(spark, post, number) for number in range(1, 9)]
-    assert max(jobs) <= 33 and jobs[-1] <= jobs[1] + 2
+    assert max(jobs) <= 30 and jobs[-1] <= jobs[1] + 2
     for rows, count in zip(order_tables(order_store(spark, store).snapshot()), (10, 10, 24)):
         assert not re.search("Join|Window|Union|Exchange", planned(rows))
         assert rows.count() == count and len(rows.inputFiles()) <= 8
@@ -158,7 +158,8 @@ def test_orphans_hot_orders_and_namesakes_report_as_in_an_extract(strained, awkw
         assert_rows(report(*stored), tuples(report(*plain)))
 
 
-def test_a_huge_order_fills_several_files_and_is_reported_with_a_shuffle(spark, extract, store):
+def test_a_huge_order_gets_many_files_and_a_shuffle(spark, extract, store, monkeypatch):
+    monkeypatch.setattr("orderloom.store.layout._PARTITION_BYTES", 1024)
     orders, lines, versions = extract.order_tables
     copies = F.explode(F.sequence(F.lit(1), F.lit(12))).alias("copy")
     huge = lines.repartition(24).select("*", copies).drop("copy")
@@ -187,7 +188,7 @@ def test_a_week_skips_most_row_groups(many_orders):
     assert rows_decoded(week) < 500_000 / 5
 
 
-def test_a_lookup_by_internal_id_opens_one_bucket_of_each_table(loaded, extract, names):
+def test_a_lookup_by_internal_id_opens_one_bucket_of_each_table(spark, loaded, extract, names):
     order_id = extract.orders.where(F.col(ORDER) == names[0]).first().order_id
     found = orderloom.details_of_order(*order_tables(loaded), order_id.upper())
     # Spark skips buckets in any scan, but says so only in a bucketed one.

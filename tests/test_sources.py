@@ -44,11 +44,10 @@ def test_files_that_landed_earlier_are_not_opened(spark, drop):
     assert_rows(bind_fields(folder.records(later)).select("sku"), [("a.csv",), ("c.csv",)])
 
 
-def test_the_calling_process_does_not_list_the_folder(strained, drop, monkeypatch):
+def test_a_long_listing_is_numbered_by_many_tasks_and_measured_on_the_way(strained, drop):
     names = sorted(f"{number}.csv" for number in range(300))
     for name in names:
         (drop / name).write_text(name)
-    monkeypatch.delattr("orderloom.sources.listing.FileSystem")
     listing = DropFolder(strained, str(drop)).listing().numbered(after=10)
     assert_rows(listing.files.select("file_seq", "file_name"), enumerate(names, 11))
     sizes = listing.largest_bytes, listing.total_bytes
