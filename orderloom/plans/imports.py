@@ -205,5 +205,5 @@ def order_tables_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Rehearsal(spark, data_dir)
     source = data.extracts
     copy = copy_store(spark, source, data.new_path("store"))
-    totals = control_totals({name: copy[name] for name in source})
+    totals = control_totals({name: copy[name].select(source[name].columns) for name in source})
     return totals.replace(STORE_EXTRACTS, subset="table_name")

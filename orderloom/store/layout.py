@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -81,7 +82,7 @@ class Layout:
 
     def scan(self, folders: Folders) -> DataFrame:
         """Some partitions as plain files, with as many tasks as their size calls for."""
-        paths = [f"{self.root.path}/{name}/{_PART}={n}" for name in folders for n in folders[name]]
+        paths = [f"{self._escaped}/{name}/{_PART}={n}" for name in folders for n in folders[name]]
         spark, schema = self.root.spark, self.table.schema
         return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
@@ -90,10 +91,14 @@ class Layout:
         if not folders or self.partitions == 1:
             return self.scan(folders)
         choices = [f"{name}/{_PART}={{{','.join(map(str, folders[name]))}}}" for name in folders]
-        root = re.sub(r"([][{}*?\\])", r"\\\1", self.root.qualified)
-        with self._in_catalog(f"{root}/{{{','.join(choices)}}}") as name:
+        with self._in_catalog(f"{self._escaped}/{{{','.join(choices)}}}") as name:
             return self.root.spark.table(name)
 
+    @cached_property
+    def _escaped(self) -> str:
+        """The root as Spark's readers must be given it, since they take paths for patterns."""
+        return re.sub(r"([][{}*?\\])", r"\\\1", self.root.qualified)
+
     def _dealt(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of each partition together."""
         if scanned_bytes(rows) > _PARTITION_BYTES:

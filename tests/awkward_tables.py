@@ -80,6 +80,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     }
     for rows in tables.values():
         dice.shuffle(rows)
+    add_settled_orders(tables, dice)
     tables["branch_files"] = [
         (name, text.removeprefix("\ufeff").encode(encoding))
         for (name, _, text), encoding in zip(tables["drop_files"], cycle(ENCODINGS))
@@ -87,6 +88,19 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     return write_tables(folder, tables)
 
 
+def add_settled_orders(tables: dict[str, list], dice: Dice) -> None:
+    """Two orders that are old enough to be archived. One is amended, and one merely sent again."""
+    time = datetime(2024, 3, 1)
+    for quantity in (1, 2):
+        order_id, name = dice.uuid(), f"SETTLED-{quantity}"
+        tables["stored_orders"].append((order_id, name, time.date(), time, None))
+        stored = (dice.uuid(), order_id, "C1", 1, "S1", 1, 100, "ZAR", time, time)
+        tables["stored_lines"].append(stored)
+        tables["stored_versions"].append((dice.uuid(), order_id, 1, time))
+        sent = (name, "C1", DATES[3], 1, "S1", quantity, 100, "ZAR")
+        tables["payload_rows"].append((1, quantity, ANCHORS[0], *sent))
+
+
 class Dice(Random):
     def mostly(self, usual, *odd):
         return self.choice(odd) if self.random() < 0.06 else usual
