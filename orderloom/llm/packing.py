@@ -57,7 +57,7 @@ class Packing:
     sentence_penalty: int = 32
     mid_sentence_penalty: int = 128
     long_sentence: int = 128
-    shard_bytes: int = 8 * 1024 * 1024
+    shard_bytes: int = 2 * 1024 * 1024
     stretch_bytes: int = 6 * 1024 * 1024
 
 
