@@ -32,10 +32,10 @@ _FURNITURE_WORDS = frozenset(
     "related replies reply search share sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
-# Words that only say where a thing is or what holds it, as in "site-footer".
+# Words that only say where a thing is, whose it is or what holds it, as in "site-footer".
 _PLACE_WORDS = frozenset(
-    "area articles bar block bottom box container inline left links list main page post posts "
-    "right section site slot top unit wrap wrapper".split()
+    "area articles bar block bottom box container form inline left links list main page post posts "
+    "reader right section site slot thread top unit user wrap wrapper".split()
 )
 # Words that make a class describe the layout around the content, as in "has-sidebar".
 _LAYOUT_WORDS = frozenset("category has no tag with without".split())
@@ -95,9 +95,11 @@ def resolve(regions: Sequence[Region]) -> None:
     for region in reversed(regions[1:]):
         sizes[region.parent] += sizes[region]
         region.parent.has_headline |= region.has_headline
-    # What holds the main element, or the headline and most of the words, is no furniture.
-    half = sizes[regions[0]] / 2
-    _clear(r for r in regions if r.tag == "main" or r.has_headline and sizes[r] > half)
+    # What holds the main element is no furniture. Nor is what holds the headline and most of the
+    # words, unless it says so plainly.
+    large = [r for r in regions if r.has_headline and 2 * sizes[r] > sizes[regions[0]]]
+    _clear(region for region in large if region.strength < Strength.FIRM)
+    _clear(region for region in regions if region.tag == "main")
     _clear(_least_doubtful_articles(regions, sizes))
 
     words: Counter[str] = Counter()

@@ -96,6 +96,8 @@ def test_odd_pages(spark, weights):
         None: "",
         "": "",
         AROUND % "": "",
+        "<header><h1>Site</h1><nav>one two three</nav></header>": "",
+        "<article>kept<div id=user-comments>not this</div></article>": "kept",
         "a < b, and no markup": "a < b, and no markup",
         "<p>cut off <a href='": "cut off",
         "<p>kept</p><script>never closed": "kept",
