@@ -159,8 +159,8 @@ class Merge:
         return self.stamp.on_versions(self.writes, "batch_seq", "lines_written")
 
     def superseded_orders(self) -> DataFrame:
-        """The external ids of the stored orders that are written."""
-        return self.writes.where(F.col("is_last") & F.col("header").isNotNull()).select(ORDER)
+        """Both ids of the stored orders that are written."""
+        return self.writes.where("is_last").select(ORDER, "header.order_id").dropna()
 
     def superseded_lines(self) -> list[DataFrame]:
         """The ids of the stored lines that are overwritten, and the numbers of those deleted."""
@@ -187,11 +187,10 @@ class Merge:
 
 def stored_headers(orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Each external id with its ``header``: the id, creation time and highest version number."""
-    facts = stack(
-        orders.select(ORDER, "order_id", "created_date"), versions.select(ORDER, "version_number")
-    )
-    header = F.struct(*[F.max(name).alias(name) for name in facts.drop(ORDER).columns])
-    return facts.groupBy(ORDER).agg(header.alias("header"))
+    identities = orders.select(ORDER, F.struct("order_id", "created_date").alias("identity"))
+    facts = stack(identities, versions.select(ORDER, "version_number")).groupBy(ORDER)
+    highest = facts.agg(*[F.max(name).alias(name) for name in ("identity", "version_number")])
+    return highest.select(ORDER, F.struct("identity.*", "version_number").alias("header"))
 
 
 def batch_counts(

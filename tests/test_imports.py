@@ -9,6 +9,7 @@ from pyspark.errors import ArithmeticException
 from orderloom import (
     ImportOptions,
     OversizeFileError,
+    copy_store,
     customer_totals,
     import_and_report,
     import_file,
@@ -18,6 +19,7 @@ from orderloom import (
     order_store,
     order_tables,
     post_responses,
+    schemas,
 )
 from orderloom.ingest.batches import file_batches, post_batches
 from orderloom.ingest.quarantine import quarantine
@@ -25,7 +27,7 @@ from orderloom.ingest.run import ImportRun
 from orderloom.quality.integrity import store_violations
 from orderloom.sources.drop_folder import DropFolder
 from orderloom.store.table_set import TableSet
-from tests.helpers import HEADER, assert_rows, csv_text, dicts, line, posts, tuples
+from tests.helpers import HEADER, LONG_AGO, assert_rows, csv_text, dicts, frame, line, posts, tuples
 
 COUNTS = ["file_name", "considered", "applied", "invalid"]
 JANUARY = date(2025, 1, 1)
@@ -171,6 +173,13 @@ def test_a_request_is_applied_once_even_by_two_writers(spark, store):
     assert state(spark, store) == ([2], [1, 2])
 
 
+def test_of_two_orders_under_one_external_id_neither_is_lost(spark, store):
+    twins = [(order_id, "PO-1", JANUARY, LONG_AGO, None) for order_id in ("a", "b")]
+    copy_store(spark, {"orders": frame(spark, twins, schemas.ORDERS)}, store)
+    orders = import_posts(posts(spark, {1: [line()]}), store).snapshot["orders"]
+    assert_rows(orders.select("order_id", "order_date"), [("a", JANUARY), ("b", date(2025, 6, 30))])
+
+
 def test_posts_answer_only_for_written_orders_and_leave_no_audit(spark, store):
     oversize = [line(qty=9), line(line_no=2, sku="x" * 65)]
     partly_valid = [line(), line(line_no=2, qty=0)]

@@ -22,6 +22,10 @@ def tables(data_root) -> str:
     "order_details_latest",
     "orders_by_external_ids",
     "totals_restatement",
+    "replace_resent_orders",
+    "reopen_archived_orders",
+    "stream_customer_totals",
+    "stream_order_sessions",
 )
 def test_job_equals_its_statement(result, tables, job):
     assert_rows(result, run_sql(tables, statement(job))[1])
