@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from orderloom.llm.batches import Columns, binary_array, id_and_text, map_batches, offsets_of
 from orderloom.llm.run_tiles import Octave, RunRule
 from orderloom.llm.words import AS_WRITTEN, Words
-from orderloom.operators.frames import tasks_for
-from orderloom.scratch import materialize
+from orderloom.operators.frames import shuffle_partitions, tasks_for
+from orderloom.scratch import observed
 
 _RUNS = "array<struct<start: long, length: long, period: long>>"
 _COLLAPSED = f"doc_id long, n_words long, runs {_RUNS}, collapsed string"
@@ -34,6 +34,8 @@ _SUSPECTS = """
     tiles array<struct<lowest: int, origin: int, size: int, words: binary, boundaries: array<int>>>
 """
 _CODEC = "zstd"
+_TASK_WORDS = 2_000_000
+_TASKS_PER_PARTITION = 8
 
 
 def collapse_runs(
@@ -56,11 +58,16 @@ def collapse_runs(
     texts = id_and_text(docs)
     tiled = map_batches(texts, partial(_tile_suspects, rule, tile_words), _SUSPECTS)
     # Once it is written, the number is a key that holds for repeated and null ids too.
-    suspects = materialize(tiled.withColumn("suspect", F.monotonically_increasing_id()))
+    numbered = tiled.withColumn("suspect", F.monotonically_increasing_id())
+    tiled_words = F.aggregate("tiles.size", F.lit(0).cast("long"), lambda total, n: total + n)
+    suspects, seen = observed(numbered, words=F.sum(tiled_words))
 
+    # Tiles are small in bytes but slow to solve, so it is their words that call for tasks.
+    most_tasks = _TASKS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+    tasks = max(tasks_for(suspects), min(most_tasks, (seen["words"] or 0) // _TASK_WORDS))
     tiles = suspects.select("suspect", F.inline("tiles"))
     solved = map_batches(
-        tiles.repartition(tasks_for(suspects), "suspect", "lowest", "origin"),
+        tiles.repartition(tasks, "suspect", "lowest", "origin"),
         partial(_solve_tiles, rule),
         "suspect long, fragments array<struct<period: long, start: long, end: long>>",
     )

@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderloom.llm import jobs, periodic_runs
+from orderloom import scratch
+from orderloom.llm import jobs
 from orderloom.llm.periodic_runs import collapse_runs
 from orderloom.llm.run_tiles import RunRule, z_function
 from tests.helpers import assert_rows, dicts, read_table, tuples
@@ -103,13 +104,13 @@ def test_very_long_runs_are_stitched_from_many_tiles(spark):
 
 
 def test_ordinary_prose_is_neither_written_nor_shuffled(spark, monkeypatch):
-    dice, materialize, written = Random(0), periodic_runs.materialize, []
+    dice, materialize, written = Random(0), scratch.materialize, []
 
     def recorded(rows):
         written.append(materialize(rows))
         return written[-1]
 
-    monkeypatch.setattr(periodic_runs, "materialize", recorded)
+    monkeypatch.setattr(scratch, "materialize", recorded)
     texts = [prose(dice, 300) for _ in range(200)] + [prose(dice, 20_000) + " la" * 9]
     assert collapse_runs(documents(spark, enumerate(texts))).count() == 201
     [[suspect]] = map(dicts, written)
