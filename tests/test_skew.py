@@ -10,7 +10,7 @@ from orderloom.operators.changes import detect_changes
 from orderloom.operators.frames import attach
 from orderloom.operators.sequences import Sequences
 from orderloom.operators.skew import HOT_GROUP_ROWS, NONE_HOT, hot_groups, salted_join
-from orderloom.sources.drop_folder import DropFolder, number_files
+from orderloom.sources.drop_folder import DropFolder
 from tests.helpers import assert_rows, csv_text, final_plan, line, settings, tuples
 
 ROWS = 30_000
@@ -140,6 +140,6 @@ def test_the_rows_of_a_dominant_file_never_meet_in_one_task(spark, skewed, drop)
     (drop / "catch-up.csv").write_text(csv_text(*[line(line_no=n) for n in range(1, ROWS + 1)]))
     (drop / "daily.csv").write_text(csv_text(line()))
     folder = DropFolder(spark, str(drop), whole_file_bytes=10_000)
-    rows = csv_rows(folder.records(number_files(folder.files())), False, "file_seq")
+    rows = csv_rows(folder.records(folder.listing().numbered()), False, "file_seq")
     assert rows.where("file_seq = 1 AND row_pos = line_no").count() == ROWS
     assert largest_task_share(rows) < 1.5 / spark.sparkContext.defaultParallelism
