@@ -16,9 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import attach
-from orderloom.operators.sequences import in_sequence, position
-from orderloom.scratch import materialize
+from orderloom.operators.frames import attach, stack
+from orderloom.operators.sequences import in_sequence, position, running_sum
+from orderloom.scratch import materialize, observed
 
 _SPACE = r"\x20\x09-\x0D"
 _DRAW_BITS = 62
@@ -31,13 +31,15 @@ class Mix:
     Attributes:
         sources: ``source``, ``source_size`` and ``target``. A source is taken whole for ``epochs``.
             Once more come its documents that draw less than ``last_draw``, and ``rest`` words of
-            the ``tied`` words that draw exactly that.
+            the ``tied_rows`` that draw exactly that.
         documents: ``doc_id``, ``source``, ``size`` and ``draw`` of each row that was planned for.
+        has_ties: whether several rows share the last draw of any source.
     """
 
     sources: DataFrame
     documents: DataFrame
     seed: int
+    has_ties: bool
 
     def takings(self) -> DataFrame:
         """One row for each document, with the words ``taken`` of it, repeats counted.
@@ -74,11 +76,12 @@ class Mix:
 
     def _with_copies(self, rows: DataFrame, size: Column) -> DataFrame:
         draw, last = F.col("draw"), F.col("last_draw")
-        share = _quotient(size.cast("decimal(19, 0)") * F.col("rest"), F.col("tied"))
-        return attach(rows, self.sources, "source").withColumns(
+        planned, rest = attach(rows, self.sources, "source"), F.col("rest")
+        is_whole = (draw < last) | ((draw == last) & (rest >= size))
+        return (_in_turn(planned, size) if self.has_ties else planned).withColumns(
             {
-                "copies": F.col("epochs") + F.when(draw < last, 1).otherwise(0),
-                "part_words": F.when(draw == last, share).otherwise(0),
+                "copies": F.col("epochs") + F.when(is_whole, 1).otherwise(0),
+                "part_words": F.when((draw == last) & (rest < size), rest).otherwise(0),
             }
         )
 
@@ -101,9 +104,8 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive, finite weight gets nothing, and
     repeated weights add up. Null and empty texts have size 0, and long ones count whole. Rows that
-    repeat both id and text, null ids included, are treated alike; where they share the partial
-    copy, each may fall short by less than a word. Other columns are ignored, and no documents give
-    no rows.
+    repeat both id and text, null ids included, queue one behind the other, so the target is met
+    however many they are. Other columns are ignored, and no documents give no rows.
     """
     if budget < 0 or max_epochs <= 0:
         raise ValueError("budget must not be negative, and max_epochs must be positive.")
@@ -123,7 +125,8 @@ def plan_mix(
         {"target": target, "epochs": _quotient(words, epoch), "rest": words % epoch}
     )
     planned = attach(sources.drop("rest"), _last_draws(documents, sources), "source", "left")
-    return Mix(materialize(planned), documents, seed)
+    plan, seen = observed(planned, ties=F.count_if(F.col("tied_rows") > 1))
+    return Mix(plan, documents, seed, bool(seen["ties"]))
 
 
 def rotating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -158,7 +161,7 @@ def _water_level(sources: DataFrame, cap: Column, budget: float) -> float:
 
 
 def _last_draws(documents: DataFrame, sources: DataFrame) -> DataFrame:
-    """Where the ``rest`` of each source runs out: its ``last_draw``, ``rest`` and ``tied``.
+    """Where the ``rest`` of each source runs out: its ``last_draw``, ``rest`` and ``tied_rows``.
 
     The draws of n documents are cut into √n bins. Sums find the bin, and then the draw within it.
     So no task sees more than about √n rows of a source, however much of the corpus it holds.
@@ -166,17 +169,33 @@ def _last_draws(documents: DataFrame, sources: DataFrame) -> DataFrame:
     width = _quotient(F.lit(2**_DRAW_BITS), F.ceil(F.sqrt("documents"))) + 1
     binned = attach(documents, sources.select("source", "rest", width.alias("width")), "source")
     binned = binned.withColumn("bin", _quotient(F.col("draw"), F.col("width")))
-    last_bins = materialize(_where_rest_ends(binned, "bin").drop("tied"))
+    last_bins = materialize(_where_rest_ends(binned, "bin").drop("tied_rows"))
     in_last_bin = attach(binned.drop("rest"), last_bins, ["source", "bin"])
     return _where_rest_ends(in_last_bin, "draw").withColumnRenamed("draw", "last_draw")
 
 
 def _where_rest_ends(rows: DataFrame, step: str) -> DataFrame:
     """Each source's first ``step`` that its ``rest`` does not cover, and the rest left there."""
-    steps = rows.groupBy("source", step, "rest").agg(F.sum("size").alias("tied"))
-    before = F.sum("tied").over(Window.partitionBy("source").orderBy(step)) - F.col("tied")
+    steps = rows.groupBy("source", step, "rest").agg(
+        F.sum("size").alias("words"), F.count("*").alias("tied_rows")
+    )
+    before = F.sum("words").over(Window.partitionBy("source").orderBy(step)) - F.col("words")
     left = steps.withColumn("rest", F.col("rest") - before)
-    return left.where(F.col("rest").between(0, F.col("tied") - 1))
+    return left.where(F.col("rest").between(0, F.col("words") - 1)).drop("words")
+
+
+def _in_turn(planned: DataFrame, size: Column) -> DataFrame:
+    """Give each row with its source's last draw only the ``rest`` that those ahead of it leave.
+
+    Such rows are copies, so any order among them gives the same mix. They may be a large part of
+    the corpus, which is why their running sum is cut into slices.
+    """
+    is_tied = F.col("draw").eqNullSafe(F.col("last_draw"))
+    numbers = {"turn": F.monotonically_increasing_id(), "own": size}
+    tied = materialize(planned.where(is_tied).withColumns(numbers))
+    queued = in_sequence(tied, ["source"], ["turn"], reached=running_sum(F.col("own")))
+    left = F.greatest(F.col("rest") - F.col("reached") + F.col("own"), F.lit(0))
+    return stack(planned.where(~is_tied), queued.withColumn("rest", left).select(planned.columns))
 
 
 def _drawn(docs: DataFrame, seed: int) -> DataFrame:

@@ -98,13 +98,25 @@ def test_odd_rows_have_their_stated_results(spark):
     weights += [("unweighed", odd) for odd in (-1, float("nan"), float("inf"))]
     rows, given = frame(spark, docs, SOURCED), frame(spark, weights, WEIGHTS)
     takings = plan_mix(rows, given, budget=500_004 / 1_000_009).takings()
-    expected = [(1, 0), (2, 0), (3, 0), (None, 500_000), (4, 2), (4, 2)]
+    expected = [(1, 0), (2, 0), (3, 0), (None, 500_000), (4, 4), (4, 0)]
     assert_rows(takings.select("doc_id", "taken"), expected)
     assert tuples(plan_mix(rows.limit(0), given).takings()) == []
     with pytest.raises(ValueError):
         plan_mix(rows, given, max_epochs=0)
 
 
+def test_a_source_of_repeated_rows_meets_its_target_with_whole_copies(strained):
+    docs = [(None, "copies", "one two three")] * 2001 + [(7, None, "word")] * 10
+    rows = cluttered(frame(strained, [*docs, (8, "plain", "a b c d")], SOURCED))
+    given = frame(strained, [("copies", 6003), (None, 10), ("plain", 4)], WEIGHTS)
+    mix = plan_mix(rows, given, budget=1.3)
+
+    taken = {(None, 6): 600, (None, 4): 1, (None, 3): 1400, (7, 2): 3, (7, 1): 7, (8, 5): 1}
+    assert Counter(tuples(mix.takings(), "doc_id", "taken")) == taken
+    texts = {"one two three": 2601, "one": 1, "word": 13, "a b c d": 1, "a": 1}
+    assert Counter(text for (text,) in tuples(mix.texts(rows.repartition(5)), "text")) == texts
+
+
 def test_weights_rotate_in_code_point_order_with_null_last(spark):
     names = ["", "Z", "a", "￮", "😀", None]
     docs = frame(spark, [(1, name, "") for name in names[::-1] * 2], SOURCED)
