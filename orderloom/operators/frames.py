@@ -36,7 +36,8 @@ def stack(*parts: DataFrame) -> DataFrame:
 
 def scanned_bytes(rows: DataFrame) -> int:
     """The size of all inputs behind ``rows``, without running a job. Huge where it is unknown."""
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    # The inputs are known before the optimizer runs, which would cost as much as a small job.
+    inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
     return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
 
 
