@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.sequences import Sequences, position
 from orderloom.operators.skew import fits_one_task
 from orderloom.operators.slots import Slots, as_slots, slot_bitmap
-from orderloom.scratch import observed
+from orderloom.scratch import materialize, observed
 
 
 @dataclass(frozen=True)
@@ -51,8 +51,9 @@ class Listing:
         """Add ``file_seq`` in the order of these columns, and then of the names by code point."""
         files, sequence = self.files, Sequences([], [*first_by, "file_name"])
         if fits_one_task(files.sparkSession, self.count):
-            files = files.coalesce(1)
+            # Each reader sorts so few names faster than another table could be written.
+            placed = sequence.annotate(files.coalesce(1), file_seq=position())
         else:
-            sequence = sequence.balanced_for(files)
-        placed = sequence.annotate(files, file_seq=position())
-        return Listing.of(placed.withColumn("file_seq", F.col("file_seq") + after))
+            placed = materialize(sequence.balanced_for(files).annotate(files, file_seq=position()))
+        numbered = placed.withColumn("file_seq", F.col("file_seq") + after)
+        return replace(self, files=numbered, numbers=range(after + 1, after + self.count + 1))
