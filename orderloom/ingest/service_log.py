@@ -15,6 +15,7 @@ from orderloom.ingest.run import ImportRun
 from orderloom.operators.backlog import ORDER
 from orderloom.operators.frames import stack
 from orderloom.operators.order_joins import rows_of_orders
+from orderloom.operators.pushdown import few_keys, is_among
 from orderloom.operators.sequences import in_sequence, latest_before
 from orderloom.operators.slots import with_slots
 from orderloom.reports.totals import order_summaries
@@ -22,9 +23,6 @@ from orderloom.scratch import materialize
 from orderloom.store.order_store import order_tables
 from orderloom.store.table_set import Snapshot
 
-# Up to this many internal ids are put to the Bloom filters. More would pass most row groups anyway.
-_FEW_IDS = 256
-
 _STATE = ["order_date", "version_number", "line_count", "total", "last_request_id"]
 
 
@@ -72,8 +70,7 @@ def _named_orders(lookups: DataFrame, before: Snapshot) -> DataFrame:
     lookup = ["lookup_id", F.col("requested_at").alias("time")]
     asked = lookups.select(*lookup, F.explode("external_ids").alias(ORDER)).dropna()
     by_id = lookups.select(*lookup, F.lower("order_id").alias("order_id")).dropna()
-    if ids := [value for (value,) in by_id.select("order_id").distinct().take(_FEW_IDS + 1)]:
-        orders = before["orders"]
-        orders = orders.where(F.col("order_id").isin(ids)) if len(ids) <= _FEW_IDS else orders
+    if (ids := few_keys(by_id, "order_id")) != []:
+        orders = before["orders"].where(is_among("order_id", ids)) if ids else before["orders"]
         asked = stack(asked, by_id.join(orders, "order_id").select(*asked.columns))
     return asked.distinct()

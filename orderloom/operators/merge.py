@@ -26,7 +26,7 @@ from orderloom.operators.skew import hot_groups
 from orderloom.operators.slots import Slots, as_slots, slot_bitmap
 from orderloom.scratch import observed
 
-# Stored rows that outweigh the backlog by more than this are worth a join to leave most behind.
+# Stored rows that outweigh the backlog by more than this are worth narrowing to its orders first.
 _WORTH_NARROWING = 8
 
 

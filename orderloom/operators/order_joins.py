@@ -6,12 +6,13 @@ store all three carry the order's external id and are bucketed by it, so nothing
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.backlog import ORDER
+from orderloom.operators.pushdown import is_among, keys_to_push
 
 Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
 
@@ -33,6 +34,12 @@ def join_by_order(
     return left.join(twins, (F.col(ORDER) == F.col("_name")) & same_id, how).drop("_name", "_id")
 
 
-def rows_of_orders(tables: Iterable[DataFrame], named: DataFrame) -> list[DataFrame]:
-    """The rows of a store's tables whose external id occurs in ``named``."""
-    return [rows.join(named, ORDER, "left_semi") for rows in tables]
+def rows_of_orders(tables: Sequence[DataFrame], named: DataFrame) -> list[DataFrame]:
+    """The rows of a store's tables whose external id occurs in ``named``.
+
+    A few ids are pushed into the scans of large tables, which then skip the other row groups.
+    """
+    if (names := keys_to_push(named, ORDER, tables)) is not None:
+        is_named = is_among(ORDER, names)
+        return [rows.where(is_named) for rows in tables]
+    return [rows.join(named, ORDER, "left_semi").select(rows.columns) for rows in tables]

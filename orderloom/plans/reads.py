@@ -51,15 +51,14 @@ def order_details_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all logged lookups by internal order id."""
     data = TableFolder(spark, data_dir)
-    asked = details.lookups_by_id(data.order_lookups)
-    return details.answer_lookups(asked, *data.order_tables, all_versions=True)
+    return details.answer_log_by_id(data.order_lookups, data.order_tables, all_versions=True)
 
 
 def orders_by_external_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all logged lookups by lists of the senders' own order ids."""
     data = TableFolder(spark, data_dir)
-    asked = details.lookups_by_external_ids(data.order_lookups, data.orders)
-    return details.answer_lookups(asked, *data.order_tables, all_versions=True)
+    lookups, tables = data.order_lookups, data.order_tables
+    return details.answer_log_by_external_ids(lookups, tables, all_versions=True)
 
 
 def order_lookup_request(spark: SparkSession, data_dir: str) -> DataFrame:

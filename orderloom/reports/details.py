@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from orderloom.operators.backlog import ORDER
 from orderloom.operators.changes import LINE_VALUES
 from orderloom.operators.frames import attach
 from orderloom.operators.order_joins import join_by_order, order_key
+from orderloom.operators.pushdown import is_among, keys_to_push
 from orderloom.operators.skew import NONE_HOT, HotGroups, hot_groups, salted_join
 from orderloom.schemas import VERSIONS
 
@@ -83,10 +84,7 @@ def details_of_order(
 
     In a store, the Bloom filters of ``orders`` first yield the external id, and so the one bucket.
     """
-    is_asked = F.col("order_id") == order_id.lower()
-    if ORDER in lines.columns and ORDER in versions.columns:
-        is_asked &= F.col(ORDER) == orders.where(is_asked).agg(F.min(ORDER)).first()[0]
-    return order_details(*[t.where(is_asked) for t in (orders, lines, versions)], all_versions)
+    return order_details(*_with_ids(orders, lines, versions, [order_id.lower()]), all_versions)
 
 
 def details_of_external_ids(
@@ -127,8 +125,29 @@ def lookups_by_id(lookups: DataFrame) -> DataFrame:
 
 def lookups_by_external_ids(lookups: DataFrame, orders: DataFrame) -> DataFrame:
     """The distinct ``lookup_id`` and ``order_id`` pairs in a log of lookups by lists of ids."""
-    asked = lookups.select("lookup_id", F.explode("external_ids").alias("order_external_id"))
-    return asked.distinct().join(orders, "order_external_id").select("lookup_id", "order_id")
+    return _listed(lookups).distinct().join(orders, ORDER).select("lookup_id", "order_id")
+
+
+def answer_log_by_id(
+    lookups: DataFrame, tables: Sequence[DataFrame], all_versions: bool = False
+) -> DataFrame:
+    """The details for each lookup by internal id in a log, from orders, lines and versions.
+
+    A log that names only a few orders, however often, decodes only their row groups.
+    """
+    asked = lookups_by_id(lookups)
+    if (order_ids := keys_to_push(asked, "order_id", tables)) is not None:
+        tables = _with_ids(*tables, order_ids)
+    return answer_lookups(asked, *tables, all_versions)
+
+
+def answer_log_by_external_ids(
+    lookups: DataFrame, tables: Sequence[DataFrame], all_versions: bool = False
+) -> DataFrame:
+    """Like ``answer_log_by_id``, for the lookups by lists of the senders' own ids."""
+    if (external_ids := keys_to_push(_listed(lookups), ORDER, tables)) is not None:
+        tables = _narrowed(*tables, external_ids)
+    return answer_lookups(lookups_by_external_ids(lookups, tables[0]), *tables, all_versions)
 
 
 def answer_lookups(
@@ -144,12 +163,27 @@ def answer_lookups(
     return details.select("lookup_id", *DETAIL_COLUMNS)
 
 
+def _listed(lookups: DataFrame) -> DataFrame:
+    return lookups.select("lookup_id", F.explode("external_ids").alias(ORDER))
+
+
+def _with_ids(
+    orders: DataFrame, lines: DataFrame, versions: DataFrame, order_ids: Sequence[str]
+) -> list[DataFrame]:
+    """Push internal ids into all scans, and in a store the external ids by which it is sorted."""
+    is_asked = is_among("order_id", order_ids)
+    if ORDER in lines.columns and ORDER in versions.columns:
+        found = orders.where(is_asked).groupBy("order_id").agg(F.min(ORDER)).collect()
+        is_asked &= is_among(ORDER, [name for _, name in found])
+    return [rows.where(is_asked) for rows in (orders, lines, versions)]
+
+
 def _narrowed(
     orders: DataFrame, lines: DataFrame, versions: DataFrame, external_ids: Iterable[str | None]
 ) -> list[DataFrame]:
     """Push the ids into all scans. Where only orders have them, find the internal ids first."""
     wanted = sorted(set(external_ids) - {None})
-    is_asked = F.col(ORDER).isin(wanted)
+    is_asked = is_among(ORDER, wanted)
     if ORDER in lines.columns and ORDER in versions.columns:
         return [rows.where(is_asked) for rows in (orders, lines, versions)]
     asked = orders.where(is_asked)
@@ -157,7 +191,7 @@ def _narrowed(
     if len(found) > len(wanted):
         # External ids repeat in this store, so there is no telling how many orders match.
         return [asked, *[rows.join(asked, "order_id", "left_semi") for rows in (lines, versions)]]
-    return [rows.where(F.col("order_id").isin(found)) for rows in (asked, lines, versions)]
+    return [rows.where(is_among("order_id", found)) for rows in (asked, lines, versions)]
 
 
 def _joined(

@@ -30,6 +30,10 @@ _PARTITION_BYTES = 128 * 1024 * 1024
 _SMALL_PARTITION_BYTES, _FEWEST, _MOST_SMALL = 128 * 1024, 8, 32
 # A row group is the least that statistics or a Bloom filter can rule out.
 _GROUP_ROWS = 32_768
+# Parquet keeps the smallest Bloom filter that suits a group, of so many sizes, each half the last.
+_BLOOM_BYTES, _BLOOM_SIZES = 64 * 1024, 7
+# The chance is for each id of a list, so it has to be far below Parquet's usual one in a hundred.
+_FALSE_POSITIVES = 0.001
 
 
 def partitions_for(size_bytes: int) -> int:
@@ -50,7 +54,7 @@ class Table:
         key: committed rows replace all earlier rows with their key. Without one, they are added.
         sort_by: the order within each file, so that a range of it skips most row groups. By
             default it is ``spread_by``.
-        looked_up_by: columns outside that order that get Parquet's Bloom filters.
+        looked_up_by: the columns that get Parquet's Bloom filters.
         coarser: a table that is much smaller than the others has so many times fewer partitions.
     """
 
@@ -124,8 +128,14 @@ class Layout:
             self.root.spark.sql(f"DROP TABLE {name}")
 
     def _parquet_options(self) -> str:
-        options = {"compression": "zstd", "block.row.count.limit": _GROUP_ROWS}
+        options = {
+            "compression": "zstd",
+            "block.row.count.limit": _GROUP_ROWS,
+            "bloom.filter.adaptive.enabled": "true",
+            "bloom.filter.max.bytes": _BLOOM_BYTES,
+        }
         for column in self.table.looked_up_by:
             options[f"bloom.filter.enabled#{column}"] = "true"
-            options[f"bloom.filter.expected.ndv#{column}"] = _GROUP_ROWS
+            options[f"bloom.filter.candidates.number#{column}"] = _BLOOM_SIZES
+            options[f"bloom.filter.fpp#{column}"] = _FALSE_POSITIVES
         return ", ".join(f"'parquet.{option}' '{value}'" for option, value in options.items())

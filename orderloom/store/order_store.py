@@ -31,14 +31,17 @@ REQUEST = ["request_id", "received_at"]
 
 # Every commit must give it, though it is null in rows that were taken over without their order.
 _EXTERNAL_ID = schemas.required(ORDER, schemas.TEXT)
+_LINES = StructType([*schemas.LINES, _EXTERNAL_ID])
+_VERSIONS = StructType([*schemas.TRACED_VERSIONS, _EXTERNAL_ID])
 _SMALL = 32
 
 STORE_TABLES = {
     "orders": Table(
         schemas.ORDERS, ORDER, ["order_id"], sort_by="order_date", looked_up_by=["order_id", ORDER]
     ),
-    "lines": Table(StructType([*schemas.LINES, _EXTERNAL_ID]), ORDER, ["order_line_id"]),
-    "versions": Table(StructType([*schemas.TRACED_VERSIONS, _EXTERNAL_ID]), ORDER),
+    # Every partition spans all ids, so sorting alone would let an id pass a row group of each.
+    "lines": Table(_LINES, ORDER, ["order_line_id"], looked_up_by=[ORDER]),
+    "versions": Table(_VERSIONS, ORDER, looked_up_by=[ORDER]),
     "audits": Table(schemas.TRACED_AUDITS, "file_name", coarser=_SMALL),
     "requests": Table(schemas.REQUESTS, "hour", coarser=_SMALL),
     "surplus_lines": Table(schemas.SURPLUS_LINES, "order_id", coarser=_SMALL),

@@ -138,6 +138,17 @@ def planned(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_decoded(result) -> int:
+    """The most rows that any scan of a plan got from Parquet, before Spark's own filter."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = result.select("*")
+        fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    files = [scan for scan in scans if scan.nodeName().startswith("Scan parquet")]
+    return max(scan.metrics().apply("numOutputRows").value() for scan in files)
+
+
 def count_jobs(spark, action, *arguments) -> int:
     """How many Spark jobs an action runs, side by side or not."""
     context, group = spark.sparkContext, str(uuid4())

@@ -26,6 +26,7 @@ from tests.helpers import (
     line,
     planned,
     posts,
+    rows_decoded,
     settings,
     tuples,
 )
@@ -83,13 +84,6 @@ def many_orders(spark, tmp_path_factory):
     return copy_store(spark, {"orders": orders}, str(tmp_path_factory.mktemp("many")), 2)["orders"]
 
 
-def rows_decoded(result) -> int:
-    """How many rows Parquet could not rule out, before Spark's own filter."""
-    result.collect()
-    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numOutputRows").value()
-
-
 @pytest.mark.parametrize("channel", ["file", "folder", "posts", "stream"])
 def test_three_orders_open_and_rewrite_three_partitions(spark, hollow, names, drop, channel):
     amended = [line(order_external_id=name, line_no=-5) for name in names]
