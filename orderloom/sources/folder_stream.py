@@ -37,6 +37,8 @@ cloudpickle.register_pickle_by_value(sys.modules[list_entries.__module__])
 
 def stream_entries(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of ``ENTRIES`` in which each order file of ``folder`` occurs at least once."""
+    # Spark looks the name up in the active session, and refuses it if another one has it.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(FolderSource)
     reader = spark.readStream.format(FolderSource.name())
     return reader.option("uri", Location(spark, folder).arrow_uri).load()

@@ -12,7 +12,7 @@ from orderloom.sources import file_pieces
 from orderloom.sources.csv_records import bind_fields, records_of_texts
 from orderloom.sources.drop_folder import DropFolder
 from orderloom.sources.file_archive import FileArchive
-from orderloom.sources.folder_stream import FolderReader
+from orderloom.sources.folder_stream import FolderReader, stream_entries
 from orderloom.sources.json_posts import scan_posts
 from orderloom.sources.listing import Listing
 from tests import slow_importer as slow
@@ -77,6 +77,11 @@ def test_the_folder_source_delivers_what_is_new_and_little_else(drop):
     assert len({len(json.dumps(offset)) for offset in offsets}) == 1
 
 
+def test_several_sessions_can_each_stream_a_folder(spark, drop):
+    for session in (spark, spark.newSession(), spark):
+        assert stream_entries(session, str(drop)).isStreaming
+
+
 def test_a_missing_folder_has_no_files(spark, tmp_path):
     assert scan(spark, tmp_path / "missing").count() == 0
 
