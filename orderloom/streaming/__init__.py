@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables up to date.
 
 An order can change at any age, so none of these jobs has a watermark and none drops a late row.
-State for every order lies in Spark's state store; give that RocksDB, as ``build_session`` does.
+State for every order lies in Spark's state store: RocksDB, unless the session names another.
 State that is looked up by time lies in tables, of which a micro-batch reads and rewrites only the
 partitions that it touches.
 

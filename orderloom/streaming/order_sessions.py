@@ -2,61 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date, timedelta
-from functools import partial
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from orderloom.functions.text import has_text
 from orderloom.functions.times import MICROS_PER_SECOND, micros_between, moment, time_slot
 from orderloom.locations import Location
 from orderloom.operators.backlog import ORDER
-from orderloom.streaming.relay import Relay, relay
-from orderloom.streaming.sink import AVAILABLE_NOW, Trigger
+from orderloom.streaming.relay import Relay, relay, remember
+from orderloom.streaming.sink import AVAILABLE_NOW, Trigger, append_once
 
-# Python sees times as microseconds since this day, so that no time zone can get at them.
+# The state holds times as microseconds since this day, so that no time zone can get at them.
 _ORIGIN = date(1970, 1, 1)
 _SESSION = ["first_sent", "last_sent", "row_count", "last_batch"]
 _ENTRIES = ", ".join([f"{ORDER} string", *(f"{name} long" for name in _SESSION), "sign int"])
-_STATE = "sessions array<array<long>>"
+_TABLE = "sessions"
 
 
 class OrderSessions:
     """A silence of more than ``gap`` ends a session. A late row can join two sessions into one.
 
-    Each order's sessions are kept in Spark's state store, so a micro-batch costs what it carries.
-    It appends the sessions that it makes to the table ``sessions`` with a ``sign`` of 1, and those
-    that they replace with -1.
+    Each order's spans of activity are kept in Spark's state store, so a micro-batch touches only
+    the orders that it carries. It appends the sessions that it makes to the table ``sessions`` with
+    a ``sign`` of 1, and those that they replace with -1.
     """
 
     def __init__(self, spark: SparkSession, location: str, gap: timedelta = timedelta(hours=48)):
         self.location = Location(spark, location)
-        self.table = self.location / "sessions"
+        self.table = self.location / _TABLE
         self.gap_seconds = int(gap.total_seconds())
 
     def start(self, rows: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> Relay:
         """Follow a stream of payload rows, which may arrive in any order."""
 
         def follow(spans: DataFrame) -> StreamingQuery:
-            merge = partial(_merge_spans, self.gap_seconds * MICROS_PER_SECOND)
-            orders = spans.groupBy(ORDER)
-            entries = orders.applyInPandasWithState(merge, _ENTRIES, _STATE, "append", "NoTimeout")
-            writer = _with_times(entries).writeStream.format("parquet").trigger(**trigger)
-            checkpoint = self.location / "checkpoints" / "stream"
-            return writer.start(self.table.path, checkpointLocation=checkpoint.path)
-
-        self.table.make_folder()
+            entries = self._entries(remember(spans, "spans"))
+            return append_once(_with_times(entries), self.location, _TABLE, trigger)
+
         return relay(rows, self.location, self._spans, follow, trigger)
 
     def read(self) -> DataFrame:
         """All sessions, open ones included."""
         schema = _ENTRIES.replace("_sent long", "_sent timestamp_ntz")
-        entries = self.location.spark.read.schema(schema).parquet(self.table.path)
+        reader = self.location.spark.read.schema(schema)
+        entries = reader.parquet(self.table.path, recursiveFileLookup=True)
         standing = entries.groupBy(ORDER, *_SESSION).agg(F.sum("sign").alias("sign"))
         return standing.where(F.col("sign") > 0).drop("sign")
 
@@ -69,23 +61,37 @@ class OrderSessions:
         sums = [F.min(sent), F.max(sent), F.count("*"), F.max("batch_seq")]
         slots = batch.where(has_text(ORDER)).groupBy(ORDER, time_slot("sent_at", self.gap_seconds))
         named = [value.alias(name) for value, name in zip(sums, _SESSION)]
-        return slots.agg(*named).select(ORDER, *_SESSION)
-
-
-def _merge_spans(
-    gap: int, order: tuple, arrived: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    before = set(map(tuple, state.get[0])) if state.exists else set()
-    spans = [tuple(span) for rows in arrived for _, *span in rows.to_numpy().tolist()]
-    after: list[tuple] = []
-    for first, last, count, batch in sorted([*before, *spans]):
-        if after and first - after[-1][1] <= gap:
-            first, reached, counted, highest = after.pop()
-            last, count, batch = max(last, reached), count + counted, max(batch, highest)
-        after.append((first, last, count, batch))
-    state.update((list(map(list, after)),))
-    changes = [(*order, *s, -1 if s in before else 1) for s in before.symmetric_difference(after)]
-    yield pd.DataFrame(changes, columns=[ORDER, *_SESSION, "sign"])
+        return slots.agg(*named).select(ORDER, F.array(F.struct(*_SESSION)).alias("spans"))
+
+    def _entries(self, orders: DataFrame) -> DataFrame:
+        """The sessions that each order has gained and lost, from its spans before and after."""
+        gap = self.gap_seconds * MICROS_PER_SECOND
+        sessions = orders.withColumns({n: _sessions(F.col(n), gap) for n in ("before", "after")})
+
+        def only_in(own: str, other: str, sign: int) -> Column:
+            unmatched = F.array_except(own, other)
+            return F.transform(unmatched, lambda session: session.withField("sign", F.lit(sign)))
+
+        changes = F.concat(only_in("after", "before", 1), only_in("before", "after", -1))
+        return sessions.select(ORDER, F.inline(changes))
+
+
+def _sessions(spans: Column, gap: int) -> Column:
+    """Join sorted spans that lie no more than ``gap`` apart."""
+
+    def extend(sessions: Column, span: Column) -> Column:
+        last = F.try_element_at(sessions, F.lit(-1))
+        joined = F.struct(
+            last["first_sent"].alias("first_sent"),
+            F.greatest(last["last_sent"], span["last_sent"]).alias("last_sent"),
+            (last["row_count"] + span["row_count"]).alias("row_count"),
+            F.greatest(last["last_batch"], span["last_batch"]).alias("last_batch"),
+        )
+        longer = F.concat(F.slice(sessions, 1, F.size(sessions) - 1), F.array(joined))
+        is_near = span["first_sent"] - last["last_sent"] <= gap
+        return F.when(is_near, longer).otherwise(F.concat(sessions, F.array(span)))
+
+    return F.aggregate(spans, F.slice(spans, 1, 0), extend)
 
 
 def _with_times(entries: DataFrame) -> DataFrame:

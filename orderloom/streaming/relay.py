@@ -6,19 +6,21 @@ step. So one query reduces each micro-batch as a batch, and hands the result to
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.locations import Location
 from orderloom.operators.frames import no_rows
-from orderloom.shipping import ship_package
-from orderloom.streaming.sink import CheckpointMismatch, Trigger, for_each_batch, query_id_of
+from orderloom.session import DEFAULTS
+from orderloom.streaming.sink import Trigger, append_once
 
 _NAME = "relay"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 @dataclass(frozen=True)
@@ -55,24 +57,41 @@ def relay(
 
     With a trigger that stops by itself, this returns only when the first query has caught up.
     """
-    spark, handed, owner = stream.sparkSession, location / _NAME, location / f"{_NAME}-query"
-
-    def hand_over(batch: DataFrame, batch_id: int) -> None:
-        query_id, target = query_id_of(location, _NAME), handed / f"{batch_id:012d}"
-        if not owner.exists():
-            owner.write_text(query_id)
-        if owner.read_text() != query_id:
-            raise CheckpointMismatch.at(location)
-        if not target.exists():
-            pending = location / "pending" / uuid.uuid4().hex
-            reduce(batch).write.parquet(pending.path)
-            if not pending.rename_to(target):
-                raise OSError(f"Could not move {pending.path} to {target.path}")
-
-    ship_package(spark)
-    handed.make_folder()
+    spark, handed = stream.sparkSession, location / _NAME
     reader = spark.readStream.schema(reduce(no_rows(spark, stream.schema)).schema)
-    first = for_each_batch(stream, location.path, _NAME, hand_over, trigger)
+    first = append_once(stream, location, _NAME, trigger, reduce)
     if trigger.get("availableNow") or trigger.get("once"):
         first.awaitTermination()
-    return Relay(first, follow(reader.parquet(handed.path, recursiveFileLookup=True)))
+    with _state_on_disk(spark):
+        return Relay(first, follow(reader.parquet(handed.path, recursiveFileLookup=True)))
+
+
+def remember(stream: DataFrame, items: str) -> DataFrame:
+    """Gather the arrays in ``items`` in the state store, under all other columns as their key.
+
+    In update mode, each key of a micro-batch comes out once, with the sorted items that it had
+    ``before`` and has ``after`` it. This is a native aggregation, so no key passes through Python.
+    """
+    # In a stream this is the time of the micro-batch, on both sides of the aggregation.
+    now, keys = F.current_timestamp(), stream.drop(items).columns
+    stamped = stream.select(*keys, F.struct(now.alias("at"), items).alias("arrival"))
+    gathered = stamped.groupBy(*keys).agg(F.collect_list("arrival").alias("arrivals"))
+    earlier = F.filter("arrivals", lambda arrival: arrival["at"] != now)
+    return gathered.select(
+        *keys,
+        F.sort_array(F.flatten(earlier[items])).alias("before"),
+        F.sort_array(F.flatten(F.col("arrivals")[items])).alias("after"),
+    )
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give the queries that start in the block RocksDB, unless the session has chosen a store."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, DEFAULTS[_STATE_STORE])
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -36,7 +37,8 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Start a query whose checkpoint lies beside its tables, so that the two stay together.
 
-    The scratch tables of a micro-batch are removed when it is done.
+    An aggregation delivers the rows that it has updated. The scratch tables of a micro-batch are
+    removed when it is done.
     """
 
     def in_workspace(batch: DataFrame, batch_id: int) -> None:
@@ -44,10 +46,38 @@ def for_each_batch(
             handle(batch, batch_id)
 
     checkpoint = _checkpoint(Location(stream.sparkSession, location), name)
-    writer = stream.writeStream.foreachBatch(in_workspace).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(in_workspace).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint.path).start()
 
 
+def append_once(
+    stream: DataFrame,
+    location: Location,
+    name: str,
+    trigger: Trigger,
+    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
+    """Add what ``reduce`` makes of each micro-batch to the folder ``name``, whole and once."""
+    owner = location / f"{name}-query"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        query_id, target = query_id_of(location, name), location / name / f"{batch_id:012d}"
+        if not owner.exists():
+            owner.write_text(query_id)
+        if owner.read_text() != query_id:
+            raise CheckpointMismatch.at(location)
+        if target.exists():
+            _skip(batch)
+            return
+        pending = location / "pending" / uuid.uuid4().hex
+        reduce(batch).write.parquet(pending.path)
+        if not pending.rename_to(target):
+            raise OSError(f"Could not move {pending.path} to {target.path}")
+
+    (location / name).make_folder()
+    return for_each_batch(stream, location.path, name, append, trigger)
+
+
 def maintain(
     stream: DataFrame,
     tables: TableSet,
@@ -70,8 +100,7 @@ def maintain(
             if applied.get(query_id) not in (batch_id - 1, batch_id):
                 raise CheckpointMismatch.at(tables.location)
             if applied[query_id] == batch_id:
-                # A stateful stream stores its state only if the micro-batch is run.
-                batch.write.format("noop").mode("append").save()
+                _skip(batch)
                 return None
             return tables.stage(base, update(batch, base), {query_id: batch_id})
 
@@ -85,5 +114,10 @@ def query_id_of(location: Location, name: str) -> str:
     return json.loads((_checkpoint(location, name) / "metadata").read_text())["id"]
 
 
+def _skip(batch: DataFrame) -> None:
+    """A stateful stream stores its state only if the micro-batch is run."""
+    batch.write.format("noop").mode("append").save()
+
+
 def _checkpoint(location: Location, name: str) -> Location:
     return location / "checkpoints" / name
