@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from orderloom.operators.backlog import LINE, ORDER, Backlog
@@ -18,13 +14,12 @@ from orderloom.schemas import LONG, TEXT, required
 from orderloom.scratch import materialize
 from orderloom.store.layout import Table
 from orderloom.store.table_set import Snapshot, TableSet
-from orderloom.streaming.relay import Relay, relay
+from orderloom.streaming.relay import Relay, relay, remember
 from orderloom.streaming.sink import AVAILABLE_NOW, Trigger, maintain
 
 _TOTALS = StructType(
     [required("customer_code", TEXT), required("line_count", LONG), required("total", LONG)]
 )
-_STATE = "lines array<struct<line_no: int, batch_seq: long, customer_code: string, total: long>>"
 # One entry of the state holds so many line numbers of an order, however large the order is.
 _ENTRY_LINES = 256
 
@@ -33,8 +28,9 @@ class LiveTotals:
     """Each line counts once, with the values of its valid row in the highest batch so far.
 
     Batches may arrive in any order, but the rows of a batch must arrive together. The lines are
-    kept in Spark's state store, so a micro-batch costs what it carries. Only the differences that
-    it makes go on to the table of totals, which has so many ``partitions``.
+    kept in Spark's state store, with their latest values in each micro-batch that sent them, so a
+    micro-batch touches only the orders that it carries. Only the differences that it makes go on
+    to the table of totals, which has so many ``partitions``.
     """
 
     def __init__(self, spark: SparkSession, location: str, partitions: int = 8):
@@ -45,8 +41,7 @@ class LiveTotals:
         """Follow a stream of payload rows."""
 
         def follow(lines: DataFrame) -> StreamingQuery:
-            entries = lines.groupBy(ORDER, "entry")
-            moves = entries.applyInPandasWithState(_rebook, _TOTALS, _STATE, "append", "NoTimeout")
+            moves = _rebook(remember(lines, "lines"))
             return maintain(moves, self.tables, _add_to_totals, trigger)
 
         return relay(rows, self.tables.location, _latest_lines, follow, trigger)
@@ -57,23 +52,30 @@ class LiveTotals:
 
 
 def _latest_lines(batch: DataFrame) -> DataFrame:
-    latest = Backlog(batch).valid.groupBy(*LINE).agg(F.max(line_state()).alias("line"))
-    entry = F.floor(F.col("line_no") / _ENTRY_LINES).alias("entry")
-    return latest.select(ORDER, entry, "line_no", "line.*")
-
-
-def _rebook(_: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Book each line that a later batch supersedes out, and its new values in."""
-    lines, bookings = {line[0]: tuple(line) for line in state.get[0]} if state.exists else {}, []
-    for rows in arrived:
-        for _, _, number, batch_seq, customer, total in rows.to_numpy().tolist():
-            old = lines.get(number)
-            if old is None or old[1] < batch_seq:
-                bookings += [(customer, 1, total), *([(old[2], -1, -old[3])] if old else [])]
-                lines[number] = number, batch_seq, customer, total
-    if bookings:
-        state.update((list(lines.values()),))
-        yield pd.DataFrame(bookings, columns=_TOTALS.names)
+    def entries(backlog: Backlog) -> DataFrame:
+        latest = backlog.valid.groupBy(*LINE).agg(F.max(line_state()).alias("line"))
+        entry = F.floor(F.col("line_no") / _ENTRY_LINES).alias("entry")
+        lines = latest.select(ORDER, entry, F.struct("line_no", "line.*").alias("line"))
+        return lines.groupBy(ORDER, "entry").agg(F.collect_list("line").alias("lines"))
+
+    return Backlog(batch).per_order(entries)
+
+
+def _rebook(entries: DataFrame) -> DataFrame:
+    """Book the lines of each entry out as they stood before, and in as they stand now."""
+
+    def bookings(sent: Column, sign: int) -> Column:
+        def is_latest(line: Column, place: Column) -> Column:
+            return ~F.get(sent, place + 1)["line_no"].eqNullSafe(line["line_no"])
+
+        def booking(line: Column) -> Column:
+            values = line["customer_code"], F.lit(sign).cast("long"), line["total"] * sign
+            return F.struct(*[value.alias(name) for value, name in zip(values, _TOTALS.names)])
+
+        return F.transform(F.filter(sent, is_latest), booking)
+
+    moves = F.concat(bookings(F.col("before"), -1), bookings(F.col("after"), 1))
+    return entries.select(F.inline(moves))
 
 
 def _add_to_totals(bookings: DataFrame, base: Snapshot) -> dict[str, DataFrame]:

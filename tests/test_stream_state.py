@@ -5,6 +5,7 @@ import shutil
 from datetime import timedelta
 
 from orderloom import schemas
+from orderloom.streaming.live_totals import LiveTotals
 from orderloom.streaming.order_sessions import OrderSessions
 from tests.helpers import NOON, assert_rows, line, payload_rows
 
@@ -49,3 +50,12 @@ def test_sessions_that_were_written_just_before_a_stop_count_once(spark, drop, s
     job = OrderSessions(session, store)
     deliver(session, job, drop, {48: [line()]})
     assert_rows(job.read(), [("PO-1", NOON, NOON + timedelta(hours=96), 3, 96)])
+
+
+def test_totals_are_kept_on_disk_and_without_python(spark, drop, store, capsys):
+    session = plain_session(spark)
+    job = LiveTotals(session, store)
+    deliver(session, job, drop, {5: [line(), line(line_no=2), line(line_no=300)]})
+    late = {4: [line(qty=9), line(line_no=3)], 6: [line(line_no=2, customer_code="NEW", qty=1)]}
+    assert_native_and_on_disk(deliver(session, job, drop, late), capsys)
+    assert_rows(job.read(), [("ACME", 3, 2250), ("NEW", 1, 250)])
