@@ -207,10 +207,11 @@ def order_changes(
     """
     versions, superseded = merge.version_rows(), merge.superseded_orders()
     traced = versions if sources is None else attach(versions, sources, "batch_seq")
+    written = merge.written_orders()
     changes = [
-        Change(merge.slots, merge.header_rows(), [superseded]),
-        Change(merge.slots, merge.line_rows(), merge.superseded_lines()),
-        Change(merge.slots, traced),
+        Change(merge.slots, merge.header_rows(), [superseded], written),
+        Change(merge.slots, merge.line_rows(), merge.superseded_lines(), written),
+        Change(merge.slots, traced, within=written),
     ]
     if dormant:
         returning = rows_of_orders(dormant, superseded)

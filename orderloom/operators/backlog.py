@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import too_long
 from orderloom.operators import validation
-from orderloom.operators.frames import attach, stack, tasks_for
+from orderloom.operators.frames import attach, stack, tasks_to_hold
 from orderloom.operators.sequences import Sequences
 from orderloom.operators.skew import NONE_HOT, HotGroups, hot_groups
 
@@ -81,7 +81,7 @@ class Backlog:
         windows and groupings within an order need no further shuffle. Hot orders go through the job
         separately, where each step spreads them by its own, finer key.
         """
-        hot, tasks = self._hot_orders | also_hot, tasks_for(self.rows)
+        hot, tasks = self._hot_orders | also_hot, tasks_to_hold(self.rows, *tables)
         is_hot, inputs = hot.contain(ORDER), [self.rows, *tables]
         rows, *others = [table.where(~is_hot).repartition(tasks, ORDER) for table in inputs]
         ordinary = job(replace(self, rows=rows, known_hot=NONE_HOT), *others)

@@ -9,9 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Both are sizes of compressed input.
+# All three are sizes of compressed input.
 _BYTES_PER_TASK = 8 * 1024 * 1024
 _LEAST_BYTES_PER_TASK = 32 * 1024
+_HELD_BYTES_PER_TASK = 4 * 1024 * 1024
+
+_MOST_TASKS = 100_000
+# Spark's figure for an unknown size is at least this.
+UNKNOWN_SIZE = 2**62
 
 
 def attach(
@@ -29,6 +34,18 @@ def attach(
     return rows.join(lookup.withColumnsRenamed(names), matches, how).drop(*names.values())
 
 
+def split_off(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is null or occurs in the one column of ``keys``, and all the others.
+
+    Rows that are bucketed by that column are neither shuffled nor sorted, if ``keys`` is a table.
+    Fresh from an aggregation, it would make Spark deal the rows out to match its partitions.
+    """
+    [key], hashed = keys.columns, keys.hint("shuffle_hash")
+    named = stack(rows.where(F.col(key).isNull()), rows.join(hashed, key, "left_semi"))
+    others = rows.where(F.col(key).isNotNull()).join(hashed, key, "left_anti")
+    return named, others.select(rows.columns)
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, by column name; a column that a part lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
@@ -56,6 +73,15 @@ def tasks_for(rows: DataFrame) -> int:
     return max(1, to_fill_cores, min(shuffle_partitions(spark), size // _BYTES_PER_TASK))
 
 
+def tasks_to_hold(*tables: DataFrame) -> int:
+    """How many tasks can sort or hash their share of ``tables`` in memory.
+
+    Unlike ``tasks_for``, this grows past the session's shuffle partitions, so the shares do not.
+    """
+    size = sum(size for size in map(scanned_bytes, tables) if size < UNKNOWN_SIZE)
+    return max(tasks_for(tables[0]), min(_MOST_TASKS, size // _HELD_BYTES_PER_TASK))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -24,10 +24,12 @@ from orderloom.operators.resends import compare_whole_orders
 from orderloom.operators.sequences import next_row, position, running_sum
 from orderloom.operators.skew import hot_groups
 from orderloom.operators.slots import Slots, as_slots, slot_bitmap
-from orderloom.scratch import observed
+from orderloom.scratch import materialize, observed
 
 # Stored rows that outweigh the backlog by more than this are worth narrowing to its orders first.
 _WORTH_NARROWING = 8
+# So are those of this size, unless the backlog outweighs them as much.
+_LARGE_STORE_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -120,7 +122,11 @@ class Merge:
         ``stored`` are orders, lines and versions that all carry the external id. They need hold
         only the orders that the backlog names.
         """
-        if scanned_bytes(stored[1]) > _WORTH_NARROWING * scanned_bytes(backlog.rows):
+        held, sent = scanned_bytes(stored[1]), scanned_bytes(backlog.rows)
+        if held > max(_LARGE_STORE_BYTES, sent // _WORTH_NARROWING):
+            # As a table, the ids are brought to the store's buckets and not the other way round.
+            stored = rows_of_orders(stored, materialize(backlog.order_ids))
+        elif held > _WORTH_NARROWING * sent:
             stored = rows_of_orders(stored, backlog.order_ids)
         orders, lines, versions = stored
 
@@ -158,6 +164,10 @@ class Merge:
         """One new version for each order and batch that writes it."""
         return self.stamp.on_versions(self.writes, "batch_seq", "lines_written")
 
+    def written_orders(self) -> DataFrame:
+        """The external ids of the orders that are written. No row of any other changes."""
+        return self.writes.where("is_last").select(ORDER)
+
     def superseded_orders(self) -> DataFrame:
         """Both ids of the stored orders that are written."""
         return self.writes.where("is_last").select(ORDER, "header.order_id").dropna()

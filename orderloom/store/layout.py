@@ -7,18 +7,21 @@ table for as long as it takes to write them, or to plan a read.
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from orderloom.locations import Location
-from orderloom.operators.frames import conform, cores, no_rows, scanned_bytes
+from orderloom.operators.frames import UNKNOWN_SIZE, conform, cores, no_rows, scanned_bytes
 from orderloom.operators.slots import SLOTS, partition_of
 
 # The folders of a table, each with those of its partitions that are current.
@@ -34,17 +37,26 @@ _GROUP_ROWS = 32_768
 _BLOOM_BYTES, _BLOOM_SIZES = 64 * 1024, 7
 # The chance is for each id of a list, so it has to be far below Parquet's usual one in a hundred.
 _FALSE_POSITIVES = 0.001
+# A partition with this many times the usual number of files would hold up a whole report.
+_LOPSIDED = 8
+# Every bucket takes a task, so buckets pay only for so many bytes, in one partition of so many.
+_WORTH_BUCKETS_BYTES, _WORTH_BUCKETS_ONE_IN = 2 * 1024 * 1024, 4
 
 
 def partitions_for(size_bytes: int) -> int:
     """A number of partitions that suits tables of this size."""
-    if size_bytes >= 2**62:
-        # Spark's figure for an unknown size.
+    if size_bytes >= UNKNOWN_SIZE:
         return _FEWEST
     small = min(_MOST_SMALL, size_bytes // _SMALL_PARTITION_BYTES)
     return min(SLOTS, 1 << (max(_FEWEST, small, size_bytes // _PARTITION_BYTES) - 1).bit_length())
 
 
+def is_lopsided(rows: DataFrame) -> bool:
+    """Files are written to a bounded size, so their number tells the size of a partition."""
+    files = Counter(map(posixpath.dirname, rows.inputFiles())).values()
+    return bool(files) and max(files) > _LOPSIDED * median(files)
+
+
 @dataclass(frozen=True)
 class Table:
     """One table of a set.
@@ -74,10 +86,15 @@ class Layout:
     root: Location
     partitions: int
 
-    def write(self, rows: DataFrame, folder: str) -> list[int]:
-        """Write a new folder, and return the partitions that got rows."""
+    def write(self, rows: DataFrame, folder: str, in_place: DataFrame | None = None) -> list[int]:
+        """Write a new folder, and return the partitions that got rows.
+
+        Further rows that are ``in_place``, as they come from buckets, are written with no shuffle.
+        """
         column = self.table.spread_by
         dealt = self._dealt(conform(rows, self.table.schema))
+        if in_place is not None:
+            dealt = dealt.union(conform(in_place, self.table.schema))
         storage = f"OPTIONS ({self._parquet_options()}) PARTITIONED BY ({_PART} INT)"
         with self._in_catalog((self.root / folder).qualified, storage) as name:
             dealt.withColumn(_PART, partition_of(column, self.partitions)).write.insertInto(name)
@@ -98,6 +115,14 @@ class Layout:
         with self._in_catalog(f"{self._escaped}/{{{','.join(choices)}}}") as name:
             return self.root.spark.table(name)
 
+    def worthwhile_buckets(self, folders: Folders) -> DataFrame | None:
+        """Some partitions as buckets, unless they are too few, too small or too uneven for that."""
+        count = sum(map(len, folders.values()))
+        if self.partitions == 1 or count * _WORTH_BUCKETS_ONE_IN < self.partitions:
+            return None
+        rows = self.scan_buckets(folders)
+        return None if scanned_bytes(rows) < _WORTH_BUCKETS_BYTES or is_lopsided(rows) else rows
+
     @cached_property
     def _escaped(self) -> str:
         """The root as Spark's readers must be given it, since they take paths for patterns."""

@@ -7,11 +7,8 @@ orders that it names, and a report joins the tables partition by partition.
 
 from __future__ import annotations
 
-import posixpath
-from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
-from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +20,7 @@ from orderloom.functions.times import time_slot
 from orderloom.operators.backlog import ORDER
 from orderloom.operators.frames import stack
 from orderloom.operators.slots import Slots, slots_of
-from orderloom.store.layout import Table
+from orderloom.store.layout import Table, is_lopsided
 from orderloom.store.table_set import Snapshot, TableSet
 
 ORDER_TABLES = ("orders", "lines", "versions")
@@ -48,9 +45,6 @@ STORE_TABLES = {
     "back_outs": Table(schemas.BACK_OUTS, "file_name", coarser=_SMALL),
 }
 
-# A partition with this many times the usual number of files would hold up a whole report.
-_LOPSIDED = 8
-
 
 class CopyMismatch(RuntimeError):
     """A copied table does not hold exactly the rows of its source."""
@@ -71,7 +65,7 @@ def order_tables(
     and reports shuffle them as they do a plain extract.
     """
     orders, lines, versions = (snapshot.read(name, slots) for name in ORDER_TABLES)
-    if slots is None and (_is_lopsided(lines) or _is_lopsided(versions)):
+    if slots is None and (is_lopsided(lines) or is_lopsided(versions)):
         return orders, lines.drop(ORDER), versions.drop(ORDER)
     return orders, lines, versions
 
@@ -139,12 +133,6 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(*[summary(name, rows) for name, rows in tables.items()])
 
 
-def _is_lopsided(rows: DataFrame) -> bool:
-    """Files are written to a bounded size, so their number tells the size of a partition."""
-    files = Counter(map(posixpath.dirname, rows.inputFiles())).values()
-    return bool(files) and max(files) > _LOPSIDED * median(files)
-
-
 def _compare(*both: Mapping[str, DataFrame]) -> None:
     sides = [_fingerprint(name, rows) for tables in both for name, rows in tables.items()]
     unmatched = stack(*sides).groupBy("table", "rows", "checksum").count().where("count = 1")

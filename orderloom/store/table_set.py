@@ -15,23 +15,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.locations import Location
-from orderloom.operators.frames import attach, scanned_bytes, stack
+from orderloom.operators.frames import attach, scanned_bytes, split_off, stack
 from orderloom.operators.slots import SLOTS, Slots, slots_of, with_slots
 from orderloom.session import side_by_side
 from orderloom.store.commits import Commits, Manifest, retrying
 from orderloom.store.layout import Folders, Layout, Table, partitions_for
 
+# Beside a change of so many times their size, stored rows add little to its shuffle.
+_DWARFING = 8
+
 
 @dataclass(frozen=True)
 class Change:
     """What a commit does to one table, all of it within ``slots``.
 
     The rows that agree with a row of one of ``removed``, in all of its columns, go. ``added`` come.
+    ``within`` may list all values of the table's ``spread_by`` that are concerned. The rows of all
+    other values are then copied bucket by bucket, without a shuffle.
     """
 
     slots: Slots
     added: DataFrame | None = None
     removed: Sequence[DataFrame] = ()
+    within: DataFrame | None = None
 
     def applied_to(self, rows: DataFrame) -> DataFrame:
         for keys in self.removed:
@@ -51,7 +57,11 @@ class Snapshot:
 
     def read(self, name: str, slots: Slots | None) -> DataFrame:
         """The partitions that hold ``slots``, or all. No other is opened, or even listed."""
-        return self[name] if slots is None else self.layout(name).scan(self.split(name, slots)[0])
+        if slots is None:
+            return self[name]
+        layout, (folders, _) = self.layout(name), self.split(name, slots)
+        buckets = layout.worthwhile_buckets(folders)
+        return layout.scan(folders) if buckets is None else buckets
 
     def matching(self, name: str, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``wanted`` in all of its columns."""
@@ -153,7 +163,18 @@ def _rewrite(base: Snapshot, name: str, change: Change | DataFrame) -> Folders:
         return base.folders(name)
     touched, others = base.split(name, change.slots)
     folder = f"{base.manifest.number + 1:012d}-{uuid.uuid4().hex}"
-    written = layout.write(change.applied_to(layout.scan(touched)), folder)
+    concerned, in_place = _concerned(layout, touched, change.within)
+    written = layout.write(change.applied_to(concerned), folder, in_place)
     if set(written) & set().union(*others.values()):
         raise ValueError(f"Rows for {name} lie outside the slots that were given for them.")
     return {**others, folder: written} if written else others
+
+
+def _concerned(
+    layout: Layout, folders: Folders, within: DataFrame | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The stored rows that have to meet a change, and those, if any, that can stay in place."""
+    buckets = None if within is None else layout.worthwhile_buckets(folders)
+    if buckets is None or scanned_bytes(within) > _DWARFING * scanned_bytes(buckets):
+        return layout.scan(folders), None
+    return split_off(buckets, within)
