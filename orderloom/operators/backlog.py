@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property, wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import too_long
@@ -30,11 +30,13 @@ class Backlog:
 
     ``rows`` is sampled for hot groups, so it should be cheap to scan: a table, not a parse.
     ``known_hot`` spares the sampling of orders when the hot ones are already known.
+    ``is_dealt`` says that ``per_order`` has given each order to one task.
     """
 
     rows: DataFrame
     currency: str = validation.HOME_CURRENCY
     known_hot: HotGroups | None = None
+    is_dealt: bool = False
 
     @cached_property
     def validated(self) -> DataFrame:
@@ -84,12 +86,26 @@ class Backlog:
         hot, tasks = self._hot_orders | also_hot, tasks_to_hold(self.rows, *tables)
         is_hot, inputs = hot.contain(ORDER), [self.rows, *tables]
         rows, *others = [table.where(~is_hot).repartition(tasks, ORDER) for table in inputs]
-        ordinary = job(replace(self, rows=rows, known_hot=NONE_HOT), *others)
+        ordinary = job(replace(self, rows=rows, known_hot=NONE_HOT, is_dealt=True), *others)
         if not hot:
             return ordinary
         rows, *others = [table.where(is_hot) for table in inputs]
         return stack(ordinary, job(replace(self, rows=rows, known_hot=self._hot_orders), *others))
 
+    def with_submission(self, rows: DataFrame, facts: DataFrame) -> DataFrame:
+        """Join ``facts``, one row per order and batch, to ``rows``. Null batches match each other.
+
+        A join would shuffle both sides by order and batch. For orders that are dealt out already, a
+        window does the same where they lie.
+        """
+        if not self.is_dealt:
+            return attach(rows, facts, SUBMISSION)
+        packed = facts.select(*SUBMISSION, F.struct(*facts.drop(*SUBMISSION).columns).alias("_own"))
+        shared = F.first("_own", True).over(Window.partitionBy(*SUBMISSION))
+        both = stack(rows, packed).withColumn("_facts", shared)
+        matched = both.where(F.col("_own").isNull() & F.col("_facts").isNotNull())
+        return matched.select(*rows.columns, "_facts.*")
+
     def oversize_batches(self) -> DataFrame:
         """``batch_seq`` and ``oversize_rows`` of the batches with a valid row that is too long.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import line_value, value_of
 from orderloom.operators.backlog import LINE, ORDER, SUBMISSION, Backlog
 from orderloom.operators.changes import CHANGED, LINE_VALUES, NEW, UNCHANGED
-from orderloom.operators.frames import attach, stack
+from orderloom.operators.frames import stack
 from orderloom.operators.sequences import latest_before, next_row, position
 from orderloom.operators.validation import is_valid
 
@@ -34,7 +34,7 @@ def compare_whole_orders(backlog: Backlog, lines: DataFrame) -> DataFrame:
         F.when(previous.isNull(), NEW).when(previous == values, UNCHANGED).otherwise(CHANGED),
     )
     rows = backlog.by_line.annotate_in_steps(
-        attach(stack(_submitted(backlog), _stored(lines)), _turns(backlog), SUBMISSION),
+        backlog.with_submission(stack(_submitted(backlog), _stored(lines)), _turns(backlog)),
         {"carried": position(), "origin": latest_before(F.col("own"))},
         {
             "earlier": latest_before(F.when(values.isNotNull(), F.struct(streak, values))),
@@ -60,9 +60,14 @@ def compare_whole_orders(backlog: Backlog, lines: DataFrame) -> DataFrame:
     return judged.select(*LINE, F.inline(F.array_compact(F.array(_own_change(), _deletion()))))
 
 
+def _takers(backlog: Backlog) -> DataFrame:
+    """The rows that take a number, as all valid ones do. Whatever reads them shares one shuffle."""
+    return backlog.validated.where(F.col("line_no").isNotNull() & ~F.col("is_duplicate"))
+
+
 def _submitted(backlog: Backlog) -> DataFrame:
     """The row that takes each number in each submission. Only a valid one has values."""
-    takers = backlog.validated.where(F.col("line_no").isNotNull() & ~F.col("is_duplicate"))
+    takers = _takers(backlog)
     return takers.withColumnRenamed("qty", "quantity").select(
         *LINE,
         "batch_seq",
@@ -87,7 +92,7 @@ def _stored(lines: DataFrame) -> DataFrame:
 def _turns(backlog: Backlog) -> DataFrame:
     """Each order's turns, numbered and linked. The store's has no batch, so it comes first."""
     batches = F.explode(F.array("batch_seq", F.lit(None))).alias("batch_seq")
-    dated = backlog.valid.select(ORDER, batches, "order_date")
+    dated = _takers(backlog).where(is_valid()).select(ORDER, batches, "order_date")
     turns = dated.groupBy(*SUBMISSION).agg(F.min("order_date").alias("order_date"))
     following = next_row("batch_seq", "order_date")
     return backlog.by_order.annotate(turns, turn=position(), next_turn=following)

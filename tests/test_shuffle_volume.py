@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import copy_store
+from orderloom.operators.backlog import ORDER, Backlog
+from orderloom.operators.resends import compare_whole_orders
 from orderloom.plans.catalog import all_jobs
 from orderloom.plans.rehearsal import Rehearsal
 from orderloom.sources.tables import TableFolder
@@ -17,6 +19,7 @@ from tests.helpers import (
     LONG_AGO,
     NOON,
     csv_text,
+    final_plan,
     line,
     payload_rows,
     posts,
@@ -33,6 +36,7 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Each job, with the number of lines that it adds to each named order.
 LINES_GAINED = {
     "ingest_concurrent_writers": 1,
+    "replace_resent_orders": 2 - LINES_EACH,
 }
 
 
@@ -91,3 +95,12 @@ def test_the_lines_of_other_orders_are_not_shuffled(spark, folder, store, monkey
     lines = order_store(spark, store).snapshot()["lines"]
     expected = ORDERS * LINES_EACH + NAMED * LINES_GAINED[name]
     assert tuples(lines.agg(F.count("*"), F.count_distinct("order_line_id"))) == [(expected,) * 2]
+
+
+def test_replacing_orders_shuffles_the_feed_once(spark, folder):
+    data = TableFolder(spark, folder)
+    lines = data.lines.withColumn(ORDER, F.upper("order_id"))
+    with settings(spark, NO_BROADCASTS), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("orderloom.operators.frames._LEAST_BYTES_PER_TASK", 1)
+        plan = final_plan(Backlog(data.payload_rows).per_order(compare_whole_orders, lines))
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 2
