@@ -37,6 +37,7 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 LINES_GAINED = {
     "ingest_concurrent_writers": 1,
     "replace_resent_orders": 2 - LINES_EACH,
+    "ingest_resume_after_stop": 1,
 }
 
 
