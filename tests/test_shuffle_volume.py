@@ -38,6 +38,7 @@ LINES_GAINED = {
     "ingest_concurrent_writers": 1,
     "replace_resent_orders": 2 - LINES_EACH,
     "ingest_resume_after_stop": 1,
+    "ingest_folder_replay": 1,
 }
 
 
