@@ -39,6 +39,7 @@ LINES_GAINED = {
     "replace_resent_orders": 2 - LINES_EACH,
     "ingest_resume_after_stop": 1,
     "ingest_folder_replay": 1,
+    "ingest_csv_stream": 1,
 }
 
 
