@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from orderloom import schemas
 from orderloom.functions.text import folded, has_text, too_long
 from orderloom.operators.backlog import ORDER
-from orderloom.operators.frames import attach, stack
+from orderloom.operators.frames import attach, stack, tasks_to_hold
+from orderloom.operators.skew import hot_groups
 
 # A submitted row cannot be stored as it is without these.
 _NEEDED_IN_PAYLOAD = [ORDER, "order_date", "line_no", "sku", "qty", "unit_price_cents"]
@@ -21,30 +22,22 @@ def store_violations(orders: DataFrame, lines: DataFrame, versions: DataFrame) -
     Covers required columns, length limits, unique ids and numbers, lines and versions without an
     order, and orders without lines or versions.
     """
-    known = orders.select("order_id").distinct()
 
     def check_child(rows: DataFrame, schema: StructType, number: str) -> DataFrame:
-        row_id = schema.names[0]
+        repeated = _sharing(rows, ["order_id", number])
         return stack(
-            _check_table(rows, schema),
-            _breaking(attach(rows, known, "order_id", "left_anti"), row_id, "orphan"),
-            _breaking(_sharing(rows, ["order_id", number]), row_id, "repeated_number"),
+            _check_table(rows, schema), _breaking(repeated, schema.names[0], "repeated_number")
         )
 
-    def without(children: DataFrame) -> DataFrame:
-        return orders.join(children.select("order_id").distinct(), "order_id", "left_anti")
-
     found = {
         "stored_orders": stack(
             _check_table(orders, schemas.ORDERS),
             _breaking(_sharing(orders, [ORDER]), "order_id", "repeated_external_id"),
-            _breaking(without(lines), "order_id", "no_lines"),
-            _breaking(without(versions), "order_id", "no_version"),
         ),
         "stored_lines": check_child(lines, schemas.LINES, "line_no"),
         "stored_versions": check_child(versions, schemas.VERSIONS, "version_number"),
     }
-    return stack(*[rows.select(F.lit(n).alias("table_name"), "*") for n, rows in found.items()])
+    return stack(_by_table(found), _check_references(orders, lines, versions))
 
 
 def payload_violations(rows: DataFrame) -> DataFrame:
@@ -90,7 +83,7 @@ def spelling_collisions(rows: DataFrame, orders: DataFrame, lines: DataFrame) ->
 def _check_table(rows: DataFrame, schema: StructType) -> DataFrame:
     row_id = schema.names[0]
     needed = [field.name for field in schema if not field.nullable]
-    repeated = rows.groupBy(row_id).count().where(F.col("count") > 1)
+    repeated = _sharing(rows, [row_id]).select(row_id).distinct()
     return stack(
         _check_values(rows, F.col(row_id), needed), _breaking(repeated, row_id, "repeated_id")
     )
@@ -109,9 +102,50 @@ def _check_values(rows: DataFrame, row_id: Column, needed: list[str]) -> DataFra
     )
 
 
+def _check_references(orders: DataFrame, lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Rows without their order, and orders without lines or versions, in one shuffle."""
+    members = {
+        name: rows.select(F.col(row_id).alias("row_id"), "order_id")
+        for name, rows, row_id in (
+            ("stored_orders", orders, "order_id"),
+            ("stored_lines", lines, "order_line_id"),
+            ("stored_versions", versions, "order_version_id"),
+        )
+    }
+    table = F.col("table_name")
+    present = {name: F.max(table == name) for name in members}
+    is_order, has_no_id = table == "stored_orders", F.col("order_id").isNull()
+    verdicts = F.array(
+        F.when(~F.col("stored_orders"), "orphan"),
+        F.when(is_order & (has_no_id | ~F.col("stored_lines")), "no_lines"),
+        F.when(is_order & (has_no_id | ~F.col("stored_versions")), "no_version"),
+    )
+    families = _with_group(_by_table(members), ["order_id"], **present)
+    return families.select(table, "row_id", F.explode(F.array_compact(verdicts)).alias("rule"))
+
+
 def _sharing(rows: DataFrame, key: list[str]) -> DataFrame:
-    repeated = rows.groupBy(*key).count().where(F.col("count") > 1)
-    return attach(rows, repeated, key, "left_semi")
+    return _with_group(rows, key, sharers=F.count("*")).where(F.col("sharers") > 1)
+
+
+def _with_group(rows: DataFrame, key: list[str], **aggregates: Column) -> DataFrame:
+    """Give each row the aggregates of all rows with its key. Nulls are a key like any other.
+
+    Ids compress so well that Spark, going by bytes, would have one task hold millions of them. So
+    the number of tasks follows the size of the table. Hot keys are aggregated and joined instead.
+    """
+    hot, group = hot_groups(rows, *key), Window.partitionBy(*key)
+    dealt = rows.where(~hot.contain(*key)).repartition(tasks_to_hold(rows), *key)
+    ordinary = dealt.withColumns({name: value.over(group) for name, value in aggregates.items()})
+    if not hot:
+        return ordinary
+    crowded = rows.where(hot.contain(*key))
+    sums = crowded.groupBy(*key).agg(*[value.alias(name) for name, value in aggregates.items()])
+    return stack(ordinary, attach(crowded, sums, key))
+
+
+def _by_table(parts: dict[str, DataFrame]) -> DataFrame:
+    return stack(*[rows.select(F.lit(n).alias("table_name"), "*") for n, rows in parts.items()])
 
 
 def _breaking(rows: DataFrame, row_id: str, rule: str) -> DataFrame:

@@ -12,6 +12,7 @@ from orderloom.operators.backlog import ORDER, Backlog
 from orderloom.operators.resends import compare_whole_orders
 from orderloom.plans.catalog import all_jobs
 from orderloom.plans.rehearsal import Rehearsal
+from orderloom.quality.integrity import store_violations
 from orderloom.sources.tables import TableFolder
 from orderloom.store.order_store import order_store
 from tests.awkward_tables import write_tables
@@ -22,6 +23,7 @@ from tests.helpers import (
     final_plan,
     line,
     payload_rows,
+    planned,
     posts,
     settings,
     stored_line,
@@ -107,3 +109,10 @@ def test_replacing_orders_shuffles_the_feed_once(spark, folder):
         patch.setattr("orderloom.operators.frames._LEAST_BYTES_PER_TASK", 1)
         plan = final_plan(Backlog(data.payload_rows).per_order(compare_whole_orders, lines))
     assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 2
+
+
+def test_the_tasks_that_count_keys_grow_with_the_table(spark, folder, monkeypatch):
+    monkeypatch.setattr("orderloom.operators.frames._HELD_BYTES_PER_TASK", 4096, raising=False)
+    plan = planned(store_violations(*TableFolder(spark, folder).order_tables))
+    tasks = re.findall(r"Exchange hashpartitioning\(order_line_id#\d+, (\d+)\)", plan)
+    assert tasks and min(map(int, tasks)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
