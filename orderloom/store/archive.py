@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.times import moment
 from orderloom.operators.backlog import ORDER
-from orderloom.operators.frames import stack
+from orderloom.operators.frames import split_off, stack
 from orderloom.operators.order_joins import join_by_order, order_key, rows_of_orders
 from orderloom.operators.slots import Slots, with_slots
 from orderloom.scratch import workspace
@@ -47,10 +47,13 @@ class Archive:
             chosen, slots = with_slots(choose(live).select(ORDER, "order_id"), ORDER)
             if not slots:
                 return
-            ids, rows = chosen.drop(ORDER), zip(ORDER_TABLES, order_tables(live, slots))
-            arrivals = {name: Change(slots, r.join(ids, "order_id", "semi")) for name, r in rows}
+            ids, names, arrivals = chosen.drop(ORDER), chosen.select(ORDER), {}
+            for name, rows in zip(ORDER_TABLES, order_tables(live, slots)):
+                concerned, _ = split_off(rows, names)
+                arrivals[name] = Change(slots, concerned.join(ids, "order_id", "semi"), (), names)
             filled = self.cold.stage(cold, arrivals)
-            emptied = self.live.stage(live, dict.fromkeys(arrivals, Change(slots, removed=[ids])))
+            departure = Change(slots, removed=[ids], within=names)
+            emptied = self.live.stage(live, dict.fromkeys(arrivals, departure))
             _check_counts((cold, live), (filled, emptied), slots)
             self.cold.publish(filled)
             self.live.publish(emptied)
@@ -85,7 +88,8 @@ class Archive:
             if slots:
                 live = self.live.publish(self.live.stage(live, {}))
             if slots or reopenings(cold) != reopenings(live):
-                removal = Change(slots, removed=[leftovers.select("order_id")])
+                ids, names = leftovers.select("order_id"), leftovers.select(ORDER)
+                removal = Change(slots, removed=[ids], within=names)
                 changes, done = dict.fromkeys(ORDER_TABLES, removal), {REOPENINGS: reopenings(live)}
                 cold = self.cold.publish(self.cold.stage(cold, changes, done))
         return cold, live

@@ -42,6 +42,7 @@ LINES_GAINED = {
     "ingest_resume_after_stop": 1,
     "ingest_folder_replay": 1,
     "ingest_csv_stream": 1,
+    "reopen_archived_orders": 1,
 }
 
 
@@ -70,7 +71,7 @@ def folder(spark, tmp_path_factory) -> str:
 
 def shuffled_rows(spark, action) -> int:
     """The rows that all stages of ``action`` write to shuffles, whichever thread starts them."""
-    context = spark.sparkContext._jsc.sc()
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
     def next_stage() -> int:
         group = uuid4().hex
@@ -78,12 +79,13 @@ def shuffled_rows(spark, action) -> int:
         spark.range(1).collect()
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
         context.listenerBus().waitUntilEmpty()
-        tracker = spark.sparkContext.statusTracker()
         return tracker.getJobInfo(tracker.getJobIdsForGroup(group)[0]).stageIds[0]
 
     first = next_stage()
     action()
-    stages = map(context.statusStore().lastStageAttempt, range(first, next_stage()))
+    # A long session forgets its skipped stages first. They shuffled nothing.
+    known = filter(tracker.getStageInfo, range(first, next_stage()))
+    stages = map(context.statusStore().lastStageAttempt, known)
     return sum(stage.shuffleWriteRecords() for stage in stages)
 
 
