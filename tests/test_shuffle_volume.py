@@ -43,6 +43,7 @@ LINES_GAINED = {
     "ingest_folder_replay": 1,
     "ingest_csv_stream": 1,
     "reopen_archived_orders": 1,
+    "upsert_order_lines": 1,
 }
 
 
