@@ -44,6 +44,7 @@ LINES_GAINED = {
     "ingest_csv_stream": 1,
     "reopen_archived_orders": 1,
     "upsert_order_lines": 1,
+    "append_order_versions": 1,
 }
 
 
