@@ -45,6 +45,7 @@ LINES_GAINED = {
     "reopen_archived_orders": 1,
     "upsert_order_lines": 1,
     "append_order_versions": 1,
+    "upsert_order_headers": 1,
 }
 
 
