@@ -46,6 +46,7 @@ LINES_GAINED = {
     "upsert_order_lines": 1,
     "append_order_versions": 1,
     "upsert_order_headers": 1,
+    "upsert_returned_ids": 1,
 }
 
 
