@@ -47,6 +47,7 @@ LINES_GAINED = {
     "append_order_versions": 1,
     "upsert_order_headers": 1,
     "upsert_returned_ids": 1,
+    "ingest_mixed_channels": 1,
 }
 
 
