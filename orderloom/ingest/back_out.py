@@ -188,8 +188,9 @@ def _corrections(
     versions = versions.withColumns({name: F.lit(value) for name, value in trace.items()})
     changed = verdicts.where(action != KEPT).select(ORDER)
     removed = verdicts.where(action == REMOVED).select(ORDER)
+    outdated = differences.select("stored.order_line_id").dropna()
     return {
-        "orders": Change(slots, stamp.on_orders(corrected), [changed]),
-        "lines": Change(slots, lines, [differences.select("stored.order_line_id").dropna()]),
-        "versions": Change(slots, versions, [removed]),
+        "orders": Change(slots, stamp.on_orders(corrected), [changed], changed),
+        "lines": Change(slots, lines, [outdated], changed),
+        "versions": Change(slots, versions, [removed], changed),
     }

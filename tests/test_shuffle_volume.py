@@ -48,6 +48,7 @@ LINES_GAINED = {
     "upsert_order_headers": 1,
     "upsert_returned_ids": 1,
     "ingest_mixed_channels": 1,
+    "back_out_file": 0,
 }
 
 
