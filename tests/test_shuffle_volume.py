@@ -49,6 +49,7 @@ LINES_GAINED = {
     "upsert_returned_ids": 1,
     "ingest_mixed_channels": 1,
     "back_out_file": 0,
+    "ingest_stop_on_oversize": 1,
 }
 
 
