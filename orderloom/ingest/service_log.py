@@ -47,7 +47,7 @@ def replay_service_log(
     before, merge = run.last.base, run.last.merge
 
     asked, slots = with_slots(_named_orders(lookups, before), ORDER)
-    named = asked.select(ORDER).distinct()
+    named = materialize(asked.select(ORDER).distinct())
     at_start = order_summaries(*rows_of_orders(order_tables(before, slots), named))
     request = {"time": F.col("batch_seq.time"), "last_request_id": F.col("batch_seq.number")}
     [writes] = rows_of_orders([merge.history().withColumns(request)], named)

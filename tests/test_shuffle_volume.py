@@ -50,6 +50,7 @@ LINES_GAINED = {
     "ingest_mixed_channels": 1,
     "back_out_file": 0,
     "ingest_stop_on_oversize": 1,
+    "replay_service_log": 1,
 }
 
 
