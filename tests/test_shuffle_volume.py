@@ -51,6 +51,7 @@ LINES_GAINED = {
     "back_out_file": 0,
     "ingest_stop_on_oversize": 1,
     "replay_service_log": 1,
+    "ingest_csv_folder": 1,
 }
 
 
