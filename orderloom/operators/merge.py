@@ -173,8 +173,8 @@ class Merge:
         return self.writes.where("is_last").select(ORDER, "header.order_id").dropna()
 
     def superseded_lines(self) -> list[DataFrame]:
-        """The ids of the stored lines that are overwritten, and the numbers of those deleted."""
-        overwritten = self.changes.select("final.stored.order_line_id").dropna()
+        """By order: the ids of the stored lines that are overwritten, and the numbers deleted."""
+        overwritten = self.changes.select(ORDER, "final.stored.order_line_id").dropna()
         deleted = self.changes.where("drops_stored").select(*LINE)
         return [overwritten, deleted] if self.counts["dropped"] else [overwritten]
 

@@ -17,11 +17,12 @@ from dataclasses import dataclass
 from functools import cached_property
 from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.locations import Location
-from orderloom.operators.frames import UNKNOWN_SIZE, conform, cores, no_rows, scanned_bytes
+from orderloom.operators.frames import UNKNOWN_SIZE, conform, cores, no_rows, scanned_bytes, stack
 from orderloom.operators.slots import SLOTS, partition_of
 
 # The folders of a table, each with those of its partitions that are current.
@@ -123,6 +124,21 @@ class Layout:
         rows = self.scan_buckets(folders)
         return None if scanned_bytes(rows) < _WORTH_BUCKETS_BYTES or is_lopsided(rows) else rows
 
+    def without(self, buckets: DataFrame, keys: DataFrame) -> DataFrame:
+        """Drop the rows that agree with a row of ``keys``, and leave the others in their buckets.
+
+        ``keys`` must include ``spread_by``. A join would shuffle both sides by all of its columns,
+        whereas for a window it is enough to bring the keys to the buckets.
+        """
+        column, spread = self.table.spread_by, (self.partitions, "_spread")
+        # Only under a new name does Spark see that the parts of a union are spread alike.
+        buckets, keys = (rows.withColumnRenamed(column, "_spread") for rows in (buckets, keys))
+        both = stack(buckets, keys.repartition(*spread).withColumn("_gone", F.lit(True)))
+        gone = F.max("_gone").over(Window.partitionBy(*keys.columns))
+        # It then leaves out this repartition, which is for sessions that do not read by bucket.
+        kept = both.repartition(*spread).withColumn("_gone", gone).where(F.col("_gone").isNull())
+        return kept.drop("_gone").withColumnRenamed("_spread", column)
+
     @cached_property
     def _escaped(self) -> str:
         """The root as Spark's readers must be given it, since they take paths for patterns."""

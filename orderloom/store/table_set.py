@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +31,8 @@ class Change:
 
     The rows that agree with a row of one of ``removed``, in all of its columns, go. ``added`` come.
     ``within`` may list all values of the table's ``spread_by`` that are concerned. The rows of all
-    other values are then copied bucket by bucket, without a shuffle.
+    other values are then copied bucket by bucket, without a shuffle. If each of ``removed`` has
+    that column too, only ``added`` is shuffled.
     """
 
     slots: Slots
@@ -163,18 +164,22 @@ def _rewrite(base: Snapshot, name: str, change: Change | DataFrame) -> Folders:
         return base.folders(name)
     touched, others = base.split(name, change.slots)
     folder = f"{base.manifest.number + 1:012d}-{uuid.uuid4().hex}"
-    concerned, in_place = _concerned(layout, touched, change.within)
-    written = layout.write(change.applied_to(concerned), folder, in_place)
+    moving, in_place = _changed(layout, touched, change)
+    written = layout.write(moving, folder, in_place)
     if set(written) & set().union(*others.values()):
         raise ValueError(f"Rows for {name} lie outside the slots that were given for them.")
     return {**others, folder: written} if written else others
 
 
-def _concerned(
-    layout: Layout, folders: Folders, within: DataFrame | None
+def _changed(
+    layout: Layout, folders: Folders, change: Change
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The stored rows that have to meet a change, and those, if any, that can stay in place."""
+    """The rows after a change: those that need a shuffle, and those, if any, that stay in place."""
+    within, spread_by = change.within, layout.table.spread_by
     buckets = None if within is None else layout.worthwhile_buckets(folders)
     if buckets is None or scanned_bytes(within) > _DWARFING * scanned_bytes(buckets):
-        return layout.scan(folders), None
-    return split_off(buckets, within)
+        return change.applied_to(layout.scan(folders)), None
+    concerned, others = split_off(buckets, within)
+    if change.added is None or any(spread_by not in keys.columns for keys in change.removed):
+        return change.applied_to(concerned), others
+    return change.added, stack(others, reduce(layout.without, change.removed, concerned))

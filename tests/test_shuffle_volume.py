@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import copy_store
+from orderloom.ingest.batches import archived_batches
+from orderloom.ingest.run import ImportRun, order_changes
 from orderloom.operators.backlog import ORDER, Backlog
 from orderloom.operators.resends import compare_whole_orders
 from orderloom.plans.catalog import all_jobs
@@ -19,6 +21,7 @@ from tests.awkward_tables import write_tables
 from tests.helpers import (
     LONG_AGO,
     NOON,
+    assert_rows,
     csv_text,
     final_plan,
     line,
@@ -127,3 +130,35 @@ def test_the_tasks_that_count_keys_grow_with_the_table(spark, folder, monkeypatc
     plan = planned(store_violations(*TableFolder(spark, folder).order_tables))
     tasks = re.findall(r"Exchange hashpartitioning\(order_line_id#\d+, (\d+)\)", plan)
     assert tasks and min(map(int, tasks)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.fixture
+def large_run(spark, folder, store, monkeypatch):
+    """An import into a store that counts as large, in a session that broadcasts nothing."""
+    tables = TableFolder(spark, folder).extracts
+    first = tables["lines"].where("order_line_id = 'po-0/1'")
+    repeat = first.withColumn("order_line_id", F.lit("repeat"))
+    orphan = first.withColumns({"order_line_id": F.lit("orphan"), "order_id": F.lit("lost")})
+    tables["lines"] = tables["lines"].union(repeat).union(orphan)
+    copy_store(spark, tables, store, 4, verify=False)
+    monkeypatch.setattr("orderloom.store.layout._WORTH_BUCKETS_BYTES", 0)
+    with settings(spark, NO_BROADCASTS):
+        yield ImportRun(spark, store)
+
+
+def changes_for(run: ImportRun, lines: list[dict]) -> dict:
+    batches = archived_batches(payload_rows(run.store.spark, lines))
+    return order_changes(run.compare(run.known, batches).merge, batches.sources)
+
+
+def test_a_commit_leaves_the_other_lines_of_a_written_order_in_place(spark, large_run):
+    amended = [line(order_external_id=f"PO-{n}") for n in range(NAMED)]
+    change, base, staged = changes_for(large_run, amended)["lines"], large_run.known, []
+    shuffled = shuffled_rows(
+        spark, lambda: staged.append(large_run.store.stage(base, {"lines": change}))
+    )
+    assert shuffled < NAMED * LINES_EACH / 2
+
+    lines = staged[0]["lines"]
+    assert lines.count() == ORDERS * LINES_EACH + 2
+    assert_rows(lines, tuples(change.applied_to(base["lines"]), *lines.columns))
