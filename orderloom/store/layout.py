@@ -32,6 +32,9 @@ _PART = "part"
 _PARTITION_BYTES = 128 * 1024 * 1024
 # A small store gets more partitions than its bytes call for, so that it has room to grow.
 _SMALL_PARTITION_BYTES, _FEWEST, _MOST_SMALL = 128 * 1024, 8, 32
+# One task sorts a partition to write it, at ten times its stored size or more, and spills the rest.
+# So partitions outgrow this size only once there are so many that their files would be a burden.
+_SORTABLE_BYTES, _MOST_SORTABLE = 32 * 1024 * 1024, 4096
 # A row group is the least that statistics or a Bloom filter can rule out.
 _GROUP_ROWS = 32_768
 # Parquet keeps the smallest Bloom filter that suits a group, of so many sizes, each half the last.
@@ -49,7 +52,9 @@ def partitions_for(size_bytes: int) -> int:
     if size_bytes >= UNKNOWN_SIZE:
         return _FEWEST
     small = min(_MOST_SMALL, size_bytes // _SMALL_PARTITION_BYTES)
-    return min(SLOTS, 1 << (max(_FEWEST, small, size_bytes // _PARTITION_BYTES) - 1).bit_length())
+    sortable = min(_MOST_SORTABLE, size_bytes // _SORTABLE_BYTES)
+    wanted = max(_FEWEST, small, sortable, size_bytes // _PARTITION_BYTES)
+    return min(SLOTS, 1 << (wanted - 1).bit_length())
 
 
 def is_lopsided(rows: DataFrame) -> bool:

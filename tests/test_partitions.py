@@ -203,3 +203,9 @@ def test_slots_name_the_partitions_of_every_size(spark):
 def test_the_number_of_partitions_follows_the_size():
     sizes = [0, 2**21, 2**30, 2**40, 100 * 2**40, 2**63 - 1]
     assert list(map(partitions_for, sizes)) == [8, 16, 32, 8192, SLOTS, 8]
+
+
+@pytest.mark.parametrize("gigabytes", [1.4, 4, 100])
+def test_partitions_stay_small_enough_to_be_sorted_in_memory(gigabytes):
+    size = int(gigabytes * 2**30)
+    assert size / partitions_for(size) <= 32 * 2**20
