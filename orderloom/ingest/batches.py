@@ -16,7 +16,7 @@ from orderloom.operators.backlog import ORDER, Backlog
 from orderloom.operators.frames import attach, stack
 from orderloom.operators.slots import Slots, as_slots, slot_bitmap, with_slots
 from orderloom.schemas import PAYLOAD
-from orderloom.scratch import materialize, observed
+from orderloom.scratch import COMPACT, materialize, observed
 from orderloom.session import side_by_side
 from orderloom.sources.csv_records import bind_fields, convert_fields
 from orderloom.sources.drop_folder import DropFolder
@@ -105,7 +105,7 @@ def file_batches(
         "file_seq",
     )
     parsed = file_rows(folder, listing, options, among_posts)
-    rows, seen = observed(parsed, slots=slot_bitmap(ORDER), count=F.count("*"))
+    rows, seen = observed(parsed, COMPACT, slots=slot_bitmap(ORDER), count=F.count("*"))
     batches = Batches(rows, sources, as_slots(seen["slots"]), {CSV: listing.name_slots})
     return replace(batches, lone_file_rows=seen["count"]) if listing.count == 1 else batches
 
@@ -130,6 +130,7 @@ def post_batches(posts: DataFrame, options: ImportOptions) -> Batches:
     def parse() -> tuple[DataFrame, Slots]:
         rows, seen = observed(
             post_rows(posts).withColumn("batch_seq", batch_seq).select(*ROW_COLUMNS),
+            COMPACT,
             slots=slot_bitmap(ORDER),
             long=F.count_if(too_long(ORDER) | too_long("sku")),
         )

@@ -24,7 +24,7 @@ from orderloom.operators.resends import compare_whole_orders
 from orderloom.operators.sequences import next_row, position, running_sum
 from orderloom.operators.skew import hot_groups
 from orderloom.operators.slots import Slots, as_slots, slot_bitmap
-from orderloom.scratch import materialize, observed
+from orderloom.scratch import COMPACT, materialize, observed
 
 # Stored rows that outweigh the backlog by more than this are worth narrowing to its orders first.
 _WORTH_NARROWING = 8
@@ -125,7 +125,7 @@ class Merge:
         held, sent = scanned_bytes(stored[1]), scanned_bytes(backlog.rows)
         if held > max(_LARGE_STORE_BYTES, sent // _WORTH_NARROWING):
             # As a table, the ids are brought to the store's buckets and not the other way round.
-            stored = rows_of_orders(stored, materialize(backlog.order_ids))
+            stored = rows_of_orders(stored, materialize(backlog.order_ids, COMPACT))
         elif held > _WORTH_NARROWING * sent:
             stored = rows_of_orders(stored, backlog.order_ids)
         orders, lines, versions = stored
@@ -138,11 +138,13 @@ class Merge:
         headers, huge = stored_headers(orders, versions), hot_groups(lines, ORDER)
         changes, of_rows = observed(
             backlog.per_order(compare, lines, headers, also_hot=huge),
+            COMPACT,
             valid=F.count("row_pos"),
             dropped=F.count_if("drops_stored"),
         )
         writes, of_writes = observed(
             backlog.per_order(_numbered_writes, changes.where(is_applied())),
+            COMPACT,
             slots=slot_bitmap(ORDER),
             applied=F.sum("lines_written"),
             versions_added=F.count("*"),

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from orderloom.locations import Location, OwnFolder
 
 LOCAL_SCRATCH = "ORDERLOOM_SCRATCH"
+# The codec for tables that grow with a feed. Their repeated ids and codes pack much tighter in it.
+COMPACT = "zstd"
 _WAREHOUSE = "spark.sql.warehouse.dir"
 
 _workspace: ContextVar[Location | None] = ContextVar("workspace", default=None)
@@ -39,7 +41,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return (parent / _fresh_name(label)).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of that table.
 
     Besides cutting the lineage, a table lets each later reader prune columns, and it tells Spark
@@ -47,15 +49,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def observed(
+    rows: DataFrame, codec: str | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize`` rows, and take aggregates of them during the write, without another job."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return materialize(rows.observe(observation, *named), codec), observation.get
 
 
 @contextmanager

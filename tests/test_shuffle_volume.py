@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import copy_store
-from orderloom.ingest.batches import archived_batches
+from orderloom.ingest.batches import archived_batches, post_batches
 from orderloom.ingest.run import ImportRun, order_changes
 from orderloom.operators.backlog import ORDER, Backlog
 from orderloom.operators.resends import compare_whole_orders
@@ -162,3 +162,11 @@ def test_a_commit_leaves_the_other_lines_of_a_written_order_in_place(spark, larg
     lines = staged[0]["lines"]
     assert lines.count() == ORDERS * LINES_EACH + 2
     assert_rows(lines, tuples(change.applied_to(base["lines"]), *lines.columns))
+
+
+def test_the_scratch_tables_that_grow_with_a_feed_are_compact(spark, store):
+    run = ImportRun(spark, store)
+    batches = post_batches(posts(spark, {1: [line()]}), run.options)
+    merge = run.compare(run.known, batches).merge
+    for table in (batches.rows, merge.changes, merge.writes):
+        assert {name.split(".")[-2] for name in table.inputFiles()} == {"zstd"}
