@@ -210,7 +210,7 @@ def order_changes(
     written = merge.written_orders()
     changes = [
         Change(merge.slots, merge.header_rows(), [superseded], written),
-        Change(merge.slots, merge.line_rows(), merge.superseded_lines(), written),
+        Change(merge.slots, merge.line_draft(), merge.superseded_lines(), written),
         Change(merge.slots, traced, within=written),
     ]
     if dormant:

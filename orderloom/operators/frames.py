@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,22 @@ _MOST_TASKS = 100_000
 UNKNOWN_SIZE = 2**62
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Narrow ``rows``, and the projection that will ``complete`` them after their last shuffle.
+
+    It suits derived ids, which look random and so outweigh all other columns once compressed.
+    """
+
+    rows: DataFrame
+    complete: Callable[[DataFrame], DataFrame]
+
+
+def completed(rows: DataFrame | Draft) -> DataFrame:
+    """The rows with all of their columns."""
+    return rows.complete(rows.rows) if isinstance(rows, Draft) else rows
+
+
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

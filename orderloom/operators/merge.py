@@ -18,7 +18,7 @@ from orderloom.functions.money import line_value, value_of, widened
 from orderloom.functions.times import moment
 from orderloom.operators.backlog import LINE, ORDER, SUBMISSION, Backlog
 from orderloom.operators.changes import CHANGED, LINE_VALUES, NEW, compare_lines, is_applied
-from orderloom.operators.frames import attach, scanned_bytes, stack
+from orderloom.operators.frames import Draft, attach, completed, scanned_bytes, stack
 from orderloom.operators.order_joins import rows_of_orders
 from orderloom.operators.resends import compare_whole_orders
 from orderloom.operators.sequences import next_row, position, running_sum
@@ -159,8 +159,12 @@ class Merge:
 
     def line_rows(self) -> DataFrame:
         """The written lines, with their last values."""
+        return completed(self.line_draft())
+
+    def line_draft(self) -> Draft:
+        """``line_rows`` before they get their ids and times."""
         written = self.changes.where(F.col("final").isNotNull())
-        return self.stamp.on_lines(written.select(*LINE, "header", "final.*"))
+        return Draft(written.select(*LINE, _id_of_header(), "final.*"), self.stamp.on_lines)
 
     def version_rows(self) -> DataFrame:
         """One new version for each order and batch that writes it."""
@@ -223,6 +227,10 @@ def batch_counts(
     return stack(batches, marks).groupBy("batch_seq").agg(*labels, *sums)
 
 
+def _id_of_header() -> Column:
+    return F.struct("header.order_id").alias("header")
+
+
 def _numbered_writes(backlog: Backlog, applied: DataFrame) -> DataFrame:
     kind = F.col("change_type")
     # The date and the header are the same for all rows of a submission.

@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.locations import Location
-from orderloom.operators.frames import UNKNOWN_SIZE, conform, cores, no_rows, scanned_bytes, stack
+from orderloom.operators.frames import (
+    UNKNOWN_SIZE,
+    Draft,
+    conform,
+    cores,
+    no_rows,
+    scanned_bytes,
+    stack,
+)
 from orderloom.operators.slots import SLOTS, partition_of
 
 # The folders of a table, each with those of its partitions that are current.
@@ -92,13 +100,18 @@ class Layout:
     root: Location
     partitions: int
 
-    def write(self, rows: DataFrame, folder: str, in_place: DataFrame | None = None) -> list[int]:
+    def write(
+        self, rows: DataFrame | Draft, folder: str, in_place: DataFrame | None = None
+    ) -> list[int]:
         """Write a new folder, and return the partitions that got rows.
 
         Further rows that are ``in_place``, as they come from buckets, are written with no shuffle.
         """
         column = self.table.spread_by
-        dealt = self._dealt(conform(rows, self.table.schema))
+        if isinstance(rows, Draft):
+            dealt = conform(rows.complete(self._dealt(rows.rows)), self.table.schema)
+        else:
+            dealt = self._dealt(conform(rows, self.table.schema))
         if in_place is not None:
             dealt = dealt.union(conform(in_place, self.table.schema))
         storage = f"OPTIONS ({self._parquet_options()}) PARTITIONED BY ({_PART} INT)"

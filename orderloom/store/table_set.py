@@ -15,7 +15,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.locations import Location
-from orderloom.operators.frames import attach, scanned_bytes, split_off, stack
+from orderloom.operators.frames import Draft, attach, completed, scanned_bytes, split_off, stack
 from orderloom.operators.slots import SLOTS, Slots, slots_of, with_slots
 from orderloom.session import side_by_side
 from orderloom.store.commits import Commits, Manifest, retrying
@@ -36,14 +36,14 @@ class Change:
     """
 
     slots: Slots
-    added: DataFrame | None = None
+    added: DataFrame | Draft | None = None
     removed: Sequence[DataFrame] = ()
     within: DataFrame | None = None
 
     def applied_to(self, rows: DataFrame) -> DataFrame:
         for keys in self.removed:
             rows = attach(rows, keys, keys.columns, "left_anti")
-        return rows if self.added is None else stack(rows, self.added)
+        return rows if self.added is None else stack(rows, completed(self.added))
 
 
 @dataclass(frozen=True)
@@ -137,8 +137,8 @@ class TableSet:
         """Write changes, or rows to upsert, on top of ``base``. No one else sees the result."""
         if not base.manifest.partitions:
             added = [c.added if isinstance(c, Change) else c for c in changes.values()]
-            size = max((scanned_bytes(rows) for rows in added if rows is not None), default=0)
-            count = self._partitions or partitions_for(size)
+            sizes = [scanned_bytes(completed(rows)) for rows in added if rows is not None]
+            count = self._partitions or partitions_for(max(sizes, default=0))
             base = Snapshot(self, replace(base.manifest, partitions=count))
         if base.manifest.partitions < 0 or SLOTS % base.manifest.partitions:
             raise ValueError(f"The number of partitions must be a power of two up to {SLOTS}.")
@@ -173,7 +173,7 @@ def _rewrite(base: Snapshot, name: str, change: Change | DataFrame) -> Folders:
 
 def _changed(
     layout: Layout, folders: Folders, change: Change
-) -> tuple[DataFrame, DataFrame | None]:
+) -> tuple[DataFrame | Draft, DataFrame | None]:
     """The rows after a change: those that need a shuffle, and those, if any, that stay in place."""
     within, spread_by = change.within, layout.table.spread_by
     buckets = None if within is None else layout.worthwhile_buckets(folders)

@@ -83,6 +83,10 @@ def folder(spark, tmp_path_factory) -> str:
 
 def shuffled_rows(spark, action) -> int:
     """The rows that all stages of ``action`` write to shuffles, whichever thread starts them."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark, action) -> list:
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
     def next_stage() -> int:
@@ -97,8 +101,7 @@ def shuffled_rows(spark, action) -> int:
     action()
     # A long session forgets its skipped stages first. They shuffled nothing.
     known = filter(tracker.getStageInfo, range(first, next_stage()))
-    stages = map(context.statusStore().lastStageAttempt, known)
-    return sum(stage.shuffleWriteRecords() for stage in stages)
+    return list(map(context.statusStore().lastStageAttempt, known))
 
 
 @pytest.mark.parametrize("name", LINES_GAINED)
@@ -170,3 +173,15 @@ def test_the_scratch_tables_that_grow_with_a_feed_are_compact(spark, store):
     merge = run.compare(run.known, batches).merge
     for table in (batches.rows, merge.changes, merge.writes):
         assert {name.split(".")[-2] for name in table.inputFiles()} == {"zstd"}
+
+
+@pytest.mark.parametrize("table", ["lines"])
+def test_new_ids_are_derived_after_the_last_shuffle(spark, large_run, table):
+    created = [line(order_external_id=f"NEW-{n}") for n in range(ORDERS)]
+    change, base, staged = changes_for(large_run, created)[table], large_run.known, []
+    stages = stages_of(spark, lambda: staged.append(large_run.store.stage(base, {table: change})))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < ORDERS * len(str(uuid4()))
+
+    new = staged[0][table].where(F.col(ORDER).startswith("NEW-"))
+    ids = F.count_distinct(new.columns[0]).alias("ids"), F.count_distinct("order_id")
+    assert tuples(new.agg(F.count("*"), *ids)) == [(ORDERS,) * 3]
