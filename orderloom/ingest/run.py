@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.ingest.batches import CSV, JSON, Batches
 from orderloom.ingest.options import DEFAULT_OPTIONS, ImportOptions
 from orderloom.operators.backlog import ORDER, Backlog
-from orderloom.operators.frames import attach, stack
+from orderloom.operators.frames import stack
 from orderloom.operators.merge import Merge, batch_counts
 from orderloom.operators.order_joins import join_by_order, order_key, rows_of_orders
 from orderloom.operators.slots import Slots, slots_of
@@ -205,13 +205,11 @@ def order_changes(
 
     The ``dormant`` rows of a written order come along, as if they had been in the tables before.
     """
-    versions, superseded = merge.version_rows(), merge.superseded_orders()
-    traced = versions if sources is None else attach(versions, sources, "batch_seq")
-    written = merge.written_orders()
+    superseded, written = merge.superseded_orders(), merge.written_orders()
     changes = [
         Change(merge.slots, merge.header_rows(), [superseded], written),
         Change(merge.slots, merge.line_draft(), merge.superseded_lines(), written),
-        Change(merge.slots, traced, within=written),
+        Change(merge.slots, merge.version_draft(sources), within=written),
     ]
     if dormant:
         returning = rows_of_orders(dormant, superseded)

@@ -168,7 +168,14 @@ class Merge:
 
     def version_rows(self) -> DataFrame:
         """One new version for each order and batch that writes it."""
-        return self.stamp.on_versions(self.writes, "batch_seq", "lines_written")
+        return completed(self.version_draft())
+
+    def version_draft(self, sources: DataFrame | None = None) -> Draft:
+        """``version_rows`` before they get their ids and times, with their batches' ``sources``."""
+        rows = self.writes.select(*SUBMISSION, _id_of_header(), "version_number", "lines_written")
+        traced = rows if sources is None else attach(rows, sources, "batch_seq")
+        kept = traced.drop(ORDER, "header", "version_number").columns
+        return Draft(traced, lambda dealt: self.stamp.on_versions(dealt, *kept))
 
     def written_orders(self) -> DataFrame:
         """The external ids of the orders that are written. No row of any other changes."""
