@@ -207,7 +207,7 @@ def order_changes(
     """
     superseded, written = merge.superseded_orders(), merge.written_orders()
     changes = [
-        Change(merge.slots, merge.header_rows(), [superseded], written),
+        Change(merge.slots, merge.header_draft(), [superseded], written),
         Change(merge.slots, merge.line_draft(), merge.superseded_lines(), written),
         Change(merge.slots, merge.version_draft(sources), within=written),
     ]

@@ -155,7 +155,11 @@ class Merge:
 
     def header_rows(self) -> DataFrame:
         """The written orders. Each takes the date of the last batch that wrote it."""
-        return self.stamp.on_orders(self.writes.where("is_last"))
+        return completed(self.header_draft())
+
+    def header_draft(self) -> Draft:
+        """``header_rows`` before they get their ids and times."""
+        return Draft(self.writes.where("is_last"), self.stamp.on_orders)
 
     def line_rows(self) -> DataFrame:
         """The written lines, with their last values."""

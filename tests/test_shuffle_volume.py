@@ -175,7 +175,7 @@ def test_the_scratch_tables_that_grow_with_a_feed_are_compact(spark, store):
         assert {name.split(".")[-2] for name in table.inputFiles()} == {"zstd"}
 
 
-@pytest.mark.parametrize("table", ["lines", "versions"])
+@pytest.mark.parametrize("table", ["lines", "versions", "orders"])
 def test_new_ids_are_derived_after_the_last_shuffle(spark, large_run, table):
     created = [line(order_external_id=f"NEW-{n}") for n in range(ORDERS)]
     change, base, staged = changes_for(large_run, created)[table], large_run.known, []
