@@ -14,6 +14,7 @@ from orderloom.operators import validation
 from orderloom.operators.frames import attach, stack, tasks_to_hold
 from orderloom.operators.sequences import Sequences
 from orderloom.operators.skew import NONE_HOT, HotGroups, hot_groups
+from orderloom.scratch import materialize
 
 ORDER = "order_external_id"
 LINE = [ORDER, "line_no"]
@@ -112,7 +113,8 @@ class Backlog:
         Only the rare submissions that hold a long value are validated to find out.
         """
         is_oversize = too_long(ORDER) | too_long("sku")
-        suspects = self.rows.where(is_oversize).select(*SUBMISSION).distinct()
+        # Only as a table are they known to be few before all rows are shuffled to meet them.
+        suspects = materialize(self.rows.where(is_oversize).select(*SUBMISSION).distinct())
         narrowed = replace(self, rows=attach(self.rows, suspects, SUBMISSION, "left_semi"))
         oversize = narrowed.valid.where(is_oversize)
         return oversize.groupBy("batch_seq").agg(F.count("*").alias("oversize_rows"))

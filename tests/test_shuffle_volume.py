@@ -15,6 +15,7 @@ from orderloom.operators.resends import compare_whole_orders
 from orderloom.plans.catalog import all_jobs
 from orderloom.plans.rehearsal import Rehearsal
 from orderloom.quality.integrity import store_violations
+from orderloom.scratch import materialize
 from orderloom.sources.tables import TableFolder
 from orderloom.store.order_store import order_store
 from tests.awkward_tables import write_tables
@@ -185,3 +186,15 @@ def test_new_ids_are_derived_after_the_last_shuffle(spark, large_run, table):
     new = staged[0][table].where(F.col(ORDER).startswith("NEW-"))
     ids = F.count_distinct(new.columns[0]).alias("ids"), F.count_distinct("order_id")
     assert tuples(new.agg(F.count("*"), *ids)) == [(ORDERS,) * 3]
+
+
+def test_finding_oversize_rows_shuffles_only_their_submissions(spark):
+    ordinary = [line(order_external_id=str(uuid4())) for _ in range(ORDERS)]
+    rows, found = materialize(payload_rows(spark, ordinary, [line(sku="x" * 65)])), []
+    # The feed is too large to broadcast, and a table of one submission is not.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        shuffled = shuffled_rows(
+            spark, lambda: found.extend(tuples(Backlog(rows).oversize_batches()))
+        )
+    assert found == [(2, 1)]
+    assert shuffled < 10
