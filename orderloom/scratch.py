@@ -59,7 +59,9 @@ def observed(
     """``materialize`` rows, and take aggregates of them during the write, without another job."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *named), codec), observation.get
+    watched = rows.observe(observation, *named)
+    table = materialize(watched, codec) if codec else materialize(watched)
+    return table, observation.get
 
 
 @contextmanager
