@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom import copy_store
 from orderloom.ingest.batches import archived_batches, post_batches
+from orderloom.ingest.feeds import import_archive
 from orderloom.ingest.run import ImportRun, order_changes
 from orderloom.operators.backlog import ORDER, Backlog
 from orderloom.operators.resends import compare_whole_orders
@@ -146,6 +147,7 @@ def large_run(spark, folder, store, monkeypatch):
     tables["lines"] = tables["lines"].union(repeat).union(orphan)
     copy_store(spark, tables, store, 4, verify=False)
     monkeypatch.setattr("orderloom.store.layout._WORTH_BUCKETS_BYTES", 0)
+    monkeypatch.setattr("orderloom.operators.merge._LARGE_STORE_BYTES", 0)
     with settings(spark, NO_BROADCASTS):
         yield ImportRun(spark, store)
 
@@ -198,3 +200,14 @@ def test_finding_oversize_rows_shuffles_only_their_submissions(spark):
         )
     assert found == [(2, 1)]
     assert shuffled < 10
+
+
+def test_a_large_store_returns_the_ids_that_its_orders_have(spark, large_run, store):
+    names = ["NEW", *(f"PO-{n}" for n in range(NAMED))]
+    rows, receipts = payload_rows(spark, [line(order_external_id=name) for name in names]), []
+    shuffled = shuffled_rows(spark, lambda: receipts.append(import_archive(rows, store)))
+    assert shuffled < 2.5 * NAMED * LINES_EACH
+
+    orders = receipts[0].snapshot["orders"].where(F.col(ORDER).isin(names))
+    assert orders.count() == len(names)
+    assert_rows(receipts[0].versions.select(ORDER, "order_id"), tuples(orders, ORDER, "order_id"))
