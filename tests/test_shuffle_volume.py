@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from orderloom import copy_store
 from orderloom.ingest.batches import archived_batches, post_batches
 from orderloom.ingest.feeds import import_archive
+from orderloom.ingest.files import OversizeFileError, import_folder
+from orderloom.ingest.options import ImportOptions
 from orderloom.ingest.run import ImportRun, order_changes
 from orderloom.operators.backlog import ORDER, Backlog
 from orderloom.operators.resends import compare_whole_orders
@@ -211,3 +213,16 @@ def test_a_large_store_returns_the_ids_that_its_orders_have(spark, large_run, st
     orders = receipts[0].snapshot["orders"].where(F.col(ORDER).isin(names))
     assert orders.count() == len(names)
     assert_rows(receipts[0].versions.select(ORDER, "order_id"), tuples(orders, ORDER, "order_id"))
+
+
+def test_the_files_behind_an_oversize_one_are_not_shuffled(spark, drop, store):
+    ordinary = [line(order_external_id=uuid4()) for _ in range(ORDERS)]
+    (drop / "a.csv").write_text(csv_text(line(sku="x" * 65)))
+    (drop / "b.csv").write_text(csv_text(*ordinary))
+
+    def stopped_import() -> None:
+        with pytest.raises(OversizeFileError, match="a.csv"):
+            import_folder(spark, str(drop), store, ImportOptions(enforce_limits=True))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        assert shuffled_rows(spark, stopped_import) < ORDERS / 20
