@@ -226,3 +226,13 @@ def test_the_files_behind_an_oversize_one_are_not_shuffled(spark, drop, store):
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
         assert shuffled_rows(spark, stopped_import) < ORDERS / 20
+
+
+def test_a_folder_import_shuffles_stored_lines_only_to_compare_them(spark, large_run, drop, store):
+    amended = [line(order_external_id=f"PO-{n}", qty=7) for n in range(NAMED)]
+    (drop / "a.csv").write_text(csv_text(*amended))
+    shuffled = shuffled_rows(spark, lambda: import_folder(spark, str(drop), store))
+    assert shuffled < 2.5 * NAMED * LINES_EACH
+
+    quantities = large_run.store.snapshot()["lines"].groupBy("quantity").count()
+    assert_rows(quantities, [(7, NAMED), (1, ORDERS * LINES_EACH + 2 - NAMED)])
