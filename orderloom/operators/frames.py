@@ -104,6 +104,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the inputs behind ``rows`` are within the session's limit for broadcast joins."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return scanned_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns and types of ``schema``. Optional columns may be absent from ``rows``."""
     absent = {field.name for field in schema if field.nullable} - set(rows.columns)

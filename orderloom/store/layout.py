@@ -45,6 +45,10 @@ _SMALL_PARTITION_BYTES, _FEWEST, _MOST_SMALL = 128 * 1024, 8, 32
 _SORTABLE_BYTES, _MOST_SORTABLE = 32 * 1024 * 1024, 4096
 # A row group is the least that statistics or a Bloom filter can rule out.
 _GROUP_ROWS = 32_768
+# A task that writes to all partitions sorts this much, which leaves room for the join before it.
+_SHARE_BYTES = _SORTABLE_BYTES // 2
+# Its files are cut at so many rows, so that their number still shows an outsized partition.
+_SHARE_FILE_ROWS = 2 * _GROUP_ROWS
 # Parquet keeps the smallest Bloom filter that suits a group, of so many sizes, each half the last.
 _BLOOM_BYTES, _BLOOM_SIZES = 64 * 1024, 7
 # The chance is for each id of a list, so it has to be far below Parquet's usual one in a hundred.
@@ -65,6 +69,15 @@ def partitions_for(size_bytes: int) -> int:
     return min(SLOTS, 1 << (wanted - 1).bit_length())
 
 
+def shares_for(rows: DataFrame, partitions: int) -> int:
+    """The number of tasks for ``Layout.write_shares``, or 0 if their files would be too small."""
+    size = scanned_bytes(rows)
+    fewest, most = size // _SHARE_BYTES, size // (partitions * _SMALL_PARTITION_BYTES)
+    if size >= UNKNOWN_SIZE or fewest > most:
+        return 0
+    return max(fewest, min(most, cores(rows.sparkSession)))
+
+
 def is_lopsided(rows: DataFrame) -> bool:
     """Files are written to a bounded size, so their number tells the size of a partition."""
     files = Counter(map(posixpath.dirname, rows.inputFiles())).values()
@@ -107,18 +120,18 @@ class Layout:
 
         Further rows that are ``in_place``, as they come from buckets, are written with no shuffle.
         """
-        column = self.table.spread_by
         if isinstance(rows, Draft):
             dealt = conform(rows.complete(self._dealt(rows.rows)), self.table.schema)
         else:
             dealt = self._dealt(conform(rows, self.table.schema))
         if in_place is not None:
             dealt = dealt.union(conform(in_place, self.table.schema))
-        storage = f"OPTIONS ({self._parquet_options()}) PARTITIONED BY ({_PART} INT)"
-        with self._in_catalog((self.root / folder).qualified, storage) as name:
-            dealt.withColumn(_PART, partition_of(column, self.partitions)).write.insertInto(name)
-            written = self.root.spark.sql(f"SHOW PARTITIONS {name}").collect()
-        return sorted(int(spec.removeprefix(f"{_PART}=")) for (spec,) in written)
+        return self._insert(dealt, folder)
+
+    def write_shares(self, rows: DataFrame, folder: str) -> list[int]:
+        """``write`` with no shuffle: each task of ``rows`` adds its own files to the partitions."""
+        bound = f"'maxRecordsPerFile' '{_SHARE_FILE_ROWS}'"
+        return self._insert(conform(rows, self.table.schema), folder, bound)
 
     def scan(self, folders: Folders) -> DataFrame:
         """Some partitions as plain files, with as many tasks as their size calls for."""
@@ -171,6 +184,15 @@ class Layout:
         tasks = min(self.partitions, 1 << cores(rows.sparkSession).bit_length() - 1)
         return rows.repartition(tasks, self.table.spread_by) if tasks > 1 else rows.coalesce(1)
 
+    def _insert(self, rows: DataFrame, folder: str, *more_options: str) -> list[int]:
+        options = ", ".join([self._parquet_options(), *more_options])
+        storage = f"OPTIONS ({options}) PARTITIONED BY ({_PART} INT)"
+        part = partition_of(self.table.spread_by, self.partitions)
+        with self._in_catalog((self.root / folder).qualified, storage) as name:
+            rows.withColumn(_PART, part).write.insertInto(name)
+            written = self.root.spark.sql(f"SHOW PARTITIONS {name}").collect()
+        return sorted(int(spec.removeprefix(f"{_PART}=")) for (spec,) in written)
+
     @contextmanager
     def _in_catalog(self, path: str, storage: str = "") -> Iterator[str]:
         """An external table for the block. Dropping such a table leaves its files alone."""

@@ -18,10 +18,11 @@ from orderloom import schemas
 from orderloom.functions.money import line_value
 from orderloom.functions.times import time_slot
 from orderloom.operators.backlog import ORDER
-from orderloom.operators.frames import stack
+from orderloom.operators.frames import fits_broadcast, scanned_bytes, stack
+from orderloom.operators.skew import hot_groups
 from orderloom.operators.slots import Slots, slots_of
-from orderloom.store.layout import Table, is_lopsided
-from orderloom.store.table_set import Snapshot, TableSet
+from orderloom.store.layout import Table, is_lopsided, partitions_for, shares_for
+from orderloom.store.table_set import Change, Snapshot, TableSet
 
 ORDER_TABLES = ("orders", "lines", "versions")
 REQUEST = ["request_id", "received_at"]
@@ -96,14 +97,14 @@ def copy_store(
     Each table keeps the columns and types that it was declared with, and lines and versions gain
     their order's external id. Without ``partitions``, their number suits the size of the tables.
     """
-    named = dict(tables)
-    for name in tables.keys() & {"lines", "versions"}:
-        if ORDER not in tables[name].columns:
-            ids = tables["orders"].select("order_id", ORDER)
-            named[name] = tables[name].join(ids, "order_id", "left")
+    bare = {n: t for n, t in tables.items() if n in ORDER_TABLES[1:] and ORDER not in t.columns}
+    ids = tables["orders"].select("order_id", ORDER) if bare else None
+    named = {**tables, **{name: t.join(ids, "order_id", "left") for name, t in bare.items()}}
+    partitions = partitions or partitions_for(max(map(scanned_bytes, named.values()), default=0))
+    loads = {name: _joined_in_shares(t, ids, partitions) or named[name] for name, t in bare.items()}
     declared = {name: replace(STORE_TABLES[name], schema=t.schema) for name, t in named.items()}
     store = TableSet(spark, location, STORE_TABLES | declared, partitions)
-    staged = store.stage(store.snapshot(0), named)
+    staged = store.stage(store.snapshot(0), named | loads)
     if verify:
         _compare(tables, {name: staged[name].select(t.columns) for name, t in tables.items()})
     return store.publish(staged)
@@ -133,6 +134,22 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(*[summary(name, rows) for name, rows in tables.items()])
 
 
+def _joined_in_shares(rows: DataFrame, ids: DataFrame, partitions: int) -> Change | None:
+    """Rows with their external ``ids``, for the tasks of that join to write with no second shuffle.
+
+    None if the join needs no shuffle, if the files would be tiny, or if an order has to be split.
+    """
+    tasks = shares_for(stack(rows, ids), partitions)
+    if not tasks or fits_broadcast(ids) or hot_groups(rows, "order_id"):
+        return None
+    rows, ids = (side.repartition(tasks, "order_id") for side in (rows, ids))
+    # If both sides came straight from a shuffle, Spark would raise their tasks to the session's.
+    ids = ids.withColumnRenamed("order_id", "_id")
+    # A merge join would sort the rows, and compete for memory with the sort that writes them.
+    joined = rows.join(ids.hint("shuffle_hash"), F.col("order_id") == F.col("_id"), "left")
+    return Change(frozenset(range(partitions)), joined.drop("_id"), is_shared_out=True)
+
+
 def _compare(*both: Mapping[str, DataFrame]) -> None:
     sides = [_fingerprint(name, rows) for tables in both for name, rows in tables.items()]
     unmatched = stack(*sides).groupBy("table", "rows", "checksum").count().where("count = 1")

@@ -33,12 +33,16 @@ class Change:
     ``within`` may list all values of the table's ``spread_by`` that are concerned. The rows of all
     other values are then copied bucket by bucket, without a shuffle. If each of ``removed`` has
     that column too, only ``added`` is shuffled.
+
+    ``is_shared_out`` says that ``added`` lies in as many tasks as ``shares_for`` gives. They then
+    write it themselves.
     """
 
     slots: Slots
     added: DataFrame | Draft | None = None
     removed: Sequence[DataFrame] = ()
     within: DataFrame | None = None
+    is_shared_out: bool = False
 
     def applied_to(self, rows: DataFrame) -> DataFrame:
         for keys in self.removed:
@@ -164,8 +168,11 @@ def _rewrite(base: Snapshot, name: str, change: Change | DataFrame) -> Folders:
         return base.folders(name)
     touched, others = base.split(name, change.slots)
     folder = f"{base.manifest.number + 1:012d}-{uuid.uuid4().hex}"
-    moving, in_place = _changed(layout, touched, change)
-    written = layout.write(moving, folder, in_place)
+    if change.is_shared_out:
+        written = layout.write_shares(change.applied_to(layout.scan(touched)), folder)
+    else:
+        moving, in_place = _changed(layout, touched, change)
+        written = layout.write(moving, folder, in_place)
     if set(written) & set().union(*others.values()):
         raise ValueError(f"Rows for {name} lie outside the slots that were given for them.")
     return {**others, folder: written} if written else others

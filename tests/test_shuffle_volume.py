@@ -236,3 +236,27 @@ def test_a_folder_import_shuffles_stored_lines_only_to_compare_them(spark, large
 
     quantities = large_run.store.snapshot()["lines"].groupBy("quantity").count()
     assert_rows(quantities, [(7, NAMED), (1, ORDERS * LINES_EACH + 2 - NAMED)])
+
+
+def test_loading_a_store_shuffles_each_line_once(spark, folder, store, monkeypatch):
+    tables, loaded = TableFolder(spark, folder).extracts, []
+    first = tables["lines"].where("order_line_id = 'po-0/1'")
+    orphans = first.withColumn("order_id", F.explode(F.lit(["lost", None])))
+    tables["lines"] = tables["lines"].union(first).union(orphans)
+    monkeypatch.setattr("orderloom.store.layout._SMALL_PARTITION_BYTES", 1024)
+    with settings(spark, NO_BROADCASTS | {"spark.sql.shuffle.partitions": "200"}):
+        shuffled = shuffled_rows(spark, lambda: loaded.append(copy_store(spark, tables, store, 4)))
+    assert shuffled < 1.5 * ORDERS * LINES_EACH
+    assert len(loaded[0]["lines"].inputFiles()) <= 4 * spark.sparkContext.defaultParallelism
+
+    ids = tables["orders"].select("order_id", ORDER)
+    for name, of_one_order in {"lines": LINES_EACH, "versions": 1}.items():
+        rows = loaded[0][name]
+        assert_rows(rows, tuples(tables[name].join(ids, "order_id", "left"), *rows.columns))
+        assert loaded[0].matching(name, ids.where("order_id = 'po-7'")).count() == of_one_order
+
+
+def test_a_load_does_not_save_its_shuffle_with_tiny_files(spark, folder, store):
+    with settings(spark, NO_BROADCASTS):
+        loaded = copy_store(spark, TableFolder(spark, folder).extracts, store, 16, verify=False)
+    assert len(loaded["lines"].inputFiles()) == 16
