@@ -95,6 +95,8 @@ class Table:
             default it is ``spread_by``.
         looked_up_by: the columns that get Parquet's Bloom filters.
         coarser: a table that is much smaller than the others has so many times fewer partitions.
+        plain: the columns that get no dictionary. Where a value repeats only in adjacent rows, the
+            codec packs it tighter than it does the indices into one.
     """
 
     schema: StructType
@@ -103,6 +105,7 @@ class Table:
     sort_by: str | None = None
     looked_up_by: Sequence[str] = ()
     coarser: int = 1
+    plain: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -219,4 +222,6 @@ class Layout:
             options[f"bloom.filter.enabled#{column}"] = "true"
             options[f"bloom.filter.candidates.number#{column}"] = _BLOOM_SIZES
             options[f"bloom.filter.fpp#{column}"] = _FALSE_POSITIVES
+        for column in self.table.plain:
+            options[f"enable.dictionary#{column}"] = "false"
         return ", ".join(f"'parquet.{option}' '{value}'" for option, value in options.items())

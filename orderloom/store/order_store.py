@@ -31,6 +31,7 @@ REQUEST = ["request_id", "received_at"]
 _EXTERNAL_ID = schemas.required(ORDER, schemas.TEXT)
 _LINES = StructType([*schemas.LINES, _EXTERNAL_ID])
 _VERSIONS = StructType([*schemas.TRACED_VERSIONS, _EXTERNAL_ID])
+_ALIKE_IN_ORDER = ["order_id", "create_date", "update_date"]
 _SMALL = 32
 
 STORE_TABLES = {
@@ -38,8 +39,8 @@ STORE_TABLES = {
         schemas.ORDERS, ORDER, ["order_id"], sort_by="order_date", looked_up_by=["order_id", ORDER]
     ),
     # Every partition spans all ids, so sorting alone would let an id pass a row group of each.
-    "lines": Table(_LINES, ORDER, ["order_line_id"], looked_up_by=[ORDER]),
-    "versions": Table(_VERSIONS, ORDER, looked_up_by=[ORDER]),
+    "lines": Table(_LINES, ORDER, ["order_line_id"], looked_up_by=[ORDER], plain=_ALIKE_IN_ORDER),
+    "versions": Table(_VERSIONS, ORDER, looked_up_by=[ORDER], plain=["order_id"]),
     "audits": Table(schemas.TRACED_AUDITS, "file_name", coarser=_SMALL),
     "requests": Table(schemas.REQUESTS, "hour", coarser=_SMALL),
     "surplus_lines": Table(schemas.SURPLUS_LINES, "order_id", coarser=_SMALL),

@@ -4,6 +4,7 @@ import re
 from datetime import timedelta
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -260,3 +261,17 @@ def test_a_load_does_not_save_its_shuffle_with_tiny_files(spark, folder, store):
     with settings(spark, NO_BROADCASTS):
         loaded = copy_store(spark, TableFolder(spark, folder).extracts, store, 16, verify=False)
     assert len(loaded["lines"].inputFiles()) == 16
+
+
+def test_a_stopped_import_writes_no_dictionary_of_what_one_order_shares(spark, drop, store):
+    (drop / "a.csv").write_text(csv_text(*[line(line_no=n + 1) for n in range(LINES_EACH)]))
+    (drop / "b.csv").write_text(csv_text(line(sku="x" * 65)))
+    with pytest.raises(OversizeFileError, match="b.csv") as stop:
+        import_folder(spark, str(drop), store, ImportOptions(enforce_limits=True))
+
+    [file] = stop.value.receipt.snapshot["lines"].inputFiles()
+    group = pq.read_metadata(file).row_group(0).to_dict()
+    indexed = {c["path_in_schema"] for c in group["columns"] if c["has_dictionary_page"]}
+    assert group["num_rows"] == LINES_EACH
+    assert "sku" in indexed
+    assert not indexed & {"order_id", "create_date", "update_date"}
