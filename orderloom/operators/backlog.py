@@ -20,6 +20,8 @@ ORDER = "order_external_id"
 LINE = [ORDER, "line_no"]
 SUBMISSION = [ORDER, "batch_seq"]
 
+_VALUES = ["customer_code", "sku", "qty", "unit_price_cents", "currency"]
+
 
 @dataclass(frozen=True)
 class Backlog:
@@ -55,6 +57,16 @@ class Backlog:
         """The distinct external ids that the readable rows name, valid or not."""
         return self._in_orders.select(ORDER).distinct()
 
+    @property
+    def trimmed(self) -> Backlog:
+        """A backlog with the same valid rows and less to shuffle, but no true reasons for rejects.
+
+        Rows of no order go. One with faulty values keeps its date and number, which affect others.
+        """
+        rows = self._in_orders.withColumn("_fault", validation.line_fault(self.currency))
+        values = {name: F.when(F.col("_fault").isNull(), F.col(name)) for name in _VALUES}
+        return replace(self, rows=rows.withColumns(values).select(self.rows.columns))
+
     @cached_property
     def by_submission(self) -> Sequences:
         """The rows of one order in one batch, by position."""

@@ -136,14 +136,15 @@ class Merge:
             return changes.join(headers, ORDER, "left").withColumn("header", header)
 
         headers, huge = stored_headers(orders, versions), hot_groups(lines, ORDER)
+        trimmed = backlog.trimmed
         changes, of_rows = observed(
-            backlog.per_order(compare, lines, headers, also_hot=huge),
+            trimmed.per_order(compare, lines, headers, also_hot=huge),
             COMPACT,
             valid=F.count("row_pos"),
             dropped=F.count_if("drops_stored"),
         )
         writes, of_writes = observed(
-            backlog.per_order(_numbered_writes, changes.where(is_applied())),
+            trimmed.per_order(_numbered_writes, changes.where(is_applied())),
             COMPACT,
             slots=slot_bitmap(ORDER),
             applied=F.sum("lines_written"),

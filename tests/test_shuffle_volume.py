@@ -275,3 +275,19 @@ def test_a_stopped_import_writes_no_dictionary_of_what_one_order_shares(spark, d
     assert group["num_rows"] == LINES_EACH
     assert "sku" in indexed
     assert not indexed & {"order_id", "create_date", "update_date"}
+
+
+def test_a_folder_import_shuffles_no_values_of_rejected_rows(spark, drop, store):
+    # These faulty rows are made up, with values that do not compress.
+    strays = [line(order_external_id="", sku=uuid4()) for _ in range(ORDERS)]
+    faulty = [line(line_no=n + 1, qty=0, sku=f"{uuid4()}{uuid4()}") for n in range(ORDERS)]
+    taken, free = line(line_no=ORDERS), line(line_no=ORDERS + 1)
+    (drop / "a.csv").write_text(csv_text(*strays, *faulty, taken, free))
+    stages = stages_of(spark, lambda: import_folder(spark, str(drop), store))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.5 * ORDERS
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < ORDERS * len(str(uuid4()))
+
+    stored = order_store(spark, store).snapshot()
+    assert tuples(stored["lines"], "line_no") == [(ORDERS + 1,)]
+    counts = tuples(stored["audits"], "considered", "applied", "invalid")
+    assert counts == [(2 * ORDERS + 2, 1, 2 * ORDERS + 1)]
